@@ -1,0 +1,144 @@
+"""Aggregates over the common raters of movie pairs, without shuffling the pairs.
+
+A user with m ratings contributes to m(m-1)/2 movie pairs. Joining the ratings to themselves
+would push each of those through a shuffle as a row of its own. Here a rating becomes one
+*stripe* instead: its movie, plus packed arrays of the same user's higher-numbered movies (the
+layout is from Lin and Dyer, "Data-Intensive Text Processing with MapReduce"). Stripes are
+shuffled by movie at about nine bytes per co-rating, and unpacked straight into a hash aggregate
+that is complete within its task.
+
+Both kinds of skew are cut up, and nobody's ratings are capped:
+
+* A long history is split into blocks of bounded size, and each pair of blocks is a unit of work.
+* A movie with very many raters keeps its stripes where they are, and is combined in each task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reeltone import settings
+from reeltone.functions.numeric import total
+from reeltone.operators.skew import Lookup, colocated, hot_keys
+
+MOVIE_PAIR = ["movie_a", "movie_b"]
+
+
+@dataclass(frozen=True)
+class CoRatings:
+    """The co-ratings in a table, ready to be aggregated.
+
+    A co-rating has ``user_id``, ``movie_a`` < ``movie_b``, and each value column twice, with
+    the suffixes ``_a`` and ``_b``.
+    """
+
+    stripes: DataFrame
+    values: Sequence[str]
+    hot_movies: DataFrame | None
+    partitions: int
+
+    @classmethod
+    def of(cls, ratings: DataFrame, *values: str) -> CoRatings:
+        """Measure ``ratings``, which have one row per user and movie, and plan the work."""
+        spark = ratings.sparkSession
+        lengths = ratings.groupBy("user_id").agg(F.count("*").alias("length"))
+        length = F.col("length")
+        ((n_users, longest, n_co_ratings),) = lengths.agg(
+            F.count("*"), F.coalesce(F.max(length), F.lit(0)), total(length * ((length - 1) / 2))
+        ).collect()
+        partitions = settings.partitions_for(spark, n_co_ratings)
+
+        block_rows = settings.TILE_ROWS.get(spark)
+        if longest <= block_rows:
+            blocks = _history_blocks(ratings.withColumn("n_blocks", F.lit(1)), values)
+            stripes = _stripes_within_blocks(blocks, values)
+        else:
+            n_blocks = F.ceil(length / block_rows).alias("n_blocks")
+            long_histories = lengths.where(length > block_rows).select("user_id", n_blocks)
+            sized = Lookup.computed(long_histories, "user_id").attach(ratings, "left")
+            blocks = _history_blocks(sized.fillna({"n_blocks": 1}), values)
+            stripes = _stripes_within_blocks(blocks, values).unionByName(
+                _stripes_across_blocks(blocks, values, partitions)
+            )
+
+        # A movie cannot have more ratings than there are users.
+        may_be_hot = n_users > settings.HOT_KEY_ROWS.get(spark)
+        anchors = ratings.select(F.col("movie_id").alias("movie_a"))
+        hot_movies = hot_keys(anchors, ["movie_a"]) if may_be_hot else None
+        return cls(stripes, values, hot_movies, partitions)
+
+    def per_pair(self, *aggregates: Column) -> DataFrame:
+        """One row per movie pair with a common rater, holding ``aggregates`` of its co-ratings."""
+
+        def aggregate(stripes: DataFrame) -> DataFrame:
+            return self._unpack(stripes).groupBy(*MOVIE_PAIR).agg(*aggregates)
+
+        return colocated(self.stripes, "movie_a", aggregate, self.hot_movies, self.partitions)
+
+    def matching(self, pairs: Lookup) -> DataFrame:
+        """The co-ratings of the movie pairs in ``pairs``, with that table's columns."""
+        return pairs.attach(self._unpack(self.stripes))
+
+    def _unpack(self, stripes: DataFrame) -> DataFrame:
+        unpacked = stripes.select("*", F.posexplode("partners").alias("place", "movie_b"))
+        return unpacked.select(
+            "user_id",
+            *MOVIE_PAIR,
+            *(f"{name}_a" for name in self.values),
+            *(F.get(f"partner_{name}", "place").alias(f"{name}_b") for name in self.values),
+        )
+
+
+def _history_blocks(ratings: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Each history as ``n_blocks`` rows, whose ``rated`` holds parallel arrays in movie order."""
+    columns = ["movie_id", *values]
+    block = F.pmod(F.xxhash64("movie_id"), F.col("n_blocks")).alias("block")
+    arrays = F.struct(*(F.col("entries")[name].alias(name) for name in columns))
+    return (
+        ratings.groupBy("user_id", "n_blocks", block)
+        .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("entries"))
+        .select("user_id", "n_blocks", "block", arrays.alias("rated"))
+    )
+
+
+def _stripes_within_blocks(blocks: DataFrame, values: Sequence[str]) -> DataFrame:
+    return _stripes(blocks, values, partners="rated", n_lower=F.col("place") + 1)
+
+
+def _stripes_across_blocks(blocks: DataFrame, values: Sequence[str], partitions: int) -> DataFrame:
+    tile = ["user_id", "block", "other_block"]
+    copies = (
+        blocks.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .where(F.col("block") != F.col("other_block"))
+        .select(*tile, "rated")
+    )
+    mirrored = copies.toDF("user_id", "other_block", "block", "other_rated")
+    tiles = copies.repartition(partitions, *tile).join(
+        mirrored.repartition(partitions, *tile).hint("merge"), tile
+    )
+    n_lower = F.size(F.filter("other_rated.movie_id", lambda movie: movie < F.col("movie_a")))
+    return _stripes(tiles, values, partners="other_rated", n_lower=n_lower)
+
+
+def _stripes(blocks: DataFrame, values: Sequence[str], partners: str, n_lower: Column) -> DataFrame:
+    """A stripe for each movie in ``rated``: the ``partners`` after the first ``n_lower``."""
+    n_partners = F.size(F.col(partners)["movie_id"])
+
+    def remainder(name: str) -> Column:
+        return F.slice(F.col(partners)[name], F.col("n_lower") + 1, n_partners)
+
+    return (
+        blocks.select("*", F.posexplode("rated.movie_id").alias("place", "movie_a"))
+        .withColumn("n_lower", n_lower)
+        .select(
+            "user_id",
+            "movie_a",
+            *(F.get(F.col("rated")[name], "place").alias(f"{name}_a") for name in values),
+            remainder("movie_id").alias("partners"),
+            *(remainder(name).alias(f"partner_{name}") for name in values),
+        )
+    )
