@@ -30,8 +30,7 @@ def run(
     only movies numbered below the target are its neighbours.
     """
     split = random_split(current_ratings(log))
-    ((n_train, n_held_out),) = split.counts().collect()
-    logger.info("%d ratings are held out and %d are for training", n_held_out, n_train)
+    logger.info("%d ratings are held out and %d are for training", split.n_held_out, split.n_train)
 
     visible = split.train.unionByName(split.held_out) if fit_on_all else split.train
     model = NeighborModel.fit(visible, movies)

@@ -13,7 +13,7 @@ from reeltone.functions.geometry import Centres, groups, row_distances, squared_
 from reeltone.operators.cluster.assignment import with_distance_to_own
 from reeltone.operators.cluster.model_table import ModelTable
 from reeltone.operators.cluster.summaries import cluster_spread
-from reeltone.operators.skew import ROWS_PER_DISTANCE, Tiles
+from reeltone.operators.cluster.tiles import apply_in_tiles
 from reeltone.sources.scratch import cached, materialize, small_frame
 
 PAIR_SCHEMA = "cluster_id int, one bigint, other bigint, diameter double"
@@ -66,10 +66,11 @@ def farthest_pairs(members: DataFrame, accuracy: float = 1.0) -> DataFrame:
     pairs = small_frame(
         spark, PAIR_SCHEMA, rim.cluster_id, rim.track_id, across.track_id, across.distance
     )
-    tiles = Tiles.cut(shell.where("is_outer"), shell, "cluster_id", ROWS_PER_DISTANCE)
+    outer = shell.where("is_outer")
+    searched = apply_in_tiles(outer, shell, "cluster_id", _farthest_in_tile, PAIR_SCHEMA)
     ends = F.least("one", "other").alias("track_a"), F.greatest("one", "other").alias("track_b")
     return (
-        pairs.unionByName(tiles.apply(_farthest_in_tile, PAIR_SCHEMA))
+        pairs.unionByName(searched)
         .groupBy("cluster_id")
         .agg(F.max(F.struct("diameter", *ends)).alias("best"))
         .join(F.broadcast(limits), "cluster_id")

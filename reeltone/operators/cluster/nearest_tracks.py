@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from reeltone.functions.geometry import nearest_rows, to_arrow, to_numpy
 from reeltone.functions.vectors import batchwise
 from reeltone.operators.cluster.seeding import draw_distinct
+from reeltone.operators.cluster.tiles import apply_in_tiles
 from reeltone.operators.ordering import top_per_group
-from reeltone.operators.skew import ROWS_PER_DISTANCE, Tiles
 from reeltone.sources.scratch import materialize
 
 CELL_SIZE = 1024
 MIN_PROBES = 3
+FOUND_SCHEMA = "track_id bigint, distance array<double>, neighbor_id array<bigint>"
 
 
 def nearest_tracks(
@@ -92,8 +93,7 @@ def _search_cells(seekers: DataFrame, cells, residents: DataFrame, keep: int) ->
     visits = seekers.select(F.explode(cells).alias("cell"), "track_id", "features")
     candidates = F.flatten(F.collect_list(F.arrays_zip("distance", "neighbor_id")))
     return (
-        Tiles.cut(visits, residents, "cell", ROWS_PER_DISTANCE)
-        .apply(search_tile, "track_id bigint, distance array<double>, neighbor_id array<bigint>")
+        apply_in_tiles(visits, residents, "cell", search_tile, FOUND_SCHEMA)
         .groupBy("track_id")
         .agg(F.slice(F.sort_array(candidates), 1, keep).alias("nearest"))
     )

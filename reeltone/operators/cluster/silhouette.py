@@ -17,10 +17,11 @@ from reeltone.functions.geometry import groups, to_arrow, to_numpy, weighted_dis
 from reeltone.functions.vectors import batchwise
 from reeltone.operators.cluster.assignment import with_distance_to_own
 from reeltone.operators.cluster.summaries import Spread, cluster_spread
-from reeltone.operators.skew import ROWS_PER_DISTANCE, Tiles
+from reeltone.operators.cluster.tiles import apply_in_tiles
 from reeltone.sources.scratch import cached, materialize
 
 LANDMARKS_PER_CLUSTER = 400
+SUMS_SCHEMA = "track_id bigint, cluster_id int, sums array<double>"
 
 
 def silhouettes(sums: np.ndarray, own: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -62,8 +63,7 @@ def exact_silhouettes(members: DataFrame) -> DataFrame:
     sides = (side.withColumn("space", F.lit(0)) for side in (members, distinct))
     totals = F.array(*(F.sum(F.col("sums")[column]) for column in range(len(ids))))
     scores = materialize(
-        Tiles.cut(*sides, "space", ROWS_PER_DISTANCE)
-        .apply(partial_sums, "track_id bigint, cluster_id int, sums array<double>")
+        apply_in_tiles(*sides, "space", partial_sums, SUMS_SCHEMA)
         .groupBy("track_id", "cluster_id")
         .agg(totals.cast("array<double>").alias("sums"))
         .withColumn("silhouette", batchwise(score, "double", "sums", "cluster_id"))

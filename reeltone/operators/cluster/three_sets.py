@@ -138,7 +138,15 @@ class ThreeSetClusterer:
 
 
 def _typical_variances(clusters: Summaries) -> np.ndarray:
-    """Each position's variance within the clusters, pooled over all of them."""
-    pooled = clusters.squared_deviations().sum(axis=0) / max(1, (clusters.n - 1).sum())
-    mean_square = clusters.square_sum.sum(axis=0) / clusters.n.sum()
-    return np.maximum(pooled, VARIANCE_FLOOR * (1 + mean_square))
+    """Each position's variance within the clusters.
+
+    The pooled variances are rescaled to suit the median cluster, so that neither a mass of
+    copies nor a cluster of strays sets the standard.
+    """
+    floor = VARIANCE_FLOOR * (1 + clusters.square_sum.sum(axis=0) / clusters.n.sum())
+    several = clusters.take(clusters.n > 1)
+    if not len(several):
+        return floor
+    deviations, freedom = several.squared_deviations(), several.n - 1
+    pooled = np.maximum(deviations.sum(axis=0) / freedom.sum(), floor)
+    return np.maximum(pooled * np.median((deviations / pooled).mean(axis=1) / freedom), floor)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.functions.numeric import zero_if_tiny
@@ -30,16 +30,17 @@ class BiasModel:
         """
         mean = overall_mean(ratings)
 
-        def solve(rows: DataFrame, side: str, other_bias: Column) -> DataFrame:
+        def solve(side: str, others: Lookup | None) -> Lookup:
+            rows = others.attach(ratings) if others else ratings
+            other_bias = F.col(others.table.columns[-1]) if others else 0
             residual = F.col("rating") - F.lit(mean).cast("double") - other_bias
-            bias = F.sum(residual) / (F.count("*") + damping)
-            return rows.groupBy(f"{side}_id").agg(bias.alias(f"{side}_bias"))
-
-        movies = Lookup.computed(solve(ratings, "movie", F.lit(0.0)), "movie_id")
-        users = Lookup.computed(solve(movies.attach(ratings), "user", F.col("movie_bias")), "user_id")
-        for _ in range(iterations - 1):
-            movies = movies.updated(solve(users.attach(ratings), "movie", F.col("user_bias")))
-            users = users.updated(solve(movies.attach(ratings), "user", F.col("movie_bias")))
+            bias = (F.sum(residual) / (F.count("*") + damping)).alias(f"{side}_bias")
+            return Lookup.computed(rows.groupBy(f"{side}_id").agg(bias), f"{side}_id")
+
+        users = None
+        for _ in range(iterations):
+            movies = solve("movie", users)
+            users = solve("user", movies)
         return cls(mean, users, movies)
 
     def with_baseline(self, targets: DataFrame) -> DataFrame:

@@ -25,8 +25,7 @@ def modelled_movies(movies: DataFrame) -> DataFrame:
 
 def of_modelled_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The rows of ``ratings`` whose movie is among :func:`modelled_movies`."""
-    listed = Lookup.stored(modelled_movies(movies).select("movie_id"), "movie_id")
-    return listed.attach(ratings, "left_semi").select(*ratings.columns)
+    return Lookup.computed(modelled_movies(movies).select("movie_id"), "movie_id").filter(ratings)
 
 
 def ratings_by_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -97,7 +96,7 @@ def taste_vectors(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
     features = F.array(*shares).cast("array<double>")
     return (
-        Lookup.stored(coded, "movie_id")
+        Lookup.computed(coded, "movie_id")
         .attach(ratings)
         .groupBy("user_id")
         .agg(F.count("*").alias("n_ratings"), features.alias("features"))
@@ -110,4 +109,4 @@ def _with_genre_list(movies: DataFrame) -> DataFrame:
 
 def _genre_lookup(movies: DataFrame, *columns: str) -> Lookup:
     listings = _with_genre_list(movies).select("movie_id", "genres", *columns)
-    return Lookup.stored(listings, "movie_id")
+    return Lookup.computed(listings, "movie_id")

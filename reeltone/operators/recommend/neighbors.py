@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.functions.ratings import percentage_error, weighted_mean
 from reeltone.operators.recommend import similarity
-from reeltone.operators.recommend.co_ratings import MOVIE_PAIR
+from reeltone.operators.recommend.catalog import of_modelled_movies
+from reeltone.operators.recommend.histories import MOVIE_PAIR, Histories
 from reeltone.operators.recommend.ratings import PAIR
-from reeltone.operators.skew import Lookup, Tiles, hot_keys, with_group_value
+from reeltone.operators.skew import Lookup, hot_keys, with_group_value
 from reeltone.sources.scratch import materialize
 from reeltone.sources.store import Store
 
@@ -22,19 +23,18 @@ NO_PREDICTION = 0.0
 class NeighborModel:
     """The users' ratings of modelled movies, and the movie pairs with a positive similarity.
 
-    A *target* is a row with ``user_id`` and ``movie_id``. Its neighbours are all the other
-    movies that the user rated and that are similar to the target's. Targets are read more than
-    once, so they should be stored or checkpointed.
+    A *target* is a row with ``user_id`` and ``movie_id``; no two may be equal in all columns.
+    Its neighbours are all the other movies that the user rated and that are similar to its own.
     """
 
-    history: DataFrame
+    histories: Histories
     pairs: Lookup
 
     @classmethod
     def fit(cls, ratings: DataFrame, movies: DataFrame) -> NeighborModel:
-        history = similarity.model_input(ratings, movies)
-        pairs = similarity.positive(similarity.similarities(history))
-        return cls(history, Lookup.computed(pairs, *MOVIE_PAIR))
+        histories = similarity.pack_ratings(of_modelled_movies(ratings, movies))
+        pairs = similarity.positive(similarity.from_moments(similarity.pair_moments(histories)))
+        return cls(histories, Lookup.computed(pairs, *MOVIE_PAIR))
 
     @classmethod
     def load(cls, store: Store) -> NeighborModel | None:
@@ -42,68 +42,71 @@ class NeighborModel:
         version = store.table("model_pairs").latest()
         if version is None:
             return None
-        pairs = store.table("model_pairs").read(version)
-        return cls(store.table("model_history").read(version), Lookup.stored(pairs, *MOVIE_PAIR))
+        return cls(
+            Histories.stored(store.table("model_histories").read(version)),
+            Lookup.stored(store.table("model_pairs").read(version), *MOVIE_PAIR),
+        )
 
-    def save(self, store: Store) -> NeighborModel:
-        """Write a new version and return it as stored. The pairs come last and complete it."""
-        version = store.table("model_history").next_version()
-        history = store.table("model_history").write(self.history, version)
-        pairs = store.table("model_pairs").write(self.pairs.table, version)
-        return NeighborModel(history, replace(self.pairs, table=pairs))
+    def save(self, store: Store) -> None:
+        """Write both tables under one version. The pairs come last and mark it as complete."""
+        version = store.table("model_histories").next_version()
+        store.table("model_histories").write(self.histories.blocks.table, version)
+        store.table("model_pairs").write(self.pairs.table, version)
 
     def neighbors(self, targets: DataFrame, lower_ids_only: bool = False) -> DataFrame:
-        """One row per target and neighbour, for targets that are distinct and not null.
+        """One row per target and neighbour.
 
         It has the target's columns, ``neighbor_id``, ``neighbor_rating``, ``n_common`` and
-        ``similarity``. A user with many targets or a long history is cut into tiles.
+        ``similarity``.
         """
-        rated = self.history.select(*PAIR, "rating").toDF("user_id", "neighbor_id", "neighbor_rating")
         target, neighbor = F.col("movie_id"), F.col("neighbor_id")
         candidates = (
-            Tiles.cut(targets, rated, "user_id")
-            .join()
+            self.histories.beside(targets)
             .where(neighbor < target if lower_ids_only else neighbor != target)
             .withColumn("movie_a", F.least(target, neighbor))
             .withColumn("movie_b", F.greatest(target, neighbor))
         )
-        return self.pairs.attach(candidates).drop(*MOVIE_PAIR)
+        rating = (F.col("neighbor_stars") / 2).alias("neighbor_rating")
+        matched = self.pairs.attach(candidates)
+        return matched.select(*targets.columns, "neighbor_id", rating, "n_common", "similarity")
 
-    def predict(
-        self, targets: DataFrame, lower_ids_only: bool = False, fallback: float = NO_PREDICTION
-    ) -> DataFrame:
+    def predict(self, targets: DataFrame, lower_ids_only: bool = False) -> DataFrame:
         """Add ``n_neighbors`` and ``prediction``, the similarity-weighted mean of their ratings.
 
-        A target without neighbours, such as one with a null or unknown id, gets ``fallback``.
-        Targets may repeat; each user and movie is worked out once.
+        A target without neighbours, such as one with a null or unknown id, is predicted as 0.
         """
-        distinct = materialize(targets.select(*PAIR).dropna().distinct())
-        predictions = (
-            self.neighbors(distinct, lower_ids_only)
-            .groupBy(*PAIR)
-            .agg(
-                F.count("*").alias("n_neighbors"),
-                weighted_mean("neighbor_rating", "similarity").alias("prediction"),
-            )
-        )
+        return average_over(self.neighbors(targets, lower_ids_only), targets, "neighbor_rating")
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Like :meth:`predict`, for rows that often repeat a pair; each is worked out once."""
+        answers = Lookup.computed(self.predict(requests.select(*PAIR).dropna().distinct()), *PAIR)
         return (
-            Lookup.computed(predictions, *PAIR)
-            .attach(targets, "left")
-            .select(*targets.columns, "n_neighbors", "prediction")
-            .fillna({"n_neighbors": 0, "prediction": fallback})
+            answers.attach(requests, "left")
+            .select(*requests.columns, "n_neighbors", "prediction")
+            .fillna({"n_neighbors": 0, "prediction": NO_PREDICTION})
         )
 
     def score(self, ratings: DataFrame, lower_ids_only: bool = False) -> DataFrame:
-        """Predict known ratings, and add each prediction's ``pct_error``."""
+        """Predict known ratings, add each prediction's ``pct_error``, and checkpoint the result."""
         error = percentage_error(F.col("rating"), F.col("prediction"))
-        return self.predict(ratings, lower_ids_only).withColumn("pct_error", error)
+        return materialize(self.predict(ratings, lower_ids_only).withColumn("pct_error", error))
 
-    def explain(self, targets: DataFrame) -> DataFrame:
-        """The neighbours behind each distinct target, with their ``weight`` in its prediction."""
-        distinct = materialize(targets.select(*PAIR).dropna().distinct())
+    def explain(self, requests: DataFrame) -> DataFrame:
+        """The neighbours behind each requested pair, with their ``weight`` in its prediction."""
         columns = [*PAIR, "neighbor_id", "similarity", "neighbor_rating"]
-        neighbors = materialize(self.neighbors(distinct).select(*columns))
+        targets = requests.select(*PAIR).dropna().distinct()
+        neighbors = materialize(self.neighbors(targets).select(*columns))
         summed = with_group_value(
             neighbors, PAIR, "total", F.sum("similarity"), hot_keys(neighbors, PAIR)
         )
         return summed.select(*columns, (F.col("similarity") / F.col("total")).alias("weight"))
+
+
+def average_over(neighbors: DataFrame, targets: DataFrame, value: str) -> DataFrame:
+    """Every target with ``n_neighbors`` and, as ``prediction``, their weighted mean ``value``."""
+    prediction = F.coalesce(weighted_mean(value, "similarity"), F.lit(NO_PREDICTION))
+    return (
+        neighbors.unionByName(targets, allowMissingColumns=True)
+        .groupBy(*targets.columns)
+        .agg(F.count("similarity").alias("n_neighbors"), prediction.alias("prediction"))
+    )

@@ -12,7 +12,7 @@ from reeltone.functions.draws import SEED, is_drawn
 from reeltone.functions.ratings import is_on_scale
 from reeltone.operators.ordering import exact_quantile
 from reeltone.operators.upsert import upsert
-from reeltone.sources.scratch import materialize
+from reeltone.sources.scratch import materialize, materialize_with
 
 PAIR = ["user_id", "movie_id"]
 # Of two ratings of one pair, the one that is greater in these columns is current.
@@ -25,16 +25,16 @@ class Split(NamedTuple):
 
     train: DataFrame
     held_out: DataFrame
+    n_train: int
+    n_held_out: int
 
-    def counts(self) -> DataFrame:
-        """One row: ``n_train`` and ``n_held_out``."""
-        sides = self.train.select(F.lit(False).alias("is_holdout")).union(
-            self.held_out.select(F.lit(True))
-        )
-        return sides.agg(
-            F.count_if(~F.col("is_holdout")).alias("n_train"),
-            F.count_if("is_holdout").alias("n_held_out"),
-        )
+    @classmethod
+    def of(cls, marked: DataFrame) -> Split:
+        """Divide ratings by their ``is_holdout`` column. Both sides read one checkpoint."""
+        is_holdout = F.col("is_holdout")
+        sides = (~is_holdout, is_holdout)
+        marked, counts = materialize_with(marked, *map(F.count_if, sides))
+        return cls(*(marked.where(side).drop("is_holdout") for side in sides), *counts)
 
 
 def current_ratings(log: DataFrame) -> DataFrame:
@@ -76,19 +76,15 @@ def mark_holdout(
 
 
 def random_split(ratings: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = SEED) -> Split:
-    """Hold out about ``fraction`` of the ratings. Both sides read one checkpoint."""
-    marked = materialize(mark_holdout(ratings.select(*PAIR, "rating"), fraction, seed))
-    return Split(
-        train=marked.where(~F.col("is_holdout")).drop("is_holdout"),
-        held_out=marked.where("is_holdout").drop("is_holdout"),
-    )
+    """Hold out about ``fraction`` of the ratings."""
+    return Split.of(mark_holdout(ratings.select(*PAIR, "rating"), fraction, seed))
 
 
 def temporal_split(ratings: DataFrame, train_share: Fraction = Fraction(9, 10)) -> Split:
     """Train on the oldest ``train_share`` of the ratings and all others of that last second."""
     ratings = materialize(ratings)
-    is_old = F.col("rated_at") <= F.lit(exact_quantile(ratings, "rated_at", train_share))
-    return Split(train=ratings.where(is_old), held_out=ratings.where(~is_old))
+    cutoff = exact_quantile(ratings, "rated_at", train_share)
+    return Split.of(ratings.withColumn("is_holdout", F.col("rated_at") > F.lit(cutoff)))
 
 
 def rating_means(ratings: DataFrame, key: str) -> DataFrame:
@@ -103,7 +99,7 @@ def overall_mean(ratings: DataFrame) -> float | None:
     return ratings.agg(F.avg("rating")).collect()[0][0]
 
 
-def histories(log: DataFrame, users: DataFrame) -> DataFrame:
+def rating_lists(log: DataFrame, users: DataFrame) -> DataFrame:
     """The current ratings of each distinct user in ``users``, as lists in movie order.
 
     A list holds each movie once, so the catalog bounds its length.

@@ -12,8 +12,8 @@ from reeltone.functions.numeric import rank_value, total
 from reeltone.functions.ratings import half_stars, moment_terms, pearson
 from reeltone.operators.components import connected_components
 from reeltone.operators.ordering import top_per_group
-from reeltone.operators.recommend.catalog import modelled_movies, of_modelled_movies
-from reeltone.operators.recommend.co_ratings import MOVIE_PAIR, CoRatings
+from reeltone.operators.recommend.catalog import modelled_movies
+from reeltone.operators.recommend.histories import MOVIE_PAIR, Histories
 from reeltone.operators.recommend.ratings import PAIR
 from reeltone.operators.skew import Lookup
 from reeltone.sources.scratch import materialize
@@ -22,17 +22,15 @@ from reeltone.sources.scratch import materialize
 SKETCH_BITS = 14
 
 
-def model_input(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The ratings that similarities are built from, checkpointed for the passes to come."""
-    return materialize(of_modelled_movies(ratings.select(*PAIR, "rating"), movies))
+def pack_ratings(ratings: DataFrame) -> Histories:
+    """Histories whose one value is ``stars``, the rating in half stars."""
+    return Histories.pack(ratings.select(*PAIR, half_stars(F.col("rating")).alias("stars")))
 
 
-def pair_moments(ratings: DataFrame) -> DataFrame:
-    """The additive moments, in half stars, of every pair of movies with a common rater."""
-    stars = ratings.select(*PAIR, half_stars(F.col("rating")).alias("stars"))
+def pair_moments(histories: Histories) -> DataFrame:
+    """The additive moments of every pair of movies with a common rater."""
     terms = moment_terms(F.col("stars_a"), F.col("stars_b"))
-    sums = (F.sum(term).alias(name) for name, term in terms.items())
-    return CoRatings.of(stars, "stars").per_pair(*sums)
+    return histories.per_pair(*(F.sum(term).alias(name) for name, term in terms.items()))
 
 
 def from_moments(moments: DataFrame) -> DataFrame:
@@ -50,8 +48,8 @@ def similarities(ratings: DataFrame, min_common: int = 1) -> DataFrame:
     if min_common > 1:
         raters = ratings.groupBy("movie_id").count()
         supported = raters.where(F.col("count") >= min_common).select("movie_id")
-        ratings = materialize(Lookup.computed(supported, "movie_id").attach(ratings, "left_semi"))
-    return from_moments(pair_moments(ratings)).where(F.col("n_common") >= min_common)
+        ratings = Lookup.computed(supported, "movie_id").filter(ratings)
+    return from_moments(pair_moments(pack_ratings(ratings))).where(F.col("n_common") >= min_common)
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:

@@ -2,60 +2,59 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from reeltone import settings
 from reeltone.functions.numeric import total
-from reeltone.sources.scratch import materialize, small_frame
+from reeltone.sources.scratch import materialize, materialize_with, small_frame
 
 # Keys beyond this many take the ordinary route; each of them holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
-# Rows that a key on the edge of being hot leaves in the sample that looks for hot keys.
-SAMPLED_ROWS_PER_HOT_KEY = 100
-# What one distance within a matrix product costs, beside producing one row.
-ROWS_PER_DISTANCE = 0.05
+# Rows that a key on the edge of being oversized leaves in the sample that looks for such keys.
+SAMPLED_ROWS_AT_LIMIT = 100
 WORD_BYTES = 8
 ROW_OVERHEAD_BYTES = 16
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task, or None if there are none.
+def oversized_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys with more than about ``limit`` rows, and the ``n_parts`` of that size they make.
 
-    Column ``n_salts`` says over how many tasks each should be spread. The result has at most
-    :data:`MAX_HOT_KEYS` rows and is marked for broadcast. Counts are estimated, which is
-    enough: they pick a key's route, and every route gives the same result.
+    Counts are estimated from a sample, which is enough: they only decide how a key's rows are
+    shared out, and every way of sharing them gives the same result.
     """
-    spark = rows.sparkSession
-    limit = settings.HOT_KEY_ROWS.get(spark)
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
-    hot = (
+    fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
+    return (
         rows.select(*keys)
         .sample(fraction, seed=0)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * limit)).alias("n_salts"))
-        .where(F.col("n_salts") > 1)
-        .orderBy(F.desc("n_salts"))
-        .limit(MAX_HOT_KEYS)
+        .agg(F.ceil(F.count("*") / (fraction * limit)).alias("n_parts"))
+        .where(F.col("n_parts") > 1)
     )
-    found = hot.collect()
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with too many rows for one task, and their ``n_parts``; None if there are none.
+
+    The result has at most :data:`MAX_HOT_KEYS` rows and is marked for broadcast.
+    """
+    spark = rows.sparkSession
+    oversized = oversized_keys(rows, keys, settings.HOT_KEY_ROWS.get(spark))
+    found = oversized.orderBy(F.desc("n_parts")).limit(MAX_HOT_KEYS).collect()
     if not found:
         return None
     most_useful = settings.MAX_TASKS_PER_CORE * settings.core_count(spark)
-    hot = small_frame(spark, hot.schema, *zip(*found, strict=True))
-    return F.broadcast(hot.withColumn("n_salts", F.least("n_salts", F.lit(most_useful))))
+    hot = small_frame(spark, oversized.schema, *zip(*found, strict=True))
+    return F.broadcast(hot.withColumn("n_parts", F.least("n_parts", F.lit(most_useful))))
 
 
 def with_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add column ``name``, which spreads the rows of each hot key and is 0 for other keys."""
-    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("n_salts", F.lit(1)))
+    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("n_parts", F.lit(1)))
     return rows.join(hot, list(keys), "left").select(*rows.columns, salt.alias(name))
 
 
@@ -74,33 +73,39 @@ class Lookup:
     @classmethod
     def stored(cls, table: DataFrame, *keys: str) -> Lookup:
         """Measure a table that is cheap to read again: a scan or a checkpoint."""
-        sizes = (_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
-        (measured,) = table.agg(total(sum(sizes, F.lit(ROW_OVERHEAD_BYTES)))).collect()
-        return cls(table, keys, measured[0])
+        ((n_bytes,),) = table.agg(total(row_bytes(table))).collect()
+        return cls(table, keys, n_bytes)
 
     @classmethod
     def computed(cls, table: DataFrame, *keys: str) -> Lookup:
-        """Compute a derived table once, and measure it."""
-        return cls.stored(materialize(table), *keys)
+        """Compute a derived table once, measuring it on the way."""
+        table, (n_bytes,) = materialize_with(table, total(row_bytes(table)))
+        return cls(table, keys, n_bytes)
+
+    def is_empty(self) -> bool:
+        return self.n_bytes == 0
+
+    def is_small(self) -> bool:
+        return self.n_bytes <= settings.BROADCAST_BYTES.get(self.table.sparkSession)
 
-    def updated(self, table: DataFrame) -> Lookup:
-        """The same keys with new fixed-width values, which need not be measured again."""
-        return replace(self, table=materialize(table))
+    def filter(self, facts: DataFrame) -> DataFrame:
+        """The ``facts`` whose key is in the table, as cheap to read again as they were before."""
+        kept = self.attach(facts, "left_semi").select(*facts.columns)
+        return kept if self.is_small() else materialize(kept)
 
     def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join to ``facts``; ``how`` is inner, left, left_semi or left_anti."""
         spark, keys = facts.sparkSession, list(self.keys)
-        limit = settings.BROADCAST_BYTES.get(spark)
-        if self.n_bytes <= limit:
+        if self.is_small():
             return facts.join(F.broadcast(self.table), keys, how)
 
-        fits_in_memory = self.n_bytes / settings.shuffle_partitions(spark) <= limit
-        strategy = "shuffle_hash" if fits_in_memory else "merge"
+        bytes_per_task = self.n_bytes / settings.shuffle_partitions(spark)
+        strategy = "merge" if bytes_per_task > settings.BROADCAST_BYTES.get(spark) else "shuffle_hash"
         hot = hot_keys(facts, keys)
         if hot is None:
             return facts.join(self.table.hint(strategy), keys, how)
-        every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("n_salts", F.lit(1)) - 1))
-        copies = self.table.join(hot, keys, "left").withColumn("_salt", every_salt).drop("n_salts")
+        every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("n_parts", F.lit(1)) - 1))
+        copies = self.table.join(hot, keys, "left").withColumn("_salt", every_salt).drop("n_parts")
         salted = with_salt(facts, hot, keys, "_salt")
         return salted.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
@@ -142,89 +147,19 @@ def with_group_value(
     return ordinary.unionByName(large.join(F.broadcast(values), keys))
 
 
-@dataclass(frozen=True)
-class Tiles:
-    """The two sides of a many-to-many join, cut into tiles of bounded size.
-
-    A key with many rows becomes a grid. Each left row belongs to one row of the grid and is
-    copied along it, each right row likewise to one column, so any two meet in exactly one tile.
-    Keys that fit one tile are not copied at all.
-    """
-
-    left: DataFrame
-    right: DataFrame
-    keys: list[str]
-
-    MIN_SIDE = 256
-
-    @classmethod
-    def cut(cls, left: DataFrame, right: DataFrame, key: str, rows_per_match: float = 1.0) -> Tiles:
-        """Cut two sides that are cheap to read twice and have no repeated rows.
-
-        ``rows_per_match`` is the cost of one left row meeting one right row, relative to
-        producing a row. It sets the number of tasks.
-        """
-        spark = left.sparkSession
-        sides = left.select(key, F.lit(True).alias("is_left")).unionByName(
-            right.select(key, F.lit(False).alias("is_left"))
-        )
-        sizes = sides.groupBy(key).agg(
-            F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
-        )
-        longer_side = F.greatest("n_left", "n_right")
-        ((matches, n_rows, longest),) = sizes.agg(
-            total(F.col("n_left").cast("double") * F.col("n_right")),
-            total(F.col("n_left") + F.col("n_right")),
-            F.coalesce(F.max(longer_side), F.lit(0)),
-        ).collect()
-
-        side_for_all_cores = math.ceil(math.sqrt(matches / settings.core_count(spark)))
-        side = min(settings.TILE_ROWS.get(spark), max(cls.MIN_SIDE, side_for_all_cores))
-        keys = [key]
-        if longest > side:
-            shapes = sizes.where(longer_side > side).select(
-                key,
-                F.greatest(F.ceil(F.col("n_left") / side), F.lit(1)).alias("n_tile_row"),
-                F.greatest(F.ceil(F.col("n_right") / side), F.lit(1)).alias("n_tile_col"),
-            )
-            grids = Lookup.computed(shapes, key)
-            left = _place_on_grid(left, grids, own="tile_row", every="tile_col")
-            right = _place_on_grid(right, grids, own="tile_col", every="tile_row")
-            keys += ["tile_row", "tile_col"]
-        partitions = settings.partitions_for(spark, n_rows + matches * rows_per_match)
-        return cls(left.repartition(partitions, *keys), right.repartition(partitions, *keys), keys)
-
-    def join(self) -> DataFrame:
-        """The inner join of the two sides."""
-        return self.left.join(self.right.hint("merge"), self.keys).drop(*self.keys[1:])
-
-    def apply(self, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Call ``function(left, right)`` for every tile that has rows on both sides."""
-        nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
-
-        def on_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-            return function(left, right) if len(left) and len(right) else nothing
-
-        # Fresh aliases keep the sides apart when both come from one DataFrame.
-        right = self.right.toDF(*self.right.columns)
-        tiles = self.left.groupBy(*self.keys).cogroup(right.groupBy(*self.keys))
-        return tiles.applyInArrow(on_tile, schema)
-
-
-def _place_on_grid(rows: DataFrame, grids: Lookup, own: str, every: str) -> DataFrame:
-    n_own, n_every = (F.coalesce(f"n_{axis}", F.lit(1)) for axis in (own, every))
-    placed = grids.attach(rows, "left").withColumn(own, F.pmod(F.xxhash64(*rows.columns), n_own))
-    return placed.select(
-        *rows.columns, own, F.explode(F.sequence(F.lit(0), n_every - 1)).alias(every)
-    )
+def row_bytes(rows: DataFrame) -> Column:
+    """Roughly the bytes that each of ``rows`` takes in memory."""
+    sizes = (_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return F.lit(sum(sizes, ROW_OVERHEAD_BYTES))
 
 
-def _value_bytes(value: Column, data_type: DataType) -> Column:
-    """Roughly the bytes that ``value`` takes in a row in memory."""
+def _value_bytes(value: Column, data_type: DataType) -> Column | int:
     if isinstance(data_type, StringType | BinaryType):
         content = F.octet_length(value)
     elif isinstance(data_type, StructType):
-        content = sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+        content = F.lit(sum(_value_bytes(value[field.name], field.dataType) for field in data_type))
+    elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        content = ROW_OVERHEAD_BYTES + WORD_BYTES * F.size(value)
     elif isinstance(data_type, ArrayType):
         content = F.aggregate(
             value,
@@ -232,5 +167,5 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
             lambda size, element: size + _value_bytes(element, data_type.elementType),
         )
     else:
-        return F.lit(WORD_BYTES)
+        return WORD_BYTES
     return WORD_BYTES + F.coalesce(content, F.lit(0))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltone.operators.cluster.features import clean_vectors
+from reeltone.operators.recommend.catalog import of_modelled_movies
+from reeltone.operators.recommend.neighbors import NeighborModel
 from reeltone.operators.recommend.ratings import current_ratings
+from reeltone.sources.scratch import materialize
 from reeltone.sources.tables import read_table
 
 
@@ -19,6 +22,12 @@ def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movies")
 
 
+def read_modelled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current ratings that similarities are built from, ready for several passes."""
+    ratings = materialize(read_ratings(spark, data_dir).drop("rated_at"))
+    return of_modelled_movies(ratings, read_movies(spark, data_dir))
+
+
 def read_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks whose feature vector is complete and finite."""
     return clean_vectors(read_table(spark, data_dir, "track_features"))
@@ -27,3 +36,9 @@ def read_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track metadata."""
     return read_table(spark, data_dir, "tracks")
+
+
+def fit_full_model(spark: SparkSession, data_dir: str) -> NeighborModel:
+    """The neighbour model of all current ratings."""
+    ratings = materialize(read_ratings(spark, data_dir).drop("rated_at"))
+    return NeighborModel.fit(ratings, read_movies(spark, data_dir))

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltone.jobs import recommender
-from reeltone.operators.recommend import evaluation, similarity, top_lists
+from reeltone.operators.recommend import evaluation, top_lists
 from reeltone.operators.recommend.biases import BiasModel
+from reeltone.operators.recommend.catalog import of_modelled_movies
 from reeltone.operators.recommend.cross_validation import cross_validate
 from reeltone.operators.recommend.factors import FactorModel
 from reeltone.operators.recommend.neighbors import NeighborModel
 from reeltone.operators.recommend.ratings import Split, random_split, temporal_split
 from reeltone.operators.skew import Lookup
-from reeltone.plans.inputs import read_movies, read_ratings
+from reeltone.plans.inputs import fit_full_model, read_modelled_ratings, read_movies, read_ratings
 from reeltone.sources.report import append_report
 from reeltone.sources.scratch import materialize
 from reeltone.sources.store import Store
@@ -53,20 +54,20 @@ def predict_requests(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes ``predictions``.
     """
     requests = read_table(spark, data_dir, "score_requests").drop("requested_at").distinct()
-    predictions = _fit_on_everything(spark, data_dir).predict(requests)
+    predictions = fit_full_model(spark, data_dir).answer(requests)
     return Store(spark, out_dir).save("predictions", predictions)
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the neighbours behind each requested prediction, with their ratings and weights."""
     requests = read_table(spark, data_dir, "score_requests")
-    return _fit_on_everything(spark, data_dir).explain(requests)
+    return fit_full_model(spark, data_dir).explain(requests)
 
 
 def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the accuracy and coverage of the predictor on the hidden ratings."""
     split, model = _fit_on_training_side(spark, data_dir)
-    return evaluation.overall_accuracy(model.score(split.held_out), split.train)
+    return evaluation.overall_accuracy(model.score(split.held_out), split.n_train)
 
 
 def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ def recommend_top_movies(
 
     Writes ``recommendations``, whose new version replaces the previous run's lists.
     """
-    ratings = similarity.model_input(read_ratings(spark, data_dir), read_movies(spark, data_dir))
+    ratings = read_modelled_ratings(spark, data_dir)
     lists = top_lists.recommend(ratings, top_lists.movie_links(ratings))
     return Store(spark, out_dir).save("recommendations", lists)
 
@@ -121,10 +122,10 @@ def recommend_top_movies(
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the top 1, 5 and 10 hold a hidden movie that the user liked."""
     split = random_split(read_ratings(spark, data_dir))
-    train = similarity.model_input(split.train, read_movies(spark, data_dir))
+    train = of_modelled_movies(split.train, read_movies(spark, data_dir))
     liked = top_lists.liked(split.held_out)
     tested_users = Lookup.computed(liked.select("user_id").distinct(), "user_id")
-    tested = materialize(tested_users.attach(train, "left_semi"))
+    tested = tested_users.filter(train)
     return top_lists.hit_rates(top_lists.recommend(tested, top_lists.movie_links(train)), liked)
 
 
@@ -159,7 +160,3 @@ def latent_factor_predictions(
 def _fit_on_training_side(spark: SparkSession, data_dir: str) -> tuple[Split, NeighborModel]:
     split = random_split(read_ratings(spark, data_dir))
     return split, NeighborModel.fit(split.train, read_movies(spark, data_dir))
-
-
-def _fit_on_everything(spark: SparkSession, data_dir: str) -> NeighborModel:
-    return NeighborModel.fit(read_ratings(spark, data_dir), read_movies(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltone.operators.recommend import catalog
 from reeltone.operators.recommend.audit import audit_ratings
-from reeltone.operators.recommend.ratings import Split, histories, mark_holdout
+from reeltone.operators.recommend.ratings import Split, mark_holdout, rating_lists
 from reeltone.plans.inputs import read_movies, read_ratings
 from reeltone.sources.scratch import materialize
 from reeltone.sources.store import Store
@@ -55,17 +55,14 @@ def holdout_split(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Writes the two sides as ``training_ratings`` and ``held_out_ratings``, and logs their sizes.
     """
     store = Store(spark, out_dir)
-    marked = materialize(mark_holdout(read_ratings(spark, data_dir)))
-    stored = Split(
-        store.save("training_ratings", marked.where(~F.col("is_holdout")).drop("is_holdout")),
-        store.save("held_out_ratings", marked.where("is_holdout").drop("is_holdout")),
-    )
-    ((n_train, n_held_out),) = stored.counts().collect()
-    logger.info("%d ratings are held out and %d are for training", n_held_out, n_train)
-    return marked
+    split = Split.of(mark_holdout(read_ratings(spark, data_dir)))
+    logger.info("%d ratings are held out and %d are for training", split.n_held_out, split.n_train)
+    train = store.save("training_ratings", split.train).withColumn("is_holdout", F.lit(False))
+    held_out = store.save("held_out_ratings", split.held_out).withColumn("is_holdout", F.lit(True))
+    return train.unionByName(held_out)
 
 
 def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rated movies and ratings of every user for whom a prediction is requested."""
     requests = read_table(spark, data_dir, "score_requests")
-    return histories(read_table(spark, data_dir, "ratings"), requests)
+    return rating_lists(read_table(spark, data_dir, "ratings"), requests)

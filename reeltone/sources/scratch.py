@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,7 +27,8 @@ def checkpoint_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark))
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -42,6 +43,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize`, and the values of some aggregates that are taken on the way."""
+    named = {f"measure_{place}": measure for place, measure in enumerate(measures)}
+    observation = Observation()
+    observed = rows.observe(observation, *(measure.alias(name) for name, measure in named.items()))
+    return materialize(observed), [observation.get[name] for name in named]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during several passes; lost blocks are recomputed."""
@@ -64,7 +73,8 @@ def on_every_core(rows: DataFrame) -> DataFrame:
 def small_frame(spark: SparkSession, schema: StructType | str, *columns: Sequence) -> DataFrame:
     """A one-partition DataFrame of model-sized ``columns``, given in the order of ``schema``."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    table = pa.table([list(column) for column in columns], schema=to_arrow_schema(schema))
+    lists = [list(column) for column in columns] or [[] for _ in schema]
+    table = pa.table(lists, schema=to_arrow_schema(schema))
     return spark.createDataFrame(table, schema).coalesce(1)
 
 

@@ -76,7 +76,7 @@ class PredictionStream(StreamJob):
         requests = materialize(rows)
         is_complete = F.isnotnull("user_id") & F.isnotnull("movie_id")
         self._rejected.write(requests.where(~is_complete), batch_id)
-        self._answers.write(self.model.predict(requests.where(is_complete)), batch_id)
+        self._answers.write(self.model.answer(requests.where(is_complete)), batch_id)
 
     def answers(self) -> DataFrame:
         return self._answers.read_all()
