@@ -90,7 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--fit-on-all", action="store_true", help="let the model see the hidden ratings too")
     option("--lower-ids-only", action="store_true", help="use only lower-numbered neighbours")
 
-    option = command("genre-profile", genre_profile.run_on_files, genre_profile.__doc__, *music_paths)
+    option = command(
+        "genre-profile", genre_profile.run_on_files, genre_profile.__doc__, *music_paths
+    )
     option("--k", type=_positive, help="number of clusters (16)")
     option("--threshold", type=float, help="distance beyond which a track is an outlier (1420)")
     option("--iterations", type=_positive, help="assignments of each batch (3)")

@@ -32,6 +32,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def power_of_two_below(count: Column) -> Column:
+    """The largest power of two that is not above a positive whole number."""
+    return F.pow(2, F.length(F.bin(count)) - 1).cast("bigint")
+
+
 def epoch_day(seconds: Column) -> Column:
     """UTC day number of epoch seconds, negative before 1970."""
     towards_zero = F.call_function("div", seconds, F.lit(SECONDS_PER_DAY))

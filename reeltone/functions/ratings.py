@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,16 +40,14 @@ def moment_terms(stars_a: Column, stars_b: Column) -> dict[str, Column]:
     return dict(zip(MOMENTS, (F.lit(1), a, b, a * a, b * b, a * b), strict=True))
 
 
-def pearson(moments: Mapping[str, Column] | None = None) -> Column:
-    """Correlation from :data:`MOMENTS` (by default the columns of those names).
+def pearson(moments: Column) -> Column:
+    """Correlation from a struct of :data:`MOMENTS`.
 
     It is null if either side is constant. The moments are whole numbers, so a covariance of
     zero comes out as exactly 0. The built-in ``corr`` leaves a residue of either sign there,
     which would turn unrelated movies into neighbours.
     """
-    n, a, b, aa, bb, ab = (
-        (moments[name] if moments else F.col(name)).cast("double") for name in MOMENTS
-    )
+    n, a, b, aa, bb, ab = (moments[name].cast("double") for name in MOMENTS)
     variances = (n * aa - a * a) * (n * bb - b * b)
     correlation = (n * ab - a * b) / F.sqrt(variances)
     return F.when(variances > 0, F.greatest(F.lit(-1.0), F.least(correlation, F.lit(1.0))))

@@ -50,7 +50,9 @@ def batchwise(function: Callable, result_type: str, *columns: Column | str) -> C
         if not isinstance(result, tuple):
             return to_arrow(result).cast(arrow_type)
         fields = list(arrow_type)
-        parts = [to_arrow(part).cast(field.type) for part, field in zip(result, fields, strict=True)]
+        parts = [
+            to_arrow(part).cast(field.type) for part, field in zip(result, fields, strict=True)
+        ]
         return pa.StructArray.from_arrays(parts, fields=fields)
 
     return F.arrow_udf(evaluate, spark_type).asNondeterministic()(*columns)

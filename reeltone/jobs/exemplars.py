@@ -31,7 +31,9 @@ def run(
     return exemplars.holdings(store.spark).drop("batch_no")
 
 
-def run_on_files(spark: SparkSession, features_file: str, out_dir: str, **options: int) -> DataFrame:
+def run_on_files(
+    spark: SparkSession, features_file: str, out_dir: str, **options: int
+) -> DataFrame:
     """Run on CSV files; ``options`` are those of :func:`run`."""
     store = Store(spark, out_dir)
     return run(inputs.read_vectors(store, features_file), store, **options)

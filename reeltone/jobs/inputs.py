@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reeltone.operators.ordering import with_position
 from reeltone.sources import catalog_csv, feature_csv, rating_csv, track_csv
-from reeltone.sources.files import Loaded, read_lines
+from reeltone.sources.files import Loaded, join_quoted_lines, read_lines
 from reeltone.sources.scratch import materialize
 from reeltone.sources.store import Store
 from reeltone.sources.tables import SCHEMAS
@@ -34,7 +34,7 @@ def read_ratings(store: Store, path: str) -> DataFrame:
 
 def read_tracks(store: Store, path: str) -> DataFrame:
     """The tracks in metadata CSV files; of a repeated id, the last record."""
-    loaded = track_csv.load_track_files(track_csv.read_track_files(store.spark, path))
+    loaded = track_csv.load_track_records(join_quoted_lines(read_lines(store.spark, path)))
     return track_csv.last_per_track(_quarantine(loaded, store, "rejected_track_records"))
 
 

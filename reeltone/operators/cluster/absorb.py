@@ -25,7 +25,9 @@ class StoredClusters:
         self.spark = store.spark
         self._summaries = store.table("cluster_summaries", Summaries.SCHEMA)
         self._members = store.table("cluster_members", MEMBERS_SCHEMA)
-        self._outliers = store.table("cluster_outliers", f"{MEMBERS_SCHEMA}, features array<double>")
+        self._outliers = store.table(
+            "cluster_outliers", f"{MEMBERS_SCHEMA}, features array<double>"
+        )
 
     def exists(self) -> bool:
         return self._summaries.latest() is not None

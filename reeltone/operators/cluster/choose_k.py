@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltone.functions.geometry import row_distances
@@ -15,10 +15,10 @@ from reeltone.operators.cluster.quality import density
 from reeltone.operators.cluster.silhouette import Landmarks, silhouettes
 from reeltone.operators.cluster.summaries import cluster_spread
 from reeltone.operators.cluster.ward import Hierarchy
-from reeltone.sources.scratch import cached, materialize
+from reeltone.sources.scratch import cached, materialize, small_frame
 
 K_RANGE = range(8, 17)
-CRITERIA = ("mean_density", "silhouette")
+CRITERIA = ("mean_density", "silhouette", "last_cluster")
 _CLUSTERS_SCHEMA = "k int, cluster_id int, n bigint, radius double, sse double, score_sum double"
 
 
@@ -30,6 +30,9 @@ def score_cuts(
     Each row also carries its cut's ``mean_density`` and estimated ``silhouette``. ``is_best``
     marks the cut that is highest by ``criterion``, the one with the fewest clusters on a tie.
     A ``k`` above the number of distinct vectors is skipped.
+
+    The criterion ``last_cluster`` is an older rule, kept for comparison: the largest k whose
+    last cluster is less dense than the mean, with a radius of 0 counting as infinitely dense.
     """
     if criterion not in CRITERIA:
         raise ValueError(f"criterion must be one of {CRITERIA}, not {criterion!r}")
@@ -39,20 +42,31 @@ def score_cuts(
         if ks:
             clusters = _measure_cuts(vectors, hierarchy, ks)
         else:
-            clusters = vectors.sparkSession.createDataFrame([], _CLUSTERS_SCHEMA)
+            clusters = small_frame(vectors.sparkSession, _CLUSTERS_SCHEMA)
 
     cut, all_cuts = Window.partitionBy("k"), Window.partitionBy()
-    merit = F.when(F.isnotnull(criterion), F.struct(F.col(criterion), -F.col("k")))
     return (
         clusters.coalesce(1)
         .withColumn("density", density(F.col("n"), F.col("radius")))
         .withColumn("mean_density", F.avg("density").over(cut))
         .withColumn("silhouette", F.sum("score_sum").over(cut) / F.sum("n").over(cut))
-        .withColumn("is_best", F.col("k").eqNullSafe(F.max_by("k", merit).over(all_cuts)))
-        .drop("score_sum")
+        .withColumn("merit", _merit(criterion))
+        .withColumn("is_best", F.col("k").eqNullSafe(F.max_by("k", "merit").over(all_cuts)))
+        .drop("score_sum", "merit")
     )
 
 
+def _merit(criterion: str) -> Column:
+    """Greatest on a row of the best cut, and null on rows that cannot speak for theirs."""
+    k = F.col("k")
+    if criterion == "last_cluster":
+        is_sparse = (F.col("density") < F.col("mean_density")) | (
+            F.isnotnull("density") & (F.min("radius").over(Window.partitionBy(k)) == 0)
+        )
+        return F.when((F.col("cluster_id") == k - 1) & is_sparse, k)
+    return F.when(F.isnotnull(criterion), F.struct(F.col(criterion), -k))
+
+
 def _measure_cuts(vectors: DataFrame, hierarchy: Hierarchy, ks: list[int]) -> DataFrame:
     """The cuts are nested, so means and distance sums of the finest one serve all of them."""
     _, a_leaf_of_each = np.unique(hierarchy.cut(ks[-1]), return_index=True)

@@ -12,10 +12,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.functions.geometry import groups
 from reeltone.functions.vectors import batchwise
 from reeltone.operators.cluster.model_table import ModelTable
-from reeltone.operators.cluster.summaries import cluster_spread
+from reeltone.operators.cluster.summaries import cluster_spread, correlations
 from reeltone.sources.scratch import cached, small_frame
 
 MAX_GENRES = 10_000
@@ -41,7 +40,9 @@ class GenreClassifier(ModelTable):
         with cached(labelled.select("genre", "features")) as labelled:
             found = labelled.select("genre").distinct().limit(MAX_GENRES + 1).collect()
             if len(found) > MAX_GENRES:
-                raise ValueError(f"there are more than {MAX_GENRES} genres; clean their names first")
+                raise ValueError(
+                    f"there are more than {MAX_GENRES} genres; clean their names first"
+                )
             if not found:
                 return cls.empty()
             names = sorted(row.genre for row in found)
@@ -50,7 +51,7 @@ class GenreClassifier(ModelTable):
             genres = cluster_spread(labelled.join(F.broadcast(numbers), "genre"))
             overall = genres.overall()
             origin, scale = overall.mean[0], overall.scales()[0]
-            correlation = _Products.of(labelled, origin, scale) / overall.n
+            correlation = correlations(labelled, overall)
 
         priors, means = genres.n / overall.n, (genres.mean - origin) / scale
         within = correlation - (means.T * priors) @ means
@@ -69,25 +70,3 @@ class GenreClassifier(ModelTable):
             return self.genre[(features @ self.weights.T + self.intercept).argmax(axis=1)]
 
         return vectors.withColumn("predicted_genre", batchwise(best_genre, "string", "features"))
-
-
-@dataclass(frozen=True)
-class _Products(ModelTable):
-    """The summed products of every two standardized features, one matrix row per table row."""
-
-    SCHEMA = "dim int, sums array<double>"
-
-    dim: np.ndarray
-    sums: np.ndarray
-
-    @classmethod
-    def of(cls, vectors: DataFrame, origin: np.ndarray, scale: np.ndarray) -> np.ndarray:
-        def start(features: np.ndarray) -> _Products:
-            scores = (features - origin) / scale
-            return cls(np.arange(len(origin)), scores.T @ scores)
-
-        def add_up(parts: _Products) -> _Products:
-            sums = [parts.sums[rows].sum(axis=0) for rows in groups(parts.dim)]
-            return cls(np.unique(parts.dim), np.array(sums))
-
-        return cls.aggregate(vectors.select("features"), start, add_up).sums

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltone.functions.geometry import Centres
 from reeltone.functions.numeric import rank_value, total, zero_if_tiny
-from reeltone.operators.cluster.summaries import cluster_spread
+from reeltone.functions.vectors import batchwise
+from reeltone.operators.cluster.summaries import cluster_spread, correlations, overall_spread
 from reeltone.operators.ordering import top_per_group
 from reeltone.sources.scratch import materialize, small_frame
 
 
 def growth_by_batch(flagged: DataFrame, k: int) -> DataFrame:
-    """New members, outliers among them, and the running size of clusters 0 to k-1 in each batch."""
+    """New members, outliers among them, and the running size of ``k`` clusters in each batch."""
     counts = flagged.groupBy(F.col("cluster_id").alias("counted"), "batch_no").agg(
         F.count("*").alias("n"), F.count_if("is_outlier").alias("n_far")
     )
     is_own = F.col("counted") == F.col("cluster_id")
+    so_far = Window.partitionBy("cluster_id").orderBy("batch_no")
     return (
         counts.withColumn("cluster_id", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
         .groupBy("cluster_id", "batch_no")
@@ -26,7 +28,7 @@ def growth_by_batch(flagged: DataFrame, k: int) -> DataFrame:
             total(F.when(is_own, F.col("n"))).alias("n_new"),
             total(F.when(is_own, F.col("n_far"))).alias("n_outliers"),
         )
-        .withColumn("n_total", F.sum("n_new").over(Window.partitionBy("cluster_id").orderBy("batch_no")))
+        .withColumn("n_total", F.sum("n_new").over(so_far))
     )
 
 
@@ -51,8 +53,20 @@ def scatter_table(
     return points.select(F.lit("point").alias("kind"), "*").unionByName(centroids)
 
 
+def principal_components(vectors: DataFrame, count: int = 2) -> Column:
+    """The expression that projects ``features`` on the standardized vectors' principal axes.
+
+    Each axis points the way in which its heaviest feature grows, so the signs are repeatable.
+    """
+    overall = overall_spread(vectors)
+    axes = np.linalg.eigh(correlations(vectors, overall)).eigenvectors[:, ::-1][:, :count]
+    axes *= np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(count)])
+    mean, weights = overall.mean, axes / overall.scales().T
+    return batchwise(lambda features: (features - mean) @ weights, "array<double>", "features")
+
+
 def distinctive_features(members: DataFrame, feature_names: DataFrame, size: int = 5) -> DataFrame:
-    """Each cluster's ``size`` features whose mean lies most overall deviations from the overall mean."""
+    """Per cluster, the ``size`` features whose mean has the largest z-score in the collection."""
     spread = cluster_spread(members)
     overall = spread.overall()
     varying = np.flatnonzero(overall.varies())
@@ -65,5 +79,7 @@ def distinctive_features(members: DataFrame, feature_names: DataFrame, size: int
         scores.ravel(),
     )
     top = top_per_group(cells, ["cluster_id"], [rank_value(F.abs("z")).desc(), "dim"], size)
-    names = feature_names.select("dim", F.concat_ws("_", "feature", "statistic", "band").alias("name"))
+    names = feature_names.select(
+        "dim", F.concat_ws("_", "feature", "statistic", "band").alias("name")
+    )
     return top.join(names, "dim", "left").select("cluster_id", "rank", "dim", "name", "z")

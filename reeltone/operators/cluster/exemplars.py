@@ -23,7 +23,9 @@ DISTANCE_DECIMALS = 6
 class Exemplars(ModelTable):
     """The tracks that each cluster holds, equally many for all; a track may be held repeatedly."""
 
-    SCHEMA = "cluster_id int, track_id bigint, batch_no int, distance double, features array<double>"
+    SCHEMA = (
+        "cluster_id int, track_id bigint, batch_no int, distance double, features array<double>"
+    )
 
     cluster_id: np.ndarray
     track_id: np.ndarray
@@ -80,7 +82,7 @@ class Exemplars(ModelTable):
         return exemplars
 
     def holdings(self, spark: SparkSession) -> DataFrame:
-        """One row per cluster and track: ``batch_no``, ``copies``, and ``distance`` to the centre."""
+        """Per cluster and track: ``batch_no``, ``copies``, and ``distance`` to the centre."""
         distance = zero_if_tiny(F.max("distance"), 10.0**-DISTANCE_DECIMALS)
         return (
             self.to_frame(spark)
@@ -95,10 +97,12 @@ class Exemplars(ModelTable):
         return replace(ordered, distance=row_distances(ordered.features, own_centres))
 
     def _survivors(self, size: int, n_old: int) -> Exemplars:
-        """Per cluster, the latest arrival and the nearest others; ``n_old`` rows are no arrivals."""
+        """Each cluster's latest arrival and nearest others. Arrivals begin at row ``n_old``."""
         nearness = self.distance.round(DISTANCE_DECIMALS)
         kept = []
         for rows in groups(self.cluster_id):
             latest = rows[np.lexsort((self.track_id[rows], self.batch_no[rows], rows >= n_old))[-1]]
-            kept.extend(rows[np.lexsort((self.track_id[rows], nearness[rows], rows != latest))[:size]])
+            kept.extend(
+                rows[np.lexsort((self.track_id[rows], nearness[rows], rows != latest))[:size]]
+            )
         return self.take(np.array(kept, dtype=int))

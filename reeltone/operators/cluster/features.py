@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.functions.vectors import batchwise, is_clean, is_finite, without_positions
-from reeltone.operators.cluster.summaries import cluster_spread
+from reeltone.operators.cluster.summaries import overall_spread
 from reeltone.operators.ordering import with_position
 
 DIMS = 208
@@ -35,7 +35,7 @@ def in_subset(vectors: DataFrame, tracks: DataFrame, subset: str) -> DataFrame:
 
 def standardize(vectors: DataFrame) -> DataFrame:
     """Replace each feature by its z-score under the population deviation; 0 if it is constant."""
-    spread = cluster_spread(vectors.withColumn("cluster_id", F.lit(0)))
+    spread = overall_spread(vectors)
     if not len(spread):
         return vectors
     mean, scale = spread.mean, spread.scales()

@@ -39,7 +39,9 @@ class Clustering(NamedTuple):
     def gain(self) -> float:
         """How much squared error is saved by moving the centres to those means."""
         means = self.summaries.means()
-        return float(self.summaries.n @ row_distances(means.points, self.centres.of(means.ids)) ** 2)
+        return float(
+            self.summaries.n @ row_distances(means.points, self.centres.of(means.ids)) ** 2
+        )
 
     def rule(self) -> Rule:
         """Places each vector in its cluster, at its distance from that cluster's mean."""
@@ -53,7 +55,7 @@ class Clustering(NamedTuple):
 
 
 def refine(vectors: DataFrame, centres: Centres, passes: int) -> Centres:
-    """Move each centre to the mean of its nearest vectors, ``passes`` times; without any, it stays."""
+    """Move each centre to the mean of its nearest vectors, if it has any, ``passes`` times."""
     for _ in range(passes):
         moved = centres.moved_to(summarize(vectors, centres.nearest).means())
         if np.array_equal(moved.points, centres.points):

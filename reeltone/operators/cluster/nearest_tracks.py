@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.functions.geometry import nearest_rows, to_arrow, to_numpy
@@ -43,7 +43,9 @@ def nearest_tracks(
     n_cells = max(probes, size + 1)
 
     top = draw_distinct(vectors, pivot_counts.pop())
-    cells = batchwise(lambda batch: nearest_rows(batch, top, n_cells)[0], "array<bigint>", "features")
+    cells = batchwise(
+        lambda batch: nearest_rows(batch, top, n_cells)[0], "array<bigint>", "features"
+    )
     routed = materialize(vectors.withColumn("cells", cells))
     for count in reversed(pivot_counts):
         drawn = routed.where(F.col("content") / 2.0**64 + 0.5 < count / n_distinct)
@@ -60,7 +62,7 @@ def nearest_tracks(
 
 
 def _first_copies(routed: DataFrame, count: int) -> DataFrame:
-    """Equal distances rank by id, so only a vector's lowest ``count`` ids can be in a top ``count``."""
+    """Equal distances rank by id, so no other copies of a vector can be in a top ``count``."""
     return top_per_group(routed, ["content"], ["track_id"], count)
 
 
@@ -76,12 +78,16 @@ def _search(seekers: DataFrame, targets: DataFrame, keep: int, probes: int) -> D
     if found.where(is_short).isEmpty():
         return found
     retrying = seekers.join(found.where(is_short).hint("merge"), "track_id", "left_semi")
-    return found.where(~is_short).unionByName(_search_cells(retrying, "cells", residents, keep))
+    return found.where(~is_short).unionByName(
+        _search_cells(retrying, F.col("cells"), residents, keep)
+    )
 
 
-def _search_cells(seekers: DataFrame, cells, residents: DataFrame, keep: int) -> DataFrame:
+def _search_cells(seekers: DataFrame, cells: Column, residents: DataFrame, keep: int) -> DataFrame:
     def search_tile(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-        rows, distances = nearest_rows(to_numpy(visitors["features"]), to_numpy(hosts["features"]), keep)
+        rows, distances = nearest_rows(
+            to_numpy(visitors["features"]), to_numpy(hosts["features"]), keep
+        )
         return pa.table(
             {
                 "track_id": visitors["track_id"],

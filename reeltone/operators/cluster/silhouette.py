@@ -59,7 +59,9 @@ def exact_silhouettes(members: DataFrame) -> DataFrame:
     def score(sums: np.ndarray, cluster_id: np.ndarray) -> np.ndarray:
         return silhouettes(sums, np.searchsorted(ids, cluster_id), sizes)
 
-    distinct = materialize(members.groupBy("cluster_id", "features").agg(F.count("*").alias("copies")))
+    distinct = materialize(
+        members.groupBy("cluster_id", "features").agg(F.count("*").alias("copies"))
+    )
     sides = (side.withColumn("space", F.lit(0)) for side in (members, distinct))
     totals = F.array(*(F.sum(F.col("sums")[column]) for column in range(len(ids))))
     scores = materialize(
@@ -87,7 +89,9 @@ class Landmarks:
     weights: np.ndarray
 
     @classmethod
-    def draw(cls, members: DataFrame, spread: Spread, size: int = LANDMARKS_PER_CLUSTER) -> Landmarks:
+    def draw(
+        cls, members: DataFrame, spread: Spread, size: int = LANDMARKS_PER_CLUSTER
+    ) -> Landmarks:
         """Draw between ``size`` and twice as many landmarks per cluster, on average."""
         measured = with_distance_to_own(members, spread.means())
         radial = materialize(measured.select("track_id", "cluster_id", "distance"))
@@ -123,7 +127,9 @@ def estimated_silhouettes(members: DataFrame) -> DataFrame:
         landmarks, ids, sizes = Landmarks.draw(kept, spread), spread.cluster_id, spread.n
 
     def score(cluster_id: np.ndarray, features: np.ndarray) -> np.ndarray:
-        return silhouettes(landmarks.distance_sums(features), np.searchsorted(ids, cluster_id), sizes)
+        return silhouettes(
+            landmarks.distance_sums(features), np.searchsorted(ids, cluster_id), sizes
+        )
 
     return (
         members.withColumn("score", batchwise(score, "double", "cluster_id", "features"))

@@ -107,6 +107,20 @@ class Spread(ModelTable):
         return np.where(self.varies(), np.sqrt(self.squared_deviation / self.n[:, None]), np.inf)
 
 
+@dataclass(frozen=True)
+class _Products(ModelTable):
+    """A square matrix of summed products, one matrix row per table row."""
+
+    SCHEMA = "dim int, sums array<double>"
+
+    dim: np.ndarray
+    sums: np.ndarray
+
+    def combined(self) -> _Products:
+        sums = [self.sums[rows].sum(axis=0) for rows in groups(self.dim)]
+        return _Products(np.unique(self.dim), np.array(sums))
+
+
 def summarize(vectors: DataFrame, rule: Rule) -> Summaries:
     """Place the vectors by ``rule`` and sum up each cluster, in one pass."""
 
@@ -125,6 +139,23 @@ def cluster_spread(members: DataFrame) -> Spread:
     return Spread.aggregate(members.select("cluster_id", "features"), start, Spread.combined)
 
 
+def overall_spread(vectors: DataFrame) -> Spread:
+    """The mean and spread of all the vectors, as a single row."""
+    return cluster_spread(vectors.withColumn("cluster_id", F.lit(0)))
+
+
+def correlations(vectors: DataFrame, overall: Spread) -> np.ndarray:
+    """The correlation of every two features, given their overall spread; 0 for a constant one."""
+    mean, scale = overall.mean, overall.scales()
+
+    def start(features: np.ndarray) -> _Products:
+        scores = (features - mean) / scale
+        return _Products(np.arange(scores.shape[1]), scores.T @ scores)
+
+    products = _Products.aggregate(vectors.select("features"), start, _Products.combined)
+    return products.sums / overall.n
+
+
 def by_dimension(summaries: DataFrame) -> DataFrame:
     """Stored summaries as one row per cluster and position ``dim``."""
     cells = F.posexplode(F.arrays_zip("value_sum", "square_sum")).alias("dim", "cell")

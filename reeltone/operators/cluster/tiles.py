@@ -72,7 +72,9 @@ def apply_in_tiles(
     # Fresh aliases keep the sides apart when both come from one DataFrame.
     right = right.toDF(*right.columns)
     partitions = settings.partitions_for(spark, n_distances * ROWS_PER_DISTANCE)
-    left_tiles, right_tiles = (rows.repartition(partitions, *keys).groupBy(*keys) for rows in (left, right))
+    left_tiles, right_tiles = (
+        rows.repartition(partitions, *keys).groupBy(*keys) for rows in (left, right)
+    )
     return left_tiles.cogroup(right_tiles).applyInArrow(on_tile, schema)
 
 

@@ -11,24 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltone import settings
-from reeltone.operators.skew import hot_keys, with_group_value
-from reeltone.sources.scratch import materialize
+from reeltone.operators.skew import Groups, hot_keys
+from reeltone.sources.scratch import materialize, materialize_with
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """One row per node with an edge to another: ``node``, and ``component``, its lowest node."""
     spark = edges.sparkSession
     # Throughout, an edge points from its higher end, ``node``, to its lower end, ``other``.
-    edges = materialize(
+    edges, (n_edges,) = materialize_with(
         edges.where(F.col(a) != F.col(b))
         .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
-        .distinct()
+        .distinct(),
+        F.count("*"),
     )
-    may_have_hubs = edges.count() > settings.HOT_KEY_ROWS.get(spark)
+    may_have_hubs = n_edges > settings.HOT_KEY_ROWS.get(spark)
     while not _only_stars(edges):
         edges = _large_star(edges, may_have_hubs)
         edges = materialize(_small_star(edges, may_have_hubs))
-    return _with_lower_ends(edges).distinct().withColumnRenamed("other", "component")
+    centres = edges.withColumn("node", F.col("other")).distinct()
+    return edges.union(centres).toDF("node", "component")
 
 
 def _large_star(edges: DataFrame, may_have_hubs: bool) -> DataFrame:
@@ -58,12 +60,8 @@ def _only_stars(edges: DataFrame) -> bool:
 
 def _with_lowest(edges: DataFrame, may_have_hubs: bool) -> DataFrame:
     hubs = hot_keys(edges, ["node"]) if may_have_hubs else None
-    return with_group_value(edges, ["node"], "lowest", F.min("other"), hubs)
+    return Groups.split(edges, ["node"], hubs).with_totals(lowest=F.min("other"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("node", "other").union(edges.select("other", "node"))
-
-
-def _with_lower_ends(edges: DataFrame) -> DataFrame:
-    return edges.select("node", "other").union(edges.select("other", "other"))

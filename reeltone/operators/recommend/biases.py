@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from reeltone.functions.numeric import zero_if_tiny
 from reeltone.functions.ratings import clip_to_scale
 from reeltone.operators.recommend.ratings import overall_mean
-from reeltone.operators.skew import Lookup
+from reeltone.operators.skew import Groups, Lookup, hot_keys
+from reeltone.sources.scratch import cached
 
 
 @dataclass(frozen=True)
@@ -27,21 +28,33 @@ class BiasModel:
 
         ``damping`` acts as that many extra ratings at the mean, which holds back the bias of
         anyone with few ratings.
+
+        The ratings are laid out by user once. An iteration then works out the users' biases in
+        place and sums straight on to the movies', so it shuffles only partial sums per movie.
         """
         mean = overall_mean(ratings)
+        deviation = F.col("rating") - F.lit(mean).cast("double")
+
+        def movie_biases(rows: DataFrame) -> Lookup:
+            bias = F.sum(deviation - F.col("user_bias")) / (F.count("*") + damping)
+            return Lookup.computed(
+                rows.groupBy("movie_id").agg(bias.alias("movie_bias")), "movie_id"
+            )
+
+        def with_user_bias(rows: Groups) -> DataFrame:
+            summed = rows.with_totals(rest=F.sum(deviation - F.col("movie_bias")), n=F.count("*"))
+            return summed.withColumn("user_bias", F.col("rest") / (F.col("n") + damping))
 
-        def solve(side: str, others: Lookup | None) -> Lookup:
-            rows = others.attach(ratings) if others else ratings
-            other_bias = F.col(others.table.columns[-1]) if others else 0
-            residual = F.col("rating") - F.lit(mean).cast("double") - other_bias
-            bias = (F.sum(residual) / (F.count("*") + damping)).alias(f"{side}_bias")
-            return Lookup.computed(rows.groupBy(f"{side}_id").agg(bias), f"{side}_id")
-
-        users = None
-        for _ in range(iterations):
-            movies = solve("movie", users)
-            users = solve("user", movies)
-        return cls(mean, users, movies)
+        by_user = Groups.split(ratings, ["user_id"], hot_keys(ratings, ["user_id"]))
+        in_order = by_user.ordinary.repartition("user_id").sortWithinPartitions("user_id")
+        with cached(in_order) as laid_out:
+            by_user = replace(by_user, ordinary=laid_out)
+            rows = ratings.withColumn("user_bias", F.lit(0.0))
+            for _ in range(iterations):
+                movies = movie_biases(rows)
+                rows = with_user_bias(by_user.map(movies.attach))
+            users = rows.groupBy("user_id").agg(F.max("user_bias").alias("user_bias"))
+            return cls(mean, Lookup.computed(users, "user_id"), movies)
 
     def with_baseline(self, targets: DataFrame) -> DataFrame:
         """Add both biases, 0 for the unseen, and ``baseline``, their sum with the mean."""

@@ -99,4 +99,4 @@ def _factors_by_id(learned: DataFrame, slots: Lookup, side: str, rank: int) -> L
 
 def _no_factors(ratings: DataFrame, side: str) -> Lookup:
     schema = f"{side}_id bigint, {side}_factors array<double>"
-    return Lookup.stored(small_frame(ratings.sparkSession, schema, [], []), f"{side}_id")
+    return Lookup.stored(small_frame(ratings.sparkSession, schema), f"{side}_id")

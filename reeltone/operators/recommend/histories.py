@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reeltone import settings
 from reeltone.functions.numeric import total
 from reeltone.operators.recommend.ratings import PAIR
-from reeltone.operators.skew import Lookup, colocated, hot_keys, oversized_keys, row_bytes
+from reeltone.operators.skew import Groups, Lookup, hot_keys, oversized_keys, row_bytes
 from reeltone.sources.scratch import materialize_with
 
 MOVIE_PAIR = ["movie_a", "movie_b"]
@@ -88,7 +88,10 @@ class Histories:
             .select(
                 *targets.columns,
                 "neighbor_id",
-                *(F.get(f"rated.{name}", "place").alias(f"neighbor_{name}") for name in self.values),
+                *(
+                    F.get(f"rated.{name}", "place").alias(f"neighbor_{name}")
+                    for name in self.values
+                ),
             )
         )
 
@@ -108,7 +111,8 @@ class Histories:
         def aggregate(stripes: DataFrame) -> DataFrame:
             return self._unpack(stripes).groupBy(*MOVIE_PAIR).agg(*aggregates)
 
-        return colocated(self._stripes(), "movie_a", aggregate, hot_movies, self._partitions())
+        by_movie = Groups.split(self._stripes(), ["movie_a"], hot_movies)
+        return by_movie.in_place(aggregate, self._partitions())
 
     def co_ratings_of(self, pairs: Lookup) -> DataFrame:
         """The co-ratings of the movie pairs in ``pairs``, with that table's columns."""

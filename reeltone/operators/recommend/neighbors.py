@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from reeltone.operators.recommend import similarity
 from reeltone.operators.recommend.catalog import of_modelled_movies
 from reeltone.operators.recommend.histories import MOVIE_PAIR, Histories
 from reeltone.operators.recommend.ratings import PAIR
-from reeltone.operators.skew import Lookup, hot_keys, with_group_value
+from reeltone.operators.skew import Groups, Lookup, hot_keys
 from reeltone.sources.scratch import materialize
 from reeltone.sources.store import Store
 
@@ -53,29 +53,37 @@ class NeighborModel:
         store.table("model_histories").write(self.histories.blocks.table, version)
         store.table("model_pairs").write(self.pairs.table, version)
 
+    def narrowed_to(self, targets: DataFrame) -> NeighborModel:
+        """The part of the model that a small batch of targets can use."""
+        blocks = self.histories.blocks
+        if blocks.is_small() and self.pairs.is_small():
+            return self
+        histories = replace(self.histories, blocks=blocks.narrowed_to(targets.select("user_id")))
+        wanted = _candidates(histories, targets.select(*PAIR).distinct()).select(*MOVIE_PAIR)
+        return NeighborModel(histories, self.pairs.narrowed_to(wanted))
+
     def neighbors(self, targets: DataFrame, lower_ids_only: bool = False) -> DataFrame:
         """One row per target and neighbour.
 
         It has the target's columns, ``neighbor_id``, ``neighbor_rating``, ``n_common`` and
         ``similarity``.
         """
-        target, neighbor = F.col("movie_id"), F.col("neighbor_id")
-        candidates = (
-            self.histories.beside(targets)
-            .where(neighbor < target if lower_ids_only else neighbor != target)
-            .withColumn("movie_a", F.least(target, neighbor))
-            .withColumn("movie_b", F.greatest(target, neighbor))
-        )
+        candidates = _candidates(self.histories, targets)
+        if lower_ids_only:
+            candidates = candidates.where(F.col("neighbor_id") < F.col("movie_id"))
         rating = (F.col("neighbor_stars") / 2).alias("neighbor_rating")
         matched = self.pairs.attach(candidates)
         return matched.select(*targets.columns, "neighbor_id", rating, "n_common", "similarity")
 
-    def predict(self, targets: DataFrame, lower_ids_only: bool = False) -> DataFrame:
+    def predict(
+        self, targets: DataFrame, lower_ids_only: bool = False, fallback: float = NO_PREDICTION
+    ) -> DataFrame:
         """Add ``n_neighbors`` and ``prediction``, the similarity-weighted mean of their ratings.
 
-        A target without neighbours, such as one with a null or unknown id, is predicted as 0.
+        A target without neighbours, such as one with a null or unknown id, gets ``fallback``.
         """
-        return average_over(self.neighbors(targets, lower_ids_only), targets, "neighbor_rating")
+        neighbors = self.neighbors(targets, lower_ids_only)
+        return average_over(neighbors, targets, "neighbor_rating", fallback)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Like :meth:`predict`, for rows that often repeat a pair; each is worked out once."""
@@ -96,17 +104,24 @@ class NeighborModel:
         columns = [*PAIR, "neighbor_id", "similarity", "neighbor_rating"]
         targets = requests.select(*PAIR).dropna().distinct()
         neighbors = materialize(self.neighbors(targets).select(*columns))
-        summed = with_group_value(
-            neighbors, PAIR, "total", F.sum("similarity"), hot_keys(neighbors, PAIR)
-        )
+        by_target = Groups.split(neighbors, PAIR, hot_keys(neighbors, PAIR))
+        summed = by_target.with_totals(total=F.sum("similarity"))
         return summed.select(*columns, (F.col("similarity") / F.col("total")).alias("weight"))
 
 
-def average_over(neighbors: DataFrame, targets: DataFrame, value: str) -> DataFrame:
+def average_over(
+    neighbors: DataFrame, targets: DataFrame, value: str, fallback: float
+) -> DataFrame:
     """Every target with ``n_neighbors`` and, as ``prediction``, their weighted mean ``value``."""
-    prediction = F.coalesce(weighted_mean(value, "similarity"), F.lit(NO_PREDICTION))
+    prediction = F.coalesce(weighted_mean(value, "similarity"), F.lit(fallback))
     return (
         neighbors.unionByName(targets, allowMissingColumns=True)
         .groupBy(*targets.columns)
         .agg(F.count("similarity").alias("n_neighbors"), prediction.alias("prediction"))
     )
+
+
+def _candidates(histories: Histories, targets: DataFrame) -> DataFrame:
+    target, neighbor = F.col("movie_id"), F.col("neighbor_id")
+    pair = {"movie_a": F.least(target, neighbor), "movie_b": F.greatest(target, neighbor)}
+    return histories.beside(targets).where(neighbor != target).withColumns(pair)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reeltone.functions.draws import SEED, is_drawn
 from reeltone.functions.ratings import is_on_scale
 from reeltone.operators.ordering import exact_quantile
+from reeltone.operators.skew import Lookup
 from reeltone.operators.upsert import upsert
 from reeltone.sources.scratch import materialize, materialize_with
 
@@ -88,7 +89,7 @@ def temporal_split(ratings: DataFrame, train_share: Fraction = Fraction(9, 10))
 
 
 def rating_means(ratings: DataFrame, key: str) -> DataFrame:
-    """``n_ratings`` and ``mean_rating`` per movie or per user."""
+    """``n_ratings`` and ``mean_rating`` for each value of ``key``."""
     return ratings.groupBy(key).agg(
         F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
     )
@@ -104,11 +105,15 @@ def rating_lists(log: DataFrame, users: DataFrame) -> DataFrame:
 
     A list holds each movie once, so the catalog bounds its length.
     """
-    wanted = users.select("user_id").dropna().distinct()
-    ratings = current_ratings(log.join(wanted, "user_id", "left_semi"))
+    wanted = Lookup.computed(users.select("user_id").dropna().distinct(), "user_id")
+    if wanted.is_small():
+        ratings = current_ratings(wanted.attach(log, "left_semi"))
+    else:
+        # Salting cannot part identical rows, so they are collapsed before a shuffled join.
+        ratings = wanted.attach(materialize(current_ratings(log)), "left_semi")
     entries = ratings.select("user_id", F.struct("movie_id", "rating").alias("entry"))
     return (
-        entries.unionByName(wanted, allowMissingColumns=True)
+        entries.unionByName(wanted.table, allowMissingColumns=True)
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("entry")).alias("history"))
         .select(

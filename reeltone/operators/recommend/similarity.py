@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltone.functions.numeric import rank_value, total
-from reeltone.functions.ratings import half_stars, moment_terms, pearson
+from reeltone.functions.numeric import power_of_two_below, rank_value, total
+from reeltone.functions.ratings import MOMENTS, half_stars, moment_terms, pearson
 from reeltone.operators.components import connected_components
 from reeltone.operators.ordering import top_per_group
 from reeltone.operators.recommend.catalog import modelled_movies
@@ -35,7 +35,7 @@ def pair_moments(histories: Histories) -> DataFrame:
 
 def from_moments(moments: DataFrame) -> DataFrame:
     """Pairs with the similarity that their moments give."""
-    return moments.select(*MOVIE_PAIR, "n_common", pearson().alias("similarity"))
+    return moments.select(*MOVIE_PAIR, "n_common", pearson(F.struct(*MOMENTS)).alias("similarity"))
 
 
 def similarities(ratings: DataFrame, min_common: int = 1) -> DataFrame:
@@ -108,6 +108,20 @@ def coverage(pairs: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def by_support(pairs: DataFrame) -> DataFrame:
+    """How similarities are distributed among pairs with ``min_common`` to twice as many raters."""
+    similarity = F.col("similarity")
+    is_perfect = rank_value(F.abs(similarity)) == rank_value(F.lit(1.0))
+    return pairs.groupBy(power_of_two_below(F.col("n_common")).alias("min_common")).agg(
+        F.count("*").alias("n_pairs"),
+        F.count(similarity).alias("n_defined"),
+        F.count_if(similarity > 0).alias("n_positive"),
+        F.count_if(is_perfect).alias("n_perfect"),
+        F.avg(similarity).alias("mean_similarity"),
+        F.stddev_pop(similarity).alias("stddev_similarity"),
+    )
+
+
 def families(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """Group the movies that are connected through pairs of at least ``min_similarity``.
 

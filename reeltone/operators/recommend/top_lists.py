@@ -12,7 +12,7 @@ from reeltone.functions.numeric import rank_value, total
 from reeltone.operators.ordering import top_per_group
 from reeltone.operators.recommend import similarity
 from reeltone.operators.recommend.ratings import PAIR
-from reeltone.operators.skew import Lookup, colocated, hot_keys
+from reeltone.operators.skew import Groups, Lookup, hot_keys
 
 LINKS_PER_MOVIE = 20
 MIN_LINK_SUPPORT = 5
@@ -50,7 +50,9 @@ def recommend(ratings: DataFrame, links: DataFrame, size: int = 10) -> DataFrame
             "user_id",
             "rating",
             "similarities",
-            F.posexplode(F.array_append("linked_ids", F.col("movie_id"))).alias("place", "movie_id"),
+            F.posexplode(F.array_append("linked_ids", F.col("movie_id"))).alias(
+                "place", "movie_id"
+            ),
         ).withColumn("similarity", F.get("similarities", "place"))
         candidates = (
             mentions.groupBy(*PAIR)
@@ -68,7 +70,8 @@ def recommend(ratings: DataFrame, links: DataFrame, size: int = 10) -> DataFrame
     linked = Lookup.computed(links, "movie_id").attach(ratings, "left")
     linked = linked.withColumn("linked_ids", F.coalesce("linked_ids", F.array()))
     partitions = settings.partitions_for(ratings.sparkSession, ratings.count() * LINKS_PER_MOVIE)
-    return colocated(linked, "user_id", best_candidates, hot_keys(ratings, ["user_id"]), partitions)
+    by_user = Groups.split(linked, ["user_id"], hot_keys(ratings, ["user_id"]))
+    return by_user.in_place(best_candidates, partitions)
 
 
 def liked(ratings: DataFrame, min_rating: float = LIKED_RATING) -> DataFrame:

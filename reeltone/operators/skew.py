@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,6 +93,16 @@ class Lookup:
         kept = self.attach(facts, "left_semi").select(*facts.columns)
         return kept if self.is_small() else materialize(kept)
 
+    def narrowed_to(self, wanted: DataFrame) -> Lookup:
+        """The part of the table that matches ``wanted`` on all of that frame's columns.
+
+        For a few wanted keys this scans a large table once, where a join would shuffle it.
+        """
+        if self.is_small():
+            return self
+        keys = Lookup.computed(wanted.distinct(), *wanted.columns)
+        return Lookup.computed(keys.attach(self.table, "left_semi"), *self.keys)
+
     def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join to ``facts``; ``how`` is inner, left, left_semi or left_anti."""
         spark, keys = facts.sparkSession, list(self.keys)
@@ -100,7 +110,9 @@ class Lookup:
             return facts.join(F.broadcast(self.table), keys, how)
 
         bytes_per_task = self.n_bytes / settings.shuffle_partitions(spark)
-        strategy = "merge" if bytes_per_task > settings.BROADCAST_BYTES.get(spark) else "shuffle_hash"
+        strategy = (
+            "merge" if bytes_per_task > settings.BROADCAST_BYTES.get(spark) else "shuffle_hash"
+        )
         hot = hot_keys(facts, keys)
         if hot is None:
             return facts.join(self.table.hint(strategy), keys, how)
@@ -110,41 +122,52 @@ class Lookup:
         return salted.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
-def colocated(
-    rows: DataFrame,
-    key: str,
-    work: Callable[[DataFrame], DataFrame],
-    hot: DataFrame | None,
-    partitions: int,
-) -> DataFrame:
-    """Run ``work``, which expands rows and then aggregates within ``key``, with one small shuffle.
-
-    Rows are brought together by key before they expand, so the aggregation needs no shuffle of
-    its own. Rows of ``hot`` keys stay spread where they are; for them the aggregation combines
-    in each task and then shuffles on its full, finer grouping.
-    """
-    if hot is None:
-        return work(rows.repartition(partitions, key))
-    ordinary = rows.join(hot, key, "left_anti").repartition(partitions, key)
-    return work(ordinary).unionByName(work(rows.join(hot, key, "left_semi")))
-
+@dataclass(frozen=True)
+class Groups:
+    """Rows divided into those of ``ordinary`` groups, which fit one task, and of ``hot`` ones."""
 
-def with_group_value(
-    rows: DataFrame, keys: Sequence[str], name: str, aggregate: Column, hot: DataFrame | None
-) -> DataFrame:
-    """Add ``aggregate`` of each row's group as column ``name``.
+    keys: list[str]
+    ordinary: DataFrame
+    hot: DataFrame | None
 
-    Ordinary groups use a window. A window holds its whole group in one task, so the ``hot``
-    groups are aggregated instead, and their one row each is broadcast back.
-    """
-    keys = list(keys)
-    windowed = aggregate.over(Window.partitionBy(*keys))
-    if hot is None:
-        return rows.withColumn(name, windowed)
-    large = rows.join(hot, keys, "left_semi")
-    values = large.groupBy(*keys).agg(aggregate.alias(name))
-    ordinary = rows.join(hot, keys, "left_anti").withColumn(name, windowed)
-    return ordinary.unionByName(large.join(F.broadcast(values), keys))
+    @classmethod
+    def split(cls, rows: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> Groups:
+        """Divide ``rows`` by a result of :func:`hot_keys`."""
+        keys = list(keys)
+        if hot is None:
+            return cls(keys, rows, None)
+        return cls(keys, rows.join(hot, keys, "left_anti"), rows.join(hot, keys, "left_semi"))
+
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> Groups:
+        return Groups(self.keys, step(self.ordinary), None if self.hot is None else step(self.hot))
+
+    def union(self) -> DataFrame:
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
+    def in_place(self, work: Callable[[DataFrame], DataFrame], partitions: int) -> DataFrame:
+        """Run ``work``, which expands rows and then aggregates within their groups.
+
+        Ordinary groups are brought together before they expand, so the aggregation needs no
+        shuffle of its own. Hot groups stay spread where they are; for them it combines in each
+        task and then shuffles on its full, finer grouping.
+        """
+        together = self.ordinary.repartition(partitions, *self.keys)
+        return replace(self, ordinary=together).map(work).union()
+
+    def with_totals(self, **aggregates: Column) -> DataFrame:
+        """Every row with some aggregates of its group.
+
+        Ordinary groups use a window. A window holds its whole group in one task, so hot groups
+        are aggregated instead, and their one row each is broadcast back.
+        """
+        group = Window.partitionBy(*self.keys)
+        windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
+        ordinary = self.ordinary.withColumns(windowed)
+        if self.hot is None:
+            return ordinary
+        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+        totals = self.hot.groupBy(*self.keys).agg(*named)
+        return ordinary.unionByName(self.hot.join(F.broadcast(totals), self.keys))
 
 
 def row_bytes(rows: DataFrame) -> Column:

@@ -29,6 +29,13 @@ def cluster_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     return description.scatter_table(_members(spark, data_dir))
 
 
+def cluster_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the scatter plot on the two principal axes, along which the tracks differ most."""
+    vectors = read_vectors(spark, data_dir)
+    projected = description.principal_components(vectors)
+    return description.scatter_table(_members(spark, data_dir).withColumn("features", projected))
+
+
 def cluster_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the five features in which each cluster differs most from the whole collection."""
     names = read_table(spark, data_dir, "feature_names")
@@ -78,6 +85,13 @@ def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return silhouette.estimated_silhouettes(on_every_core(_members(spark, data_dir)))
 
 
+def member_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the members that have a genre, to look into the tracks behind a cluster's histogram."""
+    return (
+        _labelled(spark, data_dir).select("track_id", "cluster_id", "genre").dropna(subset="genre")
+    )
+
+
 def cluster_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each cluster's full genre histogram, and how far each genre is over-represented."""
     return genres.with_lift(genres.genre_counts(_labelled(spark, data_dir)))

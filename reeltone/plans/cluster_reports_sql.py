@@ -86,6 +86,8 @@ SELECT track_id, cluster_id, coalesce((b - a) / nullif(greatest(a, b), 0), 0) AS
        avg(silhouette) OVER () AS mean_silhouette
 FROM small LEFT JOIN sides USING (track_id)"""
 
+MEMBER_LABELS = f"WITH {_GENRE_COUNTS} SELECT * FROM labelled WHERE genre IS NOT NULL"
+
 CLUSTER_GENRE_COUNTS = f"""
 WITH {_GENRE_COUNTS}
 SELECT cluster_id, genre, n, (n / in_cluster) / (in_genre / in_all) AS lift FROM counts"""

@@ -131,7 +131,9 @@ def three_set_clusters(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``cluster_summaries`` (without the uninformative positions) and ``cluster_members``.
     """
     store = Store(spark, out_dir)
-    summaries, members = ThreeSetClusterer().fit(features.drop_positions(read_vectors(spark, data_dir)))
+    summaries, members = ThreeSetClusterer().fit(
+        features.drop_positions(read_vectors(spark, data_dir))
+    )
     store.save("cluster_summaries", summaries.to_frame(spark))
     return store.save("cluster_members", members)
 

@@ -30,7 +30,7 @@ def correlations(ratings: str) -> str:
 
 
 def predictions(history: str, targets: str) -> str:
-    """``pairs`` fitted on ``history``, the ``neighbors`` of ``targets``, and those ``predicted``."""
+    """``pairs`` fitted on ``history``, then ``neighbors`` and ``predicted`` of ``targets``."""
     return f"""
 pairs AS ({correlations(history)}),
 neighbors AS (
@@ -74,7 +74,7 @@ delivered AS (
             array_to_string(cells, ','), '{INTEGER},{INTEGER},{DECIMAL},{INTEGER}'))
     WHERE COLUMNS(*) IS NOT NULL AND {ON_SCALE})"""
 
-IS_CLEAN = "coalesce(len(features) = 208 AND len([x FOR x IN features IF isfinite(x)]) = 208, false)"
+IS_CLEAN = "len(features) = 208 AND len([x FOR x IN features IF isfinite(x)]) = 208"
 
 VECTORS = f"""
 vectors AS (SELECT * FROM track_features WHERE {IS_CLEAN})"""

@@ -20,7 +20,9 @@ def ratings_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes ``delivered_ratings`` and, with their text and reason, ``rejected_rating_lines``.
     """
     store = Store(spark, out_dir)
-    checked = materialize(rating_csv.check_rating_lines(read_table(spark, data_dir, "rating_lines")))
+    checked = materialize(
+        rating_csv.check_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    )
     loaded = rating_csv.split_by_status(checked)
     store.save("delivered_ratings", loaded.rows)
     store.save("rejected_rating_lines", loaded.rejected)
@@ -40,13 +42,16 @@ def catalog_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _publish(upsert(stored, loaded.rows, ["movie_id"]), catalog, SCHEMAS["movies"])
 
 
-def track_metadata_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def track_metadata_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load subset, genre and title from the delivered track metadata files.
 
     Writes ``delivered_tracks`` and ``rejected_track_records``.
     """
     store = Store(spark, out_dir)
-    loaded = track_csv.load_track_files(read_table(spark, data_dir, "track_files"))
+    records = track_csv.records_of(read_table(spark, data_dir, "track_files"))
+    loaded = track_csv.load_track_records(records)
     store.save("rejected_track_records", loaded.rejected)
     return store.save("delivered_tracks", loaded.rows).drop("record_no")
 

@@ -15,7 +15,6 @@ from reeltone.operators.recommend.ratings import Split, random_split, temporal_s
 from reeltone.operators.skew import Lookup
 from reeltone.plans.inputs import fit_full_model, read_modelled_ratings, read_movies, read_ratings
 from reeltone.sources.report import append_report
-from reeltone.sources.scratch import materialize
 from reeltone.sources.store import Store
 from reeltone.sources.tables import read_table
 
@@ -77,6 +76,12 @@ def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.accuracy_by_segment(model.score(split.held_out), split.train, movies)
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far a predicted number of stars can be trusted, at each level of the scale."""
+    split, model = _fit_on_training_side(spark, data_dir)
+    return evaluation.calibration(model.predict(split.held_out))
+
+
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the predictor with plain means, and try the movie's mean as its fallback."""
     split, model = _fit_on_training_side(spark, data_dir)

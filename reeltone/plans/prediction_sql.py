@@ -104,6 +104,13 @@ segments AS (
 SELECT facet, segment, count(*) AS n, {_N_COVERED}, {_RMSE}, avg({_PCT_ERROR}) AS mean_pct_error
 FROM segments GROUP BY facet, segment"""
 
+PREDICTION_CALIBRATION = f"""
+WITH {_PREDICTED}
+SELECT round(round(prediction, 9) * 2) / 2 AS predicted_stars, count(*) AS n,
+       avg(n_neighbors) AS mean_neighbors, avg(prediction) AS mean_prediction,
+       avg(rating) AS mean_rating, {_RMSE}
+FROM predicted WHERE n_neighbors > 0 GROUP BY predicted_stars"""
+
 BASELINE_COMPARISON = f"""
 WITH {_PREDICTED}, {_MOVIE_MEANS},
 user_means AS (SELECT user_id, avg(rating) AS user_mean FROM train GROUP BY ALL),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltone.operators.recommend import catalog
 from reeltone.operators.recommend.audit import audit_ratings
-from reeltone.operators.recommend.ratings import Split, mark_holdout, rating_lists
+from reeltone.operators.recommend.ratings import Split, mark_holdout, rating_lists, rating_means
 from reeltone.plans.inputs import read_movies, read_ratings
 from reeltone.sources.scratch import materialize
 from reeltone.sources.store import Store
@@ -62,6 +62,11 @@ def holdout_split(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return train.unionByName(held_out)
 
 
+def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the ratings on each side of the holdout, with their means to show that it is fair."""
+    return rating_means(mark_holdout(read_ratings(spark, data_dir)), "is_holdout")
+
+
 def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rated movies and ratings of every user for whom a prediction is requested."""
     requests = read_table(spark, data_dir, "score_requests")

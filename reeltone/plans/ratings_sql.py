@@ -47,6 +47,10 @@ FROM movie_genre LEFT JOIN kept USING (movie_id) GROUP BY genre"""
 
 HOLDOUT_SPLIT = f"WITH {SPLIT} SELECT * FROM marked"
 
+SPLIT_COUNTS = f"""
+WITH {SPLIT}
+SELECT is_holdout, count(*) AS n_ratings, avg(rating) AS mean_rating FROM marked GROUP BY ALL"""
+
 USER_HISTORIES = f"""
 WITH {RATINGS}
 SELECT user_id, count(movie_id) AS n_movies,

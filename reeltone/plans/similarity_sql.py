@@ -9,6 +9,19 @@ MOVIE_SIMILARITY = f"WITH {_PAIRS} SELECT * FROM pairs WHERE movie_a < movie_b"
 
 APPROX_MOVIE_SIMILARITY = f"{MOVIE_SIMILARITY} AND n_common >= 100 AND similarity IS NOT NULL"
 
+POSITIVE_NEIGHBORS = f"""
+WITH {_PAIRS}
+SELECT movie_a AS movie_id, movie_b AS neighbor_id, n_common, similarity
+FROM pairs WHERE similarity > 0"""
+
+SIMILARITY_BY_SUPPORT = f"""
+WITH {_PAIRS}
+SELECT (2 ** floor(log2(n_common)))::BIGINT AS min_common, count(*) AS n_pairs,
+       count(similarity) AS n_defined, count(*) FILTER (similarity > 0) AS n_positive,
+       count(*) FILTER (round(abs(similarity), 9) = 1) AS n_perfect,
+       avg(similarity) AS mean_similarity, stddev_pop(similarity) AS stddev_similarity
+FROM pairs WHERE movie_a < movie_b GROUP BY min_common"""
+
 NEIGHBOR_COVERAGE = f"""
 WITH {_PAIRS}
 SELECT movie_id, count(movie_b) AS n_co_rated, count(*) FILTER (similarity > 0) AS n_positive,

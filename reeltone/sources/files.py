@@ -1,12 +1,14 @@
-"""Text files as numbered lines, the form in which the CSV loaders take a delivery."""
+"""Text files as numbered lines or records, the form in which the CSV loaders take a delivery."""
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reeltone import settings
+from reeltone.functions import text
 from reeltone.operators.ordering import with_position
 from reeltone.operators.skew import Lookup
 from reeltone.sources.scratch import materialize
@@ -47,3 +49,67 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     numbered = Lookup.computed(numbering, "path", "split").attach(lines)
     return numbered.select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
+
+
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Numbered lines as CSV records: ``file_id``, ``record_no`` and ``record``.
+
+    Whether a line continues a quoted field depends on all the lines before it, which is why
+    Spark reads such a file in one task. Here each run of lines is worked through both ways, as
+    if it began outside quotes and as if inside. One row per run then tells which way is true.
+    """
+    line = F.col("line")
+    run_length = settings.TILE_ROWS.get(lines.sparkSession)
+    lines = lines.withColumns(
+        {
+            "run": F.floor(F.col("line_no") / run_length),
+            "open_from_outside": text.ends_in_open_quote(line),
+            "open_from_inside": text.ends_in_open_quote(F.concat(F.lit('"'), line)),
+        }
+    )
+    in_run = Window.partitionBy("file_id", "run").orderBy("line_no")
+    lines = materialize(
+        lines.withColumns(
+            {
+                "open_from_outside": _is_open_after(in_run, at_start=False),
+                "open_from_inside": _is_open_after(in_run, at_start=True),
+            }
+        ).withColumns(
+            {
+                "ends_from_outside": F.count_if(~F.col("open_from_outside")).over(in_run),
+                "ends_from_inside": F.count_if(~F.col("open_from_inside")).over(in_run),
+                "is_last": F.lead("line_no").over(in_run).isNull(),
+            }
+        )
+    )
+
+    def actual(name: str) -> Column:
+        inside, outside = F.col(f"{name}_from_inside"), F.col(f"{name}_from_outside")
+        return F.when(F.col("starts_inside"), inside).otherwise(outside)
+
+    in_file = Window.partitionBy("file_id").orderBy("run")
+    runs = (
+        lines.where("is_last")
+        .withColumn("ends_inside", _is_open_after(in_file, at_start=False))
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
+        .withColumn("ends_before", F.sum(actual("ends")).over(in_file) - actual("ends"))
+        .select("file_id", "run", "starts_inside", "ends_before")
+    )
+    record_no = F.col("ends_before") + actual("ends") + actual("open").cast("int")
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    return (
+        Lookup.computed(runs, "file_id", "run")
+        .attach(lines)
+        .groupBy("file_id", record_no.alias("record_no"))
+        .agg(F.array_join(parts, "\n").alias("record"))
+    )
+
+
+def _is_open_after(so_far: WindowSpec, at_start: bool) -> Column:
+    """Whether a quote is open after the rows ``so_far``; each keeps, flips or fixes that state."""
+    from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
+    is_flipped = F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1
+    fixed_as = F.when(from_outside == from_inside, from_outside != is_flipped)
+    return F.coalesce(
+        F.last(fixed_as, ignorenulls=True).over(so_far), F.lit(at_start)
+    ) != is_flipped

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.functions import text
-from reeltone.operators.ordering import top_per_group, with_position
+from reeltone.operators.ordering import top_per_group
+from reeltone.operators.skew import Lookup
 from reeltone.sources.files import Loaded
+from reeltone.sources.scratch import materialize
 from reeltone.sources.tables import conform
 
 TRACKS_SCHEMA = (
@@ -24,45 +26,32 @@ HEADER_RECORDS = 2
 ID_HEADING = "track_id"
 
 
-def read_track_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files at ``path`` as ``file_id`` and ``body``."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")
-    )
-    return with_position(files, ["path"]).select((F.col("position") + 1).alias("file_id"), "body")
+def records_of(files: DataFrame) -> DataFrame:
+    """Whole files (``file_id``, ``body``) as ``file_id``, ``record_no`` and ``record``."""
+    records = F.posexplode(text.split_records(text.without_line_marks(F.col("body"))))
+    numbered = files.select("file_id", records.alias("place", "record"))
+    return numbered.select("file_id", (F.col("place") + 1).alias("record_no"), "record")
 
 
-def load_track_files(files: DataFrame) -> Loaded:
-    """The records of whole files (``file_id``, ``body``); repeated ids and records stay.
+def load_track_records(records: DataFrame) -> Loaded:
+    """The tracks in numbered CSV records; repeated ids and records stay.
 
     Columns are found by their two-level heading, since their order differs between files. An
     absent column or empty field gives null. A record is rejected for a ``wrong_width`` or a
     ``bad_id``; blank records and the one that only heads the id column are passed over.
     """
-    split = files.select(
-        "file_id", text.split_records(text.without_line_marks(F.col("body"))).alias("records")
-    )
-    groups, names = (
-        F.transform(_fields(F.get("records", place)), text.field_text)
-        for place in range(HEADER_RECORDS)
-    )
-    places = (_place(groups, names, *heading).alias(name) for name, heading in COLUMNS.items())
-    layout = F.struct(F.size(groups).alias("width"), *places).alias("layout")
-    records = (
-        split.select("file_id", layout, "records")
-        .select("file_id", "layout", F.posexplode("records").alias("place", "record"))
-        .withColumn("record_no", F.col("place") + 1)
-        .where(F.col("record_no") > HEADER_RECORDS)
-        .withColumn("fields", _fields(F.col("record")))
-    )
+    records = materialize(records.withColumn("record", F.regexp_replace("record", r"\r\z", "")))
+    records = records.withColumn("fields", text.split_fields(F.col("record")))
+    is_header = F.col("record_no") <= HEADER_RECORDS
+    layouts = Lookup.computed(_layouts(records.where(is_header)), "file_id")
+    data = layouts.attach(records.where(~is_header & (F.col("record") != "")))
 
     id_text = text.field_text(F.get("fields", 0))
-    values = {name: text.field_text(F.get("fields", F.col("layout")[name])) for name in COLUMNS}
-    reason = F.when(F.size("fields") != F.col("layout.width"), "wrong_width").when(
-        F.isnull("track_id"), "bad_id"
-    )
+    values = {name: text.field_text(F.get("fields", f"{name}_place")) for name in COLUMNS}
+    is_complete = F.size("fields") == F.col("width")
+    reason = F.when(~is_complete, "wrong_width").when(F.isnull("track_id"), "bad_id")
     checked = (
-        records.where(~F.col("record").isin("", "\r") & ~id_text.eqNullSafe(ID_HEADING))
+        data.where(~id_text.eqNullSafe(ID_HEADING))
         .withColumns({"track_id": text.to_integer(id_text), **values})
         .withColumn("reason", reason)
     )
@@ -79,11 +68,19 @@ def last_per_track(tracks: DataFrame) -> DataFrame:
     return top_per_group(tracks, ["track_id"], latest_first, 1).drop("rank")
 
 
-def _fields(record: Column) -> Column:
-    return text.split_fields(F.regexp_replace(record, r"\r\z", ""))
+def _layouts(headers: DataFrame) -> DataFrame:
+    """Per file: its ``width``, and the index of each wanted column, -1 if it has none."""
+
+    def headings(record_no: int) -> Column:
+        texts = F.transform("fields", text.field_text)
+        return F.max(F.when(F.col("record_no") == record_no, texts))
 
+    def place(group: str, name: str) -> Column:
+        found = F.zip_with(
+            "groups", "names", lambda above, below: (above == group) & (below == name)
+        )
+        return (F.array_position(found, True) - 1).cast("int")
 
-def _place(groups: Column, names: Column, group: str, name: str) -> Column:
-    """Index of the first column with this heading; -1 if there is none."""
-    is_wanted = F.zip_with(groups, names, lambda upper, lower: (upper == group) & (lower == name))
-    return (F.array_position(is_wanted, True) - 1).cast("int")
+    files = headers.groupBy("file_id").agg(headings(1).alias("groups"), headings(2).alias("names"))
+    places = (place(*heading).alias(f"{name}_place") for name, heading in COLUMNS.items())
+    return files.select("file_id", F.size("groups").alias("width"), *places)

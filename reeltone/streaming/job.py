@@ -41,7 +41,7 @@ class StreamJob(ABC):
         """Apply one micro-batch to the stored tables."""
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start consuming; ``trigger`` is as for Spark, for example ``processingTime="1 minute"``."""
+        """Start consuming; ``trigger`` is as for Spark, such as ``processingTime="1 minute"``."""
         self.inbox.create()
         reader = self.spark.readStream.schema(self.SCHEMA).option("recursiveFileLookup", True)
         writer = (

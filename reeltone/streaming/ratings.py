@@ -38,10 +38,10 @@ class MovieMeansStream(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        arrived = materialize(current_ratings(rows))
+        arrived = Lookup.computed(current_ratings(rows), *PAIR)
         earlier = self._changes.read_all(self._changes.versions(before=batch_id))
-        touched = Lookup.stored(arrived.select(*PAIR), *PAIR).attach(earlier, "left_semi")
-        changes = self._changes.write(rating_changes(current_ratings(touched), arrived), batch_id)
+        superseded = current_ratings(arrived.attach(earlier, "left_semi"))
+        changes = self._changes.write(rating_changes(superseded, arrived.table), batch_id)
         differences = changes.select(
             "movie_id",
             F.isnull("previous_rating").cast("bigint").alias("n_ratings"),
@@ -66,7 +66,9 @@ class PredictionStream(StreamJob):
     def __init__(self, store: Store, model: NeighborModel, inbox: str | None = None):
         super().__init__(store, inbox)
         self.model = model
-        self._answers = store.table("answers", f"{self.SCHEMA}, n_neighbors bigint, prediction double")
+        self._answers = store.table(
+            "answers", f"{self.SCHEMA}, n_neighbors bigint, prediction double"
+        )
         self._rejected = store.table("rejected_requests", self.SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -76,7 +78,8 @@ class PredictionStream(StreamJob):
         requests = materialize(rows)
         is_complete = F.isnotnull("user_id") & F.isnotnull("movie_id")
         self._rejected.write(requests.where(~is_complete), batch_id)
-        self._answers.write(self.model.answer(requests.where(is_complete)), batch_id)
+        complete = requests.where(is_complete)
+        self._answers.write(self.model.narrowed_to(complete).answer(complete), batch_id)
 
     def answers(self) -> DataFrame:
         return self._answers.read_all()
@@ -102,7 +105,9 @@ class ErrorMonitorStream(StreamJob):
         return extract_ratings(stream).dropDuplicates()
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        errors = self.model.predict(materialize(rows)).select(
+        ratings = materialize(rows)
+        predicted = self.model.narrowed_to(ratings).predict(ratings)
+        errors = predicted.select(
             epoch_day(F.col("rated_at")).alias("day_no"),
             F.lit(1).alias("n"),
             (F.col("n_neighbors") > 0).cast("int").alias("n_covered"),

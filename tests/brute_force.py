@@ -24,11 +24,18 @@ class Tracks:
     @classmethod
     def read(cls, data_dir):
         table = pq.read_table(f"{data_dir}/track_features.parquet").sort_by("track_id")
-        metadata = {row["track_id"]: row for row in pq.read_table(f"{data_dir}/tracks.parquet").to_pylist()}
+        metadata = {
+            row["track_id"]: row for row in pq.read_table(f"{data_dir}/tracks.parquet").to_pylist()
+        }
         clean = [
-            (*row.values(), *(metadata.get(row["track_id"], {}).get(name) for name in ("subset", "genre_top")))
+            (
+                *row.values(),
+                *(metadata.get(row["track_id"], {}).get(name) for name in ("subset", "genre_top")),
+            )
             for row in table.select(["track_id", "batch_no", "features"]).to_pylist()
-            if len(row["features"] or []) == 208 and np.isfinite(np.array(row["features"], float)).all()
+            if len(row["features"] or []) == 208 and np.isfinite(
+                np.array(row["features"], float)
+            ).all()
         ]
         return cls(*map(np.array, zip(*clean, strict=True)))
 
@@ -110,7 +117,9 @@ def merge_closest(vectors, labels, k):
     labels = labels.copy()
     while len(set(labels)) > k:
         centres = dict(zip(np.unique(labels), means(vectors, labels), strict=True))
-        i, j = min(combinations(centres, 2), key=lambda p: np.linalg.norm(centres[p[0]] - centres[p[1]]))
+        i, j = min(
+            combinations(centres, 2), key=lambda p: np.linalg.norm(centres[p[0]] - centres[p[1]])
+        )
         labels[labels == j] = i
     return np.unique(labels, return_inverse=True)[1]
 
@@ -119,11 +128,15 @@ def exemplars(tracks, waves, by_batch):
     """Copies of each (cluster, row) held after every wave, a mask of arriving rows, has passed."""
     held = [tracks.first(10, cluster, by_batch=by_batch) for cluster in range(16)]
     for arrives in waves:
-        table = distances(tracks.vectors, [tracks.vectors[sorted(rows)].mean(axis=0) for rows in held])
+        table = distances(
+            tracks.vectors, [tracks.vectors[sorted(rows)].mean(axis=0) for rows in held]
+        )
         for cluster, column in enumerate(table.T):
             arrivals = list(np.flatnonzero(arrives & (table.argmin(axis=1) == cluster)))
             if arrivals:
                 arrivals.sort(key=lambda row: (tracks.batches[row], row))
-                others = sorted((round(column[row], 6), row) for row in held[cluster] + arrivals[:-1])
+                others = sorted(
+                    (round(column[row], 6), row) for row in held[cluster] + arrivals[:-1]
+                )
                 held[cluster] = [arrivals[-1], *(row for _, row in others[:9])]
     return Counter((cluster, row) for cluster, rows in enumerate(held) for row in rows)

@@ -1,4 +1,4 @@
-"""A small set of input tables with every kind of awkward row. All of it is made up for the tests."""
+"""Small input tables with every kind of awkward row. All of it is made up for the tests."""
 
 import math
 from pathlib import Path
@@ -54,7 +54,9 @@ def write(folder: Path, **replacements: list) -> str:
         "track_features": features,
         "feature_names": [(dim, "tone", "mean", f"{dim:03}") for dim in range(DIMS) if dim % 9],
         "rating_lines": _rating_lines(generator),
-        "movie_lines": numbered(["movieId,title,genres", '1,"New, The",Chase', "77,Extra,", "x,y,z"]),
+        "movie_lines": numbered(
+            ["movieId,title,genres", '1,"New, The",Chase', "77,Extra,", "x,y,z"]
+        ),
         "feature_lines": _feature_lines(generator, groups),
         "track_files": [(1, ",set,track\n,subset,genre_top\n5,small,Folk\nbad,small,Folk")],
     } | replacements
@@ -110,7 +112,11 @@ def _movies():
     special = {5: None, 6: "", 7: "|"}
     listed = [movie for movie in MOVIE_IDS if movie != 8] + [500]
     return [
-        (movie, None if place % 7 == 0 else f"Title {place % 9}", special.get(movie, genres[place % 6]))
+        (
+            movie,
+            None if place % 7 == 0 else f"Title {place % 9}",
+            special.get(movie, genres[place % 6]),
+        )
         for place, movie in enumerate(listed)
     ] + [(501, "Never rated", "Unheard")]
 
@@ -142,7 +148,9 @@ def _group_centres(generator):
 
 
 def _vector(generator, centre, spread=1.0):
-    vector = centre + spread * generator.normal(size=DIMS) * np.where(np.arange(DIMS) < 192, 0.7, 110)
+    vector = centre + spread * generator.normal(size=DIMS) * np.where(
+        np.arange(DIMS) < 192, 0.7, 110
+    )
     vector[[59, *range(180, 192)]] = 0.1
     return vector.round(3).tolist()
 
@@ -171,10 +179,14 @@ def _tracks(track_ids):
 
 
 def _feature_lines(generator, groups):
-    vectors = [_vector(generator, groups[number % 20], 1 + number % 7 // 6 * 5) for number in range(40)]
+    vectors = [
+        _vector(generator, groups[number % 20], 1 + number % 7 // 6 * 5) for number in range(40)
+    ]
     good = [feature_line(5000 + number, vector) for number, vector in enumerate(vectors)]
     cells = ["", " ", "NaN", "-inf", "1d", "1e999", "0x10", " 2.5e+1 ", ".5"]
     odd = [feature_line(6000 + place, [cell, *vectors[0][1:]]) for place, cell in enumerate(cells)]
-    odd += [feature_line(track_id, vectors[1]) for track_id in (5000, -50, 2000, "t7", 2**63, " 7000 ")]
+    odd += [
+        feature_line(track_id, vectors[1]) for track_id in (5000, -50, 2000, "t7", 2**63, " 7000 ")
+    ]
     odd += ["", feature_line(7001, vectors[2][1:]), good[3]]
     return numbered(feature_header() + good, [line + "\r" for line in feature_header() + odd])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reeltone.operators.components import connected_components
 from reeltone.operators.ordering import exact_quantile, with_position
-from reeltone.operators.skew import Lookup, hot_keys, with_group_value
+from reeltone.operators.skew import Groups, Lookup, hot_keys
 from reeltone.sources.scratch import checkpoint_folder, scratch_folder
 from tests.support import rows
 
@@ -37,7 +37,9 @@ def uncoalesced(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(facts, names, how, tight_limits):
-    assert rows(Lookup.computed(names, "key").attach(facts, how)) == rows(facts.join(names, "key", how))
+    assert rows(Lookup.computed(names, "key").attach(facts, how)) == rows(
+        facts.join(names, "key", how)
+    )
 
 
 def test_salted_lookup_spreads_the_hot_key(facts, names, tight_limits, uncoalesced):
@@ -58,7 +60,7 @@ def test_group_values_of_hot_and_ordinary_keys(facts, tight_limits):
     hot = hot_keys(facts, ["key"])
     assert rows(hot, "key") == [(0,)]
     expected = facts.join(facts.groupBy("key").agg(F.sum("id")), "key")
-    assert rows(with_group_value(facts, ["key"], "total", F.sum("id"), hot)) == rows(expected)
+    assert rows(Groups.split(facts, ["key"], hot).with_totals(total=F.sum("id"))) == rows(expected)
 
 
 def test_positions_continue_across_partitions(spark, uncoalesced):

@@ -29,7 +29,9 @@ def frame(spark, points, labels=None, first_id=1):
     zeros = [0] * len(points)
     schema = "track_id bigint, batch_no int, cluster_id int, features array<double>"
     ids = range(first_id, first_id + len(points))
-    return small_frame(spark, schema, ids, zeros, zeros if labels is None else labels, points).repartition(3)
+    return small_frame(
+        spark, schema, ids, zeros, zeros if labels is None else labels, points
+    ).repartition(3)
 
 
 @pytest.fixture
@@ -86,13 +88,17 @@ def test_landmarks_cope_with_copies_and_rare_remote_members(spark):
     points[1500:1503] += 500
     exact = brute.silhouettes(points, labels)
 
-    for cluster, _, estimate in rows(silhouette.estimated_silhouettes(frame(spark, points, labels))):
+    for cluster, _, estimate in rows(
+        silhouette.estimated_silhouettes(frame(spark, points, labels))
+    ):
         assert estimate == pytest.approx(exact[labels == cluster].mean(), abs=0.015)
 
 
 def test_cut_scores_match_the_clusters_that_the_hierarchy_gives(spark):
     generator = np.random.default_rng(2)
-    points = generator.normal(size=(2500, 5)) + 4 * generator.normal(size=(5, 5))[np.arange(2500) % 5]
+    points = (
+        generator.normal(size=(2500, 5)) + 4 * generator.normal(size=(5, 5))[np.arange(2500) % 5]
+    )
     vectors = frame(spark, points)
     hierarchy, table = Hierarchy.build(vectors), brute.distances(points, points)
 
@@ -102,10 +108,20 @@ def test_cut_scores_match_the_clusters_that_the_hierarchy_gives(spark):
         assert cut.n.tolist() == np.bincount(labels).tolist()
         np.testing.assert_allclose(cut.sse, np.bincount(labels, distances**2))
         np.testing.assert_allclose(cut.radius, [distances[labels == c].max() for c in range(k)])
-        np.testing.assert_allclose(cut.silhouette, brute.silhouettes(points, labels, table).mean(), atol=0.01)
+        np.testing.assert_allclose(
+            cut.silhouette, brute.silhouettes(points, labels, table).mean(), atol=0.01
+        )
     assert set(scores.k[scores.is_best]) == {scores.k[scores.silhouette.idxmax()]}
 
 
+def test_older_rule_takes_the_last_cut_whose_last_cluster_is_sparse(spark):
+    vectors = frame(spark, np.random.default_rng(5).normal(size=(30, 2)))
+    scores = score_cuts(vectors, range(2, 12), criterion="last_cluster").toPandas()
+    densities = scores.sort_values("cluster_id").fillna({"density": np.inf}).groupby("k").density
+    passes = densities.apply(lambda cut: cut.to_numpy().mean() > cut.iloc[-1])
+    assert set(scores.k[scores.is_best]) == {passes[passes].index.max()}
+
+
 def test_ward_isolates_one_remote_vector_among_thousands(spark):
     points = np.random.default_rng(3).normal(size=(3000, 4))
     points[1234] = 1000
@@ -144,7 +160,9 @@ def test_kmeans_with_fewer_distinct_vectors_than_centres(spark):
 
 def test_exemplars_depend_on_where_batches_end(spark):
     zeros = np.zeros(3, dtype=int)
-    start = Exemplars(zeros, np.arange(3), zeros, np.array([2.0, 1, 3]), np.array([[0.0], [1], [5]]))
+    start = Exemplars(
+        zeros, np.arange(3), zeros, np.array([2.0, 1, 3]), np.array([[0.0], [1], [5]])
+    )
     first, second = frame(spark, [[2.5]], first_id=3), frame(spark, [[9]], first_id=4)
 
     assert sorted(start.after(first.union(second)).features.ravel()) == [1, 2.5, 9]
@@ -190,6 +208,8 @@ def test_a_genre_with_exactly_a_tenth_keeps_its_slice(spark):
 
 def test_assignment_does_not_shuffle(spark, sample_dir, capsys):
     vectors = features.clean_vectors(spark.read.parquet(f"{sample_dir}/track_features.parquet"))
-    assign(vectors.where("batch_no = 2"), Centres.numbered([[0.0] * 208]).nearest).explain("formatted")
+    assign(
+        vectors.where("batch_no = 2"), Centres.numbered([[0.0] * 208]).nearest
+    ).explain("formatted")
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and "EqualTo(batch_no,2)" in plan

@@ -63,7 +63,13 @@ def test_exemplars_equal_ten_passes_of_replacement(spark, data_dir, tracks, stor
     expected = sorted((cluster, tracks.ids[row], copies) for (cluster, row), copies in held.items())
     assert rows(result, "cluster_id", "track_id", "copies") == expected
     clusters, members = np.array(sorted(held.elements())).T
-    distances = dict(zip(sorted(held.elements()), brute.to_own_mean(tracks.vectors[members], clusters), strict=True))
+    distances = dict(
+        zip(
+            sorted(held.elements()),
+            brute.to_own_mean(tracks.vectors[members], clusters),
+            strict=True,
+        )
+    )
     assert [row[-1] for row in rows(result)] == pytest.approx(list(distances.values()), abs=1e-6)
     kinds = rows(store.table("scatter").read().groupBy("kind").count())
     assert kinds == [("centroid", 16), ("point", len(tracks.ids))]
@@ -91,7 +97,9 @@ def test_incremental_clusters_count_every_vector_once(spark, data_dir, tracks, s
 
     assert result.track_id.tolist() == tracks.ids.tolist()
     assert (result.batch_no == tracks.batches).all() and labels.max() < 16
-    np.testing.assert_allclose(result.distance, brute.to_own_mean(tracks.vectors, labels), atol=1e-6)
+    np.testing.assert_allclose(
+        result.distance, brute.to_own_mean(tracks.vectors, labels), atol=1e-6
+    )
     to_seeds = brute.nearest(tracks.vectors, tracks.seeds())[1]
     assert brute.squared_error(tracks.vectors, labels) <= 1.6 * (to_seeds**2).sum()
     assert brute.share_nearest_own_mean(tracks.vectors, labels) >= 0.75
@@ -103,10 +111,15 @@ def test_genre_profile_describes_the_stored_members(spark, data_dir, tracks, sto
     labels = by_id(store.table("cluster_members").read()).cluster_id
 
     def histogram(clusters):
-        return Counter(pair for pair in zip(clusters, tracks.genres, strict=True) if pair[1] is not None)
+        return Counter(
+            pair for pair in zip(clusters, tracks.genres, strict=True) if pair[1] is not None
+        )
 
     def majorities(counts):
-        return sum(max(n for (c, _), n in counts.items() if c == cluster) for cluster in {c for c, _ in counts})
+        return sum(
+            max(n for (c, _), n in counts.items() if c == cluster)
+            for cluster in {c for c, _ in counts}
+        )
 
     assert profile.set_index(["cluster_id", "genre"]).n.to_dict() == histogram(labels)
     sizes = profile.groupby("cluster_id").n.transform("sum")
@@ -115,7 +128,9 @@ def test_genre_profile_describes_the_stored_members(spark, data_dir, tracks, sto
     np.testing.assert_allclose(profile.slice_pct, 100 * in_slice / sizes)
     by_seed = histogram(brute.nearest(tracks.vectors, tracks.seeds())[0])
     assert majorities(histogram(labels)) >= 0.55 * majorities(by_seed)
-    assert store.table("genre_profile").read().count() == profile.groupby(["cluster_id", "slice"]).ngroups
+    assert store.table("genre_profile").read().count() == profile.groupby(
+        ["cluster_id", "slice"]
+    ).ngroups
 
 
 def test_three_sets_hold_back_only_the_misfits(spark, data_dir, tracks, store):
@@ -160,7 +175,9 @@ def test_every_cut_comes_close_to_exact_ward(spark, data_dir, tracks):
         np.testing.assert_allclose(cut.mean_density, density.mean())
         if k > 8:
             coarser = cuts[k - 1]
-            assert (Counter(cut.sse.round(6) + cut.n) - Counter(coarser.sse.round(6) + coarser.n)).total() == 2
+            assert (
+                Counter(cut.sse.round(6) + cut.n) - Counter(coarser.sse.round(6) + coarser.n)
+            ).total() == 2
     assert set(result.k[result.is_best]) == {result.groupby("k").mean_density.max().idxmax()}
 
 
@@ -178,6 +195,19 @@ def test_hierarchies_stop_at_the_number_of_distinct_vectors(spark, tmp_path, n_d
     assert not cuts.is_best[cuts.k == n_distinct].any()
 
 
+def test_projection_equals_a_singular_value_decomposition(spark, data_dir, tracks):
+    varying = tracks.vectors[:, np.ptp(tracks.vectors, axis=0) > 0]
+    scores = (varying - varying.mean(axis=0)) / varying.std(axis=0)
+    axes = np.linalg.svd(scores, full_matrices=False).Vh[:2]
+    axes *= [[np.sign(max(axis, key=abs))] for axis in axes]
+
+    points = by_id(
+        cluster_reports.cluster_projection(spark, data_dir).where("kind = 'point'"), "id"
+    )
+    np.testing.assert_allclose(points[["x", "y"]], scores @ axes.T, atol=1e-8)
+    assert (points.cluster_id == brute.nearest(tracks.vectors, tracks.seeds())[0]).all()
+
+
 def test_estimated_silhouettes_are_close(spark, data_dir, tracks):
     labels, _ = brute.nearest(tracks.vectors, tracks.seeds())
     exact = brute.silhouettes(tracks.vectors, labels)
@@ -252,7 +282,9 @@ def test_classifier_beats_the_commonest_genre(spark, sample_dir, store):
     assert result.track_id.tolist() == tracks.ids[~trains].tolist()
     assert set(result.predicted_genre) <= set(tracks.genres[trains])
     tested = result.dropna()
-    assert (tested.predicted_genre == tested.genre).mean() > (tested.genre == commonest).mean() + 0.2
+    assert (tested.predicted_genre == tested.genre).mean() > (
+        tested.genre == commonest
+    ).mean() + 0.2
     assert store.table("genre_classifier").read().count() == len(set(tracks.genres[trains]))
 
 
@@ -264,7 +296,9 @@ def test_classifier_without_labels_predicts_nothing(spark, tmp_path):
 def test_audiences_are_tighter_than_random_segments(spark, data_dir):
     rated = run_sql(ratings_sql.RATINGS_WITH_CATALOG, data_dir).to_pandas()
     counts = rated.groupby("user_id").movie_id.nunique()
-    vectors = rated.groupby(["user_id", "genre"]).size().unstack(fill_value=0).div(counts, axis=0).to_numpy()
+    vectors = rated.groupby(["user_id", "genre"]).size().unstack(fill_value=0).div(
+        counts, axis=0
+    ).to_numpy()
     random_centres = vectors[np.argsort([brute.draw(user) for user in counts.index])[:16]]
 
     result = by_id(clustering.user_taste_clusters(spark, data_dir), "user_id")

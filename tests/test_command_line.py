@@ -19,7 +19,9 @@ def files(odd_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("csv")
 
     def table(name):
-        return [tuple(row.values()) for row in pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist()]
+        return [
+            tuple(row.values()) for row in pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist()
+        ]
 
     contents = {
         "movies": [("movieId", "title", "genres"), *table("movies"), ("bad id", "", "")],
@@ -71,7 +73,9 @@ def test_music_job(files, odd_dir, store, caplog):
     assert rows(members.groupBy("batch_no").count()) == [(0, 200), (1, 190)]
     profile = store.table("genre_profile").read().toPandas()
     assert profile.n.sum() == sum(map(bool, tracks.genres))
-    assert profile.groupby("cluster_id").pct.sum().tolist() == pytest.approx([100] * profile.cluster_id.nunique())
+    assert profile.groupby("cluster_id").pct.sum().tolist() == pytest.approx(
+        [100] * profile.cluster_id.nunique()
+    )
     assert "rejected_feature_lines: 8 in all" in caplog.text
     assert caplog.text.count("cluster sizes after batch") == 2
 
@@ -99,4 +103,6 @@ def test_any_query_by_name(odd_dir, store, capsys):
     cli.main(["list"])
     assert "movie_genres: List each movie" in capsys.readouterr().out
     cli.main(["query", "movie_genres", odd_dir, store.folder.path])
-    assert_same_table(store.table("result").read().toArrow(), run_sql(ratings_sql.MOVIE_GENRES, odd_dir))
+    assert_same_table(
+        store.table("result").read().toArrow(), run_sql(ratings_sql.MOVIE_GENRES, odd_dir)
+    )

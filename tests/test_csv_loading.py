@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from reeltone.plans import loading
 from reeltone.sources import catalog_csv, feature_csv, rating_csv, track_csv
-from reeltone.sources.files import read_lines
+from reeltone.sources.files import join_quoted_lines, read_lines
 from reeltone.sources.tables import LINES, SCHEMAS
 from tests import odd_tables
 from tests.support import rows
@@ -23,8 +24,10 @@ def lines_of(spark, *files):
 
 
 def records_of(data_dir, table):
-    """Each delivered line as Python's strict CSV reader sees it; None where the quoting is broken."""
-    for row in pq.read_table(f"{data_dir}/{table}.parquet").sort_by([("file_id", "ascending"), ("line_no", "ascending")]).to_pylist():
+    """Each delivered line as Python's strict CSV reader sees it; None for broken quoting."""
+    for row in pq.read_table(f"{data_dir}/{table}.parquet").sort_by(
+        [("file_id", "ascending"), ("line_no", "ascending")]
+    ).to_pylist():
         try:
             yield row, next(csv.reader([row["line"].removeprefix("﻿")], strict=True))
         except csv.Error:
@@ -73,7 +76,9 @@ def test_delivered_ratings_agree_with_pythons_reader(spark, sample_dir, store):
         outcome = ("malformed", None, None, None, None)
         if fields and len(fields) == 4:
             user, movie, stars, second = (field.strip(" ") for field in fields)
-            if not all(map(str.isdigit, (user, movie, second))) or max(map(int, (user, movie))) >= 2**63:
+            if not all(map(str.isdigit, (user, movie, second))) or max(
+                map(int, (user, movie))
+            ) >= 2**63:
                 outcome = ("bad_integer", *outcome[1:])
             elif not stars.replace(".", "", 1).isdigit() or 2 * float(stars) not in range(1, 11):
                 outcome = ("bad_rating", *outcome[1:])
@@ -97,7 +102,9 @@ def test_last_good_catalog_line_wins(spark):
         (3, None, None),
         (4, None, None),
     ]
-    assert rows(loaded.rejected, "line_no", "reason") == [(2, "malformed"), (3, "malformed"), (4, "bad_id")]
+    assert rows(loaded.rejected, "line_no", "reason") == [
+        (2, "malformed"), (3, "malformed"), (4, "bad_id")
+    ]
 
 
 def test_catalog_merge_agrees_with_pythons_reader_and_can_be_repeated(spark, data_dir, store):
@@ -130,7 +137,9 @@ def test_merging_the_same_ratings_again_changes_nothing(spark, odd_dir, store):
 
 def test_feature_lines_are_dropped_whole(spark):
     header = ["feature,tone,tempo", "statistics,std,mean", "number,01", "track_id,,"]
-    data = ["2,1.5, -5e-1 \r", "3,oops,1", "5,,1", "7,NaN,1", "8,1d,1", "9,1e999,1", "t,1,1", "4,1", ""]
+    data = [
+        "2,1.5, -5e-1 \r", "3,oops,1", "5,,1", "7,NaN,1", "8,1d,1", "9,1e999,1", "t,1,1", "4,1", ""
+    ]
     lines = lines_of(spark, header + data, ["a,b", "c,d", "e,f", "track_id,", "2,.5"])
     loaded = feature_csv.load_feature_lines(lines)
 
@@ -142,7 +151,7 @@ def test_feature_lines_are_dropped_whole(spark):
 
 def load_tracks(spark, *bodies):
     files = spark.createDataFrame(list(enumerate(bodies, start=1)), SCHEMAS["track_files"])
-    return track_csv.load_track_files(files)
+    return track_csv.load_track_records(track_csv.records_of(files))
 
 
 def test_track_columns_are_found_by_both_headings(spark):
@@ -151,7 +160,9 @@ def test_track_columns_are_found_by_both_headings(spark):
         '1,Album,"Two\n9,x,y,z\r\n""lines"" \\",small\r\n'
         ' 2 ,,7" single,\r\n\r\nx,a,b,c\r\n3,a,b,c,d\r\n,a,b,c'
     )
-    loaded = load_tracks(spark, first, ",track\n,genre_top\n1,Folk\n1,Folk\n", "", "only,one,record")
+    loaded = load_tracks(
+        spark, first, ",track\n,genre_top\n1,Folk\n1,Folk\n", "", "only,one,record"
+    )
 
     assert rows(loaded.rows.drop("record_no")) == [
         (1, 1, "small", None, 'Two\n9,x,y,z\r\n"lines" \\'),
@@ -175,7 +186,9 @@ def test_written_track_records_read_back_unchanged(spark, texts):
     records = [(track_id, *pair) for track_id, pair in enumerate(texts)]
     csv.writer(body).writerows([("", "set", "track"), ("", "subset", "title"), *records])
     loaded = rows(load_tracks(spark, body.getvalue()).rows, "track_id", "subset", "title")
-    assert loaded == [(track_id, subset or None, title or None) for track_id, subset, title in records]
+    assert loaded == [
+        (track_id, subset or None, title or None) for track_id, subset, title in records
+    ]
 
 
 def test_delivered_tracks_agree_with_pythons_reader(spark, sample_dir):
@@ -187,7 +200,19 @@ def test_delivered_tracks_agree_with_pythons_reader(spark, sample_dir):
                 fields = dict(zip(zip(groups, names, strict=True), record, strict=True))
                 values = (fields.get(heading) or None for heading in track_csv.COLUMNS.values())
                 expected.append((file["file_id"], int(record[0]), *values))
-    assert sorted(rows(loading.track_metadata_load(spark, sample_dir)), key=str) == sorted(expected, key=str)
+    assert sorted(rows(loading.track_metadata_load(spark, sample_dir)), key=str) == sorted(
+        expected, key=str
+    )
+
+
+def test_records_that_span_runs_of_lines_are_joined(spark, tight_limits):
+    generator = random.Random(0)
+    fields = [
+        "plain", "", '7" single', '"a,b"', '"\n"', '"x""\n"",y\n,""z"', '"' + "long\n" * 40 + '"'
+    ]
+    files = [[",".join(generator.choices(fields, k=3)) for _ in range(n)] for n in (150, 1, 30)]
+    lines = lines_of(spark, *("\n".join(records).split("\n") for records in files))
+    assert rows(join_quoted_lines(lines)) == odd_tables.numbered(*files)
 
 
 @pytest.fixture

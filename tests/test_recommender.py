@@ -34,7 +34,9 @@ def train(spark):
 
 @pytest.fixture
 def movies(spark):
-    return spark.range(10, 70, 10).select(F.col("id").alias("movie_id"), F.lit("Chase").alias("genres"))
+    return spark.range(10, 70, 10).select(
+        F.col("id").alias("movie_id"), F.lit("Chase").alias("genres")
+    )
 
 
 def test_known_similarities(train):
@@ -75,7 +77,8 @@ def test_saved_model_predicts_the_same(spark, odd_dir, store, tight_limits):
 def test_zero_covariance_stays_exact_with_billions_of_raters(spark):
     each = 3_000_000_007
     moments = [(4 * each, 20 * each, 22 * each, 164 * each, 202 * each, 110 * each)]
-    assert rows(spark.createDataFrame(moments, list(MOMENTS)).select(pearson())) == [(0.0,)]
+    table = spark.createDataFrame(moments, list(MOMENTS))
+    assert rows(table.select(pearson(F.struct(*MOMENTS)))) == [(0.0,)]
 
 
 def test_long_history_is_split_into_bounded_blocks(spark, tight_limits):
@@ -109,7 +112,11 @@ def test_report_sends_halves_to_the_even_digit_and_keeps_earlier_runs(spark, sto
     )
     append_report(scored.limit(1), store)
     assert rows(append_report(scored, store)) == [
-        (-1, 2, "Predicted rating for user -1 and movie 2: 3.12 | real rating = 4.0 | RMSE = 21.88"),
+        (
+            -1,
+            2,
+            "Predicted rating for user -1 and movie 2: 3.12 | real rating = 4.0 | RMSE = 21.88",
+        ),
         (3, 4, "Predicted rating for user 3 and movie 4: 0.00 | real rating = 0.5 | RMSE = 100.00"),
     ]
     assert spark.read.text(f"{store.folder.path}/report").count() == 3
@@ -139,7 +146,9 @@ def test_model_size_without_ratings(spark, tmp_path):
 def assert_beats_movie_means(predicted, data_dir):
     marked = run_sql(ratings_sql.HOLDOUT_SPLIT, data_dir).to_pandas()
     train = marked[~marked.is_holdout]
-    means = predicted.movie_id.map(train.groupby("movie_id").rating.mean()).fillna(train.rating.mean())
+    means = (
+        predicted.movie_id.map(train.groupby("movie_id").rating.mean()).fillna(train.rating.mean())
+    )
 
     def rmse(guess):
         return ((predicted.rating - guess) ** 2).mean() ** 0.5
@@ -157,7 +166,9 @@ def test_factors_beat_movie_means(spark, data_root, size, store):
 
 
 def test_factors_with_hot_users_and_movies_and_64_bit_ids(spark, odd_dir, tight_limits):
-    assert_beats_movie_means(prediction.latent_factor_predictions(spark, odd_dir).toPandas(), odd_dir)
+    assert_beats_movie_means(
+        prediction.latent_factor_predictions(spark, odd_dir).toPandas(), odd_dir
+    )
 
 
 def test_factors_without_training_ratings_stay_on_the_scale(train):

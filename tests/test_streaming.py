@@ -72,14 +72,18 @@ def expected_drift(tracks):
             moved = members.mean(axis=0) if len(members) else centres[cluster]
             shift = np.linalg.norm(moved - centres[cluster])
             centres[cluster] = moved
-            result.append((batch, cluster, joins.sum(), (arrives & ~joins).sum(), len(members), shift))
+            result.append(
+                (batch, cluster, joins.sum(), (arrives & ~joins).sum(), len(members), shift)
+            )
     return result
 
 
 def expected_exemplars(tracks):
     waves = [tracks.batches == batch for batch in np.unique(tracks.batches)]
     held = brute.exemplars(tracks, waves, by_batch=True)
-    return sorted((c, tracks.ids[row], tracks.batches[row], copies) for (c, row), copies in held.items())
+    return sorted(
+        (c, tracks.ids[row], tracks.batches[row], copies) for (c, row), copies in held.items()
+    )
 
 
 def test_streamed_summaries_total_all_vectors(spark, sample_dir):
@@ -105,7 +109,9 @@ def test_exemplars_equal_brute_force_even_if_backfilled_twice(spark, sample_dir,
         assert rows(streams.stream_exemplars(spark, sample_dir, store.folder.path)) == expected
 
 
-def test_cluster_stream_ends_like_the_batch_job(spark, odd_dir, store, feature_deliveries, run_with_mishaps):
+def test_cluster_stream_ends_like_the_batch_job(
+    spark, odd_dir, store, feature_deliveries, run_with_mishaps
+):
     job = run_with_mishaps(lambda: ClusterStream(store), feature_deliveries, "model")
     summaries, members = IncrementalClusterer().fit(read_vectors(spark, odd_dir))
     assert rows(job.members()) == rows(members)
@@ -119,7 +125,9 @@ def test_drift_stream_survives_mishaps(odd_dir, store, feature_deliveries, run_w
     assert job.outliers().count() == sum(row[3] for row in expected)
 
 
-def test_exemplar_stream_survives_mishaps(spark, odd_dir, store, feature_deliveries, run_with_mishaps):
+def test_exemplar_stream_survives_mishaps(
+    spark, odd_dir, store, feature_deliveries, run_with_mishaps
+):
     job = run_with_mishaps(lambda: ExemplarStream(store), feature_deliveries, "model")
     held = rows(job.exemplars().holdings(spark).drop("distance"))
     assert held == expected_exemplars(brute.Tracks.read(odd_dir))
@@ -142,4 +150,6 @@ def test_each_request_is_answered_once_despite_mishaps(spark, odd_dir, store, ru
 def test_daily_errors_survive_mishaps(spark, odd_dir, store, run_with_mishaps):
     model, lines = fit_full_model(spark, odd_dir), read_table(spark, odd_dir, "rating_lines")
     job = run_with_mishaps(lambda: ErrorMonitorStream(store, model), halves(lines), "daily_errors")
-    assert_same_table(job.daily_errors().toArrow(), run_sql(streams_sql.STREAM_ERROR_MONITOR, odd_dir))
+    assert_same_table(
+        job.daily_errors().toArrow(), run_sql(streams_sql.STREAM_ERROR_MONITOR, odd_dir)
+    )
