@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 # Bound on the rounding error of a squared distance, relative to the points' squared norms.
 ROUNDING = 1e-13
-# Most distances held in memory at once.
-BLOCK_CELLS = 2**20
+# Vectors that are worked on at once: few enough for the intermediate arrays to stay in cache.
+BLOCK_ROWS = 512
 # The cluster id of a vector that a rule places nowhere.
 UNPLACED = -1
 
@@ -23,6 +24,15 @@ UNPLACED = -1
 Rule = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
+class DistanceBlock(NamedTuple):
+    """Some vectors' squared distances from a matrix product, which is fast but not exact."""
+
+    vectors: np.ndarray
+    squared: np.ndarray
+    # Per vector, the size below which a squared distance cannot be told from 0.
+    noise: np.ndarray
+
+
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column without nulls as an array; a column of equally long lists as a matrix."""
     if isinstance(column, pa.ChunkedArray):
@@ -47,51 +57,54 @@ def groups(labels: np.ndarray) -> list[np.ndarray]:
     return np.split(order, np.flatnonzero(np.diff(labels[order])) + 1) if len(labels) else []
 
 
+def sort_order(*keys: np.ndarray) -> np.ndarray:
+    """The indices that sort by the first key, among equals by the second, and so on."""
+    return np.lexsort(keys[::-1])
+
+
 def row_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Distances between matching rows, exactly 0 where they are equal."""
+    """Distances between matching rows, or to one point; exactly 0 where they are equal."""
     difference = a - b
     return np.sqrt(np.einsum("ij,ij->i", difference, difference))
 
 
-def squared_distances(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Squared distances from the rows of ``a`` to all of ``b``, a block of rows at a time.
-
-    They come from a matrix product, which is fast but not exact, so each block comes with a
-    column that bounds the error in each of its rows.
-    """
+def squared_distances(a: np.ndarray, b: np.ndarray) -> Iterator[DistanceBlock]:
+    """Squared distances from the rows of ``a`` to all of ``b``, a block of rows at a time."""
     origin = b.mean(axis=0)
     b = b - origin
-    b_norms = np.einsum("ij,ij->i", b, b)
-    step = max(1, BLOCK_CELLS // max(b.shape))
-    for start in range(0, len(a), step):
-        block = a[start : start + step] - origin
-        norms = np.einsum("ij,ij->i", block, block)[:, None]
-        squared = (-2 * block) @ b.T
-        squared += b_norms
-        squared += norms
-        yield squared, ROUNDING * (norms + np.abs(squared.min(axis=1, keepdims=True)))
+    # With two more columns each, one product gives |a|^2 - 2ab + |b|^2.
+    right = np.column_stack([-2 * b, np.ones(len(b)), np.einsum("ij,ij->i", b, b)]).T
+    for block in _blocks(a):
+        centred = block - origin
+        norms = np.einsum("ij,ij->i", centred, centred)
+        left = np.column_stack([centred, norms, np.ones(len(block))])
+        yield DistanceBlock(block, left @ right, ROUNDING * norms[:, None])
 
 
 def nearest_rows(a: np.ndarray, b: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each row of ``a``, its ``count`` nearest rows of ``b`` in order, and their distances."""
-    count = min(count, len(b))
-    rows = np.concatenate(
-        [np.argpartition(block, count - 1)[:, :count] for block, _ in squared_distances(a, b)]
-    )
-    distances = np.column_stack([row_distances(a, b[column]) for column in rows.T])
-    order = np.lexsort((rows, distances))
-    return np.take_along_axis(rows, order, 1), np.take_along_axis(distances, order, 1)
+    count, found = min(count, len(b)), []
+    for block in squared_distances(a, b):
+        rows = np.argpartition(block.squared, count - 1)[:, :count]
+        distances = np.column_stack([row_distances(block.vectors, b[column]) for column in rows.T])
+        order = sort_order(distances, rows)
+        found.append([np.take_along_axis(values, order, 1) for values in (rows, distances)])
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def weighted_distance_sums(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The matrix of distances from ``a`` to ``b``, times ``weights``, without holding it whole."""
     sums = []
-    for squared, error in squared_distances(a, b):
-        squared[squared <= error] = 0
+    for _, squared, noise in squared_distances(a, b):
+        squared[squared <= noise] = 0
         sums.append(np.sqrt(squared, out=squared) @ weights)
     return np.concatenate(sums)
 
 
+def _blocks(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[start : start + BLOCK_ROWS] for start in range(0, len(rows), BLOCK_ROWS))
+
+
 @dataclass(frozen=True)
 class Centres:
     """One point for each of some cluster ids, which ascend."""
@@ -120,7 +133,10 @@ class Centres:
 
     def distances(self, vectors: np.ndarray) -> np.ndarray:
         """Exact distances, with a row for each vector and a column for each centre."""
-        return np.column_stack([row_distances(vectors, point) for point in self.points])
+        blocks = [
+            [row_distances(block, point) for point in self.points] for block in _blocks(vectors)
+        ]
+        return np.concatenate(blocks, axis=1).T
 
     def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rule that places each vector at its nearest centre; a tie goes to the lowest id.
@@ -128,15 +144,14 @@ class Centres:
         Calls too close for the matrix product are settled by exact distances, so the outcome
         does not depend on how rows fall into batches.
         """
-        choices, close_calls = [], []
-        for squared, error in squared_distances(vectors, self.points):
-            choices.append(squared.argmin(axis=1))
-            contenders = squared <= squared.min(axis=1, keepdims=True) + 8 * error
-            close_calls.append(contenders.sum(axis=1) != 1)
-        best, is_close = np.concatenate(choices), np.concatenate(close_calls)
-        if is_close.any():
-            best[is_close] = self.distances(vectors[is_close]).argmin(axis=1)
-        return self.ids[best], row_distances(vectors, self.points[best])
+        found = []
+        for block, squared, noise in squared_distances(vectors, self.points):
+            best, least = squared.argmin(axis=1), squared.min(axis=1, keepdims=True)
+            is_close = (squared <= least + 8 * (noise + ROUNDING * np.abs(least))).sum(axis=1) != 1
+            if is_close.any():
+                best[is_close] = self.distances(block[is_close]).argmin(axis=1)
+            found.append((self.ids[best], row_distances(block, self.points[best])))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def within(self, threshold: float) -> Rule:
         """Like :meth:`nearest`, but vectors beyond ``threshold`` are :data:`UNPLACED`."""

@@ -45,4 +45,4 @@ def epoch_day(seconds: Column) -> Column:
 
 def epoch_month(seconds: Column) -> Column:
     """UTC month of epoch seconds as ``YYYY-MM``, whatever the session's time zone."""
-    return F.date_format(F.date_from_unix_date(epoch_day(seconds).cast("int")), "yyyy-MM")
+    return F.date_format(F.date_from_unix_date(epoch_day(seconds).try_cast("int")), "yyyy-MM")

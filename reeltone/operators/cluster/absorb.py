@@ -30,7 +30,7 @@ class StoredClusters:
         )
 
     def exists(self) -> bool:
-        return self._summaries.latest() is not None
+        return self._summaries.exists()
 
     def members(self) -> DataFrame:
         return self._members.read_all(self._summaries.versions())

@@ -60,10 +60,9 @@ def _merit(criterion: str) -> Column:
     """Greatest on a row of the best cut, and null on rows that cannot speak for theirs."""
     k = F.col("k")
     if criterion == "last_cluster":
-        is_sparse = (F.col("density") < F.col("mean_density")) | (
-            F.isnotnull("density") & (F.min("radius").over(Window.partitionBy(k)) == 0)
-        )
-        return F.when((F.col("cluster_id") == k - 1) & is_sparse, k)
+        has_a_point_cluster = F.min("radius").over(Window.partitionBy(k)) == 0
+        mean = F.when(has_a_point_cluster, np.inf).otherwise(F.col("mean_density"))
+        return F.when((F.col("cluster_id") == k - 1) & (F.col("density") < mean), k)
     return F.when(F.isnotnull(criterion), F.struct(F.col(criterion), -k))
 
 

@@ -79,7 +79,6 @@ def distinctive_features(members: DataFrame, feature_names: DataFrame, size: int
         scores.ravel(),
     )
     top = top_per_group(cells, ["cluster_id"], [rank_value(F.abs("z")).desc(), "dim"], size)
-    names = feature_names.select(
-        "dim", F.concat_ws("_", "feature", "statistic", "band").alias("name")
-    )
-    return top.join(names, "dim", "left").select("cluster_id", "rank", "dim", "name", "z")
+    name = F.concat_ws("_", "feature", "statistic", "band").alias("name")
+    named = top.join(feature_names.select("dim", name), "dim", "left")
+    return named.select("cluster_id", "rank", "dim", "name", "z")

@@ -96,7 +96,7 @@ def _farthest_from(members: DataFrame, origins: Centres, lowest_id: bool) -> _Re
 
 def _farthest_in_tile(outer: pa.Table, shell: pa.Table) -> pa.Table:
     a, b = to_numpy(outer["features"]), to_numpy(shell["features"])
-    partners = np.concatenate([block.argmax(axis=1) for block, _ in squared_distances(a, b)])
+    partners = np.concatenate([block.squared.argmax(axis=1) for block in squared_distances(a, b)])
     distances = row_distances(a, b[partners])
     best = [distances.argmax()]
     return pa.table(

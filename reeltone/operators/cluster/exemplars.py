@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltone.functions.geometry import Centres, groups, row_distances
+from reeltone.functions.geometry import Centres, groups, row_distances, sort_order
 from reeltone.functions.numeric import zero_if_tiny
 from reeltone.operators.cluster.assignment import CLUSTERS
 from reeltone.operators.cluster.model_table import ModelTable
@@ -92,7 +92,7 @@ class Exemplars(ModelTable):
 
     def _measured(self) -> Exemplars:
         """In order of cluster and track, with distances from the exemplars' own mean."""
-        ordered = self.take(np.lexsort((self.track_id, self.cluster_id)))
+        ordered = self.take(sort_order(self.cluster_id, self.track_id))
         own_centres = self.centres().of(ordered.cluster_id)
         return replace(ordered, distance=row_distances(ordered.features, own_centres))
 
@@ -101,8 +101,7 @@ class Exemplars(ModelTable):
         nearness = self.distance.round(DISTANCE_DECIMALS)
         kept = []
         for rows in groups(self.cluster_id):
-            latest = rows[np.lexsort((self.track_id[rows], self.batch_no[rows], rows >= n_old))[-1]]
-            kept.extend(
-                rows[np.lexsort((self.track_id[rows], nearness[rows], rows != latest))[:size]]
-            )
+            track_ids = self.track_id[rows]
+            latest = rows[sort_order(rows >= n_old, self.batch_no[rows], track_ids)[-1]]
+            kept.extend(rows[sort_order(rows != latest, nearness[rows], track_ids)[:size]])
         return self.take(np.array(kept, dtype=int))

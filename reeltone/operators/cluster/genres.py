@@ -33,9 +33,8 @@ def genre_counts(labelled: DataFrame) -> DataFrame:
 
 def with_lift(counts: DataFrame) -> DataFrame:
     """Add ``lift``: the genre's share of the cluster over its share of the whole collection."""
-    return counts.withColumn(
-        "lift", (F.col("n") / _n_per("cluster_id")) / (_n_per("genre") / _n_per())
-    )
+    overall_share = _n_per("genre") / _n_per()
+    return counts.withColumn("lift", F.col("n") / _n_per("cluster_id") / overall_share)
 
 
 def with_slice(counts: DataFrame, min_share: Fraction = MIN_SLICE) -> DataFrame:
@@ -45,9 +44,8 @@ def with_slice(counts: DataFrame, min_share: Fraction = MIN_SLICE) -> DataFrame:
     """
     is_large = F.col("n") * min_share.denominator >= _n_per("cluster_id") * min_share.numerator
     sliced = counts.withColumn("slice", F.when(is_large, F.col("genre")).otherwise(OTHERS))
-    return sliced.withColumn(
-        "slice_pct", 100 * _n_per("cluster_id", "slice") / _n_per("cluster_id")
-    )
+    in_slice = _n_per("cluster_id", "slice")
+    return sliced.withColumn("slice_pct", 100 * in_slice / _n_per("cluster_id"))
 
 
 def slices(sliced: DataFrame) -> DataFrame:

@@ -38,10 +38,8 @@ class ClusterState:
 
     def adding(self, members: Summaries) -> ClusterState:
         """The state with more members, of existing clusters or of new ones."""
-        ids = members.cluster_id.tolist()
-        return ClusterState(
-            self.summaries + members, self.lineage | dict(zip(ids, ids, strict=True))
-        )
+        given = {cluster_id: cluster_id for cluster_id in members.cluster_id.tolist()}
+        return ClusterState(self.summaries + members, self.lineage | given)
 
     def merged(self, new_ids: np.ndarray) -> ClusterState:
         """The state with each cluster, in order, made part of the one named in ``new_ids``."""

@@ -39,9 +39,8 @@ class Clustering(NamedTuple):
     def gain(self) -> float:
         """How much squared error is saved by moving the centres to those means."""
         means = self.summaries.means()
-        return float(
-            self.summaries.n @ row_distances(means.points, self.centres.of(means.ids)) ** 2
-        )
+        moves = row_distances(means.points, self.centres.of(means.ids))
+        return float(self.summaries.n @ moves**2)
 
     def rule(self) -> Rule:
         """Places each vector in its cluster, at its distance from that cluster's mean."""

@@ -78,16 +78,14 @@ def _search(seekers: DataFrame, targets: DataFrame, keep: int, probes: int) -> D
     if found.where(is_short).isEmpty():
         return found
     retrying = seekers.join(found.where(is_short).hint("merge"), "track_id", "left_semi")
-    return found.where(~is_short).unionByName(
-        _search_cells(retrying, F.col("cells"), residents, keep)
-    )
+    found_further = _search_cells(retrying, F.col("cells"), residents, keep)
+    return found.where(~is_short).unionByName(found_further)
 
 
 def _search_cells(seekers: DataFrame, cells: Column, residents: DataFrame, keep: int) -> DataFrame:
     def search_tile(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-        rows, distances = nearest_rows(
-            to_numpy(visitors["features"]), to_numpy(hosts["features"]), keep
-        )
+        vectors = (to_numpy(side["features"]) for side in (visitors, hosts))
+        rows, distances = nearest_rows(*vectors, keep)
         return pa.table(
             {
                 "track_id": visitors["track_id"],

@@ -83,10 +83,8 @@ def draw_distinct(vectors: DataFrame, size: int, far_from: Centres | None = None
     def start(content: np.ndarray, features: np.ndarray) -> _Candidates:
         uniform = content / 2.0**64 + 0.5
         weight = np.ones(len(content)) if far_from is None else far_from.nearest(features)[1] ** 2
-        eligible = weight > 0
-        return _Candidates(
-            content[eligible], uniform[eligible] / weight[eligible], features[eligible]
-        )
+        rows = np.flatnonzero(weight)
+        return _Candidates(content[rows], uniform[rows] / weight[rows], features[rows])
 
     def keep_first(candidates: _Candidates) -> _Candidates:
         _, distinct = np.unique(candidates.content, return_index=True)

@@ -127,9 +127,8 @@ def estimated_silhouettes(members: DataFrame) -> DataFrame:
         landmarks, ids, sizes = Landmarks.draw(kept, spread), spread.cluster_id, spread.n
 
     def score(cluster_id: np.ndarray, features: np.ndarray) -> np.ndarray:
-        return silhouettes(
-            landmarks.distance_sums(features), np.searchsorted(ids, cluster_id), sizes
-        )
+        own = np.searchsorted(ids, cluster_id)
+        return silhouettes(landmarks.distance_sums(features), own, sizes)
 
     return (
         members.withColumn("score", batchwise(score, "double", "cluster_id", "features"))

@@ -76,9 +76,8 @@ class ThreeSetClusterer:
         settled = state.resolve(reduce(DataFrame.unionByName, members).withColumn("route", route))
         nearest = state.summaries.means().nearest
         leftovers = assign(retained, nearest).withColumn("route", F.lit("retained"))
-        everyone = settled.unionByName(leftovers).select(
-            "track_id", "batch_no", "cluster_id", "route"
-        )
+        columns = ("track_id", "batch_no", "cluster_id", "route")
+        everyone = settled.unionByName(leftovers).select(*columns)
         return state.summaries + summarize(retained, nearest), everyone
 
     def _absorb(self, state: ClusterState, pool: DataFrame) -> tuple[ClusterState, Rule]:

@@ -137,8 +137,11 @@ class Histories:
         tiles = copies.repartition(self._partitions(), *tile).join(
             mirrored.repartition(self._partitions(), *tile).hint("merge"), tile
         )
-        n_lower = F.size(F.filter("other_rated.movie_id", lambda movie: movie < F.col("movie_a")))
-        return within_blocks.unionByName(self._cut_stripes(tiles, "other_rated", n_lower))
+        # A movie's place among both blocks, less its place in its own, counts the lower others.
+        both = F.sort_array(F.concat("rated.movie_id", "other_rated.movie_id"))
+        n_lower = F.array_position("both", F.col("movie_a")).cast("int") - 1 - F.col("place")
+        across_blocks = self._cut_stripes(tiles.withColumn("both", both), "other_rated", n_lower)
+        return within_blocks.unionByName(across_blocks)
 
     def _cut_stripes(self, blocks: DataFrame, partners: str, n_lower: Column) -> DataFrame:
         """A stripe for each movie in ``rated``: the ``partners`` after the first ``n_lower``."""

@@ -36,12 +36,14 @@ class NeighborModel:
         pairs = similarity.positive(similarity.from_moments(similarity.pair_moments(histories)))
         return cls(histories, Lookup.computed(pairs, *MOVIE_PAIR))
 
+    @staticmethod
+    def is_saved_in(store: Store) -> bool:
+        return store.table("model_pairs").exists()
+
     @classmethod
-    def load(cls, store: Store) -> NeighborModel | None:
-        """The model last saved in ``store``, or None if there is none."""
+    def load(cls, store: Store) -> NeighborModel:
+        """The model last saved in ``store``."""
         version = store.table("model_pairs").latest()
-        if version is None:
-            return None
         return cls(
             Histories.stored(store.table("model_histories").read(version)),
             Lookup.stored(store.table("model_pairs").read(version), *MOVIE_PAIR),

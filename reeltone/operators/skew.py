@@ -17,6 +17,8 @@ from reeltone.sources.scratch import materialize, materialize_with, small_frame
 MAX_HOT_KEYS = 10_000
 # Rows that a key on the edge of being oversized leaves in the sample that looks for such keys.
 SAMPLED_ROWS_AT_LIMIT = 100
+# Largest share of a table that one task joins by hashing; beyond it, both sides are sorted.
+HASH_TABLE_BYTES = 64 * 2**20
 WORD_BYTES = 8
 ROW_OVERHEAD_BYTES = 16
 
@@ -86,7 +88,7 @@ class Lookup:
         return self.n_bytes == 0
 
     def is_small(self) -> bool:
-        return self.n_bytes <= settings.BROADCAST_BYTES.get(self.table.sparkSession)
+        return self.n_bytes <= settings.broadcast_bytes(self.table.sparkSession)
 
     def filter(self, facts: DataFrame) -> DataFrame:
         """The ``facts`` whose key is in the table, as cheap to read again as they were before."""
@@ -109,10 +111,8 @@ class Lookup:
         if self.is_small():
             return facts.join(F.broadcast(self.table), keys, how)
 
-        bytes_per_task = self.n_bytes / settings.shuffle_partitions(spark)
-        strategy = (
-            "merge" if bytes_per_task > settings.BROADCAST_BYTES.get(spark) else "shuffle_hash"
-        )
+        fits_in_memory = self.n_bytes <= HASH_TABLE_BYTES * settings.shuffle_partitions(spark)
+        strategy = "shuffle_hash" if fits_in_memory else "merge"
         hot = hot_keys(facts, keys)
         if hot is None:
             return facts.join(self.table.hint(strategy), keys, how)

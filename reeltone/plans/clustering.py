@@ -41,7 +41,7 @@ def seed_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every track against every starting centre, to review the borderline ones."""
+    """Measure every track against every starting centre, to find the borderline ones."""
     vectors = read_vectors(spark, data_dir)
     return assignment.distances_to_all(vectors, draw_seeds(vectors, CLUSTERS).centres())
 
@@ -130,10 +130,8 @@ def three_set_clusters(spark: SparkSession, data_dir: str, out_dir: str | None =
     Gives each track's ``cluster_id`` and the ``route`` by which it got there. Writes
     ``cluster_summaries`` (without the uninformative positions) and ``cluster_members``.
     """
-    store = Store(spark, out_dir)
-    summaries, members = ThreeSetClusterer().fit(
-        features.drop_positions(read_vectors(spark, data_dir))
-    )
+    store, vectors = Store(spark, out_dir), read_vectors(spark, data_dir)
+    summaries, members = ThreeSetClusterer().fit(features.drop_positions(vectors))
     store.save("cluster_summaries", summaries.to_frame(spark))
     return store.save("cluster_members", members)
 

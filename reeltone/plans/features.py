@@ -35,9 +35,8 @@ def feature_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Writes ``chunked_vectors``: the clean rows with their ``chunk_no``.
     """
     numbered = features.number_chunks(read_table(spark, data_dir, "track_features"))
-    chunked = read_vectors(spark, data_dir).join(
-        numbered.select("track_id", "chunk_no"), "track_id"
-    )
+    chunk_numbers = numbered.select("track_id", "chunk_no")
+    chunked = read_vectors(spark, data_dir).join(chunk_numbers, "track_id")
     Store(spark, out_dir).save("chunked_vectors", chunked)
     return features.describe_chunks(numbered)
 

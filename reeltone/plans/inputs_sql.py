@@ -14,7 +14,7 @@ def latest(log: str) -> str:
 
 
 def correlations(ratings: str) -> str:
-    """Support and similarity of the modelled movies in ``ratings``, each pair both ways round."""
+    """Support and similarity of the modelled movies in ``ratings``, each pair in both orders."""
     return f"""
     SELECT movie_a, movie_b, n_common,
            CASE WHEN variances > 0 THEN covariance / sqrt(variances) END AS similarity

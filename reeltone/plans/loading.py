@@ -20,9 +20,8 @@ def ratings_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes ``delivered_ratings`` and, with their text and reason, ``rejected_rating_lines``.
     """
     store = Store(spark, out_dir)
-    checked = materialize(
-        rating_csv.check_rating_lines(read_table(spark, data_dir, "rating_lines"))
-    )
+    lines = read_table(spark, data_dir, "rating_lines")
+    checked = materialize(rating_csv.check_rating_lines(lines))
     loaded = rating_csv.split_by_status(checked)
     store.save("delivered_ratings", loaded.rows)
     store.save("rejected_rating_lines", loaded.rejected)
@@ -36,7 +35,7 @@ def catalog_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     store = Store(spark, out_dir)
     catalog = store.table("catalog")
-    stored = read_movies(spark, data_dir) if catalog.latest() is None else catalog.read()
+    stored = catalog.read() if catalog.exists() else read_movies(spark, data_dir)
     loaded = catalog_csv.load_catalog_lines(read_table(spark, data_dir, "movie_lines"))
     store.save("rejected_movie_lines", loaded.rejected)
     return _publish(upsert(stored, loaded.rows, ["movie_id"]), catalog, SCHEMAS["movies"])
@@ -80,7 +79,7 @@ def ratings_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Writes ``current_ratings``: first the stored ratings, then the merged ones as a new version.
     """
     table = Store(spark, out_dir).table("current_ratings")
-    stored = table.write(read_ratings(spark, data_dir)) if table.latest() is None else table.read()
+    stored = table.read() if table.exists() else table.write(read_ratings(spark, data_dir))
     delivered = rating_csv.extract_ratings(read_table(spark, data_dir, "rating_lines"))
     return _publish(merge_ratings(stored, delivered), table, SCHEMAS["ratings"])
 
@@ -88,6 +87,6 @@ def ratings_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def _publish(merged: DataFrame, table: Table, schema: str) -> DataFrame:
     """Make the result of an upsert the table's latest version, unless it is that already."""
     merged = materialize(merged)
-    if table.latest() is None or not merged.where(F.col("change") != "unchanged").isEmpty():
+    if not table.exists() or not merged.where(F.col("change") != "unchanged").isEmpty():
         table.write(conform(merged, schema))
     return merged

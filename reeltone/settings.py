@@ -7,11 +7,14 @@ between equivalent plans and never change which rows are processed.
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 MAX_TASKS_PER_CORE = 32
+# About how much larger rows are in memory than in the files by which Spark judges their size.
+IN_MEMORY_EXPANSION = 6
 
 
 @dataclass(frozen=True)
@@ -25,8 +28,6 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Largest measured size at which a lookup table is broadcast.
-BROADCAST_BYTES = Setting("spark.reeltone.broadcastBytes", 64 * 2**20)
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.reeltone.hotKeyRows", 100_000)
 # Rows on each side of a tile, where the rows of a group are compared with each other.
@@ -47,6 +48,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """Largest measured size in memory at which a table is broadcast; negative if none ever is."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", threshold).groups()
+    return IN_MEMORY_EXPANSION * int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def partitions_for(spark: SparkSession, rows: float) -> int:
     """Partitions for a stage that will produce ``rows`` rows.
 

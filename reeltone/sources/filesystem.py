@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -30,12 +32,12 @@ class Folder:
         if not self._system.mkdirs(self._path):
             raise OSError(f"could not create {self.path}")
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.create()
-        self._system.deleteOnExit(self._path)
+    def new_temporary(self, prefix: str) -> Folder:
+        """Create a subfolder with an unused name, to be removed when the application ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder.create()
+        self._system.deleteOnExit(folder._path)
+        return folder
 
     def publish_as(self, target: Folder) -> None:
         """Rename to ``target``, so that its readers see all of the files or none."""

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,7 +32,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder on shared storage that lasts until the application ends."""
-    return _temporary_folder(spark, checkpoint_folder(spark))
+    return Folder(spark, checkpoint_folder(spark)).new_temporary("reeltone")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -81,10 +79,4 @@ def small_frame(spark: SparkSession, schema: StructType | str, *columns: Sequenc
 def _local_folder(spark: SparkSession) -> str:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return _temporary_folder(spark, Path(tempfile.gettempdir()).as_uri()).path
-
-
-def _temporary_folder(spark: SparkSession, parent: str) -> Folder:
-    folder = Folder(spark, f"{parent}/reeltone-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder
+    return Folder(spark, f"file://{tempfile.gettempdir()}").new_temporary("reeltone").path

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltone.sources.filesystem import Folder
-from reeltone.sources.scratch import scratch_folder
+from reeltone.sources.scratch import scratch_folder, small_frame
 from reeltone.sources.tables import conform
 
 _VERSION_PREFIX = "version="
@@ -37,6 +37,9 @@ class Table:
         numbers = self.folder.numbers(_VERSION_PREFIX)
         return [number for number in numbers if before is None or number < before]
 
+    def exists(self) -> bool:
+        return bool(self.versions())
+
     def latest(self) -> int | None:
         """The highest finished version, or None for a table that was never written."""
         return max(self.versions(), default=None)
@@ -64,8 +67,10 @@ class Table:
     def read_all(self, versions: list[int] | None = None) -> DataFrame:
         """The rows of the given versions together, by default of all."""
         versions = self.versions() if versions is None else versions
-        if not versions and not self.schema:
-            raise FileNotFoundError(f"no finished version in {self.folder.path}")
+        if not versions:
+            if not self.schema:
+                raise FileNotFoundError(f"no finished version in {self.folder.path}")
+            return small_frame(self.folder.spark, self.schema)
         paths = [self._version_folder(number).path for number in versions]
         return self.folder.spark.read.load(paths, self.file_format, self.schema)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -63,7 +62,7 @@ class StreamJob(ABC):
         """
         if delivery is None:
             delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(BACKFILL_DELIVERIES))
-        staged = self.inbox / f"_staged-{uuid.uuid4().hex}"
+        staged = self.inbox.new_temporary("_staged") / "deliveries"
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged.path)
         query = self.start()
         try:

@@ -66,7 +66,6 @@ def store(spark, tmp_path):
 def tight_limits(spark):
     """Limits under which small tables take the routes meant for very large ones."""
     limits = {
-        settings.BROADCAST_BYTES.key: 0,
         settings.HOT_KEY_ROWS.key: 25,
         settings.TILE_ROWS.key: 16,
         settings.FAN_IN.key: 3,

@@ -8,11 +8,13 @@ from reeltone.functions.ratings import MOMENTS, pearson
 from reeltone.operators.recommend import similarity
 from reeltone.operators.recommend.factors import FactorModel
 from reeltone.operators.recommend.neighbors import NeighborModel
-from reeltone.operators.recommend.ratings import random_split
+from reeltone.operators.recommend.ratings import current_ratings, random_split
+from reeltone.operators.recommend.refresh import SimilarityTable
 from reeltone.plans import prediction, ratings_sql, similarity_sql
 from reeltone.plans import similarity as similarity_plans
 from reeltone.plans.inputs import read_ratings
 from reeltone.sources.report import append_report
+from reeltone.sources.tables import read_table
 from tests import odd_tables
 from tests.support import assert_same_table, rows, run_sql
 
@@ -66,9 +68,9 @@ def test_known_predictions(spark, train, movies, fit_on_all, lower_ids_only, exp
 
 
 def test_saved_model_predicts_the_same(spark, odd_dir, store, tight_limits):
-    assert NeighborModel.load(store) is None
+    assert not NeighborModel.is_saved_in(store)
     split = random_split(read_ratings(spark, odd_dir))
-    model = NeighborModel.fit(split.train, spark.read.parquet(f"{odd_dir}/movies.parquet"))
+    model = NeighborModel.fit(split.train, read_table(spark, odd_dir, "movies"))
     model.save(store)
     reloaded = NeighborModel.load(store).predict(split.held_out)
     assert_same_table(reloaded.toArrow(), model.predict(split.held_out).toArrow())
@@ -126,7 +128,17 @@ def test_refreshing_twice_writes_nothing_more(spark, odd_dir, store):
     first = similarity_plans.similarity_refresh(spark, odd_dir, store.folder.path).toArrow()
     second = similarity_plans.similarity_refresh(spark, odd_dir, store.folder.path).toArrow()
     assert_same_table(second, first)
-    assert store.table("similarity_moments").versions() == [0, 1]
+    assert store.table("updated_moments").versions() == [1]
+
+
+def test_successive_refreshes_equal_a_rebuild(spark, odd_dir, store):
+    log = read_table(spark, odd_dir, "ratings")
+    parts = [log.where(F.pmod(F.xxhash64(*log.columns), F.lit(3)) == part) for part in range(3)]
+    table = SimilarityTable(store, read_table(spark, odd_dir, "movies"))
+    table.build(current_ratings(parts[0]))
+    table.refresh(parts[1])
+    table.refresh(parts[2])
+    assert_same_table(table.pairs().toArrow(), run_sql(similarity_sql.MOVIE_SIMILARITY, odd_dir))
 
 
 def test_model_size_is_estimated_within_five_percent(spark, data_dir):

@@ -50,9 +50,10 @@ def run_with_mishaps(monkeypatch):
 
 @pytest.fixture
 def feature_deliveries(spark, odd_dir):
-    """The second of these holds several batches."""
+    """The second of these holds several batches, one of them twice."""
     table = read_table(spark, odd_dir, "track_features")
-    return [table.where("batch_no = 0"), table.where("batch_no > 0").repartition(3)]
+    later = table.where("batch_no > 0").union(table.where("batch_no = 5"))
+    return [table.where("batch_no = 0"), later.repartition(3)]
 
 
 def halves(table):
@@ -133,6 +134,16 @@ def test_exemplar_stream_survives_mishaps(
     assert held == expected_exemplars(brute.Tracks.read(odd_dir))
 
 
+def test_other_tracks_under_a_finished_batch_number_are_set_aside(store, feature_deliveries):
+    job, first = ExemplarStream(store), feature_deliveries[0]
+    late = first.where("track_id = -50").withColumn("track_id", F.lit(77_777).cast("bigint"))
+    for number, delivery in enumerate([first, first, late]):
+        delivery.write.parquet(f"{job.inbox.path}/delivery-{number}")
+        job.catch_up()
+    assert job.models.versions() == [0]
+    assert rows(job.disputed_rows.read_all(), "track_id") == [(77_777,)]
+
+
 def test_movie_means_survive_mishaps(spark, odd_dir, store, run_with_mishaps):
     deliveries = halves(read_table(spark, odd_dir, "ratings"))
     job = run_with_mishaps(lambda: MovieMeansStream(store), deliveries, "movie_totals")
