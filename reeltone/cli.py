@@ -55,7 +55,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, out_dir: str) -> Da
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    run = options.pop("run")
+    run, spark_ui = options.pop("run"), options.pop("spark_ui")
     if run is None:
         for name, query in queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
@@ -63,15 +63,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reeltone").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("reeltone").getOrCreate()
+    session = SparkSession.builder.appName("reeltone").config("spark.ui.enabled", spark_ui)
     try:
-        run(spark, **options).show()
+        run(session.getOrCreate(), **options).show()
     except TooFewVectors as error:
         raise SystemExit(f"reeltone: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reeltone", description=__doc__)
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web interface")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable | None, summary: str, *paths: str):

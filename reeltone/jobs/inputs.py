@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reeltone.operators.ordering import with_position
 from reeltone.sources import catalog_csv, feature_csv, rating_csv, track_csv
-from reeltone.sources.files import Loaded, join_quoted_lines, read_lines
+from reeltone.sources.files import Loaded, join_quoted_lines, read_lines, read_text
 from reeltone.sources.scratch import materialize
 from reeltone.sources.store import Store
 from reeltone.sources.tables import SCHEMAS
@@ -28,7 +28,7 @@ def read_catalog(store: Store, path: str) -> DataFrame:
 
 def read_ratings(store: Store, path: str) -> DataFrame:
     """The log of valid ratings in ratings CSV files."""
-    checked = rating_csv.check_rating_lines(read_lines(store.spark, path))
+    checked = rating_csv.check_rating_lines(read_text(store.spark, path))
     return _quarantine(rating_csv.split_by_status(checked), store, "rejected_rating_lines")
 
 

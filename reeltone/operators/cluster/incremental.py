@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone.functions.geometry import UNPLACED, Centres, Rule
-from reeltone.operators.cluster.assignment import CLUSTERS, OUTLIER_DISTANCE, assign, relabel
+from reeltone.operators.cluster.assignment import (
+    CLUSTERS,
+    OUTLIER_DISTANCE,
+    assign,
+    relabel,
+    with_distance_to_own,
+)
 from reeltone.operators.cluster.features import batch_numbers
 from reeltone.operators.cluster.kmeans import kmeans
 from reeltone.operators.cluster.merging import merge_down, without_gaps
@@ -21,6 +27,8 @@ from reeltone.sources.scratch import cached, materialize, small_frame
 
 logger = logging.getLogger(__name__)
 
+MEMBERSHIP = ("track_id", "batch_no", "cluster_id")
+
 
 @dataclass(frozen=True)
 class ClusterState:
@@ -82,26 +90,35 @@ class IncrementalClusterer:
     threshold: float = OUTLIER_DISTANCE
     iterations: int = 3
 
-    def fit(self, vectors: DataFrame) -> tuple[Summaries, DataFrame]:
+    def fit(self, vectors: DataFrame, measure: bool = False) -> tuple[Summaries, DataFrame]:
         """The final summaries, and ``track_id``, ``batch_no`` and ``cluster_id`` of every vector.
 
         Batches are read one by one through a filter on ``batch_no``, so a large table should be
         partitioned or sorted by that column.
+
+        With ``measure``, members also get their ``distance`` to the final mean. That takes a
+        second reading, in which each batch is placed again by its own rule; no vector is shuffled.
         """
         seeds = draw_seeds(vectors, self.k).centres()
-        state, members = ClusterState(), []
+        state, placed = ClusterState(), []
         for batch_no in batch_numbers(vectors):
             with cached(vectors.where(F.col("batch_no") == batch_no)) as batch:
-                state, placed = self.absorb(state, batch, seeds)
-                members.append(materialize(placed))
+                state, rule = self.absorb(state, batch, seeds)
+                members = assign(batch, rule)
+                placed.append(members if measure else materialize(members.select(*MEMBERSHIP)))
             logger.info("cluster sizes after batch %d: %s", batch_no, state.summaries.n.tolist())
+
         state = state.finished()
-        return state.summaries, state.resolve(reduce(DataFrame.unionByName, members))
+        members = state.resolve(reduce(DataFrame.unionByName, placed))
+        if measure:
+            measured = with_distance_to_own(members, state.summaries.means())
+            members = measured.select(*MEMBERSHIP, "distance")
+        return state.summaries, members
 
     def absorb(
         self, state: ClusterState, batch: DataFrame, seeds: Centres | None
-    ) -> tuple[ClusterState, DataFrame]:
-        """The state after one more batch, and the batch's membership rows.
+    ) -> tuple[ClusterState, Rule]:
+        """The state after one more batch, and the rule that gives that batch's memberships.
 
         ``seeds`` are the centres for a state without clusters; they carry no weight.
         """
@@ -117,8 +134,7 @@ class IncrementalClusterer:
                 fresh = kmeans(outliers, self.k).numbered_from(grown.next_id())
             grown = grown.adding(fresh.summaries)
             rule = otherwise(rule, fresh.centres.nearest)
-        members = assign(batch, rule).select("track_id", "batch_no", "cluster_id")
-        return grown.merged(merge_down(grown.summaries, self.k)), members
+        return grown.merged(merge_down(grown.summaries, self.k)), rule
 
 
 def unplaced(vectors: DataFrame, rule: Rule) -> DataFrame:

@@ -6,7 +6,7 @@ data ten times as often.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -20,10 +20,12 @@ from reeltone.operators.cluster.seeding import draw_distinct
 from reeltone.operators.cluster.summaries import Summaries, summarize
 
 CANDIDATES_PER_CENTRE = 32
-SETTLING_STEPS = 3
+SETTLING_STEPS = 10
 MAX_PASSES = 50
 # A start is finished when moving its centres gains less than this share of the squared error.
 TOLERANCE = 1e-3
+# A start is given up when this many more passes at its present gain would not make it the best.
+PATIENCE = 5
 
 
 class Clustering(NamedTuple):
@@ -42,6 +44,11 @@ class Clustering(NamedTuple):
         moves = row_distances(means.points, self.centres.of(means.ids))
         return float(self.summaries.n @ moves**2)
 
+    def may_beat(self, best: Clustering) -> bool:
+        """Whether more passes are still improving this clustering, and fast enough to matter."""
+        error, gain = self.squared_error(), self.gain()
+        return gain > TOLERANCE * error > 0 and error - PATIENCE * gain < best.squared_error()
+
     def rule(self) -> Rule:
         """Places each vector in its cluster, at its distance from that cluster's mean."""
         return measured_from(self.centres.nearest, self.summaries.means())
@@ -55,12 +62,7 @@ class Clustering(NamedTuple):
 
 def refine(vectors: DataFrame, centres: Centres, passes: int) -> Centres:
     """Move each centre to the mean of its nearest vectors, if it has any, ``passes`` times."""
-    for _ in range(passes):
-        moved = centres.moved_to(summarize(vectors, centres.nearest).means())
-        if np.array_equal(moved.points, centres.points):
-            break
-        centres = moved
-    return centres
+    return _lloyd(lambda rule: summarize(vectors, rule), centres, passes)
 
 
 def kmeans(vectors: DataFrame, k: int, n_starts: int = 10, seed: int = SEED) -> Clustering | None:
@@ -80,7 +82,7 @@ def kmeans(vectors: DataFrame, k: int, n_starts: int = 10, seed: int = SEED) ->
         running = [
             outcome.centres.moved_to(outcome.summaries.means())
             for outcome in outcomes
-            if outcome.gain() > TOLERANCE * outcome.squared_error() > 0
+            if outcome.may_beat(best)
         ]
         if not running:
             break
@@ -124,7 +126,17 @@ def _pick_start(candidates: np.ndarray, k: int, generator: np.random.Generator)
     while len(chosen) < k and weights.any():
         chosen.append(candidates[np.argmax(weights / generator.exponential(size=len(weights)))])
         weights = np.minimum(weights, row_distances(candidates, chosen[-1]) ** 2)
-    centres = Centres.numbered(chosen)
-    for _ in range(SETTLING_STEPS):
-        centres = centres.moved_to(Summaries.of(centres.nearest(candidates)[0], candidates).means())
+
+    def summarize_candidates(rule: Rule) -> Summaries:
+        return Summaries.of(rule(candidates)[0], candidates)
+
+    return _lloyd(summarize_candidates, Centres.numbered(chosen), SETTLING_STEPS)
+
+
+def _lloyd(summarize_by: Callable[[Rule], Summaries], centres: Centres, steps: int) -> Centres:
+    for _ in range(steps):
+        moved = centres.moved_to(summarize_by(centres.nearest).means())
+        if np.array_equal(moved.points, centres.points):
+            break
+        centres = moved
     return centres

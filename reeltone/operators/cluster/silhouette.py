@@ -45,7 +45,9 @@ def exact_silhouettes(members: DataFrame) -> DataFrame:
     The arithmetic is quadratic by definition. It is spread over tiles of bounded size, each of
     which returns one row of sums per member, and copies of a vector are measured against once.
     """
-    members = materialize(members.select("track_id", "cluster_id", "features"))
+    # Every member is measured against every cluster, so they all share one grid of tiles.
+    grid = F.lit(0).alias("grid")
+    members = materialize(members.select(grid, "track_id", "cluster_id", "features"))
     counts = np.array(sorted(members.groupBy("cluster_id").count().collect())).reshape(-1, 2)
     ids, sizes = counts.T
 
@@ -60,12 +62,11 @@ def exact_silhouettes(members: DataFrame) -> DataFrame:
         return silhouettes(sums, np.searchsorted(ids, cluster_id), sizes)
 
     distinct = materialize(
-        members.groupBy("cluster_id", "features").agg(F.count("*").alias("copies"))
+        members.groupBy("grid", "cluster_id", "features").agg(F.count("*").alias("copies"))
     )
-    sides = (side.withColumn("space", F.lit(0)) for side in (members, distinct))
     totals = F.array(*(F.sum(F.col("sums")[column]) for column in range(len(ids))))
     scores = materialize(
-        apply_in_tiles(*sides, "space", partial_sums, SUMS_SCHEMA)
+        apply_in_tiles(members, distinct, "grid", partial_sums, SUMS_SCHEMA)
         .groupBy("track_id", "cluster_id")
         .agg(totals.cast("array<double>").alias("sums"))
         .withColumn("silhouette", batchwise(score, "double", "sums", "cluster_id"))

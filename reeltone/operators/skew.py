@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,8 +57,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def with_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add column ``name``, which spreads the rows of each hot key and is 0 for other keys."""
-    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("n_parts", F.lit(1)))
+    """Add column ``name``, which spreads the rows of each hot key and is 0 for other keys.
+
+    Rows with a null in their key match nothing, so they are spread as well.
+    """
+    spread = F.xxhash64(*rows.columns)
+    has_null = reduce(or_, map(F.isnull, keys))
+    salt = F.when(has_null, spread).otherwise(F.pmod(spread, F.coalesce("n_parts", F.lit(1))))
     return rows.join(hot, list(keys), "left").select(*rows.columns, salt.alias(name))
 
 

@@ -117,11 +117,9 @@ def incremental_clusters(
     Writes ``cluster_summaries`` and ``cluster_members``.
     """
     store, vectors = Store(spark, out_dir), read_vectors(spark, data_dir)
-    summaries, members = IncrementalClusterer().fit(vectors)
+    summaries, members = IncrementalClusterer().fit(vectors, measure=True)
     store.save("cluster_summaries", summaries.to_frame(spark))
-    members = vectors.join(members.drop("batch_no"), "track_id")
-    measured = assignment.with_distance_to_own(members, summaries.means())
-    return store.save("cluster_members", measured.drop("features"))
+    return store.save("cluster_members", members)
 
 
 def three_set_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

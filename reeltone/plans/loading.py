@@ -9,7 +9,7 @@ from reeltone.operators.recommend.ratings import merge_ratings
 from reeltone.operators.upsert import upsert
 from reeltone.plans.inputs import read_movies, read_ratings
 from reeltone.sources import catalog_csv, feature_csv, rating_csv, track_csv
-from reeltone.sources.scratch import materialize
+from reeltone.sources.scratch import on_every_core
 from reeltone.sources.store import Store, Table
 from reeltone.sources.tables import SCHEMAS, conform, read_table
 
@@ -20,8 +20,8 @@ def ratings_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes ``delivered_ratings`` and, with their text and reason, ``rejected_rating_lines``.
     """
     store = Store(spark, out_dir)
-    lines = read_table(spark, data_dir, "rating_lines")
-    checked = materialize(rating_csv.check_rating_lines(lines))
+    lines = on_every_core(read_table(spark, data_dir, "rating_lines"))
+    checked = rating_csv.check_rating_lines(lines)
     loaded = rating_csv.split_by_status(checked)
     store.save("delivered_ratings", loaded.rows)
     store.save("rejected_rating_lines", loaded.rejected)
@@ -86,7 +86,6 @@ def ratings_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def _publish(merged: DataFrame, table: Table, schema: str) -> DataFrame:
     """Make the result of an upsert the table's latest version, unless it is that already."""
-    merged = materialize(merged)
     if not table.exists() or not merged.where(F.col("change") != "unchanged").isEmpty():
         table.write(conform(merged, schema))
     return merged

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.functions import text
-from reeltone.sources.files import Loaded
+from reeltone.sources.files import Loaded, with_fields
 from reeltone.sources.tables import SCHEMAS, conform
 
 HEADER = "movieId,title,genres"
+FIELDS = ("movie_id", "title", "genres")
 
 
 def load_catalog_lines(lines: DataFrame) -> Loaded:
@@ -18,15 +19,11 @@ def load_catalog_lines(lines: DataFrame) -> Loaded:
     A line is rejected as ``malformed`` (quoting or field count) or for a ``bad_id``. Headers
     and empty lines are neither loaded nor rejected. An empty title or genre list becomes null.
     """
-    record = F.col("record")
-    records = lines.withColumn("record", text.without_line_marks(F.col("line")))
-    records = records.where(~record.isin("", HEADER)).withColumn("raw", text.split_fields(record))
-    movie_id, title, genres = (text.field_text(F.get("raw", place)) for place in range(3))
-    checked = records.withColumns(
-        {"movie_id": text.to_integer(movie_id), "title": title, "genres": genres}
-    ).withColumn(
-        "reason",
-        F.when(~text.is_well_formed(record, 3), "malformed").when(F.isnull("movie_id"), "bad_id"),
+    reason = F.when(~F.col("is_well_formed"), "malformed").when(F.isnull("movie_id"), "bad_id")
+    checked = (
+        with_fields(lines, HEADER, FIELDS)
+        .withColumn("movie_id", text.to_integer(F.col("movie_id")))
+        .withColumn("reason", reason)
     )
     latest = (
         checked.where(F.isnull("reason"))

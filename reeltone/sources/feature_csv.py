@@ -13,7 +13,7 @@ from reeltone.functions.vectors import is_clean, is_finite
 from reeltone.operators.ordering import top_per_group
 from reeltone.operators.skew import Lookup
 from reeltone.sources.files import Loaded
-from reeltone.sources.scratch import materialize
+from reeltone.sources.scratch import materialize, on_every_core
 from reeltone.sources.tables import conform
 
 HEADER_LINES = 4
@@ -99,12 +99,12 @@ def audit_cells(lines: DataFrame) -> DataFrame:
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
-    return _with_cells(lines.where(F.col("line_no") > HEADER_LINES))
+    return _with_cells(on_every_core(lines.where(F.col("line_no") > HEADER_LINES)))
 
 
 def _with_cells(lines: DataFrame) -> DataFrame:
     records = lines.withColumn("record", text.without_line_marks(F.col("line")))
-    return records.withColumn("cells", F.split("record", ","))
+    return records.withColumn("cells", text.once(F.split("record", ",")))
 
 
 def _value_cells() -> Column:

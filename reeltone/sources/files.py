@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -21,6 +22,28 @@ class Loaded(NamedTuple):
     rejected: DataFrame
 
 
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a UTF-8 file, folder or glob, where their order does not matter."""
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+
+
+def with_fields(lines: DataFrame, header: str, names: Sequence[str]) -> DataFrame:
+    """The lines other than empty ones and ``header``, each read as one CSV record.
+
+    Adds the text of the fields under ``names``, and ``is_well_formed``.
+    """
+    record = F.col("record")
+    texts = (text.field_text(F.get("raw", place)).alias(name) for place, name in enumerate(names))
+    return (
+        lines.withColumn("record", text.once(text.without_line_marks(F.col("line"))))
+        .where(~record.isin("", header))
+        .withColumn("raw", text.once(text.split_fields(record)))
+        .withColumn("is_well_formed", text.is_well_formed(record, len(names)))
+        .select(*lines.columns, "is_well_formed", *texts)
+    )
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a UTF-8 file, folder or glob: ``file_id``, ``line_no`` and ``line``.
 

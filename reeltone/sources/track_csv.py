@@ -41,7 +41,7 @@ def load_track_records(records: DataFrame) -> Loaded:
     ``bad_id``; blank records and the one that only heads the id column are passed over.
     """
     records = materialize(records.withColumn("record", F.regexp_replace("record", r"\r\z", "")))
-    records = records.withColumn("fields", text.split_fields(F.col("record")))
+    records = records.withColumn("fields", text.once(text.split_fields(F.col("record"))))
     is_header = F.col("record_no") <= HEADER_RECORDS
     layouts = Lookup.computed(_layouts(records.where(is_header)), "file_id")
     data = layouts.attach(records.where(~is_header & (F.col("record") != "")))

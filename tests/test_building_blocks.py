@@ -42,8 +42,9 @@ def test_salted_lookup_equals_a_plain_join(facts, names, how, tight_limits):
     )
 
 
-def test_salted_lookup_spreads_the_hot_key(facts, names, tight_limits, uncoalesced):
-    joined = Lookup.computed(names, "key").attach(facts, "left")
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_salted_lookup_spreads_the_hot_key(facts, names, hot_key, tight_limits, uncoalesced):
+    joined = Lookup.computed(names, "key").attach(facts.replace(0, hot_key, "key"), "left")
     sizes = rows(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert len(sizes) == 8 and max(sizes)[0] < 2000 / 4
 

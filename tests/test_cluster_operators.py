@@ -143,8 +143,8 @@ def test_equally_close_pairs_merge_lowest_first():
 
 def test_one_incremental_step(members):
     clusterer = IncrementalClusterer(k=2, threshold=4, iterations=1)
-    state, placed = clusterer.absorb(ClusterState(), members, Centres.numbered([[0, 0], [10, 0]]))
-    final = state.finished()
+    state, rule = clusterer.absorb(ClusterState(), members, Centres.numbered([[0, 0], [10, 0]]))
+    placed, final = assign(members, rule), state.finished()
 
     assert by_id(placed).cluster_id.tolist() == LABELS
     assert by_id(final.resolve(placed)).cluster_id.tolist() == [0, 0, 0, 0, 0, 0, 1]

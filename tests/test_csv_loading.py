@@ -62,10 +62,12 @@ def test_each_rating_line_gets_its_own_status(spark):
     skipped = ["﻿" + rating_csv.HEADER + "\r", "", "\r", rating_csv.HEADER]
     checked = rating_csv.check_rating_lines(lines_of(spark, [*skipped, *RATING_LINES]))
 
-    assert dict(rows(checked, "line", "status")) == RATING_LINES
+    statuses = [status for _, status in rows(checked, "line_no", "status")]
+    assert dict(zip(RATING_LINES, statuses, strict=True)) == RATING_LINES
     assert set(rows(checked, *rating_csv.FIELDS)) == {(1, 2, 3.5, 4), (None,) * 4}
     loaded = rating_csv.split_by_status(checked)
-    assert (loaded.rows.count(), loaded.rejected.count()) == (3, len(RATING_LINES) - 3)
+    assert loaded.rows.count() == 3
+    assert rows(loaded.rejected, "line", "reason") == sorted(list(RATING_LINES.items())[3:])
 
 
 def test_delivered_ratings_agree_with_pythons_reader(spark, sample_dir, store):
