@@ -37,9 +37,8 @@ class BiasModel:
 
         def movie_biases(rows: DataFrame) -> Lookup:
             bias = F.sum(deviation - F.col("user_bias")) / (F.count("*") + damping)
-            return Lookup.computed(
-                rows.groupBy("movie_id").agg(bias.alias("movie_bias")), "movie_id"
-            )
+            biases = rows.groupBy("movie_id").agg(bias.alias("movie_bias"))
+            return Lookup.computed(biases, "movie_id")
 
         def with_user_bias(rows: Groups) -> DataFrame:
             summed = rows.with_totals(rest=F.sum(deviation - F.col("movie_bias")), n=F.count("*"))

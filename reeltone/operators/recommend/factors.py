@@ -46,12 +46,14 @@ class FactorModel:
             return cls(biases, *(_no_factors(ratings, side) for side in SIDES))
 
         residual = (F.col("rating") - F.col("baseline")).alias("residual")
-        residuals = materialize(biases.with_baseline(ratings).select(*PAIR, residual))
+        residuals, (n_ratings,) = materialize_with(
+            biases.with_baseline(ratings).select(*PAIR, residual), F.count("*")
+        )
         salted = residuals
         for side in SIDES:
             salted = _with_shard(salted, hot_keys(residuals, [f"{side}_id"]), side)
         user_slots, movie_slots = (_slots(salted, side) for side in SIDES)
-        blocks = max(settings.core_count(spark), settings.shuffle_partitions(spark))
+        blocks = settings.partitions_for(spark, n_ratings)
         learned = ALS(
             rank=rank,
             regParam=regularization,

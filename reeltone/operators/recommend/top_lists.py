@@ -46,13 +46,9 @@ def recommend(ratings: DataFrame, links: DataFrame, size: int = 10) -> DataFrame
 
     def best_candidates(linked: DataFrame) -> DataFrame:
         # The rated movie follows its own links, without a similarity, and so strikes itself out.
+        mentioned = F.posexplode(F.array_append("linked_ids", F.col("movie_id")))
         mentions = linked.select(
-            "user_id",
-            "rating",
-            "similarities",
-            F.posexplode(F.array_append("linked_ids", F.col("movie_id"))).alias(
-                "place", "movie_id"
-            ),
+            "user_id", "rating", "similarities", mentioned.alias("place", "movie_id")
         ).withColumn("similarity", F.get("similarities", "place"))
         candidates = (
             mentions.groupBy(*PAIR)

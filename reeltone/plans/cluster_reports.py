@@ -87,9 +87,8 @@ def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the members that have a genre, to look into the tracks behind a cluster's histogram."""
-    return (
-        _labelled(spark, data_dir).select("track_id", "cluster_id", "genre").dropna(subset="genre")
-    )
+    labelled = _labelled(spark, data_dir).dropna(subset="genre")
+    return labelled.select("track_id", "cluster_id", "genre")
 
 
 def cluster_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,6 +133,5 @@ def _is_open_after(so_far: WindowSpec, at_start: bool) -> Column:
     from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
     is_flipped = F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1
     fixed_as = F.when(from_outside == from_inside, from_outside != is_flipped)
-    return F.coalesce(
-        F.last(fixed_as, ignorenulls=True).over(so_far), F.lit(at_start)
-    ) != is_flipped
+    last_fixed_as = F.last(fixed_as, ignorenulls=True).over(so_far)
+    return F.coalesce(last_fixed_as, F.lit(at_start)) != is_flipped

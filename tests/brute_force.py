@@ -24,19 +24,15 @@ class Tracks:
     @classmethod
     def read(cls, data_dir):
         table = pq.read_table(f"{data_dir}/track_features.parquet").sort_by("track_id")
-        metadata = {
-            row["track_id"]: row for row in pq.read_table(f"{data_dir}/tracks.parquet").to_pylist()
+        labels = {
+            row["track_id"]: (row["subset"], row["genre_top"])
+            for row in pq.read_table(f"{data_dir}/tracks.parquet").to_pylist()
         }
-        clean = [
-            (
-                *row.values(),
-                *(metadata.get(row["track_id"], {}).get(name) for name in ("subset", "genre_top")),
-            )
-            for row in table.select(["track_id", "batch_no", "features"]).to_pylist()
-            if len(row["features"] or []) == 208 and np.isfinite(
-                np.array(row["features"], float)
-            ).all()
-        ]
+        clean = []
+        for row in table.to_pylist():
+            track_id, vector = row["track_id"], np.array(row["features"] or [], float)
+            if len(vector) == 208 and np.isfinite(vector).all():
+                clean.append((track_id, row["batch_no"], vector, *labels.get(track_id, [None] * 2)))
         return cls(*map(np.array, zip(*clean, strict=True)))
 
     def first(self, count, *keys, by_batch=True):

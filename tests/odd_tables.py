@@ -138,7 +138,7 @@ def _rating_lines(generator):
     odd = ['"2","3","4.5","99999999"\r', " 2 , 4 , 4 , -1 ", "2,5,3.7,1", "2,5,4.0", "", "2;5;4;1"]
     odd += [f"{2**63},1,4.0,1", "4000,1,2.0,7", "4000,2,3.0,7", "4000,2,3.5,7", "2,6,NaN,1"]
     header = "userId,movieId,rating,timestamp"
-    return numbered(["﻿" + header, *fresh], [header + "\r", *odd, *fresh[:9]])
+    return numbered(["\ufeff" + header, *fresh], [header + "\r", *odd, *fresh[:9]])
 
 
 def _group_centres(generator):
@@ -148,9 +148,8 @@ def _group_centres(generator):
 
 
 def _vector(generator, centre, spread=1.0):
-    vector = centre + spread * generator.normal(size=DIMS) * np.where(
-        np.arange(DIMS) < 192, 0.7, 110
-    )
+    deviations = np.where(np.arange(DIMS) < 192, 0.7, 110)
+    vector = centre + spread * generator.normal(size=DIMS) * deviations
     vector[[59, *range(180, 192)]] = 0.1
     return vector.round(3).tolist()
 

@@ -1,5 +1,8 @@
 """Comparing results."""
 
+import io
+from contextlib import redirect_stdout
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,13 @@ def by_id(frame, id_column="track_id"):
     return frame.toArrow().sort_by(id_column).to_pandas()
 
 
+def plan_of(frame) -> str:
+    """The physical plan of a DataFrame, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -1,14 +1,18 @@
 """Skew-proof joins, ordering, connected components, the output store and scratch space."""
 
 import math
+import subprocess
+import sys
 from fractions import Fraction
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reeltone.functions.geometry import Centres
 from reeltone.operators.components import connected_components
 from reeltone.operators.ordering import exact_quantile, with_position
 from reeltone.operators.skew import Groups, Lookup, hot_keys
@@ -37,9 +41,8 @@ def uncoalesced(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(facts, names, how, tight_limits):
-    assert rows(Lookup.computed(names, "key").attach(facts, how)) == rows(
-        facts.join(names, "key", how)
-    )
+    salted = Lookup.computed(names, "key").attach(facts, how)
+    assert rows(salted) == rows(facts.join(names, "key", how))
 
 
 @pytest.mark.parametrize("hot_key", [0, None])
@@ -108,6 +111,16 @@ def test_an_unwritten_table_is_empty_only_with_a_declared_schema(store):
         store.table("numbers").read()
 
 
+def test_task_code_loads_without_the_package(tmp_path):
+    rule = cloudpickle.dumps(Centres.numbered([[0.0], [4.0]]).within(2))
+    worker = (
+        "import pickle, sys, numpy; sys.modules['reeltone'] = None;"
+        "print(*pickle.load(sys.stdin.buffer)(numpy.array([[3.0], [9.0]]))[0])"
+    )
+    printed = subprocess.check_output([sys.executable, "-c", worker], input=rule, cwd=tmp_path)
+    assert printed.split() == [b"1", b"-1"]
+
+
 def test_scratch_space_is_under_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark).path
 

@@ -29,9 +29,8 @@ def frame(spark, points, labels=None, first_id=1):
     zeros = [0] * len(points)
     schema = "track_id bigint, batch_no int, cluster_id int, features array<double>"
     ids = range(first_id, first_id + len(points))
-    return small_frame(
-        spark, schema, ids, zeros, zeros if labels is None else labels, points
-    ).repartition(3)
+    labels = zeros if labels is None else labels
+    return small_frame(spark, schema, ids, zeros, labels, points).repartition(3)
 
 
 @pytest.fixture
@@ -88,9 +87,8 @@ def test_landmarks_cope_with_copies_and_rare_remote_members(spark):
     points[1500:1503] += 500
     exact = brute.silhouettes(points, labels)
 
-    for cluster, _, estimate in rows(
-        silhouette.estimated_silhouettes(frame(spark, points, labels))
-    ):
+    estimates = silhouette.estimated_silhouettes(frame(spark, points, labels))
+    for cluster, _, estimate in rows(estimates):
         assert estimate == pytest.approx(exact[labels == cluster].mean(), abs=0.015)
 
 
@@ -208,8 +206,7 @@ def test_a_genre_with_exactly_a_tenth_keeps_its_slice(spark):
 
 def test_assignment_does_not_shuffle(spark, sample_dir, capsys):
     vectors = features.clean_vectors(spark.read.parquet(f"{sample_dir}/track_features.parquet"))
-    assign(
-        vectors.where("batch_no = 2"), Centres.numbered([[0.0] * 208]).nearest
-    ).explain("formatted")
+    rule = Centres.numbered([[0.0] * 208]).nearest
+    assign(vectors.where("batch_no = 2"), rule).explain("formatted")
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and "EqualTo(batch_no,2)" in plan

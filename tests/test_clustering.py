@@ -128,9 +128,8 @@ def test_genre_profile_describes_the_stored_members(spark, data_dir, tracks, sto
     np.testing.assert_allclose(profile.slice_pct, 100 * in_slice / sizes)
     by_seed = histogram(brute.nearest(tracks.vectors, tracks.seeds())[0])
     assert majorities(histogram(labels)) >= 0.55 * majorities(by_seed)
-    assert store.table("genre_profile").read().count() == profile.groupby(
-        ["cluster_id", "slice"]
-    ).ngroups
+    n_slices = profile.groupby(["cluster_id", "slice"]).ngroups
+    assert store.table("genre_profile").read().count() == n_slices
 
 
 def test_three_sets_hold_back_only_the_misfits(spark, data_dir, tracks, store):
@@ -174,10 +173,8 @@ def test_every_cut_comes_close_to_exact_ward(spark, data_dir, tracks):
         np.testing.assert_allclose(cut.density, density)
         np.testing.assert_allclose(cut.mean_density, density.mean())
         if k > 8:
-            coarser = cuts[k - 1]
-            assert (
-                Counter(cut.sse.round(6) + cut.n) - Counter(coarser.sse.round(6) + coarser.n)
-            ).total() == 2
+            finer, coarser = (Counter(cuts[i].sse.round(6) + cuts[i].n) for i in (k, k - 1))
+            assert (finer - coarser).total() == 2, "exactly two clusters merge"
     assert set(result.k[result.is_best]) == {result.groupby("k").mean_density.max().idxmax()}
 
 
@@ -282,9 +279,8 @@ def test_classifier_beats_the_commonest_genre(spark, sample_dir, store):
     assert result.track_id.tolist() == tracks.ids[~trains].tolist()
     assert set(result.predicted_genre) <= set(tracks.genres[trains])
     tested = result.dropna()
-    assert (tested.predicted_genre == tested.genre).mean() > (
-        tested.genre == commonest
-    ).mean() + 0.2
+    accuracy = (tested.predicted_genre == tested.genre).mean()
+    assert accuracy > (tested.genre == commonest).mean() + 0.2
     assert store.table("genre_classifier").read().count() == len(set(tracks.genres[trains]))
 
 
@@ -296,9 +292,8 @@ def test_classifier_without_labels_predicts_nothing(spark, tmp_path):
 def test_audiences_are_tighter_than_random_segments(spark, data_dir):
     rated = run_sql(ratings_sql.RATINGS_WITH_CATALOG, data_dir).to_pandas()
     counts = rated.groupby("user_id").movie_id.nunique()
-    vectors = rated.groupby(["user_id", "genre"]).size().unstack(fill_value=0).div(
-        counts, axis=0
-    ).to_numpy()
+    by_genre = rated.groupby(["user_id", "genre"]).size().unstack(fill_value=0)
+    vectors = by_genre.div(counts, axis=0).to_numpy()
     random_centres = vectors[np.argsort([brute.draw(user) for user in counts.index])[:16]]
 
     result = by_id(clustering.user_taste_clusters(spark, data_dir), "user_id")

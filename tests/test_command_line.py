@@ -73,9 +73,7 @@ def test_music_job(files, odd_dir, store, caplog):
     assert rows(members.groupBy("batch_no").count()) == [(0, 200), (1, 190)]
     profile = store.table("genre_profile").read().toPandas()
     assert profile.n.sum() == sum(map(bool, tracks.genres))
-    assert profile.groupby("cluster_id").pct.sum().tolist() == pytest.approx(
-        [100] * profile.cluster_id.nunique()
-    )
+    assert profile.groupby("cluster_id").pct.sum().to_numpy() == pytest.approx(100)
     assert "rejected_feature_lines: 8 in all" in caplog.text
     assert caplog.text.count("cluster sizes after batch") == 2
 

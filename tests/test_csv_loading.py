@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,17 +26,16 @@ def lines_of(spark, *files):
 
 def records_of(data_dir, table):
     """Each delivered line as Python's strict CSV reader sees it; None for broken quoting."""
-    for row in pq.read_table(f"{data_dir}/{table}.parquet").sort_by(
-        [("file_id", "ascending"), ("line_no", "ascending")]
-    ).to_pylist():
+    in_order = [("file_id", "ascending"), ("line_no", "ascending")]
+    for row in pq.read_table(f"{data_dir}/{table}.parquet").sort_by(in_order).to_pylist():
         try:
-            yield row, next(csv.reader([row["line"].removeprefix("﻿")], strict=True))
+            yield row, next(csv.reader([row["line"].removeprefix("\ufeff")], strict=True))
         except csv.Error:
             yield row, None
 
 
 RATING_LINES = {
-    "﻿1,2,3.5,4\r": "ok",
+    "\ufeff1,2,3.5,4\r": "ok",
     '"1","2","3.50","4"': "ok",
     " 1 , +2 , 3.5 , 04 ": "ok",
     "1,2,3.5": "malformed",
@@ -59,7 +59,7 @@ RATING_LINES = {
 
 
 def test_each_rating_line_gets_its_own_status(spark):
-    skipped = ["﻿" + rating_csv.HEADER + "\r", "", "\r", rating_csv.HEADER]
+    skipped = ["\ufeff" + rating_csv.HEADER + "\r", "", "\r", rating_csv.HEADER]
     checked = rating_csv.check_rating_lines(lines_of(spark, [*skipped, *RATING_LINES]))
 
     statuses = [status for _, status in rows(checked, "line_no", "status")]
@@ -78,9 +78,7 @@ def test_delivered_ratings_agree_with_pythons_reader(spark, sample_dir, store):
         outcome = ("malformed", None, None, None, None)
         if fields and len(fields) == 4:
             user, movie, stars, second = (field.strip(" ") for field in fields)
-            if not all(map(str.isdigit, (user, movie, second))) or max(
-                map(int, (user, movie))
-            ) >= 2**63:
+            if not all(text.isdigit() and int(text) < 2**63 for text in (user, movie, second)):
                 outcome = ("bad_integer", *outcome[1:])
             elif not stars.replace(".", "", 1).isdigit() or 2 * float(stars) not in range(1, 11):
                 outcome = ("bad_rating", *outcome[1:])
@@ -158,7 +156,7 @@ def load_tracks(spark, *bodies):
 
 def test_track_columns_are_found_by_both_headings(spark):
     first = (
-        "﻿,album,track,set\r\n,title,title,subset\r\ntrack_id,,,\r\n"
+        "\ufeff,album,track,set\r\n,title,title,subset\r\ntrack_id,,,\r\n"
         '1,Album,"Two\n9,x,y,z\r\n""lines"" \\",small\r\n'
         ' 2 ,,7" single,\r\n\r\nx,a,b,c\r\n3,a,b,c,d\r\n,a,b,c'
     )
@@ -202,9 +200,7 @@ def test_delivered_tracks_agree_with_pythons_reader(spark, sample_dir):
                 fields = dict(zip(zip(groups, names, strict=True), record, strict=True))
                 values = (fields.get(heading) or None for heading in track_csv.COLUMNS.values())
                 expected.append((file["file_id"], int(record[0]), *values))
-    assert sorted(rows(loading.track_metadata_load(spark, sample_dir)), key=str) == sorted(
-        expected, key=str
-    )
+    assert Counter(rows(loading.track_metadata_load(spark, sample_dir))) == Counter(expected)
 
 
 def test_records_that_span_runs_of_lines_are_joined(spark, tight_limits):

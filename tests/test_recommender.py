@@ -16,7 +16,7 @@ from reeltone.plans.inputs import read_ratings
 from reeltone.sources.report import append_report
 from reeltone.sources.tables import read_table
 from tests import odd_tables
-from tests.support import assert_same_table, rows, run_sql
+from tests.support import assert_same_table, plan_of, rows, run_sql
 
 RATINGS = "user_id bigint, movie_id bigint, rating double"
 TRAIN = {
@@ -83,6 +83,11 @@ def test_zero_covariance_stays_exact_with_billions_of_raters(spark):
     assert rows(table.select(pearson(F.struct(*MOMENTS)))) == [(0.0,)]
 
 
+def test_co_ratings_are_summed_after_a_single_shuffle_of_stripes(train):
+    plan = plan_of(similarity.similarities(train))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_long_history_is_split_into_bounded_blocks(spark, tight_limits):
     ratings = spark.range(600).select(
         F.least(F.col("id") % 3, F.lit(1)).alias("user_id"),
