@@ -53,7 +53,8 @@ class NeighborModel:
         """Write both tables under one version. The pairs come last and mark it as complete."""
         version = store.table("model_histories").next_version()
         store.table("model_histories").write(self.histories.blocks.table, version)
-        store.table("model_pairs").write(self.pairs.table, version)
+        # Few pairs survive in each of the many tasks that found them; avoid a file for each.
+        store.table("model_pairs").write(self.pairs.table.hint("rebalance"), version)
 
     def narrowed_to(self, targets: DataFrame) -> NeighborModel:
         """The part of the model that a small batch of targets can use."""
