@@ -50,7 +50,7 @@ def audit_ratings(log: DataFrame, movies: DataFrame) -> DataFrame:
     )
     per_user = pairs.groupBy("user_id").agg(F.count_if(F.col("n_valid") > 0).alias("n_movies"))
 
-    row_checks = _checks(
+    of_rows = _tally(
         pairs,
         rows=total("n_rows"),
         null_rating=total("n_null"),
@@ -59,15 +59,15 @@ def audit_ratings(log: DataFrame, movies: DataFrame) -> DataFrame:
         rerated_pairs=F.count_if(F.col("n_valid") > 1),
         conflicting_pairs=F.count_if("conflicts"),
     )
-    movie_checks = _checks(
+    of_movies = _tally(
         per_movie,
         unlisted_movie_rows=total(F.when(F.col("listed") == 0, F.col("n_rows"))),
         unrated_movies=F.count_if((F.col("listed") > 0) & (F.col("n_valid") == 0)),
     )
-    user_checks = _checks(per_user, users_under_20=F.count_if(F.col("n_movies") < EXPECTED_HISTORY))
-    return row_checks.union(movie_checks).union(user_checks)
+    of_users = _tally(per_user, users_under_20=F.count_if(F.col("n_movies") < EXPECTED_HISTORY))
+    return of_rows.union(of_movies).union(of_users)
 
 
-def _checks(table: DataFrame, **counts: Column) -> DataFrame:
+def _tally(table: DataFrame, **counts: Column) -> DataFrame:
     counted = table.agg(*(count.alias(name) for name, count in counts.items()))
     return counted.unpivot([], list(counts), "check_name", "n")
