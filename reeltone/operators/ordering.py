@@ -54,6 +54,32 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str = "position")
     return numbered.join(F.broadcast(shifts), "_range").select(*rows.columns, position)
 
 
+def with_running_totals(
+    rows: DataFrame, order: Sequence[Column | str], /, **amounts: Column
+) -> DataFrame:
+    """Add the sum of each amount over all rows up to and including this one in ``order``.
+
+    The rows are dealt into ranges of ``order``, which should have no ties. Each range sums its
+    own rows and adds the totals of the ranges before it, of which there is one per partition.
+    """
+    ranged = materialize(
+        rows.withColumns(amounts)
+        .repartitionByRange(*order)
+        .withColumn("_range", F.spark_partition_id())
+    )
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        ranged.groupBy("_range")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .select("_range", *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in amounts))
+    )
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {
+        name: F.sum(name).over(within) + F.coalesce(f"_before_{name}", F.lit(0)) for name in amounts
+    }
+    return ranged.join(F.broadcast(starts), "_range").withColumns(totals).drop(*starts.columns)
+
+
 def exact_quantile(rows: DataFrame, column: str, share: Fraction) -> int | None:
     """The ``ceil(share * n)``-th smallest of the n values in an integer column; None if n is 0.
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 
 from reeltone import settings
 from reeltone.functions.numeric import total
-from reeltone.sources.scratch import materialize, materialize_with, small_frame
+from reeltone.sources.scratch import materialize, materialize_with
 
 # Keys beyond this many take the ordinary route; each of them holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -46,22 +46,37 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
     The result has at most :data:`MAX_HOT_KEYS` rows and is marked for broadcast.
     """
-    spark = rows.sparkSession
-    oversized = oversized_keys(rows, keys, settings.HOT_KEY_ROWS.get(spark))
-    found = oversized.orderBy(F.desc("n_parts")).limit(MAX_HOT_KEYS).collect()
-    if not found:
+    return _hottest(oversized_keys(rows, keys, settings.HOT_KEY_ROWS.get(rows.sparkSession)))
+
+
+def hot_keys_among(loads: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """:func:`hot_keys`, from a table that gives each key's known or estimated ``n_rows``."""
+    n_parts = F.ceil(F.col("n_rows") / settings.HOT_KEY_ROWS.get(loads.sparkSession))
+    return _hottest(loads.select(*keys, n_parts.alias("n_parts")).where(F.col("n_parts") > 1))
+
+
+def _hottest(oversized: DataFrame) -> DataFrame | None:
+    hottest = oversized.orderBy(F.desc("n_parts")).limit(MAX_HOT_KEYS)
+    hot, (n_hot,) = materialize_with(hottest, F.count("*"))
+    if not n_hot:
         return None
-    most_useful = settings.MAX_TASKS_PER_CORE * settings.core_count(spark)
-    hot = small_frame(spark, oversized.schema, *zip(*found, strict=True))
+    most_useful = settings.MAX_TASKS_PER_CORE * settings.core_count(hot.sparkSession)
     return F.broadcast(hot.withColumn("n_parts", F.least("n_parts", F.lit(most_useful))))
 
 
-def with_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def with_salt(
+    rows: DataFrame,
+    hot: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
     """Add column ``name``, which spreads the rows of each hot key and is 0 for other keys.
 
-    Rows with a null in their key match nothing, so they are spread as well.
+    The salt is a hash of the columns ``spread_by``, by default of all. Rows with a null in
+    their key match nothing, so they are spread as well.
     """
-    spread = F.xxhash64(*rows.columns)
+    spread = F.xxhash64(*(spread_by or rows.columns))
     has_null = reduce(or_, map(F.isnull, keys))
     salt = F.when(has_null, spread).otherwise(F.pmod(spread, F.coalesce("n_parts", F.lit(1))))
     return rows.join(hot, list(keys), "left").select(*rows.columns, salt.alias(name))
@@ -112,20 +127,30 @@ class Lookup:
         keys = Lookup.computed(wanted.distinct(), *wanted.columns)
         return Lookup.computed(keys.attach(self.table, "left_semi"), *self.keys)
 
-    def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join to ``facts``; ``how`` is inner, left, left_semi or left_anti."""
+    def attach(
+        self,
+        facts: DataFrame,
+        how: str = "inner",
+        loads: DataFrame | None = None,
+        spread_by: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """Join to ``facts``; ``how`` is inner, left, left_semi or left_anti.
+
+        Hot keys are found in a sample of the facts, which computes them a second time. Where
+        that is costly, pass ``loads``: the keys, with the ``n_rows`` of facts expected for each.
+        """
         spark, keys = facts.sparkSession, list(self.keys)
         if self.is_small():
             return facts.join(F.broadcast(self.table), keys, how)
 
         fits_in_memory = self.n_bytes <= HASH_TABLE_BYTES * settings.shuffle_partitions(spark)
         strategy = "shuffle_hash" if fits_in_memory else "merge"
-        hot = hot_keys(facts, keys)
+        hot = hot_keys(facts, keys) if loads is None else hot_keys_among(loads, keys)
         if hot is None:
             return facts.join(self.table.hint(strategy), keys, how)
         every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("n_parts", F.lit(1)) - 1))
         copies = self.table.join(hot, keys, "left").withColumn("_salt", every_salt).drop("n_parts")
-        salted = with_salt(facts, hot, keys, "_salt")
+        salted = with_salt(facts, hot, keys, "_salt", spread_by)
         return salted.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -38,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at their three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -71,6 +73,7 @@ def tight_limits(spark):
         settings.FAN_IN.key: 3,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.execution.arrow.maxRecordsPerBatch": 23,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }
     for key, value in limits.items():
         spark.conf.set(key, value)
