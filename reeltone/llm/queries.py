@@ -1,11 +1,14 @@
 """Each corpus operator applied to a whole table, with production settings.
 
-Every query takes a session and the folder of the tables. The digest columns are fingerprints of
-texts, ids and spans, so that two runs can be compared without keeping their outputs.
+Every query takes a session and the folder of the tables; the two span scans also take labelled
+spans to learn from. The digest columns are fingerprints of texts, ids and spans, so that two
+runs can be compared without keeping their outputs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,9 @@ from reeltone.llm import (
     line_dedup,
     mixing,
     near_dedup,
+    personal_data,
     quality,
+    secrets,
     sharding,
     warc,
 )
@@ -106,6 +111,19 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def personal_data_scan(spark: SparkSession, sf_dir: str, labelled: DataFrame) -> DataFrame:
+    """Each document's personal data, by the base patterns and a tagger fitted to ``labelled``."""
+    tagger = personal_data.CharacterTagger.fit(labelled)
+    found = personal_data.find_personal_data(_texts(spark, sf_dir), tagger)
+    return _span_report(found, personal_data.KINDS)
+
+
+def secret_scan(spark: SparkSession, sf_dir: str, labelled: DataFrame) -> DataFrame:
+    """Each document's secrets, by the base patterns and a tagger fitted to ``labelled``."""
+    tagger = secrets.SecretTagger.fit(labelled)
+    return _span_report(secrets.find_secrets(_texts(spark, sf_dir), tagger), secrets.KINDS)
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, and its source's target."""
     counts = training_mix(read_table(spark, sf_dir, "documents")).counts()
@@ -128,6 +146,18 @@ def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
 
 
+def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("bigint")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in kinds),
+        _sha256(_listed(F.col("base_spans"), "kind", "start", "end")).alias("base_sha256"),
+        _listed(F.col("spans"), "kind", "start", "end").alias("spans"),
+    )
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
