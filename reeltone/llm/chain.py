@@ -8,14 +8,19 @@ axes step, tag and sequence.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 
 import numpy as np
 
 OUTSIDE = 0
 # In training the true tag must win by this margin (Gimpel and Smith, "Softmax-Margin CRFs",
-# 2010), and transitions are pulled toward 0. Both leave few places of plain text in doubt.
+# 2010), the emissions must also do well without transitions, and the transitions are pulled
+# toward 0. All three leave few places of plain text in doubt, which makes decoding cheap.
 MARGIN = 2.0
+UNCHAINED_WEIGHT = 0.1
 TRANSITION_PENALTY = 0.02
+DOUBT_REACH = 8
 _ADAM_DECAYS = (0.9, 0.99)
 
 
@@ -36,6 +41,10 @@ def loss_and_gradients(
     truth = (tags[:, None] == np.arange(n_tags)[:, None]).astype(emissions.dtype)
     emissions = emissions - emissions.max(axis=1, keepdims=True) - MARGIN * truth
     odds, moves = np.exp(emissions, dtype=np.float64), np.exp(transitions, dtype=np.float64)
+    alone = odds.sum(axis=1, keepdims=True)
+    unchained_loss = np.log(alone).sum() - (truth * emissions).sum()
+    d_unchained = odds / alone - truth
+
     forward, backward = np.empty_like(odds), np.ones_like(odds)
     scales = np.empty((n_steps, 1, n_sequences))
     for t in range(n_steps):
@@ -50,9 +59,11 @@ def loss_and_gradients(
     taken = np.tensordot(truth[:-1], truth[1:], over_steps_and_sequences)
     expected = moves * np.tensordot(forward[:-1], (odds * backward)[1:], over_steps_and_sequences)
     loss = np.log(scales).sum() - (truth * emissions).sum() - (taken * transitions).sum()
+    loss += UNCHAINED_WEIGHT * unchained_loss
+    d_emissions = forward * backward - truth + UNCHAINED_WEIGHT * d_unchained
     return (
         loss / n_sequences + TRANSITION_PENALTY / 2 * np.square(transitions).sum(),
-        ((forward * backward - truth) / n_sequences).astype(emissions.dtype),
+        (d_emissions / n_sequences).astype(emissions.dtype),
         (expected - taken) / n_sequences + TRANSITION_PENALTY * transitions,
     )
 
@@ -72,18 +83,18 @@ def descend(
 
 
 def in_doubt(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Where the best tagging may be other than outside; the tags are the second axis.
+    """For each place, sequence after sequence, whether its best tag may be other than outside.
 
-    Elsewhere outside leads every tag by more than that tag could gain from the transitions into
-    and out of it, so any tagging is improved by putting outside there. Such places cut a text
-    into stretches that can be decoded side by side, with the result of decoding all of it.
+    A stretch of other tags gains at most ``per_move`` from each transition, and where it is cut
+    short at most the range of the transitions. If outside leads by more than that makes up for
+    all around a place, no best tagging has anything else there. Such places cut a text into
+    stretches that can be decoded side by side, with the result of decoding all of it.
     """
-    gain_in = (transitions - transitions[:, [OUTSIDE]]).max(axis=0)
-    gain_out = (transitions - transitions[OUTSIDE]).max(axis=1)
-    doubt = np.zeros(emissions[:, OUTSIDE].shape, bool)
-    for tag in range(OUTSIDE + 1, len(transitions)):
-        doubt |= emissions[:, tag] + (gain_in[tag] + gain_out[tag]) > emissions[:, OUTSIDE]
-    return doubt
+    per_move = transitions.max() - transitions[OUTSIDE, OUTSIDE]
+    safe_lead = 2 * per_move + 2 * np.ptp(transitions) / (DOUBT_REACH + 1)
+    lead = emissions[:, OUTSIDE] - emissions[:, OUTSIDE + 1 :].max(axis=1, initial=-np.inf)
+    is_weak = np.pad((lead <= safe_lead).T.ravel(), DOUBT_REACH, constant_values=True)
+    return reduce(or_, (is_weak[at : at + lead.size] for at in range(2 * DOUBT_REACH + 1)))
 
 
 def best_tags(places: np.ndarray, emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:

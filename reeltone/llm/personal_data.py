@@ -120,7 +120,8 @@ class CharacterTagger:
         for batch in np.array_split(np.arange(len(windows)), -(-len(windows) // BATCH_WINDOWS)):
             emissions = self.network.emissions(windows[batch].T.copy())[MARGIN_CHARS:-MARGIN_CHARS]
             is_text = windows[batch, MARGIN_CHARS:-MARGIN_CHARS] != PADDING
-            window, step = np.nonzero(chain.in_doubt(emissions, transitions).T & is_text)
+            is_doubtful = chain.in_doubt(emissions, transitions).reshape(is_text.shape)
+            window, step = np.nonzero(is_doubtful & is_text)
             places.append(batch[window] * CORE_CHARS + step)
             scores.append(emissions[step, :, window])
         places = np.concatenate(places)

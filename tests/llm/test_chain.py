@@ -14,19 +14,29 @@ def score(path, emissions, transitions):
     return emissions[np.arange(len(path)), path].sum() + transitions[path[:-1], path[1:]].sum()
 
 
-def test_decoding_only_the_places_in_doubt_gives_the_best_of_all_taggings():
-    n_skipped = 0
-    for seed in range(60):
+def test_viterbi_gives_the_best_of_all_taggings():
+    for seed in range(20):
         draw = np.random.default_rng(seed)
-        emissions, transitions = draw.normal(0, 3, (6, 3)), draw.normal(0, 1, (3, 3))
-        (places,) = np.nonzero(chain.in_doubt(emissions, transitions))
-        tags = np.zeros(6, int)
-        tags[places] = chain.best_tags(places, emissions[places], transitions)
+        emissions, transitions = draw.normal(0, 2, (6, 3)), draw.normal(0, 2, (3, 3))
         framed = np.pad(emissions, [(1, 1), (0, 0)])
         scores = {p: score((0, *p, 0), framed, transitions) for p in product(range(3), repeat=6)}
+        tags = chain.best_tags(np.arange(6), emissions, transitions)
         assert tuple(tags) == max(scores, key=scores.get)
-        n_skipped += 6 - len(places)
-    assert n_skipped > 30
+
+
+def test_decoding_only_the_places_in_doubt_changes_no_tag():
+    n_skipped = n_tagged = 0
+    for seed in range(200):
+        draw = np.random.default_rng(seed)
+        emissions, transitions = draw.normal(0, 0.3, (400, 5)), draw.normal(0, 1.5, (5, 5))
+        transitions += 2 * np.eye(5)
+        emissions[:, 0] += np.repeat(draw.uniform(-1, 9, 16), 25) - 30 * (draw.random(400) < 0.01)
+        (places,) = np.nonzero(chain.in_doubt(emissions, transitions))
+        tags = np.zeros(400, int)
+        tags[places] = chain.best_tags(places, emissions[places], transitions)
+        assert (tags == chain.best_tags(np.arange(400), emissions, transitions)).all()
+        n_skipped, n_tagged = n_skipped + 400 - len(places), n_tagged + np.count_nonzero(tags)
+    assert min(n_skipped, n_tagged) > 5000
 
 
 def test_the_loss_is_that_of_the_sum_over_all_taggings():
@@ -34,10 +44,17 @@ def test_the_loss_is_that_of_the_sum_over_all_taggings():
     emissions, transitions = draw.normal(0, 2, (5, 3)), draw.normal(0, 1, (3, 3))
     tags = np.array([0, 1, 2, 2, 0])
     handicapped = emissions - chain.MARGIN * np.eye(3)[tags]
-    everything = [score(path, handicapped, transitions) for path in product(range(3), repeat=5)]
-    expected = np.logaddexp.reduce(everything) - score(tags, handicapped, transitions)
+
+    def enumerated(moves):
+        everything = [score(path, handicapped, moves) for path in product(range(3), repeat=5)]
+        return np.logaddexp.reduce(everything) - score(tags, handicapped, moves)
+
     loss, _, _ = chain.loss_and_gradients(emissions[:, :, None], transitions, tags[:, None])
-    assert loss == pytest.approx(expected + chain.TRANSITION_PENALTY / 2 * (transitions**2).sum())
+    assert loss == pytest.approx(
+        enumerated(transitions)
+        + chain.UNCHAINED_WEIGHT * enumerated(np.zeros((3, 3)))
+        + chain.TRANSITION_PENALTY / 2 * (transitions**2).sum()
+    )
 
 
 def test_gradients_through_time_match_finite_differences():
