@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +15,13 @@ from reeltone.sources.filesystem import Folder
 from reeltone.sources.store import Store
 
 BACKFILL_DELIVERIES = 3
+# No row is ever too late for these jobs, so their state grows, and must not live on the heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -46,9 +55,11 @@ class StreamJob(ABC):
         writer = (
             self.prepare(reader.parquet(self.inbox.path))
             .writeStream.foreachBatch(self.process)
+            .outputMode("update")
             .option("checkpointLocation", (self.store.folder / "checkpoint").path)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_on_disk(self.spark):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Consume what is in the inbox now, and stop."""
@@ -58,18 +69,35 @@ class StreamJob(ABC):
         """Send all of a stored table through the stream, in ascending order of ``delivery``.
 
         Without that whole-number column the rows are dealt into a few deliveries by hash.
-        Deliveries that an earlier backfill already put in the inbox are not sent again.
+        A delivery is named after its content. One that is in the inbox already is not sent
+        again; one that has changed is sent whole, and the job passes over the rows it has seen.
         """
-        if delivery is None:
-            delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(BACKFILL_DELIVERIES))
+        row_hash = F.xxhash64(F.to_json(F.struct(*rows.columns)))
+        delivery = F.pmod(row_hash, F.lit(BACKFILL_DELIVERIES)) if delivery is None else delivery
+        numbered = rows.withColumn("delivery", delivery)
         staged = self.inbox.new_temporary("_staged") / "deliveries"
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged.path)
+        numbered.write.partitionBy("delivery").parquet(staged.path)
+        written = self.spark.read.schema(numbered.schema).parquet(staged.path)
+        digests = written.groupBy("delivery").agg(F.sum(row_hash.cast("decimal(38)"))).dropna()
         query = self.start()
         try:
-            for number in staged.numbers("delivery="):
-                target = self.inbox / f"backfill-{number}"
+            for number, digest in sorted(digests.collect()):
+                target = self.inbox / f"backfill-{number}-{int(digest) % 2**64:016x}"
                 if not target.exists():
                     (staged / f"delivery={number}").publish_as(target)
                 query.processAllAvailable()
         finally:
             query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query started in here keeps its state in RocksDB, unless the session has chosen a store."""
+    unchosen = [key for key in STATE_STORE if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, STATE_STORE[key])
+    try:
+        yield
+    finally:
+        for key in unchosen:
+            spark.conf.unset(key)

@@ -1,7 +1,7 @@
 """Tables and answers that follow streams of ratings and requests.
 
-No row is ever too late for these jobs, so they use no watermark. Two of them remember every key
-that they have seen in Spark's state store; at scale, use its RocksDB provider.
+No row is ever too late for these jobs, so they use no watermark. They remember what they have
+seen in Spark's keyed state, where a batch looks up only its own keys.
 """
 
 from __future__ import annotations
@@ -10,46 +10,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.functions.numeric import epoch_day
+from reeltone.functions.ratings import is_on_scale
 from reeltone.operators.recommend.catalog import modelled_movies
 from reeltone.operators.recommend.neighbors import NeighborModel
-from reeltone.operators.recommend.ratings import PAIR, current_ratings, rating_changes
-from reeltone.operators.skew import Lookup
+from reeltone.operators.recommend.ratings import PAIR, RECENCY
 from reeltone.sources.rating_csv import extract_ratings
 from reeltone.sources.scratch import materialize
-from reeltone.sources.store import Store, Table
+from reeltone.sources.store import Store
 from reeltone.sources.tables import SCHEMAS
 from reeltone.streaming.job import StreamJob
+from reeltone.streaming.totals import RunningTotals
 
 
 class MovieMeansStream(StreamJob):
     """Keeps each movie's mean current, where a newer rating replaces the user's earlier one.
 
-    ``rating_changes`` logs the ratings that became current in each batch. A batch looks up what
-    it supersedes there, and applies only the differences to ``movie_totals``.
+    Keyed state holds each pair's distinct ratings with the time of the batch that brought them.
+    A batch so finds what it supersedes, and upserts only the differences into ``movie_totals``.
     """
 
     SCHEMA = SCHEMAS["ratings"]
 
     def __init__(self, store: Store, inbox: str | None = None):
         super().__init__(store, inbox)
-        self._changes = store.table("rating_changes", f"{self.SCHEMA}, previous_rating double")
-        self._totals = store.table(
-            "movie_totals", "movie_id bigint, n_ratings bigint, stars double, last_rated_at bigint"
+        schema = "movie_id bigint, n_ratings bigint, stars double, last_rated_at bigint"
+        self._totals = RunningTotals(store, "movie_totals", schema, last_rated_at=F.max)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # A stream's clock stands still during a batch, and shows the same time in a replay.
+        now = F.current_timestamp()
+        return (
+            stream.where(is_on_scale(F.col("rating")))
+            .dropDuplicates()
+            .withColumn("arrived", now)
+            .groupBy(*PAIR)
+            .agg(F.collect_list(F.struct(*RECENCY, "arrived")).alias("given"))
+            .withColumn("now", now)
         )
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        arrived = Lookup.computed(current_ratings(rows), *PAIR)
-        earlier = self._changes.read_all(self._changes.versions(before=batch_id))
-        superseded = current_ratings(arrived.attach(earlier, "left_semi"))
-        changes = self._changes.write(rating_changes(superseded, arrived.table), batch_id)
-        differences = changes.select(
+        current = F.array_max("given")
+        previous = F.array_max(F.filter("given", lambda given: given["arrived"] != F.col("now")))
+        differences = rows.select(
             "movie_id",
-            F.isnull("previous_rating").cast("bigint").alias("n_ratings"),
-            (F.col("rating") - F.coalesce("previous_rating", F.lit(0.0))).alias("stars"),
-            F.col("rated_at").alias("last_rated_at"),
+            previous.isNull().cast("bigint").alias("n_ratings"),
+            (current["rating"] - F.coalesce(previous["rating"], F.lit(0.0))).alias("stars"),
+            current["rated_at"].alias("last_rated_at"),
         )
-        merges = {"n_ratings": F.sum, "stars": F.sum, "last_rated_at": F.max}
-        _accumulate(self._totals, batch_id, differences, "movie_id", merges)
+        self._totals.add(differences, batch_id)
 
     def means(self, movies: DataFrame) -> DataFrame:
         """Raters, mean rating and time of the last rating, for each modelled movie with one."""
@@ -97,9 +105,8 @@ class ErrorMonitorStream(StreamJob):
     def __init__(self, store: Store, model: NeighborModel, inbox: str | None = None):
         super().__init__(store, inbox)
         self.model = model
-        self._days = store.table(
-            "daily_errors", "day_no bigint, n bigint, n_covered bigint, squared_error double"
-        )
+        schema = "day_no bigint, n bigint, n_covered bigint, squared_error double"
+        self._days = RunningTotals(store, "daily_errors", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return extract_ratings(stream).dropDuplicates()
@@ -113,17 +120,9 @@ class ErrorMonitorStream(StreamJob):
             (F.col("n_neighbors") > 0).cast("int").alias("n_covered"),
             F.pow(F.col("rating") - F.col("prediction"), 2).alias("squared_error"),
         )
-        merges = dict.fromkeys(("n", "n_covered", "squared_error"), F.sum)
-        _accumulate(self._days, batch_id, errors, "day_no", merges)
+        self._days.add(errors, batch_id)
 
     def daily_errors(self) -> DataFrame:
         """Per UTC day number: ratings scored, those with a neighbour, and the ``rmse`` over all."""
         rmse = F.sqrt(F.col("squared_error") / F.col("n")).alias("rmse")
         return self._days.read().select("day_no", "n", "n_covered", rmse)
-
-
-def _accumulate(totals: Table, batch_id: int, rows: DataFrame, key: str, merges: dict) -> None:
-    """Upsert ``rows`` into the totals as they stood before this batch, so a replay adds nothing."""
-    before = totals.read_all(totals.versions(before=batch_id)[-1:])
-    merged = before.unionByName(rows).groupBy(key)
-    totals.write(merged.agg(*(merge(name).alias(name) for name, merge in merges.items())), batch_id)

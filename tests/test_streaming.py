@@ -1,19 +1,36 @@
 """The streaming jobs: their results, and what happens on a crash or a repeated delivery."""
 
+import shutil
+from pathlib import Path
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from reeltone.functions.geometry import Centres
+from reeltone.operators.cluster.exemplars import Exemplars
 from reeltone.operators.cluster.incremental import IncrementalClusterer
 from reeltone.plans import streams, streams_sql
 from reeltone.plans.inputs import fit_full_model, read_movies, read_vectors
+from reeltone.sources.filesystem import Folder
+from reeltone.sources.scratch import checkpoint_folder, small_frame
 from reeltone.sources.store import Table
-from reeltone.sources.tables import read_table
+from reeltone.sources.tables import SCHEMAS, read_table
 from reeltone.streaming.clusters import ClusterStream, DriftStream, ExemplarStream
 from reeltone.streaming.ratings import ErrorMonitorStream, MovieMeansStream, PredictionStream
+from reeltone.streaming.totals import BATCHES_PER_SNAPSHOT
 from tests import brute_force as brute
-from tests.support import assert_same_table, rows, run_sql
+from tests.support import assert_same_table, by_id, rows, run_sql
+
+
+@pytest.fixture(autouse=True)
+def two_state_stores(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 @pytest.fixture
@@ -79,8 +96,8 @@ def expected_drift(tracks):
     return result
 
 
-def expected_exemplars(tracks):
-    waves = [tracks.batches == batch for batch in np.unique(tracks.batches)]
+def expected_exemplars(tracks, waves=None):
+    waves = waves or [tracks.batches == batch for batch in np.unique(tracks.batches)]
     held = brute.exemplars(tracks, waves, by_batch=True)
     return sorted(
         (c, tracks.ids[row], tracks.batches[row], copies) for (c, row), copies in held.items()
@@ -134,14 +151,76 @@ def test_exemplar_stream_survives_mishaps(
     assert held == expected_exemplars(brute.Tracks.read(odd_dir))
 
 
-def test_other_tracks_under_a_finished_batch_number_are_set_aside(store, feature_deliveries):
-    job, first = ExemplarStream(store), feature_deliveries[0]
-    late = first.where("track_id = -50").withColumn("track_id", F.lit(77_777).cast("bigint"))
-    for number, delivery in enumerate([first, first, late]):
-        delivery.write.parquet(f"{job.inbox.path}/delivery-{number}")
-        job.catch_up()
-    assert job.models.versions() == [0]
-    assert rows(job.disputed_rows.read_all(), "track_id") == [(77_777,)]
+@pytest.mark.parametrize("kind", [ClusterStream, DriftStream, ExemplarStream])
+def test_a_batch_in_two_parts_is_applied_whole_and_once(spark, odd_dir, store, kind):
+    tracks, vectors = brute.Tracks.read(odd_dir), read_vectors(spark, odd_dir)
+    seeds = Centres.numbered(tracks.seeds())
+    initial = Exemplars.draw(vectors, earliest_batches=True) if kind is ExemplarStream else seeds
+    job = kind(store, initial)
+    job.backfill(vectors.where("batch_no = 0 AND track_id % 2 = 0"), F.col("batch_no"))
+    job.backfill(vectors, F.lit(0))
+    assert len(job.models.versions()) == len(set(tracks.batches)) + 1
+
+    if kind is ClusterStream:
+        assert by_id(job.members()).track_id.tolist() == tracks.ids.tolist()
+        np.testing.assert_allclose(job.summaries().value_sum.sum(0), tracks.vectors.sum(0))
+    elif kind is DriftStream:
+        np.testing.assert_allclose(rows(job.drift()), expected_drift(tracks), atol=1e-6)
+    else:
+        is_early = (tracks.batches == 0) & (tracks.ids % 2 == 0)
+        waves = [is_early, *((tracks.batches == n) & ~is_early for n in np.unique(tracks.batches))]
+        held = rows(job.exemplars().holdings(spark).drop("distance"))
+        assert held == expected_exemplars(tracks, waves)
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (streams.stream_movie_means, "ratings"),
+        (streams.stream_predictions, "score_requests"),
+        (streams.stream_error_monitor, "rating_lines"),
+    ],
+)
+def test_a_second_backfill_adds_the_new_rows(spark, odd_dir, store, tmp_path, query, table):
+    half_dir = shutil.copytree(odd_dir, tmp_path / "half")
+    whole = pq.read_table(f"{odd_dir}/{table}.parquet")
+    pq.write_table(whole[: len(whole) // 2], half_dir / f"{table}.parquet")
+    query(spark, str(half_dir), store.folder.path)
+    expected = run_sql(getattr(streams_sql, query.__name__.upper()), odd_dir)
+    assert_same_table(query(spark, odd_dir, store.folder.path).toArrow(), expected)
+
+
+def test_the_cost_of_a_batch_of_ratings_stays_flat(spark, store, monkeypatch):
+    job, read_all, rows_read = MovieMeansStream(store), Table.read_all, []
+
+    def counting(table, versions):
+        paths = (f"{table.folder.path}/version={version}" for version in versions)
+        rows_read[-1] += sum(len(pq.read_table(path)) for path in paths)
+        return read_all(table, versions)
+
+    checkpoints = Folder(spark, checkpoint_folder(spark))
+    n_checkpoints = len(checkpoints.numbers("rdd-"))
+    monkeypatch.setattr(Table, "read_all", counting)
+    query = job.start()
+    try:
+        for batch in range(20):
+            given = [(user, batch % 10 + movie, 0.5 + batch % 9 / 2, batch)
+                     for user in (-1, batch) for movie in range(3)]
+            staged = job.inbox / f"_{batch}"
+            small_frame(spark, job.SCHEMA, *zip(*given, strict=True)).write.parquet(staged.path)
+            rows_read.append(0)
+            staged.publish_as(job.inbox / str(batch))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    written = [len(pq.read_table(path)) for path in Path(store.folder.path).glob("movie_totals/v*")]
+    assert written == [3] * 20
+    # At most a snapshot of the 12 movies and the batches since; twice when a new one is due.
+    assert max(rows_read) <= 2 * (12 + 3 * BATCHES_PER_SNAPSHOT)
+    assert rows_read[2 * BATCHES_PER_SNAPSHOT] == 12
+    assert len(checkpoints.numbers("rdd-")) == n_checkpoints
+    movies = spark.createDataFrame([(0, "Zero", "Chase")], SCHEMAS["movies"])
+    assert rows(job.means(movies)) == [(0, 3, (0.5 + 1 + 1) / 3, 10)]
 
 
 def test_movie_means_survive_mishaps(spark, odd_dir, store, run_with_mishaps):
