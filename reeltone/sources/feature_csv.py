@@ -103,7 +103,10 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 
 def _with_cells(lines: DataFrame) -> DataFrame:
-    records = lines.withColumn("record", text.without_line_marks(F.col("line")))
+    """Only the first line of a file may start with a byte-order mark."""
+    line, is_first = F.col("line"), F.col("line_no") == 1
+    record = F.when(is_first, text.without_line_marks(line)).otherwise(text.without_return(line))
+    records = lines.withColumn("record", record)
     return records.withColumn("cells", text.once(F.split("record", ",")))
 
 

@@ -14,6 +14,10 @@ from reeltone.operators.ordering import with_position
 from reeltone.operators.skew import Lookup
 from reeltone.sources.scratch import materialize
 
+MAX_RECORD_BYTES = 16 * 2**20
+RUN = ("file_id", "run")
+RECORD = ("file_id", "record_no")
+
 
 class Loaded(NamedTuple):
     """What a loader makes of a delivery: typed rows, and rejected text with a ``reason``."""
@@ -77,6 +81,32 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Numbered lines as CSV records: ``file_id``, ``record_no`` and ``record``.
 
+    A quote that is still open at the end of its file, or after :data:`MAX_RECORD_BYTES`, was cut
+    off. The lines that it would swallow each become a record, so they are not lost with it and
+    no task has to gather them.
+    """
+    lines = _with_record_no(_with_is_open(lines))
+    cut_off = Lookup.computed(
+        lines.groupBy(*RECORD)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.every("is_open").alias("never_ends"),
+            F.sum(F.octet_length("line") + 1).alias("n_bytes"),
+        )
+        .where(F.col("never_ends") | (F.col("n_bytes") > MAX_RECORD_BYTES)),
+        *RECORD,
+    )
+    if not cut_off.is_empty():
+        marked = cut_off.attach(lines, "left", loads=cut_off.table)
+        is_open = F.col("is_open") & F.isnull("n_rows")
+        lines = _with_record_no(marked.withColumn("is_open", is_open))
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    return lines.groupBy(*RECORD).agg(F.array_join(parts, "\n").alias("record"))
+
+
+def _with_is_open(lines: DataFrame) -> DataFrame:
+    """Add each line's ``run``, and ``is_open``: whether it ends within a quoted field.
+
     Whether a line continues a quoted field depends on all the lines before it, which is why
     Spark reads such a file in one task. Here each run of lines is worked through both ways, as
     if it began outside quotes and as if inside. One row per run then tells which way is true.
@@ -90,42 +120,36 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
             "open_from_inside": text.ends_in_open_quote(F.concat(F.lit('"'), line)),
         }
     )
-    in_run = Window.partitionBy("file_id", "run").orderBy("line_no")
+    in_run = Window.partitionBy(*RUN).orderBy("line_no")
     lines = materialize(
         lines.withColumns(
             {
                 "open_from_outside": _is_open_after(in_run, at_start=False),
                 "open_from_inside": _is_open_after(in_run, at_start=True),
-            }
-        ).withColumns(
-            {
-                "ends_from_outside": F.count_if(~F.col("open_from_outside")).over(in_run),
-                "ends_from_inside": F.count_if(~F.col("open_from_inside")).over(in_run),
                 "is_last": F.lead("line_no").over(in_run).isNull(),
             }
         )
     )
-
-    def actual(name: str) -> Column:
-        inside, outside = F.col(f"{name}_from_inside"), F.col(f"{name}_from_outside")
-        return F.when(F.col("starts_inside"), inside).otherwise(outside)
-
     in_file = Window.partitionBy("file_id").orderBy("run")
     runs = (
         lines.where("is_last")
         .withColumn("ends_inside", _is_open_after(in_file, at_start=False))
-        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
-        .withColumn("ends_before", F.sum(actual("ends")).over(in_file) - actual("ends"))
-        .select("file_id", "run", "starts_inside", "ends_before")
-    )
-    record_no = F.col("ends_before") + actual("ends") + actual("open").cast("int")
-    parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    return (
-        Lookup.computed(runs, "file_id", "run")
-        .attach(lines)
-        .groupBy("file_id", record_no.alias("record_no"))
-        .agg(F.array_join(parts, "\n").alias("record"))
+        .select(*RUN, F.lag("ends_inside", default=False).over(in_file).alias("starts_inside"))
     )
+    is_open = F.expr("if(starts_inside, open_from_inside, open_from_outside)")
+    return Lookup.computed(runs, *RUN).attach(lines).withColumn("is_open", is_open)
+
+
+def _with_record_no(lines: DataFrame) -> DataFrame:
+    """Number the records of each file from 1, by the lines that end one in and before each run."""
+    n_ends, earlier = F.count_if(~F.col("is_open")), (Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("file_id").orderBy("run")
+    before = F.sum("n_ends").over(in_file) - F.col("n_ends")
+    runs = lines.groupBy(*RUN).agg(n_ends.alias("n_ends")).select(*RUN, before.alias("before"))
+    in_run = Window.partitionBy(*RUN).orderBy("line_no").rowsBetween(*earlier)
+    record_no = (F.col("before") + n_ends.over(in_run) + 1).alias("record_no")
+    counted = Lookup.computed(runs, *RUN).attach(lines)
+    return materialize(counted.select(*RUN, "line_no", "line", "is_open", record_no))
 
 
 def _is_open_after(so_far: WindowSpec, at_start: bool) -> Column:

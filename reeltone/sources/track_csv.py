@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reeltone.functions import text
 from reeltone.operators.ordering import top_per_group
 from reeltone.operators.skew import Lookup
-from reeltone.sources.files import Loaded
+from reeltone.sources.files import Loaded, join_quoted_lines
 from reeltone.sources.scratch import materialize
 from reeltone.sources.tables import conform
 
@@ -28,19 +28,19 @@ ID_HEADING = "track_id"
 
 def records_of(files: DataFrame) -> DataFrame:
     """Whole files (``file_id``, ``body``) as ``file_id``, ``record_no`` and ``record``."""
-    records = F.posexplode(text.split_records(text.without_line_marks(F.col("body"))))
-    numbered = files.select("file_id", records.alias("place", "record"))
-    return numbered.select("file_id", (F.col("place") + 1).alias("record_no"), "record")
+    lines = F.posexplode(F.split(F.regexp_replace("body", r"\A\ufeff", ""), "\n"))
+    numbered = files.select("file_id", lines.alias("line_no", "line"))
+    return join_quoted_lines(numbered.withColumn("line_no", F.col("line_no") + 1))
 
 
 def load_track_records(records: DataFrame) -> Loaded:
     """The tracks in numbered CSV records; repeated ids and records stay.
 
     Columns are found by their two-level heading, since their order differs between files. An
-    absent column or empty field gives null. A record is rejected for a ``wrong_width`` or a
-    ``bad_id``; blank records and the one that only heads the id column are passed over.
+    absent column or empty field gives null. A record is rejected for an ``open_quote``, a
+    ``wrong_width`` or a ``bad_id``; blank ones and the heading of the id column are passed over.
     """
-    records = materialize(records.withColumn("record", F.regexp_replace("record", r"\r\z", "")))
+    records = materialize(records.withColumn("record", text.without_return(F.col("record"))))
     records = records.withColumn("fields", text.once(text.split_fields(F.col("record"))))
     is_header = F.col("record_no") <= HEADER_RECORDS
     layouts = Lookup.computed(_layouts(records.where(is_header)), "file_id")
@@ -48,8 +48,11 @@ def load_track_records(records: DataFrame) -> Loaded:
 
     id_text = text.field_text(F.get("fields", 0))
     values = {name: text.field_text(F.get("fields", f"{name}_place")) for name in COLUMNS}
-    is_complete = F.size("fields") == F.col("width")
-    reason = F.when(~is_complete, "wrong_width").when(F.isnull("track_id"), "bad_id")
+    reason = (
+        F.when(text.ends_in_open_quote(F.col("record")), "open_quote")
+        .when(F.size("fields") != F.col("width"), "wrong_width")
+        .when(F.isnull("track_id"), "bad_id")
+    )
     checked = (
         data.where(~id_text.eqNullSafe(ID_HEADING))
         .withColumns({"track_id": text.to_integer(id_text), **values})

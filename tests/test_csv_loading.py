@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reeltone.jobs import inputs as job_inputs
 from reeltone.plans import loading
 from reeltone.sources import catalog_csv, feature_csv, rating_csv, track_csv
 from reeltone.sources.files import join_quoted_lines, read_lines
@@ -173,6 +174,32 @@ def test_track_columns_are_found_by_both_headings(spark):
     assert rows(loaded.rejected, "reason") == [("bad_id",), ("bad_id",), ("wrong_width",)]
 
 
+@pytest.mark.parametrize("later_quote", [False, True])
+def test_a_cut_off_quote_costs_both_readers_only_its_own_line(
+    spark, store, tmp_path, monkeypatch, later_quote
+):
+    # Track 2's title is deliberately cut off; a stray quote far behind it must not close it.
+    monkeypatch.setattr("reeltone.sources.files.MAX_RECORD_BYTES", 1000 if later_quote else 10**6)
+    titles = {1: "two\nlines"} | {n: f"title {n}" for n in range(3, 5003)}
+    titles[4000] += '"' * later_quote
+    plain = "".join(f"{n},{title}\n" for n, title in titles.items() if n > 1)
+    body = f',track\n,title\n1,"two\nlines"\n2,"cut off\n{plain}'
+    (tmp_path / "tracks.csv").write_text(body)
+
+    loaded = load_tracks(spark, body)
+    from_file = job_inputs.read_tracks(store, str(tmp_path / "tracks.csv"))
+    for tracks, rejected in (loaded, (from_file, store.table("rejected_track_records").read())):
+        assert rows(tracks, "track_id", "title") == list(titles.items())
+        assert rows(rejected) == [(1, 4, '2,"cut off', "open_quote")]
+
+
+def test_a_byte_order_mark_is_no_part_of_an_id(spark):
+    lines = lines_of(spark, ["\ufeffa,b", "c,d", "e,f", "track_id,", "\ufeff2,0.5", "3,0.5\r"])
+    loaded = feature_csv.load_feature_lines(lines)
+    assert rows(loaded.rejected, "line_no", "reason") == [(5, "bad_id")]
+    assert rows(loaded.rows) == rows(feature_csv.extract_vectors(lines, 1)) == [(1, 6, 3, [0.5])]
+
+
 def test_a_very_long_quoted_field(spark):
     title = 'ab"",\n' * 100_000
     loaded = load_tracks(spark, f',track\n,title\n1,"{title}"\n2,short')
