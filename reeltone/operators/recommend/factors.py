@@ -1,23 +1,27 @@
-"""A low-rank model of taste: biases, plus factors that MLlib's ALS learns from what they leave."""
+"""A low-rank model of taste: biases, plus factors learned from what they leave.
+
+The factors come from alternating least squares with the weighted regularisation of Zhou et al.
+(2008). MLlib's ALS gathers all ratings of an id in one task. Here an id's normal equations are
+plain sums, which every task adds up for the ratings it holds, so a movie with a third of all
+ratings is spread like any other and still has one factor vector.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltone import settings
 from reeltone.functions.draws import SEED
 from reeltone.functions.ratings import SCALE, clip_to_scale
-from reeltone.operators.ordering import with_position
+from reeltone.functions.vectors import batchwise
 from reeltone.operators.recommend.biases import BiasModel
 from reeltone.operators.recommend.ratings import PAIR
-from reeltone.operators.skew import Lookup, hot_keys, with_salt
-from reeltone.sources.scratch import materialize, materialize_with, small_frame
+from reeltone.operators.skew import Lookup
+from reeltone.sources.scratch import materialize
 
-SIDES = ("user", "movie")
 BIAS_ITERATIONS = 2
 MIDDLE_OF_SCALE = (SCALE[0] + SCALE[-1]) / 2
 
@@ -34,42 +38,17 @@ class FactorModel:
     def fit(
         cls, ratings: DataFrame, rank: int = 8, regularization: float = 0.15, iterations: int = 6
     ) -> FactorModel:
-        """Learn ``rank`` factors for every user and movie.
-
-        ALS wants 32-bit ids and solves for each id in one task. So every user and movie is given
-        a dense *slot* number, and a hot one several slots that share out its ratings. Its
-        factors are the mean over its slots.
-        """
-        spark = ratings.sparkSession
+        """Learn ``rank`` factors for every user and movie, starting from a hash of the movie."""
         biases = BiasModel.fit(ratings, BIAS_ITERATIONS)
-        if biases.mean is None:
-            return cls(biases, *(_no_factors(ratings, side) for side in SIDES))
-
         residual = (F.col("rating") - F.col("baseline")).alias("residual")
-        residuals, (n_ratings,) = materialize_with(
-            biases.with_baseline(ratings).select(*PAIR, residual), F.count("*")
-        )
-        salted = residuals
-        for side in SIDES:
-            salted = _with_shard(salted, hot_keys(residuals, [f"{side}_id"]), side)
-        user_slots, movie_slots = (_slots(salted, side) for side in SIDES)
-        blocks = settings.partitions_for(spark, n_ratings)
-        learned = ALS(
-            rank=rank,
-            regParam=regularization,
-            maxIter=iterations,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            userCol="user_slot",
-            itemCol="movie_slot",
-            ratingCol="residual",
-            seed=SEED,
-        ).fit(materialize(movie_slots.attach(user_slots.attach(salted))))
-        return cls(
-            biases,
-            _factors_by_id(learned.userFactors, user_slots, "user", rank),
-            _factors_by_id(learned.itemFactors, movie_slots, "movie", rank),
-        )
+        residuals = materialize(biases.with_baseline(ratings).select(*PAIR, residual))
+        draws = (F.xxhash64("movie_id", F.lit(SEED + n)) / 2.0**64 for n in range(rank))
+        start = biases.movies.table.select("movie_id", F.array(*draws).alias("movie_factors"))
+        movies = Lookup.computed(start, "movie_id")
+        for _ in range(iterations):
+            users = _least_squares(movies.attach(residuals), "user", "movie", rank, regularization)
+            movies = _least_squares(users.attach(residuals), "movie", "user", rank, regularization)
+        return cls(biases, users, movies)
 
     def predict(self, targets: DataFrame) -> DataFrame:
         """Add an on-scale ``prediction``. An unseen user or movie gets the biases alone."""
@@ -81,24 +60,25 @@ class FactorModel:
         return rows.select(*targets.columns, clip_to_scale(estimate).alias("prediction"))
 
 
-def _with_shard(rows: DataFrame, hot: DataFrame | None, side: str) -> DataFrame:
-    if hot is None:
-        return rows.withColumn(f"{side}_shard", F.lit(0))
-    return with_salt(rows, hot, [f"{side}_id"], f"{side}_shard")
-
-
-def _slots(rows: DataFrame, side: str) -> Lookup:
-    keys = [f"{side}_id", f"{side}_shard"]
-    return Lookup.stored(with_position(rows.select(*keys).distinct(), keys, f"{side}_slot"), *keys)
-
-
-def _factors_by_id(learned: DataFrame, slots: Lookup, side: str, rank: int) -> Lookup:
-    means = F.array(*(F.avg(F.col("features")[place]) for place in range(rank)))
-    by_slot = learned.withColumnRenamed("id", f"{side}_slot").join(slots.table, f"{side}_slot")
-    by_id = by_slot.groupBy(f"{side}_id").agg(means.alias(f"{side}_factors"))
-    return Lookup.computed(by_id, f"{side}_id")
-
-
-def _no_factors(ratings: DataFrame, side: str) -> Lookup:
-    schema = f"{side}_id bigint, {side}_factors array<double>"
-    return Lookup.stored(small_frame(ratings.sparkSession, schema), f"{side}_id")
+def _least_squares(
+    rated: DataFrame, side: str, fixed: str, rank: int, regularization: float
+) -> Lookup:
+    """The best factors of each id of ``side``, given those of the ``fixed`` side."""
+    upper, lower = np.triu_indices(rank)
+    factor = [f"{fixed}_factors[{place}]" for place in range(rank)]
+    products = (f"sum({factor[i]} * {factor[j]})" for i, j in zip(upper, lower, strict=True))
+    pulls = (f"sum({value} * residual)" for value in factor)
+
+    def solve(triangles: np.ndarray, right_sides: np.ndarray, n: np.ndarray) -> np.ndarray:
+        matrices = np.empty((len(n), rank, rank))
+        matrices[:, upper, lower] = matrices[:, lower, upper] = triangles
+        matrices += regularization * n[:, None, None] * np.eye(rank)
+        return np.linalg.solve(matrices, right_sides[:, :, None])[:, :, 0]
+
+    equations = rated.groupBy(f"{side}_id").agg(
+        F.expr(f"array({', '.join(products)}) AS products"),
+        F.expr(f"array({', '.join(pulls)}) AS pulls"),
+        F.count("*").alias("n"),
+    )
+    solution = batchwise(solve, "array<double>", "products", "pulls", "n").alias(f"{side}_factors")
+    return Lookup.computed(equations.select(f"{side}_id", solution), f"{side}_id")
