@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltone.jobs import inputs
 from reeltone.operators.recommend.neighbors import NeighborModel
 from reeltone.operators.recommend.ratings import current_ratings, random_split
-from reeltone.operators.recommend.similarity import top_pairs
 from reeltone.sources.report import append_report
 from reeltone.sources.store import Store
 
@@ -34,7 +33,7 @@ def run(
 
     visible = split.train.unionByName(split.held_out) if fit_on_all else split.train
     model = NeighborModel.fit(visible, movies)
-    for pair in top_pairs(model.pairs.table).collect():
+    for pair in model.preview():
         logger.info("%2d. movies %d and %d: %d common raters, similarity %.4f", *pair)
 
     scored = model.score(split.held_out, lower_ids_only)

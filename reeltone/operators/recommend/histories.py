@@ -10,12 +10,14 @@ hash aggregate that is complete within its task.
 Both kinds of skew are cut up, and nobody's ratings are capped:
 
 * A long history is split into blocks of bounded size, and each pair of blocks is a unit of work.
-* A movie with very many raters keeps its stripes where they are, and is combined in each task.
+* A movie with very many co-ratings keeps its stripes where they are, and is summed in each task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +25,15 @@ from pyspark.sql import functions as F
 from reeltone import settings
 from reeltone.functions.numeric import total
 from reeltone.operators.recommend.ratings import PAIR
-from reeltone.operators.skew import Groups, Lookup, hot_keys, oversized_keys, row_bytes
+from reeltone.operators.skew import Groups, Lookup, hot_keys_among, oversized_keys, row_bytes
 from reeltone.sources.scratch import materialize_with
 
 MOVIE_PAIR = ["movie_a", "movie_b"]
 BLOCK = ("user_id", "block")
+# The least that a rating adds to the measured size of its block.
+RATING_BYTES = 16
+# So many packed co-ratings cost a task about as much as one shuffled row.
+CO_RATINGS_PER_ROW = 64
 
 
 @dataclass(frozen=True)
@@ -101,29 +107,56 @@ class Histories:
         A co-rating has ``user_id``, ``movie_a`` < ``movie_b``, and each value twice, with the
         suffixes ``_a`` and ``_b``.
         """
-        blocks = self.blocks.table
-        hot_movies = None
-        # A movie occurs at most once in a block.
-        if self.n_blocks > settings.HOT_KEY_ROWS.get(blocks.sparkSession):
-            movies = blocks.select(F.explode("rated.movie_id").alias("movie_a"))
-            hot_movies = hot_keys(movies, ["movie_a"])
 
         def aggregate(stripes: DataFrame) -> DataFrame:
-            return self._unpack(stripes).groupBy(*MOVIE_PAIR).agg(*aggregates)
+            return self.unpack(stripes).groupBy(*MOVIE_PAIR).agg(*aggregates)
+
+        return self.by_movie().in_place(aggregate, self.partitions())
 
-        by_movie = Groups.split(self._stripes(), ["movie_a"], hot_movies)
-        return by_movie.in_place(aggregate, self._partitions())
+    def by_movie(self) -> Groups:
+        """The stripes, divided into those of ordinary and of hot movies.
 
-    def co_ratings_of(self, pairs: Lookup) -> DataFrame:
-        """The co-ratings of the movie pairs in ``pairs``, with that table's columns."""
-        return pairs.attach(self._unpack(self._stripes()))
+        A stripe has ``user_id``, ``movie_a`` and each ``<value>_a``, and the parallel arrays
+        ``partners`` and ``partner_<value>``.
+        """
+        hot = self._hot_movies()
+        if hot is None:
+            return Groups(["movie_a"], self._stripes(lambda movies: movies), None)
+        ordinary, spread = (
+            self._stripes(methodcaller("join", hot, "movie_a", how))
+            for how in ("left_anti", "left_semi")
+        )
+        return Groups(["movie_a"], ordinary, spread)
 
-    def _partitions(self) -> int:
+    def unpack(self, stripes: DataFrame) -> DataFrame:
+        """One row for each co-rating in ``stripes``."""
+        unpacked = stripes.select("*", F.posexplode("partners").alias("place", "movie_b"))
+        return unpacked.select(
+            "user_id",
+            *MOVIE_PAIR,
+            *(f"{name}_a" for name in self.values),
+            *(F.get(f"partner_{name}", "place").alias(f"{name}_b") for name in self.values),
+        )
+
+    def partitions(self) -> int:
+        """Tasks that the co-ratings should be spread over."""
         return settings.partitions_for(self.blocks.table.sparkSession, self.n_co_ratings)
 
-    def _stripes(self) -> DataFrame:
+    def _hot_movies(self) -> DataFrame | None:
+        """The movies whose stripes, with the co-ratings in them, are too much for one task."""
+        blocks = self.blocks.table
+        # A movie occurs at most once in a block, and meets each other rating at most once.
+        most_rows = self.n_blocks + self.blocks.n_bytes / RATING_BYTES / CO_RATINGS_PER_ROW
+        if most_rows <= settings.HOT_KEY_ROWS.get(blocks.sparkSession):
+            return None
+        partners = (F.size("rated.movie_id") - F.col("place") - 1) * F.col("n_blocks")
+        load = F.sum(1 + partners / CO_RATINGS_PER_ROW).alias("n_rows")
+        return hot_keys_among(_per_movie(blocks).groupBy("movie_a").agg(load), ["movie_a"])
+
+    def _stripes(self, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The stripes of the ``chosen`` movies; those of the others are never cut."""
         blocks = self.blocks.table
-        within_blocks = self._cut_stripes(blocks, "rated", n_lower=F.col("place") + 1)
+        within_blocks = self._cut_stripes(chosen(_per_movie(blocks)), "rated", F.col("place") + 1)
         if self.long_users.is_empty():
             return within_blocks
 
@@ -134,24 +167,23 @@ class Histories:
             .select(*tile, "rated")
         )
         mirrored = copies.toDF("user_id", "other_block", "block", "other_rated")
-        tiles = copies.repartition(self._partitions(), *tile).join(
-            mirrored.repartition(self._partitions(), *tile).hint("merge"), tile
+        tiles = copies.repartition(self.partitions(), *tile).join(
+            mirrored.repartition(self.partitions(), *tile).hint("merge"), tile
         )
         # A movie's place among both blocks, less its place in its own, counts the lower others.
         both = F.sort_array(F.concat("rated.movie_id", "other_rated.movie_id"))
         n_lower = F.array_position("both", F.col("movie_a")).cast("int") - 1 - F.col("place")
-        across_blocks = self._cut_stripes(tiles.withColumn("both", both), "other_rated", n_lower)
-        return within_blocks.unionByName(across_blocks)
+        in_tiles = chosen(_per_movie(tiles.withColumn("both", both)))
+        return within_blocks.unionByName(self._cut_stripes(in_tiles, "other_rated", n_lower))
 
-    def _cut_stripes(self, blocks: DataFrame, partners: str, n_lower: Column) -> DataFrame:
-        """A stripe for each movie in ``rated``: the ``partners`` after the first ``n_lower``."""
+    def _cut_stripes(self, movies: DataFrame, partners: str, n_lower: Column) -> DataFrame:
+        """A stripe for each of ``movies``: the ``partners`` after the first ``n_lower``."""
 
         def remainder(name: str) -> Column:
             return F.slice(f"{partners}.{name}", "start", F.size(f"{partners}.movie_id"))
 
         return (
-            blocks.select("*", F.posexplode("rated.movie_id").alias("place", "movie_a"))
-            .withColumn("start", n_lower + 1)
+            movies.withColumn("start", n_lower + 1)
             .select(
                 "user_id",
                 "movie_a",
@@ -161,14 +193,9 @@ class Histories:
             )
         )
 
-    def _unpack(self, stripes: DataFrame) -> DataFrame:
-        unpacked = stripes.select("*", F.posexplode("partners").alias("place", "movie_b"))
-        return unpacked.select(
-            "user_id",
-            *MOVIE_PAIR,
-            *(f"{name}_a" for name in self.values),
-            *(F.get(f"partner_{name}", "place").alias(f"{name}_b") for name in self.values),
-        )
+
+def _per_movie(blocks: DataFrame) -> DataFrame:
+    return blocks.select("*", F.posexplode("rated.movie_id").alias("place", "movie_a"))
 
 
 def _with_block_count(rows: DataFrame, long_users: Lookup) -> DataFrame:

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from reeltone import settings
 from reeltone.functions.ratings import percentage_error, weighted_mean
 from reeltone.operators.recommend import similarity
 from reeltone.operators.recommend.catalog import of_modelled_movies
 from reeltone.operators.recommend.histories import MOVIE_PAIR, Histories
 from reeltone.operators.recommend.ratings import PAIR
-from reeltone.operators.skew import Groups, Lookup, hot_keys
-from reeltone.sources.scratch import materialize
+from reeltone.operators.skew import Groups, Lookup, hot_keys, hot_keys_among, sample_fraction
+from reeltone.sources.scratch import materialize, small_frame
 from reeltone.sources.store import Store
 
 NO_PREDICTION = 0.0
@@ -56,6 +57,14 @@ class NeighborModel:
         # Few pairs survive in each of the many tasks that found them; avoid a file for each.
         store.table("model_pairs").write(self.pairs.table.hint("rebalance"), version)
 
+    def preview(self, size: int = 10) -> list[Row]:
+        """The ``size`` most similar pairs, which need not be positive ones."""
+        top = similarity.top_pairs(self.pairs.table, size).collect()
+        if len(top) == size:
+            return top
+        every_pair = similarity.from_moments(similarity.pair_moments(self.histories))
+        return similarity.top_pairs(every_pair, size).collect()
+
     def narrowed_to(self, targets: DataFrame) -> NeighborModel:
         """The part of the model that a small batch of targets can use."""
         blocks = self.histories.blocks
@@ -75,7 +84,8 @@ class NeighborModel:
         if lower_ids_only:
             candidates = candidates.where(F.col("neighbor_id") < F.col("movie_id"))
         rating = (F.col("neighbor_stars") / 2).alias("neighbor_rating")
-        matched = self.pairs.attach(candidates)
+        loads = None if self.pairs.is_small() else _pair_loads(self.histories, targets)
+        matched = self.pairs.attach(candidates, loads=loads)
         return matched.select(*targets.columns, "neighbor_id", rating, "n_common", "similarity")
 
     def predict(
@@ -128,3 +138,22 @@ def _candidates(histories: Histories, targets: DataFrame) -> DataFrame:
     target, neighbor = F.col("movie_id"), F.col("neighbor_id")
     pair = {"movie_a": F.least(target, neighbor), "movie_b": F.greatest(target, neighbor)}
     return histories.beside(targets).where(neighbor != target).withColumns(pair)
+
+
+def _pair_loads(histories: Histories, targets: DataFrame) -> DataFrame:
+    """Estimated candidates of the movie pairs that may be hot, without expanding all targets.
+
+    A pair has no more candidates than its two movies have targets. So only the targets of much
+    wanted movies matter, and a sample of those is drawn before they meet their histories.
+    """
+    spark = targets.sparkSession
+    limit = settings.HOT_KEY_ROWS.get(spark)
+    demand = targets.groupBy("movie_id").agg((2 * F.count("*")).alias("n_rows"))
+    wanted = hot_keys_among(demand, ["movie_id"])
+    if wanted is None:
+        return small_frame(spark, "movie_a bigint, movie_b bigint, n_rows double")
+    fraction = sample_fraction(limit)
+    sample = targets.join(wanted, "movie_id", "left_semi").sample(fraction, seed=0)
+    narrowed = replace(histories, blocks=histories.blocks.narrowed_to(sample.select("user_id")))
+    n_rows = (F.count("*") / fraction).alias("n_rows")
+    return _candidates(narrowed, sample).groupBy(*MOVIE_PAIR).agg(n_rows)

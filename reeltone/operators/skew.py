@@ -25,13 +25,18 @@ WORD_BYTES = 8
 ROW_OVERHEAD_BYTES = 16
 
 
+def sample_fraction(limit: int) -> float:
+    """The share of all rows in which keys with more than ``limit`` rows show clearly."""
+    return min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
+
+
 def oversized_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """The keys with more than about ``limit`` rows, and the ``n_parts`` of that size they make.
 
     Counts are estimated from a sample, which is enough: they only decide how a key's rows are
     shared out, and every way of sharing them gives the same result.
     """
-    fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
+    fraction = sample_fraction(limit)
     return (
         rows.select(*keys)
         .sample(fraction, seed=0)
