@@ -74,7 +74,7 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> Iterator[DistanceBlock]:
     b = b - origin
     # With two more columns each, one product gives |a|^2 - 2ab + |b|^2.
     right = np.column_stack([-2 * b, np.ones(len(b)), np.einsum("ij,ij->i", b, b)]).T
-    for block in _blocks(a):
+    for block in in_blocks(a):
         centred = block - origin
         norms = np.einsum("ij,ij->i", centred, centred)
         left = np.column_stack([centred, norms, np.ones(len(block))])
@@ -94,14 +94,28 @@ def nearest_rows(a: np.ndarray, b: np.ndarray, count: int) -> tuple[np.ndarray,
 
 def weighted_distance_sums(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The matrix of distances from ``a`` to ``b``, times ``weights``, without holding it whole."""
-    sums = []
+    return np.concatenate([distances @ weights for distances in _distances(a, b)])
+
+
+def mutual_distance_sums(
+    a: np.ndarray, weights_a: np.ndarray, b: np.ndarray, weights_b: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`weighted_distance_sums` from ``a`` to ``b`` and back, measuring each distance once."""
+    from_a, from_b = [], 0
+    for distances, weights in zip(_distances(a, b), in_blocks(weights_a), strict=True):
+        from_a.append(distances @ weights_b)
+        from_b += distances.T @ weights
+    return np.concatenate(from_a), from_b
+
+
+def _distances(a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
     for _, squared, noise in squared_distances(a, b):
         squared[squared <= noise] = 0
-        sums.append(np.sqrt(squared, out=squared) @ weights)
-    return np.concatenate(sums)
+        yield np.sqrt(squared, out=squared)
 
 
-def _blocks(rows: np.ndarray) -> Iterator[np.ndarray]:
+def in_blocks(rows: np.ndarray) -> Iterator[np.ndarray]:
+    """``rows`` in pieces of :data:`BLOCK_ROWS`."""
     return (rows[start : start + BLOCK_ROWS] for start in range(0, len(rows), BLOCK_ROWS))
 
 
@@ -134,7 +148,7 @@ class Centres:
     def distances(self, vectors: np.ndarray) -> np.ndarray:
         """Exact distances, with a row for each vector and a column for each centre."""
         blocks = [
-            [row_distances(block, point) for point in self.points] for block in _blocks(vectors)
+            [row_distances(block, point) for point in self.points] for block in in_blocks(vectors)
         ]
         return np.concatenate(blocks, axis=1).T
 

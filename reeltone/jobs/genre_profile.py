@@ -30,7 +30,7 @@ def run_on_files(
     tracks_file: str,
     features_file: str,
     out_dir: str,
-    batch_rows: int | None = None,
+    batch_rows: int = inputs.BATCH_ROWS,
     **options: float,
 ) -> DataFrame:
     """Run on CSV files, cutting the features into batches of ``batch_rows``."""

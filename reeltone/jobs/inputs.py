@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,8 @@ from reeltone.sources.tables import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
-DEFAULT_BATCHES = 4
+# Vectors in a batch: about 400 MB of cache at 208 features, whatever the size of the input.
+BATCH_ROWS = 250_000
 
 
 def read_catalog(store: Store, path: str) -> DataFrame:
@@ -38,20 +38,18 @@ def read_tracks(store: Store, path: str) -> DataFrame:
     return track_csv.last_per_track(_quarantine(loaded, store, "rejected_track_records"))
 
 
-def read_vectors(store: Store, path: str, batch_rows: int | None = None) -> DataFrame:
+def read_vectors(store: Store, path: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """The vectors in feature CSV files; of a repeated id, the first good line.
 
-    They are cut in file order into batches of ``batch_rows``, by default into four equal ones,
-    and stored in that order as table ``vectors``, so that reading one batch skips the others.
+    They are cut in file order into batches of ``batch_rows``, and stored as table ``vectors``.
     """
     loaded = feature_csv.load_feature_lines(read_lines(store.spark, path))
     vectors = feature_csv.first_per_track(_quarantine(loaded, store, "rejected_feature_lines"))
     numbered = with_position(vectors, ["file_id", "line_no"])
     width = F.size("features")
-    ((count, narrowest, widest),) = numbered.agg(F.count("*"), F.min(width), F.max(width)).collect()
+    ((narrowest, widest),) = numbered.agg(F.min(width), F.max(width)).collect()
     if narrowest != widest:
         raise ValueError(f"the files in {path} have from {narrowest} to {widest} feature columns")
-    batch_rows = batch_rows or max(1, math.ceil(count / DEFAULT_BATCHES))
     batched = numbered.withColumn("batch_no", F.floor(F.col("position") / batch_rows))
     return store.table("vectors", SCHEMAS["track_features"]).write(batched)
 

@@ -7,17 +7,19 @@ sums, so training takes two passes over the vectors where an iterative fit would
 from __future__ import annotations
 
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltone.functions.geometry import in_blocks
 from reeltone.functions.vectors import batchwise
 from reeltone.operators.cluster.model_table import ModelTable
 from reeltone.operators.cluster.summaries import cluster_spread, correlations
-from reeltone.sources.scratch import cached, small_frame
-
-MAX_GENRES = 10_000
+from reeltone.operators.ordering import with_position
+from reeltone.operators.skew import Lookup
+from reeltone.sources.scratch import cached
 
 
 @dataclass(frozen=True)
@@ -38,17 +40,12 @@ class GenreClassifier(ModelTable):
         keeps it invertible when there are fewer tracks than features.
         """
         with cached(labelled.select("genre", "features")) as labelled:
-            found = labelled.select("genre").distinct().limit(MAX_GENRES + 1).collect()
-            if len(found) > MAX_GENRES:
-                raise ValueError(
-                    f"there are more than {MAX_GENRES} genres; clean their names first"
-                )
-            if not found:
+            numbered = with_position(labelled.select("genre").distinct(), ["genre"], "cluster_id")
+            numbers = Lookup.computed(numbered, "genre")
+            if numbers.is_empty():
                 return cls.empty()
-            names = sorted(row.genre for row in found)
-            schema = "genre string, cluster_id int"
-            numbers = small_frame(labelled.sparkSession, schema, names, range(len(names)))
-            genres = cluster_spread(labelled.join(F.broadcast(numbers), "genre"))
+            names = [name for name, _ in sorted(numbers.table.collect(), key=itemgetter(1))]
+            genres = cluster_spread(numbers.attach(labelled))
             overall = genres.overall()
             origin, scale = overall.mean[0], overall.scales()[0]
             correlation = correlations(labelled, overall)
@@ -67,6 +64,7 @@ class GenreClassifier(ModelTable):
             return vectors.withColumn("predicted_genre", F.lit(None).cast("string"))
 
         def best_genre(features: np.ndarray) -> np.ndarray:
-            return self.genre[(features @ self.weights.T + self.intercept).argmax(axis=1)]
+            scores = (block @ self.weights.T + self.intercept for block in in_blocks(features))
+            return self.genre[np.concatenate([block.argmax(axis=1) for block in scores])]
 
         return vectors.withColumn("predicted_genre", batchwise(best_genre, "string", "features"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltone.functions.numeric import clip, total
 from reeltone.operators.ordering import top_per_group
-from reeltone.sources.scratch import materialize
+from reeltone.sources.scratch import materialize, materialize_with
 
 OTHERS = "Others"
 MIN_SLICE = Fraction(1, 10)
@@ -33,7 +33,8 @@ def genre_counts(labelled: DataFrame) -> DataFrame:
 
 def with_lift(counts: DataFrame) -> DataFrame:
     """Add ``lift``: the genre's share of the cluster over its share of the whole collection."""
-    overall_share = _n_per("genre") / _n_per()
+    counts, (n_members,) = materialize_with(counts, total("n"))
+    overall_share = _n_per("genre") / n_members
     return counts.withColumn("lift", F.col("n") / _n_per("cluster_id") / overall_share)
 
 
@@ -57,11 +58,12 @@ def slices(sliced: DataFrame) -> DataFrame:
 
 def agreement(counts: DataFrame) -> DataFrame:
     """One row: ``n``, ``purity``, normalized mutual information and the adjusted Rand index."""
+    counts, (n_members,) = materialize_with(counts, total("n"))
     cells = counts.withColumns(
         {
             "in_cluster": _n_per("cluster_id").cast("double"),
             "in_genre": _n_per("genre").cast("double"),
-            "in_all": _n_per().cast("double"),
+            "in_all": F.lit(float(n_members)),
             "place": F.row_number().over(Window.partitionBy("cluster_id").orderBy(F.desc("n"))),
         }
     )

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from reeltone.functions.numeric import total
 from reeltone.functions.ratings import genre_list
+from reeltone.operators.ordering import with_position
 from reeltone.operators.recommend.ratings import PAIR, rating_means
 from reeltone.operators.skew import Lookup
 
-MAX_GENRES = 1000
-
 
 def explode_genres(movies: DataFrame) -> DataFrame:
     """One row per movie and genre. A movie without genres has none."""
@@ -82,24 +81,27 @@ def taste_vectors(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user, the share of their ratings that falls on each genre, as ``features``.
 
     Only ratings of movies with a genre count; ``n_ratings`` is their number. Positions follow
-    the sorted genre names.
+    the sorted genre names, which stay a table, so there may be any number of them.
     """
-    names = explode_genres(movies).select("genre").distinct().limit(MAX_GENRES + 1).collect()
-    if len(names) > MAX_GENRES:
-        raise ValueError(f"the catalog has more than {MAX_GENRES} genres; clean their names first")
-    vocabulary = F.lit(sorted(row.genre for row in names)).cast("array<string>")
-    places = F.transform("genres", lambda genre: F.array_position(vocabulary, genre).cast("int"))
-    coded = _with_genre_list(movies).select("movie_id", places.alias("places"))
-    shares = (
-        F.count_if(F.array_contains("places", place + 1)) / F.count("*")
-        for place in range(len(names))
+    listings = explode_genres(movies).drop("title")
+    names = with_position(listings.select("genre").distinct(), ["genre"])
+    # Every rating also counts once at position -1, which so gives the user's total.
+    positions = F.array_append(F.collect_list("position"), -1).alias("positions")
+    coded = Lookup.computed(names, "genre").attach(listings).groupBy("movie_id").agg(positions)
+    counts = F.map_from_entries(F.collect_list(F.struct("position", "count")))
+    shares = F.transform(
+        F.array_repeat(F.lit(0.0), names.count()),
+        lambda zero, position: F.coalesce(F.col("counts")[position] / F.col("n_ratings"), zero),
     )
-    features = F.array(*shares).cast("array<double>")
     return (
         Lookup.computed(coded, "movie_id")
         .attach(ratings)
+        .select("user_id", F.explode("positions").alias("position"))
+        .groupBy("user_id", "position")
+        .count()
         .groupBy("user_id")
-        .agg(F.count("*").alias("n_ratings"), features.alias("features"))
+        .agg(F.max("count").alias("n_ratings"), counts.alias("counts"))
+        .select("user_id", "n_ratings", shares.alias("features"))
     )
 
 

@@ -1,7 +1,7 @@
 """Comparing results."""
 
 import io
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import numpy as np
@@ -29,6 +29,23 @@ def plan_of(frame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that is given the physical plan of every query run in the block, checkpoints too."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_number():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        count = history.executionsCount()
+        return history.executionsList().last().executionId() if count else -1
+
+    plans, before = [], last_number()
+    yield plans
+    executions = map(history.execution, range(before + 1, last_number() + 1))
+    plans += [found.get().physicalPlanDescription() for found in executions if found.isDefined()]
+    assert plans
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 
 from reeltone.functions.ratings import MOMENTS, pearson
 from reeltone.operators.recommend import similarity
+from reeltone.operators.recommend.catalog import taste_vectors
 from reeltone.operators.recommend.factors import FactorModel
 from reeltone.operators.recommend.neighbors import NeighborModel
 from reeltone.operators.recommend.ratings import current_ratings, random_split
 from reeltone.operators.recommend.refresh import SimilarityTable
-from reeltone.plans import prediction, ratings_sql, similarity_sql
+from reeltone.plans import prediction, prediction_sql, ratings_sql, similarity_sql
 from reeltone.plans import similarity as similarity_plans
 from reeltone.plans.inputs import read_ratings
 from reeltone.sources.report import append_report
-from reeltone.sources.tables import read_table
+from reeltone.sources.tables import SCHEMAS, read_table
 from tests import odd_tables
-from tests.support import assert_same_table, plan_of, rows, run_sql
+from tests.support import assert_same_table, executed_plans, plan_of, rows, run_sql
 
 RATINGS = "user_id bigint, movie_id bigint, rating double"
 TRAIN = {
@@ -67,6 +68,32 @@ def test_known_predictions(spark, train, movies, fit_on_all, lower_ids_only, exp
     np.testing.assert_allclose(scored, expected, atol=1e-4)
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_candidates_are_expanded_once_without_broadcasts(spark, odd_dir, no_broadcasts):
+    with executed_plans(spark) as plans:
+        scored = prediction.evaluate_recommender(spark, odd_dir).toArrow()
+    assert sum("neighbor_id" in plan for plan in plans) == 1
+    assert_same_table(scored, run_sql(prediction_sql.EVALUATE_RECOMMENDER, odd_dir))
+
+
+def test_the_preview_shows_pairs_even_if_none_is_positive(train, movies):
+    model = NeighborModel.fit(train.where("movie_id IN (20, 40)"), movies)
+    assert model.preview() == [(1, 20, 40, 3, -1.0)]
+
+
+def test_tastes_over_more_than_a_thousand_genres(spark, train):
+    listed = [(10, None, "|".join(f"g{n:04}" for n in range(1500))), (60, None, "g0000|z")]
+    tastes = rows(taste_vectors(train, spark.createDataFrame(listed, SCHEMAS["movies"])))
+    assert tastes[0] == (1, 1, [1.0] * 1500 + [0.0])
+    assert tastes[2] == (3, 2, [1.0] + [0.5] * 1500)
+
+
 def test_saved_model_predicts_the_same(spark, odd_dir, store, tight_limits):
     assert not NeighborModel.is_saved_in(store)
     split = random_split(read_ratings(spark, odd_dir))
@@ -182,10 +209,11 @@ def test_factors_beat_movie_means(spark, data_root, size, store):
     assert store.table("user_factors").read().columns == ["user_id", "user_factors", "user_bias"]
 
 
-def test_factors_with_hot_users_and_movies_and_64_bit_ids(spark, odd_dir, tight_limits):
-    assert_beats_movie_means(
-        prediction.latent_factor_predictions(spark, odd_dir).toPandas(), odd_dir
-    )
+def test_splitting_hot_users_and_movies_changes_no_factor_prediction(spark, odd_dir, request):
+    unsplit = prediction.latent_factor_predictions(spark, odd_dir).toArrow()
+    assert_beats_movie_means(unsplit.to_pandas(), odd_dir)
+    request.getfixturevalue("tight_limits")
+    assert_same_table(prediction.latent_factor_predictions(spark, odd_dir).toArrow(), unsplit)
 
 
 def test_factors_without_training_ratings_stay_on_the_scale(train):
