@@ -13,15 +13,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.functions.geometry import groups, to_arrow, to_numpy, weighted_distance_sums
+from reeltone.functions.geometry import (
+    groups,
+    mutual_distance_sums,
+    to_arrow,
+    to_numpy,
+    weighted_distance_sums,
+)
 from reeltone.functions.vectors import batchwise
 from reeltone.operators.cluster.assignment import with_distance_to_own
 from reeltone.operators.cluster.summaries import Spread, cluster_spread
-from reeltone.operators.cluster.tiles import apply_in_tiles
+from reeltone.operators.cluster.tiles import apply_to_halves
+from reeltone.operators.skew import Lookup
 from reeltone.sources.scratch import cached, materialize
 
 LANDMARKS_PER_CLUSTER = 400
-SUMS_SCHEMA = "track_id bigint, cluster_id int, sums array<double>"
+SUMS_SCHEMA = "first_id bigint, sums array<double>"
 
 
 def silhouettes(sums: np.ndarray, own: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -42,38 +49,50 @@ def silhouettes(sums: np.ndarray, own: np.ndarray, sizes: np.ndarray) -> np.ndar
 def exact_silhouettes(members: DataFrame) -> DataFrame:
     """``silhouette`` of every member, and their ``mean_silhouette``.
 
-    The arithmetic is quadratic by definition. It is spread over tiles of bounded size, each of
-    which returns one row of sums per member, and copies of a vector are measured against once.
+    The arithmetic is quadratic by definition. It is spread over tiles of bounded size, in which
+    each two different vectors are measured once and the distance counts for both. A tile returns
+    one row of sums per vector, and copies of a vector share their score.
     """
-    # Every member is measured against every cluster, so they all share one grid of tiles.
-    grid = F.lit(0).alias("grid")
-    members = materialize(members.select(grid, "track_id", "cluster_id", "features"))
-    counts = np.array(sorted(members.groupBy("cluster_id").count().collect())).reshape(-1, 2)
-    ids, sizes = counts.T
-
-    def partial_sums(scored: pa.Table, others: pa.Table) -> pa.Table:
-        belongs = to_numpy(others["cluster_id"])[:, None] == ids
-        weights = belongs * to_numpy(others["copies"]).astype(float)[:, None]
-        vectors = (to_numpy(side["features"]) for side in (scored, others))
-        sums = weighted_distance_sums(*vectors, weights)
-        return scored.select(["track_id", "cluster_id"]).append_column("sums", to_arrow(sums))
+    content = F.struct("cluster_id", F.xxhash64("features"), F.hash("features")).alias("content")
+    members = materialize(members.select("track_id", content, "features"))
+    counts = members.groupBy("content.cluster_id").count().collect()
+    ids, sizes = np.array(sorted(counts)).reshape(-1, 2).T
+
+    def side_of(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        belongs = to_numpy(tile["cluster_id"])[:, None] == ids
+        return to_numpy(tile["features"]), belongs * to_numpy(tile["n_rows"]).astype(float)[:, None]
+
+    def partial_sums(first: pa.Table, second: pa.Table | None) -> pa.Table:
+        if second is None:
+            vectors, weights = side_of(first)
+            both, sums = first, weighted_distance_sums(vectors, vectors, weights)
+        else:
+            both = pa.concat_tables([first, second])
+            sums = np.concatenate(mutual_distance_sums(*side_of(first), *side_of(second)))
+        return both.select(["first_id"]).append_column("sums", to_arrow(sums))
 
     def score(sums: np.ndarray, cluster_id: np.ndarray) -> np.ndarray:
         return silhouettes(sums, np.searchsorted(ids, cluster_id), sizes)
 
     distinct = materialize(
-        members.groupBy("grid", "cluster_id", "features").agg(F.count("*").alias("copies"))
+        members.groupBy("content", "content.cluster_id", "features").agg(
+            F.min("track_id").alias("first_id"), F.count("*").alias("n_rows")
+        )
     )
     totals = F.array(*(F.sum(F.col("sums")[column]) for column in range(len(ids))))
-    scores = materialize(
-        apply_in_tiles(members, distinct, "grid", partial_sums, SUMS_SCHEMA)
-        .groupBy("track_id", "cluster_id")
+    scores = Lookup.computed(
+        apply_to_halves(distinct.drop("content"), "first_id", partial_sums, SUMS_SCHEMA)
+        .groupBy("first_id")
         .agg(totals.cast("array<double>").alias("sums"))
+        .join(distinct.drop("features"), "first_id")
         .withColumn("silhouette", batchwise(score, "double", "sums", "cluster_id"))
-        .drop("sums")
+        .select("content", "cluster_id", "n_rows", "silhouette"),
+        "content",
+    )
+    ((mean,),) = scores.table.selectExpr("sum(silhouette * n_rows) / sum(n_rows)").collect()
+    return scores.attach(members.drop("features"), loads=scores.table).select(
+        "track_id", "cluster_id", "silhouette", F.lit(mean).cast("double").alias("mean_silhouette")
     )
-    ((mean,),) = scores.agg(F.avg("silhouette")).collect()
-    return scores.withColumn("mean_silhouette", F.lit(mean).cast("double"))
 
 
 @dataclass(frozen=True)
@@ -121,11 +140,11 @@ class Landmarks:
         return weighted_distance_sums(vectors, self.points, self.weights)
 
 
-def estimated_silhouettes(members: DataFrame) -> DataFrame:
+def estimated_silhouettes(members: DataFrame, size: int = LANDMARKS_PER_CLUSTER) -> DataFrame:
     """Per cluster: ``n``, and the mean ``silhouette`` of all its members against landmarks."""
     with cached(members) as kept:
         spread = cluster_spread(kept)
-        landmarks, ids, sizes = Landmarks.draw(kept, spread), spread.cluster_id, spread.n
+        landmarks, ids, sizes = Landmarks.draw(kept, spread, size), spread.cluster_id, spread.n
 
     def score(cluster_id: np.ndarray, features: np.ndarray) -> np.ndarray:
         own = np.searchsorted(ids, cluster_id)

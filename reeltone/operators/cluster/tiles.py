@@ -12,7 +12,8 @@ import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,9 +51,7 @@ def apply_in_tiles(
         F.max(F.greatest(n_left, n_right)),
     )
 
-    side_for_all_cores = math.ceil(math.sqrt(n_distances / settings.core_count(spark)))
-    side = min(settings.TILE_ROWS.get(spark), max(MIN_SIDE, side_for_all_cores))
-    keys = [key]
+    side, keys = _tile_side(spark, n_distances), [key]
     if (longest or 0) > side:
         shapes = sizes.where(F.greatest(n_left, n_right) > side).select(
             key,
@@ -78,6 +77,43 @@ def apply_in_tiles(
     return left_tiles.cogroup(right_tiles).applyInArrow(on_tile, schema)
 
 
+def apply_to_halves(
+    rows: DataFrame,
+    id_column: str,
+    function: Callable[[pa.Table, pa.Table | None], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Cut ``rows`` into blocks, and call ``function`` once for each two and once for each alone.
+
+    For a symmetric measure this is the upper triangle of the grid: half of its tiles and half of
+    its copies. ``rows`` should be cheap to read twice.
+    """
+    spark, n_rows = rows.sparkSession, rows.count()
+    n_blocks = max(1, math.ceil(n_rows / _tile_side(spark, n_rows**2 / 2)))
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def on_tile(blocks: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        if blocks[0] == blocks[1]:
+            return function(tile, None)
+        first, second = (tile.filter(pc.equal(tile["block"], block)) for block in blocks)
+        return function(first, second) if len(first) and len(second) else nothing
+
+    corners = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    return (
+        rows.withColumn("block", F.pmod(F.hash(id_column), F.lit(n_blocks)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .withColumns(corners)
+        .repartition(settings.partitions_for(spark, n_rows**2 / 2 * ROWS_PER_DISTANCE), *corners)
+        .groupBy(*corners)
+        .applyInArrow(on_tile, schema)
+    )
+
+
+def _tile_side(spark: SparkSession, n_distances: float) -> int:
+    side_for_all_cores = math.ceil(math.sqrt(n_distances / settings.core_count(spark)))
+    return min(settings.TILE_ROWS.get(spark), max(MIN_SIDE, side_for_all_cores))
+
+
 def _place_on_grid(rows: DataFrame, grids: Lookup, own: str, every: str) -> DataFrame:
     n_own, n_every = (F.coalesce(f"n_{axis}", F.lit(1)) for axis in (own, every))
     placed = grids.attach(rows, "left").withColumn(own, F.pmod(F.xxhash64(*rows.columns), n_own))
