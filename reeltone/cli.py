@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -22,6 +23,7 @@ from reeltone.plans import (
     similarity,
     streams,
 )
+from reeltone.session import job_session
 from reeltone.sources.store import Store
 
 PLAN_MODULES = (
@@ -46,10 +48,13 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, out_dir: str) -> DataFrame:
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, out_dir: str, options: Sequence[tuple] = ()
+) -> DataFrame:
     """Run a query with its own tables in ``out_dir``, and store what it returns as ``result``."""
-    query = queries()[name]
-    options = {"out_dir": out_dir} if "out_dir" in inspect.signature(query).parameters else {}
+    query, options = queries()[name], dict(options)
+    if "out_dir" in inspect.signature(query).parameters:
+        options["out_dir"] = out_dir
     return Store(spark, out_dir).save("result", query(spark, data_dir, **options))
 
 
@@ -63,9 +68,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reeltone").setLevel(logging.INFO)
-    session = SparkSession.builder.appName("reeltone").config("spark.ui.enabled", spark_ui)
     try:
-        run(session.getOrCreate(), **options).show()
+        run(job_session(spark_ui), **options).show()
     except TooFewVectors as error:
         raise SystemExit(f"reeltone: {error}") from error
 
@@ -97,13 +101,15 @@ def _parser() -> argparse.ArgumentParser:
     option("--k", type=_positive, help="number of clusters (16)")
     option("--threshold", type=float, help="distance beyond which a track is an outlier (1420)")
     option("--iterations", type=_positive, help="assignments of each batch (3)")
-    option("--batch-rows", type=_positive, help="rows in a batch (a quarter of all)")
+    option("--batch-rows", type=_positive, help="rows in a batch (250,000)")
 
     option = command("select-k", select_k.run_on_files, select_k.__doc__, *music_paths)
     option("--subset", help="metadata subset to cluster (small)")
     option("--ks", type=_positive, nargs="+", help="numbers of clusters to try (8 to 16)")
     option("--dropped", type=int, nargs="*", help="positions to leave out (96-107, 180-191)")
     option("--criterion", choices=CRITERIA, help="what decides the best k (mean_density)")
+    option("--leaves", type=_positive, help="leaves of the hierarchy (384, or twice the largest k)")
+    option("--landmarks", type=_positive, help="tracks per cluster behind a silhouette (400)")
 
     option = command("exemplars", exemplars.run_on_files, exemplars.__doc__, *music_paths[1:])
     option("--k", type=_positive, help="number of clusters (16)")
@@ -114,11 +120,23 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=queries(), metavar="name", help="see the list command")
     option("data_dir")
     option("out_dir")
+    option("options", type=_keyword, nargs="*", metavar="name=value", help="such as k=8 ks=[4,8]")
 
     command("list", None, "List the queries.")
     return parser
 
 
+def _keyword(text: str) -> tuple[str, object]:
+    """A query's keyword argument; a value that is not JSON is taken as text."""
+    name, is_assigned, value = text.partition("=")
+    if not is_assigned:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form name=value")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _positive(text: str) -> int:
     if not text.isdigit() or int(text) == 0:
         raise argparse.ArgumentTypeError(f"{text!r} is not a positive whole number")

@@ -24,11 +24,15 @@ def run(
     dropped: Iterable[int] = features.UNINFORMATIVE,
     ks: Iterable[int] = K_RANGE,
     criterion: str = "mean_density",
+    **accuracy: int,
 ) -> DataFrame:
-    """Return the scores of every cluster in every cut, write them as ``k_scores``, log the best."""
+    """Return the scores of every cluster in every cut, write them as ``k_scores``, log the best.
+
+    ``accuracy`` may set the ``leaves`` and ``landmarks`` of :func:`score_cuts`.
+    """
     chosen = features.drop_positions(features.in_subset(vectors, tracks, subset), dropped)
     standardized = features.standardize(materialize(chosen))
-    scores = store.save("k_scores", score_cuts(standardized, ks, criterion))
+    scores = store.save("k_scores", score_cuts(standardized, ks, criterion, **accuracy))
     best = scores.where("is_best").select("k", criterion).first()
     if best is None:
         logger.warning("subset %r has too few distinct vectors to choose k", subset)

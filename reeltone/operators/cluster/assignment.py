@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltone.functions.geometry import Centres, Rule, row_distances
 from reeltone.functions.vectors import batchwise
+from reeltone.operators.skew import ROW_OVERHEAD_BYTES, WORD_BYTES, Lookup
 from reeltone.sources.scratch import materialize, small_frame
 
 CLUSTERS = 16
@@ -67,7 +68,8 @@ def relabel(members: DataFrame, new_ids: Mapping[int, int]) -> DataFrame:
     """Translate ``cluster_id`` through a mapping with one entry per cluster."""
     schema = "cluster_id int, _new_id int"
     mapping = small_frame(members.sparkSession, schema, new_ids.keys(), new_ids.values())
-    translated = members.join(F.broadcast(mapping), "cluster_id")
+    n_bytes = len(new_ids) * (ROW_OVERHEAD_BYTES + 2 * WORD_BYTES)
+    translated = Lookup(mapping, ("cluster_id",), n_bytes).attach(members)
     return translated.withColumn("cluster_id", F.col("_new_id")).select(*members.columns)
 
 

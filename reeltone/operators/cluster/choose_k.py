@@ -12,9 +12,9 @@ from reeltone.functions.geometry import row_distances
 from reeltone.functions.vectors import batchwise
 from reeltone.operators.cluster.assignment import assign
 from reeltone.operators.cluster.quality import density
-from reeltone.operators.cluster.silhouette import Landmarks, silhouettes
+from reeltone.operators.cluster.silhouette import LANDMARKS_PER_CLUSTER, Landmarks, silhouettes
 from reeltone.operators.cluster.summaries import cluster_spread
-from reeltone.operators.cluster.ward import Hierarchy
+from reeltone.operators.cluster.ward import LEAVES, Hierarchy
 from reeltone.sources.scratch import cached, materialize, small_frame
 
 K_RANGE = range(8, 17)
@@ -23,13 +23,18 @@ _CLUSTERS_SCHEMA = "k int, cluster_id int, n bigint, radius double, sse double,
 
 
 def score_cuts(
-    vectors: DataFrame, ks: Iterable[int] = K_RANGE, criterion: str = "mean_density"
+    vectors: DataFrame,
+    ks: Iterable[int] = K_RANGE,
+    criterion: str = "mean_density",
+    leaves: int = LEAVES,
+    landmarks: int = LANDMARKS_PER_CLUSTER,
 ) -> DataFrame:
     """One row per number of clusters ``k`` and cluster: ``n``, ``radius``, ``sse``, ``density``.
 
     Each row also carries its cut's ``mean_density`` and estimated ``silhouette``. ``is_best``
     marks the cut that is highest by ``criterion``, the one with the fewest clusters on a tie.
-    A ``k`` above the number of distinct vectors is skipped.
+    Only a ``k`` above the number of distinct vectors is skipped. More ``leaves`` of the hierarchy
+    and more ``landmarks`` per cluster make the cuts and their silhouettes more exact.
 
     The criterion ``last_cluster`` is an older rule, kept for comparison: the largest k whose
     last cluster is less dense than the mean, with a radius of 0 counting as infinitely dense.
@@ -37,10 +42,11 @@ def score_cuts(
     if criterion not in CRITERIA:
         raise ValueError(f"criterion must be one of {CRITERIA}, not {criterion!r}")
     with cached(vectors.select("track_id", "features")) as vectors:
-        hierarchy = Hierarchy.build(vectors)
-        ks = sorted({k for k in ks if k <= hierarchy.most_clusters})
+        ks = sorted(set(ks))
+        hierarchy = Hierarchy.build(vectors, max(ks, default=1), leaves)
+        ks = [k for k in ks if k <= hierarchy.most_clusters]
         if ks:
-            clusters = _measure_cuts(vectors, hierarchy, ks)
+            clusters = _measure_cuts(vectors, hierarchy, ks, landmarks)
         else:
             clusters = small_frame(vectors.sparkSession, _CLUSTERS_SCHEMA)
 
@@ -66,13 +72,15 @@ def _merit(criterion: str) -> Column:
     return F.when(F.isnotnull(criterion), F.struct(F.col(criterion), -k))
 
 
-def _measure_cuts(vectors: DataFrame, hierarchy: Hierarchy, ks: list[int]) -> DataFrame:
+def _measure_cuts(
+    vectors: DataFrame, hierarchy: Hierarchy, ks: list[int], n_landmarks: int
+) -> DataFrame:
     """The cuts are nested, so means and distance sums of the finest one serve all of them."""
     _, a_leaf_of_each = np.unique(hierarchy.cut(ks[-1]), return_index=True)
     parents = [hierarchy.cut(k)[a_leaf_of_each] for k in ks]
     with cached(assign(vectors, hierarchy.rule(ks[-1])).drop("distance")) as members:
         finest = cluster_spread(members)
-        landmarks = Landmarks.draw(members, finest)
+        landmarks = Landmarks.draw(members, finest, n_landmarks)
         cuts = [(parent, finest.relabelled(parent)) for parent in parents]
 
         def measure(fine_id: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,15 +16,15 @@ from reeltone.operators.ordering import top_per_group
 from reeltone.sources.scratch import materialize, small_frame
 
 
-def growth_by_batch(flagged: DataFrame, k: int) -> DataFrame:
-    """New members, outliers among them, and the running size of ``k`` clusters in each batch."""
+def growth_by_batch(flagged: DataFrame, ids: Sequence[int]) -> DataFrame:
+    """New members, outliers among them, and the running size of clusters ``ids`` by batch."""
     counts = flagged.groupBy(F.col("cluster_id").alias("counted"), "batch_no").agg(
         F.count("*").alias("n"), F.count_if("is_outlier").alias("n_far")
     )
     is_own = F.col("counted") == F.col("cluster_id")
     so_far = Window.partitionBy("cluster_id").orderBy("batch_no")
     return (
-        counts.withColumn("cluster_id", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
+        counts.withColumn("cluster_id", F.explode(F.lit(list(ids)).cast("array<int>")))
         .groupBy("cluster_id", "batch_no")
         .agg(
             total(F.when(is_own, F.col("n"))).alias("n_new"),

@@ -43,9 +43,12 @@ def standardize(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("features", scores)
 
 
-def batch_numbers(vectors: DataFrame) -> list[int]:
-    """The batches that hold a vector, in ascending order."""
-    return sorted(row.batch_no for row in vectors.select("batch_no").distinct().collect())
+def in_chunks(vectors: DataFrame, chunk_rows: int | None) -> DataFrame:
+    """With ``chunk_rows``, replace the batches by chunks of that many vectors as they arrived."""
+    if chunk_rows is None:
+        return vectors
+    chunk_no = F.call_function("div", F.col("position"), F.lit(chunk_rows)).cast("int")
+    return with_position(vectors, ARRIVAL_ORDER).withColumn("batch_no", chunk_no).drop("position")
 
 
 def number_chunks(rows: DataFrame, chunk_rows: int = CHUNK_ROWS, dims: int = DIMS) -> DataFrame:

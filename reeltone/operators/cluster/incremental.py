@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone.functions.geometry import UNPLACED, Centres, Rule
+from reeltone.functions.vectors import batchwise
 from reeltone.operators.cluster.assignment import (
     CLUSTERS,
     OUTLIER_DISTANCE,
@@ -18,15 +20,17 @@ from reeltone.operators.cluster.assignment import (
     relabel,
     with_distance_to_own,
 )
-from reeltone.operators.cluster.features import batch_numbers
-from reeltone.operators.cluster.kmeans import kmeans
+from reeltone.operators.cluster.batches import Batches
+from reeltone.operators.cluster.kmeans import Clustering, Problem, all_starts, best_of
 from reeltone.operators.cluster.merging import merge_down, without_gaps
 from reeltone.operators.cluster.seeding import draw_seeds
-from reeltone.operators.cluster.summaries import Summaries, summarize
-from reeltone.sources.scratch import cached, materialize, small_frame
+from reeltone.operators.cluster.summaries import Summaries, summarize_each
+from reeltone.sources.scratch import cached, small_frame
+from reeltone.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
+ITERATIONS = 3
 MEMBERSHIP = ("track_id", "batch_no", "cluster_id")
 
 
@@ -88,28 +92,26 @@ class IncrementalClusterer:
 
     k: int = CLUSTERS
     threshold: float = OUTLIER_DISTANCE
-    iterations: int = 3
+    iterations: int = ITERATIONS
 
     def fit(self, vectors: DataFrame, measure: bool = False) -> tuple[Summaries, DataFrame]:
         """The final summaries, and ``track_id``, ``batch_no`` and ``cluster_id`` of every vector.
 
-        Batches are read one by one through a filter on ``batch_no``, so a large table should be
-        partitioned or sorted by that column.
-
-        With ``measure``, members also get their ``distance`` to the final mean. That takes a
-        second reading, in which each batch is placed again by its own rule; no vector is shuffled.
+        Each batch is read from a folder of its own, and its members are appended to one table.
+        With ``measure``, that table keeps their vectors too, so that they get their ``distance``
+        to the final mean without a join.
         """
-        seeds = draw_seeds(vectors, self.k).centres()
-        state, placed = ClusterState(), []
-        for batch_no in batch_numbers(vectors):
-            with cached(vectors.where(F.col("batch_no") == batch_no)) as batch:
+        batches, state = Batches(vectors), ClusterState()
+        seeds = draw_seeds(batches.all(), self.k).centres()
+        log = Store(vectors.sparkSession).table("members")
+        for batch_no, stored in batches:
+            with cached(stored) as batch:
                 state, rule = self.absorb(state, batch, seeds)
-                members = assign(batch, rule)
-                placed.append(members if measure else materialize(members.select(*MEMBERSHIP)))
+                log.write(assign(batch, rule).select(*MEMBERSHIP, *["features"] * measure))
             logger.info("cluster sizes after batch %d: %s", batch_no, state.summaries.n.tolist())
 
         state = state.finished()
-        members = state.resolve(reduce(DataFrame.unionByName, placed))
+        members = state.resolve(log.read_all())
         if measure:
             measured = with_distance_to_own(members, state.summaries.means())
             members = measured.select(*MEMBERSHIP, "distance")
@@ -122,19 +124,69 @@ class IncrementalClusterer:
 
         ``seeds`` are the centres for a state without clusters; they carry no weight.
         """
-        centres = state.summaries.means() if len(state.summaries) else seeds
-        for _ in range(self.iterations):
-            rule = centres.within(self.threshold)
-            judged = summarize(batch, rule)
-            grown = state.adding(judged.placed())
-            centres = centres.moved_to(grown.summaries.means())
-
-        if UNPLACED in judged.cluster_id:
-            with cached(unplaced(batch, rule)) as outliers:
-                fresh = kmeans(outliers, self.k).numbered_from(grown.next_id())
-            grown = grown.adding(fresh.summaries)
-            rule = otherwise(rule, fresh.centres.nearest)
-        return grown.merged(merge_down(grown.summaries, self.k)), rule
+        (step,) = absorb_together(batch, [Run(self, state, seeds)])
+        return step.state, step.rule
+
+
+class Run(NamedTuple):
+    """A clusterer on its way through the batches."""
+
+    clusterer: IncrementalClusterer
+    state: ClusterState
+    seeds: Centres | None
+
+    def centres(self) -> Centres:
+        return self.state.summaries.means() if len(self.state.summaries) else self.seeds
+
+
+class Step(NamedTuple):
+    """What one batch did to a run."""
+
+    state: ClusterState
+    rule: Rule
+    n_outliers: int
+
+
+def absorb_together(batch: DataFrame, runs: Sequence[Run]) -> list[Step]:
+    """Take several runs through one batch. They share each pass, so their iterations agree."""
+    (iterations,) = {run.clusterer.iterations for run in runs}
+    centres = [run.centres() for run in runs]
+    for _ in range(iterations):
+        steps = _admit_inliers(batch, runs, centres)
+        centres = list(map(Centres.moved_to, centres, (s.state.summaries.means() for s in steps)))
+    if any(step.n_outliers for step in steps):
+        steps = _group_outliers(batch, runs, steps)
+    return [
+        step._replace(state=step.state.merged(merge_down(step.state.summaries, run.clusterer.k)))
+        for run, step in zip(runs, steps, strict=True)
+    ]
+
+
+def _admit_inliers(batch: DataFrame, runs: Sequence[Run], centres: list[Centres]) -> list[Step]:
+    rules = [own.within(run.clusterer.threshold) for run, own in zip(runs, centres, strict=True)]
+    judged = summarize_each(batch, len(rules), lambda vectors: [rule(vectors)[0] for rule in rules])
+    return [
+        Step(run.state.adding(sums.placed()), rule, int(sums.n[sums.cluster_id == UNPLACED].sum()))
+        for run, rule, sums in zip(runs, rules, judged, strict=True)
+    ]
+
+
+def _group_outliers(batch: DataFrame, runs: Sequence[Run], steps: list[Step]) -> list[Step]:
+    problems = [Problem(run.clusterer.k, step.rule) for run, step in zip(runs, steps, strict=True)]
+
+    def is_outlier_somewhere(vectors: np.ndarray) -> np.ndarray:
+        return np.any([problem.covers(vectors) for problem in problems], axis=0)
+
+    def with_new_clusters(step: Step, outcomes: list[Clustering]) -> Step:
+        if not outcomes:
+            return step
+        fresh = best_of(outcomes).numbered_from(step.state.next_id())
+        rule = otherwise(step.rule, fresh.centres.nearest)
+        return Step(step.state.adding(fresh.summaries), rule, step.n_outliers)
+
+    is_wanted = batchwise(is_outlier_somewhere, "boolean", "features")
+    with cached(batch.select("features").where(is_wanted)) as outliers:
+        return list(map(with_new_clusters, steps, all_starts(outliers, problems)))
 
 
 def unplaced(vectors: DataFrame, rule: Rule) -> DataFrame:

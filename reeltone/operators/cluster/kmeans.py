@@ -1,11 +1,16 @@
-"""K-means over all the vectors, with any number of starts sharing each pass.
+"""K-means over all the vectors, with any number of starts and problems sharing each pass.
 
 MLlib's k-means takes no given centres and runs one start per fit, so ten starts would read the
 data ten times as often.
+
+Starts are chosen as in Bahmani et al., "Scalable K-Means++" (2012). Each draws candidates of its
+own from all the vectors, every vector is summed into its nearest candidate, and k-means++ on
+those sums gives the centres. Every start then runs on all the vectors until it has converged.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import NamedTuple
@@ -14,18 +19,19 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from reeltone.functions.draws import SEED
-from reeltone.functions.geometry import Centres, Rule, row_distances
+from reeltone.functions.geometry import UNPLACED, Centres, Rule, row_distances
 from reeltone.operators.cluster.assignment import assign, measured_from, number_by_lowest_member
-from reeltone.operators.cluster.seeding import draw_distinct
-from reeltone.operators.cluster.summaries import Summaries, summarize
+from reeltone.operators.cluster.seeding import draw_each
+from reeltone.operators.cluster.summaries import Summaries, summarize_each
+
+logger = logging.getLogger(__name__)
 
-CANDIDATES_PER_CENTRE = 32
-SETTLING_STEPS = 10
-MAX_PASSES = 50
-# A start is finished when moving its centres gains less than this share of the squared error.
+STARTS = 10
+CANDIDATES_PER_CENTRE = 8
+# A start has converged when moving its centres gains less than this share of the squared error.
 TOLERANCE = 1e-3
-# A start is given up when this many more passes at its present gain would not make it the best.
-PATIENCE = 5
+# Reaching this limit is reported in the log.
+MAX_PASSES = 300
 
 
 class Clustering(NamedTuple):
@@ -44,10 +50,11 @@ class Clustering(NamedTuple):
         moves = row_distances(means.points, self.centres.of(means.ids))
         return float(self.summaries.n @ moves**2)
 
-    def may_beat(self, best: Clustering) -> bool:
-        """Whether more passes are still improving this clustering, and fast enough to matter."""
-        error, gain = self.squared_error(), self.gain()
-        return gain > TOLERANCE * error > 0 and error - PATIENCE * gain < best.squared_error()
+    def has_converged(self) -> bool:
+        return not self.gain() > TOLERANCE * self.squared_error() > 0
+
+    def moved(self) -> Centres:
+        return self.centres.moved_to(self.summaries.means())
 
     def rule(self) -> Rule:
         """Places each vector in its cluster, at its distance from that cluster's mean."""
@@ -60,37 +67,72 @@ class Clustering(NamedTuple):
         )
 
 
+class Problem(NamedTuple):
+    """``k`` clusters are wanted of the vectors that ``taken`` places nowhere, by default of all."""
+
+    k: int
+    taken: Rule | None = None
+
+    def covers(self, vectors: np.ndarray) -> np.ndarray:
+        return self.taken(vectors)[0] == UNPLACED if self.taken else np.ones(len(vectors), bool)
+
+
+class _Start(NamedTuple):
+    problem: int
+    centres: Centres
+
+
 def refine(vectors: DataFrame, centres: Centres, passes: int) -> Centres:
     """Move each centre to the mean of its nearest vectors, if it has any, ``passes`` times."""
-    return _lloyd(lambda rule: summarize(vectors, rule), centres, passes)
+    return refine_each(vectors, [centres], passes)[0]
 
 
-def kmeans(vectors: DataFrame, k: int, n_starts: int = 10, seed: int = SEED) -> Clustering | None:
+def refine_each(vectors: DataFrame, runs: Sequence[Centres], passes: int) -> list[Centres]:
+    """:func:`refine` for several sets of centres at once."""
+    for _ in range(passes):
+        outcomes = _assign_for_all(vectors, [Problem(0)], [_Start(0, run) for run in runs])
+        runs = [outcome.moved() for outcome in outcomes]
+        if not any(len(outcome.summaries) and outcome.gain() for outcome in outcomes):
+            break
+    return list(runs)
+
+
+def kmeans(
+    vectors: DataFrame, k: int, n_starts: int = STARTS, seed: int = SEED
+) -> Clustering | None:
     """The best of ``n_starts`` runs by squared error; None if there are no vectors.
 
     With fewer than ``k`` distinct vectors, each of them becomes a cluster.
     """
-    candidates = draw_distinct(vectors, k * CANDIDATES_PER_CENTRE)
-    if not len(candidates):
-        return None
-    generator = np.random.default_rng(seed)
-    running = [_pick_start(candidates, k, generator) for _ in range(n_starts)]
-    best = None
-    for _ in range(MAX_PASSES):
-        outcomes = _assign_for_all(vectors, running)
-        best = min([best, *outcomes] if best else outcomes, key=Clustering.squared_error)
-        running = [
-            outcome.centres.moved_to(outcome.summaries.means())
-            for outcome in outcomes
-            if outcome.may_beat(best)
-        ]
+    return best_of(all_starts(vectors, [Problem(k)], n_starts, seed)[0])
+
+
+def best_of(outcomes: Sequence[Clustering]) -> Clustering | None:
+    return min(outcomes, key=Clustering.squared_error, default=None)
+
+
+def all_starts(
+    vectors: DataFrame, problems: Sequence[Problem], n_starts: int = STARTS, seed: int = SEED
+) -> list[list[Clustering]]:
+    """Where each start of each problem ends; a problem without vectors has no starts."""
+    running = _choose_starts(vectors, problems, n_starts, seed)
+    finished = [[] for _ in problems]
+    for passes_left in reversed(range(MAX_PASSES)):
         if not running:
             break
-    return best
+        starts, running = running, []
+        for start, outcome in zip(starts, _assign_for_all(vectors, problems, starts), strict=True):
+            if outcome.has_converged() or not passes_left:
+                finished[start.problem].append(outcome)
+            if not outcome.has_converged():
+                running.append(_Start(start.problem, outcome.moved()))
+    if running:
+        logger.warning("%d starts have not converged after %d passes", len(running), MAX_PASSES)
+    return finished
 
 
 def segment(
-    vectors: DataFrame, id_column: str, k: int, n_starts: int = 10
+    vectors: DataFrame, id_column: str, k: int, n_starts: int = STARTS
 ) -> tuple[Summaries, DataFrame]:
     """Run k-means, and number the clusters from 0 in order of their lowest ``id_column``.
 
@@ -103,40 +145,69 @@ def segment(
     return found.summaries.relabelled([new_ids[old] for old in found.summaries.cluster_id]), members
 
 
-def _assign_for_all(vectors: DataFrame, starts: Sequence[Centres]) -> list[Clustering]:
-    """One pass for several sets of centres, told apart by the range of their cluster ids."""
-    k = max(map(len, starts))
-
-    def start(features: np.ndarray) -> Summaries:
-        return Summaries.concat(
-            Summaries.of(number * k + centres.nearest(features)[0], features)
-            for number, centres in enumerate(starts)
-        )
-
-    together = Summaries.aggregate(vectors.select("features"), start, Summaries.combined)
-    number, cluster_id = np.divmod(together.cluster_id, k)
-    together = replace(together, cluster_id=cluster_id)
-    return [Clustering(centres, together.take(number == i)) for i, centres in enumerate(starts)]
-
-
-def _pick_start(candidates: np.ndarray, k: int, generator: np.random.Generator) -> Centres:
-    """Starting centres by k-means++, settled on the candidates to save passes over the data."""
-    chosen = [candidates[generator.integers(len(candidates))]]
-    weights = row_distances(candidates, chosen[0]) ** 2
-    while len(chosen) < k and weights.any():
-        chosen.append(candidates[np.argmax(weights / generator.exponential(size=len(weights)))])
-        weights = np.minimum(weights, row_distances(candidates, chosen[-1]) ** 2)
-
-    def summarize_candidates(rule: Rule) -> Summaries:
-        return Summaries.of(rule(candidates)[0], candidates)
-
-    return _lloyd(summarize_candidates, Centres.numbered(chosen), SETTLING_STEPS)
-
-
-def _lloyd(summarize_by: Callable[[Rule], Summaries], centres: Centres, steps: int) -> Centres:
-    for _ in range(steps):
-        moved = centres.moved_to(summarize_by(centres.nearest).means())
-        if np.array_equal(moved.points, centres.points):
+def _choose_starts(
+    vectors: DataFrame, problems: Sequence[Problem], n_starts: int, seed: int
+) -> list[_Start]:
+    """Three passes: draw k vectors, draw more far from those, and sum up what is near each."""
+    owners = np.repeat(range(len(problems)), n_starts)
+
+    def evenly(features: np.ndarray) -> np.ndarray:
+        return np.array([problem.covers(features) for problem in problems])[owners]
+
+    firsts = draw_each(vectors, [problems[owner].k for owner in owners], evenly, seed)
+    starts = [_Start(p, Centres.numbered(c)) for p, c in zip(owners, firsts, strict=True) if len(c)]
+    if not starts:
+        return []
+    place, ks = _placing(problems, starts), [problems[start.problem].k for start in starts]
+    sizes = [CANDIDATES_PER_CENTRE * k for k in ks]
+    remote = draw_each(vectors, sizes, lambda features: place(features)[1] ** 2, seed + 1)
+    candidates = [
+        _Start(start.problem, Centres.numbered([*start.centres.points, *more]))
+        for start, more in zip(starts, remote, strict=True)
+    ]
+    cells, generator = _assign_for_all(vectors, problems, candidates), np.random.default_rng(seed)
+    return [
+        _Start(start.problem, _centres_of_cells(found.summaries, k, generator))
+        for start, found, k in zip(starts, cells, ks, strict=True)
+    ]
+
+
+def _placing(problems: Sequence[Problem], starts: Sequence[_Start]) -> Callable:
+    """Places vectors for every start; those outside its problem are unplaced, at distance 0."""
+
+    def place(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        covered = [problem.covers(features) for problem in problems]
+        subsets = [features[rows] for rows in covered]
+        ids = np.full((len(starts), len(features)), UNPLACED, np.int32)
+        distances = np.zeros(ids.shape)
+        for number, (problem, centres) in enumerate(starts):
+            if (rows := covered[problem]).any():
+                ids[number, rows], distances[number, rows] = centres.nearest(subsets[problem])
+        return ids, distances
+
+    return place
+
+
+def _assign_for_all(
+    vectors: DataFrame, problems: Sequence[Problem], starts: Sequence[_Start]
+) -> list[Clustering]:
+    place = _placing(problems, starts)
+    sums = summarize_each(vectors, len(starts), lambda features: place(features)[0])
+    return [Clustering(start.centres, s.placed()) for start, s in zip(starts, sums, strict=True)]
+
+
+def _centres_of_cells(cells: Summaries, k: int, generator: np.random.Generator) -> Centres:
+    """K-means++ and Lloyd's steps on the means of ``cells``, each weighing as much as its count."""
+    means, chosen, squared = cells.means().points, [], np.full(len(cells), np.inf)
+    while len(chosen) < k and squared.any():
+        weights = cells.n * (squared if chosen else 1)
+        chosen.append(means[np.argmax(weights / generator.exponential(size=len(cells)))])
+        squared = np.minimum(squared, row_distances(means, chosen[-1]) ** 2)
+
+    centres, owners = Centres.numbered(chosen), None
+    for _ in range(MAX_PASSES):
+        before, (owners, _) = owners, centres.nearest(means)
+        if np.array_equal(before, owners):
             break
-        centres = moved
+        centres = centres.moved_to(cells.relabelled(owners).means())
     return centres

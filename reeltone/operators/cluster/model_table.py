@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from reeltone import settings
 from reeltone.functions.geometry import to_arrow, to_numpy
 
+# An aggregation has at most this many tasks per core, which bounds its partial results.
+TASKS_PER_CORE = 4
+
 
 @dataclass(frozen=True)
 class ModelTable:
@@ -74,9 +77,9 @@ class ModelTable:
             return run
 
         first_level = reducing(lambda batch: start(*map(to_numpy, batch.columns)))
-        partials = rows.mapInArrow(first_level, schema)
+        width = TASKS_PER_CORE * settings.core_count(rows.sparkSession)
+        partials = rows.coalesce(width).mapInArrow(first_level, schema)
         fan_in = settings.FAN_IN.get(rows.sparkSession)
-        width = rows.rdd.getNumPartitions()
         while width > fan_in:
             width = math.ceil(width / fan_in)
             partials = partials.repartition(width).mapInArrow(reducing(cls._from_arrow), schema)

@@ -8,9 +8,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltone.functions.numeric import rank_value
+from reeltone.functions.numeric import rank_value, zero_if_tiny
 from reeltone.functions.vectors import batchwise
 from reeltone.operators.cluster.assignment import with_distance_to_own
+from reeltone.operators.cluster.diameter import farthest_pairs
+from reeltone.operators.cluster.silhouette import LANDMARKS_PER_CLUSTER, estimated_silhouettes
 from reeltone.operators.cluster.summaries import cluster_spread
 from reeltone.sources.scratch import small_frame
 
@@ -18,6 +20,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most 1 / this share of the rows.
 QUANTILE_ACCURACY = 10_000
 ALL_CLUSTERS = -1
+TINY_DISTANCE = 1e-6
 
 
 def density(n: Column, radius: Column) -> Column:
@@ -41,6 +44,23 @@ def radius_and_density(members: DataFrame) -> DataFrame:
     )
 
 
+def quality_table(members: DataFrame, landmarks: int = LANDMARKS_PER_CLUSTER) -> DataFrame:
+    """Per cluster: ``n``, exact ``radius``, ``diameter`` and ``density``, and its ``silhouette``.
+
+    That is estimated from about so many ``landmarks`` per cluster. Distances below a millionth
+    count as 0.
+    """
+    radius, diameter = (zero_if_tiny(F.col(name), TINY_DISTANCE) for name in ("radius", "diameter"))
+    return (
+        radius_and_density(members)
+        .join(farthest_pairs(members).drop("n"), "cluster_id")
+        .join(estimated_silhouettes(members, landmarks).drop("n"), "cluster_id")
+        .withColumns({"radius": radius, "diameter": diameter})
+        .withColumn("density", density(F.col("n"), F.col("radius")))
+        .select("cluster_id", "n", "radius", "diameter", "density", "silhouette")
+    )
+
+
 def separation(members: DataFrame) -> DataFrame:
     """Per cluster: its ``scatter``, the rival that it overlaps most, and the Davies-Bouldin index.
 

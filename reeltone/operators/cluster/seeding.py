@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.functions.draws import SEED, draw_key
-from reeltone.functions.geometry import Centres
+from reeltone.functions.geometry import Centres, groups
 from reeltone.operators.cluster.model_table import ModelTable
 from reeltone.operators.ordering import top_per_group
 from reeltone.sources.scratch import small_frame
@@ -38,9 +39,10 @@ class Seeds(ModelTable):
 
 @dataclass(frozen=True)
 class _Candidates(ModelTable):
-    SCHEMA = "content bigint, priority double, features array<double>"
+    SCHEMA = "draw_no int, ticket bigint, priority double, features array<double>"
 
-    content: np.ndarray
+    draw_no: np.ndarray
+    ticket: np.ndarray
     priority: np.ndarray
     features: np.ndarray
 
@@ -80,16 +82,47 @@ def draw_distinct(vectors: DataFrame, size: int, far_from: Centres | None = None
     that small remote groups are found, and vectors that are already centres are never drawn.
     """
 
-    def start(content: np.ndarray, features: np.ndarray) -> _Candidates:
-        uniform = content / 2.0**64 + 0.5
-        weight = np.ones(len(content)) if far_from is None else far_from.nearest(features)[1] ** 2
-        rows = np.flatnonzero(weight)
-        return _Candidates(content[rows], uniform[rows] / weight[rows], features[rows])
+    def weigh(features: np.ndarray) -> list[np.ndarray]:
+        return [np.ones(len(features)) if far_from is None else far_from.nearest(features)[1] ** 2]
 
-    def keep_first(candidates: _Candidates) -> _Candidates:
-        _, distinct = np.unique(candidates.content, return_index=True)
-        by_priority = np.argsort(candidates.priority[distinct], kind="stable")
-        return candidates.take(distinct[by_priority[:size]])
+    return draw_each(vectors, [size], weigh)[0]
 
-    hashed = vectors.select(F.xxhash64("features").alias("content"), "features")
-    return _Candidates.aggregate(hashed, start, keep_first).features
+
+def draw_each(
+    vectors: DataFrame,
+    sizes: Sequence[int],
+    weigh: Callable[[np.ndarray], Sequence[np.ndarray]],
+    seed: int = SEED,
+) -> list[np.ndarray]:
+    """Independent draws of different vectors from all of them, one per size, in a single pass.
+
+    ``weigh`` gives the chances of some vectors in each draw; with 0 a vector is never drawn.
+    """
+
+    def winners(draw_no: int, tickets: np.ndarray, priorities: np.ndarray) -> np.ndarray:
+        _, distinct = np.unique(tickets, return_index=True)
+        return distinct[np.argsort(priorities[distinct], kind="stable")[: sizes[draw_no]]]
+
+    def start(tickets: np.ndarray, features: np.ndarray) -> _Candidates:
+        drawn = []
+        for draw_no, weights in enumerate(weigh(features)):
+            rows = np.flatnonzero(weights)
+            ticket = tickets[rows, draw_no]
+            priority = (ticket / 2.0**64 + 0.5) / weights[rows]
+            won = winners(draw_no, ticket, priority)
+            columns = np.full(len(won), draw_no), ticket[won], priority[won], features[rows[won]]
+            drawn.append(_Candidates(*columns))
+        return _Candidates.concat(drawn)
+
+    def keep_first(found: _Candidates) -> _Candidates:
+        kept = [
+            rows[winners(found.draw_no[rows[0]], found.ticket[rows], found.priority[rows])]
+            for rows in groups(found.draw_no)
+        ]
+        return found.take(np.concatenate(kept)) if kept else found
+
+    tickets = ", ".join(f"xxhash64(content, {seed}, {draw_no})" for draw_no in range(len(sizes)))
+    hashed = vectors.withColumn("content", F.xxhash64("features"))
+    ticketed = hashed.selectExpr(f"array({tickets}) AS tickets", "features")
+    found = _Candidates.aggregate(ticketed, start, keep_first)
+    return [found.features[found.draw_no == draw_no] for draw_no in range(len(sizes))]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,24 +27,22 @@ class Summaries(ModelTable):
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray) -> Summaries:
         """The summaries of one batch of placed vectors."""
-        rows = []
-        for group in groups(ids):
-            members = vectors[group]
-            squares = np.einsum("ij,ij->j", members, members)
-            rows.append((ids[group[0]], len(group), members.sum(axis=0), squares))
-        return cls(*map(np.array, zip(*rows, strict=True)))
+        return cls(ids, np.ones(len(ids), np.int64), vectors, vectors * vectors).combined()
 
     def __add__(self, other: Summaries) -> Summaries:
         return self.concat([self, other]).combined()
 
     def combined(self) -> Summaries:
         """One row per id, with the rows that share an id added up."""
+        if (np.diff(self.cluster_id) > 0).all():
+            return self
         by_id = groups(self.cluster_id)
-        sums = (
-            np.array([column[group].sum(axis=0) for group in by_id])
-            for column in (self.n, self.value_sum, self.square_sum)
-        )
-        return Summaries(np.unique(self.cluster_id), *sums)
+        result = self.take(np.array([group[0] for group in by_id]))
+        for row, group in enumerate(by_id):
+            if len(group) > 1:
+                for sums, column in zip(result._columns()[1:], self._columns()[1:], strict=True):
+                    sums[row] = column[group].sum(axis=0)
+        return result
 
     def relabelled(self, new_ids: np.ndarray) -> Summaries:
         """The summaries under new ids, one for each row; rows given the same id merge."""
@@ -102,9 +101,13 @@ class Spread(ModelTable):
         """Per cluster and position, whether any two members differ."""
         return self.squared_deviation > 0
 
+    def deviations(self) -> np.ndarray:
+        """Per cluster and position, the population standard deviation."""
+        return np.sqrt(self.squared_deviation / self.n[:, None])
+
     def scales(self) -> np.ndarray:
-        """Population deviations to divide by: infinite at constant positions, which gives 0."""
-        return np.where(self.varies(), np.sqrt(self.squared_deviation / self.n[:, None]), np.inf)
+        """Deviations to divide by: infinite at constant positions, which gives 0."""
+        return np.where(self.varies(), self.deviations(), np.inf)
 
 
 @dataclass(frozen=True)
@@ -130,6 +133,23 @@ def summarize(vectors: DataFrame, rule: Rule) -> Summaries:
     return Summaries.aggregate(vectors.select("features"), start, Summaries.combined)
 
 
+def summarize_each(
+    vectors: DataFrame, n_ways: int, place: Callable[[np.ndarray], Sequence[np.ndarray]]
+) -> list[Summaries]:
+    """:func:`summarize` in ``n_ways`` at once; ``place`` gives the cluster ids under each."""
+
+    def start(features: np.ndarray) -> Summaries:
+        ones, squares = np.ones(len(features), np.int64), features * features
+        return Summaries.concat(
+            Summaries(ids * n_ways + way, ones, features, squares).combined()
+            for way, ids in enumerate(place(features))
+        )
+
+    together = Summaries.aggregate(vectors.select("features"), start, Summaries.combined)
+    cluster_id, ways = np.divmod(together.cluster_id, n_ways)
+    return [replace(together, cluster_id=cluster_id).take(ways == way) for way in range(n_ways)]
+
+
 def cluster_spread(members: DataFrame) -> Spread:
     """The mean and spread of each cluster, in one pass."""
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,12 +22,13 @@ from pyspark.sql import functions as F
 from reeltone.functions.geometry import UNPLACED, Rule
 from reeltone.operators.cluster import merging
 from reeltone.operators.cluster.assignment import CLUSTERS, assign
-from reeltone.operators.cluster.features import batch_numbers
+from reeltone.operators.cluster.batches import Batches
 from reeltone.operators.cluster.incremental import ClusterState, otherwise, unplaced
 from reeltone.operators.cluster.kmeans import kmeans
 from reeltone.operators.cluster.seeding import TooFewVectors
 from reeltone.operators.cluster.summaries import Summaries, summarize
-from reeltone.sources.scratch import cached, materialize
+from reeltone.sources.scratch import cached
+from reeltone.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
@@ -44,7 +44,8 @@ class ThreeSetClusterer:
 
     A vector is accepted if the root mean square of its z-scores is at most ``acceptance``. A
     group is tight if it has ``min_group`` members and its variances average at most
-    ``tightness`` times those within the main clusters.
+    ``tightness`` times those within the main clusters. Tight groups beyond
+    ``max_mini_clusters``, smallest first, stay in the retained table and are tried again.
     """
 
     k: int = CLUSTERS
@@ -58,22 +59,22 @@ class ThreeSetClusterer:
 
         The route is ``accepted``, ``compressed`` or ``retained``: the set that it ended up in.
         """
-        state, retained, members = ClusterState(), vectors.limit(0), []
-        for batch_no in batch_numbers(vectors):
-            with cached(vectors.where(F.col("batch_no") == batch_no).unionByName(retained)) as pool:
+        state, retained = ClusterState(), vectors.limit(0)
+        log = Store(vectors.sparkSession).table("members")
+        is_retained = F.col("cluster_id") == UNPLACED
+        kept_features = F.when(is_retained, F.col("features"))
+        for batch_no, batch in Batches(vectors):
+            with cached(batch.unionByName(retained)) as pool:
                 state, rule = self._absorb(state, pool)
-                is_retained = F.col("cluster_id") == UNPLACED
-                kept_features = F.when(is_retained, F.col("features"))
-                placed = materialize(assign(pool, rule).withColumn("features", kept_features))
-            members.append(placed.where(~is_retained))
+                placed = log.write(assign(pool, rule).withColumn("features", kept_features))
             retained = placed.where(is_retained).select(*vectors.columns)
             logger.info("group sizes after batch %d: %s", batch_no, state.summaries.n.tolist())
-        if not members:
+        if not log.exists():
             raise TooFewVectors(1, 0)
 
         state = state.merged(merging.merge_down(state.summaries, self.k, merging.ward)).finished()
         route = F.when(F.col("cluster_id") < self.k, "accepted").otherwise("compressed")
-        settled = state.resolve(reduce(DataFrame.unionByName, members).withColumn("route", route))
+        settled = state.resolve(log.read_all().where(~is_retained).withColumn("route", route))
         nearest = state.summaries.means().nearest
         leftovers = assign(retained, nearest).withColumn("route", F.lit("retained"))
         columns = ("track_id", "batch_no", "cluster_id", "route")
@@ -98,6 +99,8 @@ class ThreeSetClusterer:
         with cached(unplaced(pool, rule)) as rest:
             grouped = kmeans(rest, self.k, n_starts=1).numbered_from(max(self.k, state.next_id()))
         tight = grouped.summaries.take(self._is_tight(grouped.summaries, typical))
+        room = self.max_mini_clusters - len(minis)
+        tight = tight.take(np.sort(np.argsort(-tight.n, kind="stable")[:room]))
 
         def compression(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             ids, distances = grouped.centres.nearest(vectors)
@@ -124,15 +127,14 @@ class ThreeSetClusterer:
         return (groups.n >= self.min_group) & (relative <= self.tightness * (groups.n - 1))
 
     def _unite_minis(self, state: ClusterState, typical: np.ndarray) -> ClusterState:
-        """Merge the closest mini-clusters while they stay tight, or are too many."""
+        """Merge the closest mini-clusters while they stay tight."""
         new_ids = state.summaries.cluster_id.copy()
         is_mini = new_ids >= self.k
         if not is_mini.any():
             return state
         minis = state.summaries.take(is_mini)
-        for count, owners in merging.merge_levels(minis, 1, merging.closest_means).items():
-            all_tight = self._is_tight(minis.relabelled(owners), typical).all()
-            if count < self.max_mini_clusters and not all_tight:
+        for owners in merging.merge_levels(minis, 1, merging.closest_means).values():
+            if not self._is_tight(minis.relabelled(owners), typical).all():
                 break
             new_ids[is_mini] = owners
         return state.merged(new_ids)

@@ -1,7 +1,7 @@
 """Ward clustering of any number of vectors.
 
 Exact Ward clustering is sequential and needs all pairwise distances. As in BIRCH (Zhang et al.,
-1996), Spark first reduces the vectors to a fixed number of small, tight *leaves*. Ward's
+1996), Spark first reduces the vectors to a chosen number of small, tight *leaves*. Ward's
 criterion depends only on sizes and means, so merging the leaves' summaries is exact from there
 on. The only approximation is that a leaf is never split.
 """
@@ -33,12 +33,22 @@ class Hierarchy:
     levels: dict[int, np.ndarray]
 
     @classmethod
-    def build(cls, vectors: DataFrame, n_leaves: int = LEAVES) -> Hierarchy:
-        """Half of the leaves start at random vectors, and half far from those."""
+    def build(cls, vectors: DataFrame, most_wanted: int, n_leaves: int = LEAVES) -> Hierarchy:
+        """A hierarchy that can be cut into ``most_wanted`` clusters, if so many vectors differ.
+
+        It has ``n_leaves`` leaves, or twice ``most_wanted`` if that is more. Half of them start
+        at random vectors, and half far from those. More leaves come closer to exact Ward
+        clustering, at a proportional cost per vector.
+        """
+        n_leaves = max(n_leaves, 2 * most_wanted)
         points = draw_distinct(vectors, (n_leaves + 1) // 2)
         remote = draw_distinct(vectors, n_leaves // 2, far_from=Centres.numbered(points))
-        leaves = refine(vectors, Centres.numbered([*points, *remote]), LEAF_PASSES)
+        drawn = Centres.numbered([*points, *remote])
+        leaves = refine(vectors, drawn, LEAF_PASSES)
         summaries = summarize(vectors, leaves.nearest)
+        if len(summaries) < min(most_wanted, len(drawn)):
+            # Moving has emptied too many leaves; where it was drawn, each holds its own vector.
+            leaves, summaries = drawn, summarize(vectors, drawn.nearest)
         return cls(leaves, summaries, merging.merge_levels(summaries, 1, merging.ward))
 
     @property

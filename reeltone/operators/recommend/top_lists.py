@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from reeltone.operators.ordering import top_per_group
 from reeltone.operators.recommend import similarity
 from reeltone.operators.recommend.ratings import PAIR
 from reeltone.operators.skew import Groups, Lookup, hot_keys
+from reeltone.sources.scratch import materialize
 
 LINKS_PER_MOVIE = 20
 MIN_LINK_SUPPORT = 5
@@ -70,6 +72,32 @@ def recommend(ratings: DataFrame, links: DataFrame, size: int = 10) -> DataFrame
     return by_user.in_place(best_candidates, partitions)
 
 
+def exposure(lists: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each of ``movies`` with its ``n_ratings`` and ``n_lists``, and how evenly they are listed.
+
+    ``coverage`` is the share that is in any list, and ``gini`` the Gini index of ``n_lists``. It
+    is summed over the distinct counts, of which there are about the root of the lists' length.
+    """
+    mentions = [
+        rows.select("movie_id", F.lit(role).alias("role"))
+        for role, rows in (("movie", movies), ("rating", ratings), ("list", lists))
+    ]
+    counted = materialize(
+        reduce(DataFrame.union, mentions)
+        .groupBy("movie_id")
+        .agg(*(F.count_if(F.col("role") == r).alias(f"n_{r}s") for r in ("rating", "list")))
+    )
+    histogram = sorted(counted.groupBy("n_lists").count().collect())
+    n_movies, n_below, differences = sum(count for _, count in histogram), 0, 0
+    for n_lists, count in histogram:
+        differences += n_lists * count * (2 * n_below + count - n_movies)
+        n_below += count
+    n_entries = sum(n_lists * count for n_lists, count in histogram)
+    coverage = sum(count for n_lists, count in histogram if n_lists) / max(n_movies, 1)
+    gini = differences / (n_movies * n_entries) if n_entries else None
+    return counted.withColumns({"coverage": F.lit(coverage), "gini": F.lit(gini).cast("double")})
+
+
 def liked(ratings: DataFrame, min_rating: float = LIKED_RATING) -> DataFrame:
     """The user-movie pairs rated ``min_rating`` or more."""
     return ratings.where(F.col("rating") >= min_rating).select(*PAIR)

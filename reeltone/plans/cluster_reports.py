@@ -1,120 +1,196 @@
-"""Queries that measure and describe the starting clusters: each track at its nearest seed.
+"""Queries that measure and describe clusters.
 
-The operators behind them take any table of members, so they serve the other clusterings too.
+By default these are the starting clusters: each track at the nearest of 16 seeds. The keywords
+``clusters`` choose others: ``k`` seeds, or ``members``, the folder of a stored table of
+``track_id`` and ``cluster_id`` such as the ``cluster_members`` that a clustering has written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reeltone.functions.numeric import zero_if_tiny
 from reeltone.operators.cluster import description, genres, quality, silhouette
-from reeltone.operators.cluster.assignment import CLUSTERS, assign, flag_outliers
+from reeltone.operators.cluster.assignment import (
+    CLUSTERS,
+    OUTLIER_DISTANCE,
+    assign,
+    flag_outliers,
+    with_distance_to_own,
+)
 from reeltone.operators.cluster.diameter import farthest_pairs
 from reeltone.operators.cluster.features import in_subset
+from reeltone.operators.cluster.incremental import IncrementalClusterer
 from reeltone.operators.cluster.seeding import draw_seeds
+from reeltone.operators.cluster.silhouette import LANDMARKS_PER_CLUSTER
+from reeltone.operators.cluster.summaries import cluster_spread
+from reeltone.operators.skew import Lookup
 from reeltone.plans.inputs import read_tracks, read_vectors
-from reeltone.sources.scratch import on_every_core
-from reeltone.sources.tables import read_table
+from reeltone.sources.filesystem import Folder
+from reeltone.sources.scratch import materialize, on_every_core
+from reeltone.sources.store import Store, Table
+from reeltone.sources.tables import conform, read_table
 
 ROUGH_DIAMETER_ACCURACY = 0.8
 
 
-def cluster_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_growth(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = OUTLIER_DISTANCE,
+    k: int = CLUSTERS,
+    members: str | None = None,
+) -> DataFrame:
     """Follow each cluster's size from batch to batch."""
-    return description.growth_by_batch(flag_outliers(_members(spark, data_dir)), CLUSTERS)
+    flagged = flag_outliers(_members(spark, data_dir, k, members), threshold)
+    stored_ids = flagged.select("cluster_id").distinct()
+    ids = range(k) if members is None else [row.cluster_id for row in stored_ids.collect()]
+    return description.growth_by_batch(flagged, ids)
 
 
-def cluster_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_scatter(spark: SparkSession, data_dir: str, **clusters) -> DataFrame:
     """Give the first two coordinates of every track and centroid, for a scatter plot."""
-    return description.scatter_table(_members(spark, data_dir))
+    return description.scatter_table(_members(spark, data_dir, **clusters))
 
 
-def cluster_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_projection(spark: SparkSession, data_dir: str, **clusters) -> DataFrame:
     """Give the scatter plot on the two principal axes, along which the tracks differ most."""
-    vectors = read_vectors(spark, data_dir)
-    projected = description.principal_components(vectors)
-    return description.scatter_table(_members(spark, data_dir).withColumn("features", projected))
+    members = _members(spark, data_dir, **clusters)
+    projected = description.principal_components(read_vectors(spark, data_dir))
+    return description.scatter_table(members.withColumn("features", projected))
 
 
-def cluster_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_top_features(spark: SparkSession, data_dir: str, **clusters) -> DataFrame:
     """Name the five features in which each cluster differs most from the whole collection."""
     names = read_table(spark, data_dir, "feature_names")
-    return description.distinctive_features(_members(spark, data_dir), names)
+    return description.distinctive_features(_members(spark, data_dir, **clusters), names)
 
 
-def cluster_radius_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_radius_density(spark: SparkSession, data_dir: str, **clusters) -> DataFrame:
     """Give each cluster's radius, farthest member and density, and the mean density."""
-    return quality.radius_and_density(_members(spark, data_dir))
+    return quality.radius_and_density(_members(spark, data_dir, **clusters))
 
 
-def cluster_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_separation(spark: SparkSession, data_dir: str, **clusters) -> DataFrame:
     """Show which clusters overlap most, and score the clustering by the Davies-Bouldin index."""
-    return quality.separation(_members(spark, data_dir))
+    return quality.separation(_members(spark, data_dir, **clusters))
 
 
-def variance_scaled_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def variance_scaled_outliers(spark: SparkSession, data_dir: str, **clusters) -> DataFrame:
     """Flag the tracks that are unusual for their own cluster's spread, in features of any scale."""
-    return quality.variance_scaled_scores(_members(spark, data_dir))
+    return quality.variance_scaled_scores(_members(spark, data_dir, **clusters))
 
 
-def outlier_threshold_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_threshold_quantiles(
+    spark: SparkSession, data_dir: str, threshold: float = OUTLIER_DISTANCE, **clusters
+) -> DataFrame:
     """Estimate quantiles of the distance to the nearest centre, to choose an outlier threshold."""
-    return quality.distance_quantiles(flag_outliers(_members(spark, data_dir)))
+    flagged = flag_outliers(_members(spark, data_dir, **clusters), threshold)
+    return quality.distance_quantiles(flagged)
 
 
-def cluster_diameter(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_diameter(spark: SparkSession, data_dir: str, **clusters) -> DataFrame:
     """Find the exact largest distance between two members of each cluster."""
-    return farthest_pairs(_members(spark, data_dir)).select("cluster_id", "n", "diameter")
+    pairs = farthest_pairs(_members(spark, data_dir, **clusters))
+    return pairs.select("cluster_id", "n", "diameter")
 
 
-def approx_cluster_diameter(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cluster_diameter(spark: SparkSession, data_dir: str, **clusters) -> DataFrame:
     """Find two members of each cluster that are at least four fifths of its diameter apart."""
-    return farthest_pairs(_members(spark, data_dir), ROUGH_DIAMETER_ACCURACY)
+    return farthest_pairs(_members(spark, data_dir, **clusters), ROUGH_DIAMETER_ACCURACY)
 
 
-def silhouette_scores(spark: SparkSession, data_dir: str, subset: str = "small") -> DataFrame:
+def silhouette_scores(
+    spark: SparkSession, data_dir: str, subset: str = "small", **clusters
+) -> DataFrame:
     """Give the exact silhouette of every track of one subset, among that subset's tracks."""
-    vectors = read_vectors(spark, data_dir)
-    chosen = in_subset(vectors, read_tracks(spark, data_dir), subset)
-    rule = draw_seeds(vectors, CLUSTERS).centres().nearest
-    return silhouette.exact_silhouettes(assign(chosen, rule))
+    members = _members(spark, data_dir, **clusters)
+    return silhouette.exact_silhouettes(in_subset(members, read_tracks(spark, data_dir), subset))
+
 
+def approx_silhouette(
+    spark: SparkSession, data_dir: str, landmarks: int = LANDMARKS_PER_CLUSTER, **clusters
+) -> DataFrame:
+    """Estimate each cluster's mean silhouette over the whole collection, in linear time.
 
-def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each cluster's mean silhouette over the whole collection, in linear time."""
-    return silhouette.estimated_silhouettes(on_every_core(_members(spark, data_dir)))
+    Every track is measured against about ``landmarks`` members of each cluster.
+    """
+    members = on_every_core(_members(spark, data_dir, **clusters))
+    return silhouette.estimated_silhouettes(members, landmarks)
 
 
-def member_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_labels(spark: SparkSession, data_dir: str, **clusters) -> DataFrame:
     """List the members that have a genre, to look into the tracks behind a cluster's histogram."""
-    labelled = _labelled(spark, data_dir).dropna(subset="genre")
+    labelled = _labelled(spark, data_dir, **clusters).dropna(subset="genre")
     return labelled.select("track_id", "cluster_id", "genre")
 
 
-def cluster_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_genre_counts(spark: SparkSession, data_dir: str, **clusters) -> DataFrame:
     """Give each cluster's full genre histogram, and how far each genre is over-represented."""
-    return genres.with_lift(genres.genre_counts(_labelled(spark, data_dir)))
+    return genres.with_lift(genres.genre_counts(_labelled(spark, data_dir, **clusters)))
 
 
-def cluster_genre_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_genre_shares(spark: SparkSession, data_dir: str, **clusters) -> DataFrame:
     """Give the slices of each cluster's pie: genres with at least a tenth, and Others."""
-    return genres.slices(genres.with_slice(genres.genre_counts(_labelled(spark, data_dir))))
+    counts = genres.genre_counts(_labelled(spark, data_dir, **clusters))
+    return genres.slices(genres.with_slice(counts))
 
 
-def cluster_genre_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_genre_agreement(spark: SparkSession, data_dir: str, **clusters) -> DataFrame:
     """Score how well the clusters agree with the known genres."""
-    return genres.agreement(genres.genre_counts(_labelled(spark, data_dir)))
+    return genres.agreement(genres.genre_counts(_labelled(spark, data_dir, **clusters)))
 
 
-def fill_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_missing_genres(spark: SparkSession, data_dir: str, **clusters) -> DataFrame:
     """Suggest its cluster's commonest genre for every track that has none."""
-    return genres.suggest_genres(_labelled(spark, data_dir))
-
-
-def _members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return genres.suggest_genres(_labelled(spark, data_dir, **clusters))
+
+
+def fitted_cluster_quality(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: float
+) -> DataFrame:
+    """Fit the one-pass clusterer, and give each track its cluster and that cluster's quality.
+
+    Writes ``cluster_members`` and ``cluster_quality``. ``options`` may set ``k``, ``threshold``
+    and ``iterations``.
+    """
+    store = Store(spark, out_dir)
+    _, members = IncrementalClusterer(**options).fit(read_vectors(spark, data_dir))
+    stored = store.table("cluster_members")
+    stored.write(members)
+    return cluster_quality(spark, data_dir, store.folder.path, members=stored.folder.path)
+
+
+def cluster_quality(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **clusters
+) -> DataFrame:
+    """Give each member of any clustering its cluster's radius, diameter, density and silhouette.
+
+    Writes ``cluster_quality``, with one row per cluster.
+    """
+    members = materialize(on_every_core(_members(spark, data_dir, **clusters)))
+    by_cluster = Store(spark, out_dir).save("cluster_quality", quality.quality_table(members))
+    distance = zero_if_tiny(F.col("distance"), quality.TINY_DISTANCE).alias("distance")
+    measured = with_distance_to_own(members, cluster_spread(members).means())
+    tracks = measured.select("track_id", "cluster_id", distance)
+    joined = Lookup.stored(by_cluster, "cluster_id").attach(tracks)
+    return joined.select(*tracks.columns, *by_cluster.drop("cluster_id").columns)
+
+
+def _members(
+    spark: SparkSession, data_dir: str, k: int = CLUSTERS, members: str | None = None
+) -> DataFrame:
+    """The vectors with ``cluster_id``, and ``distance`` to their seed or stored cluster's mean."""
     vectors = read_vectors(spark, data_dir)
-    return assign(vectors, draw_seeds(vectors, CLUSTERS).centres().nearest)
+    if members is None:
+        return assign(vectors, draw_seeds(vectors, k).centres().nearest)
+    table = Table(Folder(spark, members))
+    stored = table.read() if table.exists() else spark.read.parquet(members)
+    labels = conform(stored, "track_id bigint, cluster_id int").dropna().distinct()
+    joined = materialize(vectors.join(labels, "track_id"))
+    return with_distance_to_own(joined, cluster_spread(joined).means())
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genres.with_genre(_members(spark, data_dir), read_tracks(spark, data_dir))
+def _labelled(spark: SparkSession, data_dir: str, **clusters) -> DataFrame:
+    return genres.with_genre(_members(spark, data_dir, **clusters), read_tracks(spark, data_dir))

@@ -1,23 +1,32 @@
-"""Queries that form clusters."""
+"""Queries that form clusters.
+
+The descriptions give the defaults. ``k`` is the number of clusters, and ``threshold`` the distance
+beyond which a track is an outlier, which must be chosen anew for features of another scale. With
+``chunk_rows`` the input is cut into chunks of that many tracks, in place of its own batches.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltone.functions.draws import SEED
 from reeltone.functions.numeric import zero_if_tiny
 from reeltone.jobs import exemplars as exemplar_job
 from reeltone.jobs import genre_profile as genre_profile_job
 from reeltone.jobs import select_k as select_k_job
-from reeltone.operators.cluster import assignment, features, kmeans, merging
+from reeltone.operators.cluster import assignment, features, kmeans, merging, tuning
 from reeltone.operators.cluster.absorb import StoredClusters
 from reeltone.operators.cluster.assignment import CLUSTERS, OUTLIER_DISTANCE, assign
 from reeltone.operators.cluster.exemplars import EXEMPLARS_PER_CLUSTER
-from reeltone.operators.cluster.incremental import IncrementalClusterer, unplaced
+from reeltone.operators.cluster.features import in_chunks
+from reeltone.operators.cluster.incremental import ITERATIONS, IncrementalClusterer, unplaced
 from reeltone.operators.cluster.seeding import draw_samples, draw_seeds
 from reeltone.operators.cluster.summaries import by_dimension, summarize
 from reeltone.operators.cluster.three_sets import ThreeSetClusterer
-from reeltone.operators.cluster.ward import Hierarchy
+from reeltone.operators.cluster.ward import LEAVES, Hierarchy
 from reeltone.operators.recommend.catalog import taste_vectors
 from reeltone.plans.inputs import read_movies, read_ratings, read_tracks, read_vectors
 from reeltone.sources import feature_csv
@@ -30,79 +39,103 @@ TASTE_STARTS = 3
 MEMBER_COLUMNS = ("track_id", "cluster_id", "distance")
 
 
-def seed_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_centroids(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -> DataFrame:
     """Draw 16 tracks of the first batch, repeatably, as starting centres."""
-    return draw_seeds(read_vectors(spark, data_dir), CLUSTERS).to_frame(spark)
+    return draw_seeds(read_vectors(spark, data_dir), k).to_frame(spark)
 
 
-def seed_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_exemplars(
+    spark: SparkSession, data_dir: str, k: int = CLUSTERS, size: int = EXEMPLARS_PER_CLUSTER
+) -> DataFrame:
     """Draw 16 independent, repeatable samples of ten tracks as starting exemplars."""
-    return draw_samples(read_vectors(spark, data_dir), CLUSTERS, EXEMPLARS_PER_CLUSTER)
+    return draw_samples(read_vectors(spark, data_dir), k, size)
 
 
-def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def centroid_distances(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -> DataFrame:
     """Measure every track against every starting centre, to find the borderline ones."""
     vectors = read_vectors(spark, data_dir)
-    return assignment.distances_to_all(vectors, draw_seeds(vectors, CLUSTERS).centres())
+    return assignment.distances_to_all(vectors, draw_seeds(vectors, k).centres())
 
 
-def assign_nearest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def assign_nearest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = CLUSTERS,
+    threshold: float = OUTLIER_DISTANCE,
+) -> DataFrame:
     """Assign every track to its nearest starting centre, and flag those too far from all.
 
     Writes ``cluster_members``.
     """
     vectors = read_vectors(spark, data_dir)
-    members = assign(vectors, draw_seeds(vectors, CLUSTERS).centres().nearest)
-    flagged = assignment.flag_outliers(members.select(*MEMBER_COLUMNS))
+    members = assign(vectors, draw_seeds(vectors, k).centres().nearest)
+    flagged = assignment.flag_outliers(members.select(*MEMBER_COLUMNS), threshold)
     return Store(spark, out_dir).save("cluster_members", flagged)
 
 
-def cluster_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cluster_summaries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = CLUSTERS
+) -> DataFrame:
     """Reduce each starting cluster to its count, sums and sums of squares, with its centroid.
 
     Writes ``cluster_summaries``.
     """
     vectors = read_vectors(spark, data_dir)
-    summaries = summarize(vectors, draw_seeds(vectors, CLUSTERS).centres().nearest)
+    summaries = summarize(vectors, draw_seeds(vectors, k).centres().nearest)
     stored = Store(spark, out_dir).save("cluster_summaries", summaries.to_frame(spark))
     return by_dimension(stored).withColumn("centroid", F.col("value_sum") / F.col("n"))
 
 
-def refine_centroids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refine_centroids(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = CLUSTERS,
+    passes: int = REFINING_PASSES,
+) -> DataFrame:
     """Refine the starting centres by ten full passes of k-means, and assign every track.
 
     Writes ``centres``.
     """
     vectors = read_vectors(spark, data_dir)
     with cached(on_every_core(vectors)) as kept:
-        centres = kmeans.refine(kept, draw_seeds(kept, CLUSTERS).centres(), REFINING_PASSES)
+        centres = kmeans.refine(kept, draw_seeds(kept, k).centres(), passes)
     Store(spark, out_dir).save("centres", assignment.centres_frame(spark, centres))
     members = assign(vectors, centres.nearest).select(*MEMBER_COLUMNS)
     return members.withColumn("distance", zero_if_tiny(F.col("distance"), 1e-6))
 
 
-def cluster_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cluster_outliers(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = CLUSTERS,
+    threshold: float = OUTLIER_DISTANCE,
+) -> DataFrame:
     """Group the tracks that fit no starting centre into new clusters, by the best of ten starts.
 
     Writes ``outlier_summaries``.
     """
     vectors = read_vectors(spark, data_dir)
-    rule = draw_seeds(vectors, CLUSTERS).centres().within(OUTLIER_DISTANCE)
+    rule = draw_seeds(vectors, k).centres().within(threshold)
     outliers = materialize(unplaced(vectors.select("track_id", "features"), rule))
-    summaries, members = kmeans.segment(outliers, "track_id", CLUSTERS)
+    summaries, members = kmeans.segment(outliers, "track_id", k)
     Store(spark, out_dir).save("outlier_summaries", summaries.to_frame(spark))
     return members.withColumnRenamed("cluster_id", "new_cluster_id")
 
 
-def merge_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_clusters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = CLUSTERS
+) -> DataFrame:
     """Coarsen 32 starting clusters to 16 by merging the closest, and relabel every track.
 
     Writes ``merged_summaries``.
     """
     vectors = read_vectors(spark, data_dir)
-    rule = draw_seeds(vectors, 2 * CLUSTERS).centres().nearest
+    rule = draw_seeds(vectors, 2 * k).centres().nearest
     summaries = summarize(vectors, rule)
-    final_ids = merging.without_gaps(merging.merge_down(summaries, CLUSTERS))
+    final_ids = merging.without_gaps(merging.merge_down(summaries, k))
     Store(spark, out_dir).save("merged_summaries", summaries.relabelled(final_ids).to_frame(spark))
     start_cluster = F.col("cluster_id").alias("start_cluster")
     members = assign(vectors, rule).select("track_id", start_cluster, "cluster_id")
@@ -110,46 +143,99 @@ def merge_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def incremental_clusters(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = CLUSTERS,
+    threshold: float = OUTLIER_DISTANCE,
+    iterations: int = ITERATIONS,
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Cluster the tracks in one pass over their batches, and measure each from its final mean.
 
     Writes ``cluster_summaries`` and ``cluster_members``.
     """
-    store, vectors = Store(spark, out_dir), read_vectors(spark, data_dir)
-    summaries, members = IncrementalClusterer().fit(vectors, measure=True)
+    store, vectors = Store(spark, out_dir), in_chunks(read_vectors(spark, data_dir), chunk_rows)
+    summaries, members = IncrementalClusterer(k, threshold, iterations).fit(vectors, measure=True)
     store.save("cluster_summaries", summaries.to_frame(spark))
     return store.save("cluster_members", members)
 
 
-def three_set_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cluster_parameter_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    ks: Sequence[int] = (8, 12, 16),
+    thresholds: Sequence[int] = (1000, 1420, 2000),
+    iterations: int = ITERATIONS,
+    chunk_rows: int | None = None,
+) -> DataFrame:
+    """Tune the one-pass clusterer: its clusters, errors and outliers at each k and threshold.
+
+    Writes ``sweep_summaries``, which also has every cluster's sums and sums of squares.
+    """
+    store, vectors = Store(spark, out_dir), in_chunks(read_vectors(spark, data_dir), chunk_rows)
+    swept = store.save("sweep_summaries", tuning.sweep(vectors, ks, thresholds, iterations))
+    return swept.drop("value_sum", "square_sum")
+
+
+def cluster_stability(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = CLUSTERS,
+    runs: int = 10,
+    passes: int = REFINING_PASSES,
+) -> DataFrame:
+    """Tell real groups from accidents: how well tracks keep their companions over ten starts."""
+    vectors = on_every_core(read_vectors(spark, data_dir))
+    return tuning.stability(vectors, k, range(SEED, SEED + runs), passes)
+
+
+def three_set_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = CLUSTERS,
+    dropped: Iterable[int] = (),
+) -> DataFrame:
     """Cluster in one pass with a variance-scaled test, holding back the tracks that fit nowhere.
 
     Gives each track's ``cluster_id`` and the ``route`` by which it got there. Writes
-    ``cluster_summaries`` (without the uninformative positions) and ``cluster_members``.
+    ``cluster_summaries`` (without any ``dropped`` positions) and ``cluster_members``.
     """
     store, vectors = Store(spark, out_dir), read_vectors(spark, data_dir)
-    summaries, members = ThreeSetClusterer().fit(features.drop_positions(vectors))
+    summaries, members = ThreeSetClusterer(k).fit(features.drop_positions(vectors, dropped))
     store.save("cluster_summaries", summaries.to_frame(spark))
     return store.save("cluster_members", members)
 
 
-def ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the whole standardized collection bottom-up into 16 by Ward's criterion."""
+def ward_clusters(
+    spark: SparkSession, data_dir: str, k: int = CLUSTERS, leaves: int = LEAVES
+) -> DataFrame:
+    """Cluster the whole standardized collection bottom-up into 16 by Ward's criterion.
+
+    The tracks are first summed into so many ``leaves``; more come closer to the exact hierarchy.
+    """
     vectors = features.drop_positions(on_every_core(read_vectors(spark, data_dir)))
     with cached(features.standardize(vectors)) as standardized:
-        members = assign(standardized, Hierarchy.build(standardized).rule(CLUSTERS))
+        members = assign(standardized, Hierarchy.build(standardized, k, leaves).rule(k))
         return assignment.number_by_lowest_member(members.select(*MEMBER_COLUMNS), "track_id")[0]
 
 
-def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_taste_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -> DataFrame:
     """Segment the users into 16 audiences by the genres that they rate."""
     tastes = taste_vectors(read_ratings(spark, data_dir), read_movies(spark, data_dir))
     with cached(on_every_core(materialize(tastes))) as vectors:
-        return kmeans.segment(vectors, "user_id", CLUSTERS, TASTE_STARTS)[1]
+        return kmeans.segment(vectors, "user_id", k, TASTE_STARTS)[1]
 
 
-def absorb_new_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def absorb_new_tracks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = CLUSTERS,
+    threshold: float = OUTLIER_DISTANCE,
+) -> DataFrame:
     """Add the tracks in delivered feature files to the stored clusters, or set them aside.
 
     Writes ``cluster_summaries``, ``cluster_members`` and ``cluster_outliers``. A first run forms
@@ -158,37 +244,54 @@ def absorb_new_tracks(spark: SparkSession, data_dir: str, out_dir: str | None =
     clusters = StoredClusters(Store(spark, out_dir))
     if not clusters.exists():
         vectors = read_vectors(spark, data_dir)
-        clusters.create(vectors, draw_seeds(vectors, CLUSTERS).centres())
+        clusters.create(vectors, draw_seeds(vectors, k).centres())
     lines = read_table(spark, data_dir, "feature_lines")
     delivered = feature_csv.first_per_track(feature_csv.extract_vectors(lines, features.DIMS))
     stored_ids = read_table(spark, data_dir, "track_features").select("track_id")
-    clusters.absorb(delivered.join(stored_ids, "track_id", "left_anti"))
+    clusters.absorb(delivered.join(stored_ids, "track_id", "left_anti"), threshold)
     return clusters.growth()
 
 
 def cluster_genre_profile(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = CLUSTERS,
+    threshold: float = OUTLIER_DISTANCE,
+    iterations: int = ITERATIONS,
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Cluster the tracks batch by batch into 16, and report each cluster's genre mix.
 
     Writes ``cluster_summaries``, ``cluster_members`` and ``genre_profile``.
     """
-    vectors, tracks = read_vectors(spark, data_dir), read_tracks(spark, data_dir)
-    return genre_profile_job.run(vectors, tracks, Store(spark, out_dir))
+    store, vectors = Store(spark, out_dir), in_chunks(read_vectors(spark, data_dir), chunk_rows)
+    options = {"k": k, "threshold": threshold, "iterations": iterations}
+    return genre_profile_job.run(vectors, read_tracks(spark, data_dir), store, **options)
 
 
-def select_k(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def select_k(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+) -> DataFrame:
     """Score hierarchical clusterings of the small subset for k = 8 to 16, and mark the best.
 
-    Writes ``k_scores``.
+    Writes ``k_scores``. ``options`` may set ``subset``, ``dropped``, ``ks``, ``criterion``, and
+    the ``leaves`` and ``landmarks`` that decide how exact the cuts and silhouettes are.
     """
     vectors, tracks = read_vectors(spark, data_dir), read_tracks(spark, data_dir)
-    return select_k_job.run(vectors, tracks, Store(spark, out_dir))
+    return select_k_job.run(vectors, tracks, Store(spark, out_dir), **options)
 
 
-def exemplar_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def exemplar_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = CLUSTERS,
+    size: int = EXEMPLARS_PER_CLUSTER,
+    passes: int = 10,
+) -> DataFrame:
     """Keep ten exemplar tracks for each of 16 clusters through ten passes of arrivals.
 
     Writes ``exemplars`` and ``scatter``.
     """
-    return exemplar_job.run(read_vectors(spark, data_dir), Store(spark, out_dir))
+    return exemplar_job.run(read_vectors(spark, data_dir), Store(spark, out_dir), k, size, passes)

@@ -13,8 +13,9 @@ from reeltone.operators.cluster import features
 from reeltone.operators.cluster.classifier import GenreClassifier
 from reeltone.operators.cluster.genres import with_genre
 from reeltone.operators.cluster.nearest_tracks import nearest_tracks
+from reeltone.operators.cluster.screening import screen_features
 from reeltone.plans.inputs import read_tracks, read_vectors
-from reeltone.sources.scratch import materialize
+from reeltone.sources.scratch import materialize, on_every_core
 from reeltone.sources.store import Store
 from reeltone.sources.tables import read_table
 
@@ -57,9 +58,27 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.standardize(read_vectors(spark, data_dir).select("track_id", "features"))
 
 
-def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every track a "sounds like" list of about its ten nearest tracks."""
-    return nearest_tracks(read_vectors(spark, data_dir))
+def feature_screening(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find the features that are nearly constant, repeat another or say nothing about genre.
+
+    Writes ``flat_positions``: one row whose list can be passed as the positions to drop.
+    """
+    vectors = on_every_core(read_vectors(spark, data_dir))
+    labelled = with_genre(vectors, read_tracks(spark, data_dir))
+    screened = materialize(screen_features(vectors, labelled))
+    flat = screened.where("is_flat").agg(F.sort_array(F.collect_list("dim")).alias("dropped"))
+    Store(spark, out_dir).save("flat_positions", flat)
+    return screened
+
+
+def similar_tracks(
+    spark: SparkSession, data_dir: str, size: int = 10, probes: int | None = None
+) -> DataFrame:
+    """Give every track a "sounds like" list of about its ten nearest tracks.
+
+    A track searches ``probes`` cells of about a thousand tracks; more come closer to exact.
+    """
+    return nearest_tracks(read_vectors(spark, data_dir), size, probes)
 
 
 def genre_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

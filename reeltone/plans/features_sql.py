@@ -34,3 +34,29 @@ scores AS (
     FROM (SELECT track_id, unnest(range(208)) AS dim, unnest(features) AS value FROM vectors)
     WINDOW per_dim AS (PARTITION BY dim))
 SELECT track_id, list(z ORDER BY dim) AS features FROM scores GROUP BY track_id"""
+
+FEATURE_SCREENING = f"""
+WITH {VECTORS},
+cells AS MATERIALIZED (
+    SELECT track_id, unnest(range(208))::INT AS dim, unnest(features) AS value FROM vectors),
+columns AS MATERIALIZED (
+    SELECT dim, min(value) < max(value) AS varies, stddev_pop(value) AS deviation,
+           list(value - mean ORDER BY track_id) AS centred, max(n_alike) / count(*) AS top_share,
+           100 * max(n_alike) >= 95 * count(*) AS is_flat
+    FROM (SELECT *, avg(value) OVER (PARTITION BY dim) AS mean,
+                 count(*) OVER (PARTITION BY dim, value) AS n_alike FROM cells)
+    GROUP BY dim),
+twins AS (
+    SELECT a.dim, b.dim AS twin_dim, list_cosine_similarity(a.centred, b.centred) AS correlation
+    FROM columns a JOIN columns b ON a.dim <> b.dim WHERE a.varies AND b.varies
+    QUALIFY row_number() OVER (
+        PARTITION BY a.dim ORDER BY round(abs(correlation), 9) DESC, b.dim) = 1),
+shares AS (
+    SELECT dim, sum((genre_mean - mean) ** 2) / sum((value - mean) ** 2) AS genre_share
+    FROM (SELECT dim, value, avg(value) OVER (PARTITION BY dim) AS mean,
+                 avg(value) OVER (PARTITION BY dim, genre_top) AS genre_mean
+          FROM cells JOIN tracks USING (track_id) WHERE genre_top IS NOT NULL)
+    GROUP BY dim HAVING min(value) < max(value))
+SELECT dim, if(varies, deviation, 0) AS stddev, top_share, is_flat, twin_dim,
+       correlation AS twin_correlation, genre_share
+FROM columns LEFT JOIN twins USING (dim) LEFT JOIN shares USING (dim)"""

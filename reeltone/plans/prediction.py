@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltone.jobs import recommender
 from reeltone.operators.recommend import evaluation, top_lists
 from reeltone.operators.recommend.biases import BiasModel
-from reeltone.operators.recommend.catalog import of_modelled_movies
+from reeltone.operators.recommend.catalog import modelled_movies, of_modelled_movies
 from reeltone.operators.recommend.cross_validation import cross_validate
 from reeltone.operators.recommend.factors import FactorModel
 from reeltone.operators.recommend.neighbors import NeighborModel
@@ -124,6 +124,13 @@ def recommend_top_movies(
     return Store(spark, out_dir).save("recommendations", lists)
 
 
+def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the top-ten lists for popularity bias: which movies they show, and how unevenly."""
+    ratings = read_modelled_ratings(spark, data_dir)
+    lists = top_lists.recommend(ratings, top_lists.movie_links(ratings))
+    return top_lists.exposure(lists, ratings, modelled_movies(read_movies(spark, data_dir)))
+
+
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the top 1, 5 and 10 hold a hidden movie that the user liked."""
     split = random_split(read_ratings(spark, data_dir))

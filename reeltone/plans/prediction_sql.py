@@ -183,6 +183,18 @@ FROM predicted GROUP BY rated_month"""
 
 RECOMMEND_TOP_MOVIES = f"WITH {RATINGS}, {_top_lists('kept')} SELECT * FROM lists"
 
+RECOMMENDATION_EXPOSURE = f"""
+WITH {RATINGS}, {_top_lists("kept")},
+counted AS MATERIALIZED (
+    SELECT movie_id, coalesce(r.n, 0) AS n_ratings, coalesce(l.n, 0) AS n_lists
+    FROM modelled
+    LEFT JOIN (SELECT movie_id, count(*) AS n FROM kept GROUP BY ALL) r USING (movie_id)
+    LEFT JOIN (SELECT movie_id, count(*) AS n FROM lists GROUP BY ALL) l USING (movie_id))
+SELECT *, avg((n_lists > 0)::INT) OVER () AS coverage,
+       (SELECT sum(abs(a.n_lists - b.n_lists)) / 2 FROM counted a, counted b)
+       / nullif(count(*) OVER () * sum(n_lists) OVER (), 0) AS gini
+FROM counted"""
+
 RECOMMENDATION_HIT_RATE = f"""
 WITH {SPLIT}, {_top_lists("train")},
 liked AS (FROM held_out LEFT JOIN lists USING (user_id, movie_id) WHERE rating >= 4)

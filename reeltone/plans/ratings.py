@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from reeltone.operators.recommend import catalog
 from reeltone.operators.recommend.audit import audit_ratings
+from reeltone.operators.recommend.dense_core import MIN_MOVIE_RATINGS, MIN_USER_RATINGS, dense_core
 from reeltone.operators.recommend.ratings import Split, mark_holdout, rating_lists, rating_means
 from reeltone.plans.inputs import read_movies, read_ratings
 from reeltone.sources.scratch import materialize
 from reeltone.sources.store import Store
-from reeltone.sources.tables import read_table
+from reeltone.sources.tables import SCHEMAS, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -71,3 +72,21 @@ def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rated movies and ratings of every user for whom a prediction is requested."""
     requests = read_table(spark, data_dir, "score_requests")
     return rating_lists(read_table(spark, data_dir, "ratings"), requests)
+
+
+def dense_ratings_core(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_user: int = MIN_USER_RATINGS,
+    min_movie: int = MIN_MOVIE_RATINGS,
+) -> DataFrame:
+    """Keep the most ratings among which every user has 20 movies and every movie 5 raters.
+
+    Writes ``core_ratings``, laid out like the ratings table.
+    """
+    ratings = materialize(read_ratings(spark, data_dir))
+    modelled = catalog.of_modelled_movies(ratings, read_movies(spark, data_dir))
+    core = dense_core(modelled, min_user, min_movie)
+    Store(spark, out_dir).table("core_ratings", SCHEMAS["ratings"]).write(core)
+    return core

@@ -58,3 +58,18 @@ SELECT user_id, count(movie_id) AS n_movies,
        coalesce(list(rating ORDER BY movie_id) FILTER (movie_id IS NOT NULL), []) AS ratings
 FROM (SELECT DISTINCT user_id FROM score_requests WHERE user_id IS NOT NULL)
 LEFT JOIN kept USING (user_id) GROUP BY user_id"""
+
+DENSE_RATINGS_CORE = f"""
+WITH RECURSIVE {RATINGS},
+peeled AS (
+    SELECT *, count(*) OVER (PARTITION BY user_id) AS user_ratings,
+           count(*) OVER (PARTITION BY movie_id) AS movie_ratings, false AS is_final
+    FROM kept SEMI JOIN modelled USING (movie_id)
+    UNION ALL
+    SELECT user_id, movie_id, rating, rated_at, count(*) OVER (PARTITION BY user_id),
+           count(*) OVER (PARTITION BY movie_id), all_stay
+    FROM (SELECT *, user_ratings >= 20 AND movie_ratings >= 5 AS stays,
+                 bool_and(stays) OVER () AS all_stay
+          FROM peeled WHERE NOT is_final)
+    WHERE stays)
+SELECT * EXCLUDE (is_final) FROM peeled WHERE is_final"""

@@ -15,6 +15,8 @@ from reeltone.settings import core_count
 from reeltone.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# By default Spark does not cut files into smaller splits than this.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -63,9 +65,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def on_every_core(rows: DataFrame) -> DataFrame:
-    """Scanned ``rows``, redistributed only if they lie in too few files to occupy the cluster."""
+    """Scanned ``rows``, redistributed only if they are too few bytes to be split over the cluster.
+
+    The size is the optimizer's estimate, so nothing is computed to find it.
+    """
     cores = core_count(rows.sparkSession)
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    n_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows if 2 * n_bytes > cores * SMALLEST_SPLIT_BYTES else rows.repartition(cores)
 
 
 def small_frame(spark: SparkSession, schema: StructType | str, *columns: Sequence) -> DataFrame:

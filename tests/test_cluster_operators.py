@@ -10,11 +10,13 @@ from reeltone.functions.geometry import Centres
 from reeltone.operators.cluster import features, genres, merging, quality, silhouette
 from reeltone.operators.cluster.assignment import assign
 from reeltone.operators.cluster.choose_k import score_cuts
+from reeltone.operators.cluster.classifier import GenreClassifier
 from reeltone.operators.cluster.diameter import farthest_pairs
 from reeltone.operators.cluster.exemplars import Exemplars
 from reeltone.operators.cluster.incremental import ClusterState, IncrementalClusterer
-from reeltone.operators.cluster.kmeans import kmeans
+from reeltone.operators.cluster.kmeans import TOLERANCE, Problem, all_starts, kmeans
 from reeltone.operators.cluster.summaries import Summaries, cluster_spread
+from reeltone.operators.cluster.three_sets import ThreeSetClusterer
 from reeltone.operators.cluster.ward import Hierarchy
 from reeltone.sources.scratch import small_frame
 from tests import brute_force as brute
@@ -98,7 +100,7 @@ def test_cut_scores_match_the_clusters_that_the_hierarchy_gives(spark):
         generator.normal(size=(2500, 5)) + 4 * generator.normal(size=(5, 5))[np.arange(2500) % 5]
     )
     vectors = frame(spark, points)
-    hierarchy, table = Hierarchy.build(vectors), brute.distances(points, points)
+    hierarchy, table = Hierarchy.build(vectors, 7), brute.distances(points, points)
 
     scores = score_cuts(vectors, [2, 5, 7], criterion="silhouette").toPandas()
     for k, cut in scores.sort_values("cluster_id").groupby("k"):
@@ -123,7 +125,7 @@ def test_older_rule_takes_the_last_cut_whose_last_cluster_is_sparse(spark):
 def test_ward_isolates_one_remote_vector_among_thousands(spark):
     points = np.random.default_rng(3).normal(size=(3000, 4))
     points[1234] = 1000
-    labels, _ = Hierarchy.build(frame(spark, points), n_leaves=16).rule(2)(points)
+    labels, _ = Hierarchy.build(frame(spark, points), 2, n_leaves=16).rule(2)(points)
     assert np.flatnonzero(labels == labels[1234]).tolist() == [1234]
 
 
@@ -156,6 +158,83 @@ def test_kmeans_with_fewer_distinct_vectors_than_centres(spark):
     assert sorted(found.summaries.n) == [1, 2] and found.squared_error() == 0
 
 
+def test_every_start_converges_on_all_vectors(spark):
+    points = np.random.default_rng(6).uniform(size=(3000, 2))
+    (outcomes,) = all_starts(frame(spark, points), [Problem(5)])
+    assert len({outcome.squared_error() for outcome in outcomes}) == 10
+    for outcome in outcomes:
+        labels, distances = brute.nearest(points, outcome.centres.points)
+        assert outcome.squared_error() == pytest.approx(brute.squared_error(points, labels))
+        assert (distances**2).sum() <= (1 + TOLERANCE) * outcome.squared_error()
+
+
+def test_reaching_the_pass_limit_is_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr("reeltone.operators.cluster.kmeans.MAX_PASSES", 1)
+    found = kmeans(frame(spark, np.random.default_rng(6).uniform(size=(500, 2))), k=5)
+    assert found.summaries.n.sum() == 500 and "have not converged" in caplog.text
+
+
+def test_tight_groups_without_room_stay_retained(spark):
+    generator = np.random.default_rng(7)
+    centres = np.repeat([0, 100, 200, 5000, 9000, -7000], [40, 40, 40, 12, 10, 8])
+    vectors = frame(spark, centres[:, None] + generator.normal(size=(150, 60)))
+    batched = vectors.selectExpr("track_id", "int(track_id > 120) AS batch_no", "features")
+    _, members = ThreeSetClusterer(k=3, acceptance=2, max_mini_clusters=2).fit(batched)
+    routes = np.repeat(["accepted", "compressed", "retained"], [120, 22, 8])
+    assert by_id(members).route.tolist() == routes.tolist()
+
+
+def test_cuts_come_close_to_exact_ward_with_far_more_vectors_than_leaves(spark):
+    generator = np.random.default_rng(8)
+    groups = 3 * generator.normal(size=(14, 8))
+    points = groups[generator.integers(14, size=1200)] + generator.normal(size=(1200, 8))
+    exact = brute.ward_errors(points)
+    errors = score_cuts(frame(spark, points), leaves=60).groupBy("k").sum("sse")
+    assert [k for k, error in rows(errors) if error <= 1.05 * exact[k]] == list(range(8, 17))
+
+
+def test_only_a_k_above_the_distinct_vectors_is_skipped(spark):
+    points = np.random.default_rng(9).normal(size=(450, 3))
+    cuts = score_cuts(frame(spark, [*points, *points]), [16, 400, 450, 451], leaves=32)
+    assert rows(cuts.groupBy("k").count()) == [(16, 16), (400, 400), (450, 450)]
+
+
+def test_a_classifier_for_more_than_ten_thousand_genres(spark):
+    labelled = spark.range(10_001).selectExpr(
+        "string(id) AS genre", "array(double(id % 100), double(id div 100)) AS features"
+    )
+    predicted = GenreClassifier.fit(labelled).predict(labelled)
+    assert predicted.where("genre = predicted_genre").count() == 10_001
+
+
+def test_separation_worked_by_hand(spark):
+    members = frame(spark, [[0], [2], [10], [14], [100]], [0, 0, 1, 1, 2])
+    overlaps = [(1 + 2) / 11, (1 + 2) / 11, (0 + 2) / 88]
+    index = sum(overlaps) / 3
+    np.testing.assert_allclose(
+        rows(quality.separation(members)),
+        [(0, 2, 1, 1, overlaps[0], index), (1, 2, 2, 0, overlaps[1], index),
+         (2, 1, 0, 1, overlaps[2], index)],
+    )
+
+
+def test_variance_scaled_scores_worked_by_hand(spark):
+    # The first position has mean 1 and deviation 3; the second does not vary.
+    scored = quality.variance_scaled_scores(frame(spark, [[0, 7]] * 9 + [[10, 7]]))
+    expected = [(1, 1 / 3, False)] * 9 + [(1, 3, True)]
+    np.testing.assert_allclose(rows(scored, "n_dims", "score", "is_outlier"), expected)
+
+
+def test_genre_agreement_worked_by_hand(spark):
+    counts = spark.createDataFrame(
+        [(0, "a", 2), (1, "a", 1), (1, "b", 1), (2, "b", 2)], "cluster_id int, genre string, n long"
+    )
+    mutual, entropies = 2 / 3 * np.log(2), np.log(3) + np.log(2)
+    by_chance = 3 * 6 / 15
+    expected = (6, 5 / 6, 2 * mutual / entropies, (2 - by_chance) / ((3 + 6) / 2 - by_chance))
+    np.testing.assert_allclose(rows(genres.agreement(counts)), [expected])
+
+
 def test_exemplars_depend_on_where_batches_end(spark):
     zeros = np.zeros(3, dtype=int)
     start = Exemplars(

@@ -1,5 +1,6 @@
 """The iterative and approximate clustering queries, against brute force and their guarantees."""
 
+import hashlib
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from reeltone.plans import cluster_reports, clustering, features, ratings_sql
 from reeltone.plans.inputs import read_vectors
 from tests import brute_force as brute
 from tests import odd_tables
-from tests.support import by_id, rows, run_sql
+from tests.support import by_id, executed_plans, rows, run_sql
 
 
 @pytest.fixture
@@ -144,8 +145,95 @@ def test_three_sets_hold_back_only_the_misfits(spark, data_dir, tracks, store):
     assert distances[is_retained].mean() > 1.5 * distances[~is_retained].mean()
     by_seed, _ = brute.nearest(tracks.vectors, tracks.seeds())
     assert (distances**2).sum() < brute.squared_error(tracks.vectors, by_seed)
-    informative = np.delete(tracks.vectors, [*range(96, 108), *range(180, 192)], axis=1)
-    assert_summarizes(store.table("cluster_summaries"), informative, labels)
+    assert_summarizes(store.table("cluster_summaries"), tracks.vectors, labels)
+
+
+@pytest.mark.parametrize("query", [clustering.incremental_clusters, clustering.three_set_clusters])
+def test_the_source_is_read_once_however_many_batches_it_has(spark, tmp_path, query):
+    noise = np.random.default_rng(0).normal(size=(240, 208))
+    shuffled = [(n, n % 6 - 2, (noise[n] + 9 * (n // 6 % 2)).tolist()) for n in range(240)]
+    data_dir = odd_tables.write(tmp_path, track_features=shuffled)
+    with executed_plans(spark) as plans:
+        members = query(spark, data_dir, k=2)
+    assert sum("track_features.parquet" in plan for plan in plans) == 1
+    assert 1 <= plans[-1].partition("Initial Plan")[0].count("Scan parquet") <= 2
+    assert rows(members, "track_id", "batch_no") == [row[:2] for row in shuffled]
+
+
+def test_each_run_of_a_sweep_accounts_for_all_vectors(spark, sample_dir, store):
+    tracks = brute.Tracks.read(sample_dir)
+    swept = clustering.cluster_parameter_sweep(spark, sample_dir, store.folder.path).toPandas()
+    runs = dict(list(swept.groupby(["k", "threshold"])))
+    assert list(runs) == [(k, limit) for k in (8, 12, 16) for limit in (1000, 1420, 2000)]
+    for (k, _), run in runs.items():
+        centroids = np.stack(run.centroid)
+        assert sorted(run.cluster_id) == list(range(k)) and run.n.sum() == len(tracks.ids)
+        np.testing.assert_allclose(run.n @ centroids, tracks.vectors.sum(axis=0))
+        lengths = run.sse + run.n * (centroids**2).sum(axis=1)
+        assert lengths.sum() == pytest.approx((tracks.vectors**2).sum())
+        assert set(map(len, run.batch_outliers)) == {len(set(tracks.batches))}
+    for k, least in swept.groupby(["k", "threshold"]).sse.sum().groupby("k").min().items():
+        assert least <= (brute.nearest(tracks.vectors, tracks.seeds(k))[1] ** 2).sum()
+    assert {"value_sum", "square_sum"} < set(store.table("sweep_summaries").read().columns)
+
+
+def test_a_sweep_over_chunks_counts_each_runs_own_outliers(spark, odd_dir):
+    tracks = brute.Tracks.read(odd_dir)
+    first = np.lexsort([tracks.ids, tracks.batches])[:250]
+    seeds = tracks.vectors[sorted(first, key=lambda row: brute.draw(tracks.ids[row]))]
+    options = {"ks": [3, 5], "thresholds": [900, 10**9], "iterations": 1, "chunk_rows": 250}
+    swept = clustering.cluster_parameter_sweep(spark, odd_dir, **options)
+    for k, threshold, outliers in rows(swept, "k", "threshold", "batch_outliers"):
+        distances = brute.nearest(tracks.vectors[first], seeds[:k])[1]
+        assert len(outliers) == 2 and outliers[0] == (distances > threshold).sum()
+
+
+def test_stability_equals_comparing_every_two_tracks(spark, data_dir, tracks):
+    runs = []
+    for seed in range(42, 52):
+        tickets = [hashlib.md5(f"{seed}:{track}".encode()).hexdigest() for track in tracks.ids]
+        centres = tracks.vectors[np.lexsort([tickets, tracks.batches])[:16]]
+        for _ in range(10):
+            labels, _ = brute.nearest(tracks.vectors, centres)
+            centres[np.unique(labels)] = brute.means(tracks.vectors, labels)
+        runs.append(brute.nearest(tracks.vectors, centres)[0])
+    first, *others = (labels[:, None] == labels for labels in runs)
+    expected = np.mean([(first & other).sum(1) / (first | other).sum(1) for other in others], 0)
+
+    result = by_id(clustering.cluster_stability(spark, data_dir))
+    assert (result.cluster_id == runs[0]).all()
+    np.testing.assert_allclose(result.stability, expected)
+    by_cluster = result.groupby("cluster_id").stability.transform("mean")
+    np.testing.assert_allclose(result.mean_stability, by_cluster)
+
+
+def test_quality_is_that_of_the_stored_members(spark, data_dir, tracks, store):
+    result = by_id(cluster_reports.fitted_cluster_quality(spark, data_dir, store.folder.path))
+    stored = store.table("cluster_members")
+    labels = by_id(stored.read()).cluster_id.to_numpy()
+    table = brute.distances(tracks.vectors, tracks.vectors)
+    scores = brute.silhouettes(tracks.vectors, labels, table)
+    distances = brute.to_own_mean(tracks.vectors, labels)
+
+    assert (result.cluster_id == labels).all()
+    np.testing.assert_allclose(result.distance, distances, atol=1e-6)
+    per_cluster = rows(store.table("cluster_quality").read())
+    assert len(per_cluster) == len(result.drop(columns=["track_id", "distance"]).drop_duplicates())
+    for cluster, n, radius, diameter, density, silhouette in per_cluster:
+        own = labels == cluster
+        expected = own.sum(), distances[own].max(), table[own][:, own].max()
+        assert (n, radius, diameter) == pytest.approx(expected, abs=1e-6)
+        assert density == (pytest.approx(n / np.pi / radius**2) if diameter else None)
+        assert silhouette == pytest.approx(scores[own].mean(), abs=0.03)
+    growth = cluster_reports.cluster_growth(spark, data_dir, members=stored.folder.path)
+    assert rows(growth.groupBy("cluster_id").sum("n_new")) == [row[:2] for row in per_cluster]
+
+
+def test_absorbing_the_same_files_again_changes_nothing(spark, odd_dir, store):
+    first = rows(clustering.absorb_new_tracks(spark, odd_dir, store.folder.path))
+    assert sum(n_added for _, _, n_added, _, _ in first) > 0
+    assert rows(clustering.absorb_new_tracks(spark, odd_dir, store.folder.path)) == first
+    assert store.table("cluster_summaries").versions() == [0, 1]
 
 
 def test_ward_clusters_come_close_to_exact_ward(spark, data_dir, tracks):

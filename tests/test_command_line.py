@@ -2,6 +2,7 @@
 
 import csv
 import logging
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from reeltone import cli
 from reeltone.plans import prediction_sql, ratings_sql
 from tests import brute_force as brute
 from tests import odd_tables
-from tests.support import assert_same_table, rows, run_sql
+from tests.support import assert_same_table, by_id, rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -104,3 +105,16 @@ def test_any_query_by_name(odd_dir, store, capsys):
     assert_same_table(
         store.table("result").read().toArrow(), run_sql(ratings_sql.MOVIE_GENRES, odd_dir)
     )
+
+
+def test_query_options_and_reports_on_a_stored_clustering(odd_dir, store):
+    cli.main(["query", "assign_nearest", odd_dir, store.folder.path, "k=3", "threshold=900.5"])
+    tracks = brute.Tracks.read(odd_dir)
+    labels, distances = brute.nearest(tracks.vectors, tracks.seeds(3))
+    members = by_id(store.table("result").read())
+    assert (members.cluster_id == labels).all()
+    assert (members.is_outlier == (distances > 900.5)).all()
+
+    stored = f"members={store.folder.path}/cluster_members"
+    cli.main(["query", "cluster_radius_density", odd_dir, store.folder.path, stored])
+    assert rows(store.table("result").read(), "cluster_id", "n") == sorted(Counter(labels).items())
