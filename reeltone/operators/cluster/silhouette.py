@@ -80,7 +80,7 @@ def exact_silhouettes(members: DataFrame) -> DataFrame:
         )
     )
     totals = F.array(*(F.sum(F.col("sums")[column]) for column in range(len(ids))))
-    scores = Lookup.computed(
+    scores = Lookup.counted(
         apply_to_halves(distinct.drop("content"), "first_id", partial_sums, SUMS_SCHEMA)
         .groupBy("first_id")
         .agg(totals.cast("array<double>").alias("sums"))
@@ -90,7 +90,7 @@ def exact_silhouettes(members: DataFrame) -> DataFrame:
         "content",
     )
     ((mean,),) = scores.table.selectExpr("sum(silhouette * n_rows) / sum(n_rows)").collect()
-    return scores.attach(members.drop("features"), loads=scores.table).select(
+    return scores.attach(members.drop("features")).select(
         "track_id", "cluster_id", "silhouette", F.lit(mean).cast("double").alias("mean_silhouette")
     )
 

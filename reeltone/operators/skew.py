@@ -98,6 +98,7 @@ class Lookup:
     table: DataFrame
     keys: tuple[str, ...]
     n_bytes: int
+    most_rows: int | None = None
 
     @classmethod
     def stored(cls, table: DataFrame, *keys: str) -> Lookup:
@@ -111,6 +112,12 @@ class Lookup:
         table, (n_bytes,) = materialize_with(table, total(row_bytes(table)))
         return cls(table, keys, n_bytes)
 
+    @classmethod
+    def counted(cls, table: DataFrame, *keys: str) -> Lookup:
+        """:meth:`computed`, for a table that says in ``n_rows`` how many facts each key has."""
+        table, measures = materialize_with(table, total(row_bytes(table)), F.max("n_rows"))
+        return cls(table, keys, measures[0], measures[1] or 0)
+
     def is_empty(self) -> bool:
         return self.n_bytes == 0
 
@@ -141,8 +148,9 @@ class Lookup:
     ) -> DataFrame:
         """Join to ``facts``; ``how`` is inner, left, left_semi or left_anti.
 
-        Hot keys are found in a sample of the facts, which computes them a second time. Where
-        that is costly, pass ``loads``: the keys, with the ``n_rows`` of facts expected for each.
+        Unless the table is :meth:`counted`, hot keys are found in a sample of the facts, which
+        computes them a second time. Where that is costly, pass ``loads``: the keys, with the
+        ``n_rows`` of facts expected for each.
         """
         spark, keys = facts.sparkSession, list(self.keys)
         if self.is_small():
@@ -150,7 +158,7 @@ class Lookup:
 
         fits_in_memory = self.n_bytes <= HASH_TABLE_BYTES * settings.shuffle_partitions(spark)
         strategy = "shuffle_hash" if fits_in_memory else "merge"
-        hot = hot_keys(facts, keys) if loads is None else hot_keys_among(loads, keys)
+        hot = self._hot_keys(facts) if loads is None else hot_keys_among(loads, keys)
         if hot is None:
             return facts.join(self.table.hint(strategy), keys, how)
         every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("n_parts", F.lit(1)) - 1))
@@ -158,6 +166,12 @@ class Lookup:
         salted = with_salt(facts, hot, keys, "_salt", spread_by)
         return salted.join(copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
+    def _hot_keys(self, facts: DataFrame) -> DataFrame | None:
+        if self.most_rows is None:
+            return hot_keys(facts, self.keys)
+        has_any = self.most_rows > settings.HOT_KEY_ROWS.get(facts.sparkSession)
+        return hot_keys_among(self.table, self.keys) if has_any else None
+
 
 @dataclass(frozen=True)
 class Groups:
