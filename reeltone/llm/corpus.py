@@ -56,8 +56,8 @@ class Corpus:
 
         ``results`` also say in ``n_rows`` how often each document is repeated.
         """
-        lookup = Lookup.computed(results, *DOCUMENT_KEY)
-        return lookup.attach(self.rows, how, loads=lookup.table, spread_by=DOCUMENT_KEY)
+        lookup = Lookup.counted(results, *DOCUMENT_KEY)
+        return lookup.attach(self.rows, how, spread_by=DOCUMENT_KEY)
 
     def without_repeats(self, rows: DataFrame, is_repeated: Column) -> DataFrame:
         """``rows`` with one row of each document; only those that are repeated are shuffled."""

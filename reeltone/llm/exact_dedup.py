@@ -65,16 +65,16 @@ def _marked(rows: DataFrame, prefix_bytes: int) -> tuple[DataFrame, DataFrame]:
         {"length": F.length(content), "prefix": F.xxhash64(F.substring(content, 1, prefix_bytes))}
     )
     probes = materialize(rows.select("id", *_PROBE))
-    lengths = Lookup.computed(_shared(probes, "length"), "length")
-    prefixes = _shared(lengths.attach(probes, "left_semi", loads=lengths.table), *_PROBE)
+    lengths = Lookup.counted(_shared(probes, "length"), "length")
+    prefixes = _shared(lengths.attach(probes, "left_semi"), *_PROBE)
 
     digest = F.when(F.col("survives"), F.unhex(F.sha2(content, 256))).otherwise(F.lit(b""))
     rows = with_sieve(rows, materialize(prefixes), _PROBE, "survives").withColumn("digest", digest)
-    groups = Lookup.computed(_identical(rows.where("survives")), *_CONTENT)
+    groups = Lookup.counted(_identical(rows.where("survives")), *_CONTENT)
 
     keep_id = F.coalesce("keep_id", "doc_id")
     marked = (
-        groups.attach(rows, "left", loads=groups.table, spread_by=["id"])
+        groups.attach(rows, "left", spread_by=["id"])
         .fillna(1, ["n_rows", "n_kept"])
         .withColumns({"keep_id": keep_id, "kept": keep_id.eqNullSafe(F.col("doc_id"))})
         .withColumnRenamed("n_rows", "group_size")

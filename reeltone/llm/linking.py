@@ -40,13 +40,13 @@ def spanning_links(
     payload = [name for name in members.columns if name not in ("group", "node")]
     share = F.least(F.lit(1.0), F.greatest(F.lit(1 / block_rows), n_bytes / BLOCK_BYTES))
     members = materialize(members.withColumn("share", share))
-    large = Lookup.computed(
+    large = Lookup.counted(
         members.groupBy("group")
         .agg(F.ceil(F.sum("share")).alias("n_blocks"), F.min("node").alias("pivot"), _n_rows())
         .where(F.col("n_blocks") > 1),
         "group",
     )
-    sized = large.attach(members, "left", loads=large.table, spread_by=["node"])
+    sized = large.attach(members, "left", spread_by=["node"])
     links = materialize(_link_tiles(_blocks_with_pivot(sized), payload, new_test))
     if not large.is_empty():
         rooted = sized.where("n_blocks > 1").join(links, ["group", "node"], "left")
@@ -76,12 +76,12 @@ def _leftover_tiles(rooted: DataFrame) -> DataFrame:
         F.ceil(F.sum(F.when(~is_loose, F.col("share")))).alias("n_tied"),
         _n_rows(),
     )
-    unfinished = Lookup.computed(counts.where(n_loose > 0), "group")
+    unfinished = Lookup.counted(counts.where(n_loose > 0), "group")
     draw = F.xxhash64("node")
     block = F.when(is_loose, F.pmod(draw, n_loose)).otherwise(n_loose + F.pmod(draw, n_tied))
     n_partners = F.when(is_loose, n_loose + n_tied).otherwise(n_loose)
     return (
-        unfinished.attach(rooted, loads=unfinished.table, spread_by=["node"])
+        unfinished.attach(rooted, spread_by=["node"])
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     )

@@ -89,17 +89,17 @@ def mix_sources(
         total(F.col("size")),
     )
     budget = float(budget_share * n_words)
-    sources = Lookup.computed(_targets(entries, weights, budget, max_epochs), "queue")
-    queued = sources.attach(entries, loads=sources.table, spread_by=["draw"])
+    sources = Lookup.counted(_targets(entries, weights, budget, max_epochs), "queue")
+    queued = sources.attach(entries, spread_by=["draw"])
     served = _serve(queued, budget, max_epochs)
 
     # What a source has given is a stretch from the head of its queue, so the last entry served
     # tells every document its copies, and the texts need no join by document.
     lasts = served.groupBy("queue").agg(F.max(F.struct("epoch", "draw")).alias("last"))
-    reach = Lookup.computed(sources.table.join(lasts, "queue", "left"), "queue")
+    reach = Lookup.counted(sources.table.join(lasts, "queue", "left"), "queue")
     copies = F.col("last.epoch") + (F.col("draw") <= F.col("last.draw")).cast("int")
     counted = (
-        reach.attach(rows, loads=reach.table, spread_by=["draw"])
+        reach.attach(rows, spread_by=["draw"])
         .withColumn("copies", F.coalesce(F.when(F.col("size") > 0, copies), F.lit(0)))
         .withColumn("taken", F.col("copies") * F.col("size"))
     )

@@ -29,7 +29,7 @@ from reeltone.llm.corpus import DOCUMENT_KEY, Corpus, with_sieve
 from reeltone.llm.linking import spanning_links
 from reeltone.llm.signatures import SYMBOL, HammingIndex, shingle_sets
 from reeltone.operators.components import connected_components
-from reeltone.operators.skew import Groups, Lookup, hot_keys
+from reeltone.operators.skew import Groups, Lookup, hot_keys_among, sample_fraction
 from reeltone.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -152,7 +152,7 @@ def _marks(rows: DataFrame, matcher: Matcher) -> DataFrame:
     signed = nodes.where(F.col("n_shingles") > 0)
     tile_rows = settings.TILE_ROWS.get(rows.sparkSession)
 
-    in_buckets = _shared_buckets(matcher.index.entries(signed)).join(signed, "node")
+    in_buckets = _shared_buckets(signed, matcher.index).join(signed, "node")
     near = spanning_links(
         in_buckets.select("group", "node", "signature"),
         matcher.signature_test,
@@ -169,9 +169,12 @@ def _marks(rows: DataFrame, matcher: Matcher) -> DataFrame:
     return _by_document(sketches, nodes, connected_components(confirmed, "node", "root"))
 
 
-def _shared_buckets(entries: DataFrame) -> DataFrame:
+def _shared_buckets(signed: DataFrame, index: HammingIndex) -> DataFrame:
     """The members of keys that several nodes have. Keys with the same members make one group."""
-    buckets = Groups.split(entries, ["key"], hot_keys(entries, ["key"]))
+    fraction = sample_fraction(settings.HOT_KEY_ROWS.get(signed.sparkSession))
+    sampled = index.entries(signed.sample(fraction, seed=0)).groupBy("key")
+    hot = hot_keys_among(sampled.agg((F.count("*") / fraction).alias("n_rows")), ["key"])
+    buckets = Groups.split(index.entries(signed), ["key"], hot)
     sized = buckets.with_totals(size=F.count("*"), group=F.bit_xor(F.xxhash64("node")))
     return sized.where(F.col("size") > 1).select("group", "node").repartition("node").distinct()
 
@@ -197,13 +200,15 @@ def _by_document(sketches: DataFrame, nodes: DataFrame, components: DataFrame) -
         .where(F.col("component").isNotNull() | (F.col("n_rows") > 1))
         .withColumn("component", F.coalesce("component", "node"))
     )
-    leaders = placed.groupBy("component").agg(F.min("first").alias("leader"))
-    led = Lookup.computed(leaders, "component").attach(placed, spread_by=["node"])
-    by_set = Lookup.computed(led.select("digest", "leader", "n_rows"), "digest")
+    leaders = placed.groupBy("component").agg(F.min("first"), F.count("*"))
+    led = Lookup.counted(leaders.toDF("component", "leader", "n_rows"), "component").attach(
+        placed.withColumnRenamed("n_rows", "n_copies"), spread_by=["node"]
+    )
+    by_set = Lookup.counted(led.selectExpr("digest", "leader", "n_copies AS n_rows"), "digest")
 
     documents = sketches.groupBy("document", "digest", "n_shingles").count()
     leader = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("leader")), "document")
-    return by_set.attach(documents, "left", loads=by_set.table, spread_by=["document"]).select(
+    return by_set.attach(documents, "left", spread_by=["document"]).select(
         "document.id",
         "document.mark",
         F.col("count").alias("n_rows"),

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.functions.draws import SEED
+from reeltone.functions.draws import SEED, draw_key, is_drawn
 from reeltone.functions.numeric import total
 from reeltone.llm.batches import per_text, portions, utf8
 from reeltone.llm.corpus import DOCUMENT_KEY, Corpus
@@ -142,16 +142,19 @@ def classify_quality(
     Where no label covers any document, everything is selected.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    verdicts, (share,) = materialize_with(
+    graded, (n_labelled, n_good) = materialize_with(
         labels.where(F.col("quality").isNotNull())
         .groupBy("doc_id")
         .agg(F.min(F.col("quality") == 1).alias("is_good"))
         .join(rows.select("doc_id").distinct(), "doc_id"),
-        F.coalesce(F.avg(F.col("is_good").cast("double")), F.lit(1.0)),
+        F.count("*"),
+        F.count_if("is_good"),
     )
-    good = verdicts.where("is_good").orderBy(F.xxhash64(F.lit(seed), "doc_id"))
+    # Thinning first keeps the ids that are sorted to about twice the bound, at any size.
+    is_near_front = is_drawn(min(1.0, 2 * max_target_docs / max(n_good, 1)), "doc_id", seed=seed)
+    good = graded.where(F.col("is_good") & is_near_front).orderBy(draw_key("doc_id", seed=seed))
     target = rows.join(F.broadcast(good.limit(max_target_docs)), "doc_id", "left_semi")
-    model = ImportanceModel.fit(target, rows)
+    model, share = ImportanceModel.fit(target, rows), n_good / n_labelled if n_labelled else 1.0
     return resample(
         docs, model, share=share, seed=seed, id_column=id_column, text_column=text_column
     )

@@ -12,10 +12,10 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.functions.draws import SEED
+from reeltone.functions.draws import SEED, is_drawn
 from reeltone.llm.batches import per_text
 from reeltone.llm.corpus import Corpus, text_or_empty
 
@@ -96,17 +96,19 @@ def sample_excerpts(
 ) -> list[tuple[str, list[Span]]]:
     """At most ``limit`` excerpts of at most ``width`` characters from ``text`` and ``spans``.
 
-    Texts are drawn by hash. Each offers an excerpt around every span and one at a random place,
-    and the spans are shifted and clipped to the excerpt. Null texts and spans offer nothing.
+    Texts are drawn by hash, and repeated ones count once. Each offers an excerpt around every
+    span and one at a random place, and the spans are shifted and clipped to the excerpt. Null
+    texts and spans offer nothing.
     """
     share = min(1.0, 2 * limit / max(labelled.count(), 1))
-    is_whole = F.expr("filter(spans, s -> s.kind IS NOT NULL AND s.start < s.end)")
-    drawn = labelled.select(
-        F.make_valid_utf8("text").alias("text"),
-        F.coalesce(is_whole, F.array()).alias("spans"),
-    ).where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(2**32)) < share * 2**32)
+    usable = F.expr("filter(spans, s -> s.kind IS NOT NULL AND s.start < s.end)")
+    drawn = (
+        labelled.where(is_drawn(share, F.xxhash64("text"), seed=seed))
+        .select(F.make_valid_utf8("text").alias("text"), F.nvl(usable, F.array()).alias("spans"))
+        .distinct()
+    )
 
-    def before(span):
+    def before(span: Column) -> Column:
         return span["start"] - F.pmod(F.xxhash64("size", span), F.lit(width // 2 + 1))
 
     anywhere = F.pmod(F.xxhash64("text"), "size")

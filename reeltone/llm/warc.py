@@ -168,7 +168,7 @@ def _records(captures: DataFrame) -> DataFrame:
 def _with_originals(records: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add ``refers_to``: the record that stores this one's payload, if it is another."""
     standing = F.struct(F.isnull("page_id"), "page_id", "copy", "record_id")
-    shared = Lookup.computed(
+    shared = Lookup.counted(
         records.where(F.col("payload_bytes") >= min_revisit_bytes)
         .groupBy(*_PAYLOAD)
         .agg(F.min(standing)["record_id"].alias("original"), F.count("*").alias("n_rows"))
@@ -176,7 +176,7 @@ def _with_originals(records: DataFrame, min_revisit_bytes: int) -> DataFrame:
         *_PAYLOAD,
     )
     refers_to = F.nullif(F.coalesce("original", _record_id(F.lit(0))), "record_id")
-    found = shared.attach(records, "left", loads=shared.table, spread_by=["record_id"])
+    found = shared.attach(records, "left", spread_by=["record_id"])
     return found.select(*_CAPTURE, "record_id", refers_to.alias("refers_to"))
 
 
