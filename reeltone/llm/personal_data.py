@@ -16,11 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reeltone.functions.draws import SEED
 from reeltone.llm import chain
 from reeltone.llm.bilstm import BiLstm
+from reeltone.llm.stored_arrays import load_arrays, save_arrays
 from reeltone.llm.tagging import Rule, Span, by_text, find_spans, sample_excerpts
 
 # The training sample: at most this many excerpts of this many characters.
@@ -112,6 +113,15 @@ class CharacterTagger:
         chain.descend(network.weights(), gradients, n_steps if kinds else 0, LEARNING_RATE)
         return cls(network, kinds)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_arrays(spark, path, kinds=np.array(self.kinds, str), **vars(self.network))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> CharacterTagger:
+        arrays = load_arrays(spark, path)
+        kinds = tuple(arrays.pop("kinds").tolist())
+        return cls(BiLstm(**arrays), kinds)
+
     def tag(self, texts: list[bytes]) -> list[list[Span]]:
         """The spans of each text, which do not depend on the other texts."""
         stream, text_starts = _laid_out([_symbols(text) for text in texts])

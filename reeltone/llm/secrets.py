@@ -14,10 +14,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reeltone.functions.draws import SEED
 from reeltone.llm import chain
+from reeltone.llm.stored_arrays import load_arrays, save_arrays
 from reeltone.llm.tagging import Rule, Span, by_text, find_spans, sample_excerpts
 from reeltone.llm.tokens import (
     DIGIT,
@@ -100,6 +101,13 @@ class SecretTagger:
         chain.descend([tagger.weights, tagger.transitions], gradients, n_steps, LEARNING_RATE)
         return tagger
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_arrays(spark, path, **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SecretTagger:
+        return cls(**load_arrays(spark, path))
+
     def gradients(self, features: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:
         """The gradients of the CRF loss; ``features`` have the axes family, step and sequence."""
         emissions = self.weights[features].sum(axis=0).swapaxes(1, 2)

@@ -130,8 +130,10 @@ def test_long_runs_take_linear_time_and_matches_may_touch():
     ]
 
 
-def test_held_out_spans_are_found_in_longer_texts(spark, scanner):
-    find, tagger, forms = scanner
+def test_a_reloaded_tagger_finds_held_out_spans_in_longer_texts(spark, scanner, tmp_path):
+    find, fitted, forms = scanner
+    fitted.save(spark, str(tmp_path / "model"))
+    tagger = type(fitted).load(spark, str(tmp_path / "model"))
     held_out = examples(forms, 1, 400, 300)
     scanned = find(documents(spark, [(n, text) for n, (text, _) in enumerate(held_out)]), tagger)
     found = {(n, *span) for n, spans in rows(scanned, "doc_id", "spans") for span in spans}
