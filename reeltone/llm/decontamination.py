@@ -71,7 +71,7 @@ def find_contamination(
         total(F.octet_length(F.concat_ws(" ", "window", "item"))),
     )
     n_parts = max(1, math.ceil(n_bytes / max_pattern_bytes))
-    part = F.pmod(F.xxhash64("window"), F.lit(n_parts))
+    part = F.pmod(F.xxhash64("window", "item"), F.lit(n_parts))
     scans = [_scan_for(windows.where(part == number)) for number in range(n_parts)]
     if n_parts == 1:
         found = corpus.rows.withColumn("found", scans[0]).select("*", "found.*")
