@@ -51,13 +51,22 @@ class Corpus:
             **working,
         )
 
-    def with_results(self, results: DataFrame, how: str = "inner") -> DataFrame:
+    def with_results(self, results: DataFrame) -> DataFrame:
         """The rows, joined to ``results`` that have one row per :data:`DOCUMENT_KEY`.
 
         ``results`` also say in ``n_rows`` how often each document is repeated.
         """
-        lookup = Lookup.counted(results, *DOCUMENT_KEY)
-        return lookup.attach(self.rows, how, spread_by=DOCUMENT_KEY)
+        return Lookup.counted(results, *DOCUMENT_KEY).attach(self.rows, spread_by=DOCUMENT_KEY)
+
+    def with_exceptions(self, exceptions: Lookup) -> DataFrame:
+        """The rows, left-joined to results that only a minority of the documents have.
+
+        A sieve picks the rows that may have one. All others bypass the join, so a filter that
+        keeps most of a corpus does not shuffle it.
+        """
+        sieved = with_sieve(self.rows, exceptions.table, DOCUMENT_KEY, "may_be_listed")
+        joined = exceptions.attach(sieved.where("may_be_listed"), "left", spread_by=DOCUMENT_KEY)
+        return joined.unionByName(sieved.where("NOT may_be_listed"), allowMissingColumns=True)
 
     def without_repeats(self, rows: DataFrame, is_repeated: Column) -> DataFrame:
         """``rows`` with one row of each document; only those that are repeated are shuffled."""

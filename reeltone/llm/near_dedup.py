@@ -81,9 +81,9 @@ def drop_near_copies(
     """Exactly one row of each group: the one :func:`mark_near_copies` keeps, once if repeated."""
     corpus = Corpus.of_documents(docs, id_column, text_column)
     marks = _marks(corpus.rows, Matcher.of(similarity, shingle_words, index))
-    exceptions = materialize(marks.where("NOT kept OR n_rows > 1"))
-    kept = corpus.with_results(exceptions, "left").where("kept IS NOT FALSE")
-    if not exceptions.where("kept").isEmpty():
+    exceptions = Lookup.counted(marks.where("NOT kept OR n_rows > 1"), *DOCUMENT_KEY)
+    kept = corpus.with_exceptions(exceptions).where("kept IS NOT FALSE")
+    if exceptions.most_rows > 1:
         kept = corpus.without_repeats(kept, F.col("n_rows").isNotNull())
     return corpus.restore(kept)
 

@@ -26,6 +26,7 @@ from reeltone.llm.batches import per_text, portions, utf8
 from reeltone.llm.corpus import DOCUMENT_KEY, Corpus
 from reeltone.llm.tokens import GOLDEN, WORDS_AND_MARKS, Tokens, bucket_of
 from reeltone.operators.ordering import with_running_totals
+from reeltone.operators.skew import Lookup
 from reeltone.sources.scratch import materialize_with
 
 BUCKET_BITS = 14
@@ -108,19 +109,8 @@ def resample(
     if (k is None) == (share is None):
         raise ValueError("give exactly one of k and share")
     corpus = Corpus.of_documents(docs, id_column, text_column)
-    weighed, (n_rows,) = materialize_with(
-        corpus.rows.select(*DOCUMENT_KEY, model.log_weight("text").alias("log_weight"))
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.max("log_weight").alias("log_weight"), F.count("*").alias("n_rows"))
-        .withColumn("sampling_key", F.col("log_weight") + _gumbel_noise(seed)),
-        total("n_rows"),
-    )
-    k = round(share * n_rows) if k is None else k
-    order = [F.desc("sampling_key"), *DOCUMENT_KEY]
-    ranked = with_running_totals(weighed, order, rank=F.col("n_rows"))
-    rank = F.col("rank") - F.col("n_rows") + 1
-    chosen = corpus.with_results(ranked.withColumns({"rank": rank, "selected": rank <= k}))
-    return corpus.restore(chosen, "log_weight", "sampling_key", "rank", "selected")
+    drawn = corpus.with_results(_draw(corpus.rows, model, k, share, seed))
+    return corpus.restore(drawn, "log_weight", "sampling_key", "rank", "selected")
 
 
 def classify_quality(
@@ -141,20 +131,8 @@ def classify_quality(
     Labels with a null are ignored, and a document that is labelled both ways counts as poor.
     Where no label covers any document, everything is selected.
     """
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    graded, (n_labelled, n_good) = materialize_with(
-        labels.where(F.col("quality").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.min(F.col("quality") == 1).alias("is_good"))
-        .join(rows.select("doc_id").distinct(), "doc_id"),
-        F.count("*"),
-        F.count_if("is_good"),
-    )
-    # Thinning first keeps the ids that are sorted to about twice the bound, at any size.
-    is_near_front = is_drawn(min(1.0, 2 * max_target_docs / max(n_good, 1)), "doc_id", seed=seed)
-    good = graded.where(F.col("is_good") & is_near_front).orderBy(draw_key("doc_id", seed=seed))
-    target = rows.join(F.broadcast(good.limit(max_target_docs)), "doc_id", "left_semi")
-    model, share = ImportanceModel.fit(target, rows), n_good / n_labelled if n_labelled else 1.0
+    rows = Corpus.of_documents(docs, id_column, text_column).rows
+    model, share = _fit_to_labels(rows, labels, max_target_docs, seed)
     return resample(
         docs, model, share=share, seed=seed, id_column=id_column, text_column=text_column
     )
@@ -164,13 +142,17 @@ def drop_low_quality(
     docs: DataFrame,
     labels: DataFrame,
     *,
+    max_target_docs: int = MAX_TARGET_DOCS,
+    seed: int = SEED,
     id_column: str = "doc_id",
     text_column: str = "text",
-    **options,
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`classify_quality` selects."""
     corpus = Corpus.of_documents(docs, id_column, text_column)
-    return corpus.restore(classify_quality(corpus.rows, labels, **options).where("selected"))
+    model, share = _fit_to_labels(corpus.rows, labels, max_target_docs, seed)
+    drawn = _draw(corpus.rows, model, None, share, seed).select(*DOCUMENT_KEY, "n_rows", "selected")
+    rejected = Lookup.counted(drawn.where("NOT selected"), *DOCUMENT_KEY)
+    return corpus.restore(corpus.with_exceptions(rejected).where("selected IS NULL"))
 
 
 def ngram_buckets(tokens: Tokens, bits: int) -> list[np.ndarray]:
@@ -185,6 +167,43 @@ def ngram_buckets(tokens: Tokens, bits: int) -> list[np.ndarray]:
     return [bucket_of(values, bits, family) for family, values in enumerate(ngrams)]
 
 
+def _fit_to_labels(
+    rows: DataFrame, labels: DataFrame, max_target_docs: int, seed: int
+) -> tuple[ImportanceModel, float]:
+    """The model of the good documents, and their share among the labelled ones."""
+    graded, (n_labelled, n_good) = materialize_with(
+        labels.where(F.col("quality").isNotNull())
+        .groupBy("doc_id")
+        .agg(F.min(F.col("quality") == 1).alias("is_good"))
+        .join(rows.select("doc_id").distinct(), "doc_id"),
+        F.count("*"),
+        F.count_if("is_good"),
+    )
+    # Thinning first keeps the ids that are sorted to about twice the bound, at any size.
+    is_near_front = is_drawn(min(1.0, 2 * max_target_docs / max(n_good, 1)), "doc_id", seed=seed)
+    good = graded.where(F.col("is_good") & is_near_front).orderBy(draw_key("doc_id", seed=seed))
+    target = rows.join(F.broadcast(good.limit(max_target_docs)), "doc_id", "left_semi")
+    return ImportanceModel.fit(target, rows), n_good / n_labelled if n_labelled else 1.0
+
+
+def _draw(
+    rows: DataFrame, model: ImportanceModel, k: int | None, share: float | None, seed: int
+) -> DataFrame:
+    """The result of :func:`resample` for each document."""
+    weighed, (n_rows,) = materialize_with(
+        rows.select(*DOCUMENT_KEY, model.log_weight("text").alias("log_weight"))
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.max("log_weight").alias("log_weight"), F.count("*").alias("n_rows"))
+        .withColumn("sampling_key", F.col("log_weight") + _gumbel_noise(seed)),
+        total("n_rows"),
+    )
+    k = round(share * n_rows) if k is None else k
+    order = [F.desc("sampling_key"), *DOCUMENT_KEY]
+    ranked = with_running_totals(weighed, order, rank=F.col("n_rows"))
+    rank = F.col("rank") - F.col("n_rows") + 1
+    return ranked.withColumns({"rank": rank, "selected": rank <= k})
+
+
 def _bucket_counts(docs: DataFrame, text_column: str, is_target: bool, bits: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2**bits, np.int64)
