@@ -36,6 +36,7 @@ PSEUDO_COUNT = 8.0
 # Most labelled documents that make up the target. Their ids are broadcast.
 MAX_TARGET_DOCS = 100_000
 
+_RESULTS = ("log_weight", "sampling_key", "rank", "selected")
 _COUNTS = "is_target boolean, bucket bigint, n bigint"
 _LONGEST_SHAPE = 9
 _UNIFORM_BITS = 52
@@ -109,8 +110,10 @@ def resample(
     if (k is None) == (share is None):
         raise ValueError("give exactly one of k and share")
     corpus = Corpus.of_documents(docs, id_column, text_column)
-    drawn = corpus.with_results(_draw(corpus.rows, model, k, share, seed))
-    return corpus.restore(drawn, "log_weight", "sampling_key", "rank", "selected")
+    weighed, n_rows = _weighed(corpus.rows, model, seed)
+    k = round(share * n_rows) if k is None else k
+    drawn = _ranked(weighed).withColumn("selected", F.col("rank") <= k)
+    return corpus.restore(corpus.with_results(drawn), *_RESULTS)
 
 
 def classify_quality(
@@ -125,17 +128,16 @@ def classify_quality(
     """:func:`resample` toward the good documents of ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     The target is a hash sample of at most ``max_target_docs`` good documents; the raw model is
-    counted over all of ``docs``. As large a share is selected as the labels find good among the
-    documents they cover.
+    counted over all of ``docs``. k is the share of the table that the labels find good, or more
+    if it takes more to draw as many labelled documents as are good. So labels in which poor
+    documents are over-represented do not cost the corpus its good ones.
 
     Labels with a null are ignored, and a document that is labelled both ways counts as poor.
     Where no label covers any document, everything is selected.
     """
-    rows = Corpus.of_documents(docs, id_column, text_column).rows
-    model, share = _fit_to_labels(rows, labels, max_target_docs, seed)
-    return resample(
-        docs, model, share=share, seed=seed, id_column=id_column, text_column=text_column
-    )
+    corpus = Corpus.of_documents(docs, id_column, text_column)
+    drawn = _draw_by_labels(corpus.rows, labels, max_target_docs, seed)
+    return corpus.restore(corpus.with_results(drawn), *_RESULTS)
 
 
 def drop_low_quality(
@@ -149,10 +151,10 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`classify_quality` selects."""
     corpus = Corpus.of_documents(docs, id_column, text_column)
-    model, share = _fit_to_labels(corpus.rows, labels, max_target_docs, seed)
-    drawn = _draw(corpus.rows, model, None, share, seed).select(*DOCUMENT_KEY, "n_rows", "selected")
-    rejected = Lookup.counted(drawn.where("NOT selected"), *DOCUMENT_KEY)
-    return corpus.restore(corpus.with_exceptions(rejected).where("selected IS NULL"))
+    drawn = _draw_by_labels(corpus.rows, labels, max_target_docs, seed)
+    rejected = drawn.where("NOT selected").select(*DOCUMENT_KEY, "n_rows", "selected")
+    marked = corpus.with_exceptions(Lookup.counted(rejected, *DOCUMENT_KEY))
+    return corpus.restore(marked.where("selected IS NULL"))
 
 
 def ngram_buckets(tokens: Tokens, bits: int) -> list[np.ndarray]:
@@ -167,10 +169,10 @@ def ngram_buckets(tokens: Tokens, bits: int) -> list[np.ndarray]:
     return [bucket_of(values, bits, family) for family, values in enumerate(ngrams)]
 
 
-def _fit_to_labels(
+def _draw_by_labels(
     rows: DataFrame, labels: DataFrame, max_target_docs: int, seed: int
-) -> tuple[ImportanceModel, float]:
-    """The model of the good documents, and their share among the labelled ones."""
+) -> DataFrame:
+    """The result of :func:`classify_quality` for each document."""
     graded, (n_labelled, n_good) = materialize_with(
         labels.where(F.col("quality").isNotNull())
         .groupBy("doc_id")
@@ -183,13 +185,16 @@ def _fit_to_labels(
     is_near_front = is_drawn(min(1.0, 2 * max_target_docs / max(n_good, 1)), "doc_id", seed=seed)
     good = graded.where(F.col("is_good") & is_near_front).orderBy(draw_key("doc_id", seed=seed))
     target = rows.join(F.broadcast(good.limit(max_target_docs)), "doc_id", "left_semi")
-    return ImportanceModel.fit(target, rows), n_good / n_labelled if n_labelled else 1.0
 
+    weighed, n_rows = _weighed(rows, ImportanceModel.fit(target, rows), seed)
+    flagged = weighed.join(graded.withColumnRenamed("doc_id", "id"), "id", "left")
+    ranked = _ranked(flagged, labelled_so_far=F.isnotnull("is_good").cast("int"))
+    by_share = F.col("rank") <= round(n_rows * n_good / max(n_labelled, 1))
+    return ranked.withColumn("selected", by_share | (F.col("labelled_so_far") <= n_good))
 
-def _draw(
-    rows: DataFrame, model: ImportanceModel, k: int | None, share: float | None, seed: int
-) -> DataFrame:
-    """The result of :func:`resample` for each document."""
+
+def _weighed(rows: DataFrame, model: ImportanceModel, seed: int) -> tuple[DataFrame, int]:
+    """Each document's weight and sampling key, and the number of rows."""
     weighed, (n_rows,) = materialize_with(
         rows.select(*DOCUMENT_KEY, model.log_weight("text").alias("log_weight"))
         .groupBy(*DOCUMENT_KEY)
@@ -197,11 +202,14 @@ def _draw(
         .withColumn("sampling_key", F.col("log_weight") + _gumbel_noise(seed)),
         total("n_rows"),
     )
-    k = round(share * n_rows) if k is None else k
+    return weighed, n_rows
+
+
+def _ranked(weighed: DataFrame, **amounts: Column) -> DataFrame:
+    """Add ``rank``, and the running totals of ``amounts`` in the order of the draw."""
     order = [F.desc("sampling_key"), *DOCUMENT_KEY]
-    ranked = with_running_totals(weighed, order, rank=F.col("n_rows"))
-    rank = F.col("rank") - F.col("n_rows") + 1
-    return ranked.withColumns({"rank": rank, "selected": rank <= k})
+    totals = with_running_totals(weighed, order, rank=F.col("n_rows"), **amounts)
+    return totals.withColumn("rank", F.col("rank") - F.col("n_rows") + 1)
 
 
 def _bucket_counts(docs: DataFrame, text_column: str, is_target: bool, bits: int) -> DataFrame:

@@ -39,13 +39,25 @@ def test_held_out_labels_are_predicted(spark, data_root):
     assert selected[1] > 0.97 and selected[0] < 0.1
 
 
-def test_the_query_keeps_the_share_that_the_labels_find_good(spark, sample_dir):
-    ((share,),) = read_table(spark, sample_dir, "labels").agg(F.avg("quality")).collect()
-    found = rows(queries.quality_selection(spark, sample_dir), "rank", "sampling_key", "kept")
+def test_the_query_keeps_the_top_k_that_the_labels_call_for(spark, sample_dir):
+    labels = read_table(spark, sample_dir, "labels")
+    selection = queries.quality_selection(spark, sample_dir)
+    n_good = labels.where("quality = 1").count()
+    found = rows(selection, "rank", "sampling_key", "kept")
     ranks, keys, kept = map(list, zip(*found, strict=True))
     assert ranks == list(range(1, read_table(spark, sample_dir, "documents").count() + 1))
     assert keys == sorted(keys, reverse=True)
-    assert kept == [rank <= round(share * len(found)) for rank in ranks]
+    labelled_ranks = rows(selection.join(labels, "doc_id"), "rank")
+    k = max(round(n_good / len(labelled_ranks) * len(found)), labelled_ranks[n_good][0] - 1)
+    assert kept == [rank <= k for rank in ranks]
+
+
+def test_labels_that_are_half_poor_do_not_cost_half_of_the_corpus(spark):
+    # The first twenty documents are deliberately garbled, made-up text.
+    texts = [(n, prose(n, 80).replace(" ", "### " if n < 20 else " ")) for n in range(200)]
+    labels = table(spark, LABELS, [(n, int(n >= 20)) for n in range(40)])
+    kept = drop_low_quality(documents(spark, texts), labels)
+    assert rows(kept) == texts[20:]
 
 
 def test_weights_are_the_ratio_of_the_two_models(spark, tight_limits):
@@ -80,7 +92,7 @@ def test_odd_rows_and_labels(spark):
     labels = [(n, int(n < 40)) for n in range(50)] + [(40, 1), (1, None), (None, 1), (999, 0)]
     docs = with_clashing_columns(documents(spark, good + poor + odd), *RESULTS)
     found = assert_columns_survive(classify_quality(docs, table(spark, LABELS, labels)), *RESULTS)
-    assert len(found) == 55 and sum(row.selected for row in found) in (44, 45)
+    assert len(found) == 55 and sum(row.selected for row in found) == round(0.8 * 55)
     assert [row.log_weight for row in found if row.doc_id in (50, 51)] == [0, 0]
     assert len({row["rank"] for row in found if row.doc_id == 0}) == 1
 
