@@ -21,7 +21,7 @@ from reeltone.sources.store import Store
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents most like the good labelled ones, in the share the labels find good.
+    """Keep the documents most like the good labelled ones, as many as the labels call for.
 
     Null and empty texts count as neither good nor poor; repeated rows stay or go together.
     """
