@@ -19,28 +19,31 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """One row per node with an edge to another: ``node``, and ``component``, its lowest node."""
     spark = edges.sparkSession
     # Throughout, an edge points from its higher end, ``node``, to its lower end, ``other``.
-    edges, (n_edges,) = materialize_with(
+    edges, (n_nodes,) = materialize_with(
         edges.where(F.col(a) != F.col(b))
         .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
         .distinct(),
-        F.count("*"),
+        F.approx_count_distinct("node") + F.approx_count_distinct("other"),
     )
-    may_have_hubs = n_edges > settings.HOT_KEY_ROWS.get(spark)
-    while not _only_stars(edges):
-        edges = _large_star(edges, may_have_hubs)
-        edges = materialize(_small_star(edges, may_have_hubs))
+    may_have_hubs = n_nodes > settings.HOT_KEY_ROWS.get(spark)
+    while (linked := _large_star(edges, may_have_hubs)) is not None:
+        edges = materialize(_small_star(linked, may_have_hubs))
     centres = edges.withColumn("node", F.col("other")).distinct()
     return edges.union(centres).toDF("node", "component")
 
 
-def _large_star(edges: DataFrame, may_have_hubs: bool) -> DataFrame:
-    """Link each node's higher neighbours to the lowest node that it knows."""
-    linked = (
-        _with_lowest(_both_ways(edges), may_have_hubs)
-        .where(F.col("other") > F.col("node"))
-        .select(F.col("other").alias("node"), F.least("node", "lowest").alias("other"))
+def _large_star(edges: DataFrame, may_have_hubs: bool) -> DataFrame | None:
+    """Link each node's higher neighbours to the lowest node that it knows.
+
+    None if there are only stars left: no node that points to a lower one has a further edge.
+    """
+    node, other, lowest = map(F.col, ("node", "other", "lowest"))
+    both_ways = edges.select(F.stack(F.lit(2), node, other, other, node).alias("node", "other"))
+    known, (n_further,) = materialize_with(
+        _with_lowest(both_ways, may_have_hubs), F.count_if((lowest < node) & (other != lowest))
     )
-    return materialize(linked) if may_have_hubs else linked
+    linked = known.where(other > node).select(other, F.least(node, lowest)).toDF("node", "other")
+    return linked if n_further else None
 
 
 def _small_star(edges: DataFrame, may_have_hubs: bool) -> DataFrame:
@@ -50,18 +53,6 @@ def _small_star(edges: DataFrame, may_have_hubs: bool) -> DataFrame:
     return linked.select(end.alias("node"), F.col("lowest").alias("other")).distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a lower one has no further edge."""
-    nodes = _both_ways(edges).groupBy("node").agg(
-        F.count("*").alias("degree"), F.min("other").alias("lowest")
-    )
-    return nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
-
-
 def _with_lowest(edges: DataFrame, may_have_hubs: bool) -> DataFrame:
     hubs = hot_keys(edges, ["node"]) if may_have_hubs else None
     return Groups.split(edges, ["node"], hubs).with_totals(lowest=F.min("other"))
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("node", "other").union(edges.select("other", "node"))
