@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltone.settings import core_count
 from reeltone.sources.filesystem import Folder
 from reeltone.sources.store import Store
 
@@ -58,7 +59,7 @@ class StreamJob(ABC):
             .outputMode("update")
             .option("checkpointLocation", (self.store.folder / "checkpoint").path)
         )
-        with _state_on_disk(self.spark):
+        with _stream_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
@@ -91,11 +92,15 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query started in here keeps its state in RocksDB, unless the session has chosen a store."""
-    unchosen = [key for key in STATE_STORE if spark.conf.get(key, None) is None]
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a query that is started in here, as far as the session has not chosen its own.
+
+    A stream cannot coalesce its partitions as it runs, so it gets one state store per core.
+    """
+    defaults = STATE_STORE | {"spark.sql.shuffle.partitions": core_count(spark)}
+    unchosen = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unchosen:
-        spark.conf.set(key, STATE_STORE[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

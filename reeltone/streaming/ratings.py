@@ -6,6 +6,8 @@ seen in Spark's keyed state, where a batch looks up only its own keys.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +17,14 @@ from reeltone.operators.recommend.catalog import modelled_movies
 from reeltone.operators.recommend.neighbors import NeighborModel
 from reeltone.operators.recommend.ratings import PAIR, RECENCY
 from reeltone.sources.rating_csv import extract_ratings
-from reeltone.sources.scratch import materialize
+from reeltone.sources.scratch import cached
 from reeltone.sources.store import Store
 from reeltone.sources.tables import SCHEMAS
 from reeltone.streaming.job import StreamJob
 from reeltone.streaming.totals import RunningTotals
 
+logger = logging.getLogger(__name__)
+
 
 class MovieMeansStream(StreamJob):
     """Keeps each movie's mean current, where a newer rating replaces the user's earlier one.
@@ -83,11 +87,13 @@ class PredictionStream(StreamJob):
         return stream.dropDuplicates(["request_id"])
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        requests = materialize(rows)
         is_complete = F.isnotnull("user_id") & F.isnotnull("movie_id")
-        self._rejected.write(requests.where(~is_complete), batch_id)
-        complete = requests.where(is_complete)
-        self._answers.write(self.model.narrowed_to(complete).answer(complete), batch_id)
+        with cached(rows) as requests:
+            # Counting reads every partition, so Spark commits its state even in a replay.
+            logger.info("batch %d has %d new requests", batch_id, requests.count())
+            self._rejected.write(requests.where(~is_complete), batch_id)
+            complete = requests.where(is_complete)
+            self._answers.write(self.model.narrowed_to(complete).answer(complete), batch_id)
 
     def answers(self) -> DataFrame:
         return self._answers.read_all()
@@ -112,15 +118,15 @@ class ErrorMonitorStream(StreamJob):
         return extract_ratings(stream).dropDuplicates()
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        ratings = materialize(rows)
-        predicted = self.model.narrowed_to(ratings).predict(ratings)
-        errors = predicted.select(
-            epoch_day(F.col("rated_at")).alias("day_no"),
-            F.lit(1).alias("n"),
-            (F.col("n_neighbors") > 0).cast("int").alias("n_covered"),
-            F.pow(F.col("rating") - F.col("prediction"), 2).alias("squared_error"),
-        )
-        self._days.add(errors, batch_id)
+        with cached(rows) as ratings:
+            logger.info("batch %d has %d new ratings", batch_id, ratings.count())
+            errors = self.model.narrowed_to(ratings).predict(ratings).select(
+                epoch_day(F.col("rated_at")).alias("day_no"),
+                F.lit(1).alias("n"),
+                (F.col("n_neighbors") > 0).cast("int").alias("n_covered"),
+                F.pow(F.col("rating") - F.col("prediction"), 2).alias("squared_error"),
+            )
+            self._days.add(errors, batch_id)
 
     def daily_errors(self) -> DataFrame:
         """Per UTC day number: ratings scored, those with a neighbour, and the ``rmse`` over all."""

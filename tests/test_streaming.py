@@ -215,6 +215,8 @@ def test_the_cost_of_a_batch_of_ratings_stays_flat(spark, store, monkeypatch):
         query.stop()
     written = [len(pq.read_table(path)) for path in Path(store.folder.path).glob("movie_totals/v*")]
     assert written == [3] * 20
+    assert "RocksDB" in Path(store.folder.path, "checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     # At most a snapshot of the 12 movies and the batches since; twice when a new one is due.
     assert max(rows_read) <= 2 * (12 + 3 * BATCHES_PER_SNAPSHOT)
     assert rows_read[2 * BATCHES_PER_SNAPSHOT] == 12
