@@ -164,7 +164,8 @@ def absorb_together(batch: DataFrame, runs: Sequence[Run]) -> list[Step]:
 
 def _admit_inliers(batch: DataFrame, runs: Sequence[Run], centres: list[Centres]) -> list[Step]:
     rules = [own.within(run.clusterer.threshold) for run, own in zip(runs, centres, strict=True)]
-    judged = summarize_each(batch, len(rules), lambda vectors: [rule(vectors)[0] for rule in rules])
+    sizes = list(map(len, centres))
+    judged = summarize_each(batch, sizes, lambda vectors: [rule(vectors)[0] for rule in rules])
     return [
         Step(run.state.adding(sums.placed()), rule, int(sums.n[sums.cluster_id == UNPLACED].sum()))
         for run, rule, sums in zip(runs, rules, judged, strict=True)

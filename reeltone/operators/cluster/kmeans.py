@@ -191,8 +191,8 @@ def _placing(problems: Sequence[Problem], starts: Sequence[_Start]) -> Callable:
 def _assign_for_all(
     vectors: DataFrame, problems: Sequence[Problem], starts: Sequence[_Start]
 ) -> list[Clustering]:
-    place = _placing(problems, starts)
-    sums = summarize_each(vectors, len(starts), lambda features: place(features)[0])
+    place, sizes = _placing(problems, starts), [len(start.centres) for start in starts]
+    sums = summarize_each(vectors, sizes, lambda features: place(features)[0])
     return [Clustering(start.centres, s.placed()) for start, s in zip(starts, sums, strict=True)]
 
 

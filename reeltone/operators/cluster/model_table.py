@@ -18,6 +18,7 @@ from reeltone.functions.geometry import to_arrow, to_numpy
 
 # An aggregation has at most this many tasks per core, which bounds its partial results.
 TASKS_PER_CORE = 4
+MAX_GATHERED_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -54,14 +55,19 @@ class ModelTable:
 
     @classmethod
     def aggregate(
-        cls, rows: DataFrame, start: Callable[..., Self], reduce: Callable[[Self], Self]
+        cls,
+        rows: DataFrame,
+        start: Callable[..., Self],
+        reduce: Callable[[Self], Self],
+        model_rows: int = 1,
     ) -> Self:
         """Reduce a DataFrame of any size to one model-sized table, without shuffling its rows.
 
         ``start`` turns the columns of an Arrow batch into a table, and ``reduce`` shrinks any
         concatenation of such tables back to model size. Each task sends on a single table, so
         the size of a cluster is of no consequence. Many tasks' tables are combined in a tree of
-        shuffles until few enough are left to collect.
+        shuffles until few enough are left to collect. Give ``model_rows`` for a table of more than
+        a few hundred, so that fewer of them meet in one place.
         """
         schema = StructType.fromDDL(cls.SCHEMA)
         arrow_schema = to_arrow_schema(schema)
@@ -79,7 +85,8 @@ class ModelTable:
         first_level = reducing(lambda batch: start(*map(to_numpy, batch.columns)))
         width = TASKS_PER_CORE * settings.core_count(rows.sparkSession)
         partials = rows.coalesce(width).mapInArrow(first_level, schema)
-        fan_in = settings.FAN_IN.get(rows.sparkSession)
+        tables_that_fit = max(2, MAX_GATHERED_ROWS // max(1, model_rows))
+        fan_in = min(settings.FAN_IN.get(rows.sparkSession), tables_that_fit)
         while width > fan_in:
             width = math.ceil(width / fan_in)
             partials = partials.repartition(width).mapInArrow(reducing(cls._from_arrow), schema)

@@ -124,5 +124,5 @@ def draw_each(
     tickets = ", ".join(f"xxhash64(content, {seed}, {draw_no})" for draw_no in range(len(sizes)))
     hashed = vectors.withColumn("content", F.xxhash64("features"))
     ticketed = hashed.selectExpr(f"array({tickets}) AS tickets", "features")
-    found = _Candidates.aggregate(ticketed, start, keep_first)
+    found = _Candidates.aggregate(ticketed, start, keep_first, sum(sizes))
     return [found.features[found.draw_no == draw_no] for draw_no in range(len(sizes))]

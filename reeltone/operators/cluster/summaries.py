@@ -134,9 +134,10 @@ def summarize(vectors: DataFrame, rule: Rule) -> Summaries:
 
 
 def summarize_each(
-    vectors: DataFrame, n_ways: int, place: Callable[[np.ndarray], Sequence[np.ndarray]]
+    vectors: DataFrame, sizes: Sequence[int], place: Callable[[np.ndarray], Sequence[np.ndarray]]
 ) -> list[Summaries]:
-    """:func:`summarize` in ``n_ways`` at once; ``place`` gives the cluster ids under each."""
+    """:func:`summarize` for clusterings of several ``sizes``; ``place`` gives the ids in each."""
+    n_ways = len(sizes)
 
     def start(features: np.ndarray) -> Summaries:
         ones, squares = np.ones(len(features), np.int64), features * features
@@ -145,7 +146,8 @@ def summarize_each(
             for way, ids in enumerate(place(features))
         )
 
-    together = Summaries.aggregate(vectors.select("features"), start, Summaries.combined)
+    features = vectors.select("features")
+    together = Summaries.aggregate(features, start, Summaries.combined, sum(sizes))
     cluster_id, ways = np.divmod(together.cluster_id, n_ways)
     return [replace(together, cluster_id=cluster_id).take(ways == way) for way in range(n_ways)]
 

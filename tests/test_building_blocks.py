@@ -4,6 +4,7 @@ import math
 import subprocess
 import sys
 from fractions import Fraction
+from itertools import accumulate
 from types import SimpleNamespace
 
 import numpy as np
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from reeltone.functions.geometry import Centres
 from reeltone.operators.components import connected_components
-from reeltone.operators.ordering import exact_quantile, with_position
+from reeltone.operators.ordering import exact_quantile, with_position, with_running_totals
 from reeltone.operators.skew import Groups, Lookup, hot_keys
 from reeltone.sources.scratch import checkpoint_folder, scratch_folder
-from tests.support import rows
+from tests.support import executed_plans, plan_of, rows
 
 
 @pytest.fixture
@@ -130,3 +131,20 @@ def test_a_cluster_must_name_shared_storage(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_running_totals_carry_on_from_range_to_range(spark, tight_limits):
+    numbers = spark.range(2000).repartition(5)
+    totals = with_running_totals(numbers, [F.desc("id")], sum=F.col("id"), number=F.lit(1))
+    descending = range(1999, -1, -1)
+    expected = zip(descending, accumulate(descending), range(1, 2001), strict=True)
+    assert rows(totals) == sorted(expected)
+
+
+def test_a_counted_lookup_salts_hot_keys_without_reading_the_facts(spark, tight_limits):
+    facts = spark.range(300).withColumn("key", F.when(F.col("id") < 100, 0).otherwise(F.col("id")))
+    lookup = Lookup.counted(facts.groupBy("key").agg(F.count("*").alias("n_rows")), "key")
+    with executed_plans(spark) as plans:
+        joined = lookup.attach(facts)
+    assert "_salt" in plan_of(joined) and not any("Range" in plan for plan in plans)
+    assert rows(joined, "id", "n_rows") == [(n, 100 if n < 100 else 1) for n in range(300)]
