@@ -26,24 +26,22 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         F.approx_count_distinct("node") + F.approx_count_distinct("other"),
     )
     may_have_hubs = n_nodes > settings.HOT_KEY_ROWS.get(spark)
-    while (linked := _large_star(edges, may_have_hubs)) is not None:
-        edges = materialize(_small_star(linked, may_have_hubs))
-    centres = edges.withColumn("node", F.col("other")).distinct()
-    return edges.union(centres).toDF("node", "component")
-
-
-def _large_star(edges: DataFrame, may_have_hubs: bool) -> DataFrame | None:
-    """Link each node's higher neighbours to the lowest node that it knows.
-
-    None if there are only stars left: no node that points to a lower one has a further edge.
-    """
     node, other, lowest = map(F.col, ("node", "other", "lowest"))
-    both_ways = edges.select(F.stack(F.lit(2), node, other, other, node).alias("node", "other"))
-    known, (n_further,) = materialize_with(
-        _with_lowest(both_ways, may_have_hubs), F.count_if((lowest < node) & (other != lowest))
-    )
-    linked = known.where(other > node).select(other, F.least(node, lowest)).toDF("node", "other")
-    return linked if n_further else None
+    while True:
+        both_ways = edges.select(F.stack(F.lit(2), node, other, other, node).alias("node", "other"))
+        known, (n_further,) = materialize_with(
+            _with_lowest(both_ways, may_have_hubs), F.count_if((lowest < node) & (other != lowest))
+        )
+        # Only stars are left once no node that points to a lower one has a further edge.
+        if not n_further:
+            component = F.least(node, lowest).alias("component")
+            return known.where(other == lowest).select(node, component)
+        edges = materialize(_small_star(_large_star(known), may_have_hubs))
+
+
+def _large_star(known: DataFrame) -> DataFrame:
+    """Link each node's higher neighbours to the lowest node that it knows."""
+    return known.where("other > node").selectExpr("other AS node", "least(node, lowest) AS other")
 
 
 def _small_star(edges: DataFrame, may_have_hubs: bool) -> DataFrame:
