@@ -149,17 +149,16 @@ def _marks(rows: DataFrame, matcher: Matcher) -> DataFrame:
         .toDF("digest", "n_shingles", "first", "signature", "n_rows")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    signed = nodes.where(F.col("n_shingles") > 0)
     tile_rows = settings.TILE_ROWS.get(rows.sparkSession)
 
-    in_buckets = _shared_buckets(signed, matcher.index).join(signed, "node")
+    in_buckets = _shared_buckets(nodes.where("n_shingles > 0"), matcher.index).join(nodes, "node")
     near = spanning_links(
         in_buckets.select("group", "node", "signature"),
         matcher.signature_test,
         tile_rows,
         F.length("signature"),
     )
-    neighborhoods = connected_components(near, "node", "root").join(signed, "node")
+    neighborhoods = connected_components(near, "node", "root").join(nodes, "node")
     confirmed = spanning_links(
         _with_texts(neighborhoods, rows),
         matcher.exact_test,
