@@ -78,10 +78,12 @@ def with_salt(
 ) -> DataFrame:
     """Add column ``name``, which spreads the rows of each hot key and is 0 for other keys.
 
-    The salt is a hash of the columns ``spread_by``, by default of all. Rows with a null in
-    their key match nothing, so they are spread as well.
+    The salt is a hash of the columns ``spread_by``, by default of all, and of the partition that
+    the row comes from. So even identical rows are spread, and a task that is run again gives
+    each row the same salt, in whatever order it meets them. Rows with a null in their key match
+    nothing, so they are spread as well.
     """
-    spread = F.xxhash64(*(spread_by or rows.columns))
+    spread = F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns))
     has_null = reduce(or_, map(F.isnull, keys))
     salt = F.when(has_null, spread).otherwise(F.pmod(spread, F.coalesce("n_parts", F.lit(1))))
     return rows.join(hot, list(keys), "left").select(*rows.columns, salt.alias(name))

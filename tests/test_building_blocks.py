@@ -53,6 +53,14 @@ def test_salted_lookup_spreads_the_hot_key(facts, names, hot_key, tight_limits,
     assert len(sizes) == 8 and max(sizes)[0] < 2000 / 4
 
 
+@pytest.mark.parametrize("spread_by", [None, ["key"]])
+def test_salted_lookup_spreads_identical_rows(spark, names, spread_by, tight_limits, uncoalesced):
+    facts = spark.range(0, 2000, numPartitions=40).select(F.lit(0).cast("bigint").alias("key"))
+    joined = Lookup.computed(names, "key").attach(facts, spread_by=spread_by)
+    sizes = [size for (size,) in rows(joined.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 2000 and max(sizes) < 2000 / 3
+
+
 def test_only_a_table_measured_as_small_is_broadcast(spark, facts, capsys):
     for width, broadcasts in ((10, True), (1_000_000, False)):
         table = spark.range(100).select(F.col("id").alias("key"), F.repeat(F.lit("x"), width))
