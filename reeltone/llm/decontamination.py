@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from reeltone.functions.numeric import total
 from reeltone.llm.batches import per_text
 from reeltone.llm.corpus import DOCUMENT_KEY, Corpus
+from reeltone.llm.phrase_sieve import VERDICT, PhraseSieve
 from reeltone.llm.spans import RANGES, merge_ranges, merged, total_length
 from reeltone.llm.tokens import LETTERS_AND_DIGITS
+from reeltone.operators.skew import Lookup
 from reeltone.sources.scratch import materialize_with
+from reeltone.sources.store import Store
 
 WINDOW_WORDS = 10
 # Most pattern text in one automaton. A byte of it takes about 50 bytes in each Python worker.
@@ -56,8 +59,9 @@ def find_contamination(
     * ``contaminated``: whether there is any.
 
     The patterns are measured, and broadcast if they fit ``max_pattern_bytes``; the corpus is
-    then scanned once and not shuffled. Larger test sets are dealt into several automata, with
-    one scan for each, and give the same result.
+    then scanned once and not shuffled. Larger test sets are dealt into several automata and give
+    the same result. These read only the texts that a sieve of all patterns cannot clear, so
+    the corpus is read twice, however many automata there are.
 
     Null and empty texts have no words, on either side, and long texts are read whole. An item
     with a null id causes hits but is not listed. Repeated items count once, and each repeated
@@ -76,7 +80,7 @@ def find_contamination(
     if n_parts == 1:
         found = corpus.rows.withColumn("found", scans[0]).select("*", "found.*")
     else:
-        found = corpus.with_results(_combined(corpus.rows, scans))
+        found = _scanned_in_parts(corpus.rows, PhraseSieve.of(windows, "window"), scans)
     n_hit = total_length(F.col("words"))
     found = found.withColumns({"n_hit": n_hit, "contaminated": n_hit > 0})
     return corpus.restore(found, "n_words", "n_hit", "items", "spans", "contaminated")
@@ -118,6 +122,24 @@ def _scan_for(windows: DataFrame) -> Column:
     return per_text("text", _FINDINGS, lambda: partial(_scan, _automaton(patterns.value)))
 
 
+def _scanned_in_parts(rows: DataFrame, sieve: PhraseSieve, scans: list[Column]) -> DataFrame:
+    """The rows with their findings. Only suspects are stored, scanned and joined to theirs."""
+    shared = rows.sparkSession.sparkContext.broadcast(sieve)
+    judged = rows.withColumn("verdict", per_text("text", VERDICT, lambda: shared.value.judge))
+    is_suspect = F.col("verdict.is_suspect")
+    # Rebalancing packs the suspects into few files, since each task has to build its automaton.
+    suspects = judged.where(is_suspect).drop("verdict").hint("rebalance")
+    suspects = Store(rows.sparkSession).save("suspects", suspects)
+    findings = Lookup.counted(_combined(suspects, scans), *DOCUMENT_KEY)
+    cleared = judged.where(~is_suspect).select(
+        *rows.columns,
+        "verdict.n_words",
+        F.array().cast("array<string>").alias("items"),
+        *(F.array().cast(RANGES).alias(name) for name in ("words", "spans")),
+    )
+    return findings.attach(suspects, spread_by=DOCUMENT_KEY).drop("n_rows").unionByName(cleared)
+
+
 def _combined(rows: DataFrame, scans: list[Column]) -> DataFrame:
     """The findings of several automata, united for each document."""
     first, *others = (

@@ -1,0 +1,85 @@
+"""A Bloom filter of phrases, which clears most texts that contain none of them.
+
+A phrase takes a few bytes here and a few kilobytes in an automaton, so one sieve can stand for
+more phrases than any task could search for. It never clears a text that has one. Its size is
+bounded, and as it fills up it merely clears fewer texts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reeltone.llm.batches import per_text
+from reeltone.llm.tokens import GOLDEN, LETTERS_AND_DIGITS, Tokens, bucket_of, scramble
+from reeltone.sources.scratch import materialize_with
+
+# At most 2**23 cells of 64 bits: 64 MiB.
+MAX_CELL_BITS = 23
+CELLS_PER_PHRASE = 4
+MARKS_PER_PHRASE = 8
+
+VERDICT = "n_words bigint, is_suspect boolean"
+_ENTRY = "size int, cell bigint, marks bigint"
+
+
+@dataclass(frozen=True)
+class PhraseSieve:
+    """The ``cells`` of the filter, and the ``sizes`` in words that its phrases come in."""
+
+    cells: np.ndarray
+    sizes: frozenset[int]
+
+    @classmethod
+    def of(cls, phrases: DataFrame, column: str, max_cell_bits: int = MAX_CELL_BITS) -> PhraseSieve:
+        """Enter every phrase of ``column``, each of at least one word; only cells are collected."""
+        bits = min(max_cell_bits, (CELLS_PER_PHRASE * phrases.count() + 1).bit_length())
+        entry = per_text(column, _ENTRY, lambda: partial(_entries, bits)).alias("entry")
+        entries, (sizes,) = materialize_with(
+            phrases.select(entry).select("entry.*"), F.collect_set("size")
+        )
+        filled = entries.groupBy("cell").agg(F.bit_or("marks").alias("marks")).toArrow()
+        cells = np.zeros(2**bits, np.int64)
+        cells[filled["cell"].to_numpy()] = filled["marks"].to_numpy()
+        return cls(cells, frozenset(sizes))
+
+    def judge(self, texts: list[bytes]) -> list[tuple[int, bool]]:
+        """The :data:`VERDICT` on each text: its word count, and whether it may have a phrase."""
+        words = Tokens.split(texts, LETTERS_AND_DIGITS)
+        owners, bits = words.text_numbers(), len(self.cells).bit_length() - 1
+        is_suspect = np.zeros(len(texts), bool)
+        for size, hashes in _runs(words, max(self.sizes, default=0)):
+            if size in self.sizes:
+                marks = _marks(hashes)
+                is_suspect[owners[self.cells[bucket_of(hashes, bits)] & marks == marks]] = True
+        return list(zip(np.diff(words.bounds).tolist(), is_suspect.tolist(), strict=True))
+
+
+def _entries(bits: int, phrases: list[bytes]) -> list[tuple[int, int, int]]:
+    words = Tokens.split(phrases, LETTERS_AND_DIGITS)
+    sizes, whole = np.diff(words.bounds), np.zeros(len(phrases), np.uint64)
+    for size, hashes in _runs(words, sizes.max()):
+        whole[sizes == size] = hashes[words.bounds[1:][sizes == size] - 1]
+    columns = sizes, bucket_of(whole, bits), _marks(whole)
+    return list(zip(*(column.tolist() for column in columns), strict=True))
+
+
+def _runs(words: Tokens, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each size up to ``longest``, with a hash of the run of that size that ends at each word."""
+    singles = words.hashes()
+    hashes = np.zeros_like(singles)
+    for size in range(1, longest + 1):
+        hashes = words.neighbors(hashes, -1) * GOLDEN + singles
+        yield size, hashes
+
+
+def _marks(hashes: np.ndarray) -> np.ndarray:
+    """The bits that each hash sets in its cell."""
+    places = scramble(hashes)
+    marks = (np.uint64(1) << (places >> 6 * n & 63) for n in range(MARKS_PER_PHRASE))
+    return reduce(np.bitwise_or, marks).view(np.int64)

@@ -4,6 +4,8 @@ import pytest
 
 from reeltone.llm import queries, queries_sql
 from reeltone.llm.decontamination import drop_contaminated, find_contamination
+from reeltone.llm.phrase_sieve import PhraseSieve
+from reeltone.llm.tables import read_table
 from tests.llm.support import (
     assert_columns_survive,
     documents,
@@ -73,6 +75,28 @@ def test_hits_map_to_the_original_text_with_one_automaton_or_many(spark, items,
     ]
 
 
+def test_several_automata_find_what_one_does_in_the_sample_tables(spark, sample_dir):
+    docs, items = (read_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    in_parts = find_contamination(docs, items, max_pattern_bytes=20_000)
+    assert "suspects" in "".join(in_parts.inputFiles())
+    assert rows(in_parts) == rows(find_contamination(docs, items))
+
+
+@pytest.mark.parametrize("max_cell_bits", [1, 23])
+def test_the_sieve_never_clears_a_text_with_a_phrase_even_when_full(spark, max_cell_bits):
+    phrases = [" ".join(f"p{n}é{place}" for place in range(1 + n % 10)) for n in range(300)]
+    listed = table(spark, "phrase string", [(phrase,) for phrase in phrases])
+    sieve = PhraseSieve.of(listed, "phrase", max_cell_bits)
+    assert len(sieve.cells) <= 2**max_cell_bits
+    spelled = (phrase.replace("p", "P").replace(" ", ",\n") for phrase in phrases)
+    texts = [f"{prose(n, n % 3)} {text} {prose(n, n % 2)}" for n, text in enumerate(spelled)]
+    assert sieve.judge([text.encode() for text in texts]) == [(len(t.split()), True) for t in texts]
+    assert sieve.judge([b"", b"?"]) == [(0, False), (0, False)]
+    if max_cell_bits > 1:
+        clean = sieve.judge([prose(n, 100).encode() for n in range(200)])
+        assert sum(is_suspect for _, is_suspect in clean) <= 4
+
+
 def test_nine_words_are_not_enough(spark, items):
     docs = documents(spark, [(1, " ".join(QUESTION.split()[2:11]))])
     assert rows(find(docs, items), "contaminated") == [(False,)]
@@ -81,6 +105,7 @@ def test_nine_words_are_not_enough(spark, items):
 
 def test_empty_tables(spark, items):
     assert find(documents(spark, []), items).count() == 0
+    assert find(documents(spark, []), items, max_pattern_bytes=200).count() == 0
     docs = documents(spark, [(1, QUESTION)])
     assert rows(find(docs, items.limit(0)), "n_words", "contaminated") == [(14, False)]
 
@@ -88,6 +113,7 @@ def test_empty_tables(spark, items):
 def test_other_columns_pass_through(spark, items):
     docs = with_clashing_columns(documents(spark, [(1, QUESTION), (2, "clean")]), *RESULTS)
     assert_columns_survive(find(docs, items), *RESULTS)
+    assert len(assert_columns_survive(find(docs, items, max_pattern_bytes=200), *RESULTS)) == 2
     kept = drop_contaminated(docs, items, item_texts=["question"])
     assert kept.columns == docs.columns
     assert [row.doc_id for row in assert_columns_survive(kept)] == [2]
