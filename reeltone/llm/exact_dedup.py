@@ -3,7 +3,7 @@
 Texts are grouped by length, those that share a length by a hash of their first bytes, and
 those that share both by the SHA-256 of their content. A text that is alone at any step is
 settled there, so full content is digested only for the groups that survive, and the grouping
-steps shuffle only counts and hashes.
+steps shuffle only counts and hashes. Settled texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def _marked(rows: DataFrame, prefix_bytes: int) -> tuple[DataFrame, DataFrame]:
 
     keep_id = F.coalesce("keep_id", "doc_id")
     marked = (
-        groups.attach(rows, "left", spread_by=["id"])
+        _with_groups(rows, groups)
         .fillna(1, ["n_rows", "n_kept"])
         .withColumns({"keep_id": keep_id, "kept": keep_id.eqNullSafe(F.col("doc_id"))})
         .withColumnRenamed("n_rows", "group_size")
@@ -82,6 +82,14 @@ def _marked(rows: DataFrame, prefix_bytes: int) -> tuple[DataFrame, DataFrame]:
     return marked, groups.table
 
 
+def _with_groups(rows: DataFrame, groups: Lookup) -> DataFrame:
+    """Left-join the groups. Where that takes a shuffle, the settled rows bypass it."""
+    if groups.is_small():
+        return groups.attach(rows, "left")
+    joined = groups.attach(rows.where("survives"), "left", spread_by=["id"])
+    return joined.unionByName(rows.where("NOT survives"), allowMissingColumns=True)
+
+
 def _shared(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
 

@@ -1,6 +1,7 @@
 """Identical texts are grouped, however alike the other texts look at first."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from reeltone.llm import queries, queries_sql
 from reeltone.llm.exact_dedup import drop_copies, mark_copies
@@ -69,5 +70,14 @@ def test_a_text_that_a_third_of_all_rows_share(spark, tight_limits):
     ]
 
 
+def test_settled_texts_stay_in_their_partition_when_the_groups_are_shuffled(spark, tight_limits):
+    texts = [(n, "x" * n) for n in range(200)] + [(200, ""), (201, None)]
+    marked = mark_copies(documents(spark, texts).coalesce(1))
+    copies = marked.where("group_size > 1")
+    assert rows(copies, "doc_id", "keep_id") == [(0, 201), (200, 201), (201, 201)]
+    sizes = [size for (size,) in rows(marked.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == len(texts) and max(sizes) > 190
+
+
 def test_empty_table(spark):
     assert drop_copies(documents(spark, [])).count() == 0
