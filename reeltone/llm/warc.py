@@ -2,7 +2,8 @@
 
 A payload travels as rows of ``record_id``, ``chunk_no`` and at most ``chunk_bytes`` of data, in
 both directions. The writer compresses and digests chunks as they arrive and the reader returns
-each with the digest so far, so neither ever holds a whole record, whatever its size.
+each with the digest so far, so neither ever holds a whole record, whatever its size. A table that
+was read can be filtered and written again, even if its records are too large for any one cell.
 
 Tasks stream the files through ``pyarrow.fs``, so the folder must be one that it reaches from
 the executors: a shared mount, HDFS, S3, GCS or Azure.
@@ -13,11 +14,12 @@ from __future__ import annotations
 import io
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -30,6 +32,7 @@ from pyspark.sql.types import StructType
 from reeltone import settings
 from reeltone.functions.numeric import total
 from reeltone.llm import warc_format
+from reeltone.llm.corpus import with_sieve
 from reeltone.operators.skew import Lookup
 from reeltone.sources.filesystem import Folder
 from reeltone.sources.scratch import materialize, materialize_with
@@ -41,9 +44,9 @@ HTML = "text/html; charset=utf-8"
 UNKNOWN_URL = "about:blank"
 
 CHUNKS = (
-    "archive string, record_id string, record_type string, url string, date string, "
-    "page_id bigint, refers_to string, declared_digest string, chunk_no bigint, data binary, "
-    "bytes_so_far bigint, digest_so_far string, is_last boolean"
+    "archive string, record_no bigint, record_id string, record_type string, url string, "
+    "date string, page_id bigint, refers_to string, declared_digest string, header binary, "
+    "chunk_no bigint, data binary, bytes_so_far bigint, digest_so_far string, is_last boolean"
 )
 _MANIFEST = pa.schema({"archive": pa.string(), "n_records": pa.int64(), "n_bytes": pa.int64()})
 # SHA-1 can be made to collide, so equal payloads must agree in a second hash as well.
@@ -54,6 +57,9 @@ _BATCH_BYTES = 4 * 2**20
 _ROW_BYTES = 512
 _ROWS_AT_ONCE = 64
 
+# Writes one record to a stream, from its rows in order of ``chunk_no``.
+RecordWriter = Callable[[BinaryIO, Iterator[dict]], None]
+
 
 def write_archives(
     pages: DataFrame,
@@ -72,7 +78,8 @@ def write_archives(
 
     Of the records with equal payloads of at least ``min_revisit_bytes``, that with the smallest
     id is a response, and the others are revisits of it that store no payload. Records are dealt
-    to archives by their own ids, so a payload that a third of all pages share is spread evenly.
+    to archives by their own ids, so pages that share a payload are spread evenly, and a sieve
+    keeps the payloads of nearly all revisits out of that shuffle.
     A task writes under a hidden name and then renames, and a retry writes the same bytes.
 
     Returns the manifest: ``archive``, ``n_records`` and ``n_bytes``.
@@ -82,10 +89,7 @@ def write_archives(
     percent-encoded. A null id comes last and reads back as null. Repeated rows each get a
     record, all but one of them revisits at any size. An empty table leaves an empty folder.
     """
-    spark, target = pages.sparkSession, Folder(pages.sparkSession, folder)
-    if target.exists():
-        raise FileExistsError(folder)
-    target.create()
+    spark, target = pages.sparkSession, _new_folder(pages.sparkSession, folder)
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(payload_column).cast("binary"), F.lit(b""))
     captures = pages.select(
@@ -98,18 +102,42 @@ def write_archives(
         F.xxhash64(payload).alias("checksum"),
         payload.alias("payload"),
     )
-    records, (n_bytes,) = materialize_with(_records(captures), total("payload_bytes"))
-    headers = _with_originals(records, min_revisit_bytes).select(
+    records, (n_bytes, most_repeats) = materialize_with(
+        _records(captures), total("payload_bytes"), F.coalesce(F.max("copy"), F.lit(0))
+    )
+    shared = _shared_payloads(records, min_revisit_bytes)
+    records = _with_originals(records, shared)
+    payloads = captures.select(_record_id(F.lit(0)).alias("record_id"), "payload")
+    if not shared.is_empty():
+        responses = records.where("refers_to IS NULL")
+        payloads = with_sieve(payloads, responses, ["record_id"], "is_stored").where("is_stored")
+    chunks = _chunked(payloads, chunk_bytes)
+    # All repeats of a row offer their chunks to one record, so many are thinned out beforehand.
+    if most_repeats > settings.HOT_KEY_ROWS.get(spark):
+        chunks = chunks.distinct()
+    headers = records.select(
         "record_id", F.lit(_HEADER_CHUNK).alias("chunk_no"), F.struct("*").alias("record")
     )
+    parts = headers.unionByName(chunks, allowMissingColumns=True)
     n_archives = max(math.ceil(n_bytes / archive_bytes), settings.shuffle_partitions(spark))
-    return materialize(
-        headers.unionByName(_chunked(captures, chunk_bytes), allowMissingColumns=True)
-        .repartition(n_archives, "record_id")
-        .sortWithinPartitions("record_id", "chunk_no")
-        .withColumn("archive", F.format_string("part-%05d.warc.gz", F.spark_partition_id()))
-        .mapInArrow(partial(_write_partition, target.qualified()), from_arrow_schema(_MANIFEST))
-    )
+    return _write_parts(parts, ["record_id"], n_archives, target, _write_capture)
+
+
+def write_chunks(chunks: DataFrame, folder: str, n_archives: int | None = None) -> DataFrame:
+    """Write the records of a table from :func:`read_chunks` into ``folder``, which must be new.
+
+    Records of any type and size are written byte for byte as they were read, into ``n_archives``
+    files, by default one for each shuffle partition. Returns the manifest, as for
+    :func:`write_archives`.
+
+    Repeated rows count once, other columns are ignored, and an empty table leaves an empty
+    folder. A record with a missing or changed chunk raises an error that names it.
+    """
+    spark, keys = chunks.sparkSession, ["archive", "record_no", "record_id"]
+    parts = chunks.select(*keys, "chunk_no", "header", "data", "digest_so_far", "is_last")
+    n_archives = n_archives or settings.shuffle_partitions(spark)
+    target = _new_folder(spark, folder)
+    return _write_parts(parts, keys, n_archives, target, warc_format.copy_record)
 
 
 def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -117,7 +145,8 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
 
     Every record has at least one row, which repeats its header fields. ``data`` is payload, with
     any HTTP header left out, and ``digest_so_far`` is the base32 SHA-1 of the payload up to the
-    end of this chunk. A damaged archive raises an error that names it.
+    end of this chunk. ``header`` is set in chunk 0 only, to all bytes ahead of the payload. A
+    damaged archive raises an error that names it.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     paths, (n_files,) = materialize_with(files.load(folder).select("path"), F.count("*"))
@@ -138,7 +167,7 @@ def summarize_records(chunks: DataFrame) -> DataFrame:
     revisit is that of the response ``refers_to_page``. ``intact`` says whether the digest is the
     one that the record declares. All four are null for a revisit whose response is missing.
     """
-    records = materialize(chunks.where("is_last").drop("data"))
+    records = materialize(chunks.where("is_last").drop("header", "data"))
     measures = ["bytes_so_far AS payload_bytes", "digest_so_far AS payload_digest"]
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     stored, revisits = records.where(~is_revisit), records.where(is_revisit)
@@ -165,40 +194,68 @@ def _records(captures: DataFrame) -> DataFrame:
     return numbered.withColumn("record_id", _record_id(F.col("copy")))
 
 
-def _with_originals(records: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add ``refers_to``: the record that stores this one's payload, if it is another."""
+def _shared_payloads(records: DataFrame, min_revisit_bytes: int) -> Lookup:
+    """Each payload that several records have, with the ``original`` that is to store it."""
     standing = F.struct(F.isnull("page_id"), "page_id", "copy", "record_id")
-    shared = Lookup.counted(
+    return Lookup.counted(
         records.where(F.col("payload_bytes") >= min_revisit_bytes)
         .groupBy(*_PAYLOAD)
         .agg(F.min(standing)["record_id"].alias("original"), F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > 1),
         *_PAYLOAD,
     )
+
+
+def _with_originals(records: DataFrame, shared: Lookup) -> DataFrame:
+    """Add ``refers_to``: the record that stores this one's payload, if it is another."""
     refers_to = F.nullif(F.coalesce("original", _record_id(F.lit(0))), "record_id")
     found = shared.attach(records, "left", spread_by=["record_id"])
     return found.select(*_CAPTURE, "record_id", refers_to.alias("refers_to"))
 
 
-def _chunked(captures: DataFrame, chunk_bytes: int) -> DataFrame:
+def _chunked(payloads: DataFrame, chunk_bytes: int) -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.length("payload"), F.lit(1)), F.lit(chunk_bytes))
     return (
-        captures.select(_record_id(F.lit(0)).alias("record_id"), "payload")
-        .select("*", F.posexplode(starts).alias("chunk_no", "start"))
+        payloads.select("*", F.posexplode(starts).alias("chunk_no", "start"))
         .withColumn("data", F.substring("payload", F.col("start"), chunk_bytes))
         .select("record_id", "chunk_no", "data")
     )
 
 
-def _write_partition(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for archive, rows in groupby(_rows(batches), itemgetter("archive")):
+def _new_folder(spark: SparkSession, path: str) -> Folder:
+    folder = Folder(spark, path)
+    if folder.exists():
+        raise FileExistsError(path)
+    folder.create()
+    return folder
+
+
+def _write_parts(
+    parts: DataFrame, keys: Sequence[str], n_archives: int, target: Folder, write: RecordWriter
+) -> DataFrame:
+    """Bring the rows of each record, which agree in ``keys``, together in order and write them."""
+    write_partition = partial(_write_partition, target.qualified(), keys, write)
+    return materialize(
+        parts.repartition(n_archives, *keys)
+        .sortWithinPartitions(*keys, "chunk_no")
+        .withColumn("file_name", F.format_string("part-%05d.warc.gz", F.spark_partition_id()))
+        .mapInArrow(write_partition, from_arrow_schema(_MANIFEST))
+    )
+
+
+def _write_capture(out: BinaryIO, parts: Iterator[dict]) -> None:
+    warc_format.write_record(out, next(parts)["record"], (chunk["data"] for chunk in parts))
+
+
+def _write_partition(
+    location: str, keys: Sequence[str], write: RecordWriter, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for archive, rows in groupby(_rows(batches), itemgetter("file_name")):
         system, folder = _open_location(location)
         pending, n_records = f"{folder}/_{archive}.{uuid.uuid4().hex}", 0
         with system.open_output_stream(pending, compression=None, buffer_size=_BATCH_BYTES) as out:
-            for _, parts in groupby(rows, itemgetter("record_id")):
-                distinct = (next(equal) for _, equal in groupby(parts, itemgetter("chunk_no")))
-                record = next(distinct)["record"]
-                warc_format.write_record(out, record, (chunk["data"] for chunk in distinct))
+            for _, parts in groupby(rows, itemgetter(*keys)):
+                write(out, (next(equal) for _, equal in groupby(parts, itemgetter("chunk_no"))))
                 n_records += 1
             n_bytes = out.tell()
         system.move(pending, f"{folder}/{archive}")
@@ -230,7 +287,7 @@ def _in_batches(chunks: Iterator[dict]) -> Iterator[list[dict]]:
     batch, n_bytes = [], 0
     for chunk in chunks:
         batch.append(chunk)
-        n_bytes += _ROW_BYTES + len(chunk["data"])
+        n_bytes += _ROW_BYTES + len(chunk["header"] or b"") + len(chunk["data"])
         if n_bytes >= _BATCH_BYTES:
             yield batch
             batch, n_bytes = [], 0

@@ -7,6 +7,7 @@ import hashlib
 import string
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -65,20 +66,37 @@ def write_record(out: BinaryIO, record: dict, chunks: Iterable[bytes]) -> None:
     out.write(member.compress(RECORD_END) + member.flush())
 
 
+def copy_record(out: BinaryIO, chunks: Iterable[dict]) -> None:
+    """Write the chunks of one record as they were read, checking each against its digest."""
+    member, digest = zlib.compressobj(COMPRESSION_LEVEL, wbits=_GZIP_FORMAT), hashlib.sha1()
+    for chunk_no, chunk in enumerate(chunks):
+        data = chunk["data"] or b""
+        digest.update(data)
+        if (chunk["chunk_no"], chunk["digest_so_far"]) != (chunk_no, base32(digest.digest())):
+            raise DamagedArchive(f"chunk {chunk_no} of {chunk['record_id']} is missing or changed")
+        out.write(member.compress((chunk["header"] or b"") + data))
+    if not chunk["is_last"]:
+        raise DamagedArchive(f"{chunk['record_id']} is cut off")
+    out.write(member.compress(RECORD_END) + member.flush())
+
+
 def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     """The records of an uncompressed stream as chunks of payload, at least one for each."""
-    while line := stream.readline(MAX_HEADER_BYTES):
-        if line.isspace():
-            continue
+    lines = iter(partial(stream.readline, MAX_HEADER_BYTES), b"")
+    for record_no, line in enumerate(line for line in lines if not line.isspace()):
         if not line.startswith(b"WARC/"):
             raise DamagedArchive(f"a record begins with {line[:40]!r}")
-        fields, _ = _read_fields(stream, MAX_HEADER_BYTES)
+        fields, header = _read_fields(stream, MAX_HEADER_BYTES)
         if not fields.get("content-length", "").isdecimal():
             raise DamagedArchive("a record has no length")
         n_bytes = int(fields["content-length"])
         if fields.get("content-type", "").startswith("application/http"):
-            n_bytes -= _read_fields(stream, min(n_bytes, MAX_HEADER_BYTES))[1]
-        yield from _payload_chunks(stream, _described(fields), n_bytes, chunk_bytes)
+            _, http = _read_fields(stream, min(n_bytes, MAX_HEADER_BYTES))
+            header, n_bytes = header + http, n_bytes - len(http)
+        record = _described(fields) | {"record_no": record_no}
+        for chunk in _payload_chunks(stream, record, n_bytes, chunk_bytes):
+            chunk["header"] = None if chunk["chunk_no"] else line + header
+            yield chunk
 
 
 def _header(first_line: str, fields: dict) -> bytes:
@@ -86,16 +104,16 @@ def _header(first_line: str, fields: dict) -> bytes:
     return "\r\n".join([first_line, *lines]).encode() + RECORD_END
 
 
-def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
-    """The fields up to an empty line, by their lower-cased names, and the bytes they took."""
-    fields, n_read = {}, 0
-    while line := stream.readline(limit - n_read):
-        n_read += len(line)
+def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], bytes]:
+    """The fields up to an empty line, by their lower-cased names, and the bytes they came from."""
+    fields, raw = {}, bytearray()
+    while line := stream.readline(limit - len(raw)):
+        raw += line
         if line.isspace():
             break
         name, _, value = line.decode(errors="replace").partition(":")
         fields[name.lower()] = value.strip()
-    return fields, n_read
+    return fields, bytes(raw)
 
 
 def _described(fields: dict[str, str]) -> dict:

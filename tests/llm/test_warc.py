@@ -9,6 +9,7 @@ import zlib
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from reeltone.llm import queries, warc, warc_format
 from reeltone.llm.tables import read_table
@@ -109,6 +110,46 @@ def test_a_common_payload_is_stored_once_unless_it_is_small(spark, tmp_path, tig
     ]
 
 
+def test_a_row_that_is_repeated_very_often_is_stored_once(spark, tmp_path, tight_limits):
+    pages = table(spark, PAGES, [(1, "http://e.example/", "again")] * 60 + [(2, None, "once")])
+    warc.write_archives(pages, str(tmp_path / "out"), chunk_bytes=2)
+    assert summary(spark, tmp_path / "out") == [
+        (1, "response", None, 5, True),
+        *[(1, "revisit", 1, 5, True)] * 59,
+        (2, "response", None, 4, True),
+    ]
+
+
+def test_a_filtered_chunk_table_is_written_back_byte_for_byte(spark, tmp_path):
+    def record(kind, content_type, block):
+        header = f"WARC/1.0\r\nwarc-type: {kind}\r\nContent-Type: {content_type}\r\n"
+        return f"{header}Content-Length: {len(block.encode())}\r\n\r\n{block}\r\n\r\n".encode()
+
+    # Made-up records of another writer, none of which has an id.
+    info = record("warcinfo", "text/plain", "")
+    request = record("request", "application/http", "GET / HTTP/1.1\r\n\r\n")
+    missing = record("response", "application/http", f"HTTP/1.1 404 Not Found\r\n\r\n{LONG}")
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "crawl.warc").write_bytes(info + request + missing + missing)
+    chunks = warc.read_chunks(spark, str(tmp_path / "in")).where("record_type != 'request'")
+
+    twice = with_clashing_columns(chunks.union(chunks), "file_name")
+    (written,) = warc.write_chunks(twice, str(tmp_path / "out"), 1).collect()
+    assert written.n_records == 3
+    assert gzip.decompress((tmp_path / "out" / written.archive).read_bytes()) == info + missing * 2
+    assert warc.write_chunks(chunks.limit(0), str(tmp_path / "none")).count() == 0
+
+    # Tables that are deliberately damaged.
+    damaged = [
+        (chunks.where("chunk_no != 1"), "chunk 1 of .* is missing or changed"),
+        (chunks.where("chunk_no < 2"), "is cut off"),
+        (chunks.withColumn("data", F.lit(None).cast("binary")), "is missing or changed"),
+    ]
+    for number, (parts, message) in enumerate(damaged):
+        with pytest.raises(Exception, match=f"DamagedArchive: .*{message}"):
+            warc.write_chunks(parts, str(tmp_path / f"damaged-{number}"), 1)
+
+
 def test_empty_table(spark, tmp_path):
     assert warc.write_archives(table(spark, PAGES, []), str(tmp_path / "out")).count() == 0
     assert summary(spark, tmp_path / "out") == []
