@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +15,9 @@ from pyspark.sql.types import DataType
 # A portion ends with the text that takes it past this size, so a task's working memory depends
 # on the longest text and not on the size of its partition.
 PORTION_BYTES = 2**19
+# Each batch is held several times outside the heap, on both sides of the socket.
+BATCH_BYTES = 2**23
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[list[bytes]], list]
 
@@ -24,6 +27,15 @@ def utf8(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit(""))).cast("binary")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about :data:`BATCH_BYTES` at a time, unless the session has a limit.
+
+    The setting stays in the session, since a scan runs only when its result is used.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def portions(texts: pa.Array) -> Iterator[list[bytes]]:
     """The whole ``texts``, in order, in lists of about :data:`PORTION_BYTES`."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
@@ -35,6 +47,7 @@ def portions(texts: pa.Array) -> Iterator[list[bytes]]:
 
 def per_text(text: Column | str, result_type: str, new_kernel: Callable[[], Kernel]) -> Column:
     """One value for each text, computed by a kernel that every task sets up once."""
+    bound_batches(SparkSession.active())
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reeltone.functions.draws import SEED, draw_key, is_drawn
 from reeltone.functions.numeric import total
-from reeltone.llm.batches import per_text, portions, utf8
+from reeltone.llm.batches import bound_batches, per_text, portions, utf8
 from reeltone.llm.corpus import DOCUMENT_KEY, Corpus
 from reeltone.llm.tokens import GOLDEN, WORDS_AND_MARKS, Tokens, bucket_of
 from reeltone.operators.ordering import with_running_totals
@@ -223,6 +223,7 @@ def _bucket_counts(docs: DataFrame, text_column: str, is_target: bool, bits: int
         side = np.full(len(used), is_target)
         yield pa.record_batch({"is_target": side, "bucket": used, "n": counts[used]})
 
+    bound_batches(docs.sparkSession)
     return docs.select(utf8(text_column)).mapInArrow(count, _COUNTS)
 
 
