@@ -27,8 +27,6 @@ from reeltone.llm.spans import RANGES, cut_out, merged, total_length
 from reeltone.llm.tokens import LETTERS_AND_DIGITS, Tokens
 
 UNIT_ENDS = {"line": rb"\n", "paragraph": rb"\n(?:[ \t\r]*+\n)++"}
-# Shorter units, such as "Yes." or a closing brace, recur by chance and are left alone.
-MIN_WORDS = 5
 PASSAGE_WORDS = 50
 
 _RANKING = ("rank", *DOCUMENT_KEY, "start", "end")
@@ -43,7 +41,7 @@ def remove_repeats(
     docs: DataFrame,
     *,
     unit: str = "line",
-    min_words: int = MIN_WORDS,
+    min_words: int = 1,
     passage_words: int | None = PASSAGE_WORDS,
     rank: Column | None = None,
     id_column: str = "doc_id",
@@ -51,7 +49,8 @@ def remove_repeats(
 ) -> DataFrame:
     """Every row of ``docs`` with the repeats taken out of its text.
 
-    ``unit`` is ``line`` or ``paragraph``; it counts from ``min_words`` words and is removed with
+    ``unit`` is ``line`` or ``paragraph``. Every one that has a word counts, since boilerplate is
+    often short, unless the caller spares those of fewer than ``min_words``. It is removed with
     its line break. Of any repeated passage of ``passage_words`` or more, all is removed but less
     than a third of that number at each end; None leaves such passages alone. The earliest
     occurrence has the lowest ``rank``, a number, then the lowest id, then the lowest offset, so

@@ -21,7 +21,7 @@ def one_by_one(texts):
         kept = []
         for line in re.findall(r"[^\n]*\n|[^\n]+", text):
             unit = tuple(re.findall(r"[0-9a-z\x80-\U0010ffff]+", line.lower()))
-            if len(unit) < 5 or unit not in seen:
+            if not unit or unit not in seen:
                 kept.append(line)
             seen.add(unit)
         result.append((doc_id, "".join(kept)))
@@ -37,6 +37,14 @@ def test_lines_go_as_in_a_pass_through_all_documents(spark, sample_dir, request,
     assert rows(deduped, "doc_id", "deduped_text") == one_by_one(texts) != texts
 
 
+@pytest.mark.parametrize("footer", ["All rights reserved.", "Subscribe"])
+def test_a_short_footer_of_many_documents_stays_only_in_the_first(spark, footer):
+    bodies = [f"{prose(n, 12)}\n---\n" for n in range(40)]
+    docs = documents(spark, enumerate(body + footer for body in bodies))
+    expected = [bodies[0] + footer, *bodies[1:]]
+    assert rows(remove_repeats(docs), "doc_id", "deduped_text") == list(enumerate(expected))
+
+
 def test_the_query_reports_what_it_cut_at_original_offsets(spark, sample_dir):
     texts = dict(rows(read_table(spark, sample_dir, "documents"), "doc_id", "text"))
     found = queries.repeated_lines_removed(spark, sample_dir).collect()
@@ -102,7 +110,7 @@ def test_odd_rows(spark, n_partitions):
         (0, "", [(0, len(LINE))]),
         (1, f"Yes.\n{LINE}", []),
         (1, f"Yes.\n{LINE}", []),
-        (2, "😀İ\nYes.", [(3, 39)]),
+        (2, "😀İ\n", [(3, 43)]),
         (3, None, []),
         (4, "", []),
         (5, f"{long}\n", [(len(long) + 1, len(long) + 1 + len(LINE))]),
