@@ -7,34 +7,43 @@ stays, and the others are cut out of their texts at their original offsets.
 A passage that was pasted into the middle of a line makes no two lines equal. So besides lines,
 some runs of words are units too, chosen by their content with the winnowing rule of Schleimer,
 Wilkerson and Aiken (2003): wherever a long enough passage recurs, the same runs are chosen in it.
+They can stop short of the passage's ends. So a second scan extends the runs near the edge of a
+cut word by word, in all their occurrences, and these longer units are grouped in the same way.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reeltone.functions.numeric import total
 from reeltone.llm.batches import portions, utf8
-from reeltone.llm.corpus import DOCUMENT_KEY, Corpus
-from reeltone.llm.spans import RANGES, cut_out, merged, total_length
-from reeltone.llm.tokens import LETTERS_AND_DIGITS, Tokens
+from reeltone.llm.corpus import DOCUMENT_KEY, MAX_SIEVE_WORDS, Corpus
+from reeltone.llm.spans import RANGES, cut_out, merge_ranges, merged, total_length
+from reeltone.llm.tokens import LETTERS_AND_DIGITS, Tokens, scramble
+from reeltone.sources.scratch import materialize_with
 
 UNIT_ENDS = {"line": rb"\n", "paragraph": rb"\n(?:[ \t\r]*+\n)++"}
 PASSAGE_WORDS = 50
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_RANKING = ("rank", *DOCUMENT_KEY, "start", "end")
+_SPAN = (*DOCUMENT_KEY, "start", "end")
+_RANKING = ("rank", *_SPAN)
 _DIGEST = ("digest_high", "digest_low")
 _OCCURRENCES = (
-    "rank double, id bigint, mark bigint, start bigint, end bigint, "
+    "rank double, id bigint, mark bigint, start bigint, end bigint, before int, after int, "
     "digest_high bigint, digest_low bigint, is_beaten boolean"
 )
+# Each of these picks six bits of a key, which name a bit of its cell in the sieve.
+_MARK_SHIFTS = (34, 40, 46, 52, 58)
 
 
 def remove_repeats(
@@ -51,10 +60,10 @@ def remove_repeats(
 
     ``unit`` is ``line`` or ``paragraph``. Every one that has a word counts, since boilerplate is
     often short, unless the caller spares those of fewer than ``min_words``. It is removed with
-    its line break. Of any repeated passage of ``passage_words`` or more, all is removed but less
-    than a third of that number at each end; None leaves such passages alone. The earliest
-    occurrence has the lowest ``rank``, a number, then the lowest id, then the lowest offset, so
-    repeats within one text go as well.
+    its line break. Every repeated passage of ``passage_words`` or more is removed from its first
+    word to its last, as is a shorter one in which the same run is chosen; None leaves passages
+    alone. The earliest occurrence has the lowest ``rank``, a number, then the lowest id, then the
+    lowest offset, so repeats within one text go as well.
 
     Adds ``deduped_text``, ``removed``, the spans that were cut, in code points of the original,
     and their total length ``removed_chars``.
@@ -74,7 +83,15 @@ def remove_repeats(
     )
     cutter = UnitCutter(UNIT_ENDS[unit], max(min_words, 1), passage_words)
     texts = corpus.rows.select("rank", *DOCUMENT_KEY, utf8("text").alias("text"))
-    removed = _later_occurrences(texts.mapInArrow(cutter.occurrences, _OCCURRENCES))
+    later = _later_occurrences(texts.mapInArrow(cutter.occurrences, _OCCURRENCES))
+    if passage_words:
+        with _releasing_shuffles(docs.sparkSession):
+            stretches, (n_ends,) = materialize_with(_stretches(later), total(F.size("loose_ends")))
+        sieve = docs.sparkSession.sparkContext.broadcast(EndSieve.of(stretches, n_ends))
+        extended = texts.mapInArrow(lambda part: cutter.extensions(sieve.value, part), _OCCURRENCES)
+        later = stretches.select(*_SPAN).union(_later_occurrences(extended).select(*_SPAN))
+    spans = merged(F.collect_set(F.struct("start", "end")))
+    removed = later.groupBy(*DOCUMENT_KEY).agg(spans.alias("removed"))
     result = (
         corpus.rows.join(removed, list(DOCUMENT_KEY), "left")
         .withColumn("removed", F.coalesce("removed", F.array().cast(RANGES)))
@@ -84,24 +101,91 @@ def remove_repeats(
     return corpus.restore(result, "deduped_text", "removed", "removed_chars")
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles behind a checkpoint at once, unless the session has chosen."""
+    is_unchosen = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    if is_unchosen:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if is_unchosen:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def _later_occurrences(occurrences: DataFrame) -> DataFrame:
-    """For each document that has any, the ``removed`` spans."""
+    """The ``occurrences`` other than the earliest of each digest."""
     # Occurrences that are beaten already need not meet their rivals, and are spread out.
     salt = F.when(F.col("is_beaten"), F.xxhash64(*DOCUMENT_KEY, "start"))
     rivals = Window.partitionBy(*_DIGEST, salt).orderBy(*_RANKING)
     place = F.struct(*DOCUMENT_KEY, "start")
     earliest = F.first(place).over(rivals.rowsBetween(Window.unboundedPreceding, 0))
+    is_later = F.col("is_beaten") | (place != earliest)
+    return occurrences.withColumn("is_later", is_later).where("is_later")
+
+
+def _stretches(later: DataFrame) -> DataFrame:
+    """Each stretch that ``later`` units cover, with the ``loose_ends`` of the runs in it.
+
+    An end is loose if extending it can reach beyond the stretch. The high half of a run's digest
+    names its left end, and the low half its right.
+    """
+    in_text = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", "end")
+    covered = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("start") > F.coalesce(covered, F.lit(-1)), F.col("start"))
+    left = F.when(F.col("start") - F.col("before") < F.col("opening"), F.col("digest_high"))
+    right = F.struct((F.col("end") + F.col("after")).alias("reach"), "digest_low")
+    loose_rights = F.filter("rights", lambda run: run["reach"] > F.col("end"))["digest_low"]
     return (
-        occurrences.withColumn("is_later", F.col("is_beaten") | (place != earliest))
-        .where("is_later")
-        .groupBy(*DOCUMENT_KEY)
-        .agg(merged(F.collect_set(F.struct("start", "end"))).alias("removed"))
+        later.withColumn("opening", opening)
+        .withColumn("opening", F.max("opening").over(in_text))
+        .groupBy(*DOCUMENT_KEY, "opening")
+        .agg(
+            F.max("end").alias("end"),
+            F.collect_set(left).alias("lefts"),
+            F.collect_set(right).alias("rights"),
+        )
+        .select(
+            *DOCUMENT_KEY,
+            F.col("opening").alias("start"),
+            "end",
+            F.array_union("lefts", loose_rights).alias("loose_ends"),
+        )
     )
 
 
+@dataclass(frozen=True)
+class EndSieve:
+    """A Bloom filter of loose ends. Extending any other end that it passes changes no result."""
+
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, stretches: DataFrame, n_ends: int) -> EndSieve:
+        cells = np.zeros(min(MAX_SIEVE_WORDS, n_ends + 1), np.int64)
+        marks = " | ".join(f"shiftleft(1L, int(shiftright(key, {n}) & 63))" for n in _MARK_SHIFTS)
+        filled = (
+            stretches.select(F.explode("loose_ends").alias("key"))
+            .groupBy(F.pmod("key", F.lit(len(cells))).alias("cell"))
+            .agg(F.bit_or(F.expr(marks)).alias("marks"))
+            .toArrow()
+        )
+        cells[filled["cell"].to_numpy()] = filled["marks"].to_numpy()
+        return cls(cells)
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        marks = np.bitwise_or.reduce([1 << (keys >> n & 63) for n in _MARK_SHIFTS])
+        return self.cells[keys % len(self.cells)] & marks == marks
+
+
 @dataclass(frozen=True)
 class UnitCutter:
-    """Finds the units of texts."""
+    """Finds the units of texts.
+
+    Each is a row: its text's number, its start and end, the start and end that extending it can
+    reach, and its digest's halves.
+    """
 
     unit_end: bytes
     min_words: int
@@ -110,25 +194,62 @@ class UnitCutter:
     def occurrences(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The units of each batch, and whether an earlier one in that batch has beaten them."""
         for batch in filter(len, batches):
-            found, n_done = [], 0
+            documents, found, n_done = batch.drop_columns("text"), [], 0
             for texts in portions(batch["text"]):
-                found.append(self._units(texts) + [n_done, 0, 0, 0, 0])
+                found.append(self._units(texts) + [n_done, 0, 0, 0, 0, 0, 0])
+                n_done += len(texts)
+            yield _as_rows(documents, *_settled(documents, np.concatenate(found)))
+
+    def extensions(
+        self, sieve: EndSieve, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """:meth:`occurrences` for the extended runs, settled a portion and a length at a time."""
+        for batch in filter(len, batches):
+            n_done = 0
+            for texts in portions(batch["text"]):
+                documents = batch.drop_columns("text").slice(n_done, len(texts))
+                for units in filter(len, self._extended(sieve, texts)):
+                    yield _as_rows(documents, *_condensed(*_settled(documents, units)))
                 n_done += len(texts)
-            yield _settled(batch.drop_columns("text"), np.concatenate(found))
 
     def _units(self, texts: list[bytes]) -> np.ndarray:
-        """A row for each unit: its text's number, its start and end, and its digest's halves."""
-        # The dotted capital I is the one letter whose lower case has two code points.
-        lowered = [text.decode().replace("İ", "i").lower().encode() for text in texts]
-        words = Tokens.split(lowered, LETTERS_AND_DIGITS)
+        """The lines or paragraphs, and the chosen runs."""
+        words = _words(texts)
         hashes, owners = words.hashes(), words.text_numbers()
         units = self._between_breaks(words)
         if self.passage_words:
             units = np.concatenate([units, _winnowed(words, hashes, owners, self.passage_words)])
-        digests = b"".join([xxhash.xxh3_128_digest(hashes[a:b]) for a, b in units[:, :2].tolist()])
         owners = owners[units[:, :1]]
-        offsets = words.code_points(units[:, 2:], owners)
-        return np.hstack([owners, offsets, np.frombuffer(digests, np.int64).reshape(-1, 2)])
+        in_bytes = np.hstack([units[:, 2:], self._reach(words, units, owners[:, 0])])
+        return np.hstack([owners, words.code_points(in_bytes, owners), _digests(hashes, units)])
+
+    def _extended(self, sieve: EndSieve, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """The chosen runs with one word more at a loose end, with two more, and so on."""
+        words = _words(texts)
+        hashes, owners = words.hashes(), words.text_numbers()
+        runs = _winnowed(words, hashes, owners, self.passage_words)
+        digests = _digests(hashes, runs)
+        run, side = np.nonzero(sieve.passes(digests))
+        first, last = runs[run, 0], runs[run, 1] - 1
+        owner, key, chain = owners[first], digests[run, side], digests[run, 1 - side]
+        starts, ends = words.code_points(np.stack([words.starts, words.ends]), owners)
+        for _ in range(_margin(self.passage_words)):
+            first, last = first - (1 - side), last + side
+            added = hashes.take(np.where(side, last, first), mode="clip")
+            chain = scramble(chain.view(np.uint64) + added).view(np.int64)
+            is_inside = (first >= words.bounds[owner]) & (last < words.bounds[owner + 1])
+            span = starts.take(first, mode="clip"), ends.take(last, mode="clip")
+            yield np.column_stack([owner, *span, *span, chain, key])[is_inside]
+
+    def _reach(self, words: Tokens, units: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """The range of bytes to which each unit can grow; a line as long as a run stands for it."""
+        if not self.passage_words:
+            return units[:, 2:]
+        margin = _margin(self.passage_words)
+        first = np.maximum(units[:, 0] - margin, words.bounds[owners])
+        last = np.minimum(units[:, 1] + margin, words.bounds[owners + 1]) - 1
+        grown = np.column_stack([words.starts[first], words.ends[last]])
+        return np.where(np.diff(units[:, :2]) == self.passage_words - margin, grown, units[:, 2:])
 
     def _between_breaks(self, words: Tokens) -> np.ndarray:
         """A row for each line or paragraph: its range of words and its range of bytes."""
@@ -143,9 +264,26 @@ class UnitCutter:
         return np.hstack([in_words, in_bytes])[in_words[:, 1] - in_words[:, 0] >= self.min_words]
 
 
+def _words(texts: list[bytes]) -> Tokens:
+    # The dotted capital I is the one letter whose lower case has two code points.
+    lowered = [text.decode().replace("İ", "i").lower().encode() for text in texts]
+    return Tokens.split(lowered, LETTERS_AND_DIGITS)
+
+
+def _digests(hashes: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """The two halves of the digest of each unit's words."""
+    digests = b"".join([xxhash.xxh3_128_digest(hashes[a:b]) for a, b in units[:, :2].tolist()])
+    return np.frombuffer(digests, np.int64).reshape(-1, 2)
+
+
+def _margin(size: int) -> int:
+    """How many of a stretch of ``size`` words lie outside the run that is chosen in it."""
+    return (size - 1) // 3
+
+
 def _winnowed(words: Tokens, hashes: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
     """Of the runs inside each stretch of ``size`` words, the one with the lowest hash."""
-    n_choices = -(-size // 3)
+    n_choices = _margin(size) + 1
     run = size - n_choices + 1
     sums = np.cumsum(np.append(np.uint64(0), hashes))
     lowest = (sums[run:] - sums[:-run]) >> 32 << 32
@@ -159,18 +297,35 @@ def _winnowed(words: Tokens, hashes: np.ndarray, owners: np.ndarray, size: int)
     return np.column_stack([first, first + run, words.starts[first], words.ends[first + run - 1]])
 
 
-def _settled(documents: pa.RecordBatch, units: np.ndarray) -> pa.RecordBatch:
-    """The ``units`` of one batch as rows, with all but the earliest of each digest beaten."""
+def _settled(documents: pa.RecordBatch, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``units`` of one batch, and which are beaten: all but the earliest of each digest."""
     rank, doc_id, mark = (column.to_numpy() for column in documents.columns)
     standing = np.argsort(np.lexsort([mark, doc_id, rank]))
-    row, start, end, high, low = units.T
-    row, start, end, high, low = units[np.lexsort([-end, standing[row] << 32 | start, high])].T
+    row, start, end, _, _, high, low = units.T
+    units = units[np.lexsort([-end, standing[row] << 32 | start, high])]
+    row, start, end, _, _, high, low = units.T
 
     is_beaten = np.zeros(len(row), bool)
     is_beaten[1:] = (high[1:] == high[:-1]) & (low[1:] == low[:-1])
     winner = np.flatnonzero(~is_beaten)[np.cumsum(~is_beaten) - 1]
     # In a text that repeats itself a later run can overlap the earliest, which must stay whole.
     is_own = is_beaten & (doc_id[row] == doc_id[row[winner]]) & (mark[row] == mark[row[winner]])
-    start = np.where(is_own, np.maximum(start, end[winner]), start)
-    columns = [rank[row], doc_id[row], mark[row], start, end, high, low, is_beaten]
-    return pa.record_batch(columns, [*_RANKING, *_DIGEST, "is_beaten"]).filter(start < end)
+    start[:] = np.where(is_own, np.maximum(start, end[winner]), start)
+    return units[start < end], is_beaten[start < end]
+
+
+def _condensed(units: np.ndarray, is_beaten: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unite the beaten units that overlap; a text that repeats itself has one for every word."""
+    row, start, end = units[is_beaten, :3].T
+    spans = np.column_stack(merge_ranges(row << 32 | start, row << 32 | end))
+    offsets = spans & 0xFFFFFFFF
+    united = np.hstack([spans[:, :1] >> 32, offsets, offsets, np.zeros_like(offsets)])
+    units = np.concatenate([united, units[~is_beaten]])
+    return units, np.arange(len(units)) < len(united)
+
+
+def _as_rows(documents: pa.RecordBatch, units: np.ndarray, is_beaten: np.ndarray) -> pa.RecordBatch:
+    row, start, end, reach_start, reach_end, high, low = units.T
+    before, after = (start - reach_start).astype(np.int32), (reach_end - end).astype(np.int32)
+    columns = [*documents.take(row).columns, start, end, before, after, high, low, is_beaten]
+    return pa.record_batch(columns, [*_RANKING, "before", "after", *_DIGEST, "is_beaten"])

@@ -73,6 +73,22 @@ def test_passages_inside_lines_go_and_other_text_stays(spark, tight_limits):
             assert re.sub(r"p\d+x\d+| ", "", found[doc_id]) == re.sub(r"p\d+x\d+| ", "", text)
 
 
+@pytest.mark.parametrize("sieve_is_full", [False, True])
+def test_a_passage_goes_to_its_very_ends(spark, tight_limits, monkeypatch, sieve_is_full):
+    if sieve_is_full:
+        monkeypatch.setattr("reeltone.llm.line_dedup.MAX_SIEVE_WORDS", 1)
+    texts, expected = {}, {}
+    for n in range(30):
+        passage = [f"é{n}x{place}" for place in range(50 + n)]
+        # The earliest text has only the middle, so the ends are repeats of the second alone.
+        for doc_id, part in ((n, passage[5:-5]), (100 + n, passage), (200 + n, passage)):
+            texts[doc_id] = f"{prose(doc_id, n)} a{doc_id} {' '.join(part)} z{doc_id}"
+        expected |= {n: texts[n], 200 + n: texts[200 + n].replace(" ".join(passage), "")}
+    found = dict(rows(remove_repeats(documents(spark, texts.items())), "doc_id", "deduped_text"))
+    assert {doc_id: found[doc_id] for doc_id in expected} == expected
+    assert all(f"é{n}x4 " in found[100 + n] for n in range(30))
+
+
 def test_paragraphs_and_ranks(spark):
     paragraph = "one two three\nfour five six"
     records = [
@@ -114,7 +130,7 @@ def test_odd_rows(spark, n_partitions):
         (3, None, []),
         (4, "", []),
         (5, f"{long}\n", [(len(long) + 1, len(long) + 1 + len(LINE))]),
-        (6, "la " * 50, [(101, 1451)]),
+        (6, "la " * 34, [(101, 1499)]),
     ]
 
 
