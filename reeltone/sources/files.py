@@ -81,19 +81,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Numbered lines as CSV records: ``file_id``, ``record_no`` and ``record``.
 
-    A quote that is still open at the end of its file, or after :data:`MAX_RECORD_BYTES`, was cut
-    off. The lines that it would swallow each become a record, so they are not lost with it and
-    no task has to gather them.
+    A record whose quotes close properly stays whole, however large. A quote was cut off if it is
+    still open at the end of its file, or if it closes in mid-field on a later line of a record of
+    over :data:`MAX_RECORD_BYTES`. The lines that it would swallow each become a record, so they
+    are not lost with it and no task has to gather them.
     """
     lines = _with_record_no(_with_is_open(lines))
+    # Every line of a record but the first begins inside quotes.
+    closes_badly = text.closes_quote_badly(F.concat(F.lit('"'), "line"))
     cut_off = Lookup.computed(
         lines.groupBy(*RECORD)
         .agg(
             F.count("*").alias("n_rows"),
             F.every("is_open").alias("never_ends"),
+            (F.max(F.when(closes_badly, F.col("line_no"))) > F.min("line_no")).alias("is_broken"),
             F.sum(F.octet_length("line") + 1).alias("n_bytes"),
         )
-        .where(F.col("never_ends") | (F.col("n_bytes") > MAX_RECORD_BYTES)),
+        .where(F.col("never_ends") | (F.col("is_broken") & (F.col("n_bytes") > MAX_RECORD_BYTES))),
         *RECORD,
     )
     if not cut_off.is_empty():

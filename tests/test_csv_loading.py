@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from reeltone.jobs import inputs as job_inputs
 from reeltone.plans import loading
 from reeltone.sources import catalog_csv, feature_csv, rating_csv, track_csv
-from reeltone.sources.files import join_quoted_lines, read_lines
+from reeltone.sources.files import MAX_RECORD_BYTES, join_quoted_lines, read_lines
 from reeltone.sources.tables import LINES, SCHEMAS
 from tests import odd_tables
 from tests.support import rows
@@ -178,10 +178,10 @@ def test_track_columns_are_found_by_both_headings(spark):
 def test_a_cut_off_quote_costs_both_readers_only_its_own_line(
     spark, store, tmp_path, monkeypatch, later_quote
 ):
-    # Track 2's title is deliberately cut off; a stray quote far behind it must not close it.
+    # Track 2's title is deliberately cut off; a quote in mid-field far behind must not close it.
     monkeypatch.setattr("reeltone.sources.files.MAX_RECORD_BYTES", 1000 if later_quote else 10**6)
     titles = {1: "two\nlines"} | {n: f"title {n}" for n in range(3, 5003)}
-    titles[4000] += '"' * later_quote
+    titles[4000] += '" single' * later_quote
     plain = "".join(f"{n},{title}\n" for n, title in titles.items() if n > 1)
     body = f',track\n,title\n1,"two\nlines"\n2,"cut off\n{plain}'
     (tmp_path / "tracks.csv").write_text(body)
@@ -193,6 +193,18 @@ def test_a_cut_off_quote_costs_both_readers_only_its_own_line(
         assert rows(rejected) == [(1, 4, '2,"cut off', "open_quote")]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n", ",small\n"])
+def test_a_huge_record_that_closes_properly_is_one_track(spark, ending):
+    width = ending.count(",")
+    title = "\n".join(f"{n},{'x' * 2**16}{',large' * width}" for n in range(10, 270))
+    assert len(title) > MAX_RECORD_BYTES
+    header = f",track{',set' * width}\n,title{',subset' * width}\n"
+    loaded = load_tracks(spark, f'{header}1,"{title}"{ending}2,short{ending}')
+    assert rows(loaded.rows, "track_id") == [(1,), (2,)]
+    assert rows(loaded.rows, "title") == [(title,), ("short",)]
+    assert rows(loaded.rejected) == []
+
+
 def test_a_byte_order_mark_is_no_part_of_an_id(spark):
     lines = lines_of(spark, ["\ufeffa,b", "c,d", "e,f", "track_id,", "\ufeff2,0.5", "3,0.5\r"])
     loaded = feature_csv.load_feature_lines(lines)
