@@ -12,9 +12,12 @@ import re
 import string
 from collections.abc import Sequence
 from functools import partial, reduce
+from urllib.parse import quote
 
 import ahocorasick
 import numpy as np
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +64,8 @@ def find_contamination(
     The patterns are measured, and broadcast if they fit ``max_pattern_bytes``; the corpus is
     then scanned once and not shuffled. Larger test sets are dealt into several automata and give
     the same result. These read only the texts that a sieve of all patterns cannot clear, so
-    the corpus is read twice, however many automata there are.
+    the corpus is read twice, however many automata there are. Their patterns are not collected:
+    each task reads its part from the checkpoint folder, which ``pyarrow.fs`` must then reach.
 
     Null and empty texts have no words, on either side, and long texts are read whole. An item
     with a null id causes hits but is not listed. Repeated items count once, and each repeated
@@ -75,11 +79,10 @@ def find_contamination(
         total(F.octet_length(F.concat_ws(" ", "window", "item"))),
     )
     n_parts = max(1, math.ceil(n_bytes / max_pattern_bytes))
-    part = F.pmod(F.xxhash64("window", "item"), F.lit(n_parts))
-    scans = [_scan_for(windows.where(part == number)) for number in range(n_parts)]
     if n_parts == 1:
-        found = corpus.rows.withColumn("found", scans[0]).select("*", "found.*")
+        found = corpus.rows.withColumn("found", _scan_for(windows)).select("*", "found.*")
     else:
+        scans = [_scan_for_stored(location) for location in _stored_parts(windows, n_parts)]
         found = _scanned_in_parts(corpus.rows, PhraseSieve.of(windows, "window"), scans)
     n_hit = total_length(F.col("words"))
     found = found.withColumns({"n_hit": n_hit, "contaminated": n_hit > 0})
@@ -122,6 +125,27 @@ def _scan_for(windows: DataFrame) -> Column:
     return per_text("text", _FINDINGS, lambda: partial(_scan, _automaton(patterns.value)))
 
 
+def _stored_parts(windows: DataFrame, n_parts: int) -> list[str]:
+    """Deal ``windows`` into folders on shared storage; the locations of those that got any."""
+    folder = Store(windows.sparkSession).folder / "windows"
+    part = F.pmod(F.xxhash64("window", "item"), F.lit(n_parts))
+    dealt = windows.withColumn("part", part).repartition("part")
+    patterns = dealt.groupBy("part", "window").agg(F.collect_list("item").alias("items"))
+    patterns.write.partitionBy("part").parquet(folder.path)
+    return [(folder / f"part={number}").qualified() for number in folder.numbers("part=")]
+
+
+def _scan_for_stored(location: str) -> Column:
+    """The findings in column ``text`` for one stored part, which each task reads for itself."""
+    return per_text("text", _FINDINGS, lambda: partial(_scan, _automaton(_read_part(location))))
+
+
+def _read_part(location: str) -> dict[str, list[str]]:
+    system, path = FileSystem.from_uri(quote(location, safe=":/@").replace("s3a://", "s3://", 1))
+    stored = pq.read_table(path, filesystem=system, partitioning=None).to_pydict()
+    return dict(zip(stored["window"], stored["items"], strict=True))
+
+
 def _scanned_in_parts(rows: DataFrame, sieve: PhraseSieve, scans: list[Column]) -> DataFrame:
     """The rows with their findings. Only suspects are stored, scanned and joined to theirs."""
     shared = rows.sparkSession.sparkContext.broadcast(sieve)

@@ -82,6 +82,15 @@ def test_several_automata_find_what_one_does_in_the_sample_tables(spark, sample_
     assert rows(in_parts) == rows(find_contamination(docs, items))
 
 
+def test_the_windows_of_several_automata_are_not_broadcast(spark, items, monkeypatch):
+    context, shared = spark.sparkContext, []
+    broadcast = context.broadcast
+    monkeypatch.setattr(context, "broadcast", lambda sent: shared.append(sent) or broadcast(sent))
+    found = find(documents(spark, [(1, QUESTION), (2, "clean")]), items, max_pattern_bytes=120)
+    assert rows(found, "doc_id", "n_hit", "items") == [(1, 14, ["10"]), (2, 0, [])]
+    assert [type(value) for value in shared] == [PhraseSieve]
+
+
 @pytest.mark.parametrize("max_cell_bits", [1, 23])
 def test_the_sieve_never_clears_a_text_with_a_phrase_even_when_full(spark, max_cell_bits):
     phrases = [" ".join(f"p{n}é{place}" for place in range(1 + n % 10)) for n in range(300)]
