@@ -7,9 +7,13 @@ seen in Spark's keyed state, where a batch looks up only its own keys.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from reeltone.functions.numeric import epoch_day
 from reeltone.functions.ratings import is_on_scale
@@ -25,12 +29,16 @@ from reeltone.streaming.totals import RunningTotals
 
 logger = logging.getLogger(__name__)
 
+# The pairs of a batch are dealt into this many buckets, and a task holds one at a time.
+PAIR_BUCKETS = 1024
+
 
 class MovieMeansStream(StreamJob):
     """Keeps each movie's mean current, where a newer rating replaces the user's earlier one.
 
-    Keyed state holds each pair's distinct ratings with the time of the batch that brought them.
-    A batch so finds what it supersedes, and upserts only the differences into ``movie_totals``.
+    A batch enters only its newest rating of each pair into keyed state, which keeps the pair's
+    two newest entries with the times of their batches. So the rating that held before a batch is
+    always among them, and the batch upserts only the differences into ``movie_totals``.
     """
 
     SCHEMA = SCHEMAS["ratings"]
@@ -45,10 +53,14 @@ class MovieMeansStream(StreamJob):
         now = F.current_timestamp()
         return (
             stream.where(is_on_scale(F.col("rating")))
-            .dropDuplicates()
+            # A stream may have only one aggregate, so the batch is reduced in Python, without state.
+            .mapInArrow(_thinned, self.SCHEMA)
+            .withColumn("bucket", F.pmod(F.xxhash64(*PAIR), F.lit(PAIR_BUCKETS)))
+            .groupBy("bucket")
+            .applyInArrow(_newest_per_pair, f"{self.SCHEMA}, bucket bigint")
             .withColumn("arrived", now)
             .groupBy(*PAIR)
-            .agg(F.collect_list(F.struct(*RECENCY, "arrived")).alias("given"))
+            .agg(_two_greatest(F.struct(*RECENCY, "arrived")).alias("given"))
             .withColumn("now", now)
         )
 
@@ -70,6 +82,26 @@ class MovieMeansStream(StreamJob):
         return totals.select("movie_id", "n_ratings", mean, "last_rated_at")
 
 
+def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce each Arrow batch before the shuffle, so that a busy pair sends one row from it."""
+    for batch in batches:
+        yield from _newest_per_pair(pa.table(batch)).to_batches()
+
+
+def _newest_per_pair(ratings: pa.Table) -> pa.Table:
+    ratings = ratings.sort_by([(name, "descending") for name in RECENCY])
+    places = ratings.select(PAIR).append_column("place", pa.array(np.arange(len(ratings))))
+    firsts = places.group_by(PAIR, use_threads=False).aggregate([("place", "min")])
+    return ratings.take(firsts["place_min"])
+
+
+def _two_greatest(values: Column) -> Column:
+    """An aggregate that never holds more than two values; Spark has no public name for it."""
+    return InternalFunction._invoke_internal_function_over_columns(
+        "collect_top_k", values, F.lit(2), F.lit(False)
+    )
+
+
 class PredictionStream(StreamJob):
     """Answers each request once, however often it is delivered, from a stored model."""
 

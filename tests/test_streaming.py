@@ -225,6 +225,21 @@ def test_the_cost_of_a_batch_of_ratings_stays_flat(spark, store, monkeypatch):
     assert rows(job.means(movies)) == [(0, 3, (0.5 + 1 + 1) / 3, 10)]
 
 
+def test_the_state_of_a_pair_stays_small_however_often_it_is_rated(spark, store):
+    # The third delivery is older than the second, and the last ties with it in time.
+    deliveries = [(1.0, 0), (4.0, 2000), (5.0, 1000), (4.5, 2000)]
+    given = [(1, 7, rating, start + n, number)
+             for number, (rating, start) in enumerate(deliveries) for n in range(1000)]
+    columns = zip(*given, (2, 7, 2.0, 5, 0), strict=True)
+    ratings = small_frame(spark, f"{MovieMeansStream.SCHEMA}, delivery int", *columns)
+    job = MovieMeansStream(store)
+    job.backfill(ratings.repartition(3), F.col("delivery"))
+    movies = spark.createDataFrame([(7, "Seven", "Chase")], SCHEMAS["movies"])
+    assert rows(job.means(movies)) == [(7, 2, (4.5 + 2) / 2, 2999)]
+    state = spark.read.format("statestore").load((store.folder / "checkpoint").path)
+    assert max(len(row) for row in state.toJSON().collect()) < 500
+
+
 def test_movie_means_survive_mishaps(spark, odd_dir, store, run_with_mishaps):
     deliveries = halves(read_table(spark, odd_dir, "ratings"))
     job = run_with_mishaps(lambda: MovieMeansStream(store), deliveries, "movie_totals")
