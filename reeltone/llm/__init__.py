@@ -4,6 +4,7 @@
 Module              Job
 ==================  ==========================================================================
 ``warc``            Write web pages to WARC archives and read archives as a table of chunks
+``url_filter``      Judge pages by host and path rules, else by naive Bayes on their words
 ``quality``         Select documents that resemble a target corpus, by importance resampling
 ``exact_dedup``     Find identical texts by length, prefix and digest
 ``near_dedup``      Find near copies with MinHash signatures and a multi-index Hamming join
@@ -13,11 +14,13 @@ Module              Job
 ``secrets``         Find keys, tokens and passwords with a linear-chain CRF
 ``mixing``          Mix sources to target weights by weighted fair queueing
 ``sharding``        Cut a corpus into shards whose largest is as small as it can be
+``collocations``    Mine phrases by counting frequency-ranked pairs in directly addressed tiles
+``whitening``       Whiten embeddings by a pivoted Cholesky factor and one-sided Jacobi
 ==================  ==========================================================================
 
-Operators take any DataFrame with an integer id and a text column. They return the caller's
-columns with their results added; a column that has the name of a result is replaced by it, and
-no other name can clash. ``queries`` applies each operator to a folder of tables.
+Operators take any DataFrame that has the columns they read. Those that judge rows return the
+caller's columns with their results added; a column that has the name of a result is replaced by
+it, and no other name can clash. ``queries`` applies each operator to a folder of tables.
 
 Nothing else in the library imports this package.
 """

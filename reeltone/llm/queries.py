@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone.llm import (
+    collocations,
     decontamination,
     exact_dedup,
+    fixed_point,
+    host_words,
     line_dedup,
     mixing,
     near_dedup,
@@ -22,10 +25,13 @@ from reeltone.llm import (
     quality,
     secrets,
     sharding,
+    url_filter,
+    url_rules,
     warc,
 )
 from reeltone.llm.corpus import text_or_empty
 from reeltone.llm.tables import read_table
+from reeltone.llm.whitening import Whitening
 from reeltone.sources.store import Store
 
 N_SHARDS = 24
@@ -33,6 +39,14 @@ STRICT_SIMILARITY = 0.85
 SOURCE_WEIGHTS = (5, 2, 1)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
+# Each rule is a host, which stands for its subdomains too, and the start of a path.
+ALLOWED_URLS = ("org/", "com/fr/")
+BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
+PHRASES_PER_LANGUAGE = 2000
+N_COMPONENTS = 32
+# Embeddings are compared in whole steps of 1/64, counted from a million.
+STEPS_PER_UNIT = 64
+STEP_OFFSET = 1_000_000
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -136,6 +150,60 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return marked.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether to keep each page: by the longest rule that fits its URL, else by the URL's words.
+
+    Host names are split by the word frequencies of the pages themselves. The classifier learns
+    from the URLs that the rules decide and from those that name an unwanted topic.
+    """
+    pages = read_table(spark, sf_dir, "pages")
+    rules = url_rules.rule_table(spark, allow=ALLOWED_URLS, block=BLOCKED_URLS)
+    texts = pages.select(host_words.without_markup("html").alias("text"))
+    return url_filter.judge_urls(pages.select("page_id", "url"), rules, texts).select(
+        "page_id",
+        "host",
+        "path",
+        "rule",
+        "verdict",
+        F.array_join("host_words", " ").alias("host_words"),
+        "block_log_odds",
+    )
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words that occur ten times."""
+    mined = collocations.mine_collocations(read_table(spark, sf_dir, "documents"))
+    ranked = collocations.strongest(mined, PHRASES_PER_LANGUAGE)
+    rank = F.col("rank").cast("bigint")
+    return ranked.select("lang", rank, "phrase", "a", "l", "r", "n", "score")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each finite embedding, in whole steps, on its first 32 whitened principal components.
+
+    ``deviation`` is its squared distance from the mean times ``n`` squared, ``explained`` the
+    component's share of the variance, and ``identity_error`` how far the result is from white.
+    """
+    steps = fixed_point.quantized(F.col("embedding"), STEPS_PER_UNIT, STEP_OFFSET)
+    vectors = read_table(spark, sf_dir, "embeddings").withColumn("embedding", steps)
+    vectors = Store(spark).save("quantized", vectors)
+    model = Whitening.fit(vectors, N_COMPONENTS)
+    fitted = vectors.where(model.accepts())
+    sums = fixed_point.column_sums(fitted, "embedding")
+    deviation = fixed_point.scaled_deviation("embedding", model.n, sums)
+    measured = model.transform(fitted).select("vec_id", deviation.alias("deviation"), "whitened")
+    places = F.posexplode("whitened").alias("place", "whitened")
+    return measured.select("vec_id", "deviation", places).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained()), "place").alias("explained"),
+        F.lit(model.identity_error(fitted)).cast("double").alias("identity_error"),
+    )
+
+
 def training_mix(docs: DataFrame) -> mixing.Mix:
     """Sources weighted 5, 2, 1 in turn share 150% of all words, in at most two epochs each."""
     weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS)

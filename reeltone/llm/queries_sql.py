@@ -89,3 +89,40 @@ SELECT doc_id, coalesce(n, 0) AS n_shingles, min(other) AS component_id,
 FROM reachable LEFT JOIN sizes USING (doc_id)
 GROUP BY doc_id, n
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(string_split_regex(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)),
+counts AS MATERIALIZED (
+    SELECT lang, phrase, count(*) AS f
+    FROM (SELECT lang, unnest([x, x || ' ' || y, x || ' ' || y || ' ' || z]) AS phrase
+          FROM (SELECT lang, unnest(words) AS x, unnest(words[2:]) AS y, unnest(words[3:]) AS z
+                FROM pieces))
+    WHERE phrase IS NOT NULL GROUP BY ALL HAVING f >= 10),
+cuts AS MATERIALIZED (
+    SELECT lang, phrase, f AS a, k,
+           array_to_string(words[:k], ' ') AS head, array_to_string(words[k + 1:], ' ') AS tail
+    FROM (SELECT *, unnest(range(1, len(words))) AS k
+          FROM (SELECT *, string_split(phrase, ' ') AS words FROM counts))),
+scored AS (
+    SELECT c.lang, c.phrase, a, x.f AS l, y.f AS r,
+           (1000000::HUGEINT * a * a // (x.f::HUGEINT * y.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts x ON x.lang = c.lang AND x.phrase = head
+    JOIN counts y ON y.lang = c.lang AND y.phrase = tail
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1),
+longer AS (
+    SELECT lang, phrase, max(a) AS f_longer
+    FROM (SELECT lang, unnest([head, tail]) AS phrase, a FROM cuts) GROUP BY ALL)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored
+JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+LEFT JOIN longer USING (lang, phrase)
+WHERE 100 * coalesce(f_longer, 0) < 50 * a
+QUALIFY rank <= 2000
+"""
