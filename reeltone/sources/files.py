@@ -14,7 +14,6 @@ from reeltone.operators.ordering import with_position
 from reeltone.operators.skew import Lookup
 from reeltone.sources.scratch import materialize
 
-MAX_RECORD_BYTES = 16 * 2**20
 RUN = ("file_id", "run")
 RECORD = ("file_id", "record_no")
 
@@ -81,47 +80,52 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Numbered lines as CSV records: ``file_id``, ``record_no`` and ``record``.
 
-    A record whose quotes close properly stays whole, however large. A quote was cut off if it is
-    still open at the end of its file, or if it closes in mid-field on a later line of a record of
-    over :data:`MAX_RECORD_BYTES`. The lines that it would swallow each become a record, so they
-    are not lost with it and no task has to gather them.
+    A quoted field runs on over line breaks if its quote closes at the end of a field, however
+    far on. Otherwise it was cut off: it never closes, or only in mid-field, on what is really the
+    opening quote of another record. Its record then ends with the line that opened it, and
+    reading starts afresh on the next. Only the text decides this, never its size.
     """
-    lines = _with_record_no(_with_is_open(lines))
-    # Every line of a record but the first begins inside quotes.
-    closes_badly = text.closes_quote_badly(F.concat(F.lit('"'), "line"))
-    cut_off = Lookup.computed(
-        lines.groupBy(*RECORD)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.every("is_open").alias("never_ends"),
-            (F.max(F.when(closes_badly, F.col("line_no"))) > F.min("line_no")).alias("is_broken"),
-            F.sum(F.octet_length("line") + 1).alias("n_bytes"),
-        )
-        .where(F.col("never_ends") | (F.col("is_broken") & (F.col("n_bytes") > MAX_RECORD_BYTES))),
-        *RECORD,
-    )
-    if not cut_off.is_empty():
-        marked = cut_off.attach(lines, "left", loads=cut_off.table)
-        is_open = F.col("is_open") & F.isnull("n_rows")
-        lines = _with_record_no(marked.withColumn("is_open", is_open))
+    run = F.floor(F.col("line_no") / settings.TILE_ROWS.get(lines.sparkSession))
+    lines = _with_record_no(_with_is_open(_with_will_close(lines.withColumn("run", run))))
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     return lines.groupBy(*RECORD).agg(F.array_join(parts, "\n").alias("record"))
 
 
+def _with_will_close(lines: DataFrame) -> DataFrame:
+    """Add ``will_close``: whether a quote left open at the end of a line would close properly.
+
+    The next line with a closing quote tells, whatever came before. A line looks for that in its
+    own run, and beyond it in a table with one row per run.
+    """
+
+    def next_known(value: Column | str, within: Sequence[str], order: str) -> Column:
+        backwards = Window.partitionBy(*within).orderBy(F.desc(order))
+        later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(value, ignorenulls=True).over(later)
+
+    closes_well = text.closes_quote_well(F.col("line"))
+    first_closing = F.min_by(closes_well, F.when(closes_well.isNotNull(), F.col("line_no")))
+    runs = (
+        lines.groupBy(*RUN)
+        .agg(first_closing.alias("first_closing"))
+        .select(*RUN, next_known("first_closing", ["file_id"], "run").alias("beyond"))
+    )
+    will_close = F.coalesce(next_known(closes_well, RUN, "line_no"), "beyond", F.lit(False))
+    return Lookup.computed(runs, *RUN).attach(lines).withColumn("will_close", will_close)
+
+
 def _with_is_open(lines: DataFrame) -> DataFrame:
-    """Add each line's ``run``, and ``is_open``: whether it ends within a quoted field.
+    """Add ``is_open``: whether a line ends within a quoted field that goes on.
 
     Whether a line continues a quoted field depends on all the lines before it, which is why
     Spark reads such a file in one task. Here each run of lines is worked through both ways, as
     if it began outside quotes and as if inside. One row per run then tells which way is true.
     """
-    line = F.col("line")
-    run_length = settings.TILE_ROWS.get(lines.sparkSession)
+    line, will_close = F.col("line"), F.col("will_close")
     lines = lines.withColumns(
         {
-            "run": F.floor(F.col("line_no") / run_length),
-            "open_from_outside": text.ends_in_open_quote(line),
-            "open_from_inside": text.ends_in_open_quote(F.concat(F.lit('"'), line)),
+            "open_from_outside": will_close & text.ends_in_open_quote(line),
+            "open_from_inside": will_close & text.ends_in_open_quote(F.concat(F.lit('"'), line)),
         }
     )
     in_run = Window.partitionBy(*RUN).orderBy("line_no")

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from reeltone.jobs import inputs as job_inputs
 from reeltone.plans import loading
 from reeltone.sources import catalog_csv, feature_csv, rating_csv, track_csv
-from reeltone.sources.files import MAX_RECORD_BYTES, join_quoted_lines, read_lines
+from reeltone.sources.files import join_quoted_lines, read_lines
 from reeltone.sources.tables import LINES, SCHEMAS
 from tests import odd_tables
 from tests.support import rows
@@ -175,11 +176,8 @@ def test_track_columns_are_found_by_both_headings(spark):
 
 
 @pytest.mark.parametrize("later_quote", [False, True])
-def test_a_cut_off_quote_costs_both_readers_only_its_own_line(
-    spark, store, tmp_path, monkeypatch, later_quote
-):
+def test_a_cut_off_quote_costs_both_readers_only_its_own_line(spark, store, tmp_path, later_quote):
     # Track 2's title is deliberately cut off; a quote in mid-field far behind must not close it.
-    monkeypatch.setattr("reeltone.sources.files.MAX_RECORD_BYTES", 1000 if later_quote else 10**6)
     titles = {1: "two\nlines"} | {n: f"title {n}" for n in range(3, 5003)}
     titles[4000] += '" single' * later_quote
     plain = "".join(f"{n},{title}\n" for n, title in titles.items() if n > 1)
@@ -193,11 +191,60 @@ def test_a_cut_off_quote_costs_both_readers_only_its_own_line(
         assert rows(rejected) == [(1, 4, '2,"cut off', "open_quote")]
 
 
+def test_what_follows_a_cut_off_quote_loads_alike_at_any_size(spark):
+    def body(padding):
+        plain = "".join(f"{n},title{padding}\n" for n in range(500))
+        return f',track\n,title\n-1,"cut off\n{plain}500,"Quoted, The"\n501,last\n'
+
+    loaded = load_tracks(spark, body(""), body("x" * 35_000))
+    assert rows(loaded.rows, "file_id", "track_id") == [(f, n) for f in (1, 2) for n in range(502)]
+    assert rows(loaded.rejected, "record", "reason") == [('-1,"cut off', "open_quote")] * 2
+
+
+def test_a_cut_off_quote_before_and_within_records_of_several_lines(spark):
+    body = (
+        ',track,set\n,title,subset\n1,"cut off\n2,"",a\n3,"two\n9,x,y\nlines",b\n'
+        '4,"whole\nfield","cut off\n5,plain,c\n6,"""Quoted""",d\n7,"cut off again\n8,last,e'
+    )
+    loaded = load_tracks(spark, body)
+    assert rows(loaded.rows, "track_id", "title") == [
+        (2, None), (3, "two\n9,x,y\nlines"), (5, "plain"), (6, '"Quoted"'), (8, "last")
+    ]
+    assert [(text[0], reason) for text, reason in rows(loaded.rejected, "record", "reason")] == [
+        (track_id, "open_quote") for track_id in "147"
+    ]
+
+
+def sequential_records(body):
+    """One field after the other, giving up a quote that would close badly on a later line."""
+    records, start, at = [], 0, 0
+    while at <= len(body):
+        quoted = re.compile(r'"(?:[^"]|"")*+"').match(body, at)
+        ends_well = quoted and re.compile(r",|\r?(\n|\Z)").match(body, quoted.end())
+        if quoted and (ends_well or "\n" not in quoted[0]):
+            at = quoted.end()
+        elif body.startswith('"', at):
+            at = re.compile("[^\n]*").match(body, at).end()
+        at = re.compile("[^,\n]*").match(body, at).end() + 1
+        if body[at - 1 : at] != ",":
+            records.append(body[start : at - 1])
+            start = at
+    return records
+
+
+def test_random_quoting_is_read_as_a_sequential_reader_does(spark, tight_limits):
+    draw = random.Random(0)
+    pieces = ['"', '"', '""', ',"', '",', ",", "a", "\n", '\n"', "\r\n", "b\n" * 20]
+    bodies = ["".join(draw.choices(pieces, k=120)) for _ in range(25)]
+    records = join_quoted_lines(lines_of(spark, *(body.split("\n") for body in bodies)))
+    assert rows(records) == odd_tables.numbered(*map(sequential_records, bodies))
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n", ",small\n"])
 def test_a_huge_record_that_closes_properly_is_one_track(spark, ending):
     width = ending.count(",")
     title = "\n".join(f"{n},{'x' * 2**16}{',large' * width}" for n in range(10, 270))
-    assert len(title) > MAX_RECORD_BYTES
+    assert len(title) > 16 * 2**20
     header = f",track{',set' * width}\n,title{',subset' * width}\n"
     loaded = load_tracks(spark, f'{header}1,"{title}"{ending}2,short{ending}')
     assert rows(loaded.rows, "track_id") == [(1,), (2,)]
