@@ -1,26 +1,24 @@
 """Tables and answers that follow streams of ratings and requests.
 
 No row is ever too late for these jobs, so they use no watermark. They remember what they have
-seen in Spark's keyed state, where a batch looks up only its own keys.
+seen in Spark's keyed state or in a stored table, and a batch looks up only its own keys.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.internal import InternalFunction
 
-from reeltone.functions.numeric import epoch_day
+from reeltone.functions.numeric import epoch_day, total
 from reeltone.functions.ratings import is_on_scale
 from reeltone.operators.recommend.catalog import modelled_movies
 from reeltone.operators.recommend.neighbors import NeighborModel
-from reeltone.operators.recommend.ratings import PAIR, RECENCY
+from reeltone.operators.recommend.ratings import PAIR, RECENCY, current_ratings
+from reeltone.operators.skew import Lookup, row_bytes
 from reeltone.sources.rating_csv import extract_ratings
+from reeltone.sources.runs import live_runs, runs_to_merge
 from reeltone.sources.scratch import cached
 from reeltone.sources.store import Store
 from reeltone.sources.tables import SCHEMAS
@@ -29,51 +27,45 @@ from reeltone.streaming.totals import RunningTotals
 
 logger = logging.getLogger(__name__)
 
-# The pairs of a batch are dealt into this many buckets, and a task holds one at a time.
-PAIR_BUCKETS = 1024
+# Stored ratings lie in order of so many buckets, so a small batch can skip most of their pages.
+PAIR_BUCKETS = 4096
 
 
 class MovieMeansStream(StreamJob):
     """Keeps each movie's mean current, where a newer rating replaces the user's earlier one.
 
-    A batch enters only its newest rating of each pair into keyed state, which keeps the pair's
-    two newest entries with the times of their batches. So the rating that held before a batch is
-    always among them, and the batch upserts only the differences into ``movie_totals``.
+    A batch adds the ratings that it makes current to the log ``current_ratings``, where it also
+    finds the ones that they supersede, and upserts only the differences into ``movie_totals``.
+    Keyed state would not do: it gives a pair's new value, but not the one before.
     """
 
     SCHEMA = SCHEMAS["ratings"]
 
     def __init__(self, store: Store, inbox: str | None = None):
         super().__init__(store, inbox)
+        self._ratings = store.table("current_ratings", f"{self.SCHEMA}, bucket int")
         schema = "movie_id bigint, n_ratings bigint, stars double, last_rated_at bigint"
         self._totals = RunningTotals(store, "movie_totals", schema, last_rated_at=F.max)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # A stream's clock stands still during a batch, and shows the same time in a replay.
-        now = F.current_timestamp()
-        return (
-            stream.where(is_on_scale(F.col("rating")))
-            # A stream may have only one aggregate, so the batch is reduced in Python, without state.
-            .mapInArrow(_thinned, self.SCHEMA)
-            .withColumn("bucket", F.pmod(F.xxhash64(*PAIR), F.lit(PAIR_BUCKETS)))
-            .groupBy("bucket")
-            .applyInArrow(_newest_per_pair, f"{self.SCHEMA}, bucket bigint")
-            .withColumn("arrived", now)
-            .groupBy(*PAIR)
-            .agg(_two_greatest(F.struct(*RECENCY, "arrived")).alias("given"))
-            .withColumn("now", now)
-        )
+        return stream.where(is_on_scale(F.col("rating")))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        current = F.array_max("given")
-        previous = F.array_max(F.filter("given", lambda given: given["arrived"] != F.col("now")))
-        differences = rows.select(
-            "movie_id",
-            previous.isNull().cast("bigint").alias("n_ratings"),
-            (current["rating"] - F.coalesce(previous["rating"], F.lit(0.0))).alias("stars"),
-            current["rated_at"].alias("last_rated_at"),
-        )
-        self._totals.add(differences, batch_id)
+        earlier = range(batch_id)
+        with cached(_superseding(rows, self._known(rows, live_runs(earlier)))) as changes:
+            run = changes.select(*PAIR, "current.*")
+            if merged := runs_to_merge(earlier):
+                stored = self._ratings.read_all(merged).drop("bucket")
+                run = current_ratings(run.unionByName(stored))
+            in_buckets = run.withColumn("bucket", _bucket()).sortWithinPartitions("bucket")
+            self._ratings.write(in_buckets, batch_id)
+            differences = changes.selectExpr(
+                "movie_id",
+                "bigint(previous IS NULL) AS n_ratings",
+                "current.rating - coalesce(previous.rating, 0) AS stars",
+                "current.rated_at AS last_rated_at",
+            )
+            self._totals.add(differences, batch_id)
 
     def means(self, movies: DataFrame) -> DataFrame:
         """Raters, mean rating and time of the last rating, for each modelled movie with one."""
@@ -81,24 +73,33 @@ class MovieMeansStream(StreamJob):
         mean = (F.col("stars") / F.col("n_ratings")).alias("mean_rating")
         return totals.select("movie_id", "n_ratings", mean, "last_rated_at")
 
+    def _known(self, rows: DataFrame, runs: list[int]) -> DataFrame:
+        """The stored ratings of the pairs in ``rows``; for a very large batch, others too."""
+        stored, pairs = self._ratings.read_all(runs), rows.select(*PAIR)
+        if not runs:
+            return stored
+        n_bytes, buckets = pairs.agg(total(row_bytes(pairs)), F.collect_set(_bucket())).first()
+        if len(buckets) < PAIR_BUCKETS:
+            stored = stored.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        wanted = Lookup(pairs, tuple(PAIR), n_bytes)
+        return wanted.attach(stored, "left_semi") if wanted.is_small() else stored
 
-def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each Arrow batch before the shuffle, so that a busy pair sends one row from it."""
-    for batch in batches:
-        yield from _newest_per_pair(pa.table(batch)).to_batches()
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(*PAIR), F.lit(PAIR_BUCKETS)).cast("int")
 
-def _newest_per_pair(ratings: pa.Table) -> pa.Table:
-    ratings = ratings.sort_by([(name, "descending") for name in RECENCY])
-    places = ratings.select(PAIR).append_column("place", pa.array(np.arange(len(ratings))))
-    firsts = places.group_by(PAIR, use_threads=False).aggregate([("place", "min")])
-    return ratings.take(firsts["place_min"])
 
-
-def _two_greatest(values: Column) -> Column:
-    """An aggregate that never holds more than two values; Spark has no public name for it."""
-    return InternalFunction._invoke_internal_function_over_columns(
-        "collect_top_k", values, F.lit(2), F.lit(False)
+def _superseding(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs whose ``current`` rating is among ``arrived``, with the ``previous`` one if any."""
+    new, old = (
+        ratings.select(*PAIR, F.struct(*RECENCY).alias(name))
+        for ratings, name in ((arrived, "current"), (known, "previous"))
+    )
+    return (
+        new.unionByName(old, allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(F.max("current").alias("current"), F.max("previous").alias("previous"))
+        .where("previous IS NULL OR current > previous")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reeltone.functions.ratings import MOMENTS, pearson
 from reeltone.operators.recommend import similarity
-from reeltone.operators.recommend.catalog import taste_vectors
+from reeltone.operators.recommend.catalog import of_modelled_movies, taste_vectors
 from reeltone.operators.recommend.factors import FactorModel
 from reeltone.operators.recommend.neighbors import NeighborModel
 from reeltone.operators.recommend.ratings import current_ratings, random_split
@@ -15,6 +15,7 @@ from reeltone.plans import prediction, prediction_sql, ratings_sql, similarity_s
 from reeltone.plans import similarity as similarity_plans
 from reeltone.plans.inputs import read_ratings
 from reeltone.sources.report import append_report
+from reeltone.sources.scratch import small_frame
 from reeltone.sources.tables import SCHEMAS, read_table
 from tests import odd_tables
 from tests.support import assert_same_table, executed_plans, plan_of, rows, run_sql
@@ -160,7 +161,7 @@ def test_refreshing_twice_writes_nothing_more(spark, odd_dir, store):
     first = similarity_plans.similarity_refresh(spark, odd_dir, store.folder.path).toArrow()
     second = similarity_plans.similarity_refresh(spark, odd_dir, store.folder.path).toArrow()
     assert_same_table(second, first)
-    assert store.table("updated_moments").versions() == [1]
+    assert store.table("moment_changes").versions() == [1]
 
 
 def test_successive_refreshes_equal_a_rebuild(spark, odd_dir, store):
@@ -173,6 +174,28 @@ def test_successive_refreshes_equal_a_rebuild(spark, odd_dir, store):
     assert_same_table(table.pairs().toArrow(), run_sql(similarity_sql.MOVIE_SIMILARITY, odd_dir))
 
 
+def test_a_refresh_costs_what_its_delivery_costs(spark, odd_dir, store, monkeypatch):
+    monkeypatch.setattr("reeltone.sources.runs.RUNS_PER_MERGE", 4)
+    log, movies = (read_table(spark, odd_dir, name) for name in ("ratings", "movies"))
+    table = SimilarityTable(store, movies)
+    table.build(current_ratings(log))
+    for number in range(5):
+        given = [(5000 + number // 2, 10 + number // 2 + n, 1.0 + number, number) for n in range(3)]
+        delivery = small_frame(spark, SCHEMAS["ratings"], *zip(*given, strict=True))
+        with executed_plans(spark) as plans:
+            table.refresh(delivery)
+        assert "similarity_moments" not in "".join(plans)
+        log = log.union(delivery)
+
+    changes = store.table("moment_changes")
+    # The fourth run has taken in the three before it.
+    assert [changes.read(version).count() for version in changes.versions()] == [3, 3, 3, 5, 3]
+    untouched = plan_of(table.compare_with_build()).partition("LeftAnti")[0]
+    assert "BroadcastHashJoin" in untouched and "Exchange" not in untouched
+    rebuilt = similarity.similarities(of_modelled_movies(current_ratings(log), movies))
+    assert_same_table(table.pairs().toArrow(), rebuilt.toArrow())
+
+
 def test_model_size_is_estimated_within_five_percent(spark, data_dir):
     pairs = run_sql(similarity_sql.MOVIE_SIMILARITY, data_dir).to_pandas()
     lengths = run_sql(ratings_sql.CENTERED_RATINGS, data_dir).to_pandas().user_id.value_counts()
