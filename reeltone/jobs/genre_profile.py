@@ -7,20 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltone.jobs import inputs
 from reeltone.operators.cluster import genres
 from reeltone.operators.cluster.incremental import IncrementalClusterer
-from reeltone.sources.scratch import materialize
 from reeltone.sources.store import Store
 
 
 def run(vectors: DataFrame, tracks: DataFrame, store: Store, **options: float) -> DataFrame:
     """Return the members per cluster and genre, each genre with its slice of the cluster's pie.
 
-    Writes ``cluster_summaries``, ``cluster_members`` and ``genre_profile`` (a row per slice).
-    ``options`` are those of :class:`IncrementalClusterer`.
+    Writes ``cluster_members``, ``cluster_summaries`` with each cluster's ``genre_counts``, and
+    from those alone ``genre_profile`` (a row per slice). The genres are joined to the members,
+    never to the vectors. ``options`` are those of :class:`IncrementalClusterer`.
     """
     summaries, members = IncrementalClusterer(**options).fit(vectors)
-    store.save("cluster_summaries", summaries.to_frame(store.spark))
-    labelled = genres.with_genre(store.save("cluster_members", members), tracks)
-    sliced = materialize(genres.with_slice(genres.genre_counts(labelled)))
+    counts = genres.genre_counts(genres.with_genre(store.save("cluster_members", members), tracks))
+    model = genres.with_histograms(summaries.to_frame(store.spark), counts)
+    sliced = genres.with_slice(genres.carried_counts(store.save("cluster_summaries", model)))
     store.save("genre_profile", genres.slices(sliced))
     return sliced
 

@@ -15,13 +15,13 @@ class Batches:
     """A scratch copy of some vectors with one folder per ``batch_no``.
 
     The source is read once, however many batches it has and in whatever order its rows lie.
+    Nothing is shuffled: each task writes a file for every batch that it meets.
     """
 
     def __init__(self, vectors: DataFrame):
         self._folder = scratch_folder(vectors.sparkSession) / "batches"
         self._schema = vectors.schema
-        by_batch = vectors.hint("rebalance", "batch_no")
-        by_batch.write.partitionBy("batch_no").parquet(self._folder.path)
+        vectors.write.partitionBy("batch_no").parquet(self._folder.path)
 
     def __iter__(self) -> Iterator[tuple[int, DataFrame]]:
         """The number and the vectors of each batch that has any, in ascending order."""

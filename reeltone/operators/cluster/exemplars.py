@@ -58,19 +58,28 @@ class Exemplars(ModelTable):
         pass, that leaves the latest arrival and the nearest of all the others. This is a top-k,
         so every task finds its own candidates, whatever the order of its rows.
         """
-        centres = self.centres()
-        size = len(self) // len(centres)
+        return self.admitting(self.arrivals(vectors))
+
+    def arrivals(self, vectors: DataFrame) -> Exemplars:
+        """The few of ``vectors`` that can become exemplars, each in its nearest cluster."""
+        centres, size = self.centres(), self._size()
 
         def arrive(track_id: np.ndarray, batch_no: np.ndarray, features: np.ndarray) -> Exemplars:
             cluster_id, distance = centres.nearest(features)
             return Exemplars(cluster_id, track_id, batch_no, distance, features)
 
-        arrivals = Exemplars.aggregate(
+        return Exemplars.aggregate(
             vectors.select("track_id", "batch_no", "features"),
             arrive,
             lambda candidates: candidates._survivors(size, n_old=0),
         )
-        return self.concat([self, arrivals])._survivors(size, n_old=len(self))._measured()
+
+    def shortlist(self, *arrivals: Exemplars) -> Exemplars:
+        """The :meth:`arrivals` of a whole pass, from those of its parts."""
+        return self.concat(arrivals)._survivors(self._size(), n_old=0)
+
+    def admitting(self, arrivals: Exemplars) -> Exemplars:
+        return self.concat([self, arrivals])._survivors(self._size(), n_old=len(self))._measured()
 
     def after_passes(self, vectors: DataFrame, passes: int) -> Exemplars:
         """Let all ``vectors`` arrive ``passes`` times, or until that changes nothing."""
@@ -90,6 +99,9 @@ class Exemplars(ModelTable):
             .agg(F.count("*").cast("int").alias("copies"), distance.alias("distance"))
         )
 
+    def _size(self) -> int:
+        return len(self) // len(np.unique(self.cluster_id))
+
     def _measured(self) -> Exemplars:
         """In order of cluster and track, with distances from the exemplars' own mean."""
         ordered = self.take(sort_order(self.cluster_id, self.track_id))

@@ -31,6 +31,23 @@ def genre_counts(labelled: DataFrame) -> DataFrame:
     return known.groupBy("cluster_id", "genre").agg(F.count("*").alias("n"))
 
 
+def with_histograms(summaries: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``genre_counts``, a map from genre to members, to a table with a row per cluster.
+
+    Rows of ``counts`` with the same cluster and genre add up. So the histograms can be carried
+    from batch to batch and through merges like the sums beside them, without the members.
+    """
+    summed = counts.groupBy("cluster_id", "genre").agg(F.sum("n").alias("n"))
+    histogram = F.map_from_entries(F.sort_array(F.collect_list(F.struct("genre", "n"))))
+    histograms = summed.groupBy("cluster_id").agg(histogram.alias("genre_counts"))
+    return summaries.join(histograms, "cluster_id", "left")
+
+
+def carried_counts(summaries: DataFrame) -> DataFrame:
+    """The :func:`genre_counts` in a result of :func:`with_histograms`."""
+    return summaries.coalesce(1).select("cluster_id", F.explode("genre_counts").alias("genre", "n"))
+
+
 def with_lift(counts: DataFrame) -> DataFrame:
     """Add ``lift``: the genre's share of the cluster over its share of the whole collection."""
     counts, (n_members,) = materialize_with(counts, total("n"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -12,72 +13,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone.functions.geometry import UNPLACED, Centres, Rule
-from reeltone.functions.vectors import batchwise
 from reeltone.operators.cluster.assignment import (
     CLUSTERS,
     OUTLIER_DISTANCE,
     assign,
-    relabel,
     with_distance_to_own,
 )
 from reeltone.operators.cluster.batches import Batches
 from reeltone.operators.cluster.kmeans import Clustering, Problem, all_starts, best_of
+from reeltone.operators.cluster.last_round import LastRound
+from reeltone.operators.cluster.lineage import Lineage, lineage_table
 from reeltone.operators.cluster.merging import merge_down, without_gaps
 from reeltone.operators.cluster.seeding import draw_seeds
 from reeltone.operators.cluster.summaries import Summaries, summarize_each
 from reeltone.sources.scratch import cached, small_frame
-from reeltone.sources.store import Store
+from reeltone.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
 
 ITERATIONS = 3
-MEMBERSHIP = ("track_id", "batch_no", "cluster_id")
+IDENTITY = ("track_id", "batch_no")
 
 
 @dataclass(frozen=True)
 class ClusterState:
-    """All that is carried from batch to batch.
-
-    Members keep the cluster id that they were given. ``lineage`` leads from every id ever given
-    to the cluster that it has since become part of, so old membership rows are never rewritten.
-    """
+    """All that is carried from batch to batch; its size does not depend on their number."""
 
     summaries: Summaries = field(default_factory=Summaries.empty)
-    lineage: dict[int, int] = field(default_factory=dict)
+    lineage: Lineage = field(default_factory=Lineage)
 
     def next_id(self) -> int:
-        return max(self.lineage, default=-1) + 1
+        return self.lineage.next_id()
 
     def adding(self, members: Summaries) -> ClusterState:
         """The state with more members, of existing clusters or of new ones."""
-        given = {cluster_id: cluster_id for cluster_id in members.cluster_id.tolist()}
-        return ClusterState(self.summaries + members, self.lineage | given)
+        lineage = self.lineage.adding(members.cluster_id.tolist())
+        return ClusterState(self.summaries + members, lineage)
 
     def merged(self, new_ids: np.ndarray) -> ClusterState:
         """The state with each cluster, in order, made part of the one named in ``new_ids``."""
         becomes = dict(zip(self.summaries.cluster_id.tolist(), new_ids.tolist(), strict=True))
-        lineage = {given: becomes[current] for given, current in self.lineage.items()}
-        return ClusterState(self.summaries.relabelled(new_ids), lineage)
+        return ClusterState(self.summaries.relabelled(new_ids), self.lineage.merged(becomes))
+
+    def compacted(self, table: Table) -> ClusterState:
+        """The state with its older lineage moved to ``table``, if that is due."""
+        return ClusterState(self.summaries, self.lineage.compacted(table))
 
     def finished(self) -> ClusterState:
         """The state with its clusters numbered from 0, for reading rather than continuing."""
         return self.merged(without_gaps(self.summaries.cluster_id))
 
-    def resolve(self, members: DataFrame) -> DataFrame:
+    def resolve(self, members: DataFrame, table: Table | None = None) -> DataFrame:
         """Membership rows of any batch, under the ids of the present clusters."""
-        return relabel(members, self.lineage)
+        return self.lineage.resolve(members, table)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The summaries, each with the ``given_ids`` under which its members were recorded."""
-        ids = self.summaries.cluster_id
-        given = [[old for old, new in self.lineage.items() if new == cluster] for cluster in ids]
+        """The summaries, each with the recent ``given_ids`` of its members, and the
+        ``lineage_version`` that holds the older ones.
+        """
+        ids, recent = self.summaries.cluster_id, self.lineage.recent
+        given = [[old for old, new in recent.items() if new == cluster] for cluster in ids]
         columns = (ids, self.summaries.n, self.summaries.value_sum, self.summaries.square_sum)
-        return small_frame(spark, f"{Summaries.SCHEMA}, given_ids array<int>", *columns, given)
+        schema = f"{Summaries.SCHEMA}, given_ids array<int>, lineage_version int"
+        return small_frame(spark, schema, *columns, given, [self.lineage.version] * len(ids))
 
     @classmethod
     def from_frame(cls, rows: DataFrame) -> ClusterState:
-        lineage = dict(rows.select(F.explode("given_ids"), "cluster_id").collect())
-        return cls(Summaries.from_frame(rows).combined(), lineage)
+        clusters = [row.asDict() for row in rows.drop("value_sum", "square_sum").collect()]
+        recent = {given: row["cluster_id"] for row in clusters for given in row["given_ids"]}
+        version = clusters[0].get("lineage_version") if clusters else None
+        return cls(Summaries.from_frame(rows).combined(), Lineage(recent, version))
 
 
 @dataclass(frozen=True)
@@ -103,28 +108,40 @@ class IncrementalClusterer:
         """
         batches, state = Batches(vectors), ClusterState()
         seeds = draw_seeds(batches.all(), self.k).centres()
-        log = Store(vectors.sparkSession).table("members")
+        scratch = Store(vectors.sparkSession)
+        log, lineage = scratch.table("members"), lineage_table(scratch)
+        carried = (*IDENTITY, "features") if measure else IDENTITY
         for batch_no, stored in batches:
             with cached(stored) as batch:
-                state, rule = self.absorb(state, batch, seeds)
-                log.write(assign(batch, rule).select(*MEMBERSHIP, *["features"] * measure))
+                state, _ = self.absorb(state.compacted(lineage), batch, seeds, log.write, carried)
             logger.info("cluster sizes after batch %d: %s", batch_no, state.summaries.n.tolist())
 
         state = state.finished()
-        members = state.resolve(log.read_all())
+        members = state.resolve(log.read_all(), lineage)
         if measure:
             measured = with_distance_to_own(members, state.summaries.means())
-            members = measured.select(*MEMBERSHIP, "distance")
+            members = measured.drop("features")
         return state.summaries, members
 
     def absorb(
-        self, state: ClusterState, batch: DataFrame, seeds: Centres | None
+        self,
+        state: ClusterState,
+        batch: DataFrame,
+        seeds: Centres | None,
+        record: Callable[[DataFrame], object] | None = None,
+        carried: Sequence[str] = IDENTITY,
     ) -> tuple[ClusterState, Rule]:
         """The state after one more batch, and the rule that gives that batch's memberships.
 
-        ``seeds`` are the centres for a state without clusters; they carry no weight.
+        ``seeds`` are the centres for a state without clusters; they carry no weight. ``record``
+        is called with the members: their ``carried`` columns and the ``cluster_id`` given.
         """
-        (step,) = absorb_together(batch, [Run(self, state, seeds)])
+        runs = [Run(self, state, seeds)]
+        rules = _rules_of_last_round(batch, runs)
+        with LastRound.over(batch, rules, carried if record else ()) as last:
+            (step,) = _settle(last, runs, rules)
+            if record:
+                record(last.members(step.rule))
         return step.state, step.rule
 
 
@@ -149,45 +166,52 @@ class Step(NamedTuple):
 
 def absorb_together(batch: DataFrame, runs: Sequence[Run]) -> list[Step]:
     """Take several runs through one batch. They share each pass, so their iterations agree."""
-    (iterations,) = {run.clusterer.iterations for run in runs}
-    centres = [run.centres() for run in runs]
-    for _ in range(iterations):
-        steps = _admit_inliers(batch, runs, centres)
-        centres = list(map(Centres.moved_to, centres, (s.state.summaries.means() for s in steps)))
-    if any(step.n_outliers for step in steps):
-        steps = _group_outliers(batch, runs, steps)
-    return [
-        step._replace(state=step.state.merged(merge_down(step.state.summaries, run.clusterer.k)))
-        for run, step in zip(runs, steps, strict=True)
-    ]
+    rules = _rules_of_last_round(batch, runs)
+    with LastRound.over(batch, rules) as last:
+        return _settle(last, runs, rules)
 
 
-def _admit_inliers(batch: DataFrame, runs: Sequence[Run], centres: list[Centres]) -> list[Step]:
-    rules = [own.within(run.clusterer.threshold) for run, own in zip(runs, centres, strict=True)]
-    sizes = list(map(len, centres))
-    judged = summarize_each(batch, sizes, lambda vectors: [rule(vectors)[0] for rule in rules])
+def _rules_of_last_round(batch: DataFrame, runs: Sequence[Run]) -> list[Rule]:
+    """The earlier rounds only move the centres."""
+    (iterations,) = {run.clusterer.iterations for run in runs}
+    centres, thresholds = [run.centres() for run in runs], [run.clusterer.threshold for run in runs]
+    for _ in range(iterations - 1):
+        rules = list(map(Centres.within, centres, thresholds))
+        judged = summarize_each(batch, list(map(len, centres)), partial(_placements, rules))
+        means = (step.state.summaries.means() for step in map(_with_inliers, runs, rules, judged))
+        centres = list(map(Centres.moved_to, centres, means))
+    return list(map(Centres.within, centres, thresholds))
+
+
+def _placements(rules: Sequence[Rule], vectors: np.ndarray) -> list[np.ndarray]:
+    return [rule(vectors)[0] for rule in rules]
+
+
+def _settle(last: LastRound, runs: Sequence[Run], rules: Sequence[Rule]) -> list[Step]:
+    """Admit the inliers, group the outliers, and merge down to k clusters."""
+    ks = [run.clusterer.k for run in runs]
+    steps = list(map(_with_inliers, runs, rules, last.sums(sum(ks))))
+    if n_outliers := sum(step.n_outliers for step in steps):
+        with cached(last.outliers(n_outliers)) as outliers:
+            outcomes = all_starts(outliers, list(map(Problem, ks, rules)))
+        steps = list(map(_with_new_clusters, steps, outcomes))
     return [
-        Step(run.state.adding(sums.placed()), rule, int(sums.n[sums.cluster_id == UNPLACED].sum()))
-        for run, rule, sums in zip(runs, rules, judged, strict=True)
+        step._replace(state=step.state.merged(merge_down(step.state.summaries, k)))
+        for k, step in zip(ks, steps, strict=True)
     ]
 
 
-def _group_outliers(batch: DataFrame, runs: Sequence[Run], steps: list[Step]) -> list[Step]:
-    problems = [Problem(run.clusterer.k, step.rule) for run, step in zip(runs, steps, strict=True)]
-
-    def is_outlier_somewhere(vectors: np.ndarray) -> np.ndarray:
-        return np.any([problem.covers(vectors) for problem in problems], axis=0)
+def _with_inliers(run: Run, rule: Rule, sums: Summaries) -> Step:
+    n_outliers = int(sums.n[sums.cluster_id == UNPLACED].sum())
+    return Step(run.state.adding(sums.placed()), rule, n_outliers)
 
-    def with_new_clusters(step: Step, outcomes: list[Clustering]) -> Step:
-        if not outcomes:
-            return step
-        fresh = best_of(outcomes).numbered_from(step.state.next_id())
-        rule = otherwise(step.rule, fresh.centres.nearest)
-        return Step(step.state.adding(fresh.summaries), rule, step.n_outliers)
 
-    is_wanted = batchwise(is_outlier_somewhere, "boolean", "features")
-    with cached(batch.select("features").where(is_wanted)) as outliers:
-        return list(map(with_new_clusters, steps, all_starts(outliers, problems)))
+def _with_new_clusters(step: Step, outcomes: list[Clustering]) -> Step:
+    if not outcomes:
+        return step
+    fresh = best_of(outcomes).numbered_from(step.state.next_id())
+    rule = otherwise(step.rule, fresh.centres.nearest)
+    return Step(step.state.adding(fresh.summaries), rule, step.n_outliers)
 
 
 def unplaced(vectors: DataFrame, rule: Rule) -> DataFrame:

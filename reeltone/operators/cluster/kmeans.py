@@ -4,13 +4,15 @@ MLlib's k-means takes no given centres and runs one start per fit, so ten starts
 data ten times as often.
 
 Starts are chosen as in Bahmani et al., "Scalable K-Means++" (2012). Each draws candidates of its
-own from all the vectors, every vector is summed into its nearest candidate, and k-means++ on
-those sums gives the centres. Every start then runs on all the vectors until it has converged.
+own from all the vectors. Every vector is summed into the nearest candidate of any start, which
+costs no more than doing so for each start and gives far finer sums. K-means++ on those gives each
+start its centres, close enough that it needs few passes over all the vectors to converge.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import NamedTuple
@@ -161,17 +163,22 @@ def _choose_starts(
     place, ks = _placing(problems, starts), [problems[start.problem].k for start in starts]
     sizes = [CANDIDATES_PER_CENTRE * k for k in ks]
     remote = draw_each(vectors, sizes, lambda features: place(features)[1] ** 2, seed + 1)
-    candidates = [
-        _Start(start.problem, Centres.numbered([*start.centres.points, *more]))
-        for start, more in zip(starts, remote, strict=True)
-    ]
-    cells, generator = _assign_for_all(vectors, problems, candidates), np.random.default_rng(seed)
+    pools = defaultdict(list)
+    for start, more in zip(starts, remote, strict=True):
+        pools[start.problem] += [*start.centres.points, *more]
+    candidates = [_Start(p, Centres.numbered(_distinct(pool))) for p, pool in pools.items()]
+    cells = dict(zip(pools, _assign_for_all(vectors, problems, candidates), strict=True))
+    generator = np.random.default_rng(seed)
     return [
-        _Start(start.problem, _centres_of_cells(found.summaries, k, generator))
-        for start, found, k in zip(starts, cells, ks, strict=True)
+        _Start(problem, _centres_of_cells(cells[problem].summaries, k, generator))
+        for (problem, _), k in zip(starts, ks, strict=True)
     ]
 
 
+def _distinct(points: list[np.ndarray]) -> list[np.ndarray]:
+    return list({point.tobytes(): point for point in points}.values())
+
+
 def _placing(problems: Sequence[Problem], starts: Sequence[_Start]) -> Callable:
     """Places vectors for every start; those outside its problem are unplaced, at distance 0."""
 

@@ -29,6 +29,20 @@ class Summaries(ModelTable):
         """The summaries of one batch of placed vectors."""
         return cls(ids, np.ones(len(ids), np.int64), vectors, vectors * vectors).combined()
 
+    @classmethod
+    def of_each(cls, placements: Sequence[np.ndarray], vectors: np.ndarray) -> Summaries:
+        """The summaries of several ways to place one batch, with their ids interleaved."""
+        ones, squares = np.ones(len(vectors), np.int64), vectors * vectors
+        return cls.concat(
+            cls(ids * len(placements) + way, ones, vectors, squares).combined()
+            for way, ids in enumerate(placements)
+        )
+
+    def each(self, n_ways: int) -> list[Summaries]:
+        """Interleaved summaries, taken apart again."""
+        cluster_id, ways = np.divmod(self.cluster_id, n_ways)
+        return [replace(self, cluster_id=cluster_id).take(ways == way) for way in range(n_ways)]
+
     def __add__(self, other: Summaries) -> Summaries:
         return self.concat([self, other]).combined()
 
@@ -137,19 +151,12 @@ def summarize_each(
     vectors: DataFrame, sizes: Sequence[int], place: Callable[[np.ndarray], Sequence[np.ndarray]]
 ) -> list[Summaries]:
     """:func:`summarize` for clusterings of several ``sizes``; ``place`` gives the ids in each."""
-    n_ways = len(sizes)
 
     def start(features: np.ndarray) -> Summaries:
-        ones, squares = np.ones(len(features), np.int64), features * features
-        return Summaries.concat(
-            Summaries(ids * n_ways + way, ones, features, squares).combined()
-            for way, ids in enumerate(place(features))
-        )
+        return Summaries.of_each(place(features), features)
 
     features = vectors.select("features")
-    together = Summaries.aggregate(features, start, Summaries.combined, sum(sizes))
-    cluster_id, ways = np.divmod(together.cluster_id, n_ways)
-    return [replace(together, cluster_id=cluster_id).take(ways == way) for way in range(n_ways)]
+    return Summaries.aggregate(features, start, Summaries.combined, sum(sizes)).each(len(sizes))
 
 
 def cluster_spread(members: DataFrame) -> Spread:

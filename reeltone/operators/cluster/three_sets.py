@@ -25,6 +25,7 @@ from reeltone.operators.cluster.assignment import CLUSTERS, assign
 from reeltone.operators.cluster.batches import Batches
 from reeltone.operators.cluster.incremental import ClusterState, otherwise, unplaced
 from reeltone.operators.cluster.kmeans import kmeans
+from reeltone.operators.cluster.lineage import lineage_table
 from reeltone.operators.cluster.seeding import TooFewVectors
 from reeltone.operators.cluster.summaries import Summaries, summarize
 from reeltone.sources.scratch import cached
@@ -60,12 +61,13 @@ class ThreeSetClusterer:
         The route is ``accepted``, ``compressed`` or ``retained``: the set that it ended up in.
         """
         state, retained = ClusterState(), vectors.limit(0)
-        log = Store(vectors.sparkSession).table("members")
+        scratch = Store(vectors.sparkSession)
+        log, lineage = scratch.table("members"), lineage_table(scratch)
         is_retained = F.col("cluster_id") == UNPLACED
         kept_features = F.when(is_retained, F.col("features"))
         for batch_no, batch in Batches(vectors):
             with cached(batch.unionByName(retained)) as pool:
-                state, rule = self._absorb(state, pool)
+                state, rule = self._absorb(state.compacted(lineage), pool)
                 placed = log.write(assign(pool, rule).withColumn("features", kept_features))
             retained = placed.where(is_retained).select(*vectors.columns)
             logger.info("group sizes after batch %d: %s", batch_no, state.summaries.n.tolist())
@@ -74,7 +76,8 @@ class ThreeSetClusterer:
 
         state = state.merged(merging.merge_down(state.summaries, self.k, merging.ward)).finished()
         route = F.when(F.col("cluster_id") < self.k, "accepted").otherwise("compressed")
-        settled = state.resolve(log.read_all().where(~is_retained).withColumn("route", route))
+        recorded = log.read_all().where(~is_retained).withColumn("route", route)
+        settled = state.resolve(recorded, lineage)
         nearest = state.summaries.means().nearest
         leftovers = assign(retained, nearest).withColumn("route", F.lit("retained"))
         columns = ("track_id", "batch_no", "cluster_id", "route")

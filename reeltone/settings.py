@@ -36,6 +36,8 @@ TILE_ROWS = Setting("spark.reeltone.tileRows", 2048)
 TASK_ROWS = Setting("spark.reeltone.taskRows", 400_000)
 # Most partial results that are combined in one place.
 FAN_IN = Setting("spark.reeltone.fanIn", 64)
+# Ids of merged-away clusters that are held in memory before they move to a stored table.
+RETIRED_IDS = Setting("spark.reeltone.retiredIds", 256)
 
 
 def core_count(spark: SparkSession) -> int:

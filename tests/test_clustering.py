@@ -1,6 +1,7 @@
 """The iterative and approximate clustering queries, against brute force and their guarantees."""
 
 import hashlib
+import re
 from collections import Counter
 
 import numpy as np
@@ -160,6 +161,15 @@ def test_the_source_is_read_once_however_many_batches_it_has(spark, tmp_path, qu
     assert rows(members, "track_id", "batch_no") == [row[:2] for row in shuffled]
 
 
+def test_the_profile_shuffles_no_vector_and_reads_a_batch_once_per_iteration(spark, sample_dir):
+    with executed_plans(spark) as plans:
+        clustering.cluster_genre_profile(spark, sample_dir).collect()
+    assert not re.findall(r"\) Exchange\nInput .*features", "".join(plans))
+    reading_a_batch = [plan for plan in plans if "batch_no=1" in plan and "sort_out" not in plan]
+    assert len(reading_a_batch) == 2, "the third iteration is the cached last round"
+    assert "Exchange" not in plans[-1] and "cluster_members" not in plans[-1]
+
+
 def test_each_run_of_a_sweep_accounts_for_all_vectors(spark, sample_dir, store):
     tracks = brute.Tracks.read(sample_dir)
     swept = clustering.cluster_parameter_sweep(spark, sample_dir, store.folder.path).toPandas()

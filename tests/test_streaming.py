@@ -12,13 +12,20 @@ from pyspark.sql import functions as F
 from reeltone.functions.geometry import Centres
 from reeltone.operators.cluster.exemplars import Exemplars
 from reeltone.operators.cluster.incremental import IncrementalClusterer
-from reeltone.plans import streams, streams_sql
+from reeltone.plans import clustering, streams, streams_sql
 from reeltone.plans.inputs import fit_full_model, read_movies, read_vectors
+from reeltone.settings import Setting
 from reeltone.sources.filesystem import Folder
+from reeltone.sources.runs import RUNS_PER_MERGE, live_runs, runs_to_merge
 from reeltone.sources.scratch import checkpoint_folder, small_frame
-from reeltone.sources.store import Table
+from reeltone.sources.store import Store, Table
 from reeltone.sources.tables import SCHEMAS, read_table
-from reeltone.streaming.clusters import ClusterStream, DriftStream, ExemplarStream
+from reeltone.streaming.clusters import (
+    ClusterStream,
+    DriftStream,
+    ExemplarStream,
+    GenreProfileStream,
+)
 from reeltone.streaming.ratings import ErrorMonitorStream, MovieMeansStream, PredictionStream
 from reeltone.streaming.totals import BATCHES_PER_SNAPSHOT
 from tests import brute_force as brute
@@ -96,8 +103,8 @@ def expected_drift(tracks):
     return result
 
 
-def expected_exemplars(tracks, waves=None):
-    waves = waves or [tracks.batches == batch for batch in np.unique(tracks.batches)]
+def expected_exemplars(tracks):
+    waves = [tracks.batches == batch for batch in np.unique(tracks.batches)]
     held = brute.exemplars(tracks, waves, by_batch=True)
     return sorted(
         (c, tracks.ids[row], tracks.batches[row], copies) for (c, row), copies in held.items()
@@ -136,6 +143,21 @@ def test_cluster_stream_ends_like_the_batch_job(
     np.testing.assert_allclose(job.summaries().value_sum, summaries.value_sum, atol=1e-8)
 
 
+def test_genre_counts_and_a_compacted_lineage_survive_mishaps(
+    spark, odd_dir, store, feature_deliveries, run_with_mishaps, monkeypatch, tmp_path
+):
+    in_one_go = Store(spark, str(tmp_path / "batch"))
+    profile = clustering.cluster_genre_profile(spark, odd_dir, in_one_go.folder.path)
+    monkeypatch.setattr("reeltone.settings.RETIRED_IDS", Setting("spark.reeltone.retiredIds", 0))
+    tracks = read_table(spark, odd_dir, "tracks")
+    job = run_with_mishaps(lambda: GenreProfileStream(store, tracks), feature_deliveries, "model")
+
+    assert len(store.table("lineage").versions()) > 2
+    assert rows(job.members()) == rows(in_one_go.table("cluster_members").read())
+    assert rows(job.profile()) == rows(profile)
+    assert rows(streams.stream_genre_profile(spark, odd_dir, store.folder.path)) == rows(profile)
+
+
 def test_drift_stream_survives_mishaps(odd_dir, store, feature_deliveries, run_with_mishaps):
     job = run_with_mishaps(lambda: DriftStream(store), feature_deliveries, "model")
     expected = expected_drift(brute.Tracks.read(odd_dir))
@@ -167,10 +189,8 @@ def test_a_batch_in_two_parts_is_applied_whole_and_once(spark, odd_dir, store, k
     elif kind is DriftStream:
         np.testing.assert_allclose(rows(job.drift()), expected_drift(tracks), atol=1e-6)
     else:
-        is_early = (tracks.batches == 0) & (tracks.ids % 2 == 0)
-        waves = [is_early, *((tracks.batches == n) & ~is_early for n in np.unique(tracks.batches))]
         held = rows(job.exemplars().holdings(spark).drop("distance"))
-        assert held == expected_exemplars(tracks, waves)
+        assert held == expected_exemplars(tracks)
 
 
 @pytest.mark.parametrize(
@@ -195,7 +215,10 @@ def test_the_cost_of_a_batch_of_ratings_stays_flat(spark, store, monkeypatch):
 
     def counting(table, versions):
         paths = (f"{table.folder.path}/version={version}" for version in versions)
-        rows_read[-1] += sum(len(pq.read_table(path)) for path in paths)
+        if table.folder.path.endswith("current_ratings"):
+            assert len(versions) < RUNS_PER_MERGE
+        else:
+            rows_read[-1] += sum(len(pq.read_table(path)) for path in paths)
         return read_all(table, versions)
 
     checkpoints = Folder(spark, checkpoint_folder(spark))
@@ -215,6 +238,9 @@ def test_the_cost_of_a_batch_of_ratings_stays_flat(spark, store, monkeypatch):
         query.stop()
     written = [len(pq.read_table(path)) for path in Path(store.folder.path).glob("movie_totals/v*")]
     assert written == [3] * 20
+    runs = (f"{store.folder.path}/current_ratings/version={batch}" for batch in range(20))
+    # The sixteenth run takes in the earlier ones: three ratings by each new user, and twelve more.
+    assert [len(pq.read_table(path)) for path in runs] == [6] * 15 + [3 * 16 + 12] + [6] * 4
     assert "RocksDB" in Path(store.folder.path, "checkpoint/offsets/0").read_text()
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     # At most a snapshot of the 12 movies and the batches since; twice when a new one is due.
@@ -236,8 +262,18 @@ def test_the_state_of_a_pair_stays_small_however_often_it_is_rated(spark, store)
     job.backfill(ratings.repartition(3), F.col("delivery"))
     movies = spark.createDataFrame([(7, "Seven", "Chase")], SCHEMAS["movies"])
     assert rows(job.means(movies)) == [(7, 2, (4.5 + 2) / 2, 2999)]
-    state = spark.read.format("statestore").load((store.folder / "checkpoint").path)
-    assert max(len(row) for row in state.toJSON().collect()) < 500
+    stored = store.table("current_ratings")
+    assert [stored.read(version).count() for version in stored.versions()] == [2, 1, 0, 1]
+
+
+def test_the_live_runs_hold_every_step_once():
+    versions, steps_in = [], {}
+    for step in range(600):
+        merged = [earlier for run in runs_to_merge(versions) for earlier in steps_in[run]]
+        steps_in[3 * step] = [*merged, step]
+        versions.append(3 * step)
+        assert [s for run in live_runs(versions) for s in steps_in[run]] == list(range(step + 1))
+    assert len(live_runs(versions)) == 2 + 5 + 8 and sum(map(len, steps_in.values())) < 3 * 600
 
 
 def test_movie_means_survive_mishaps(spark, odd_dir, store, run_with_mishaps):
