@@ -28,7 +28,7 @@ def run(
 ) -> DataFrame:
     """Return the scores of every cluster in every cut, write them as ``k_scores``, log the best.
 
-    ``accuracy`` may set the ``leaves`` and ``landmarks`` of :func:`score_cuts`.
+    ``accuracy`` may set ``exact``, ``leaves`` and ``landmarks``, as for :func:`score_cuts`.
     """
     chosen = features.drop_positions(features.in_subset(vectors, tracks, subset), dropped)
     standardized = features.standardize(materialize(chosen))

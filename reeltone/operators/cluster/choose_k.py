@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from reeltone.functions.geometry import row_distances
 from reeltone.functions.vectors import batchwise
-from reeltone.operators.cluster.assignment import assign
+from reeltone.operators.cluster.merging import without_gaps
 from reeltone.operators.cluster.quality import density
 from reeltone.operators.cluster.silhouette import LANDMARKS_PER_CLUSTER, Landmarks, silhouettes
 from reeltone.operators.cluster.summaries import cluster_spread
 from reeltone.operators.cluster.ward import LEAVES, Hierarchy
+from reeltone.operators.cluster.ward_tree import WardTree
 from reeltone.sources.scratch import cached, materialize, small_frame
 
 K_RANGE = range(8, 17)
@@ -28,13 +29,15 @@ def score_cuts(
     criterion: str = "mean_density",
     leaves: int = LEAVES,
     landmarks: int = LANDMARKS_PER_CLUSTER,
+    exact: bool = False,
 ) -> DataFrame:
     """One row per number of clusters ``k`` and cluster: ``n``, ``radius``, ``sse``, ``density``.
 
     Each row also carries its cut's ``mean_density`` and estimated ``silhouette``. ``is_best``
     marks the cut that is highest by ``criterion``, the one with the fewest clusters on a tie.
     Only a ``k`` above the number of distinct vectors is skipped. More ``leaves`` of the hierarchy
-    and more ``landmarks`` per cluster make the cuts and their silhouettes more exact.
+    and more ``landmarks`` per cluster make the cuts and their silhouettes more exact. With
+    ``exact`` they are cuts of the exact Ward tree, whose cost is quadratic.
 
     The criterion ``last_cluster`` is an older rule, kept for comparison: the largest k whose
     last cluster is less dense than the mean, with a radius of 0 counting as infinitely dense.
@@ -43,10 +46,13 @@ def score_cuts(
         raise ValueError(f"criterion must be one of {CRITERIA}, not {criterion!r}")
     with cached(vectors.select("track_id", "features")) as vectors:
         ks = sorted(set(ks))
-        hierarchy = Hierarchy.build(vectors, max(ks, default=1), leaves)
+        if exact:
+            hierarchy = WardTree.build(vectors)
+        else:
+            hierarchy = Hierarchy.build(vectors, max(ks, default=1), leaves)
         ks = [k for k in ks if k <= hierarchy.most_clusters]
         if ks:
-            clusters = _measure_cuts(vectors, hierarchy, ks, landmarks)
+            clusters = _measure_cuts(*hierarchy.nested_cuts(vectors, ks), ks, landmarks)
         else:
             clusters = small_frame(vectors.sparkSession, _CLUSTERS_SCHEMA)
 
@@ -73,12 +79,11 @@ def _merit(criterion: str) -> Column:
 
 
 def _measure_cuts(
-    vectors: DataFrame, hierarchy: Hierarchy, ks: list[int], n_landmarks: int
+    members: DataFrame, owners: np.ndarray, ks: list[int], n_landmarks: int
 ) -> DataFrame:
     """The cuts are nested, so means and distance sums of the finest one serve all of them."""
-    _, a_leaf_of_each = np.unique(hierarchy.cut(ks[-1]), return_index=True)
-    parents = [hierarchy.cut(k)[a_leaf_of_each] for k in ks]
-    with cached(assign(vectors, hierarchy.rule(ks[-1])).drop("distance")) as members:
+    parents = list(map(without_gaps, owners))
+    with cached(members) as members:
         finest = cluster_spread(members)
         landmarks = Landmarks.draw(members, finest, n_landmarks)
         cuts = [(parent, finest.relabelled(parent)) for parent in parents]

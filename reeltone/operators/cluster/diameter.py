@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,14 +10,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.functions.geometry import Centres, groups, row_distances, squared_distances, to_numpy
+from reeltone.functions.geometry import (
+    ROUNDING,
+    Centres,
+    groups,
+    row_distances,
+    squared_distances,
+    to_numpy,
+)
+from reeltone.functions.vectors import batchwise
 from reeltone.operators.cluster.assignment import with_distance_to_own
 from reeltone.operators.cluster.model_table import ModelTable
 from reeltone.operators.cluster.summaries import cluster_spread
-from reeltone.operators.cluster.tiles import apply_in_tiles
+from reeltone.operators.cluster.tiles import apply_in_tiles, tile_side
+from reeltone.operators.ordering import top_per_group
 from reeltone.sources.scratch import cached, materialize, small_frame
 
 PAIR_SCHEMA = "cluster_id int, one bigint, other bigint, diameter double"
+# Balls per cluster. A larger shell gets larger balls, each of several tiles.
+MAX_BALLS = 512
+NO_BALL = -1
 
 
 @dataclass(frozen=True)
@@ -38,6 +51,9 @@ def farthest_pairs(members: DataFrame, accuracy: float = 1.0) -> DataFrame:
     from that one. By the triangle inequality, two members can only be farther apart than some
     bound if their distances from the mean add up to more. This leaves a thin outer shell of
     each cluster, which is searched in tiles. The lower the accuracy, the thinner the shell.
+
+    A shell of several tiles is first divided into balls. A member is measured only against
+    those balls whose far side lies beyond the bound, which rules out whole tiles.
     """
     if not 0 < accuracy <= 1:
         raise ValueError(f"accuracy must be above 0 and at most 1, not {accuracy}")
@@ -66,8 +82,8 @@ def farthest_pairs(members: DataFrame, accuracy: float = 1.0) -> DataFrame:
     pairs = small_frame(
         spark, PAIR_SCHEMA, rim.cluster_id, rim.track_id, across.track_id, across.distance
     )
-    outer = shell.where("is_outer")
-    searched = apply_in_tiles(outer, shell, "cluster_id", _farthest_in_tile, PAIR_SCHEMA)
+    bounds = dict(zip(across.cluster_id.tolist(), across.distance / accuracy, strict=True))
+    searched = apply_in_tiles(*in_balls(shell, bounds), "ball", _farthest_in_tile, PAIR_SCHEMA)
     ends = F.least("one", "other").alias("track_a"), F.greatest("one", "other").alias("track_b")
     return (
         pairs.unionByName(searched)
@@ -78,6 +94,63 @@ def farthest_pairs(members: DataFrame, accuracy: float = 1.0) -> DataFrame:
     )
 
 
+def in_balls(shell: DataFrame, bounds: Mapping[int, float]) -> tuple[DataFrame, DataFrame]:
+    """The outer members with their ``ball``, and every member once for each ball that it must meet.
+
+    Any two members that are farther apart than their cluster's bound share a ball in these.
+    """
+    outer = shell.where("is_outer")
+    owners, pivots = _draw_pivots(shell)
+    if not len(owners):
+        return tuple(rows.withColumn("ball", F.col("cluster_id")) for rows in (outer, shell))
+
+    def nearest_pivot(ids: np.ndarray, features: np.ndarray) -> np.ndarray:
+        balls = np.empty(len(ids), np.int32)
+        for rows in groups(ids):
+            own = np.flatnonzero(owners == ids[rows[0]])
+            balls[rows], _ = Centres(own, pivots[own]).nearest(features[rows])
+        return balls
+
+    ball = batchwise(nearest_pivot, "int", "cluster_id", "features")
+    outer = materialize(outer.withColumn("ball", ball))
+    by_ball = outer.selectExpr("ball AS cluster_id", "track_id", "features")
+    centres = cluster_spread(by_ball).means()
+    radii = _farthest_from(by_ball, centres, lowest_id=True).distance
+
+    def in_reach(ids: np.ndarray, first_ball: np.ndarray, features: np.ndarray) -> np.ndarray:
+        wanted = np.full((len(ids), np.unique_counts(owners).counts.max()), NO_BALL, np.int32)
+        for rows in groups(ids):
+            own = np.flatnonzero(owners[centres.ids] == ids[rows[0]])
+            if len(own):
+                balls = Centres(centres.ids[own], centres.points[own])
+                reach = (balls.distances(features[rows]) + radii[own]) * (1 + ROUNDING)
+                # Two outer members need to meet only in the higher of their balls.
+                meets = (reach > bounds[ids[rows[0]]]) & (balls.ids >= first_ball[rows, None])
+                wanted[rows, : len(own)] = np.where(meets, balls.ids, NO_BALL)
+        return wanted
+
+    members = outer.unionByName(shell.where("NOT is_outer").withColumn("ball", F.lit(NO_BALL)))
+    wanted = batchwise(in_reach, "array<int>", "cluster_id", "ball", "features")
+    visits = materialize(members.withColumn("ball", F.array_remove(wanted, NO_BALL)))
+    return outer, visits.withColumn("ball", F.explode("ball"))
+
+
+def _draw_pivots(shell: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Clusters and vectors of about one outer member per tile; none if a tile holds any cluster."""
+    spark = shell.sparkSession
+    sizes = shell.groupBy("cluster_id").agg(F.count_if("is_outer"), F.count("*")).toArrow()
+    ids, n_outer, n_members = map(to_numpy, sizes.columns)
+    ball_rows = tile_side(spark, n_outer.astype(float) @ n_members)
+    n_balls = np.minimum(-(-n_outer // ball_rows), MAX_BALLS)
+    if n_balls.max(initial=0) <= 1:
+        return np.zeros(0), np.zeros(0)
+    order = [F.xxhash64("track_id"), "track_id"]
+    drawn = top_per_group(shell.where("is_outer"), ["cluster_id"], order, int(n_balls.max()))
+    quotas = F.broadcast(small_frame(spark, "cluster_id int, quota int", ids, n_balls))
+    pivots = drawn.join(quotas, "cluster_id").where("rank <= quota").toArrow().sort_by("track_id")
+    return to_numpy(pivots["cluster_id"]), to_numpy(pivots["features"])
+
+
 def _farthest_from(members: DataFrame, origins: Centres, lowest_id: bool) -> _Remote:
     """Each cluster's member farthest from its origin; among equals, the lowest or highest id."""
 

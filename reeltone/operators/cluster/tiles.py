@@ -51,7 +51,7 @@ def apply_in_tiles(
         F.max(F.greatest(n_left, n_right)),
     )
 
-    side, keys = _tile_side(spark, n_distances), [key]
+    side, keys = tile_side(spark, n_distances), [key]
     if (longest or 0) > side:
         shapes = sizes.where(F.greatest(n_left, n_right) > side).select(
             key,
@@ -82,14 +82,15 @@ def apply_to_halves(
     id_column: str,
     function: Callable[[pa.Table, pa.Table | None], pa.Table],
     schema: str,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Cut ``rows`` into blocks, and call ``function`` once for each two and once for each alone.
 
     For a symmetric measure this is the upper triangle of the grid: half of its tiles and half of
-    its copies. ``rows`` should be cheap to read twice.
+    its copies. ``rows`` should be cheap to read twice, unless their number is given.
     """
-    spark, n_rows = rows.sparkSession, rows.count()
-    n_blocks = max(1, math.ceil(n_rows / _tile_side(spark, n_rows**2 / 2)))
+    spark, n_rows = rows.sparkSession, rows.count() if n_rows is None else n_rows
+    n_blocks = max(1, math.ceil(n_rows / tile_side(spark, n_rows**2 / 2)))
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
     def on_tile(blocks: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
@@ -109,7 +110,8 @@ def apply_to_halves(
     )
 
 
-def _tile_side(spark: SparkSession, n_distances: float) -> int:
+def tile_side(spark: SparkSession, n_distances: float) -> int:
+    """Rows on each side of a tile, in a job that measures so many distances."""
     side_for_all_cores = math.ceil(math.sqrt(n_distances / settings.core_count(spark)))
     return min(settings.TILE_ROWS.get(spark), max(MIN_SIDE, side_for_all_cores))
 

@@ -1,13 +1,14 @@
 """Ward clustering of any number of vectors.
 
-Exact Ward clustering is sequential and needs all pairwise distances. As in BIRCH (Zhang et al.,
-1996), Spark first reduces the vectors to a chosen number of small, tight *leaves*. Ward's
-criterion depends only on sizes and means, so merging the leaves' summaries is exact from there
-on. The only approximation is that a leaf is never split.
+Exact Ward clustering (:mod:`reeltone.operators.cluster.ward_tree`) needs all pairwise distances.
+Here, as in BIRCH (Zhang et al., 1996), Spark first reduces the vectors to a chosen number of
+small, tight *leaves*. Ward's criterion depends only on sizes and means, so merging the leaves'
+summaries is exact from there on. The only approximation is that a leaf is never split.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from reeltone.functions.geometry import Centres, Rule
 from reeltone.operators.cluster import merging
-from reeltone.operators.cluster.assignment import measured_from
+from reeltone.operators.cluster.assignment import assign, measured_from
 from reeltone.operators.cluster.kmeans import refine
 from reeltone.operators.cluster.seeding import draw_distinct
 from reeltone.operators.cluster.summaries import Summaries, summarize
@@ -59,6 +60,12 @@ class Hierarchy:
         """Each leaf's cluster, from 0, when there are ``k`` or, failing that, the most possible."""
         return merging.without_gaps(self.levels[min(k, self.most_clusters)])
 
+    def nested_cuts(self, vectors: DataFrame, ks: Sequence[int]) -> tuple[DataFrame, np.ndarray]:
+        """``vectors`` with their ``cluster_id`` in the finest cut, and where each cut puts it."""
+        _, a_leaf_of_each = np.unique(self.cut(max(ks)), return_index=True)
+        members = assign(vectors, self.rule(max(ks))).drop("distance")
+        return members, np.array([self.cut(k)[a_leaf_of_each] for k in ks])
+
     def rule(self, k: int) -> Rule:
         """Places each vector in its cluster of the cut at ``k``, at its distance from the mean."""
         leaves, leaf_ids, clusters = self.leaves, self.summaries.cluster_id, self.cut(k)

@@ -16,6 +16,7 @@ from reeltone.functions.draws import SEED
 from reeltone.functions.numeric import zero_if_tiny
 from reeltone.jobs import exemplars as exemplar_job
 from reeltone.jobs import genre_profile as genre_profile_job
+from reeltone.jobs import hierarchy as hierarchy_job
 from reeltone.jobs import select_k as select_k_job
 from reeltone.operators.cluster import assignment, features, kmeans, merging, tuning
 from reeltone.operators.cluster.absorb import StoredClusters
@@ -27,12 +28,17 @@ from reeltone.operators.cluster.seeding import draw_samples, draw_seeds
 from reeltone.operators.cluster.summaries import by_dimension, summarize
 from reeltone.operators.cluster.three_sets import ThreeSetClusterer
 from reeltone.operators.cluster.ward import LEAVES, Hierarchy
+from reeltone.operators.cluster.ward_tree import WardTree
 from reeltone.operators.recommend.catalog import taste_vectors
-from reeltone.plans.inputs import read_movies, read_ratings, read_tracks, read_vectors
-from reeltone.sources import feature_csv
+from reeltone.plans.inputs import (
+    read_movies,
+    read_new_vectors,
+    read_ratings,
+    read_tracks,
+    read_vectors,
+)
 from reeltone.sources.scratch import cached, materialize, on_every_core
 from reeltone.sources.store import Store
-from reeltone.sources.tables import read_table
 
 REFINING_PASSES = 10
 TASTE_STARTS = 3
@@ -210,18 +216,34 @@ def three_set_clusters(
 
 
 def ward_clusters(
-    spark: SparkSession, data_dir: str, k: int = CLUSTERS, leaves: int = LEAVES
+    spark: SparkSession, data_dir: str, k: int = CLUSTERS, leaves: int = LEAVES, exact: bool = False
 ) -> DataFrame:
     """Cluster the whole standardized collection bottom-up into 16 by Ward's criterion.
 
     The tracks are first summed into so many ``leaves``; more come closer to the exact hierarchy.
+    With ``exact`` that hierarchy itself is built, at quadratic cost.
     """
     vectors = features.drop_positions(on_every_core(read_vectors(spark, data_dir)))
     with cached(features.standardize(vectors)) as standardized:
+        if exact:
+            members = WardTree.build(standardized).members(standardized, k)
+            return materialize(members.select(*MEMBER_COLUMNS))
         members = assign(standardized, Hierarchy.build(standardized, k, leaves).rule(k))
         return assignment.number_by_lowest_member(members.select(*MEMBER_COLUMNS), "track_id")[0]
 
 
+def ward_hierarchy(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+) -> DataFrame:
+    """Build the exact Ward merge tree of the standardized small subset, to draw or cut anywhere.
+
+    Writes ``ward_merges`` and, for k = 8 to 16, ``ward_cuts``. ``options`` may set ``subset``
+    (null for all tracks), ``dropped`` and ``ks``.
+    """
+    vectors, tracks = read_vectors(spark, data_dir), read_tracks(spark, data_dir)
+    return hierarchy_job.run(vectors, tracks, Store(spark, out_dir), **options)
+
+
 def user_taste_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -> DataFrame:
     """Segment the users into 16 audiences by the genres that they rate."""
     tastes = taste_vectors(read_ratings(spark, data_dir), read_movies(spark, data_dir))
@@ -245,10 +267,7 @@ def absorb_new_tracks(
     if not clusters.exists():
         vectors = read_vectors(spark, data_dir)
         clusters.create(vectors, draw_seeds(vectors, k).centres())
-    lines = read_table(spark, data_dir, "feature_lines")
-    delivered = feature_csv.first_per_track(feature_csv.extract_vectors(lines, features.DIMS))
-    stored_ids = read_table(spark, data_dir, "track_features").select("track_id")
-    clusters.absorb(delivered.join(stored_ids, "track_id", "left_anti"), threshold)
+    clusters.absorb(read_new_vectors(spark, data_dir), threshold)
     return clusters.growth()
 
 
@@ -282,6 +301,13 @@ def select_k(
     return select_k_job.run(vectors, tracks, Store(spark, out_dir), **options)
 
 
+def exact_select_k(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+) -> DataFrame:
+    """Choose k as ``select_k`` does, from cuts of the exact Ward tree instead of its leaves."""
+    return select_k(spark, data_dir, out_dir, exact=True, **options)
+
+
 def exemplar_clusters(
     spark: SparkSession,
     data_dir: str,

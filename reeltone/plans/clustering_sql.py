@@ -1,6 +1,6 @@
 """SQL statements of the results of :mod:`reeltone.plans.clustering`."""
 
-from reeltone.plans.inputs_sql import CELLS, DECIMAL, INTEGER, IS_CLEAN, MEMBERS, VECTORS
+from reeltone.plans.inputs_sql import CELLS, FRESH_VECTORS, MEMBERS, VECTORS
 
 SEED_CENTROIDS = f"WITH {MEMBERS} SELECT * FROM centres"
 
@@ -24,17 +24,8 @@ SELECT cluster_id, dim, count(*) AS n, sum(value) AS value_sum, sum(value * valu
        avg(value) AS centroid
 FROM cells GROUP BY ALL"""
 
-ABSORB_NEW_TRACKS = rf"""
-WITH {CELLS},
-parsed AS (
-    SELECT file_id, line_no, try_cast(string_split(line, ',')[1] AS BIGINT) AS track_id,
-           [try_cast(cell AS DOUBLE) FOR cell IN string_split(line, ',')[2:]] AS features
-    FROM feature_lines
-    WHERE line_no > 4 AND regexp_full_match(line, '\s*{INTEGER}\s*(,\s*{DECIMAL}\s*)*')),
-fresh AS (
-    SELECT * FROM parsed ANTI JOIN track_features USING (track_id)
-    WHERE track_id IS NOT NULL AND {IS_CLEAN}
-    QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY file_id, line_no) = 1),
+ABSORB_NEW_TRACKS = f"""
+WITH {CELLS}, {FRESH_VECTORS},
 everyone AS (
     SELECT cluster_id, features, 'old' AS fate FROM members
     UNION ALL

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone.functions.draws import is_drawn
-from reeltone.operators.cluster import features
+from reeltone.operators.cluster import drift, features
 from reeltone.operators.cluster.classifier import GenreClassifier
 from reeltone.operators.cluster.genres import with_genre
 from reeltone.operators.cluster.nearest_tracks import nearest_tracks
 from reeltone.operators.cluster.screening import screen_features
-from reeltone.plans.inputs import read_tracks, read_vectors
+from reeltone.plans.inputs import read_new_vectors, read_tracks, read_vectors
 from reeltone.sources.scratch import materialize, on_every_core
 from reeltone.sources.store import Store
 from reeltone.sources.tables import read_table
@@ -71,6 +71,12 @@ def feature_screening(spark: SparkSession, data_dir: str, out_dir: str | None =
     return screened
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check delivered feature files: how far each feature's distribution is from the stored one."""
+    new = materialize(read_new_vectors(spark, data_dir).select("features"))
+    return drift.feature_drift(read_vectors(spark, data_dir), new)
+
+
 def similar_tracks(
     spark: SparkSession, data_dir: str, size: int = 10, probes: int | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """SQL statements of the results of :mod:`reeltone.plans.features`."""
 
-from reeltone.plans.inputs_sql import IS_CLEAN, VECTORS
+from reeltone.plans.inputs_sql import FRESH_VECTORS, IS_CLEAN, VECTORS
 
 TRACK_COVERAGE_AUDIT = f"""
 SELECT CASE WHEN t.track_id IS NULL THEN '(no metadata)' ELSE coalesce(t.subset, '(none)') END
@@ -60,3 +60,18 @@ shares AS (
 SELECT dim, if(varies, deviation, 0) AS stddev, top_share, is_flat, twin_dim,
        correlation AS twin_correlation, genre_share
 FROM columns LEFT JOIN twins USING (dim) LEFT JOIN shares USING (dim)"""
+
+FEATURE_DRIFT = f"""
+WITH {VECTORS}, {FRESH_VECTORS},
+cells AS (
+    SELECT unnest(range(208))::INT AS dim, unnest(features) AS stored, NULL AS new FROM vectors
+    UNION ALL SELECT unnest(range(208))::INT, NULL, unnest(features) FROM fresh),
+gaps AS (
+    SELECT *, count(stored) OVER upto / count(stored) OVER whole
+              - count(new) OVER upto / count(new) OVER whole AS gap
+    FROM cells
+    WINDOW whole AS (PARTITION BY dim), upto AS (PARTITION BY dim ORDER BY coalesce(stored, new)))
+SELECT dim, count(stored) AS n_stored, count(new) AS n_new, max(abs(gap)) AS ks,
+       CASE WHEN min(stored) < max(stored)
+            THEN (avg(new) - avg(stored)) / stddev_pop(stored) END AS shift
+FROM gaps GROUP BY dim HAVING n_stored > 0 AND n_new > 0"""

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltone.operators.cluster.features import clean_vectors
+from reeltone.operators.cluster.features import DIMS, clean_vectors
 from reeltone.operators.recommend.catalog import of_modelled_movies
 from reeltone.operators.recommend.neighbors import NeighborModel
 from reeltone.operators.recommend.ratings import current_ratings
+from reeltone.sources import feature_csv
 from reeltone.sources.scratch import materialize
 from reeltone.sources.tables import read_table
 
@@ -33,6 +34,14 @@ def read_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_vectors(read_table(spark, data_dir, "track_features"))
 
 
+def read_new_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered tracks that are not stored yet, each from its first good line."""
+    lines = read_table(spark, data_dir, "feature_lines")
+    delivered = feature_csv.first_per_track(feature_csv.extract_vectors(lines, DIMS))
+    stored_ids = read_table(spark, data_dir, "track_features").select("track_id")
+    return delivered.join(stored_ids, "track_id", "left_anti")
+
+
 def read_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track metadata."""
     return read_table(spark, data_dir, "tracks")

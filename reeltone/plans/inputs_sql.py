@@ -79,6 +79,17 @@ IS_CLEAN = "len(features) = 208 AND len([x FOR x IN features IF isfinite(x)]) =
 VECTORS = f"""
 vectors AS (SELECT * FROM track_features WHERE {IS_CLEAN})"""
 
+FRESH_VECTORS = rf"""
+parsed AS (
+    SELECT file_id, line_no, try_cast(string_split(line, ',')[1] AS BIGINT) AS track_id,
+           [try_cast(cell AS DOUBLE) FOR cell IN string_split(line, ',')[2:]] AS features
+    FROM feature_lines
+    WHERE line_no > 4 AND regexp_full_match(line, '\s*{INTEGER}\s*(,\s*{DECIMAL}\s*)*')),
+fresh AS (
+    SELECT * FROM parsed ANTI JOIN track_features USING (track_id)
+    WHERE track_id IS NOT NULL AND {IS_CLEAN}
+    QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY file_id, line_no) = 1)"""
+
 MEMBERS = f"""{VECTORS},
 centres AS (
     SELECT (row_number() OVER (ORDER BY batch_no, md5('42:' || track_id)) - 1)::INT AS cluster_id,

@@ -7,17 +7,20 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from reeltone.functions.geometry import Centres
-from reeltone.operators.cluster import features, genres, merging, quality, silhouette
+from reeltone.operators.cluster import features, genres, merging, quality, silhouette, tiles
 from reeltone.operators.cluster.assignment import assign
 from reeltone.operators.cluster.choose_k import score_cuts
 from reeltone.operators.cluster.classifier import GenreClassifier
 from reeltone.operators.cluster.diameter import farthest_pairs
+from reeltone.operators.cluster.drift import feature_drift
 from reeltone.operators.cluster.exemplars import Exemplars
 from reeltone.operators.cluster.incremental import ClusterState, IncrementalClusterer
+from reeltone.operators.cluster.lineage import lineage_table
 from reeltone.operators.cluster.kmeans import TOLERANCE, Problem, all_starts, kmeans
 from reeltone.operators.cluster.summaries import Summaries, cluster_spread
 from reeltone.operators.cluster.three_sets import ThreeSetClusterer
 from reeltone.operators.cluster.ward import Hierarchy
+from reeltone.settings import RETIRED_IDS, Setting
 from reeltone.sources.scratch import small_frame
 from tests import brute_force as brute
 from tests.support import by_id, rows
@@ -70,6 +73,29 @@ def test_diameter_that_the_two_sweeps_miss(spark):
     assert rows(farthest_pairs(frame(spark, points))) == [(0, 34, 2, 3, 14.0)]
 
 
+def test_balls_rule_out_most_tiles_of_a_hollow_cluster(spark, monkeypatch):
+    generator = np.random.default_rng(0)
+    directions = generator.normal(size=(8040, 3))
+    points = directions / np.linalg.norm(directions, axis=1, keepdims=True)
+    labels = np.minimum(np.arange(8040) // 8000, 1)
+    n_tiles = []
+
+    def counting(left, right, key, *arguments):
+        down, across = (side.toPandas()[key].value_counts() / 128 for side in (left, right))
+        n_tiles.append((np.ceil(down) * np.ceil(across)).sum())
+        return tiles.apply_in_tiles(left, right, key, *arguments)
+
+    monkeypatch.setattr("reeltone.operators.cluster.diameter.apply_in_tiles", counting)
+    monkeypatch.setattr("reeltone.settings.TILE_ROWS", Setting("spark.reeltone.tileRows", 128))
+    found = rows(farthest_pairs(frame(spark, points, labels)), "cluster_id", "diameter")
+    for cluster, diameter in found:
+        own = points[labels == cluster]
+        least_cosine = min((some @ own.T).min() for some in np.array_split(own, 8))
+        assert diameter == pytest.approx((2 - 2 * least_cosine) ** 0.5, abs=1e-12)
+    # Without balls, the outer half of the sphere would meet all of it.
+    assert 0 < sum(n_tiles) < (4000 // 128) * (8000 // 128) / 2
+
+
 def test_coinciding_members_still_give_two_tracks(spark):
     assert rows(farthest_pairs(frame(spark, [[0.1]] * 3), 0.8)) == [(0, 3, 1, 3, 0.0)]
 
@@ -153,6 +179,25 @@ def test_one_incremental_step(members):
     assert final.summaries.square_sum.tolist() == [[208, 24], [2500, 2500]]
 
 
+def test_the_state_stays_flat_over_200_batches_and_still_resolves_every_member(spark, store):
+    generator, table = np.random.default_rng(0), lineage_table(store)
+    state, holders, sizes = ClusterState(), {}, []
+    for _ in range(200):
+        ids = state.next_id() + np.arange(8)
+        assert not holders.keys() & set(ids), "no id is given twice"
+        state = state.compacted(table).adding(Summaries.of(ids, generator.normal(size=(8, 2))))
+        new_ids = merging.merge_down(state.summaries, 8)
+        becomes = dict(zip(state.summaries.cluster_id, new_ids, strict=True))
+        holders = {given: becomes[now] for given, now in (holders | {i: i for i in ids}).items()}
+        state = state.merged(new_ids)
+        sizes.append(len(state.lineage.recent))
+
+    assert max(sizes) <= RETIRED_IDS.default + 2 * 8 + 1 and len(table.versions()) > 3
+    reloaded = ClusterState.from_frame(state.to_frame(spark))
+    members = frame(spark, np.zeros((len(holders), 1)), list(holders), first_id=0)
+    assert rows(reloaded.resolve(members, table), "track_id", "cluster_id") == list(holders.items())
+
+
 def test_kmeans_with_fewer_distinct_vectors_than_centres(spark):
     found = kmeans(frame(spark, [[1.0], [1.0], [5.0]]), k=16)
     assert sorted(found.summaries.n) == [1, 2] and found.squared_error() == 0
@@ -289,3 +334,17 @@ def test_assignment_does_not_shuffle(spark, sample_dir, capsys):
     assign(vectors.where("batch_no = 2"), rule).explain("formatted")
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and "EqualTo(batch_no,2)" in plan
+
+
+def test_drift_is_exact_where_the_edges_leave_stretches_open(spark, tight_limits):
+    generator = np.random.default_rng(0)
+    stored, new = generator.normal(size=(700, 5)), generator.normal(size=(300, 5))
+    stored[:, 1], new[:, 1] = stored[:, 1].round(1), new[:, 1].round(1)
+    stored[:, 2], new[:, 2] = 0.0, -0.0
+    new[:, 3:] += [0.4, 50]
+    result = by_id(feature_drift(frame(spark, stored), frame(spark, new)), "dim")
+
+    values = np.concatenate([stored, new])[:, None]
+    gaps = np.abs((stored <= values).mean(axis=1) - (new <= values).mean(axis=1))
+    np.testing.assert_allclose(result.ks, gaps.max(axis=0), atol=1e-12)
+    assert result["shift"].isna().tolist() == [False, False, True, False, False]
