@@ -10,7 +10,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltone.jobs import exemplars, genre_profile, recommender, select_k
+from reeltone.jobs import (
+    exemplars,
+    genre_profile,
+    hierarchy,
+    load_csv,
+    recommender,
+    select_k,
+    supplied_holdout,
+)
 from reeltone.operators.cluster.choose_k import CRITERIA
 from reeltone.operators.cluster.seeding import TooFewVectors
 from reeltone.plans import (
@@ -94,6 +102,18 @@ def _parser() -> argparse.ArgumentParser:
     option = command("evaluate", recommender.run_on_files, recommender.__doc__, *rating_paths)
     option("--fit-on-all", action="store_true", help="let the model see the hidden ratings too")
     option("--lower-ids-only", action="store_true", help="use only lower-numbered neighbours")
+    option("--by-header", action="store_true", help="find the columns by their headings")
+
+    holdout_paths = ("catalog_file", "ratings_file", "holdout_file", "out_dir")
+    option = command(
+        "evaluate-holdout", supplied_holdout.run_on_files, supplied_holdout.__doc__, *holdout_paths
+    )
+    option("--holdout-format", help="csv (the default), or a format of Spark's such as parquet")
+    option("--seal-leaks", action="store_true", help="hide all ratings of a held-out pair")
+
+    option = command("load-csv", load_csv.run_on_files, load_csv.__doc__, "csv_files", "out_dir")
+    option("--name", help="name of the typed table (records)")
+    option("--types", type=_keyword, nargs="+", metavar="heading=type", help="such as zip=string")
 
     option = command(
         "genre-profile", genre_profile.run_on_files, genre_profile.__doc__, *music_paths
@@ -110,6 +130,13 @@ def _parser() -> argparse.ArgumentParser:
     option("--criterion", choices=CRITERIA, help="what decides the best k (mean_density)")
     option("--leaves", type=_positive, help="leaves of the hierarchy (384, or twice the largest k)")
     option("--landmarks", type=_positive, help="tracks per cluster behind a silhouette (400)")
+    option("--exact", action="store_true", help="cut the exact Ward tree, at quadratic cost")
+
+    option = command("hierarchy", hierarchy.run_on_files, hierarchy.__doc__, *music_paths)
+    option("--subset", help="metadata subset to cluster (small)")
+    option("--all-tracks", dest="subset", action="store_const", const=None, help="use no subset")
+    option("--ks", type=_positive, nargs="+", help="numbers of clusters to cut at (8 to 16)")
+    option("--dropped", type=int, nargs="*", help="positions to leave out (96-107, 180-191)")
 
     option = command("exemplars", exemplars.run_on_files, exemplars.__doc__, *music_paths[1:])
     option("--k", type=_positive, help="number of clusters (16)")

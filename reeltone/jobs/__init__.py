@@ -1 +1 @@
-"""The four whole jobs. Each has ``run`` for DataFrames and ``run_on_files`` for CSV files."""
+"""The whole jobs. Each has ``run`` for DataFrames and ``run_on_files`` for CSV files."""

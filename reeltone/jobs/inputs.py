@@ -6,10 +6,12 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltone.operators.ordering import with_position
 from reeltone.sources import catalog_csv, feature_csv, rating_csv, track_csv
 from reeltone.sources.files import Loaded, join_quoted_lines, read_lines, read_text
+from reeltone.sources.inferred_csv import ORIGIN, Delivery
 from reeltone.sources.scratch import materialize
 from reeltone.sources.store import Store
 from reeltone.sources.tables import SCHEMAS
@@ -18,6 +20,8 @@ logger = logging.getLogger(__name__)
 
 # Vectors in a batch: about 400 MB of cache at 208 features, whatever the size of the input.
 BATCH_ROWS = 250_000
+# Headings that delivered files use in place of the tables' own column names.
+HEADINGS = {"userId": "user_id", "movieId": "movie_id", "timestamp": "rated_at"}
 
 
 def read_catalog(store: Store, path: str) -> DataFrame:
@@ -32,6 +36,22 @@ def read_ratings(store: Store, path: str) -> DataFrame:
     return _quarantine(rating_csv.split_by_status(checked), store, "rejected_rating_lines")
 
 
+def read_catalog_by_header(store: Store, path: str) -> DataFrame:
+    """:func:`read_catalog` for files whose columns come in any order, among any others."""
+    movies = _read_by_header(store, path, SCHEMAS["movies"], "rejected_movie_cells")
+    return materialize(catalog_csv.last_per_movie(movies.dropna(subset="movie_id")))
+
+
+def read_ratings_by_header(
+    store: Store, path: str, quarantine: str = "rejected_rating_cells"
+) -> DataFrame:
+    """The rating log in files whose columns come in any order, among any others.
+
+    A cell that is empty or bad, or that its file lacks, is null.
+    """
+    return _read_by_header(store, path, SCHEMAS["ratings"], quarantine).drop(*ORIGIN)
+
+
 def read_tracks(store: Store, path: str) -> DataFrame:
     """The tracks in metadata CSV files; of a repeated id, the last record."""
     loaded = track_csv.load_track_records(join_quoted_lines(read_lines(store.spark, path)))
@@ -54,6 +74,16 @@ def read_vectors(store: Store, path: str, batch_rows: int = BATCH_ROWS) -> DataF
     return store.table("vectors", SCHEMAS["track_features"]).write(batched)
 
 
+def _read_by_header(store: Store, path: str, schema: str, quarantine: str) -> DataFrame:
+    headings, types = {}, {}
+    for field in StructType.fromDDL(schema):
+        others = (heading for heading, name in HEADINGS.items() if name == field.name)
+        headings[field.name] = [*others, field.name]
+        types |= dict.fromkeys(headings[field.name], field.dataType.simpleString())
+    delivery = Delivery.parse(read_lines(store.spark, path), types)
+    return _quarantine(Loaded(delivery.select(**headings), delivery.rejected()), store, quarantine)
+
+
 def _quarantine(loaded: Loaded, store: Store, name: str) -> DataFrame:
     counts = dict(store.save(name, loaded.rejected).groupBy("reason").count().collect())
     logger.info("%s: %d in all, by reason %s", name, sum(counts.values()), counts)

@@ -42,10 +42,22 @@ def run(
 
 
 def run_on_files(
-    spark: SparkSession, catalog_file: str, ratings_file: str, out_dir: str, **options: bool
+    spark: SparkSession,
+    catalog_file: str,
+    ratings_file: str,
+    out_dir: str,
+    by_header: bool = False,
+    **options: bool,
 ) -> DataFrame:
-    """Run on CSV files, and also store the scored ratings as table ``predictions``."""
+    """Run on CSV files, and also store the scored ratings as table ``predictions``.
+
+    With ``by_header`` the files may have their columns in any order, among any others.
+    """
     store = Store(spark, out_dir)
-    movies = inputs.read_catalog(store, catalog_file)
-    log = inputs.read_ratings(store, ratings_file)
+    if by_header:
+        movies = inputs.read_catalog_by_header(store, catalog_file)
+        log = inputs.read_ratings_by_header(store, ratings_file).dropna()
+    else:
+        movies = inputs.read_catalog(store, catalog_file)
+        log = inputs.read_ratings(store, ratings_file)
     return store.save("predictions", run(log, movies, store, **options))

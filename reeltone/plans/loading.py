@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltone.jobs import load_csv
 from reeltone.operators.recommend.ratings import merge_ratings
 from reeltone.operators.upsert import upsert
 from reeltone.plans.inputs import read_movies, read_ratings
 from reeltone.sources import catalog_csv, feature_csv, rating_csv, track_csv
+from reeltone.sources.inferred_csv import Delivery
 from reeltone.sources.scratch import on_every_core
 from reeltone.sources.store import Store, Table
 from reeltone.sources.tables import SCHEMAS, conform, read_table
 
+HEADED_SOURCES = ("rating_lines", "movie_lines")
+
 
 def ratings_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type every delivered rating line, or say why it is rejected.
@@ -41,6 +48,29 @@ def catalog_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _publish(upsert(stored, loaded.rows, ["movie_id"]), catalog, SCHEMAS["movies"])
 
 
+def inferred_csv_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sources: Sequence[str] = HEADED_SOURCES,
+) -> DataFrame:
+    """Load deliveries of undeclared layout by their headings, and give every cell with its type.
+
+    Writes for each source a typed table of its name, ``<source>_schema`` and ``<source>_rejected``.
+    """
+    store = Store(spark, out_dir)
+    loads = {name: load_csv.run(read_table(spark, data_dir, name), store, name) for name in sources}
+    return _by_source({name: delivery.cells().drop("text") for name, delivery in loads.items()})
+
+
+def inferred_csv_schema(
+    spark: SparkSession, data_dir: str, sources: Sequence[str] = HEADED_SOURCES
+) -> DataFrame:
+    """Preview a load: each delivered column's inferred type, its votes and its bad cells."""
+    deliveries = {name: Delivery.parse(read_table(spark, data_dir, name)) for name in sources}
+    return _by_source({name: each.schema().drop("stored_as") for name, each in deliveries.items()})
+
+
 def track_metadata_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -84,6 +114,11 @@ def ratings_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _publish(merge_ratings(stored, delivered), table, SCHEMAS["ratings"])
 
 
+def _by_source(results: dict[str, DataFrame]) -> DataFrame:
+    named = (rows.select(F.lit(name).alias("source"), "*") for name, rows in results.items())
+    return reduce(lambda a, b: a.unionByName(b), named)
+
+
 def _publish(merged: DataFrame, table: Table, schema: str) -> DataFrame:
     """Make the result of an upsert the table's latest version, unless it is that already."""
     if not table.exists() or not merged.where(F.col("change") != "unchanged").isEmpty():

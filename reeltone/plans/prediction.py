@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltone.jobs import recommender
+from reeltone.jobs import recommender, supplied_holdout
 from reeltone.operators.recommend import evaluation, top_lists
 from reeltone.operators.recommend.biases import BiasModel
 from reeltone.operators.recommend.catalog import modelled_movies, of_modelled_movies
 from reeltone.operators.recommend.cross_validation import cross_validate
 from reeltone.operators.recommend.factors import FactorModel
+from reeltone.operators.recommend.holdout import SuppliedSplit, accuracy_by_leakage
 from reeltone.operators.recommend.neighbors import NeighborModel
 from reeltone.operators.recommend.ratings import Split, random_split, temporal_split
 from reeltone.operators.skew import Lookup
 from reeltone.plans.inputs import fit_full_model, read_modelled_ratings, read_movies, read_ratings
+from reeltone.sources.rating_csv import extract_ratings
 from reeltone.sources.report import append_report
 from reeltone.sources.store import Store
 from reeltone.sources.tables import read_table
@@ -41,6 +43,27 @@ def evaluate_recommender_in_sample(
     return recommender.run(log, movies, Store(spark, out_dir), fit_on_all=True, lower_ids_only=True)
 
 
+def evaluate_supplied_holdout(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seal_leaks: bool = False
+) -> DataFrame:
+    """Test on the delivered ratings, training on all stored rows that equal none of them.
+
+    A row ``leaks`` if another rating of its pair trains, which ``seal_leaks`` prevents. Writes
+    ``visible_ratings``, and appends a line per prediction to ``report``.
+    """
+    log, movies = read_table(spark, data_dir, "ratings"), read_movies(spark, data_dir)
+    holdout = extract_ratings(read_table(spark, data_dir, "rating_lines"))
+    return supplied_holdout.run(log, holdout, movies, Store(spark, out_dir), seal_leaks)
+
+
+def supplied_holdout_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far a supplied test set flatters the model: accuracy with and without leaks."""
+    holdout = extract_ratings(read_table(spark, data_dir, "rating_lines"))
+    split = SuppliedSplit.of(read_table(spark, data_dir, "ratings"), holdout)
+    model = NeighborModel.fit(split.train(), read_movies(spark, data_dir))
+    return accuracy_by_leakage(split.score(model))
+
+
 def prediction_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append a line of text per hidden rating to ``report``, and return the lines written."""
     split, model = _fit_on_training_side(spark, data_dir)

@@ -1,6 +1,14 @@
 """SQL statements of the results of :mod:`reeltone.plans.prediction`."""
 
-from reeltone.plans.inputs_sql import RATINGS, SPLIT, correlations, predictions
+from reeltone.plans.inputs_sql import (
+    CATALOG,
+    DELIVERED_RATINGS,
+    RATINGS,
+    SPLIT,
+    correlations,
+    latest,
+    predictions,
+)
 
 _PREDICTED = f"{SPLIT}, {predictions('train', 'held_out')}"
 _PCT_ERROR = "100 * abs(rating - prediction) / rating"
@@ -214,3 +222,19 @@ SELECT *, CASE WHEN {_OVERALL_MEAN} IS NOT NULL
                THEN greatest(0.5, least(5, {_OVERALL_MEAN} + user_bias + movie_bias))
           END AS prediction
 FROM biased"""
+
+_SUPPLIED = f"""{CATALOG}, {DELIVERED_RATINGS},
+stored AS (SELECT user_id, movie_id, rating, rated_at FROM ratings),
+train AS MATERIALIZED ({latest("(FROM stored EXCEPT FROM delivered)")}),
+held_out AS (
+    SELECT *, (user_id, movie_id) IN (SELECT (user_id, movie_id) FROM train) AS leaks
+    FROM (SELECT *, true AS was_stored FROM (FROM delivered INTERSECT FROM stored)
+          UNION ALL SELECT *, false FROM (FROM delivered EXCEPT FROM stored))),
+{predictions("train", "held_out")}"""
+
+EVALUATE_SUPPLIED_HOLDOUT = f"WITH {_SUPPLIED} {_WITH_ERROR}"
+
+SUPPLIED_HOLDOUT_LEAKAGE = f"""
+WITH {_SUPPLIED}
+SELECT was_stored, leaks, count(*) AS n, {_N_COVERED}, {_RMSE}, {_RMSE_COVERED}
+FROM predicted GROUP BY ALL"""

@@ -25,13 +25,14 @@ def load_catalog_lines(lines: DataFrame) -> Loaded:
         .withColumn("movie_id", text.to_integer(F.col("movie_id")))
         .withColumn("reason", reason)
     )
-    latest = (
-        checked.where(F.isnull("reason"))
-        .groupBy("movie_id")
-        .agg(F.max(F.struct("file_id", "line_no", "title", "genres")).alias("last"))
-        .select("movie_id", "last.*")
-    )
     return Loaded(
-        rows=conform(latest, SCHEMAS["movies"]),
+        rows=last_per_movie(checked.where(F.isnull("reason"))),
         rejected=checked.where(F.isnotnull("reason")).select(*lines.columns, "reason"),
     )
+
+
+def last_per_movie(movies: DataFrame) -> DataFrame:
+    """The catalog that delivered movies make, each from its last ``file_id`` and ``line_no``."""
+    last = F.max(F.struct("file_id", "line_no", "title", "genres")).alias("last")
+    latest = movies.groupBy("movie_id").agg(last).select("movie_id", "last.*")
+    return conform(latest, SCHEMAS["movies"])

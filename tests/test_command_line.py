@@ -64,6 +64,23 @@ def test_rating_job_under_both_sets_of_rules(spark, files, odd_dir, store, caplo
     assert rows(store.table("rejected_movie_lines").read(), "reason") == [("bad_id",)]
 
 
+def test_rating_job_with_columns_found_by_heading(files, odd_dir, store, tmp_path):
+    with open(files["ratings"], encoding="utf-8-sig") as source:
+        shuffled = [",".join([*reversed(record), "extra"]) for record in csv.reader(source)]
+    (tmp_path / "r.csv").write_text("\n".join(shuffled))
+    cli.main(["evaluate", files["movies"], f"{tmp_path}/r.csv", store.folder.path, "--by-header"])
+    expected = run_sql(prediction_sql.EVALUATE_RECOMMENDER, odd_dir)
+    assert_same_table(store.table("predictions").read().toArrow(), expected)
+
+
+def test_hierarchy_job(files, store):
+    paths = [files["tracks"], files["features"], store.folder.path]
+    cli.main(["hierarchy", *paths, "--all-tracks", "--ks", "2", "5"])
+    assert rows(store.table("ward_merges").read(), "k") == [(k,) for k in range(1, 390)]
+    cuts = store.table("ward_cuts").read().toPandas().groupby("k").cluster_id
+    assert cuts.nunique().tolist() == [2, 5] and cuts.size().tolist() == [390, 390]
+
+
 def test_music_job(files, odd_dir, store, caplog):
     paths = [files["tracks"], files["features"], store.folder.path]
     cli.main(["genre-profile", *paths, "--batch-rows", "200", "--k", "5"])
