@@ -7,37 +7,30 @@ automaton, which then reads each document once, however many patterns there are.
 
 from __future__ import annotations
 
-import math
-import re
-import string
 from collections.abc import Sequence
-from functools import partial, reduce
-from urllib.parse import quote
+from functools import partial
 
-import ahocorasick
 import numpy as np
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltone.functions.geometry import groups
 from reeltone.functions.numeric import total
-from reeltone.llm.batches import per_text
-from reeltone.llm.corpus import DOCUMENT_KEY, Corpus
-from reeltone.llm.phrase_sieve import VERDICT, PhraseSieve
-from reeltone.llm.spans import RANGES, merge_ranges, merged, total_length
-from reeltone.llm.tokens import LETTERS_AND_DIGITS
-from reeltone.operators.skew import Lookup
+from reeltone.llm.automaton import WordAutomaton
+from reeltone.llm.batches import per_text, utf8
+from reeltone.llm.corpus import Corpus
+from reeltone.llm.spans import RANGES, merge_ranges
+from reeltone.llm.tokens import LETTERS_AND_DIGITS, Tokens, places_within
+from reeltone.operators.skew import row_bytes
 from reeltone.sources.scratch import materialize_with
-from reeltone.sources.store import Store
 
 WINDOW_WORDS = 10
-# Most pattern text in one automaton. A byte of it takes about 50 bytes in each Python worker.
-MAX_PATTERN_BYTES = 4 * 2**20
+# Most text of test items. A byte of it takes about 17 bytes in each Python worker.
+MAX_ITEM_BYTES = 64 * 2**20
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_NORMAL_BYTES = bytes(b if LETTERS_AND_DIGITS[b] else ord(" ") for b in range(256)).lower()
-_FINDINGS = f"n_words bigint, items array<string>, words {RANGES}, spans {RANGES}"
+_BETWEEN_WORDS = bytes(b for b in range(256) if not LETTERS_AND_DIGITS[b])
+_FINDINGS = f"n_words bigint, n_hit bigint, items array<string>, spans {RANGES}"
 
 
 def find_contamination(
@@ -47,7 +40,7 @@ def find_contamination(
     item_texts: Sequence[str] = ("text",),
     item_id_column: str = "item_id",
     window_words: int = WINDOW_WORDS,
-    max_pattern_bytes: int = MAX_PATTERN_BYTES,
+    max_item_bytes: int = MAX_ITEM_BYTES,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -61,11 +54,9 @@ def find_contamination(
     * ``spans``: where the occurrences lie in the original text, in code points;
     * ``contaminated``: whether there is any.
 
-    The patterns are measured, and broadcast if they fit ``max_pattern_bytes``; the corpus is
-    then scanned once and not shuffled. Larger test sets are dealt into several automata and give
-    the same result. These read only the texts that a sieve of all patterns cannot clear, so
-    the corpus is read twice, however many automata there are. Their patterns are not collected:
-    each task reads its part from the checkpoint folder, which ``pyarrow.fs`` must then reach.
+    There is one automaton at every size. Each Python worker loads it once, and the corpus is
+    scanned once and not shuffled. The items are measured first, and more than ``max_item_bytes``
+    of them, by default about 250,000 questions, are refused rather than broadcast.
 
     Null and empty texts have no words, on either side, and long texts are read whole. An item
     with a null id causes hits but is not listed. Repeated items count once, and each repeated
@@ -74,18 +65,11 @@ def find_contamination(
     if window_words < 1:
         raise ValueError(f"window_words must be at least 1, not {window_words}")
     corpus = Corpus.of_documents(docs, id_column, text_column)
-    windows, (n_bytes,) = materialize_with(
-        _item_windows(items, item_id_column, item_texts, window_words),
-        total(F.octet_length(F.concat_ws(" ", "window", "item"))),
-    )
-    n_parts = max(1, math.ceil(n_bytes / max_pattern_bytes))
-    if n_parts == 1:
-        found = corpus.rows.withColumn("found", _scan_for(windows)).select("*", "found.*")
-    else:
-        scans = [_scan_for_stored(location) for location in _stored_parts(windows, n_parts)]
-        found = _scanned_in_parts(corpus.rows, PhraseSieve.of(windows, "window"), scans)
-    n_hit = total_length(F.col("words"))
-    found = found.withColumns({"n_hit": n_hit, "contaminated": n_hit > 0})
+    wanted = _measured_items(items, item_id_column, item_texts, max_item_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast(_compiled(wanted, window_words))
+    findings = per_text("text", _FINDINGS, lambda: partial(_scan, *shared.value))
+    found = corpus.rows.withColumn("found", findings).select("*", "found.*")
+    found = found.withColumn("contaminated", F.col("n_hit") > 0)
     return corpus.restore(found, "n_words", "n_hit", "items", "spans", "contaminated")
 
 
@@ -103,120 +87,49 @@ def drop_contaminated(
     return corpus.restore(found.where(~F.col("contaminated")))
 
 
-def _item_windows(items: DataFrame, id_column: str, texts: Sequence[str], size: int) -> DataFrame:
-    """The distinct pairs of an ``item`` and a ``window`` of its words, joined by spaces."""
-    text = F.explode(F.array(*(F.col(name).cast("string") for name in texts)))
-    lowered = F.translate(F.make_valid_utf8("text"), string.ascii_uppercase, string.ascii_lowercase)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, size), " "))
-    return (
-        items.select(F.col(id_column).cast("string").alias("item"), text.alias("text"))
-        .select("item", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
-        .where(F.size("words") > 0)
-        .select("item", F.explode(windows).alias("window"))
-        .distinct()
-    )
-
-
-def _scan_for(windows: DataFrame) -> Column:
-    """The findings in column ``text`` for ``windows``, which are few enough to broadcast."""
-    rows = windows.groupBy("window").agg(F.collect_list("item")).collect()
-    patterns = windows.sparkSession.sparkContext.broadcast(dict(rows))
-    return per_text("text", _FINDINGS, lambda: partial(_scan, _automaton(patterns.value)))
-
-
-def _stored_parts(windows: DataFrame, n_parts: int) -> list[str]:
-    """Deal ``windows`` into folders on shared storage; the locations of those that got any."""
-    folder = Store(windows.sparkSession).folder / "windows"
-    part = F.pmod(F.xxhash64("window", "item"), F.lit(n_parts))
-    dealt = windows.withColumn("part", part).repartition("part")
-    patterns = dealt.groupBy("part", "window").agg(F.collect_list("item").alias("items"))
-    patterns.write.partitionBy("part").parquet(folder.path)
-    return [(folder / f"part={number}").qualified() for number in folder.numbers("part=")]
-
-
-def _scan_for_stored(location: str) -> Column:
-    """The findings in column ``text`` for one stored part, which each task reads for itself."""
-    return per_text("text", _FINDINGS, lambda: partial(_scan, _automaton(_read_part(location))))
-
-
-def _read_part(location: str) -> dict[str, list[str]]:
-    system, path = FileSystem.from_uri(quote(location, safe=":/@").replace("s3a://", "s3://", 1))
-    stored = pq.read_table(path, filesystem=system, partitioning=None).to_pydict()
-    return dict(zip(stored["window"], stored["items"], strict=True))
-
-
-def _scanned_in_parts(rows: DataFrame, sieve: PhraseSieve, scans: list[Column]) -> DataFrame:
-    """The rows with their findings. Only suspects are stored, scanned and joined to theirs."""
-    shared = rows.sparkSession.sparkContext.broadcast(sieve)
-    judged = rows.withColumn("verdict", per_text("text", VERDICT, lambda: shared.value.judge))
-    is_suspect = F.col("verdict.is_suspect")
-    # Rebalancing packs the suspects into few files, since each task has to build its automaton.
-    suspects = judged.where(is_suspect).drop("verdict").hint("rebalance")
-    suspects = Store(rows.sparkSession).save("suspects", suspects)
-    findings = Lookup.counted(_combined(suspects, scans), *DOCUMENT_KEY)
-    cleared = judged.where(~is_suspect).select(
-        *rows.columns,
-        "verdict.n_words",
-        F.array().cast("array<string>").alias("items"),
-        *(F.array().cast(RANGES).alias(name) for name in ("words", "spans")),
-    )
-    return findings.attach(suspects, spread_by=DOCUMENT_KEY).drop("n_rows").unionByName(cleared)
-
-
-def _combined(rows: DataFrame, scans: list[Column]) -> DataFrame:
-    """The findings of several automata, united for each document."""
-    first, *others = (
-        rows.select(*DOCUMENT_KEY, scan.alias("found"), F.lit(int(not place)).alias("n_rows"))
-        for place, scan in enumerate(scans)
-    )
-    hits = (found.where(F.size("found.words") > 0) for found in others)
-    items, words, spans = (
-        F.flatten(F.collect_set(f"found.{name}")) for name in ("items", "words", "spans")
-    )
-    return (
-        reduce(lambda a, b: a.union(b), hits, first)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.max("found.n_words").alias("n_words"),
-            F.sort_array(F.array_distinct(items)).alias("items"),
-            merged(words).alias("words"),
-            merged(spans).alias("spans"),
+def _measured_items(items: DataFrame, id_column: str, texts: Sequence[str], limit: int) -> pa.Table:
+    """The distinct pairs of an ``item`` and a ``text`` of it."""
+    text = F.explode(F.array(*(utf8(F.col(name).cast("string")) for name in texts)))
+    pairs = items.select(F.col(id_column).cast("string").alias("item"), text.alias("text"))
+    pairs, (n_bytes,) = materialize_with(pairs.distinct(), total(row_bytes(pairs)))
+    if n_bytes > limit:
+        raise ValueError(f"the items take {n_bytes} bytes; split them or raise max_item_bytes")
+    return pairs.toArrow()
+
+
+def _compiled(items: pa.Table, size: int) -> tuple[dict, pa.Array, np.ndarray]:
+    """The arrays of the automaton of all windows, the items' ids, and the item of each window."""
+    tokens, words = _normalized(items["text"].to_pylist())
+    n_words = np.diff(tokens.bounds)
+    n_windows = np.maximum(n_words - size + 1, n_words > 0)
+    owners = np.repeat(np.arange(len(items), dtype=np.int32), n_windows)
+    starts = tokens.bounds[owners] + places_within(n_windows)
+    automaton = WordAutomaton.build(words, starts, np.minimum(n_words, size)[owners])
+    return vars(automaton), items["item"].combine_chunks(), owners
+
+
+def _normalized(texts: list[bytes]) -> tuple[Tokens, pa.Array]:
+    """Where the words of ``texts`` lie, and those words in lower case."""
+    tokens = Tokens.split(texts, LETTERS_AND_DIGITS)
+    offsets = np.cumsum(np.append(0, tokens.ends - tokens.starts))
+    buffers = map(pa.py_buffer, (offsets, tokens.data.lower().translate(None, _BETWEEN_WORDS)))
+    return tokens, pa.Array.from_buffers(pa.large_binary(), len(tokens), [None, *buffers])
+
+
+def _scan(arrays: dict, item_ids: pa.Array, owners: np.ndarray, texts: list[bytes]) -> list[tuple]:
+    automaton, (tokens, words) = WordAutomaton(**arrays), _normalized(texts)
+    firsts, lasts, states = automaton.matches(words, tokens.bounds)
+    hit_texts = np.searchsorted(tokens.bounds, lasts, side="right") - 1
+    spans = tokens.code_points(np.array([tokens.starts[firsts], tokens.ends[lasts]]), hit_texts)
+    findings = [(n_words, 0, [], []) for n_words in np.diff(tokens.bounds).tolist()]
+    for hits in groups(hit_texts):
+        number = hit_texts[hits[0]]
+        run_firsts, run_lasts = merge_ranges(firsts[hits], lasts[hits])
+        items = item_ids.take(np.unique(owners[automaton.patterns_of(states[hits])]))
+        findings[number] = (
+            findings[number][0],
+            int((run_lasts - run_firsts + 1).sum()),
+            sorted(set(items.drop_null().to_pylist())),
+            list(zip(*merge_ranges(*spans[:, hits]), strict=True)),
         )
-    )
-
-
-def _automaton(patterns: dict[str, list[str]]) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton()
-    for window, items in patterns.items():
-        automaton.add_word(_spaced([window.encode()]), (window.count(" ") + 1, frozenset(items)))
-    automaton.make_automaton()
-    return automaton
-
-
-def _spaced(words: list[bytes]) -> str:
-    """One character per byte, with a space around each word so that only whole words match."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
-
-
-def _scan(automaton: ahocorasick.Automaton, texts: list[bytes]) -> list[tuple]:
-    return [_findings(automaton, text) for text in texts]
-
-
-def _findings(automaton: ahocorasick.Automaton, text: bytes) -> tuple:
-    words = text.translate(_NORMAL_BYTES).split()
-    matches = list(automaton.iter(_spaced(words))) if len(automaton) else []
-    if not matches:
-        return len(words), [], [], []
-    closing_spaces, values = zip(*matches, strict=True)
-    sizes, items = zip(*values, strict=True)
-    lasts = np.searchsorted(np.cumsum([len(word) + 1 for word in words]), closing_spaces)
-    runs = np.column_stack(merge_ranges(lasts - sizes + 1, lasts)).tolist()
-    original = [word.span() for word in re.finditer(WORD, text.decode())]
-    return (
-        len(words),
-        sorted(frozenset().union(*set(items))),
-        [(first, last + 1) for first, last in runs],
-        [(original[first][0], original[last][1]) for first, last in runs],
-    )
+    return findings

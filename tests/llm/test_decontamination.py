@@ -1,10 +1,13 @@
 """Benchmark passages are found wherever they stand, and nothing else is."""
 
+import random
+import re
+from collections import defaultdict
+
 import pytest
 
 from reeltone.llm import queries, queries_sql
 from reeltone.llm.decontamination import drop_contaminated, find_contamination
-from reeltone.llm.phrase_sieve import PhraseSieve
 from reeltone.llm.tables import read_table
 from tests.llm.support import (
     assert_columns_survive,
@@ -46,8 +49,7 @@ def test_the_query_agrees_with_sql_and_shuffles_no_document(spark, sample_dir):
     assert_same_table(found.toArrow(), expected)
 
 
-@pytest.mark.parametrize("max_pattern_bytes", [10**6, 120])
-def test_hits_map_to_the_original_text_with_one_automaton_or_many(spark, items, max_pattern_bytes):
+def test_hits_map_to_the_original_text(spark, items):
     filler = prose(1, 200_000)
     texts = [
         (1, f"😀 « {SHOUTED}!"),
@@ -60,7 +62,7 @@ def test_hits_map_to_the_original_text_with_one_automaton_or_many(spark, items,
         (7, ""),
         (None, "A nameless item."),
     ]
-    found = find(documents(spark, texts), items, max_pattern_bytes=max_pattern_bytes)
+    found = find(documents(spark, texts), items)
     twice = (4, 5, 4, ["10", "9"], [(0, 10), (21, 31)], True)
     assert rows(found, "doc_id", *RESULTS) == [
         (None, 3, 2, [], [(2, 15)], True),
@@ -75,35 +77,48 @@ def test_hits_map_to_the_original_text_with_one_automaton_or_many(spark, items,
     ]
 
 
-def test_several_automata_find_what_one_does_in_the_sample_tables(spark, sample_dir):
+def brute_force(docs, items):
+    def words_of(text):
+        return tuple(re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower()))
+
+    windows = defaultdict(set)
+    for item_id, words in ((item_id, words_of(text)) for item_id, text in items):
+        for start in range(max(len(words) - 9, bool(words))):
+            windows[words[start : start + 10]].add(str(item_id))
+    for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in docs):
+        runs = (range(end - n, end) for end in range(len(words) + 1) for n in range(1, 11)[:end])
+        hits = [run for run in runs if words[run.start : run.stop] in windows]
+        found = set().union(*(windows[words[run.start : run.stop]] for run in hits))
+        yield doc_id, len(words), len(set().union(*hits)), sorted(found)
+
+
+def test_the_sample_tables_equal_brute_force(spark, sample_dir):
     docs, items = (read_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
-    in_parts = find_contamination(docs, items, max_pattern_bytes=20_000)
-    assert "suspects" in "".join(in_parts.inputFiles())
-    assert rows(in_parts) == rows(find_contamination(docs, items))
-
-
-def test_the_windows_of_several_automata_are_not_broadcast(spark, items, monkeypatch):
-    context, shared = spark.sparkContext, []
-    broadcast = context.broadcast
-    monkeypatch.setattr(context, "broadcast", lambda sent: shared.append(sent) or broadcast(sent))
-    found = find(documents(spark, [(1, QUESTION), (2, "clean")]), items, max_pattern_bytes=120)
-    assert rows(found, "doc_id", "n_hit", "items") == [(1, 14, ["10"]), (2, 0, [])]
-    assert [type(value) for value in shared] == [PhraseSieve]
-
-
-@pytest.mark.parametrize("max_cell_bits", [1, 23])
-def test_the_sieve_never_clears_a_text_with_a_phrase_even_when_full(spark, max_cell_bits):
-    phrases = [" ".join(f"p{n}é{place}" for place in range(1 + n % 10)) for n in range(300)]
-    listed = table(spark, "phrase string", [(phrase,) for phrase in phrases])
-    sieve = PhraseSieve.of(listed, "phrase", max_cell_bits)
-    assert len(sieve.cells) <= 2**max_cell_bits
-    spelled = (phrase.replace("p", "P").replace(" ", ",\n") for phrase in phrases)
-    texts = [f"{prose(n, n % 3)} {text} {prose(n, n % 2)}" for n, text in enumerate(spelled)]
-    assert sieve.judge([text.encode() for text in texts]) == [(len(t.split()), True) for t in texts]
-    assert sieve.judge([b"", b"?"]) == [(0, False), (0, False)]
-    if max_cell_bits > 1:
-        clean = sieve.judge([prose(n, 100).encode() for n in range(200)])
-        assert sum(is_suspect for _, is_suspect in clean) <= 4
+    expected = brute_force(rows(docs, "doc_id", "text"), rows(items))
+    assert rows(find_contamination(docs, items), "doc_id", *RESULTS[:3]) == list(expected)
+
+
+def test_windows_that_overlap_and_hold_each_other_equal_brute_force(spark):
+    draw = random.Random(0)
+    docs, items = (
+        [(n, " ".join(draw.choices("ab", k=draw.randint(*sizes)))) for n in range(count)]
+        for count, sizes in ((300, (0, 150)), (25, (5, 13)))
+    )
+    listed = table(spark, "item_id bigint, text string", items)
+    found = find_contamination(documents(spark, docs), listed)
+    assert rows(found, "doc_id", *RESULTS[:3]) == list(brute_force(docs, items))
+
+
+def test_fifty_thousand_items_are_one_automaton_and_one_scan(spark):
+    words = "transform(sequence(1, 36), n -> hex(pmod(hash(id, n), 100000)))"
+    items = spark.range(50_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    leaked = items.where("item_id = 31415").first().text
+    docs = documents(spark, [(1, f"{prose(1, 20)} {leaked}"), (2, prose(2, 50))]).checkpoint()
+    found = find_contamination(docs, items)
+    assert plan_of(found).count("Scan") == plan_of(found).count("ArrowEvalPython") == 1
+    assert rows(found, "doc_id", "n_hit", "items") == [(1, 36, ["31415"]), (2, 0, [])]
+    with pytest.raises(ValueError, match="max_item_bytes"):
+        find_contamination(docs, items.limit(100), max_item_bytes=10_000)
 
 
 def test_nine_words_are_not_enough(spark, items):
@@ -114,15 +129,13 @@ def test_nine_words_are_not_enough(spark, items):
 
 def test_empty_tables(spark, items):
     assert find(documents(spark, []), items).count() == 0
-    assert find(documents(spark, []), items, max_pattern_bytes=200).count() == 0
     docs = documents(spark, [(1, QUESTION)])
     assert rows(find(docs, items.limit(0)), "n_words", "contaminated") == [(14, False)]
 
 
 def test_other_columns_pass_through(spark, items):
     docs = with_clashing_columns(documents(spark, [(1, QUESTION), (2, "clean")]), *RESULTS)
-    assert_columns_survive(find(docs, items), *RESULTS)
-    assert len(assert_columns_survive(find(docs, items, max_pattern_bytes=200), *RESULTS)) == 2
+    assert len(assert_columns_survive(find(docs, items), *RESULTS)) == 2
     kept = drop_contaminated(docs, items, item_texts=["question"])
     assert kept.columns == docs.columns
     assert [row.doc_id for row in assert_columns_survive(kept)] == [2]
