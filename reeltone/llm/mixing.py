@@ -3,7 +3,9 @@
 Each source is a queue of its documents in a shuffled order, once for every epoch it may be
 repeated. A document's virtual finish time is the number of words up to its end in that queue,
 divided by the source's target. Sorting all queues by finish time interleaves them so that every
-stretch of the mix has the target proportions, and the mix ends where the budget is spent.
+stretch of the mix has the target proportions, and the mix ends where the budget is spent. The
+document in which a source reaches its target is queued in two parts, so that however long it is,
+it cannot keep the source from that target.
 
 Everything here is built from DataFrame operations. Running sums are taken over ranges of rows,
 so a dominant source is spread over many tasks, and sources stay a table of any length.
@@ -25,6 +27,8 @@ from reeltone.operators.skew import Lookup
 from reeltone.sources.scratch import materialize, materialize_with
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Relative error of the targets, which must not push their last words over the budget.
+ROUNDING = 1e-13
 
 
 @dataclass(frozen=True)
@@ -32,7 +36,7 @@ class Mix:
     """The result of :func:`mix_sources`.
 
     ``schedule`` is the order of training: ``position`` from 0, ``doc_id``, ``epoch`` from 0,
-    ``size`` and the virtual ``finish`` time.
+    the words served as ``size``, and the virtual ``finish`` time.
     """
 
     schedule: DataFrame
@@ -41,12 +45,12 @@ class Mix:
 
     def counts(self) -> DataFrame:
         """Every input row with its ``size`` in words, its source's ``source_size`` and
-        ``target``, the ``copies`` of it in the mix and the words they make, ``taken``."""
+        ``target``, the words ``taken`` of it, and the nearest whole number of ``copies``."""
         results = ("size", "source_size", "target", "copies", "taken")
         return self._corpus.restore(self._counted, *results)
 
     def documents(self) -> DataFrame:
-        """The mixed corpus: each input row, unchanged, as often as the mix takes it."""
+        """The mixed corpus: each input row, unchanged and whole, once for each of its copies."""
         copy = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
         return self._corpus.restore(self._counted.withColumn("copy", copy))
 
@@ -66,13 +70,13 @@ def mix_sources(
 
     The budget is ``budget_share`` times all words, and the sources share it by weight. No target
     exceeds ``max_epochs`` times its source; the excess goes to the others, by weight again. The
-    mix takes whole documents and never exceeds the budget. No source falls short of its target
-    by as much as its next document. The result depends only on the rows and ``seed``.
+    mix never exceeds the budget, and no source falls short of its target by a whole word: its
+    last document may be taken in part. The result depends only on the rows and ``seed``.
 
     Null is a source like any other. A source without a positive, finite weight has target 0,
     and one that is listed twice gets the larger weight. Null and empty texts have no words and
-    are never taken; a text longer than what is left of the budget ends the mix. Rows equal in
-    source, id and text are one entry of the queue and are taken together. Null ids are allowed,
+    are never taken, and a very long one gives what its source still lacks. Rows equal in source,
+    id and text are one entry of the queue and share it evenly, rounded down. Null ids are allowed,
     ties in finish time go by source, and an empty table gives an empty mix.
     """
     if budget_share < 0 or max_epochs < 1:
@@ -84,7 +88,7 @@ def mix_sources(
         rows.groupBy("queue", "draw").agg(
             F.min("doc_id").alias("doc_id"),
             F.sum("size").alias("size"),
-            F.count("*").alias("n_rows"),
+            F.count("*").alias("n_repeats"),
         ),
         total(F.col("size")),
     )
@@ -94,14 +98,19 @@ def mix_sources(
     served = _serve(queued, budget, max_epochs)
 
     # What a source has given is a stretch from the head of its queue, so the last entry served
-    # tells every document its copies, and the texts need no join by document.
-    lasts = served.groupBy("queue").agg(F.max(F.struct("epoch", "draw")).alias("last"))
+    # tells every document its words, and the texts need no join by document.
+    lasts = served.groupBy("queue").agg(F.max(F.struct("epoch", "draw", "upto")).alias("last"))
     reach = Lookup.counted(sources.table.join(lasts, "queue", "left"), "queue")
-    copies = F.col("last.epoch") + (F.col("draw") <= F.col("last.draw")).cast("int")
+    draw, size = F.col("draw"), F.col("size")
+    in_last_epoch = (
+        F.when(draw < F.col("last.draw"), size)
+        .when(draw == F.col("last.draw"), F.col("last.upto"))
+        .otherwise(0)
+    )
     counted = (
         reach.attach(rows, spread_by=["draw"])
-        .withColumn("copies", F.coalesce(F.when(F.col("size") > 0, copies), F.lit(0)))
-        .withColumn("taken", F.col("copies") * F.col("size"))
+        .withColumn("taken", F.coalesce(F.col("last.epoch") * size + in_last_epoch, F.lit(0)))
+        .withColumn("copies", F.expr("int((2 * taken + size) div greatest(2 * size, 1))"))
     )
     return Mix(served.select("position", "doc_id", "epoch", "size", "finish"), corpus, counted)
 
@@ -137,7 +146,7 @@ def _targets(entries: DataFrame, weights: DataFrame, budget: float, max_epochs:
     offered = F.when(F.col("weight").isNotNull(), F.col("source_size")).otherwise(0)
     sources, (n_offered,) = materialize_with(
         entries.groupBy("queue")
-        .agg(F.sum("size").alias("source_size"), F.sum("n_rows").alias("n_rows"))
+        .agg(F.sum("size").alias("source_size"), F.sum("n_repeats").alias("n_rows"))
         .join(usable, "queue", "left"),
         total(offered),
     )
@@ -159,12 +168,21 @@ def _serve(queued: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """The entries of all epochs that fit the budget in order of finish time, with positions."""
     waiting = queued.where("size > 0 AND target > 0").drop("n_rows")
     lined_up = with_running_totals(waiting, ["ahead", "draw"], words=F.col("size"))
-    words_in_queue = F.col("epoch") * F.col("source_size") + F.col("words") - F.col("ahead")
+    end = F.col("epoch") * F.col("source_size") + F.col("words") - F.col("ahead")
+    start, quota = end - F.col("size"), F.floor("target")
+    cut = F.when((start < quota) & (quota < end), quota).otherwise(end)
     timed = (
         lined_up.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumn("finish", words_in_queue / F.col("target"))
-        .select("queue", "draw", "doc_id", "size", "epoch", "finish")
+        .select("*", F.stack(F.lit(2), start, cut, cut, end).alias("first", "stop"))
+        .where("first < stop")
+        .select(
+            *("queue", "draw", "doc_id", "epoch"),
+            (F.col("stop") - F.col("first")).alias("size"),
+            F.call_function("div", F.col("stop") - start, F.col("n_repeats")).alias("upto"),
+            (F.col("stop") / F.col("target")).alias("finish"),
+        )
     )
     order = ["finish", "queue", "epoch", "draw"]
     merged = with_running_totals(timed, order, spent=F.col("size"), number=F.lit(1))
-    return merged.where(F.col("spent") <= budget).withColumn("position", F.col("number") - 1)
+    fits = F.col("spent") <= budget * (1 + ROUNDING)
+    return merged.where(fits).withColumn("position", F.col("number") - 1)

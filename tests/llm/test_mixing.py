@@ -5,8 +5,11 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from reeltone.functions.draws import SEED
 from reeltone.llm import queries
+from reeltone.llm.corpus import DOCUMENT_KEY, Corpus
 from reeltone.llm.mixing import cyclic_weights, mix_sources
 from reeltone.llm.tables import read_table
 from tests.llm.support import assert_columns_survive, prose, table, with_clashing_columns
@@ -30,7 +33,9 @@ def reshared(sizes, weights, budget, epochs):
         capped |= over
 
 
-def test_the_query_meets_the_reshared_targets_without_python(spark, sample_dir):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_the_query_meets_the_reshared_targets_without_python(spark, data_root, scale):
+    sample_dir = str(data_root / scale)
     docs = rows(read_table(spark, sample_dir, "documents"), "doc_id", "source", "text")
     doc_sizes = {doc_id: len(text.encode().split()) for doc_id, _, text in docs}
     sizes = Counter()
@@ -46,11 +51,28 @@ def test_the_query_meets_the_reshared_targets_without_python(spark, sample_dir):
     for row in mix.collect():
         assert (row.size, row.source_size) == (doc_sizes.pop(row.doc_id), sizes[row.source])
         assert row.target == pytest.approx(targets[row.source], rel=1e-12)
-        assert row.taken == row.copies * row.size and 0 <= row.copies <= 2
+        assert 2 * abs(row.taken - row.copies * row.size) <= row.size and 0 <= row.copies <= 2
         by_source[row.source].append(row)
     assert not doc_sizes
+    # Serving each shuffled queue word by word, twice over, up to its target.
+    keyed = Corpus.of_documents(read_table(spark, sample_dir, "documents"), "doc_id", "text").rows
+    draws = dict(rows(keyed, "doc_id", F.xxhash64(F.lit(SEED), *DOCUMENT_KEY)))
     for source, found in by_source.items():
-        assert abs(sum(row.taken for row in found) - targets[source]) < max(r.size for r in found)
+        left, taken = sum(row.taken for row in found), Counter()
+        assert -1 <= left - targets[source] < len(sizes)
+        for row in 2 * sorted(found, key=lambda row: draws[row.doc_id]):
+            taken[row.doc_id] += min(row.size, left)
+            left -= min(row.size, left)
+        assert {row.doc_id: row.taken for row in found} == taken
+
+
+def test_one_huge_text_does_not_starve_its_source(spark):
+    records = [(n, "lumpy", "a few words") for n in range(200)] + [(200, "lumpy", "w " * 60_000)]
+    records += [(300 + n, "even", "w " * 300) for n in range(200)]
+    weights = table(spark, WEIGHTS, [("lumpy", 1.0), ("even", 1.0)])
+    mix = mix_sources(table(spark, DOCS, records), weights, budget_share=0.75)
+    assert rows(mix.counts().groupBy("source").sum("taken")) == [("even", 45225), ("lumpy", 45225)]
+    assert mix.documents().where("doc_id = 200").count() == 1
 
 
 def test_the_schedule_is_the_fair_queue_whatever_the_partitioning(spark, request):
@@ -61,16 +83,19 @@ def test_the_schedule_is_the_fair_queue_whatever_the_partitioning(spark, request
     counts = {row.doc_id: row for row in mix.counts().collect()}
     schedule = rows(mix.schedule)
 
-    served = Counter()
+    served, taken = Counter(), Counter()
     for place, (position, doc_id, epoch, size, finish) in enumerate(schedule):
         doc = counts[doc_id]
-        assert (position, epoch, size) == (place, served[doc.source] // doc.source_size, doc.size)
+        assert (position, epoch) == (place, served[doc.source] // doc.source_size)
+        assert size == doc.size or int(doc.target) - served[doc.source] in (0, size)
         served[doc.source] += size
+        taken[doc_id] += size
         assert finish == pytest.approx(served[doc.source] / doc.target)
     assert [entry[4] for entry in schedule] == sorted(entry[4] for entry in schedule)
-    assert 0 <= 0.9 * sum(doc.size for doc in counts.values()) - served.total() < 15
-    assert all(abs(served[doc.source] - doc.target) < 30 for doc in counts.values())
-    assert rows(mix.documents(), "doc_id") == sorted(entry[1:2] for entry in schedule)
+    assert 0 <= 0.9 * sum(doc.size for doc in counts.values()) - served.total() < 4
+    assert all(abs(served[doc.source] - doc.target) < 4 for doc in counts.values())
+    copies = Counter({n: int(words / counts[n].size + 0.5) for n, words in taken.items()})
+    assert Counter(doc_id for (doc_id,) in rows(mix.documents(), "doc_id")) == copies
     hot_ids = [entry[1] for entry in schedule if entry[1] % 2]
     assert hot_ids != sorted(hot_ids)
 
