@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltone.functions.draws import SEED
 from reeltone.llm.corpus import Corpus, text_or_empty
 from reeltone.operators.ordering import with_position, with_running_totals
 from reeltone.sources.scratch import materialize_with, small_frame
@@ -36,8 +37,22 @@ def same_text(text_column: str = "text") -> Column:
     return F.unhex(F.md5(text_or_empty(text_column)))
 
 
+def shuffled_copies(max_copies: int, id_column: str = "doc_id", seed: int = SEED) -> Column:
+    """A slot order that also parts the copies of a document, which must lie in a row in a file.
+
+    Identical rows differ only in where they lie, so this order depends on the stored files.
+    """
+    return F.xxhash64(F.lit(seed), id_column, F.monotonically_increasing_id() % max_copies)
+
+
 def assign_shards(
-    rows: DataFrame, n_shards: int, *, size: Column, group: Column, id_column: str = "doc_id"
+    rows: DataFrame,
+    n_shards: int,
+    *,
+    size: Column,
+    group: Column,
+    slot_order: Column | None = None,
+    id_column: str = "doc_id",
 ) -> DataFrame:
     """Every row with its ``shard``, from 0, and its ``slot`` in that shard, gapless from 0.
 
@@ -45,7 +60,8 @@ def assign_shards(
     other such cutting has a smaller largest sum of ``size``. Within that capacity each cut is
     as near as it can be to an even share of what is left, so one huge group does not leave the
     last shards empty. A large group is one row while the cuts are chosen, and is spread over
-    many tasks while its rows are numbered.
+    many tasks while its rows are numbered. With ``slot_order`` the shards hold the same rows,
+    but their slots follow that value instead of the groups.
 
     A null or negative size counts as 0. Null is a group like any other, and nulls sort first.
     Repeated rows get a slot each. With fewer groups than shards some shards are empty, and an
@@ -54,11 +70,16 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError(f"n_shards must be at least 1, not {n_shards}")
     size = F.greatest(size.cast("bigint"), F.lit(0))
-    corpus = Corpus.of(rows, size=size, group=group, id=F.col(id_column))
+    corpus = Corpus.of(rows, size=size, group=group, id=F.col(id_column), turn=F.lit(slot_order))
     ends = GroupEnds.of(corpus.rows, n_shards)
     capacity = smallest_capacity(ends, n_shards)
     stops = ends.exactly(lambda: [ends.rows_to(cut) for cut in _cuts(ends, n_shards, capacity)])
-    numbered = with_position(corpus.rows.drop("size"), ["group", "id"])
+    if slot_order is None:
+        numbered = with_position(corpus.rows.drop("size", "turn"), ["group", "id"])
+    else:
+        stretch = _stretch_of_group(ends.groups_ending_at(stops)[:-1])
+        stretches = corpus.rows.drop("size").withColumn("stretch", stretch)
+        numbered = with_position(stretches, ["stretch", "turn", "group", "id"])
     return corpus.restore(_with_slots(numbered, stops), "shard", "slot")
 
 
@@ -74,11 +95,12 @@ class GroupEnds:
     ``missing``. A whole walk can thus ask for all its pages in one job, and then be repeated.
     """
 
-    def __init__(self, pages: DataFrame, largest: int):
+    def __init__(self, totals: DataFrame, pages: DataFrame, largest: int):
         bounds = sorted(pages.select("page", "first", "last").collect())
         self.largest = largest
         self.total = bounds[-1].last if bounds else 0
         self.missing: set[int] = set()
+        self._totals = totals
         self._pages = pages
         self._firsts = [page.first for page in bounds]
         self._lasts = [page.last for page in bounds]
@@ -104,7 +126,12 @@ class GroupEnds:
             F.sort_array(F.collect_list("rows")).alias("rows"),
         )
         stored = Store(rows.sparkSession).save("group_ends", pages.sortWithinPartitions("page"))
-        return cls(stored, largest)
+        return cls(totals, stored, largest)
+
+    def groups_ending_at(self, n_rows: list[int]) -> list:
+        """The keys of the groups that end after so many rows, in order."""
+        found = self._totals.where(F.col("rows").isin(n_rows)).select("rows", "group").collect()
+        return [group for _, group in sorted(found)]
 
     def below(self, offset: int, hopeful: bool = True) -> int:
         """The last end at or before ``offset``; a guess is too high if ``hopeful``, else low."""
@@ -196,6 +223,16 @@ def _cuts(ends: GroupEnds, n_shards: int, capacity: int) -> list[int]:
     return cuts[1:]
 
 
+def _stretch_of_group(lasts: list, first: int = 0) -> Column:
+    """How many of the ascending keys ``lasts`` come before a row's group, by binary search."""
+    if not lasts:
+        return F.lit(first)
+    middle, group = len(lasts) // 2, F.col("group")
+    is_later = group.isNotNull() if lasts[middle] is None else group > F.lit(lasts[middle])
+    later = _stretch_of_group(lasts[middle + 1 :], first + middle + 1)
+    return F.when(is_later, later).otherwise(_stretch_of_group(lasts[:middle], first))
+
+
 def _with_slots(numbered: DataFrame, stops: list[int]) -> DataFrame:
     """Join each ``position`` to its shard, through cells that few shards overlap."""
     width = stops[-1] // len(stops) + 1

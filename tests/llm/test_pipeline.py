@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,8 @@ def test_the_sample_corpus_ends_in_even_shards(spark, sample_dir, store):
     shards = corpus_pipeline.run(spark, sample_dir, store.folder.path)
     sizes = [size for _, size in rows(shards.groupBy("shard").agg(F.sum(F.octet_length("text"))))]
     assert len(sizes) == 24 and max(sizes) < 1.25 * sum(sizes) / 24
+    twice = shards.toPandas().groupby("doc_id").slot.agg(np.ptp).loc[lambda gap: gap > 0]
+    assert len(twice) > 100 and (twice == 1).mean() < 0.15
     kept = [read_table(spark, sample_dir, "documents")]
     kept += [store.table(name).read() for name, _ in corpus_pipeline.STAGES[:-1]]
     counts = [docs.distinct().count() for docs in kept]

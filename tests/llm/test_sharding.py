@@ -83,6 +83,17 @@ def test_odd_rows_each_get_a_slot_and_shards_can_be_written(spark, tmp_path):
     assert rows(stored, "shard", "slot", "text") == rows(sharded, "shard", "slot", "text")
 
 
+def test_a_slot_order_moves_rows_only_within_their_shards(spark):
+    frame = table(spark, "doc_id int, g int", [(n, n % 40 if n % 3 else None) for n in range(300)])
+    options = {"size": F.lit(1), "group": F.col("g")}
+    plain = sharding.assign_shards(frame, 6, **options)
+    ordered = sharding.assign_shards(frame, 6, slot_order=-F.col("doc_id"), **options)
+    assert rows(ordered, "doc_id", "shard") == rows(plain, "doc_id", "shard")
+    found = rows(ordered, "shard", "slot", "doc_id")
+    assert found == sorted(found, key=lambda row: (row[0], -row[2]))
+    assert_gapless([row[:2] for row in found])
+
+
 def test_null_groups_and_rows_without_size(spark):
     frame = table(spark, "doc_id int, g int, w int", [(1, None, None), (2, 1, -5), (3, 2, 0)])
     sharded = sharding.assign_shards(frame, 2, size=F.col("w"), group=F.col("g"))
