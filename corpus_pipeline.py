@@ -23,7 +23,8 @@ from reeltone.sources.store import Store
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents most like the good labelled ones, as many as the labels call for.
 
-    Null and empty texts count as neither good nor poor; repeated rows stay or go together.
+    Null and empty texts count as neither good nor poor; repeated rows stay or go together,
+    and ties go to the lower id.
     """
     return quality.drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
@@ -37,14 +38,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row that shares ten consecutive words with the benchmark; null texts stay."""
+    """Drop each row that shares ten consecutive words with the benchmark.
+
+    Null and empty texts stay. Each row is judged alone, so repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights: a row comes out twice, once or not at all.
 
-    Null is a source of its own; texts without words go; repeated rows are taken together.
+    Null is a source of its own; texts without words go; repeated rows are taken together, and
+    ties go by source. The document that reaches a source's target stays if half of it is needed.
     """
     return queries.training_mix(docs).documents()
 
@@ -52,10 +57,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's ``shard`` and ``slot``, in place of any columns of those names.
 
-    Equal texts, with null as empty, share a shard, and repeated rows get a slot each.
+    Equal texts, with null as empty, share a shard, and repeated rows get a slot each. Slots are
+    shuffled, so a trainer does not meet the copies of a document in a row; ties go by text and id.
     """
-    size, group = sharding.stored_size(), sharding.same_text()
-    return sharding.assign_shards(docs, queries.N_SHARDS, size=size, group=group)
+    return sharding.assign_shards(
+        docs,
+        queries.N_SHARDS,
+        size=sharding.stored_size(),
+        group=sharding.same_text(),
+        slot_order=sharding.shuffled_copies(queries.MAX_EPOCHS),
+    )
 
 
 STAGES = [
