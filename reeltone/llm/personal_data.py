@@ -24,8 +24,8 @@ from reeltone.llm.bilstm import BiLstm
 from reeltone.llm.stored_arrays import load_arrays, save_arrays
 from reeltone.llm.tagging import Rule, Span, by_text, find_spans, sample_excerpts
 
-# The training sample: at most this many excerpts of this many characters.
 MAX_EXAMPLES = 20_000
+# Characters in a training window. An excerpt with a longer span makes several windows.
 EXAMPLE_CHARS = 96
 TRAINING_STEPS = 900
 BATCH_EXAMPLES = 32
@@ -98,16 +98,11 @@ class CharacterTagger:
         kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
         draw = np.random.default_rng(seed)
         network = BiLstm.untrained(BEYOND_ASCII + 1, N_INPUTS, n_hidden, 2 * len(kinds) + 1, draw)
-        symbols = np.full((EXAMPLE_CHARS, len(examples)), PADDING, np.uint8)
-        tags = np.zeros(symbols.shape, np.int16)
-        for n, (text, spans) in enumerate(examples):
-            at = draw.integers(EXAMPLE_CHARS - len(text) + 1)
-            symbols[at : at + len(text), n] = _symbols(text.encode())
-            numbered = ((kinds.index(kind), at + start, at + end) for kind, start, end in spans)
-            tags[:, n] = chain.tagged(EXAMPLE_CHARS, numbered)
+        windows = [w for text, spans in examples for w in _windows(text, spans, kinds, draw)]
+        symbols, tags = np.reshape(windows, (-1, 2, EXAMPLE_CHARS)).transpose(1, 2, 0)
 
         def gradients() -> list[np.ndarray]:
-            batch = draw.integers(len(examples), size=BATCH_EXAMPLES)
+            batch = draw.integers(len(windows), size=BATCH_EXAMPLES)
             return network.loss_and_gradients(symbols[:, batch], tags[:, batch])[1]
 
         chain.descend(network.weights(), gradients, n_steps if kinds else 0, LEARNING_RATE)
@@ -165,6 +160,19 @@ def _symbols(text: bytes) -> np.ndarray:
     return np.frombuffer(text.translate(_SYMBOLS, _CONTINUATION_BYTES), np.uint8)
 
 
+def _windows(
+    text: str, spans: list[Span], kinds: tuple[str, ...], draw: np.random.Generator
+) -> list[np.ndarray]:
+    """Symbols and tags of a whole excerpt, in training windows that overlap by half."""
+    length = max(len(text), EXAMPLE_CHARS)
+    at = draw.integers(length - len(text) + 1)
+    whole = np.full((2, length), PADDING, np.int16)
+    whole[0, at : at + len(text)] = _symbols(text.encode())
+    whole[1] = chain.tagged(length, ((kinds.index(k), at + a, at + b) for k, a, b in spans))
+    last = length - EXAMPLE_CHARS
+    return [whole[:, a : a + EXAMPLE_CHARS] for a in (*range(0, last, EXAMPLE_CHARS // 2), last)]
+
+
 def _laid_out(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """One padded stream in which each text starts a core and is out of sight of the others."""
     n_cores = [-(-(len(text) + MARGIN_CHARS) // CORE_CHARS) for text in texts]

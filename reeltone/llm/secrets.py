@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltone.functions.draws import SEED
 from reeltone.llm import chain
+from reeltone.llm.batches import per_text
 from reeltone.llm.stored_arrays import load_arrays, save_arrays
 from reeltone.llm.tagging import Rule, Span, by_text, find_spans, sample_excerpts
 from reeltone.llm.tokens import (
@@ -45,8 +46,8 @@ RULES = (
 KINDS = tuple(rule.kind for rule in RULES)
 LEARNED_KIND = "secret"
 
-# The training sample: at most this many excerpts of this many characters.
 MAX_EXAMPLES = 5000
+# Characters in a training excerpt, unless its spans need more.
 EXAMPLE_CHARS = 400
 TRAINING_STEPS = 400
 BATCH_SEQUENCES = 96
@@ -81,14 +82,16 @@ class SecretTagger:
 
         Every span counts as a secret, whatever its kind. Without any, the tagger finds nothing.
         """
-        examples = sample_excerpts(labelled, max_examples, EXAMPLE_CHARS, seed)
-        tokens = Tokens.split([text.encode() for text, _ in examples], WORDS_AND_MARKS)
+        file_kind = per_text("text", "bigint", lambda: _kinds_of_texts)
+        examples = sample_excerpts(labelled, max_examples, EXAMPLE_CHARS, seed, file_kind=file_kind)
+        tokens = Tokens.split([text.encode() for text, *_ in examples], WORDS_AND_MARKS)
         tags = _token_tags(tokens, examples)
         shapes = [(2**FEATURE_BITS, _N_TAGS), (_N_TAGS, _N_TAGS)]
         tagger = cls(*(np.zeros(shape, np.float32) for shape in shapes))
         if not tags.any():
             return tagger
-        features, draw = np.stack(_features(tokens)), np.random.default_rng(seed)
+        files = np.array([kind for *_, kind in examples], np.uint64)
+        features, draw = np.stack(_features(tokens, files)), np.random.default_rng(seed)
         # Plain words are most of the text and are learned at once, so they get fewer sequences.
         notable = np.flatnonzero((tags % 2 == 1) | (tokens.ingredients() & DIGIT > 0))
 
@@ -119,7 +122,8 @@ class SecretTagger:
     def tag(self, texts: list[bytes]) -> list[list[Span]]:
         """The secrets in the Viterbi decoding of each text."""
         tokens = Tokens.split(texts, WORDS_AND_MARKS)
-        emissions = sum(self.weights.take(buckets, axis=0) for buckets in _features(tokens))
+        features = _features(tokens, _file_kinds(tokens))
+        emissions = sum(self.weights.take(buckets, axis=0) for buckets in features)
         (doubtful,) = np.nonzero(chain.in_doubt(emissions, self.transitions))
         owners = tokens.text_numbers()
         places = np.arange(len(tokens)) + owners
@@ -150,10 +154,10 @@ def _by_start_and_kind(span: Span) -> tuple:
     return span.start, (*KINDS, span.kind).index(span.kind)
 
 
-def _token_tags(tokens: Tokens, examples: list[tuple[str, list[Span]]]) -> np.ndarray:
+def _token_tags(tokens: Tokens, examples: list[tuple[str, list[Span], int]]) -> np.ndarray:
     """Tag each token that a labelled span touches."""
     found = []
-    for (text, spans), origin in zip(examples, tokens.text_starts, strict=False):
+    for (text, spans, _), origin in zip(examples, tokens.text_starts, strict=False):
         for span in spans:
             start, end = (origin + len(text[:offset].encode()) for offset in span[1:])
             first = np.searchsorted(tokens.ends, start, side="right")
@@ -161,7 +165,7 @@ def _token_tags(tokens: Tokens, examples: list[tuple[str, list[Span]]]) -> np.nd
     return chain.tagged(len(tokens), found)
 
 
-def _features(tokens: Tokens) -> list[np.ndarray]:
+def _features(tokens: Tokens, file_kinds: np.ndarray) -> list[np.ndarray]:
     """For each family of features, the bucket of every token."""
     words, ingredients, owners = tokens.hashes(), tokens.ingredients(), tokens.text_numbers()
     sizes, changes = tokens.ends - tokens.starts, _changes_of_kind(tokens)
@@ -183,7 +187,7 @@ def _features(tokens: Tokens) -> list[np.ndarray]:
     cues = words[cue_at] * (cue_at >= tokens.bounds[owners[firsts]])
     marks = words * is_mark
     lead_in = (tokens.neighbors(marks, -1) + tokens.neighbors(marks, -2) * GOLDEN)[firsts]
-    files = _file_kinds(tokens, initials, owners)[owners[firsts]]
+    files = file_kinds[owners[firsts]]
     of_strings = (
         string_shapes << 4 | restlessness,
         string_shapes << 16 | files,
@@ -217,11 +221,16 @@ def _changes_of_kind(tokens: Tokens) -> np.ndarray:
     return np.bincount(np.searchsorted(tokens.ends, places, side="right"), minlength=len(tokens))
 
 
-def _file_kinds(tokens: Tokens, initials: np.ndarray, owners: np.ndarray) -> np.ndarray:
+def _kinds_of_texts(texts: list[bytes]) -> list[int]:
+    return _file_kinds(Tokens.split(texts, WORDS_AND_MARKS)).tolist()
+
+
+def _file_kinds(tokens: Tokens) -> np.ndarray:
     """For each text, whether it is rich in assignments and whether its lines are short."""
     n_tokens = np.diff(tokens.bounds)
-    assigns = (initials == ord("=")) | (initials == ord(":"))
-    n_assignments = np.bincount(owners[assigns], minlength=len(n_tokens))
+    initials = np.frombuffer(tokens.data, np.uint8)[tokens.starts]
+    (assignments,) = np.nonzero((initials == ord("=")) | (initials == ord(":")))
+    n_assignments = np.diff(np.searchsorted(assignments, tokens.bounds))
     (line_ends,) = np.nonzero(np.frombuffer(tokens.data, np.uint8) == ord("\n"))
     n_lines = np.diff(np.searchsorted(line_ends, tokens.text_starts))
     return (20 * n_assignments > n_tokens) + np.uint64(2) * (16 * n_lines > n_tokens)

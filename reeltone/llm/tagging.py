@@ -92,13 +92,14 @@ def find_spans(
 
 
 def sample_excerpts(
-    labelled: DataFrame, limit: int, width: int, seed: int = SEED
-) -> list[tuple[str, list[Span]]]:
-    """At most ``limit`` excerpts of at most ``width`` characters from ``text`` and ``spans``.
+    labelled: DataFrame, limit: int, width: int, seed: int = SEED, **of_whole_text: Column
+) -> list[tuple]:
+    """At most ``limit`` excerpts from a table of ``text`` and ``spans``, each with its spans.
 
     Texts are drawn by hash, and repeated ones count once. Each offers an excerpt around every
-    span and one at a random place, and the spans are shifted and clipped to the excerpt. Null
-    texts and spans offer nothing.
+    span and one at a random place. An excerpt has ``width`` characters, and more where that is
+    what it takes to cut no span. Null texts and spans offer nothing. The values ``of_whole_text``
+    are taken before the cut, and follow the spans in each tuple.
     """
     share = min(1.0, 2 * limit / max(labelled.count(), 1))
     usable = F.expr("filter(spans, s -> s.kind IS NOT NULL AND s.start < s.end)")
@@ -116,22 +117,37 @@ def sample_excerpts(
     last_start = F.col("size") - width
     starts = F.transform(starts, lambda start: F.greatest(F.least(start, last_start), F.lit(0)))
     excerpts = (
-        drawn.withColumn("size", F.length("text"))
+        drawn.withColumns({"size": F.length("text"), **of_whole_text})
         .where(F.col("size") > 0)
         .withColumn("at", F.explode(F.array_distinct(starts)))
+        .withColumn("stop", F.col("at") + width)
+        .withColumns(_widened(width // 8))
+        .withColumns(_widened(0))
         .selectExpr(
-            f"substring(text, at + 1, {width}) AS text",
-            f"""transform(filter(spans, s -> s.end > at AND s.start < at + {width}),
+            "substring(text, at + 1, least(stop, size) - at) AS text",
+            """transform(filter(spans, s -> s.end > at AND s.start < stop),
                 s -> struct(s.kind, greatest(s.start - at, 0), s.end - at)) AS spans""",
+            *of_whole_text,
         )
     )
     found = excerpts.orderBy(F.xxhash64(F.lit(seed), "text", "spans")).limit(limit).collect()
     return [
-        (text, [Span(kind, start, min(end, len(text))) for kind, start, end in spans])
-        for text, spans in found
+        (text, [Span(kind, start, min(end, len(text))) for kind, start, end in spans], *more)
+        for text, spans, *more in found
     ]
 
 
+def _widened(margin: int) -> dict[str, Column]:
+    """The ends of an excerpt, each moved ``margin`` beyond any span that it would cut."""
+
+    def spans_across(place: str) -> Column:
+        return F.expr(f"filter(spans, s -> s.start < {place} AND {place} < s.end)")
+
+    before = F.array_min(spans_across("at")["start"]) - margin
+    after = F.array_max(spans_across("stop")["end"]) + margin
+    return {"at": F.greatest(F.least("at", before), F.lit(0)), "stop": F.greatest("stop", after)}
+
+
 def by_text(n_texts: int, owners: np.ndarray, *fields: Sequence) -> list[list[Span]]:
     """Spans, given as columns of their ``fields``, sorted into the texts that own them."""
     found = [[] for _ in range(n_texts)]

@@ -176,13 +176,26 @@ def test_a_tagger_without_labels_finds_nothing(spark, model, records):
 def test_the_training_sample_is_bounded_and_keeps_its_labels(spark):
     labelled = table(spark, LABELLED, examples(PERSONAL_FORMS[:1], 3, 500, 100))
     sample = sample_excerpts(labelled, 40, 64)
-    assert len(sample) == 40 and all(len(text) <= 64 for text, _ in sample)
+    assert len(sample) == 40 and all(len(text) <= 64 + 21 * len(spans) for text, spans in sample)
+    assert {end - start for _, spans in sample for _, start, end in spans} == {14}
     assert sample == sample_excerpts(labelled.repartition(7), 40, 64)
     assert sum(bool(spans) for _, spans in sample) > 10
     for text, spans in sample:
         assert re.findall(r"\d", "".join(text[a:b] for _, a, b in spans)) == re.findall(r"\d", text)
 
 
+def test_a_secret_longer_than_any_excerpt_is_learned_and_found_whole(spark):
+    forms = [("secret", f"key: |{'/'.join(['*' * 39] * 40)}*|"), *SECRET_FORMS[3:]]
+    labelled = table(spark, LABELLED, examples(forms, 4, 200, 150))
+    sample = sample_excerpts(labelled, 1000, secrets.EXAMPLE_CHARS, whole=F.length("text"))
+    assert {end - start for _, spans, _ in sample for _, start, end in spans} == {1600}
+    assert any(len(text) < whole for text, _, whole in sample)
+
+    held_out = examples(forms[:1], 5, 20, 150)
+    found = secrets.SecretTagger.fit(labelled).tag([text.encode() for text, _ in held_out])
+    assert found == [spans for _, spans in held_out]
+
+
 def test_found_spans_can_be_redacted(spark):
     found = secrets.find_secrets(documents(spark, [(1, f"é token={'ab' * 16}, done")]), None)
     assert rows(found, cut_out(F.col("text"), F.col("spans"), "[key]")) == [("é [key], done",)]
