@@ -5,7 +5,7 @@ matrix (:mod:`reeltone.llm.pair_tiles`). The frequent pairs are then ranked in t
 pair followed by a word is counted in the same way, and so on. A phrase is never more frequent
 than its parts, so leaving out the rare ones at each step loses nothing. All counts are exact.
 
-The corpus is read once for each length, and only partial counts are shuffled.
+No text is shuffled: only partial counts, and for a large vocabulary compressed word numbers.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ from reeltone.functions.numeric import total
 from reeltone.llm import pair_tiles
 from reeltone.llm.pair_tiles import Grid
 from reeltone.llm.phrase_blocks import NO_ID, Block, Blocks
+from reeltone.llm.shuffles import releasing_shuffles
 from reeltone.operators.ordering import top_per_group, with_position
 from reeltone.operators.skew import Lookup
-from reeltone.sources.scratch import materialize, materialize_with
+from reeltone.sources.scratch import materialize_with
 
 UNKNOWN_LANGUAGE = "und"
 MIN_COUNT = 10
@@ -76,14 +77,14 @@ def mine_collocations(
     lang = F.coalesce(F.col(language_column).cast("string"), F.lit(UNKNOWN_LANGUAGE))
     text = F.col(text_column).cast("string")
     blocks = Blocks.of_words(docs.select(F.make_valid_utf8(lang).alias("lang"), text.alias("text")))
-    words, languages = _count_words(blocks, min_count)
-
-    level, tables = words, []
-    for _ in range(1, max_words):
-        grid = Grid(level.size, words.size)
-        blocks = blocks.extended(level.table, grid)
-        level = _next_level(level, blocks, grid, min_count)
-        tables.append(level.table)
+    with releasing_shuffles(docs.sparkSession):
+        words, languages = _count_words(blocks, min_count)
+        level, tables = words, []
+        for _ in range(1, max_words):
+            grid = Grid(level.size, words.size)
+            blocks = blocks.extended(level.table, grid)
+            level = _next_level(level, blocks, grid, min_count)
+            tables.append(level.table)
 
     phrases = reduce(lambda a, b: a.union(b), map(_with_longer, tables, [*tables[1:], None]))
     share = Fraction(absorbing_share).limit_denominator(SCORE_UNIT)

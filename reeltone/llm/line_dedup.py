@@ -15,25 +15,24 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltone.functions.numeric import total
 from reeltone.llm.batches import portions, utf8
 from reeltone.llm.corpus import DOCUMENT_KEY, MAX_SIEVE_WORDS, Corpus
+from reeltone.llm.shuffles import releasing_shuffles
 from reeltone.llm.spans import RANGES, cut_out, merge_ranges, merged, total_length
 from reeltone.llm.tokens import LETTERS_AND_DIGITS, Tokens, scramble
 from reeltone.sources.scratch import materialize_with
 
 UNIT_ENDS = {"line": rb"\n", "paragraph": rb"\n(?:[ \t\r]*+\n)++"}
 PASSAGE_WORDS = 50
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SPAN = (*DOCUMENT_KEY, "start", "end")
 _RANKING = ("rank", *_SPAN)
@@ -85,7 +84,7 @@ def remove_repeats(
     texts = corpus.rows.select("rank", *DOCUMENT_KEY, utf8("text").alias("text"))
     later = _later_occurrences(texts.mapInArrow(cutter.occurrences, _OCCURRENCES))
     if passage_words:
-        with _releasing_shuffles(docs.sparkSession):
+        with releasing_shuffles(docs.sparkSession):
             stretches, (n_ends,) = materialize_with(_stretches(later), total(F.size("loose_ends")))
         sieve = docs.sparkSession.sparkContext.broadcast(EndSieve.of(stretches, n_ends))
         extended = texts.mapInArrow(lambda part: cutter.extensions(sieve.value, part), _OCCURRENCES)
@@ -101,19 +100,6 @@ def remove_repeats(
     return corpus.restore(result, "deduped_text", "removed", "removed_chars")
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffles behind a checkpoint at once, unless the session has chosen."""
-    is_unchosen = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
-    if is_unchosen:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
-    try:
-        yield
-    finally:
-        if is_unchosen:
-            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
-
-
 def _later_occurrences(occurrences: DataFrame) -> DataFrame:
     """The ``occurrences`` other than the earliest of each digest."""
     # Occurrences that are beaten already need not meet their rivals, and are spread out.

@@ -14,8 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltone import settings
+from reeltone.functions.geometry import to_numpy
+from reeltone.functions.vectors import batchwise
+from reeltone.llm.corpus import KEYS_PER_SIEVE_WORD, MAX_SIEVE_WORDS
 from reeltone.llm.tokens import scramble
 
 SIDE_BITS = 7
@@ -56,6 +60,27 @@ class Grid:
         return down * SIDE + rows, across * SIDE + columns
 
 
+@dataclass(frozen=True)
+class CellSieve:
+    """A Bloom filter of bounded size. As it fills it passes more cells, but it never loses one."""
+
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, column: str, n_cells: int) -> CellSieve:
+        size = min(MAX_SIEVE_WORDS, n_cells // KEYS_PER_SIEVE_WORD + 1)
+        marks = batchwise(lambda cells: _marks(cells, size), "word bigint, bits bigint", column)
+        marked = table.select(marks.alias("marks")).groupBy("marks.word")
+        places, bits = map(to_numpy, marked.agg(F.bit_or("marks.bits")).toArrow().columns)
+        words = np.zeros(size, np.int64)
+        words[places] = bits
+        return cls(words)
+
+    def passes(self, cells: np.ndarray) -> np.ndarray:
+        places, bits = _marks(cells, len(self.words))
+        return self.words[places] & bits == bits
+
+
 def count_cells(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``cells`` and how often each occurs; those of dense tiles come first."""
     met = pa.array(cells >> TILE_BITS).dictionary_encode()
@@ -117,6 +142,12 @@ def frequent_cells(parcels: DataFrame, grid: Grid, n_parcels: int, min_count: in
     return by_parcel.applyInArrow(add_up, "key bigint, row bigint, column bigint, f bigint")
 
 
+def _marks(cells: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell's word of a sieve, and its three bits there."""
+    hashes = scramble(cells.view(np.uint64)).view(np.int64)
+    return hashes % n_words, np.bitwise_or.reduce([1 << (hashes >> n & 63) for n in (46, 52, 58)])
+
+
 def _unpacked(packed: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_pylist()), np.int64)
 

@@ -9,18 +9,20 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.functions.geometry import groups, to_numpy
 from reeltone.llm.batches import bound_batches, utf8
-from reeltone.llm.pair_tiles import Grid
+from reeltone.llm.pair_tiles import CellSieve, Grid
 from reeltone.operators.skew import Lookup
-from reeltone.sources.scratch import materialize
+from reeltone.sources.store import Store
 
 # A task works on this much text at a time, or on one whole text if that is longer.
 BLOCK_BYTES = 2**23
@@ -43,7 +45,7 @@ class Block:
     lang: str
     keys: pa.Array
     opens_piece: np.ndarray
-    word_ids: np.ndarray
+    word_ids: np.ndarray | None = None
 
     @classmethod
     def of_texts(cls, lang: str, texts: list[bytes]) -> Block:
@@ -55,21 +57,36 @@ class Block:
         opens_piece = np.zeros(len(starts) + 1, bool)
         opens_piece[np.searchsorted(starts, np.flatnonzero(classes == _BREAK))] = True
         words = pa.Array.from_buffers(pa.string(), len(starts), buffers)
-        return cls(lang, words, opens_piece[:-1], np.zeros(0, np.int64))
+        return cls(lang, words, opens_piece[:-1])
 
     def extended(self, known_keys: pa.Array, known_ids: pa.Array, grid: Grid) -> Block:
         """The block of phrases that are one word longer, given the ids of the frequent keys."""
         ids = known_ids.take(pc.index_in(self.keys, known_keys)).fill_null(NO_ID).to_numpy()
-        word_ids = self.word_ids if len(self.word_ids) else ids
+        word_ids = ids if self.word_ids is None else self.word_ids
         before = np.roll(ids, 1)
         is_missing = self.opens_piece | (before == NO_ID) | (word_ids == NO_ID)
         keys = pa.array(grid.cells(before, word_ids), mask=is_missing)
         return Block(self.lang, keys, self.opens_piece, word_ids)
 
-    def as_row(self) -> pa.RecordBatch:
-        arrays = {"keys": self.keys, "opens_piece": self.opens_piece, "word_ids": self.word_ids}
-        lists = {name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()}
-        return pa.record_batch({"lang": [self.lang], **lists})
+    def packed(self, sieve: CellSieve | None) -> pa.RecordBatch:
+        """One row: the distinct ``keys`` that may be frequent, and all else compressed."""
+        keys = self.keys
+        if sieve:
+            keys = pc.if_else(sieve.passes(keys.fill_null(0).to_numpy()), keys, None)
+        encoded, sink = keys.dictionary_encode(), pa.BufferOutputStream()
+        arrays = {"places": encoded.indices, "opens": self.opens_piece, "word_ids": self.word_ids}
+        table = pa.table({name: array for name, array in arrays.items() if array is not None})
+        numbers = {"use_dictionary": False, "use_byte_stream_split": ["places", "word_ids"]}
+        pq.write_table(table, sink, compression="zstd", **numbers)
+        distinct = pa.ListArray.from_arrays([0, len(encoded.dictionary)], encoded.dictionary)
+        content = sink.getvalue().to_pybytes()
+        return pa.record_batch({"lang": [self.lang], "keys": distinct, "content": [content]})
+
+    @classmethod
+    def unpacked(cls, lang: str, content: pa.Buffer) -> Block:
+        """A packed block, with each key replaced by its place among the distinct ones."""
+        places, *others = pq.ParquetFile(content).read(use_threads=False).columns
+        return cls(lang, places.combine_chunks(), *map(to_numpy, others))
 
 
 @dataclass(frozen=True)
@@ -93,8 +110,8 @@ class Blocks:
     def extended(self, ranking: DataFrame, grid: Grid) -> Blocks:
         """The phrases that are one word longer; ``ranking`` has ``lang``, ``key`` and ``id``.
 
-        The ranking is broadcast if its measured size allows. Otherwise the blocks are stored,
-        and a join fetches for each just the ids of its own keys.
+        The ranking is broadcast if its measured size allows. Otherwise the blocks are packed and
+        stored, and a join fetches for each just the ids of its own distinct keys.
         """
         ids = Lookup.stored(ranking.select("lang", "key", "id"), "lang", "key")
         return self._with_shared(ids.table, grid) if ids.is_small() else self._joined(ids, grid)
@@ -111,27 +128,27 @@ class Blocks:
         return Blocks(self.rows, read)
 
     def _joined(self, ids: Lookup, grid: Grid) -> Blocks:
-        schema = (
-            f"lang string, keys array<{dict(ids.table.dtypes)['key']}>, "
-            "opens_piece array<boolean>, word_ids array<bigint>"
-        )
-        rows = self.emit(Block.as_row, schema).withColumn("block", F.monotonically_increasing_id())
-        blocks = materialize(rows)
-        wanted = blocks.select("block", "lang", F.explode(F.array_distinct("keys")).alias("key"))
+        key_type = dict(ids.table.dtypes)["key"]
+        sieve = None if key_type == "string" else CellSieve.of(ids.table, "key", grid.n_rows)
+        schema = f"lang string, keys array<{key_type}>, content binary"
+        rows = self.emit(partial(Block.packed, sieve=sieve), schema)
+        numbered = rows.withColumn("block", F.monotonically_increasing_id())
+        blocks = Store(rows.sparkSession).save("blocks", numbered)
+        wanted = blocks.select("block", "lang", F.posexplode("keys").alias("place", "key"))
         known = (
-            ids.attach(wanted.dropna(), spread_by=["block"])
+            ids.attach(wanted, spread_by=["block"])
             .groupBy("block")
-            .agg(F.collect_list(F.struct("key", "id")).alias("known"))
+            .agg(F.collect_list(F.struct("place", "id")).alias("known"))
         )
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             for batch in batches:
-                for lang, keys, opens_piece, word_ids, found in zip(*batch.columns, strict=True):
-                    flags, numbers = to_numpy(opens_piece.values), to_numpy(word_ids.values)
-                    block = Block(lang.as_py(), keys.values, flags, numbers)
+                for lang, content, found in zip(*batch.columns, strict=True):
+                    block = Block.unpacked(lang.as_py(), content.as_buffer())
                     yield block.extended(*found.values.flatten(), grid)
 
-        return Blocks(blocks.join(known.hint("merge"), "block").drop("block"), read)
+        joined = blocks.join(known.hint("merge"), "block")
+        return Blocks(joined.select("lang", "content", "known"), read)
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
