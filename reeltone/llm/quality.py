@@ -98,14 +98,14 @@ def resample(
 ) -> DataFrame:
     """Every row of ``docs``, and whether Gumbel top-k has ``selected`` it.
 
-    Give either ``k`` or the ``share`` of rows that it should be. The other added columns are
+    Give either ``k`` or its ``share`` of the rows that are not blank. The other added columns are
     ``log_weight``, ``sampling_key``, which is that plus the noise, and ``rank``, from 1 for the
     largest key. The noise is a hash of ``seed`` and the document, so reruns and retried tasks
     agree, and ranks are counted over ranges of keys, so k may be as large as the table.
 
-    Null and empty texts have weight 1, and long texts are read whole. Equal keys go by id, with
-    null last. Rows equal in id and text share their rank and are selected together, which is
-    the only way to get more than k. An empty table gives an empty result.
+    Null, empty and blank texts have weight 1 but a null key, and rank last; long texts are read
+    whole. Equal keys go by id, with null last. Rows equal in id and text share their rank and are
+    selected together, which is the only way to get more than k. An empty table stays empty.
     """
     if (k is None) == (share is None):
         raise ValueError("give exactly one of k and share")
@@ -132,8 +132,8 @@ def classify_quality(
     if it takes more to draw as many labelled documents as are good. So labels in which poor
     documents are over-represented do not cost the corpus its good ones.
 
-    Labels with a null are ignored, and a document that is labelled both ways counts as poor.
-    Where no label covers any document, everything is selected.
+    Labels with a null or on a blank text are ignored, and a document that is labelled both ways
+    counts as poor. Where no label covers any document, everything is selected.
     """
     corpus = Corpus.of_documents(docs, id_column, text_column)
     drawn = _draw_by_labels(corpus.rows, labels, max_target_docs, seed)
@@ -177,7 +177,7 @@ def _draw_by_labels(
         labels.where(F.col("quality").isNotNull())
         .groupBy("doc_id")
         .agg(F.min(F.col("quality") == 1).alias("is_good"))
-        .join(rows.select("doc_id").distinct(), "doc_id"),
+        .join(rows.where(_has_tokens()).select("doc_id").distinct(), "doc_id"),
         F.count("*"),
         F.count_if("is_good"),
     )
@@ -194,17 +194,23 @@ def _draw_by_labels(
 
 
 def _weighed(rows: DataFrame, model: ImportanceModel, seed: int) -> tuple[DataFrame, int]:
-    """Each document's weight and sampling key, and the number of rows."""
+    """Each document's weight and sampling key, and the number of rows that are not blank."""
+    key = F.when(F.col("has_tokens"), F.col("log_weight") + _gumbel_noise(seed))
     weighed, (n_rows,) = materialize_with(
-        rows.select(*DOCUMENT_KEY, model.log_weight("text").alias("log_weight"))
-        .groupBy(*DOCUMENT_KEY)
+        rows.select(*DOCUMENT_KEY, _has_tokens(), model.log_weight("text").alias("log_weight"))
+        .groupBy(*DOCUMENT_KEY, "has_tokens")
         .agg(F.max("log_weight").alias("log_weight"), F.count("*").alias("n_rows"))
-        .withColumn("sampling_key", F.col("log_weight") + _gumbel_noise(seed)),
-        total("n_rows"),
+        .withColumn("sampling_key", key)
+        .drop("has_tokens"),
+        total(F.when(F.isnotnull("sampling_key"), F.col("n_rows"))),
     )
     return weighed, n_rows
 
 
+def _has_tokens() -> Column:
+    return F.col("text").rlike(r"[^\x00-\x20]").alias("has_tokens")
+
+
 def _ranked(weighed: DataFrame, **amounts: Column) -> DataFrame:
     """Add ``rank``, and the running totals of ``amounts`` in the order of the draw."""
     order = [F.desc("sampling_key"), *DOCUMENT_KEY]

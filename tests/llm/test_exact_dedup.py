@@ -1,10 +1,13 @@
 """Identical texts are grouped, however alike the other texts look at first."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from reeltone.llm import queries, queries_sql
 from reeltone.llm.exact_dedup import drop_copies, mark_copies
+from reeltone.llm.tables import read_table
 from tests.llm.support import assert_columns_survive, documents, run_sql, with_clashing_columns
 from tests.support import assert_same_table, rows
 
@@ -33,6 +36,14 @@ def test_the_query_agrees_with_sql(spark, sample_dir):
     assert_same_table(queries.exact_copies(spark, sample_dir).toArrow(), expected)
 
 
+def test_the_query_equals_grouping_the_whole_texts(spark, sample_dir):
+    by_text = defaultdict(list)
+    for doc_id, text in rows(read_table(spark, sample_dir, "documents"), "doc_id", "text"):
+        by_text[text or ""].append(doc_id)
+    expected = [(n, max(ids), len(ids), n == max(ids)) for ids in by_text.values() for n in ids]
+    assert rows(queries.exact_copies(spark, sample_dir), "doc_id", *RESULTS) == sorted(expected)
+
+
 @pytest.mark.parametrize("prefix_bytes", [0, 256])
 def test_only_identical_texts_are_grouped(spark, prefix_bytes):
     marked = mark_copies(documents(spark, TEXTS), prefix_bytes=prefix_bytes)

@@ -1,21 +1,17 @@
 """Importance resampling keeps good documents, and samples in proportion to the weights."""
 
 import math
+import re
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from reeltone.llm import queries
-from reeltone.llm.quality import (
-    ImportanceModel,
-    classify_quality,
-    drop_low_quality,
-    ngram_buckets,
-    resample,
-)
+from reeltone.llm.quality import ImportanceModel, classify_quality, drop_low_quality, resample
 from reeltone.llm.tables import read_table
-from reeltone.llm.tokens import WORDS_AND_MARKS, Tokens
+from reeltone.llm.tokens import GOLDEN, MIXERS
 from tests.llm.support import assert_columns_survive, documents, prose, table, with_clashing_columns
 from tests.support import rows
 
@@ -23,9 +19,62 @@ LABELS = "doc_id bigint, quality int"
 RESULTS = ("log_weight", "sampling_key", "rank", "selected")
 
 
+def scrambled(value):
+    for shift, mixer in zip((30, 27, 31), (*map(int, MIXERS), 1), strict=True):
+        value = (value % 2**64 ^ value % 2**64 >> shift) * mixer
+    return value
+
+
+def word_hash(word):
+    first, *more = (int.from_bytes(word[at : at + 8], "little") for at in range(0, len(word), 8))
+    rest = sum(scrambled(piece + 8 * n * int(GOLDEN)) for n, piece in enumerate(more, start=1))
+    return scrambled(first + rest + len(word) * int(GOLDEN))
+
+
 def bucket_counts(text, bits):
-    buckets = ngram_buckets(Tokens.split([text.encode()], WORDS_AND_MARKS), bits)
-    return np.bincount(np.concatenate(buckets), minlength=2**bits)
+    """The n-grams of a text, token by token in plain integers."""
+    classes = [rb"[a-z]", rb"[A-Z]", rb"[0-9]", rb"[\x80-\xff]", rb"[^a-zA-Z0-9\x80-\xff]"]
+    counts, before, shapes = np.zeros(2**bits, int), 0, 0
+    for token in re.findall(rb"([a-zA-Z0-9\x80-\xff]+|([^\x00-\x20])\2*)", text.encode()):
+        word = word_hash(token[0].lower())
+        first, anywhere = (
+            sum(1 << n for n, pattern in enumerate(classes) if find(pattern, token[0]))
+            for find in (re.match, re.search)
+        )
+        shape = first << 8 | anywhere << 3 | min(len(token[0]), 9) // 3 << 1 | (word == before)
+        shapes = (shapes << 16 | shape) % 2**48
+        for family, ngram in enumerate([word, before * int(GOLDEN) + word, shapes % 2**32, shapes]):
+            counts[(ngram + int(GOLDEN)) * (scrambled(family + 1) | 1) % 2**64 >> 64 - bits] += 1
+        before = word
+    return counts
+
+
+def spark_hash(*values):
+    digest = 42
+    for value in values:
+        digest = xxhash.xxh64_intdigest(value, digest)
+    return digest
+
+
+def test_the_registered_settings_equal_brute_force(spark):
+    # Every fifth document is deliberately garbled, made-up text.
+    texts = [prose(n, 60).title().replace(" ", " " if n % 5 else "#!! 7 ") for n in range(60)]
+    counts = np.array([bucket_counts(text, 14) for text in texts])
+    raw, target = counts.sum(axis=0), counts[[n for n in range(30) if n % 5]].sum(axis=0)
+    keys = counts @ np.log((target + 8) / (raw * target.sum() / raw.sum() + 8))
+    for n, text in enumerate(texts):
+        mark = np.uint64(spark_hash(text.encode(), np.int32(0)))
+        uniform = ((spark_hash(np.int32(42), np.int64(n), mark) >> 12) + 0.5) / 2**52
+        keys[n] -= math.log(-math.log(uniform))
+
+    docs = documents(spark, [*enumerate(texts), (None, ""), (61, " \n"), (60, None)])
+    labels = table(spark, LABELS, [(n, int(n % 5 > 0)) for n in range(30)])
+    found = rows(classify_quality(docs, labels), "rank", "doc_id", "sampling_key", "selected")
+    _, ids, found_keys, selected = map(list, zip(*found, strict=True))
+    assert ids == [*np.argsort(-keys), 60, 61, None], "blank texts tie, and go last by id"
+    np.testing.assert_allclose(found_keys[:60], np.sort(keys)[::-1])
+    k = max(round(0.8 * 60), [place for place, n in enumerate(ids[:60]) if n < 30][24])
+    assert selected == [place < k for place in range(63)]
 
 
 def test_held_out_labels_are_predicted(spark, data_root):
@@ -92,8 +141,9 @@ def test_odd_rows_and_labels(spark):
     labels = [(n, int(n < 40)) for n in range(50)] + [(40, 1), (1, None), (None, 1), (999, 0)]
     docs = with_clashing_columns(documents(spark, good + poor + odd), *RESULTS)
     found = assert_columns_survive(classify_quality(docs, table(spark, LABELS, labels)), *RESULTS)
-    assert len(found) == 55 and sum(row.selected for row in found) == round(0.8 * 55)
-    assert [row.log_weight for row in found if row.doc_id in (50, 51)] == [0, 0]
+    assert len(found) == 55 and sum(row.selected for row in found) == round(0.8 * 53)
+    blank = [(row.log_weight, row.selected) for row in found if row.doc_id in (50, 51)]
+    assert blank == [(0, False)] * 2
     assert len({row["rank"] for row in found if row.doc_id == 0}) == 1
 
     kept = drop_low_quality(docs, table(spark, LABELS, labels))
