@@ -29,6 +29,7 @@ from reeltone.llm.corpus import DOCUMENT_KEY, MAX_SIEVE_WORDS, Corpus
 from reeltone.llm.shuffles import releasing_shuffles
 from reeltone.llm.spans import RANGES, cut_out, merge_ranges, merged, total_length
 from reeltone.llm.tokens import LETTERS_AND_DIGITS, Tokens, scramble
+from reeltone.operators.skew import Lookup
 from reeltone.sources.scratch import materialize_with
 
 UNIT_ENDS = {"line": rb"\n", "paragraph": rb"\n(?:[ \t\r]*+\n)++"}
@@ -68,7 +69,8 @@ def remove_repeats(
     and their total length ``removed_chars``.
 
     Each batch of texts first settles its own repeats, so a line that a third of all documents
-    share sends one contender per batch to its digest's task.
+    share sends one contender per batch to its digest's task. Only texts that lose something are
+    shuffled to meet their spans, and a much repeated row is spread over many tasks for that.
 
     Null and empty texts stay as they are, and long texts are read whole. Null ranks and ids come
     last. Rows equal in id and text are one document and get one result, at their lowest rank. An
@@ -90,9 +92,11 @@ def remove_repeats(
         extended = texts.mapInArrow(lambda part: cutter.extensions(sieve.value, part), _OCCURRENCES)
         later = stretches.select(*_SPAN).union(_later_occurrences(extended).select(*_SPAN))
     spans = merged(F.collect_set(F.struct("start", "end")))
-    removed = later.groupBy(*DOCUMENT_KEY).agg(spans.alias("removed"))
+    by_document = later.groupBy(*DOCUMENT_KEY).agg(spans.alias("removed"))
+    with releasing_shuffles(docs.sparkSession):
+        removed = Lookup.computed(by_document, *DOCUMENT_KEY)
     result = (
-        corpus.rows.join(removed, list(DOCUMENT_KEY), "left")
+        corpus.with_exceptions(removed)
         .withColumn("removed", F.coalesce("removed", F.array().cast(RANGES)))
         .withColumn("removed_chars", total_length(F.col("removed")))
         .withColumn("deduped_text", cut_out(F.col("original"), F.col("removed")))

@@ -1,6 +1,8 @@
 """Later occurrences of lines, paragraphs and long passages go, and the earliest stays."""
 
 import re
+from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +58,39 @@ def test_the_query_reports_what_it_cut_at_original_offsets(spark, sample_dir):
         assert row.removed_chars == len(texts[row.doc_id]) - len(row.text)
 
 
+def later_words(texts, size):
+    """The offsets of the words in later occurrences of lines and of runs of ``size`` words."""
+    earliest, found = {}, set()
+    for doc_id, text in texts:
+        words = list(re.finditer(r"[0-9a-z\x80-\U0010ffff]+", text.replace("İ", "i").lower()))
+        lines = groupby(words, key=lambda word: text.rfind("\n", 0, word.start()))
+        runs = (words[at : at + size] for at in range(len(words) - size + 1))
+        for is_line, units in enumerate([runs, (list(line) for _, line in lines)]):
+            for unit in units:
+                key = is_line, *(word[0] for word in unit)
+                if earliest.setdefault(key, (doc_id, unit[-1].end())) <= (doc_id, unit[-1].start()):
+                    places = ((doc_id, word.start()) for word in unit)
+                    found.update(place for place in places if place >= earliest[key])
+    return found
+
+
+def test_the_query_cuts_all_later_lines_and_passages_and_only_repeats(spark, sample_dir):
+    texts = dict(rows(read_table(spark, sample_dir, "documents"), "doc_id", "text"))
+    word, cut = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+"), set()
+    deduped = queries.repeated_lines_removed(spark, sample_dir)
+    for doc_id, spans in rows(deduped, "doc_id", "removed_spans"):
+        for span in re.findall(r"(\d+):(\d+)", spans):
+            cut.update((doc_id, w.start()) for w in word.finditer(texts[doc_id], *map(int, span)))
+    assert later_words(texts.items(), 50) <= cut <= later_words(texts.items(), 34)
+
+
+def test_a_much_repeated_row_is_spread_over_tasks(spark, tight_limits):
+    docs = documents(spark, [(0, LINE)] + [(1, f"{prose(1, 300)}\n{LINE}")] * 900).repartition(8)
+    deduped = remove_repeats(docs, passage_words=None).where(F.col("removed_chars") == len(LINE))
+    sizes = Counter(rows(deduped, F.spark_partition_id(), "deduped_text")).values()
+    assert sum(sizes) == 900 and max(sizes) < 600
+
+
 def test_passages_inside_lines_go_and_other_text_stays(spark, tight_limits):
     texts = []
     for n in range(30):
