@@ -7,7 +7,8 @@ A group that fits one tile is done in one step. A larger one is cut into blocks,
 is first linked within itself and to the group's lowest member, the pivot. All members that
 reach the pivot are connected, so they are never compared with each other, and a huge group of
 near copies costs about as much as its rows. The members left over are then compared with all
-others, tile by tile, so that no link is lost.
+others, tile by tile, so that no link is lost. That grows with the square of their number, so a
+group with many of them is first broken up by a rule of the caller's, which must keep every link.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.operators.skew import Lookup
-from reeltone.sources.scratch import materialize
+from reeltone.sources.scratch import materialize, materialize_with
 
 BLOCK_BYTES = 8 * 2**20
+# With more blocks of left-over members than this, regrouping costs less than comparing them.
+MAX_LOOSE_BLOCKS = 4
 
 # Takes the members of a tile and returns a test. The test takes the place of one member and
 # the places of others, and returns those of the others that are linked to it.
@@ -30,12 +33,17 @@ NewTest = Callable[[pa.StructArray], Callable[[int, np.ndarray], np.ndarray]]
 
 
 def spanning_links(
-    members: DataFrame, new_test: NewTest, block_rows: int, n_bytes: Column
+    members: DataFrame,
+    new_test: NewTest,
+    block_rows: int,
+    n_bytes: Column,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links (``node``, ``root``) that connect just what the linked pairs of each group do.
 
     ``members`` has a ``group``, a ``node`` and whatever the test reads. A block holds about
-    ``block_rows`` members, or fewer if their ``n_bytes`` come to :data:`BLOCK_BYTES`.
+    ``block_rows`` members, or fewer if their ``n_bytes`` come to :data:`BLOCK_BYTES`. ``regroup``
+    puts members in finer groups that still hold each linked pair together.
     """
     payload = [name for name in members.columns if name not in ("group", "node")]
     share = F.least(F.lit(1.0), F.greatest(F.lit(1 / block_rows), n_bytes / BLOCK_BYTES))
@@ -48,11 +56,20 @@ def spanning_links(
     )
     sized = large.attach(members, "left", spread_by=["node"])
     links = materialize(_link_tiles(_blocks_with_pivot(sized), payload, new_test))
-    if not large.is_empty():
-        rooted = sized.where("n_blocks > 1").join(links, ["group", "node"], "left")
-        rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")).drop("n_rows"))
-        links = links.union(materialize(_link_tiles(_leftover_tiles(rooted), payload, new_test)))
-    return links.select("node", "root")
+    if large.is_empty():
+        return links.select("node", "root")
+
+    rooted = sized.where("n_blocks > 1").join(links, ["group", "node"], "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")).drop("n_rows"))
+    is_crowded = (F.col("n_loose") > MAX_LOOSE_BLOCKS) & F.lit(regroup is not None)
+    counts, (n_crowded,) = materialize_with(_unfinished(rooted), F.count_if(is_crowded))
+    left = Lookup.counted(counts, "group").attach(rooted, spread_by=["node"])
+    tiled = materialize(_link_tiles(_leftover_tiles(left.where(~is_crowded)), payload, new_test))
+    links = links.union(tiled).select("node", "root")
+    if not n_crowded:
+        return links
+    finer = regroup(left.where(is_crowded).select("group", "node", *payload))
+    return links.union(spanning_links(finer, new_test, block_rows, n_bytes))
 
 
 def _n_rows() -> Column:
@@ -67,24 +84,25 @@ def _blocks_with_pivot(sized: DataFrame) -> DataFrame:
     return placed.withColumns({"partner": F.col("block"), "root": F.col("node")})
 
 
-def _leftover_tiles(rooted: DataFrame) -> DataFrame:
-    """Blocks of loose members, numbered first, meet all blocks; the others meet only those."""
+def _unfinished(rooted: DataFrame) -> DataFrame:
+    """The groups with members that did not reach the pivot, and the blocks of both kinds."""
     is_loose = F.col("root") != F.col("pivot")
-    n_loose, n_tied = F.col("n_loose"), F.col("n_tied")
     counts = rooted.groupBy("group").agg(
         F.ceil(F.sum(F.when(is_loose, F.col("share")))).alias("n_loose"),
         F.ceil(F.sum(F.when(~is_loose, F.col("share")))).alias("n_tied"),
         _n_rows(),
     )
-    unfinished = Lookup.counted(counts.where(n_loose > 0), "group")
-    draw = F.xxhash64("node")
+    return counts.where(F.col("n_loose") > 0)
+
+
+def _leftover_tiles(members: DataFrame) -> DataFrame:
+    """Blocks of loose members, numbered first, meet all blocks; the others meet only those."""
+    is_loose, draw = F.col("root") != F.col("pivot"), F.xxhash64("node")
+    n_loose, n_tied = F.col("n_loose"), F.col("n_tied")
     block = F.when(is_loose, F.pmod(draw, n_loose)).otherwise(n_loose + F.pmod(draw, n_tied))
     n_partners = F.when(is_loose, n_loose + n_tied).otherwise(n_loose)
-    return (
-        unfinished.attach(rooted, spread_by=["node"])
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-    )
+    partner = F.explode(F.sequence(F.lit(0), n_partners - 1))
+    return members.withColumn("block", block).withColumn("partner", partner)
 
 
 def _link_tiles(placed: DataFrame, payload: list[str], new_test: NewTest) -> DataFrame:

@@ -5,7 +5,8 @@
 2. Nodes that share a key of the :class:`~reeltone.llm.signatures.HammingIndex` have their
    signatures compared. Pairs within the radius connect nodes into neighbourhoods.
 3. The texts of each neighbourhood are brought together once, and its pairs within the radius
-   are confirmed on their full sets. Texts outside every neighbourhood are not moved.
+   are confirmed on their full sets. Texts outside every neighbourhood are not moved. One
+   with many unlinked members, as a template makes, is broken up by an exact prefix filter.
 
 Pairs exist only inside tasks (see :mod:`reeltone.llm.linking`), and links and components stay
 in tables throughout.
@@ -27,6 +28,7 @@ from reeltone import settings
 from reeltone.llm.batches import per_text, portions, utf8
 from reeltone.llm.corpus import DOCUMENT_KEY, Corpus, with_sieve
 from reeltone.llm.linking import spanning_links
+from reeltone.llm.prefix_filter import regrouped
 from reeltone.llm.signatures import SYMBOL, HammingIndex, shingle_sets
 from reeltone.operators.components import connected_components
 from reeltone.operators.skew import Groups, Lookup, hot_keys_among, sample_fraction
@@ -110,6 +112,13 @@ class Matcher:
             for shingles, signature in zip(sets, self.index.signatures(sets), strict=True)
         ]
 
+    def regroup(self, members: DataFrame) -> DataFrame:
+        def hashes(texts: list[bytes]) -> list[np.ndarray]:
+            return [found.view(np.int64) for found in shingle_sets(texts, self.shingle_words)]
+
+        shingles = per_text(F.col("text").cast("string"), "array<bigint>", lambda: hashes)
+        return regrouped(members, shingles, self.similarity)
+
     def signature_test(self, members: pa.StructArray) -> Callable:
         joined = b"".join(members.field("signature").to_pylist())
         signatures = np.frombuffer(joined, SYMBOL).reshape(len(members), -1)
@@ -164,6 +173,7 @@ def _marks(rows: DataFrame, matcher: Matcher) -> DataFrame:
         matcher.exact_test,
         max(2, tile_rows // TEXT_TILE_DIVISOR),
         F.length("text"),
+        matcher.regroup,
     )
     return _by_document(sketches, nodes, connected_components(confirmed, "node", "root"))
 

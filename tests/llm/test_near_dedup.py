@@ -7,8 +7,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from reeltone.llm import queries, queries_sql
+from reeltone.llm import linking, queries, queries_sql
 from reeltone.llm.near_dedup import drop_near_copies, mark_near_copies
+from reeltone.llm.prefix_filter import regrouped
 from reeltone.llm.signatures import SYMBOL, HammingIndex, shingle_sets
 from tests.llm.support import (
     assert_columns_survive,
@@ -64,6 +65,39 @@ def test_a_family_far_larger_than_a_tile_loses_no_link(spark, tight_limits):
     assert rows(marked, "doc_id", *RESULTS) == expected
 
 
+def test_texts_of_one_template_are_not_all_compared_and_lose_no_link(spark, monkeypatch):
+    draw, template = random.Random(5), prose("template", 170)
+    texts = [f"{template} {prose(n, 30)}" for n in range(200)]
+    texts += [edited(text, draw.randint(1, 4), draw) for text in texts[:30]]
+    texts = list(zip(draw.sample(range(1000), len(texts)), texts, strict=True))
+    link_tiles, n_placed = linking._link_tiles, []
+
+    def counting(placed, payload, new_test):
+        n_placed.append(placed.count() if "text" in payload else 0)
+        return link_tiles(placed, payload, new_test)
+
+    monkeypatch.setattr(linking, "_link_tiles", counting)
+    monkeypatch.setattr("reeltone.llm.near_dedup.TEXT_TILE_DIVISOR", 256)
+    expected = by_all_pairs(texts, Fraction(85, 100))
+    assert 200 <= sum(row[3] for row in expected) < 220
+    marked = mark_near_copies(documents(spark, texts), similarity=0.85)
+    assert rows(marked, "doc_id", *RESULTS) == expected
+    # In blocks of eight, comparing all would place each text about thirty times.
+    assert sum(n_placed) < 2 * len(texts)
+
+
+def test_the_prefix_filter_keeps_every_similar_pair_together(spark):
+    draw, similarity = random.Random(0), Fraction(3, 5)
+    sets = {node: set(draw.sample(range(14), draw.randint(1, 9))) for node in range(400)}
+    records = [(node % 50, node, sorted(elements)) for node, elements in sets.items()]
+    members = table(spark, "group bigint, node bigint, held array<bigint>", records)
+    groups = dict(rows(regrouped(members, members.held, similarity), "node", "group"))
+    pairs = [(a, b) for a, b in combinations(sets, 2) if a % 50 == b % 50]
+    similar = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    assert len(similar) > 20 and all(groups[a] == groups[b] for a, b in similar)
+    assert len(groups) < len(sets)
+
+
 def test_the_threshold_is_exact_and_odd_texts_are_defined(spark):
     numbered = [f"w{n}" for n in range(104)]
     long = words("long", 100_000)
