@@ -114,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("load-csv", load_csv.run_on_files, load_csv.__doc__, "csv_files", "out_dir")
     option("--name", help="name of the typed table (records)")
     option("--types", type=_keyword, nargs="+", metavar="heading=type", help="such as zip=string")
+    option("--multi-line", action="store_true", help="let quoted fields hold line breaks")
 
     option = command(
         "genre-profile", genre_profile.run_on_files, genre_profile.__doc__, *music_paths

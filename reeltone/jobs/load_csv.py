@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltone.sources.files import read_lines
+from reeltone.sources.files import join_quoted_lines, read_lines
 from reeltone.sources.inferred_csv import Delivery
 from reeltone.sources.store import Store
 
@@ -38,7 +38,13 @@ def run_on_files(
     out_dir: str,
     name: str = "records",
     types: Mapping[str, str] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Run on a file, folder or glob, and return the inferred schema."""
+    """Run on a file, folder or glob, and return the inferred schema.
+
+    With ``multi_line`` a quoted field may hold line breaks, and ``line_no`` counts records.
+    """
     lines = read_lines(spark, csv_files)
+    if multi_line:
+        lines = join_quoted_lines(lines).toDF(*lines.columns)
     return run(lines, Store(spark, out_dir), name, dict(types or {})).schema()

@@ -34,6 +34,7 @@ VALUE_COLUMNS = {"bigint": "long_value", "double": "double_value", "string": "st
 class Field(NamedTuple):
     """A column with its votes. ``stored_as`` is its heading, made unique whatever the case."""
 
+    position: int
     column_name: str
     stored_as: str
     data_type: str
@@ -43,6 +44,9 @@ class Field(NamedTuple):
     n_numbers: int
     n_bad: int
 
+    def value(self) -> Column:
+        return READERS[self.data_type](F.get("cells", self.position))
+
 
 FIELDS_SCHEMA = (
     "position int, column_name string, stored_as string, data_type string, "
@@ -98,25 +102,23 @@ class Delivery:
             data_type = declared.get(name, votes.winner())
             n_empty, n_bad = votes.n_cells - votes.n_filled, votes.n_bad(data_type)
             counts = n_files[name], votes.n_cells, n_empty, votes.n_numbers, n_bad
-            fields.append(Field(name, stored_as, data_type, *counts))
+            fields.append(Field(position, name, stored_as, data_type, *counts))
         return cls(fields, parsed)
 
     def schema(self) -> DataFrame:
         """The fields as a table (:data:`FIELDS_SCHEMA`)."""
-        columns = zip(*self.fields, strict=True)
-        numbered = [range(len(self.fields)), *columns] if self.fields else []
-        return small_frame(self._lines.sparkSession, FIELDS_SCHEMA, *numbered)
+        return small_frame(self._lines.sparkSession, FIELDS_SCHEMA, *zip(*self.fields, strict=True))
 
     def table(self) -> DataFrame:
         """A typed row per record; null where its file lacks a column or a cell is empty or bad."""
-        values = (self._value(field).alias(field.stored_as) for field in self.fields)
+        values = (field.value().alias(field.stored_as) for field in self.fields)
         return self._lines.where(F.isnull("reason")).select(*ORIGIN, *values)
 
     def select(self, **headings: Iterable[str]) -> DataFrame:
         """Like :meth:`table`, with just the named columns, each from the first of its headings."""
         by_name, values = {field.column_name: field for field in self.fields}, []
         for name, choices in headings.items():
-            found = [self._value(by_name[heading]) for heading in choices if heading in by_name]
+            found = [by_name[heading].value() for heading in choices if heading in by_name]
             if not found:
                 raise ValueError(f"no file has a column {' or '.join(choices)}, only {[*by_name]}")
             values.append(F.coalesce(*found).alias(name))
@@ -152,9 +154,6 @@ class Delivery:
         cells = self.cells().where("is_bad").select(*ORIGIN, "column_name", "text", reason)
         return cells.unionByName(lines.select(*ORIGIN, "text", "reason"), allowMissingColumns=True)
 
-    def _value(self, field: Field) -> Column:
-        return READERS[field.data_type](F.get("cells", self.fields.index(field)))
-
 
 def _with_cells(lines: DataFrame) -> DataFrame:
     """Add each line's ``record`` and its ``cells``, which are null if its quoting is broken."""

@@ -89,6 +89,13 @@ def test_awkward_headings_are_stored_apart(store, tmp_path):
     assert rows(store.table("records_rejected").read()) == []
 
 
+def test_fields_of_several_lines_load_despite_a_cut_off_one(store, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'n,text\r\n1,"cut off\r\n2,"two\r\n3,lines"\r\n4,plain\r\n')
+    cli.main(["load-csv", f"{tmp_path}/a.csv", store.folder.path, "--multi-line", "--name", "a"])
+    assert rows(store.table("a").read(), "n", "text") == [(2, "two\r\n3,lines"), (4, "plain")]
+    assert rows(store.table("a_rejected").read(), "line_no", "reason") == [(2, "bad_quoting")]
+
+
 def test_files_without_header_lines_fail_clearly(spark, monkeypatch):
     monkeypatch.setattr(inferred_csv, "MAX_COLUMNS", 3)
     with pytest.raises(ValueError, match="header lines"):
