@@ -42,18 +42,20 @@ class Lineage:
     def merged(self, becomes: Mapping[int, int]) -> Lineage:
         return Lineage({given: becomes[now] for given, now in self.recent.items()}, self.version)
 
-    def compacted(self, table: Table) -> Lineage:
-        """The same lineage; with its retired ids moved to ``table`` if they have become many.
-
-        The highest id always stays, since new ones are counted on from it.
-        """
+    def trimmed(self) -> Lineage:
+        """Just the ids of present clusters, and the highest, from which new ones are counted."""
         needed = {*self.recent.values(), self.next_id() - 1}
-        retired = {given: now for given, now in self.recent.items() if given not in needed}
+        return Lineage({given: now for given, now in self.recent.items() if given in needed})
+
+    def compacted(self, table: Table) -> Lineage:
+        """The same lineage; with its retired ids moved to ``table`` if they have become many."""
+        kept = self.trimmed().recent
+        retired = {given: now for given, now in self.recent.items() if given not in kept}
         if len(retired) <= settings.RETIRED_IDS.get(table.folder.spark):
             return self
         version = table.next_version()
         table.write(self._after_stored(table, retired).hint("rebalance"), version)
-        return Lineage({given: self.recent[given] for given in needed}, version)
+        return Lineage(kept, version)
 
     def resolve(self, members: DataFrame, table: Table | None = None) -> DataFrame:
         """``members`` of any batch under their present clusters; ``table`` is as for compacting."""

@@ -46,7 +46,9 @@ def sweep(
     for _, stored in batches:
         with cached(stored) as batch:
             steps = absorb_together(batch, runs)
-        runs = [run._replace(state=step.state) for run, step in zip(runs, steps, strict=True)]
+        # No members are recorded, so the ids that have merged away can be forgotten.
+        states = (ClusterState(state.summaries, state.lineage.trimmed()) for state, _, _ in steps)
+        runs = [run._replace(state=state) for run, state in zip(runs, states, strict=True)]
         outliers.append([step.n_outliers for step in steps])
 
     rows = []
