@@ -23,8 +23,7 @@ from reeltone.sources.store import Store
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents most like the good labelled ones, as many as the labels call for.
 
-    Null and empty texts count as neither good nor poor; repeated rows stay or go together,
-    and ties go to the lower id.
+    Null and empty texts rank last; repeated rows stay or go together; ties go to the lower id.
     """
     return quality.drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
