@@ -82,15 +82,28 @@ def apply_to_halves(
     id_column: str,
     function: Callable[[pa.Table, pa.Table | None], pa.Table],
     schema: str,
-    n_rows: int | None = None,
 ) -> DataFrame:
     """Cut ``rows`` into blocks, and call ``function`` once for each two and once for each alone.
 
     For a symmetric measure this is the upper triangle of the grid: half of its tiles and half of
-    its copies. ``rows`` should be cheap to read twice, unless their number is given.
+    its copies. ``rows`` should be cheap to read twice.
     """
-    spark, n_rows = rows.sparkSession, rows.count() if n_rows is None else n_rows
-    n_blocks = max(1, math.ceil(n_rows / tile_side(spark, n_rows**2 / 2)))
+    n_rows = rows.count()
+    n_blocks = max(1, math.ceil(n_rows / tile_side(rows.sparkSession, n_rows**2 / 2)))
+    placed = rows.withColumn("block", F.pmod(F.hash(id_column), F.lit(n_blocks)))
+    return apply_to_blocks(placed, n_blocks, n_rows, function, schema, also_alone=True)
+
+
+def apply_to_blocks(
+    rows: DataFrame,
+    n_blocks: int,
+    n_rows: int,
+    function: Callable[[pa.Table, pa.Table | None], pa.Table],
+    schema: str,
+    also_alone: bool,
+) -> DataFrame:
+    """:func:`apply_to_halves` for ``rows`` that have their ``block``, numbered from 0, already."""
+    spark = rows.sparkSession
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
     def on_tile(blocks: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
@@ -101,8 +114,8 @@ def apply_to_halves(
 
     corners = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     return (
-        rows.withColumn("block", F.pmod(F.hash(id_column), F.lit(n_blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        rows.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .where((F.col("partner") != F.col("block")) | also_alone)
         .withColumns(corners)
         .repartition(settings.partitions_for(spark, n_rows**2 / 2 * ROWS_PER_DISTANCE), *corners)
         .groupBy(*corners)

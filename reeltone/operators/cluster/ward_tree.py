@@ -1,47 +1,28 @@
-"""The exact Ward hierarchy of any number of vectors, by rounds of reciprocal nearest neighbours.
+"""The exact Ward hierarchy of any number of vectors, as a table of merges.
 
-Merging the cheapest pair again and again looks sequential. But a union never costs less to merge
-with than the cheaper of its parts did, so two clusters that are each other's cheapest partner
-will merge whatever happens elsewhere (Murtagh, 1983; Sumengen et al., 2021). Each round finds
-every cluster's partner in tiles and merges all such pairs at once. Sorting the merges by cost
-then gives the sequential order.
-
-The arithmetic is quadratic, as exactness demands, and is spread evenly. No pair becomes a row,
-and nothing is collected. :mod:`reeltone.operators.cluster.ward` is the linear approximation.
+Copies of a vector are set aside first, so a mass of them costs no more than one. The other merges
+come from :mod:`reeltone.operators.cluster.ward_rounds`, and sorting them by cost gives their
+order. :mod:`reeltone.operators.cluster.ward` is the approximation that takes linear time.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltone import settings
-from reeltone.functions.geometry import ROUNDING, in_blocks, sort_order, to_numpy
 from reeltone.functions.numeric import total
 from reeltone.operators.cluster.assignment import with_distance_to_own
 from reeltone.operators.cluster.summaries import cluster_spread
-from reeltone.operators.cluster.tiles import MIN_SIDE, apply_to_halves
+from reeltone.operators.cluster.ward_rounds import MERGE, all_merges
 from reeltone.operators.components import connected_components
 from reeltone.operators.ordering import with_position
 from reeltone.operators.skew import Lookup
 from reeltone.sources.scratch import materialize_with, small_frame
 
-logger = logging.getLogger(__name__)
-
-MERGE = ("left_id", "right_id", "n_left", "n_right", "cost")
-MERGE_SCHEMA = "left_id bigint, right_id bigint, n_left bigint, n_right bigint, cost double"
-# A merge that costs less than this costs nothing.
-NO_COST = 1e-9
-# Costs keep this many binary digits, so that those which are equal on paper tie.
-COST_BITS = 40
-
 
 @dataclass(frozen=True)
 class WardTree:
@@ -62,13 +43,13 @@ class WardTree:
     def build(cls, vectors: DataFrame) -> WardTree:
         """The tree of ``vectors``, which have distinct track ids and are cheap to read twice."""
         clusters, (n_clusters, n_vectors, root_id) = materialize_with(
-            vectors.groupBy("features").agg(
-                F.min("track_id").alias("id"), F.count("*").alias("n"), F.lit(0.0).alias("height")
-            ),
-            *(F.count("*"), total("n"), F.min("id")),
+            vectors.groupBy("features").agg(F.min("track_id").alias("id"), F.count("*").alias("n")),
+            F.count("*"),
+            total("n"),
+            F.min("id"),
         )
         is_free = F.col("cost") == 0
-        merges, (n_free,) = materialize_with(_all_merges(clusters, n_clusters), F.count_if(is_free))
+        merges, (n_free,) = materialize_with(all_merges(clusters, n_clusters), F.count_if(is_free))
         if n_free or n_clusters < n_vectors:
             joins = _copies(vectors, clusters)
             if n_free:
@@ -121,129 +102,6 @@ class WardTree:
         return placed.selectExpr("k", "track_id", "id AS cluster_id")
 
 
-class _Clusters(NamedTuple):
-    """Some clusters in a task. ``height`` is the cost of the merge that made each."""
-
-    id: np.ndarray
-    n: np.ndarray
-    height: np.ndarray
-    features: np.ndarray
-
-    @classmethod
-    def of(cls, table: pa.Table) -> _Clusters:
-        return cls(*(to_numpy(table[name]) for name in cls._fields))
-
-    def take(self, rows: np.ndarray) -> _Clusters:
-        return _Clusters(*(column[rows] for column in self))
-
-
-def _all_merges(clusters: DataFrame, n_clusters: int) -> DataFrame:
-    """Rounds on Spark, until the top of the tree has fewer clusters than the smallest tile."""
-    spark = clusters.sparkSession
-    merges = small_frame(spark, MERGE_SCHEMA)
-    while n_clusters > min(MIN_SIDE, settings.TILE_ROWS.get(spark)):
-        # The merges so far move on with the clusters, so that no earlier checkpoint stays in use.
-        earlier = merges.coalesce(settings.core_count(spark))
-        rows, (n_left,) = materialize_with(
-            _round(clusters, n_clusters).unionByName(earlier, allowMissingColumns=True),
-            F.count("id"),
-        )
-        if n_left == n_clusters:
-            raise ArithmeticError("no two clusters choose each other; are all distances finite?")
-        logger.info("%d clusters merged into %d", n_clusters, n_left)
-        clusters = rows.where(F.isnotnull("id")).select(*_Clusters._fields)
-        merges, n_clusters = rows.where(F.isnotnull("cost")).select(*MERGE), n_left
-    return merges.union(clusters.coalesce(1).mapInArrow(_last_rounds, MERGE_SCHEMA))
-
-
-def _round(clusters: DataFrame, n_clusters: int) -> DataFrame:
-    """The clusters after one round; those that it made have a ``cost`` and the rest of a merge.
-
-    Each cluster goes to the key of the pair that it wants. Where two arrive, they merge.
-    """
-    schema = "id bigint, cost double, partner bigint"
-    offers = apply_to_halves(clusters, "id", _offers_in_tile, schema, n_clusters)
-    choices = (
-        offers.select("id", F.struct("cost", "partner").alias("offer"))
-        .unionByName(clusters.select("id", F.struct(*_Clusters._fields).alias("own")), True)
-        .groupBy("id")
-        .agg(F.min("offer").alias("offer"), F.first("own", ignorenulls=True).alias("own"))
-    )
-    pairs = choices.groupBy(F.least("id", "offer.partner"), F.greatest("id", "offer.partner")).agg(
-        F.min_by("own", "id").alias("a"),
-        F.max_by("own", "id").alias("b"),
-        F.greatest(F.max("offer.cost"), F.max("own.height")).alias("cost"),
-    )
-    a, b = F.col("a"), F.col("b")
-    is_mutual, n = a["id"] != b["id"], a["n"] + b["n"]
-    mean = F.zip_with(a["features"], b["features"], lambda x, y: x + (y - x) * (b["n"] / n))
-    united = {"n": n, "height": F.col("cost"), "features": mean}
-    merge = a["id"], b["id"], a["n"], b["n"], F.when(is_mutual, F.col("cost"))
-    return pairs.select(
-        a["id"].alias("id"),
-        *(F.when(is_mutual, new).otherwise(a[name]).alias(name) for name, new in united.items()),
-        *(value.alias(name) for name, value in zip(MERGE, merge, strict=True)),
-    )
-
-
-def _offers_in_tile(first: pa.Table, second: pa.Table | None) -> pa.Table:
-    """The cheapest partner within one tile for each of its clusters."""
-    a, b = _Clusters.of(first), _Clusters.of(first if second is None else second)
-    rough, noise = _rough_costs(a, b)
-    sides = [(a, b, rough)] if second is None else [(a, b, rough), (b, a, rough.T)]
-    offers = []
-    for own, others, costs in sides:
-        rows, partners, cost = _cheapest(own, others, costs, noise)
-        offers.append(pa.table({"id": own.id[rows], "cost": cost, "partner": others.id[partners]}))
-    return pa.concat_tables(offers)
-
-
-def _last_rounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rounds within one task, for a bounded number of clusters."""
-    if not (filled := list(filter(len, batches))):
-        return
-    clusters = _Clusters.of(pa.Table.from_batches(filled))
-    while len(clusters.id) > 1:
-        rows, partners, costs = _cheapest(clusters, clusters, *_rough_costs(clusters, clusters))
-        is_mutual = partners[partners] == rows
-        leads = is_mutual & (clusters.id < clusters.id[partners])
-        a, b = clusters.take(leads), clusters.take(partners[leads])
-        cost, n = np.max([costs[leads], a.height, b.height], axis=0), a.n + b.n
-        yield pa.record_batch([a.id, b.id, a.n, b.n, cost], list(MERGE))
-        united = a.id, n, cost, a.features + (b.features - a.features) * (b.n / n)[:, None]
-        columns = zip(united, clusters.take(~is_mutual), strict=True)
-        clusters = _Clusters(*map(np.concatenate, columns))
-
-
-def _rough_costs(a: _Clusters, b: _Clusters) -> tuple[np.ndarray, float]:
-    """All costs from a matrix product, and a bound on the error of its squared distances."""
-    x, y = a.features - b.features[0], b.features - b.features[0]
-    xx, yy = np.einsum("ij,ij->i", x, x), np.einsum("ij,ij->i", y, y)
-    costs = (xx[:, None] + yy - 2 * x @ y.T) / (1 / a.n[:, None] + 1 / b.n)
-    costs[a.id[:, None] == b.id] = np.inf
-    return costs, ROUNDING * (xx.max() + yy.max())
-
-
-def _cheapest(
-    own: _Clusters, others: _Clusters, rough: np.ndarray, noise: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of ``own``, their cheapest partners' rows, and the costs; ties go to the lowest id.
-
-    Whatever the product cannot rule out is priced exactly, so both ends of a pair see one cost.
-    """
-    reach = rough.min(axis=1) * (1 + 2.0 ** (2 - COST_BITS)) + 2 * noise * own.n + NO_COST
-    rows, partners = np.nonzero(rough < reach[:, None])
-    squared = [np.zeros(0)]
-    for some, theirs in zip(in_blocks(rows), in_blocks(partners), strict=True):
-        squared.append(((own.features[some] - others.features[theirs]) ** 2).sum(axis=1))
-    exact = np.concatenate(squared) / (1 / own.n[rows] + 1 / others.n[partners])
-    fractions, exponents = np.frexp(np.where(exact < NO_COST, 0, exact))
-    costs = np.ldexp(np.rint(np.ldexp(fractions, COST_BITS)), exponents - COST_BITS)
-    order = sort_order(rows, costs, others.id[partners])
-    best = order[np.diff(rows[order], prepend=-1) > 0]
-    return rows[best], partners[best], costs[best]
-
-
 def _copies(vectors: DataFrame, clusters: DataFrame) -> DataFrame:
     """Each track whose vector a lower one has too, as ``right_id``, with the lowest such."""
     repeated = clusters.where("n > 1").selectExpr("features", "id", "n AS n_rows")

@@ -82,7 +82,7 @@ def test_thousands_of_vectors_merge_in_few_rounds(spark, caplog):
     ids = np.arange(2500) * 3 - 100
     tree = WardTree.build(vectors_of(spark, ids, points))
     assert_same_merges(tree.merges, sequential_merges(ids, points))
-    assert 3 < caplog.text.count("clusters merged into") < 25
+    assert 1 < caplog.text.count("clusters merged into") < 10
 
 
 @pytest.mark.parametrize("limits", ["spark", "tight_limits"])
@@ -101,6 +101,12 @@ def test_ties_and_a_mass_of_copies_merge_in_order_of_ids(spark, request, limits)
     assert rows(tree.cuts(vectors, [*ks, 91])) == sorted(cuts)
 
 
+def test_a_blob_of_many_blocks_merges_across_them(spark, tight_limits):
+    points = np.random.default_rng(2).normal(size=(70, 40))
+    tree = WardTree.build(vectors_of(spark, range(70), points))
+    assert_same_merges(tree.merges, sequential_merges(range(70), points))
+
+
 def test_vectors_that_differ_by_rounding_count_as_copies(spark):
     points = [[0.0], [1e-8], [5.0], [0.0], [1e-8], [5.0], [-1e-9], [9.0]]
     tree = WardTree.build(vectors_of(spark, range(8), points))
