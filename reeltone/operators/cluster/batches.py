@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import suppress
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
+from reeltone.operators.cluster.seeding import Seeds, TooFewVectors, draw_seeds
 from reeltone.sources.scratch import scratch_folder
 
 _PREFIX = "batch_no="
@@ -28,8 +31,12 @@ class Batches:
         for number in self._folder.numbers(_PREFIX):
             yield number, self._read(f"{self._folder.path}/{_PREFIX}{number}")
 
-    def all(self) -> DataFrame:
-        return self._read(self._folder.path)
+    def seeds(self, k: int) -> Seeds:
+        """:func:`draw_seeds`, which reads the later batches only if the first is too small."""
+        for _, first in islice(self, 1):
+            with suppress(TooFewVectors):
+                return draw_seeds(first, k)
+        return draw_seeds(self._read(self._folder.path), k)
 
     def _read(self, path: str) -> DataFrame:
         reader = self._folder.spark.read.schema(self._schema).option("basePath", self._folder.path)

@@ -24,7 +24,6 @@ from reeltone.operators.cluster.kmeans import Clustering, Problem, all_starts, b
 from reeltone.operators.cluster.last_round import LastRound
 from reeltone.operators.cluster.lineage import Lineage, lineage_table
 from reeltone.operators.cluster.merging import merge_down, without_gaps
-from reeltone.operators.cluster.seeding import draw_seeds
 from reeltone.operators.cluster.summaries import Summaries, summarize_each
 from reeltone.sources.scratch import cached, small_frame
 from reeltone.sources.store import Store, Table
@@ -68,8 +67,9 @@ class ClusterState:
         return self.lineage.resolve(members, table)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The summaries, each with the recent ``given_ids`` of its members, and the
-        ``lineage_version`` that holds the older ones.
+        """The summaries, each with the recent ``given_ids`` under which members were recorded.
+
+        ``lineage_version`` names the stored table of the older ones.
         """
         ids, recent = self.summaries.cluster_id, self.lineage.recent
         given = [[old for old, new in recent.items() if new == cluster] for cluster in ids]
@@ -107,7 +107,7 @@ class IncrementalClusterer:
         to the final mean without a join.
         """
         batches, state = Batches(vectors), ClusterState()
-        seeds = draw_seeds(batches.all(), self.k).centres()
+        seeds = batches.seeds(self.k).centres()
         scratch = Store(vectors.sparkSession)
         log, lineage = scratch.table("members"), lineage_table(scratch)
         carried = (*IDENTITY, "features") if measure else IDENTITY
@@ -119,8 +119,7 @@ class IncrementalClusterer:
         state = state.finished()
         members = state.resolve(log.read_all(), lineage)
         if measure:
-            measured = with_distance_to_own(members, state.summaries.means())
-            members = measured.drop("features")
+            members = with_distance_to_own(members, state.summaries.means()).drop("features")
         return state.summaries, members
 
     def absorb(

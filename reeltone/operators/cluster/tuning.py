@@ -36,7 +36,7 @@ def sweep(
     ``batch_outliers`` counts, for each batch in turn, the vectors beyond the run's threshold.
     """
     batches = Batches(vectors)
-    seeds = draw_seeds(batches.all(), max(ks)).features
+    seeds = batches.seeds(max(ks)).features
     runs = [
         Run(IncrementalClusterer(k, limit, iterations), ClusterState(), Centres.numbered(seeds[:k]))
         for k in sorted(set(ks))

@@ -9,14 +9,16 @@ from hypothesis.extra.numpy import arrays
 from reeltone.functions.geometry import Centres
 from reeltone.operators.cluster import features, genres, merging, quality, silhouette, tiles
 from reeltone.operators.cluster.assignment import assign
+from reeltone.operators.cluster.batches import Batches
 from reeltone.operators.cluster.choose_k import score_cuts
 from reeltone.operators.cluster.classifier import GenreClassifier
 from reeltone.operators.cluster.diameter import farthest_pairs
 from reeltone.operators.cluster.drift import feature_drift
 from reeltone.operators.cluster.exemplars import Exemplars
 from reeltone.operators.cluster.incremental import ClusterState, IncrementalClusterer
-from reeltone.operators.cluster.lineage import lineage_table
 from reeltone.operators.cluster.kmeans import TOLERANCE, Problem, all_starts, kmeans
+from reeltone.operators.cluster.lineage import lineage_table
+from reeltone.operators.cluster.seeding import draw_seeds
 from reeltone.operators.cluster.summaries import Summaries, cluster_spread
 from reeltone.operators.cluster.three_sets import ThreeSetClusterer
 from reeltone.operators.cluster.ward import Hierarchy
@@ -179,6 +181,12 @@ def test_one_incremental_step(members):
     assert final.summaries.square_sum.tolist() == [[208, 24], [2500, 2500]]
 
 
+@pytest.mark.parametrize("k", [2, 5])
+def test_seeds_come_from_later_batches_only_if_the_first_is_too_small(members, k):
+    vectors = members.withColumn("batch_no", (members.track_id / 4).cast("int"))
+    assert Batches(vectors).seeds(k).track_id.tolist() == draw_seeds(vectors, k).track_id.tolist()
+
+
 def test_the_state_stays_flat_over_200_batches_and_still_resolves_every_member(spark, store):
     generator, table = np.random.default_rng(0), lineage_table(store)
     state, holders, sizes = ClusterState(), {}, []
