@@ -9,6 +9,7 @@ some runs of words are units too, chosen by their content with the winnowing rul
 Wilkerson and Aiken (2003): wherever a long enough passage recurs, the same runs are chosen in it.
 They can stop short of the passage's ends. So a second scan extends the runs near the edge of a
 cut word by word, in all their occurrences, and these longer units are grouped in the same way.
+All extensions of one end travel as one row, unless its run is so common that they must part.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltone import settings
 from reeltone.functions.numeric import total
 from reeltone.llm.batches import portions, utf8
 from reeltone.llm.corpus import DOCUMENT_KEY, MAX_SIEVE_WORDS, Corpus
 from reeltone.llm.shuffles import releasing_shuffles
 from reeltone.llm.spans import RANGES, cut_out, merge_ranges, merged, total_length
 from reeltone.llm.tokens import LETTERS_AND_DIGITS, Tokens, scramble
-from reeltone.operators.skew import Lookup
+from reeltone.operators.skew import MAX_HOT_KEYS, Lookup, sample_fraction
 from reeltone.sources.scratch import materialize_with
 
 UNIT_ENDS = {"line": rb"\n", "paragraph": rb"\n(?:[ \t\r]*+\n)++"}
@@ -42,6 +44,11 @@ _OCCURRENCES = (
     "rank double, id bigint, mark bigint, start bigint, end bigint, before int, after int, "
     "digest_high bigint, digest_low bigint, is_beaten boolean"
 )
+# Units of one text that share the low half of their digests.
+_BUNDLES = (
+    "rank double, id bigint, mark bigint, digest_low bigint, is_beaten boolean, "
+    "start array<int>, end array<int>, digest_high array<bigint>"
+)
 # Each of these picks six bits of a key, which name a bit of its cell in the sieve.
 _MARK_SHIFTS = (34, 40, 46, 52, 58)
 
@@ -89,8 +96,9 @@ def remove_repeats(
         with releasing_shuffles(docs.sparkSession):
             stretches, (n_ends,) = materialize_with(_stretches(later), total(F.size("loose_ends")))
         sieve = docs.sparkSession.sparkContext.broadcast(EndSieve.of(stretches, n_ends))
-        extended = texts.mapInArrow(lambda part: cutter.extensions(sieve.value, part), _OCCURRENCES)
-        later = stretches.select(*_SPAN).union(_later_occurrences(extended).select(*_SPAN))
+        bundles = texts.mapInArrow(lambda part: cutter.extensions(sieve.value, part), _BUNDLES)
+        extended = _later_occurrences(_unbundled(bundles.repartition("digest_low")))
+        later = stretches.select(*_SPAN).union(extended.select(*_SPAN))
     spans = merged(F.collect_set(F.struct("start", "end")))
     by_document = later.groupBy(*DOCUMENT_KEY).agg(spans.alias("removed"))
     with releasing_shuffles(docs.sparkSession):
@@ -115,12 +123,21 @@ def _later_occurrences(occurrences: DataFrame) -> DataFrame:
     return occurrences.withColumn("is_later", is_later).where("is_later")
 
 
+def _unbundled(bundles: DataFrame) -> DataFrame:
+    units = bundles.select("*", F.posexplode("digest_high").alias("place", "high"))
+    span = {name: F.get(name, "place").cast("bigint") for name in ("start", "end")}
+    return units.withColumns({**span, "digest_high": F.col("high")}).drop("place", "high")
+
+
 def _stretches(later: DataFrame) -> DataFrame:
     """Each stretch that ``later`` units cover, with the ``loose_ends`` of the runs in it.
 
     An end is loose if extending it can reach beyond the stretch. The high half of a run's digest
-    names its left end, and the low half its right.
+    names its left end, and the low half its right. ``sampled`` has the digests of a few units,
+    drawn so that the common ones show.
     """
+    fraction = sample_fraction(settings.TILE_ROWS.get(later.sparkSession))
+    sampled = F.when(F.rand(seed=0) < fraction, F.array(*_DIGEST))
     in_text = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", "end")
     covered = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.col("start") > F.coalesce(covered, F.lit(-1)), F.col("start"))
@@ -130,26 +147,33 @@ def _stretches(later: DataFrame) -> DataFrame:
     return (
         later.withColumn("opening", opening)
         .withColumn("opening", F.max("opening").over(in_text))
+        .withColumn("sampled", sampled)
         .groupBy(*DOCUMENT_KEY, "opening")
         .agg(
             F.max("end").alias("end"),
             F.collect_set(left).alias("lefts"),
             F.collect_set(right).alias("rights"),
+            F.flatten(F.collect_set("sampled")).alias("sampled"),
         )
         .select(
             *DOCUMENT_KEY,
             F.col("opening").alias("start"),
             "end",
             F.array_union("lefts", loose_rights).alias("loose_ends"),
+            "sampled",
         )
     )
 
 
 @dataclass(frozen=True)
 class EndSieve:
-    """A Bloom filter of loose ends. Extending any other end that it passes changes no result."""
+    """A Bloom filter of loose ends. Extending any other end that it passes changes no result.
+
+    The ``crowded`` ends are those of the commonest runs. They only decide where a unit is sent.
+    """
 
     cells: np.ndarray
+    crowded: np.ndarray
 
     @classmethod
     def of(cls, stretches: DataFrame, n_ends: int) -> EndSieve:
@@ -162,7 +186,11 @@ class EndSieve:
             .toArrow()
         )
         cells[filled["cell"].to_numpy()] = filled["marks"].to_numpy()
-        return cls(cells)
+        limit = settings.TILE_ROWS.get(stretches.sparkSession)
+        counts = stretches.select(F.explode("sampled").alias("key")).groupBy("key").count()
+        crowded = counts.where(F.col("count") > limit * sample_fraction(limit))
+        commonest = crowded.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
+        return cls(cells, commonest["key"].to_numpy())
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         marks = np.bitwise_or.reduce([1 << (keys >> n & 63) for n in _MARK_SHIFTS])
@@ -193,13 +221,15 @@ class UnitCutter:
     def extensions(
         self, sieve: EndSieve, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """:meth:`occurrences` for the extended runs, settled a portion and a length at a time."""
+        """The extended runs in bundles, settled a portion and a length at a time."""
         for batch in filter(len, batches):
             n_done = 0
             for texts in portions(batch["text"]):
                 documents = batch.drop_columns("text").slice(n_done, len(texts))
-                for units in filter(len, self._extended(sieve, texts)):
-                    yield _as_rows(documents, *_condensed(*_settled(documents, units)))
+                lengths = filter(len, self._extended(sieve, texts))
+                if found := [_condensed(*_settled(documents, units)) for units in lengths]:
+                    units, is_beaten = map(np.concatenate, zip(*found, strict=True))
+                    yield _as_bundles(documents, *_condensed(units, is_beaten))
                 n_done += len(texts)
 
     def _units(self, texts: list[bytes]) -> np.ndarray:
@@ -214,7 +244,11 @@ class UnitCutter:
         return np.hstack([owners, words.code_points(in_bytes, owners), _digests(hashes, units)])
 
     def _extended(self, sieve: EndSieve, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """The chosen runs with one word more at a loose end, with two more, and so on."""
+        """The chosen runs with one word more at a loose end, with two more, and so on.
+
+        The high half of a digest takes in every added word. The low half takes in only the first,
+        which keeps an end's units together; at a crowded end it takes in all, which parts them.
+        """
         words = _words(texts)
         hashes, owners = words.hashes(), words.text_numbers()
         runs = _winnowed(words, hashes, owners, self.passage_words)
@@ -223,10 +257,12 @@ class UnitCutter:
         first, last = runs[run, 0], runs[run, 1] - 1
         owner, key, chain = owners[first], digests[run, side], digests[run, 1 - side]
         starts, ends = words.code_points(np.stack([words.starts, words.ends]), owners)
-        for _ in range(_margin(self.passage_words)):
+        is_crowded = np.isin(key, sieve.crowded)
+        for step in range(_margin(self.passage_words)):
             first, last = first - (1 - side), last + side
             added = hashes.take(np.where(side, last, first), mode="clip")
             chain = scramble(chain.view(np.uint64) + added).view(np.int64)
+            key = np.where(is_crowded | (step == 0), key + chain, key)
             is_inside = (first >= words.bounds[owner]) & (last < words.bounds[owner + 1])
             span = starts.take(first, mode="clip"), ends.take(last, mode="clip")
             yield np.column_stack([owner, *span, *span, chain, key])[is_inside]
@@ -319,3 +355,20 @@ def _as_rows(documents: pa.RecordBatch, units: np.ndarray, is_beaten: np.ndarray
     before, after = (start - reach_start).astype(np.int32), (reach_end - end).astype(np.int32)
     columns = [*documents.take(row).columns, start, end, before, after, high, low, is_beaten]
     return pa.record_batch(columns, [*_RANKING, "before", "after", *_DIGEST, "is_beaten"])
+
+
+def _as_bundles(
+    documents: pa.RecordBatch, units: np.ndarray, is_beaten: np.ndarray
+) -> pa.RecordBatch:
+    """Rows of :data:`_BUNDLES`. The beaten units of a text make one, which may go to any task."""
+    row, start, end, _, _, high, low = units.T
+    low = np.where(is_beaten, documents["mark"].to_numpy()[row] + row, low)
+    order = np.lexsort([low, is_beaten, row])
+    labels = np.column_stack([row, is_beaten, low])[order]
+    openings = np.flatnonzero(np.diff(labels, axis=0, prepend=-1).any(axis=1))
+    offsets, first = np.append(openings, len(order)), order[openings]
+    fields = start.astype(np.int32), end.astype(np.int32), high
+    lists = [pa.ListArray.from_arrays(offsets, field[order]) for field in fields]
+    columns = [*documents.take(row[first]).columns, low[first], is_beaten[first], *lists]
+    names = [*documents.column_names, "digest_low", "is_beaten", "start", "end", "digest_high"]
+    return pa.record_batch(columns, names)

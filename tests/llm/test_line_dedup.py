@@ -124,6 +124,22 @@ def test_a_passage_goes_to_its_very_ends(spark, tight_limits, monkeypatch, sieve
     assert all(f"é{n}x4 " in found[100 + n] for n in range(30))
 
 
+@pytest.mark.parametrize("limits", ["spark", "tight_limits"])
+def test_a_common_passage_is_extended_alike_in_bundles_and_apart(spark, request, limits):
+    request.getfixturevalue(limits)
+    passage = " ".join(f"p{place}" for place in range(60))
+    tails = [" ".join(f"t{n % 5}x{place}" for place in range(n % 13)) for n in range(120)]
+    texts = {n: f"a{n} {passage} {tail} z{n}" for n, tail in enumerate(tails)}
+    deduped = remove_repeats(documents(spark, texts.items()).repartition(8))
+    cut = {
+        (doc_id, word.start())
+        for doc_id, spans in rows(deduped, "doc_id", "removed")
+        for span in spans
+        for word in re.compile(r"\w+").finditer(texts[doc_id], *span)
+    }
+    assert cut == later_words(texts.items(), 50)
+
+
 def test_paragraphs_and_ranks(spark):
     paragraph = "one two three\nfour five six"
     records = [
