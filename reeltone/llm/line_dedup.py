@@ -42,7 +42,7 @@ _RANKING = ("rank", *_SPAN)
 _DIGEST = ("digest_high", "digest_low")
 _OCCURRENCES = (
     "rank double, id bigint, mark bigint, start bigint, end bigint, before int, after int, "
-    "digest_high bigint, digest_low bigint, is_beaten boolean"
+    "digest_high bigint, digest_low bigint, is_beaten boolean, is_line boolean"
 )
 # Units of one text that share the low half of their digests.
 _BUNDLES = (
@@ -73,7 +73,8 @@ def remove_repeats(
     lowest offset, so repeats within one text go as well.
 
     Adds ``deduped_text``, ``removed``, the spans that were cut, in code points of the original,
-    and their total length ``removed_chars``.
+    and their total length ``removed_chars``. Of these, ``line_chars`` went as whole lines or
+    paragraphs, and ``passage_chars`` only as part of a passage.
 
     Each batch of texts first settles its own repeats, so a line that a third of all documents
     share sends one contender per batch to its digest's task. Only texts that lose something are
@@ -98,18 +99,27 @@ def remove_repeats(
         sieve = docs.sparkSession.sparkContext.broadcast(EndSieve.of(stretches, n_ends))
         bundles = texts.mapInArrow(lambda part: cutter.extensions(sieve.value, part), _BUNDLES)
         extended = _later_occurrences(_unbundled(bundles.repartition("digest_low")))
-        later = stretches.select(*_SPAN).union(extended.select(*_SPAN))
-    spans = merged(F.collect_set(F.struct("start", "end")))
-    by_document = later.groupBy(*DOCUMENT_KEY).agg(spans.alias("removed"))
+        later = stretches.select(*_SPAN, "line_chars").union(extended.select(*_SPAN, F.lit(0)))
+    spans = merged(F.collect_set(F.struct("start", "end"))).alias("removed")
+    line_chars = F.sum("line_chars") if passage_words else _covered_by_lines()
+    by_document = later.groupBy(*DOCUMENT_KEY).agg(spans, line_chars.alias("line_chars"))
     with releasing_shuffles(docs.sparkSession):
         removed = Lookup.computed(by_document, *DOCUMENT_KEY)
     result = (
         corpus.with_exceptions(removed)
         .withColumn("removed", F.coalesce("removed", F.array().cast(RANGES)))
         .withColumn("removed_chars", total_length(F.col("removed")))
+        .withColumn("line_chars", F.coalesce("line_chars", F.lit(0)))
+        .withColumn("passage_chars", F.col("removed_chars") - F.col("line_chars"))
         .withColumn("deduped_text", cut_out(F.col("original"), F.col("removed")))
     )
-    return corpus.restore(result, "deduped_text", "removed", "removed_chars")
+    sizes = "removed_chars", "line_chars", "passage_chars"
+    return corpus.restore(result, "deduped_text", "removed", *sizes)
+
+
+def _covered_by_lines() -> Column:
+    """The code points in a group's lines or paragraphs; one that is listed twice counts once."""
+    return total_length(merged(F.collect_set(F.when(F.col("is_line"), F.struct("start", "end")))))
 
 
 def _later_occurrences(occurrences: DataFrame) -> DataFrame:
@@ -154,6 +164,7 @@ def _stretches(later: DataFrame) -> DataFrame:
             F.collect_set(left).alias("lefts"),
             F.collect_set(right).alias("rights"),
             F.flatten(F.collect_set("sampled")).alias("sampled"),
+            _covered_by_lines().alias("line_chars"),
         )
         .select(
             *DOCUMENT_KEY,
@@ -161,6 +172,7 @@ def _stretches(later: DataFrame) -> DataFrame:
             "end",
             F.array_union("lefts", loose_rights).alias("loose_ends"),
             "sampled",
+            "line_chars",
         )
     )
 
@@ -202,7 +214,7 @@ class UnitCutter:
     """Finds the units of texts.
 
     Each is a row: its text's number, its start and end, the start and end that extending it can
-    reach, and its digest's halves.
+    reach, its digest's halves, and whether it is a line or paragraph.
     """
 
     unit_end: bytes
@@ -214,7 +226,7 @@ class UnitCutter:
         for batch in filter(len, batches):
             documents, found, n_done = batch.drop_columns("text"), [], 0
             for texts in portions(batch["text"]):
-                found.append(self._units(texts) + [n_done, 0, 0, 0, 0, 0, 0])
+                found.append(self._units(texts) + [n_done, 0, 0, 0, 0, 0, 0, 0])
                 n_done += len(texts)
             yield _as_rows(documents, *_settled(documents, np.concatenate(found)))
 
@@ -236,12 +248,13 @@ class UnitCutter:
         """The lines or paragraphs, and the chosen runs."""
         words = _words(texts)
         hashes, owners = words.hashes(), words.text_numbers()
-        units = self._between_breaks(words)
+        units = lines = self._between_breaks(words)
         if self.passage_words:
-            units = np.concatenate([units, _winnowed(words, hashes, owners, self.passage_words)])
+            units = np.concatenate([lines, _winnowed(words, hashes, owners, self.passage_words)])
         owners = owners[units[:, :1]]
         in_bytes = np.hstack([units[:, 2:], self._reach(words, units, owners[:, 0])])
-        return np.hstack([owners, words.code_points(in_bytes, owners), _digests(hashes, units)])
+        spans, is_line = words.code_points(in_bytes, owners), np.arange(len(units)) < len(lines)
+        return np.column_stack([owners, spans, _digests(hashes, units), is_line])
 
     def _extended(self, sieve: EndSieve, texts: list[bytes]) -> Iterator[np.ndarray]:
         """The chosen runs with one word more at a loose end, with two more, and so on.
@@ -265,7 +278,7 @@ class UnitCutter:
             key = np.where(is_crowded | (step == 0), key + chain, key)
             is_inside = (first >= words.bounds[owner]) & (last < words.bounds[owner + 1])
             span = starts.take(first, mode="clip"), ends.take(last, mode="clip")
-            yield np.column_stack([owner, *span, *span, chain, key])[is_inside]
+            yield np.column_stack([owner, *span, *span, chain, key, np.zeros_like(key)])[is_inside]
 
     def _reach(self, words: Tokens, units: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """The range of bytes to which each unit can grow; a line as long as a run stands for it."""
@@ -327,9 +340,9 @@ def _settled(documents: pa.RecordBatch, units: np.ndarray) -> tuple[np.ndarray,
     """The ``units`` of one batch, and which are beaten: all but the earliest of each digest."""
     rank, doc_id, mark = (column.to_numpy() for column in documents.columns)
     standing = np.argsort(np.lexsort([mark, doc_id, rank]))
-    row, start, end, _, _, high, low = units.T
+    row, start, end, _, _, high, low, _ = units.T
     units = units[np.lexsort([-end, standing[row] << 32 | start, high])]
-    row, start, end, _, _, high, low = units.T
+    row, start, end, _, _, high, low, _ = units.T
 
     is_beaten = np.zeros(len(row), bool)
     is_beaten[1:] = (high[1:] == high[:-1]) & (low[1:] == low[:-1])
@@ -345,23 +358,24 @@ def _condensed(units: np.ndarray, is_beaten: np.ndarray) -> tuple[np.ndarray, np
     row, start, end = units[is_beaten, :3].T
     spans = np.column_stack(merge_ranges(row << 32 | start, row << 32 | end))
     offsets = spans & 0xFFFFFFFF
-    united = np.hstack([spans[:, :1] >> 32, offsets, offsets, np.zeros_like(offsets)])
+    united = np.hstack([spans[:, :1] >> 32, offsets, offsets, np.zeros((len(spans), 3), np.int64)])
     units = np.concatenate([united, units[~is_beaten]])
     return units, np.arange(len(units)) < len(united)
 
 
 def _as_rows(documents: pa.RecordBatch, units: np.ndarray, is_beaten: np.ndarray) -> pa.RecordBatch:
-    row, start, end, reach_start, reach_end, high, low = units.T
+    row, start, end, reach_start, reach_end, high, low, is_line = units.T
     before, after = (start - reach_start).astype(np.int32), (reach_end - end).astype(np.int32)
     columns = [*documents.take(row).columns, start, end, before, after, high, low, is_beaten]
-    return pa.record_batch(columns, [*_RANKING, "before", "after", *_DIGEST, "is_beaten"])
+    names = [*_RANKING, "before", "after", *_DIGEST, "is_beaten", "is_line"]
+    return pa.record_batch([*columns, is_line.astype(bool)], names)
 
 
 def _as_bundles(
     documents: pa.RecordBatch, units: np.ndarray, is_beaten: np.ndarray
 ) -> pa.RecordBatch:
     """Rows of :data:`_BUNDLES`. The beaten units of a text make one, which may go to any task."""
-    row, start, end, _, _, high, low = units.T
+    row, start, end, _, _, high, low, _ = units.T
     low = np.where(is_beaten, documents["mark"].to_numpy()[row] + row, low)
     order = np.lexsort([low, is_beaten, row])
     labels = np.column_stack([row, is_beaten, low])[order]

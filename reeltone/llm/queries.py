@@ -92,6 +92,8 @@ def repeated_lines_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_removed"),
         "removed_chars",
         _listed(F.col("removed"), "start", "end").alias("removed_spans"),
+        "line_chars",
+        "passage_chars",
     )
 
 

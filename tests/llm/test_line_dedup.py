@@ -14,7 +14,7 @@ from tests.llm.support import assert_columns_survive, documents, prose, table, w
 from tests.support import rows
 
 LINE = "Ünder the old stone bridge, İ wait."
-RESULTS = ("deduped_text", "removed", "removed_chars")
+RESULTS = ("deduped_text", "removed", "removed_chars", "line_chars", "passage_chars")
 
 
 def one_by_one(texts):
@@ -51,7 +51,11 @@ def test_the_query_reports_what_it_cut_at_original_offsets(spark, sample_dir):
     texts = dict(rows(read_table(spark, sample_dir, "documents"), "doc_id", "text"))
     found = queries.repeated_lines_removed(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in found) == sorted(texts)
+    without_lines = dict(one_by_one(texts.items()))
+    assert any(row.line_chars and row.passage_chars for row in found)
     for row in found:
+        assert row.line_chars == len(texts[row.doc_id]) - len(without_lines[row.doc_id])
+        assert row.passage_chars == len(without_lines[row.doc_id]) - len(row.text)
         edges = [0, *map(int, re.findall(r"\d+", row.removed_spans)), None]
         kept = zip(edges[::2], edges[1::2], strict=True)
         assert row.text == "".join(texts[row.doc_id][start:end] for start, end in kept)
@@ -87,6 +91,7 @@ def test_the_query_cuts_all_later_lines_and_passages_and_only_repeats(spark, sam
 def test_a_much_repeated_row_is_spread_over_tasks(spark, tight_limits):
     docs = documents(spark, [(0, LINE)] + [(1, f"{prose(1, 300)}\n{LINE}")] * 900).repartition(8)
     deduped = remove_repeats(docs, passage_words=None).where(F.col("removed_chars") == len(LINE))
+    deduped = deduped.where("line_chars = removed_chars AND passage_chars = 0")
     sizes = Counter(rows(deduped, F.spark_partition_id(), "deduped_text")).values()
     assert sum(sizes) == 900 and max(sizes) < 600
 
@@ -187,4 +192,4 @@ def test_odd_rows(spark, n_partitions):
 
 def test_empty_tables_and_tables_without_words(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
-    assert rows(remove_repeats(documents(spark, [(1, "?")])), *RESULTS) == [("?", [], 0)]
+    assert rows(remove_repeats(documents(spark, [(1, "?")])), *RESULTS) == [("?", [], 0, 0, 0)]
