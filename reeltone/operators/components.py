@@ -3,6 +3,10 @@
 This is the alternating large-star and small-star method of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). Both steps keep the components intact and never add
 edges, and a chain of n nodes collapses in about log n iterations.
+
+Every large component ends as a star, so hubs are the rule. A node's lowest neighbour is found by
+an aggregate that combines in each task, and is joined back by a measured broadcast or with the
+hubs salted. No task has to gather the edges of a hub.
 """
 
 from __future__ import annotations
@@ -10,47 +14,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltone import settings
-from reeltone.operators.skew import Groups, hot_keys
-from reeltone.sources.scratch import materialize, materialize_with
+from reeltone.operators.skew import Lookup
+from reeltone.sources.scratch import materialize
+from reeltone.sources.store import Store
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """One row per node with an edge to another: ``node``, and ``component``, its lowest node."""
-    spark = edges.sparkSession
+    store = Store(edges.sparkSession)
     # Throughout, an edge points from its higher end, ``node``, to its lower end, ``other``.
-    edges, (n_nodes,) = materialize_with(
+    edges = materialize(
         edges.where(F.col(a) != F.col(b))
         .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
-        .distinct(),
-        F.approx_count_distinct("node") + F.approx_count_distinct("other"),
+        .distinct()
     )
-    may_have_hubs = n_nodes > settings.HOT_KEY_ROWS.get(spark)
-    node, other, lowest = map(F.col, ("node", "other", "lowest"))
     while True:
-        both_ways = edges.select(F.stack(F.lit(2), node, other, other, node).alias("node", "other"))
-        known, (n_further,) = materialize_with(
-            _with_lowest(both_ways, may_have_hubs), F.count_if((lowest < node) & (other != lowest))
-        )
+        both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        lowest = _lowest_neighbors(both_ways)
         # Only stars are left once no node that points to a lower one has a further edge.
-        if not n_further:
-            component = F.least(node, lowest).alias("component")
-            return known.where(other == lowest).select(node, component)
-        edges = materialize(_small_star(_large_star(known), may_have_hubs))
+        if not lowest.table.where("lowest < node AND n_rows > 1").count():
+            return lowest.table.selectExpr("node", "least(node, lowest) AS component")
+        # A checkpoint would inherit the joins' size estimate, which is squared at every step.
+        edges = store.save("edges", _small_star(_large_star(both_ways, lowest)))
+
+
+def _lowest_neighbors(edges: DataFrame) -> Lookup:
+    measures = F.min("other").alias("lowest"), F.count("*").alias("n_rows")
+    return Lookup.counted(edges.groupBy("node").agg(*measures), "node")
 
 
-def _large_star(known: DataFrame) -> DataFrame:
-    """Link each node's higher neighbours to the lowest node that it knows."""
-    return known.where("other > node").selectExpr("other AS node", "least(node, lowest) AS other")
+def _large_star(both_ways: DataFrame, lowest: Lookup) -> DataFrame:
+    """Link each node's higher neighbours to the lowest node that it knows; cheap to read again."""
+    known = lowest.attach(both_ways.where("other > node"))
+    linked = known.selectExpr("other AS node", "least(node, lowest) AS other")
+    return linked if lowest.is_small() else materialize(linked)
 
 
-def _small_star(edges: DataFrame, may_have_hubs: bool) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of those."""
     end = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    linked = _with_lowest(edges, may_have_hubs)
+    linked = _lowest_neighbors(edges).attach(edges)
     return linked.select(end.alias("node"), F.col("lowest").alias("other")).distinct()
-
-
-def _with_lowest(edges: DataFrame, may_have_hubs: bool) -> DataFrame:
-    hubs = hot_keys(edges, ["node"]) if may_have_hubs else None
-    return Groups.split(edges, ["node"], hubs).with_totals(lowest=F.min("other"))

@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reeltone.functions.geometry import Centres
-from reeltone.operators.components import connected_components
+from reeltone.operators.components import _large_star, _lowest_neighbors, connected_components
 from reeltone.operators.ordering import exact_quantile, with_position, with_running_totals
 from reeltone.operators.skew import Groups, Lookup, hot_keys
 from reeltone.sources.scratch import checkpoint_folder, scratch_folder
@@ -98,6 +98,15 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert found == expected + [(node, 1000) for node in (*range(1000, 1100), 2000)]
 
 
+@pytest.mark.parametrize("limits", ["spark", "tight_limits"])
+def test_the_edges_of_a_hub_stay_spread_over_tasks(spark, request, limits):
+    request.getfixturevalue(limits)
+    spokes = spark.range(1, 4001, numPartitions=8).selectExpr("0L AS node", "id AS other")
+    linked = _large_star(spokes, _lowest_neighbors(spokes))
+    tasks = [task for task, other in rows(linked, F.spark_partition_id(), "other") if other == 0]
+    assert len(tasks) == 4000 and max(map(tasks.count, set(tasks))) < 2000
+
+
 def test_a_failed_write_leaves_the_previous_version(spark, store):
     table = store.table("numbers")
     table.write(spark.range(3))
