@@ -30,7 +30,7 @@ from reeltone.llm.batches import portions, utf8
 from reeltone.llm.corpus import DOCUMENT_KEY, MAX_SIEVE_WORDS, Corpus
 from reeltone.llm.shuffles import releasing_shuffles
 from reeltone.llm.spans import RANGES, cut_out, merge_ranges, merged, total_length
-from reeltone.llm.tokens import LETTERS_AND_DIGITS, Tokens, scramble
+from reeltone.llm.tokens import GOLDEN, LETTERS_AND_DIGITS, Tokens, scramble
 from reeltone.operators.skew import MAX_HOT_KEYS, Lookup, sample_fraction
 from reeltone.sources.scratch import materialize_with
 
@@ -49,6 +49,7 @@ _BUNDLES = (
     "rank double, id bigint, mark bigint, digest_low bigint, is_beaten boolean, "
     "start array<int>, end array<int>, digest_high array<bigint>"
 )
+_SPANS = "id bigint, mark bigint, start bigint, end bigint"
 # Each of these picks six bits of a key, which name a bit of its cell in the sieve.
 _MARK_SHIFTS = (34, 40, 46, 52, 58)
 
@@ -98,7 +99,9 @@ def remove_repeats(
             stretches, (n_ends,) = materialize_with(_stretches(later), total(F.size("loose_ends")))
         sieve = docs.sparkSession.sparkContext.broadcast(EndSieve.of(stretches, n_ends))
         bundles = texts.mapInArrow(lambda part: cutter.extensions(sieve.value, part), _BUNDLES)
-        extended = _later_occurrences(_unbundled(bundles.repartition("digest_low")))
+        in_order = "digest_low", "rank", *DOCUMENT_KEY
+        bundles = bundles.repartition("digest_low").sortWithinPartitions(*in_order)
+        extended = bundles.mapInArrow(_later_extensions, _SPANS)
         later = stretches.select(*_SPAN, "line_chars").union(extended.select(*_SPAN, F.lit(0)))
     spans = merged(F.collect_set(F.struct("start", "end"))).alias("removed")
     line_chars = F.sum("line_chars") if passage_words else _covered_by_lines()
@@ -133,10 +136,38 @@ def _later_occurrences(occurrences: DataFrame) -> DataFrame:
     return occurrences.withColumn("is_later", is_later).where("is_later")
 
 
-def _unbundled(bundles: DataFrame) -> DataFrame:
-    units = bundles.select("*", F.posexplode("digest_high").alias("place", "high"))
-    span = {name: F.get(name, "place").cast("bigint") for name in ("start", "end")}
-    return units.withColumns({**span, "digest_high": F.col("high")}).drop("place", "high")
+def _later_extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans that all but the earliest unit of each digest cover, united within each bundle.
+
+    The bundles come by their low half and then from the earliest on. So only the winners of a
+    batch's last low half are carried into the next, however many rivals are still to come.
+    """
+    winners = np.zeros((0, 5), np.int64)
+    for batch in filter(len, batches):
+        row = batch["start"].value_parent_indices().to_numpy()
+        start, end, high = (batch[n].flatten().to_numpy() for n in ("start", "end", "digest_high"))
+        low, doc_id, mark = (batch[n].to_numpy()[row] for n in ("digest_low", *DOCUMENT_KEY))
+        is_later = batch["is_beaten"].to_numpy(zero_copy_only=False)[row]
+        contenders = np.flatnonzero(~is_later)
+        units = np.vstack([winners, np.column_stack([low, high, doc_id, mark, start])[contenders]])
+        earliest = _first_of_digest(units[:, 0], units[:, 1])
+        # A repeated row has its units at the very same places, and does not beat itself.
+        is_later[contenders] = (units != units[earliest]).any(axis=1)[len(winners) :]
+        winners = units[(earliest == np.arange(len(units))) & (units[:, 0] == low[-1])]
+
+        starts, ends = merge_ranges((row << 32 | start)[is_later], (row << 32 | end)[is_later])
+        documents = batch.select(DOCUMENT_KEY).take(starts >> 32)
+        yield pa.record_batch([*documents.columns, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], _SPAN)
+
+
+def _first_of_digest(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each digest, the place where it first occurs; equal ``low`` halves must be adjacent."""
+    order = np.argsort(high, kind="stable")
+    is_first = np.ones(len(order), bool)
+    is_first[1:] = (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0)
+    first = np.empty_like(order)
+    first[order] = order[is_first][np.cumsum(is_first) - 1]
+    return first
 
 
 def _stretches(later: DataFrame) -> DataFrame:
@@ -254,7 +285,8 @@ class UnitCutter:
         owners = owners[units[:, :1]]
         in_bytes = np.hstack([units[:, 2:], self._reach(words, units, owners[:, 0])])
         spans, is_line = words.code_points(in_bytes, owners), np.arange(len(units)) < len(lines)
-        return np.column_stack([owners, spans, _digests(hashes, units), is_line])
+        digests = _digests(hashes, units, self.passage_words)
+        return np.column_stack([owners, spans, digests, is_line])
 
     def _extended(self, sieve: EndSieve, texts: list[bytes]) -> Iterator[np.ndarray]:
         """The chosen runs with one word more at a loose end, with two more, and so on.
@@ -265,7 +297,7 @@ class UnitCutter:
         words = _words(texts)
         hashes, owners = words.hashes(), words.text_numbers()
         runs = _winnowed(words, hashes, owners, self.passage_words)
-        digests = _digests(hashes, runs)
+        digests = _digests(hashes, runs, self.passage_words)
         run, side = np.nonzero(sieve.passes(digests))
         first, last = runs[run, 0], runs[run, 1] - 1
         owner, key, chain = owners[first], digests[run, side], digests[run, 1 - side]
@@ -309,10 +341,24 @@ def _words(texts: list[bytes]) -> Tokens:
     return Tokens.split(lowered, LETTERS_AND_DIGITS)
 
 
-def _digests(hashes: np.ndarray, units: np.ndarray) -> np.ndarray:
-    """The two halves of the digest of each unit's words."""
-    digests = b"".join([xxhash.xxh3_128_digest(hashes[a:b]) for a, b in units[:, :2].tolist()])
-    return np.frombuffer(digests, np.int64).reshape(-1, 2)
+def _digests(hashes: np.ndarray, units: np.ndarray, passage_words: int | None) -> np.ndarray:
+    """The two halves of the digest of each unit's words, whether it is a line or a run."""
+    run = passage_words - _margin(passage_words) if passage_words else 0
+    has_run_length = units[:, 1] - units[:, 0] == run
+    others = [xxhash.xxh3_128_digest(hashes[a:b]) for a, b in units[~has_run_length, :2].tolist()]
+    digests = np.empty((len(units), 2), np.int64)
+    digests[~has_run_length] = np.frombuffer(b"".join(others), np.int64).reshape(-1, 2)
+    digests[has_run_length] = _run_digests(hashes, units[has_run_length, 0], run)
+    return digests
+
+
+def _run_digests(hashes: np.ndarray, first: np.ndarray, run: int) -> np.ndarray:
+    """Two multilinear hashes of the ``run`` words from each ``first``, all computed at once."""
+    weights = scramble(np.arange(1, 2 * run + 1, dtype=np.uint64) * GOLDEN) | 1
+    sums = np.zeros((2, len(first)), np.uint64)
+    for place, pair in enumerate(weights.reshape(run, 2, 1)):
+        sums += pair * hashes[place:].take(first)
+    return scramble(sums).view(np.int64).T
 
 
 def _margin(size: int) -> int:
@@ -337,7 +383,23 @@ def _winnowed(words: Tokens, hashes: np.ndarray, owners: np.ndarray, size: int)
 
 
 def _settled(documents: pa.RecordBatch, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ``units`` of one batch, and which are beaten: all but the earliest of each digest."""
+    """The ``units`` of one batch, and which are beaten: all but the earliest of each digest.
+
+    Those without a rival are not ranked. They keep their order, in which they compress better.
+    """
+    high = units[:, 5]
+    order = np.argsort(high)
+    ties = np.flatnonzero(np.diff(high[order]) == 0)
+    if not len(ties):
+        return units, np.zeros(len(units), bool)
+    has_rival = np.zeros(len(units), bool)
+    has_rival[order[ties]] = has_rival[order[ties + 1]] = True
+    alone, (rivals, is_beaten) = units[~has_rival], _ranked(documents, units[has_rival])
+    return np.concatenate([alone, rivals]), np.append(np.zeros(len(alone), bool), is_beaten)
+
+
+def _ranked(documents: pa.RecordBatch, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``units`` by digest and then from the earliest on, and which of them are beaten."""
     rank, doc_id, mark = (column.to_numpy() for column in documents.columns)
     standing = np.argsort(np.lexsort([mark, doc_id, rank]))
     row, start, end, _, _, high, low, _ = units.T

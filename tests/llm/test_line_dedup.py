@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from itertools import groupby
+from itertools import combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,6 +145,26 @@ def test_a_common_passage_is_extended_alike_in_bundles_and_apart(spark, request,
     assert cut == later_words(texts.items(), 50)
 
 
+def test_a_passage_stays_whole_in_every_copy_of_its_best_ranked_row(spark, tight_limits):
+    passage = " ".join(f"p{place}" for place in range(70))
+    records = [(n, float(-n), f"a{n} {passage} z{n}") for n in [*range(10), *[9] * 60]]
+    docs = table(spark, "doc_id bigint, age double, text string", records).repartition(32)
+    deduped = remove_repeats(docs, rank=F.col("age"))
+    expected = [(n, text if n == 9 else f"a{n}  z{n}") for n, _, text in records]
+    assert rows(deduped, "doc_id", "deduped_text") == expected
+
+
+@pytest.mark.parametrize("n_words", [33, 34, 35])
+def test_lines_of_the_same_words_in_another_order_are_no_repeats(spark, n_words):
+    words, lines = [f"w{place}" for place in range(n_words)], []
+    for a, b in combinations(range(n_words), 2):
+        swapped = words.copy()
+        swapped[a], swapped[b] = words[b], words[a]
+        lines.append(" ".join(swapped))
+    deduped = remove_repeats(documents(spark, enumerate([*lines, lines[0].upper()])))
+    assert rows(deduped, "doc_id", "deduped_text") == list(enumerate([*lines, ""]))
+
+
 def test_paragraphs_and_ranks(spark):
     paragraph = "one two three\nfour five six"
     records = [
