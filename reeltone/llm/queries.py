@@ -156,7 +156,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether to keep each page: by the longest rule that fits its URL, else by the URL's words.
 
     Host names are split by the word frequencies of the pages themselves. The classifier learns
-    from the URLs that the rules decide and from those that name an unwanted topic.
+    from the URLs that the rules allow and from those that name an unwanted topic.
     """
     pages = read_table(spark, sf_dir, "pages")
     rules = url_rules.rule_table(spark, allow=ALLOWED_URLS, block=BLOCKED_URLS)

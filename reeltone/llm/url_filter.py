@@ -47,15 +47,19 @@ class NaiveBayes:
     weights: Lookup
 
     @classmethod
-    def fit(cls, examples: DataFrame, smoothing: float = SMOOTHING) -> NaiveBayes:
+    def fit(
+        cls, examples: DataFrame, smoothing: float = SMOOTHING, ignored: DataFrame | None = None
+    ) -> NaiveBayes:
         """Count over all ``examples``: ``tokens``, seen ``n_block`` and ``n_allow`` times.
 
-        ``examples`` is read twice.
+        Each ``token`` of ``ignored`` is left out of the model. ``examples`` is read twice.
         """
         classes = [total(name).alias(name) for name in ("n_block", "n_allow")]
         examples = examples.where("n_block + n_allow > 0")
         ((n_blocked, n_allowed),) = examples.agg(*classes).collect()
         counts = examples.withColumn("token", F.explode("tokens")).groupBy("token").agg(*classes)
+        if ignored is not None:
+            counts = counts.join(ignored.hint("merge"), "token", "left_anti")
         counts, (n_tokens, *totals) = materialize_with(counts, F.count("*"), *classes)
         if_block, if_allow = (
             F.log((F.col(name) + smoothing) / (in_class + smoothing * max(n_tokens, 1)))
@@ -91,8 +95,10 @@ def judge_urls(
     ``texts`` has the ``text`` whose word frequencies split the host names. The classifier learns
     from ``labelled``, a table of ``url`` and ``verdict``. Without one it learns from all pages
     whose verdict is plain: blocked if the URL has one of ``unwanted_words`` between marks, else
-    as their rule says. Each site counts once for each of its labels. It never blocks unless it
-    has seen both verdicts.
+    as their rule says. But closing one host's ``/archive/`` tells neither against the rest of that
+    host nor against other archives. So a rule that blocks only a section labels nothing, and the
+    words in the rules' paths are ignored unless they are unwanted. Each site counts once for each
+    of its labels. It never blocks unless it has seen both verdicts.
 
     A null or empty URL, or one without ``://``, has no host, path or rule, and is allowed. Long
     URLs are read whole, repeated rows each get their result, and an empty table stays empty.
@@ -103,13 +109,16 @@ def judge_urls(
     rows = _with_site(apply_rules(corpus.rows, rules))
     if labelled is None:
         seen = rows.select(*SITE, F.lit(1).alias("n_rows"), _plain_verdict(unwanted_words))
+        ignored = _section_tokens(rules, unwanted_words)
     else:
+        ignored = None
         taught = _with_site(labelled.select("url", "verdict").withColumns(url_parts("url")))
         asked = rows.select(*SITE, F.lit(1).alias("n_rows"))
         seen = asked.unionByName(taught.select(*SITE, "verdict"), allowMissingColumns=True)
 
     sites, knows_both = _sites(seen, texts, unwanted_words)
-    odds = NaiveBayes.fit(sites).log_odds(sites.where("n_rows > 0"), "site_no").hint("merge")
+    model = NaiveBayes.fit(sites, ignored=ignored)
+    odds = model.log_odds(sites.where("n_rows > 0"), "site_no").hint("merge")
     scored = sites.join(odds, "site_no").select(*SITE, "n_rows", "host_words", "log_odds")
     judged = Lookup.counted(scored, *SITE).attach(rows, spread_by=["url"])
     is_sure = F.col("log_odds") > math.log(block_probability / (1 - block_probability))
@@ -142,10 +151,22 @@ def _with_site(urls: DataFrame) -> DataFrame:
     return urls.withColumn("path_words", F.array_join(_words(ascii_lower(F.col("path"))), " "))
 
 
+def _path_tokens(words: Column) -> Column:
+    return F.transform(words, lambda word: F.concat(F.lit("/"), word))
+
+
+def _section_tokens(rules: DataFrame, unwanted_words: Sequence[str]) -> DataFrame:
+    """The path tokens by which rules pick their pages, and which so merely repeat the label."""
+    listed = F.lit(list(unwanted_words)).cast("array<string>")
+    words = F.array_except(_words(ascii_lower(F.col("path"))), listed)
+    return rules.select(F.explode(_path_tokens(words)).alias("token")).distinct()
+
+
 def _plain_verdict(unwanted_words: Sequence[str]) -> Column:
     listed = F.lit(list(unwanted_words)).cast("array<string>")
     is_unwanted = F.arrays_overlap(_words(F.concat_ws(" ", *SITE)), listed)
-    return F.when(is_unwanted, BLOCK).otherwise(F.col("verdict")).alias("verdict")
+    closes_section = (F.col("verdict") == BLOCK) & F.col("rule").rlike("/.")
+    return F.when(is_unwanted, BLOCK).when(~closes_section, F.col("verdict")).alias("verdict")
 
 
 def _sites(seen: DataFrame, texts: DataFrame, known_words: Sequence[str]) -> tuple[DataFrame, bool]:
@@ -160,6 +181,6 @@ def _sites(seen: DataFrame, texts: DataFrame, known_words: Sequence[str]) -> tup
     sites = seen.groupBy(*SITE).agg(total("n_rows").alias("n_rows"), *labels)
     sites, n_labelled = materialize_with(sites, total("n_block"), total("n_allow"))
     hosts = Lookup.computed(split_hosts(sites, texts, known_words), "host")
-    in_path = F.transform(_words("path_words"), lambda word: F.concat(F.lit("/"), word))
+    in_path = _path_tokens(_words("path_words"))
     added = {"site_no": F.monotonically_increasing_id(), "tokens": F.concat("host_words", in_path)}
     return materialize(hosts.attach(sites).withColumns(added)), all(n_labelled)

@@ -130,6 +130,28 @@ def test_without_labels_it_learns_from_rules_and_unwanted_words(spark, texts):
     assert {url for (url,) in rows(kept, "url")} == {*sound, new[1]}
 
 
+def test_a_closed_section_tells_neither_against_its_host_nor_against_its_name(spark, texts):
+    sections = ("news", "archive", "casino")
+    ruled = [f"http://{name}.town.example/{part}/" for name in SOUND + NEUTRAL for part in sections]
+    ruled += [f"http://hamlet.example/archive/{name}/" for name in NEUTRAL]
+    sound = ["http://village.example/archive/", "http://hamlet.example/news/"]
+    closed = ["town.example/archive/", "town.example/casino/", "hamlet.example/archive/"]
+    rules = rule_table(spark, allow=["town.example/"], block=closed)
+    frame = pages(spark, [*ruled, *sound, "http://harbour.example/casino/"])
+    kept = {url for (url,) in rows(url_filter.drop_blocked(frame, rules, texts), "url")}
+    assert kept == {*(url for url in ruled if url.endswith("/news/")), *sound}
+
+
+def test_a_closed_host_tells_against_its_words(spark, texts):
+    closed = [f"winner-{name}.example/" for name in NEUTRAL]
+    opened = [f"{a}-{b}.example/" for a in SOUND for b in NEUTRAL[:2]]
+    new = ["http://dailywinner.example/", "http://bestgarden.example/"]
+    frame = pages(spark, [*(f"http://{site}" for site in closed + opened), *new])
+    rules = rule_table(spark, allow=opened, block=closed)
+    judged = url_filter.judge_urls(frame, rules, texts, unwanted_words=()).where("rule IS NULL")
+    assert dict(rows(judged, "url", "verdict")) == {new[0]: "block", new[1]: "allow"}
+
+
 @pytest.mark.parametrize("urls", [[], [*(f"x://a{n}.org/" for n in range(30)), "x://a.net/"]])
 def test_nothing_to_learn_from_blocks_nothing_more(spark, texts, urls):
     rules = rule_table(spark, block=["org/"])
@@ -146,3 +168,4 @@ def test_the_query_judges_every_page(spark, sample_dir):
         assert row.verdict == (verdict or ["allow", "block"][row.block_log_odds > math.log(9)])
     shady = [row for row in judged if set(row.host_words.split()) & set(url_filter.UNWANTED_WORDS)]
     assert {row.verdict for row in shady if not row.rule} == {"block"}
+    assert {row.verdict for row in judged if not row.rule and row not in shady} == {"allow"}
