@@ -1,9 +1,13 @@
 """A low-rank model of taste: biases, plus factors learned from what they leave.
 
 The factors come from alternating least squares with the weighted regularisation of Zhou et al.
-(2008). MLlib's ALS gathers all ratings of an id in one task. Here an id's normal equations are
-plain sums, which every task adds up for the ratings it holds, so a movie with a third of all
-ratings is spread like any other and still has one factor vector.
+(2008). The ratings are laid out by user once. An iteration sends each audience the factors of its
+movies, solves for its users in place, and sums straight on to the movies' normal equations. So no
+rating is shuffled again, and unlike in MLlib's ALS, a movie with a third of all ratings is spread
+like any other and still has one factor vector.
+
+An *observation* is the other side's factors followed by the residual. The *sums* of some
+observations are the upper triangle of their summed products, with their count in its last place.
 """
 
 from __future__ import annotations
@@ -11,19 +15,32 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.functions.draws import SEED
+from reeltone.functions.geometry import to_arrow, to_numpy
 from reeltone.functions.ratings import SCALE, clip_to_scale
-from reeltone.functions.vectors import batchwise
+from reeltone.functions.runs import (
+    list_cells,
+    list_lengths,
+    places_in,
+    run_lengths,
+    run_starts,
+    whole_runs,
+)
+from reeltone.operators.parcels import BUCKET, bucket_count, bucket_of, by_bucket
+from reeltone.operators.recommend.audiences import Audiences
 from reeltone.operators.recommend.biases import BiasModel
 from reeltone.operators.recommend.ratings import PAIR
 from reeltone.operators.skew import Lookup
-from reeltone.sources.scratch import materialize
+from reeltone.sources.scratch import cached, materialize_with, release_unused
 
 BIAS_ITERATIONS = 2
 MIDDLE_OF_SCALE = (SCALE[0] + SCALE[-1]) / 2
+# Observations whose products are formed at once.
+SLICE_ROWS = 32_768
 
 
 @dataclass(frozen=True)
@@ -41,14 +58,19 @@ class FactorModel:
         """Learn ``rank`` factors for every user and movie, starting from a hash of the movie."""
         biases = BiasModel.fit(ratings, BIAS_ITERATIONS)
         residual = (F.col("rating") - F.col("baseline")).alias("residual")
-        residuals = materialize(biases.with_baseline(ratings).select(*PAIR, residual))
+        residuals, (n_ratings,) = materialize_with(
+            biases.with_baseline(ratings).select(*PAIR, residual), F.count("*")
+        )
+        audiences = Audiences.of(residuals, "residual", n_ratings)
+        step = _Step(rank, regularization)
         draws = (F.xxhash64("movie_id", F.lit(SEED + n)) / 2.0**64 for n in range(rank))
         start = biases.movies.table.select("movie_id", F.array(*draws).alias("movie_factors"))
         movies = Lookup.computed(start, "movie_id")
-        for _ in range(iterations):
-            users = _least_squares(movies.attach(residuals), "user", "movie", rank, regularization)
-            movies = _least_squares(users.attach(residuals), "movie", "user", rank, regularization)
-        return cls(biases, users, movies)
+        with cached(audiences.ratings.table):
+            for _ in range(iterations):
+                release_unused(ratings.sparkSession)
+                previous, movies = movies, step.movies(audiences, movies)
+            return cls(biases, step.users(audiences, previous), movies)
 
     def predict(self, targets: DataFrame) -> DataFrame:
         """Add an on-scale ``prediction``. An unseen user or movie gets the biases alone."""
@@ -60,25 +82,91 @@ class FactorModel:
         return rows.select(*targets.columns, clip_to_scale(estimate).alias("prediction"))
 
 
-def _least_squares(
-    rated: DataFrame, side: str, fixed: str, rank: int, regularization: float
-) -> Lookup:
-    """The best factors of each id of ``side``, given those of the ``fixed`` side."""
-    upper, lower = np.triu_indices(rank)
-    factor = [f"{fixed}_factors[{place}]" for place in range(rank)]
-    products = (f"sum({factor[i]} * {factor[j]})" for i, j in zip(upper, lower, strict=True))
-    pulls = (f"sum({value} * residual)" for value in factor)
-
-    def solve(triangles: np.ndarray, right_sides: np.ndarray, n: np.ndarray) -> np.ndarray:
-        matrices = np.empty((len(n), rank, rank))
-        matrices[:, upper, lower] = matrices[:, lower, upper] = triangles
-        matrices += regularization * n[:, None, None] * np.eye(rank)
-        return np.linalg.solve(matrices, right_sides[:, :, None])[:, :, 0]
-
-    equations = rated.groupBy(f"{side}_id").agg(
-        F.expr(f"array({', '.join(products)}) AS products"),
-        F.expr(f"array({', '.join(pulls)}) AS pulls"),
-        F.count("*").alias("n"),
-    )
-    solution = batchwise(solve, "array<double>", "products", "pulls", "n").alias(f"{side}_factors")
-    return Lookup.computed(equations.select(f"{side}_id", solution), f"{side}_id")
+@dataclass(frozen=True)
+class _Step:
+    """One iteration, from the factors that the movies had before it."""
+
+    rank: int
+    regularization: float
+
+    @property
+    def n_sums(self) -> int:
+        return (self.rank + 1) * (self.rank + 2) // 2
+
+    def users(self, audiences: Audiences, movies: Lookup) -> Lookup:
+        """The best factors of each user, given those of the ``movies``."""
+
+        def solve(fixed: pa.Table, users: np.ndarray, *rated: np.ndarray) -> tuple:
+            return users[run_starts(users)], to_arrow(self._user_factors(fixed, users, *rated))
+
+        schema = "user_id bigint, user_factors array<double>"
+        return Lookup.computed(audiences.meet(movies.table, solve, schema), "user_id")
+
+    def movies(self, audiences: Audiences, movies: Lookup) -> Lookup:
+        """The best factors of each movie, given those that :meth:`users` finds."""
+        schema = "movie_id bigint, terms array<double>"
+        terms = audiences.meet(movies.table, self._movie_terms, schema)
+        n_buckets = bucket_count(terms.sparkSession, audiences.n_visits, self.n_sums)
+        placed = by_bucket(terms.withColumn(BUCKET, bucket_of("movie_id", n_buckets)), n_buckets)
+        solved = placed.groupBy(BUCKET).applyInArrow(
+            lambda rows: self._movie_factors(rows), "movie_id bigint, movie_factors array<double>"
+        )
+        return Lookup.computed(solved, "movie_id")
+
+    def _user_factors(
+        self, fixed: pa.Table, users: np.ndarray, movies: np.ndarray, residuals: np.ndarray
+    ) -> np.ndarray:
+        factors, found = to_numpy(fixed["movie_factors"]), []
+        places = places_in(movies, to_numpy(fixed["movie_id"]))
+        for rows in whole_runs(users, SLICE_ROWS):
+            observations = np.column_stack([factors[places[rows]], residuals[rows]])
+            found.append(self._solve(self._sums(users[rows], observations)))
+        return np.concatenate(found)
+
+    def _movie_terms(
+        self, fixed: pa.Table, users: np.ndarray, movies: np.ndarray, residuals: np.ndarray
+    ) -> tuple[np.ndarray, pa.ChunkedArray]:
+        """An audience's sums for each movie, or the observations if those are fewer numbers."""
+        factors = self._user_factors(fixed, users, movies, residuals)
+        raters = np.repeat(np.arange(len(factors)), run_lengths(run_starts(users), len(users)))
+        order, ids, terms = np.argsort(movies), [], []
+        for piece in whole_runs(movies[order], SLICE_ROWS):
+            rows = order[piece]
+            owners = movies[rows]
+            observations = np.column_stack([factors[raters[rows]], residuals[rows]])
+            counts = run_lengths(run_starts(owners), len(owners))
+            is_summed = np.repeat(counts * (self.rank + 1) >= self.n_sums, counts)
+            sums = self._sums(owners[is_summed], observations[is_summed])
+            ids += [np.unique(owners[is_summed]), owners[~is_summed]]
+            terms += [to_arrow(sums), to_arrow(observations[~is_summed])]
+        return np.concatenate(ids), pa.chunked_array(list(filter(len, terms)))
+
+    def _movie_factors(self, table: pa.Table) -> pa.Table:
+        table, found = table.sort_by("movie_id"), []
+        movies = to_numpy(table["movie_id"])
+        for rows in whole_runs(movies, SLICE_ROWS):
+            terms = table["terms"][rows]
+            ids, owners = np.unique(movies[rows], return_inverse=True)
+            is_summed = list_lengths(terms) == self.n_sums
+            single = list_cells(terms.filter(~is_summed)).reshape(-1, self.rank + 1)
+            summed = list_cells(terms.filter(is_summed)).reshape(-1, self.n_sums)
+            sums, starts = np.zeros((len(ids), self.n_sums)), run_starts(owners[is_summed])
+            sums[owners[is_summed][starts]] = np.add.reduceat(summed, starts)
+            sums[np.unique(owners[~is_summed])] += self._sums(owners[~is_summed], single)
+            found.append(self._solve(sums))
+        factors = to_arrow(np.concatenate(found))
+        return pa.table({"movie_id": movies[run_starts(movies)], "movie_factors": factors})
+
+    def _sums(self, owners: np.ndarray, observations: np.ndarray) -> np.ndarray:
+        """The sums for each run of equal ``owners``."""
+        columns, starts = np.ascontiguousarray(observations.T), run_starts(owners)
+        *cells, _ = zip(*np.triu_indices(self.rank + 1), strict=True)
+        products = (np.add.reduceat(columns[i] * columns[j], starts) for i, j in cells)
+        return np.array([*products, run_lengths(starts, len(owners))]).T
+
+    def _solve(self, sums: np.ndarray) -> np.ndarray:
+        upper, lower = np.triu_indices(self.rank + 1)
+        square = np.empty((len(sums), self.rank + 1, self.rank + 1))
+        square[:, upper, lower] = square[:, lower, upper] = sums
+        damping = self.regularization * square[:, -1:, -1:] * np.eye(self.rank)
+        return np.linalg.solve(square[:, :-1, :-1] + damping, square[:, :-1, -1:])[:, :, 0]

@@ -1,6 +1,7 @@
 """Comparing results."""
 
 import io
+import tracemalloc
 from contextlib import contextmanager, redirect_stdout
 
 import duckdb
@@ -46,6 +47,28 @@ def executed_plans(spark):
     assert plans
 
 
+def shuffled_bytes(spark, action):
+    """What ``action`` returns, and the bytes that it writes to shuffles."""
+    context = spark._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    return action(), so_far() - before
+
+
+def peak_bytes(action) -> int:
+    """The most memory that ``action`` holds at once in this process."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
