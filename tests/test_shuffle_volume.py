@@ -3,12 +3,15 @@
 import numpy as np
 import pytest
 
+from reeltone.operators.recommend import similarity
 from reeltone.operators.recommend.factors import FactorModel
+from reeltone.operators.recommend.refresh import SimilarityTable
 from reeltone.sources.scratch import materialize, small_frame
-from tests.support import shuffled_bytes
+from tests.support import rows, shuffled_bytes
 
 N_USERS, N_MOVIES, HISTORY = 4000, 30, 10
 N_RATINGS = N_USERS * HISTORY
+N_CO_RATINGS = N_RATINGS * (HISTORY - 1) // 2
 
 
 def made_up_ratings(spark, n_users, n_movies, history):
@@ -42,3 +45,18 @@ def test_factor_iterations_shuffle_no_rating(spark, ratings):
     model, n_bytes = shuffled_bytes(spark, lambda: FactorModel.fit(ratings))
     assert (model.users.table.count(), model.movies.table.count()) == (N_USERS, N_MOVIES)
     assert n_bytes < 130 * N_RATINGS
+
+
+def test_a_co_rating_is_shuffled_in_under_three_bytes(spark, ratings):
+    moments = similarity.pair_moments(similarity.pack_ratings(ratings))
+    counts, n_bytes = shuffled_bytes(spark, lambda: rows(moments, "n_common"))
+    assert np.sum(counts) == N_CO_RATINGS and n_bytes < 3 * N_CO_RATINGS
+
+
+def test_built_moments_meet_many_changes_in_packed_form(spark, movies, store):
+    log = made_up_ratings(spark, 20, 5000, 100).selectExpr("*", "0L AS rated_at")
+    table = SimilarityTable(store, movies)
+    table.build(log.where("user_id > 0"))
+    table.refresh(log.where("user_id = 0"))
+    pairs, n_bytes = shuffled_bytes(spark, lambda: table.pairs().toPandas())
+    assert pairs.n_common.sum() == 20 * 4950 and n_bytes < 12 * len(pairs)
