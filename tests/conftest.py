@@ -71,6 +71,7 @@ def tight_limits(spark):
     limits = {
         settings.HOT_KEY_ROWS.key: 25,
         settings.TILE_ROWS.key: 16,
+        settings.MERGE_ROWS.key: 16,
         settings.FAN_IN.key: 3,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.execution.arrow.maxRecordsPerBatch": 23,

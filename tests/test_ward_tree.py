@@ -5,14 +5,17 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from reeltone.functions.geometry import to_arrow
+from reeltone.operators.cluster import ward_rounds
 from reeltone.operators.cluster.ward_tree import WardTree
 from reeltone.plans import clustering
 from reeltone.sources.scratch import small_frame
 from tests import brute_force as brute
 from tests import odd_tables
-from tests.support import by_id, rows
+from tests.support import by_id, peak_bytes, rows
 
 
 def vectors_of(spark, ids, points):
@@ -144,3 +147,15 @@ def test_the_exact_options_cut_the_exact_tree(spark, odd_dir):
     exact = brute.ward_errors(brute.informative_scores(tracks.vectors[tracks.subsets == "small"]))
     errors = rows(clustering.exact_select_k(spark, odd_dir, leaves=1).groupBy("k").sum("sse"))
     assert errors == [(k, pytest.approx(exact[k])) for k in range(8, 17)]
+
+
+def merges_in_one_block(points):
+    ids, ones = np.arange(len(points)), np.ones(len(points), int)
+    block = pa.table({"id": ids, "n": ones, "height": 0.0 * ones, "features": to_arrow(points)})
+    offers = pa.table({"id": ids[:0], "cost": np.zeros(0), "partner": ids[:0]})
+    return ward_rounds._merge_in_block(block, offers)["merges"][0].as_py()
+
+
+def test_a_large_block_never_holds_all_of_its_costs():
+    points = np.random.default_rng(3).normal(size=(4000, 4))
+    assert peak_bytes(lambda: merges_in_one_block(points)) < 8 * len(points) ** 2 / 2
