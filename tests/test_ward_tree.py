@@ -159,3 +159,17 @@ def merges_in_one_block(points):
 def test_a_large_block_never_holds_all_of_its_costs():
     points = np.random.default_rng(3).normal(size=(4000, 4))
     assert peak_bytes(lambda: merges_in_one_block(points)) < 8 * len(points) ** 2 / 2
+
+
+def test_clusters_that_lose_their_partner_are_seldom_priced_again(monkeypatch):
+    points, priced = np.random.default_rng(4).normal(size=(3000, 100)), []
+    cheapest = ward_rounds._cheapest
+
+    def counting(own, others, *rest):
+        priced.append(len(own.id) * len(others.id))
+        return cheapest(own, others, *rest)
+
+    monkeypatch.setattr(ward_rounds, "_cheapest", counting)
+    costs = [merge["cost"] for merge in merges_in_one_block(points)]
+    assert len(costs) == 2999 and sum(costs) == pytest.approx(3000 * points.var(axis=0).sum())
+    assert sum(priced) < 4.5 * len(points) ** 2
