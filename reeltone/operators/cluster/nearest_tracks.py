@@ -4,25 +4,37 @@ One distinct vector in a thousand is a *pivot*, and every track lives in the *ce
 pivot. A track looks for neighbours only in the cells of its few nearest pivots. Finding those
 pivots is the same problem a thousand times smaller, so it is solved in the same way, until a
 level is small enough to be sent to every task. Reported distances are exact.
+
+Cells that the same tracks search form a *region*. A vector is shuffled once to each region that it
+visits, however many cells it searches there.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.functions.geometry import nearest_rows, to_arrow, to_numpy
+from reeltone import settings
+from reeltone.functions.geometry import groups, nearest_rows, sort_order, to_numpy
+from reeltone.functions.runs import list_cells, list_lengths
 from reeltone.functions.vectors import batchwise
+from reeltone.operators.cluster.regions import Regions
 from reeltone.operators.cluster.seeding import draw_distinct
-from reeltone.operators.cluster.tiles import apply_in_tiles
+from reeltone.operators.cluster.tiles import stream_through_tiles
 from reeltone.operators.ordering import top_per_group
+from reeltone.operators.skew import Lookup
 from reeltone.sources.scratch import materialize
 
 CELL_SIZE = 1024
 MIN_PROBES = 3
+# The tracks that live in a region, at most, as a multiple of the side of a tile.
+REGION_SIDES = 32
 FOUND_SCHEMA = "track_id bigint, distance array<double>, neighbor_id array<bigint>"
 
 
@@ -63,7 +75,11 @@ def nearest_tracks(
 
 def _first_copies(routed: DataFrame, count: int) -> DataFrame:
     """Equal distances rank by id, so no other copies of a vector can be in a top ``count``."""
-    return top_per_group(routed, ["content"], ["track_id"], count)
+    ids = routed.select("content", "track_id")
+    firsts = top_per_group(ids, ["content"], ["track_id"], count + 1)
+    surplus = firsts.where(F.col("rank") > count).selectExpr("content", "track_id AS surplus_from")
+    marked = Lookup.computed(surplus, "content").attach(routed, "left", spread_by=["track_id"])
+    return marked.where("surplus_from IS NULL OR track_id < surplus_from").drop("surplus_from")
 
 
 def _search(seekers: DataFrame, targets: DataFrame, keep: int, probes: int) -> DataFrame:
@@ -72,7 +88,7 @@ def _search(seekers: DataFrame, targets: DataFrame, keep: int, probes: int) -> D
     A seeker that finds too few there searches all its cells. They are ``keep`` at least, or all
     that exist, and none is empty.
     """
-    residents = targets.select(F.col("cells")[0].alias("cell"), "track_id", "features")
+    residents = targets.select("track_id", "features", F.slice("cells", 1, 1).alias("cells"))
     found = materialize(_search_cells(seekers, F.slice("cells", 1, probes), residents, keep))
     is_short = F.size("nearest") < keep
     if found.where(is_short).isEmpty():
@@ -83,21 +99,62 @@ def _search(seekers: DataFrame, targets: DataFrame, keep: int, probes: int) -> D
 
 
 def _search_cells(seekers: DataFrame, cells: Column, residents: DataFrame, keep: int) -> DataFrame:
-    def search_tile(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-        vectors = (to_numpy(side["features"]) for side in (visitors, hosts))
-        rows, distances = nearest_rows(*vectors, keep)
-        return pa.table(
-            {
-                "track_id": visitors["track_id"],
-                "distance": to_arrow(distances),
-                "neighbor_id": to_arrow(to_numpy(hosts["track_id"])[rows]),
-            }
+    spark = seekers.sparkSession
+    visitors = seekers.select("track_id", "features", cells.alias("cells"))
+    side = settings.TILE_ROWS.get(spark)
+    limit = min(REGION_SIDES * side, max(side, visitors.count() // settings.core_count(spark)))
+    sizes = materialize(residents.groupBy(F.col("cells")[0].alias("cell")).count())
+    regions = Regions.of(visitors, sizes, limit)
+    sides = (
+        rows.withColumn("regions", regions.around("cells")).select(
+            *rows.columns, F.explode("regions").alias("region")
         )
-
-    visits = seekers.select(F.explode(cells).alias("cell"), "track_id", "features")
+        for rows in (visitors, residents)
+    )
     candidates = F.flatten(F.collect_list(F.arrays_zip("distance", "neighbor_id")))
     return (
-        apply_in_tiles(visits, residents, "cell", search_tile, FOUND_SCHEMA)
+        stream_through_tiles(*sides, "region", limit, partial(_searcher, keep, side), FOUND_SCHEMA)
         .groupBy("track_id")
         .agg(F.slice(F.sort_array(candidates), 1, keep).alias("nearest"))
     )
+
+
+def _searcher(keep: int, side: int, hosts: pa.Table) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """Finds each visitor's nearest among those ``hosts`` that live in its cells."""
+    ids, points, homes = to_numpy(hosts["track_id"]), to_numpy(hosts["features"]), {}
+    own_cells = list_cells(hosts["cells"])
+    for rows in groups(own_cells):
+        by_id = rows[np.argsort(ids[rows])]
+        homes[own_cells[rows[0]]] = np.array_split(by_id, math.ceil(len(rows) / side))
+
+    def search(visitors: pa.RecordBatch) -> pa.RecordBatch:
+        vectors, cells = to_numpy(visitors["features"]), list_cells(visitors["cells"])
+        seekers = np.repeat(np.arange(len(visitors)), list_lengths(visitors["cells"]))
+        # NaN sorts last, and marks the places that are still free.
+        distances = np.full((len(visitors), keep), np.nan)
+        neighbors = np.zeros(distances.shape, np.int64)
+        for visits in groups(cells):
+            rows = seekers[visits]
+            for home in homes.get(cells[visits[0]], ()):
+                nearest, found = _nearest_or_first(vectors[rows], points[home], keep)
+                both = np.c_[distances[rows], found], np.c_[neighbors[rows], ids[home[nearest]]]
+                best = sort_order(*both)[:, :keep]
+                distances[rows], neighbors[rows] = (np.take_along_axis(x, best, 1) for x in both)
+
+        is_found = ~np.isnan(distances)
+        offsets = np.append(0, np.cumsum(is_found.sum(axis=1))).astype(np.int32)
+        lists = (pa.ListArray.from_arrays(offsets, x[is_found]) for x in (distances, neighbors))
+        names = ["track_id", "distance", "neighbor_id"]
+        return pa.record_batch([visitors["track_id"], *lists], names)
+
+    return search
+
+
+def _nearest_or_first(
+    a: np.ndarray, b: np.ndarray, keep: int, spare: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`nearest_rows`, where a tie for the last place goes to the first row of ``b``."""
+    rows, distances = nearest_rows(a, b, keep + spare)
+    if keep + spare < len(b) and (tied := distances[:, keep - 1] == distances[:, -1]).any():
+        rows[tied, :keep], distances[tied, :keep] = _nearest_or_first(a[tied], b, keep, 8 * spare)
+    return rows[:, :keep], distances[:, :keep]
