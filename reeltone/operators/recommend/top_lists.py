@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltone import settings
-from reeltone.functions.numeric import rank_value, total
+from reeltone.functions import runs
+from reeltone.functions.geometry import to_numpy
+from reeltone.functions.numeric import RANK_DECIMALS, rank_value, total
 from reeltone.operators.ordering import top_per_group
 from reeltone.operators.recommend import similarity
+from reeltone.operators.recommend.audiences import Audiences
 from reeltone.operators.recommend.ratings import PAIR
 from reeltone.operators.skew import Groups, Lookup, hot_keys
 from reeltone.sources.scratch import materialize
@@ -19,6 +23,9 @@ from reeltone.sources.scratch import materialize
 LINKS_PER_MOVIE = 20
 MIN_LINK_SUPPORT = 5
 LIKED_RATING = 4.0
+LISTS_SCHEMA = "user_id bigint, rank int, movie_id bigint, score double, n_links bigint"
+# Ratings whose links are followed at once.
+SLICE_ROWS = 8192
 
 
 def movie_links(
@@ -42,34 +49,72 @@ def movie_links(
 def recommend(ratings: DataFrame, links: DataFrame, size: int = 10) -> DataFrame:
     """Each user's ``size`` best unrated movies among those that their rated movies link to.
 
-    ``score`` is the similarity-weighted mean rating of the ``n_links`` linking movies. Ratings
-    are shuffled with their links still packed, so candidates are scored and ranked in place.
+    ``score`` is the similarity-weighted mean rating of the ``n_links`` linking movies. A movie's
+    links go once to each audience that rated it, where candidates are scored and ranked in place.
+    Only the ratings of a user with too many for one task, or without an id, are joined instead.
     """
-
-    def best_candidates(linked: DataFrame) -> DataFrame:
-        # The rated movie follows its own links, without a similarity, and so strikes itself out.
-        mentioned = F.posexplode(F.array_append("linked_ids", F.col("movie_id")))
-        mentions = linked.select(
-            "user_id", "rating", "similarities", mentioned.alias("place", "movie_id")
-        ).withColumn("similarity", F.get("similarities", "place"))
-        candidates = (
-            mentions.groupBy(*PAIR)
-            .agg(
-                (F.sum(F.col("similarity") * F.col("rating")) / F.sum("similarity")).alias("score"),
-                F.count("*").alias("n_links"),
-                F.bool_or(F.isnull("similarity")).alias("is_rated"),
-            )
-            .where(~F.col("is_rated"))
+    ((n_ratings, n_with_id),) = ratings.agg(F.count("*"), F.count("user_id")).collect()
+    by_movie = Lookup.computed(links, "movie_id")
+    by_user = Groups.split(ratings, ["user_id"], hot_keys(ratings, ["user_id"]))
+    audiences = Audiences.of(by_user.ordinary, "rating", n_ratings)
+    lists = audiences.meet(by_movie.table, partial(_lists_in_place, size), LISTS_SCHEMA)
+    if by_user.hot is not None:
+        lists = lists.union(_lists_by_join(by_user.hot, by_movie, size))
+    if n_with_id < n_ratings:
+        lists = lists.union(_lists_by_join(ratings.where(F.isnull("user_id")), by_movie, size))
+    return lists
+
+
+def _lists_in_place(
+    size: int, links: pa.Table, users: np.ndarray, movies: np.ndarray, ratings: np.ndarray
+) -> list[pa.ChunkedArray]:
+    linked, similarities = map(runs.list_cells, (links["linked_ids"], links["similarities"]))
+    # A movie without links finds the last place, which has none.
+    lengths = np.append(runs.list_lengths(links["linked_ids"]), 0)
+    firsts, lists = np.cumsum(lengths) - lengths, []
+    places = runs.places_in(movies, to_numpy(links["movie_id"]))
+    for rows in runs.whole_runs(users, SLICE_ROWS):
+        ids, raters = np.unique(users[rows], return_inverse=True)
+        counts = lengths[places[rows]]
+        followed = runs.ranges(firsts[places[rows]], counts)
+        # A rated movie is mentioned too, with NaN for a similarity, and so strikes itself out.
+        user, rating = (np.append(np.repeat(own, counts), own) for own in (raters, ratings[rows]))
+        movie = np.append(linked[followed], movies[rows])
+        weight = np.append(similarities[followed], np.full(len(raters), np.nan))
+
+        order, starts = runs.sorted_runs(user, movie)
+        sums = [np.add.reduceat(term[order], starts) for term in (weight * rating, weight)]
+        is_unrated = ~np.isnan(sums[1])
+        score, mention = np.divide(*sums)[is_unrated], order[starts[is_unrated]]
+        n_links = runs.run_lengths(starts, len(order))[is_unrated]
+        user, movie = user[mention], movie[mention]
+
+        merit = np.rint(score * 10.0**RANK_DECIMALS).astype(np.int64)
+        best_first = np.argsort(runs.row_codes(user, -merit), kind="stable")
+        rank = runs.ranges(1, runs.run_lengths(runs.run_starts(user), len(user)))
+        best = best_first[rank <= size]
+        lists.append((ids[user[best]], rank[rank <= size], movie[best], score[best], n_links[best]))
+    return [pa.chunked_array(column) for column in zip(*lists, strict=True)]
+
+
+def _lists_by_join(ratings: DataFrame, links: Lookup, size: int) -> DataFrame:
+    # The rated movie follows its own links, without a similarity, and so strikes itself out.
+    mentioned = F.posexplode(F.array_append(F.coalesce("linked_ids", F.array()), F.col("movie_id")))
+    candidates = (
+        links.attach(ratings, "left")
+        .select("user_id", "rating", "similarities", mentioned.alias("place", "movie_id"))
+        .withColumn("similarity", F.get("similarities", "place"))
+        .groupBy(*PAIR)
+        .agg(
+            (F.sum(F.col("similarity") * F.col("rating")) / F.sum("similarity")).alias("score"),
+            F.count("*").alias("n_links"),
+            F.bool_or(F.isnull("similarity")).alias("is_rated"),
         )
-        order = [rank_value(F.col("score")).desc(), "movie_id"]
-        ranked = top_per_group(candidates, ["user_id"], order, size)
-        return ranked.select("user_id", "rank", "movie_id", "score", "n_links")
-
-    linked = Lookup.computed(links, "movie_id").attach(ratings, "left")
-    linked = linked.withColumn("linked_ids", F.coalesce("linked_ids", F.array()))
-    partitions = settings.partitions_for(ratings.sparkSession, ratings.count() * LINKS_PER_MOVIE)
-    by_user = Groups.split(linked, ["user_id"], hot_keys(ratings, ["user_id"]))
-    return by_user.in_place(best_candidates, partitions)
+        .where(~F.col("is_rated"))
+    )
+    order = [rank_value(F.col("score")).desc(), "movie_id"]
+    ranked = top_per_group(candidates, ["user_id"], order, size)
+    return ranked.select("user_id", "rank", "movie_id", "score", "n_links")
 
 
 def exposure(lists: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:

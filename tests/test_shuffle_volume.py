@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from reeltone.operators.recommend import similarity
+from reeltone.operators.recommend import similarity, top_lists
 from reeltone.operators.recommend.factors import FactorModel
 from reeltone.operators.recommend.refresh import SimilarityTable
 from reeltone.sources.scratch import materialize, small_frame
@@ -60,3 +60,9 @@ def test_built_moments_meet_many_changes_in_packed_form(spark, movies, store):
     table.refresh(log.where("user_id = 0"))
     pairs, n_bytes = shuffled_bytes(spark, lambda: table.pairs().toPandas())
     assert pairs.n_common.sum() == 20 * 4950 and n_bytes < 12 * len(pairs)
+
+
+def test_links_are_not_shuffled_beside_every_rating(spark, ratings):
+    links = materialize(top_lists.movie_links(ratings))
+    lists, n_bytes = shuffled_bytes(spark, lambda: top_lists.recommend(ratings, links).toArrow())
+    assert len(lists) == 10 * N_USERS and n_bytes < 10 * N_RATINGS
