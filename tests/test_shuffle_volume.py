@@ -3,11 +3,13 @@
 import numpy as np
 import pytest
 
+from reeltone import settings
 from reeltone.operators.recommend import similarity, top_lists
+from reeltone.operators.recommend.cross_validation import cross_validate
 from reeltone.operators.recommend.factors import FactorModel
 from reeltone.operators.recommend.refresh import SimilarityTable
 from reeltone.sources.scratch import materialize, small_frame
-from tests.support import rows, shuffled_bytes
+from tests.support import assert_same_table, rows, shuffled_bytes
 
 N_USERS, N_MOVIES, HISTORY = 4000, 30, 10
 N_RATINGS = N_USERS * HISTORY
@@ -66,3 +68,15 @@ def test_links_are_not_shuffled_beside_every_rating(spark, ratings):
     links = materialize(top_lists.movie_links(ratings))
     lists, n_bytes = shuffled_bytes(spark, lambda: top_lists.recommend(ratings, links).toArrow())
     assert len(lists) == 10 * N_USERS and n_bytes < 10 * N_RATINGS
+
+
+def test_folds_are_scored_without_a_row_per_co_rating(spark, ratings, movies):
+    folds, n_bytes = shuffled_bytes(spark, lambda: cross_validate(ratings, movies).toArrow())
+    assert np.sum(folds["n"]) == N_RATINGS and n_bytes < 14 * N_CO_RATINGS
+
+    # Under this limit about half of the movies are hot.
+    spark.conf.set(settings.HOT_KEY_ROWS.key, 208)
+    try:
+        assert_same_table(cross_validate(ratings, movies).toArrow(), folds)
+    finally:
+        spark.conf.unset(settings.HOT_KEY_ROWS.key)
