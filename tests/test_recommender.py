@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltone.functions.ratings import MOMENTS, pearson
-from reeltone.operators.recommend import similarity
+from reeltone.operators.recommend import similarity, top_lists
 from reeltone.operators.recommend.catalog import of_modelled_movies, taste_vectors
 from reeltone.operators.recommend.factors import FactorModel
 from reeltone.operators.recommend.neighbors import NeighborModel
@@ -241,3 +241,14 @@ def test_splitting_hot_users_and_movies_changes_no_factor_prediction(spark, odd_
 
 def test_factors_without_training_ratings_stay_on_the_scale(train):
     assert set(rows(FactorModel.fit(train.limit(0)).predict(train), "prediction")) == {(2.75,)}
+
+
+def test_a_user_without_an_id_gets_the_list_that_one_with_an_id_gets(spark):
+    given = [(user, movie, rating) for user in (1, None) for movie, rating in ((1, 4.0), (2, 1.0))]
+    links = spark.createDataFrame(
+        [(1, [2, 3, 4], [1.0, 0.5, 0.25]), (2, [3], [0.25])],
+        "movie_id bigint, linked_ids array<bigint>, similarities array<double>",
+    )
+    lists = top_lists.recommend(spark.createDataFrame(given, RATINGS), links)
+    expected = [(1, 4, 4.0, 1), (2, 3, 3.0, 2)]
+    assert rows(lists) == [(user, *entry) for user in (None, 1) for entry in expected]
