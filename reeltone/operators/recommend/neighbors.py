@@ -4,20 +4,72 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltone import settings
+from reeltone.functions.geometry import to_numpy
+from reeltone.functions.numeric import total
 from reeltone.functions.ratings import percentage_error, weighted_mean
+from reeltone.functions.runs import list_cells, list_lengths, places_in, row_codes
+from reeltone.operators.parcels import BUCKET, Parcels, bucket_count, bucket_of
 from reeltone.operators.recommend import similarity
 from reeltone.operators.recommend.catalog import of_modelled_movies
-from reeltone.operators.recommend.histories import MOVIE_PAIR, Histories
+from reeltone.operators.recommend.histories import CO_RATINGS_PER_ROW, MOVIE_PAIR, Histories
 from reeltone.operators.recommend.ratings import PAIR
-from reeltone.operators.skew import Groups, Lookup, hot_keys, hot_keys_among, sample_fraction
-from reeltone.sources.scratch import materialize, small_frame
+from reeltone.operators.skew import Groups, Lookup, hot_keys, hot_keys_among
+from reeltone.sources.scratch import materialize
 from reeltone.sources.store import Store
 
 NO_PREDICTION = 0.0
+LINK = ["movie_id", "neighbor_id"]
+# With fewer common raters than this, a pair has no similarity.
+MIN_COMMON = 2
+# The measured size of a pair's two ids, and of the pairs that are saved in one file.
+PAIR_BYTES = 32
+FILE_BYTES = 128 * 2**20
+
+
+@dataclass(frozen=True)
+class Links:
+    """The pairs as seen from either movie, both as a ``table`` and ``packed`` by that movie.
+
+    A target travels to its movie's links with the user's history still in one row, so that the
+    candidates, most of which are no neighbours, are never shuffled one by one.
+    """
+
+    table: DataFrame
+    packed: Parcels
+
+    @classmethod
+    def of(cls, table: DataFrame, histories: Histories) -> Links:
+        """Nothing is computed yet. Buckets follow the co-ratings, as links and candidates do."""
+        n_buckets = bucket_count(table.sparkSession, histories.n_co_ratings, len(LINK))
+        table = table.select(*LINK, *table.drop(*LINK).columns)
+        return cls(table, Parcels.of(table, LINK, n_buckets))
+
+    def matching(self, histories: Histories, targets: DataFrame) -> DataFrame:
+        """The rows of ``histories.beside(targets)`` that have a link, with its columns."""
+        wanted = materialize(histories.with_blocks(targets.dropna(subset=PAIR)).drop("block"))
+        load = F.sum(1 + F.size("rated.movie_id") / CO_RATINGS_PER_ROW).alias("n_rows")
+        hot = hot_keys_among(wanted.groupBy("movie_id").agg(load), ["movie_id"])
+        by_movie = Groups.split(wanted, ["movie_id"], hot)
+        visitors = by_movie.ordinary.select(
+            *targets.columns,
+            F.col("rated.movie_id").alias("neighbor_ids"),
+            F.col("rated.stars").alias("neighbor_stars"),
+            bucket_of("movie_id", self.packed.n_buckets).alias(BUCKET),
+        )
+        fields = [*visitors.select(*targets.columns).schema, *self.table.drop("movie_id").schema]
+        schema = StructType(fields).add("neighbor_stars", "byte")
+        matched = self.packed.meet(visitors, _matches, schema)
+        if hot is None:
+            return matched
+        of_hot = Lookup.computed(self.table.join(hot, "movie_id", "left_semi"), *LINK)
+        return matched.unionByName(of_hot.attach(histories.one_by_one(by_movie.hot)))
 
 
 @dataclass(frozen=True)
@@ -30,12 +82,17 @@ class NeighborModel:
 
     histories: Histories
     pairs: Lookup
+    links: Links
+
+    @classmethod
+    def of(cls, histories: Histories, pairs: Lookup) -> NeighborModel:
+        return cls(histories, pairs, Links.of(similarity.both_directions(pairs.table), histories))
 
     @classmethod
     def fit(cls, ratings: DataFrame, movies: DataFrame) -> NeighborModel:
         histories = similarity.pack_ratings(of_modelled_movies(ratings, movies))
-        pairs = similarity.positive(similarity.from_moments(similarity.pair_moments(histories)))
-        return cls(histories, Lookup.computed(pairs, *MOVIE_PAIR))
+        pairs = similarity.from_moments(similarity.pair_moments(histories, MIN_COMMON))
+        return cls.of(histories, Lookup.computed(similarity.positive(pairs), *MOVIE_PAIR))
 
     @staticmethod
     def is_saved_in(store: Store) -> bool:
@@ -45,7 +102,7 @@ class NeighborModel:
     def load(cls, store: Store) -> NeighborModel:
         """The model last saved in ``store``."""
         version = store.table("model_pairs").latest()
-        return cls(
+        return cls.of(
             Histories.stored(store.table("model_histories").read(version)),
             Lookup.stored(store.table("model_pairs").read(version), *MOVIE_PAIR),
         )
@@ -55,7 +112,8 @@ class NeighborModel:
         version = store.table("model_histories").next_version()
         store.table("model_histories").write(self.histories.blocks.table, version)
         # Few pairs survive in each of the many tasks that found them; avoid a file for each.
-        store.table("model_pairs").write(self.pairs.table.hint("rebalance"), version)
+        n_files = max(settings.core_count(store.spark), self.pairs.n_bytes // FILE_BYTES)
+        store.table("model_pairs").write(self.pairs.table.coalesce(n_files), version)
 
     def preview(self, size: int = 10) -> list[Row]:
         """The ``size`` most similar pairs, which need not be positive ones."""
@@ -66,27 +124,41 @@ class NeighborModel:
         return similarity.top_pairs(every_pair, size).collect()
 
     def narrowed_to(self, targets: DataFrame) -> NeighborModel:
-        """The part of the model that a small batch of targets can use."""
+        """The part of the model that a batch of targets can use; a large one keeps all pairs."""
         blocks = self.histories.blocks
         if blocks.is_small() and self.pairs.is_small():
             return self
         histories = replace(self.histories, blocks=blocks.narrowed_to(targets.select("user_id")))
-        wanted = _candidates(histories, targets.select(*PAIR).distinct()).select(*MOVIE_PAIR)
-        return NeighborModel(histories, self.pairs.narrowed_to(wanted))
-
-    def neighbors(self, targets: DataFrame, lower_ids_only: bool = False) -> DataFrame:
+        distinct = targets.select(*PAIR).distinct()
+        if self.pairs.is_small() or not _have_few_candidates(histories, distinct):
+            return replace(self, histories=histories)
+        wanted = _candidates(histories, distinct).select(*MOVIE_PAIR)
+        return self.of(histories, self.pairs.narrowed_to(wanted))
+
+    def neighbors(
+        self, targets: DataFrame, lower_ids_only: bool = False, traits: Lookup | None = None
+    ) -> DataFrame:
         """One row per target and neighbour.
 
         It has the target's columns, ``neighbor_id``, ``neighbor_rating``, ``n_common`` and
-        ``similarity``.
+        ``similarity``. ``traits`` is a table of numbers by ``neighbor_id``, to be joined to these.
         """
-        candidates = _candidates(self.histories, targets)
+        added = [] if traits is None else traits.table.drop("neighbor_id").columns
+        if self.pairs.is_small():
+            matched = self.pairs.attach(_candidates(self.histories, targets))
+        elif traits is None or traits.is_small():
+            matched = self.links.matching(self.histories, targets)
+        else:
+            # Joined later, they would scatter each target's neighbours over all the tasks.
+            links, traits = Links.of(traits.attach(self.links.table), self.histories), None
+            matched = links.matching(self.histories, targets)
+        if traits is not None:
+            matched = traits.attach(matched)
         if lower_ids_only:
-            candidates = candidates.where(F.col("neighbor_id") < F.col("movie_id"))
+            matched = matched.where(F.col("neighbor_id") < F.col("movie_id"))
         rating = (F.col("neighbor_stars") / 2).alias("neighbor_rating")
-        loads = None if self.pairs.is_small() else _pair_loads(self.histories, targets)
-        matched = self.pairs.attach(candidates, loads=loads)
-        return matched.select(*targets.columns, "neighbor_id", rating, "n_common", "similarity")
+        found = ["neighbor_id", rating, "n_common", "similarity"]
+        return matched.select(*targets.columns, *found, *added)
 
     def predict(
         self, targets: DataFrame, lower_ids_only: bool = False, fallback: float = NO_PREDICTION
@@ -140,20 +212,24 @@ def _candidates(histories: Histories, targets: DataFrame) -> DataFrame:
     return histories.beside(targets).where(neighbor != target).withColumns(pair)
 
 
-def _pair_loads(histories: Histories, targets: DataFrame) -> DataFrame:
-    """Estimated candidates of the movie pairs that may be hot, without expanding all targets.
-
-    A pair has no more candidates than its two movies have targets. So only the targets of much
-    wanted movies matter, and a sample of those is drawn before they meet their histories.
-    """
+def _have_few_candidates(histories: Histories, targets: DataFrame) -> bool:
+    """Whether the pairs that ``targets`` ask for are few enough to be sent to every task."""
     spark = targets.sparkSession
-    limit = settings.HOT_KEY_ROWS.get(spark)
-    demand = targets.groupBy("movie_id").agg((2 * F.count("*")).alias("n_rows"))
-    wanted = hot_keys_among(demand, ["movie_id"])
-    if wanted is None:
-        return small_frame(spark, "movie_a bigint, movie_b bigint, n_rows double")
-    fraction = sample_fraction(limit)
-    sample = targets.join(wanted, "movie_id", "left_semi").sample(fraction, seed=0)
-    narrowed = replace(histories, blocks=histories.blocks.narrowed_to(sample.select("user_id")))
-    n_rows = (F.count("*") / fraction).alias("n_rows")
-    return _candidates(narrowed, sample).groupBy(*MOVIE_PAIR).agg(n_rows)
+    ((n_candidates,),) = histories.with_blocks(targets).agg(total(F.size("rated.stars"))).collect()
+    most = min(settings.TASK_ROWS.get(spark), settings.broadcast_bytes(spark) / PAIR_BYTES)
+    return n_candidates <= most
+
+
+def _matches(
+    visitors: pa.Table, movies: np.ndarray, neighbors: np.ndarray, *values: np.ndarray
+) -> list:
+    """For each rating that has a link: its target's columns, the link's, and its stars."""
+    rated, stars = list_cells(visitors["neighbor_ids"]), list_cells(visitors["neighbor_stars"])
+    target = np.repeat(np.arange(len(visitors)), list_lengths(visitors["neighbor_ids"]))
+    wanted = to_numpy(visitors["movie_id"])[target]
+    codes = row_codes(np.append(movies, wanted), np.append(neighbors, rated))
+    link = places_in(codes[len(movies) :], codes[: len(movies)])
+    found = link >= 0
+    targets = visitors.drop_columns(["neighbor_ids", "neighbor_stars"]).take(target[found])
+    linked = (column[link[found]] for column in (neighbors, *values))
+    return [*targets.columns, *linked, stars[found]]

@@ -1,5 +1,7 @@
 """How much the rating models shuffle once their tables are too large to broadcast."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -7,9 +9,10 @@ from reeltone import settings
 from reeltone.operators.recommend import similarity, top_lists
 from reeltone.operators.recommend.cross_validation import cross_validate
 from reeltone.operators.recommend.factors import FactorModel
+from reeltone.operators.recommend.neighbors import NeighborModel
 from reeltone.operators.recommend.refresh import SimilarityTable
 from reeltone.sources.scratch import materialize, small_frame
-from tests.support import assert_same_table, rows, shuffled_bytes
+from tests.support import assert_same_table, executed_plans, rows, shuffled_bytes
 
 N_USERS, N_MOVIES, HISTORY = 4000, 30, 10
 N_RATINGS = N_USERS * HISTORY
@@ -80,3 +83,15 @@ def test_folds_are_scored_without_a_row_per_co_rating(spark, ratings, movies):
         assert_same_table(cross_validate(ratings, movies).toArrow(), folds)
     finally:
         spark.conf.unset(settings.HOT_KEY_ROWS.key)
+
+
+@pytest.fixture
+def model(ratings, movies):
+    return NeighborModel.fit(ratings, movies)
+
+
+def test_candidates_are_not_shuffled_one_by_one(spark, ratings, model):
+    with executed_plans(spark) as plans:
+        predicted = model.narrowed_to(ratings).predict(ratings).toPandas()
+    assert len(predicted) == N_RATINGS and (predicted.n_neighbors == HISTORY - 1).all()
+    assert not re.search(r"hashpartitioning\(movie_a#\w+, movie_b", "".join(plans))
