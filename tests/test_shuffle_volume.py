@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from reeltone import settings
-from reeltone.operators.recommend import similarity, top_lists
+from reeltone.operators.recommend import evaluation, similarity, top_lists
 from reeltone.operators.recommend.cross_validation import cross_validate
 from reeltone.operators.recommend.factors import FactorModel
 from reeltone.operators.recommend.neighbors import NeighborModel
@@ -95,3 +95,10 @@ def test_candidates_are_not_shuffled_one_by_one(spark, ratings, model):
         predicted = model.narrowed_to(ratings).predict(ratings).toPandas()
     assert len(predicted) == N_RATINGS and (predicted.n_neighbors == HISTORY - 1).all()
     assert not re.search(r"hashpartitioning\(movie_a#\w+, movie_b", "".join(plans))
+
+
+def test_a_sweep_shuffles_nothing_by_target_and_setting(spark, ratings, model):
+    with executed_plans(spark) as plans:
+        swept = evaluation.sweep_neighborhoods(model, ratings.where("user_id < 100"))
+        assert rows(swept, "n_covered") == [(100 * HISTORY,)] * 9
+    assert not re.search(r"hashpartitioning\(user_id[^)]*min_common", "".join(plans))
