@@ -103,14 +103,29 @@ def _superseding(arrived: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-class PredictionStream(StreamJob):
-    """Answers each request once, however often it is delivered, from a stored model."""
+class ModelStream(StreamJob):
+    """A job whose batches all consult one stored model.
 
-    SCHEMA = SCHEMAS["score_requests"]
+    A backfill keeps the model's packed links on the executors, so that its large batches shuffle
+    them once between them. To do the same around :meth:`start`, cache ``model.links.packed.table``.
+    """
 
     def __init__(self, store: Store, model: NeighborModel, inbox: str | None = None):
         super().__init__(store, inbox)
         self.model = model
+
+    def backfill(self, rows: DataFrame, delivery: Column | None = None) -> None:
+        with cached(self.model.links.packed.table):
+            super().backfill(rows, delivery)
+
+
+class PredictionStream(ModelStream):
+    """Answers each request once, however often it is delivered, from a stored model."""
+
+    SCHEMA = SCHEMAS["score_requests"]
+
+    def __init__(self, store: Store, model: NeighborModel, inbox: str | None = None):
+        super().__init__(store, model, inbox)
         self._answers = store.table(
             "answers", f"{self.SCHEMA}, n_neighbors bigint, prediction double"
         )
@@ -136,14 +151,13 @@ class PredictionStream(StreamJob):
         return self._rejected.read_all()
 
 
-class ErrorMonitorStream(StreamJob):
+class ErrorMonitorStream(ModelStream):
     """Scores delivered rating lines against a stored model, and keeps its error per day."""
 
     SCHEMA = SCHEMAS["rating_lines"]
 
     def __init__(self, store: Store, model: NeighborModel, inbox: str | None = None):
-        super().__init__(store, inbox)
-        self.model = model
+        super().__init__(store, model, inbox)
         schema = "day_no bigint, n bigint, n_covered bigint, squared_error double"
         self._days = RunningTotals(store, "daily_errors", schema)
 

@@ -12,6 +12,7 @@ from reeltone.operators.recommend.factors import FactorModel
 from reeltone.operators.recommend.neighbors import NeighborModel
 from reeltone.operators.recommend.refresh import SimilarityTable
 from reeltone.sources.scratch import materialize, small_frame
+from reeltone.streaming.ratings import PredictionStream
 from tests.support import assert_same_table, executed_plans, rows, shuffled_bytes
 
 N_USERS, N_MOVIES, HISTORY = 4000, 30, 10
@@ -102,3 +103,19 @@ def test_a_sweep_shuffles_nothing_by_target_and_setting(spark, ratings, model):
         swept = evaluation.sweep_neighborhoods(model, ratings.where("user_id < 100"))
         assert rows(swept, "n_covered") == [(100 * HISTORY,)] * 9
     assert not re.search(r"hashpartitioning\(user_id[^)]*min_common", "".join(plans))
+
+
+def test_the_batches_of_a_backfill_share_one_layout_of_the_links(spark, ratings, model, store):
+    requests = ratings.where("user_id < 100").selectExpr(
+        "100 * user_id + movie_id AS request_id",
+        "user_id",
+        "movie_id",
+        "timestamp_seconds(0) AS requested_at",
+    )
+    job = PredictionStream(store, model)
+    with executed_plans(spark) as plans:
+        job.backfill(requests)
+    lookups = [plan for plan in plans if "neighbor_ids" in plan]
+    assert len(lookups) == 3 and all("InMemoryRelation\nArguments: [_bucket" in p for p in lookups)
+    assert rows(job.answers(), "n_neighbors") == [(HISTORY - 1,)] * 100 * HISTORY
+    assert not model.links.packed.table.storageLevel.useMemory
