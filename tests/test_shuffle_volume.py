@@ -1,6 +1,7 @@
 """How much the rating models shuffle once their tables are too large to broadcast."""
 
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -119,3 +120,11 @@ def test_the_batches_of_a_backfill_share_one_layout_of_the_links(spark, ratings,
     assert len(lookups) == 3 and all("InMemoryRelation\nArguments: [_bucket" in p for p in lookups)
     assert rows(job.answers(), "n_neighbors") == [(HISTORY - 1,)] * 100 * HISTORY
     assert not model.links.packed.table.storageLevel.useMemory
+
+
+def test_sizing_the_model_shuffles_no_sketch_per_rating(spark):
+    ratings = made_up_ratings(spark, 20, 5000, 200)
+    histories = ratings.toPandas().groupby("user_id").movie_id.agg(sorted)
+    pairs = {pair for history in histories for pair in combinations(history, 2)}
+    size, n_bytes = shuffled_bytes(spark, lambda: rows(similarity.model_size(ratings)))
+    assert size == [(4000, 200, 398_000, len(pairs))] and n_bytes < 3 * 398_000
