@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltone import settings
 from reeltone.functions.numeric import total
 from reeltone.functions.ratings import genre_list
 from reeltone.operators.ordering import with_position
 from reeltone.operators.recommend.ratings import PAIR, rating_means
-from reeltone.operators.skew import Lookup
+from reeltone.operators.skew import Groups, Lookup, hot_keys
+from reeltone.sources.scratch import materialize_with
 
 
 def explode_genres(movies: DataFrame) -> DataFrame:
@@ -81,7 +83,8 @@ def taste_vectors(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user, the share of their ratings that falls on each genre, as ``features``.
 
     Only ratings of movies with a genre count; ``n_ratings`` is their number. Positions follow
-    the sorted genre names, which stay a table, so there may be any number of them.
+    the sorted genre names, which stay a table, so there may be any number of them. Ratings are
+    brought together by user before their genres are counted, so a task counts for few users.
     """
     listings = explode_genres(movies).drop("title")
     names = with_position(listings.select("genre").distinct(), ["genre"])
@@ -93,16 +96,21 @@ def taste_vectors(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.array_repeat(F.lit(0.0), names.count()),
         lambda zero, position: F.coalesce(F.col("counts")[position] / F.col("n_ratings"), zero),
     )
-    return (
-        Lookup.computed(coded, "movie_id")
-        .attach(ratings)
-        .select("user_id", F.explode("positions").alias("position"))
-        .groupBy("user_id", "position")
-        .count()
-        .groupBy("user_id")
-        .agg(F.max("count").alias("n_ratings"), counts.alias("counts"))
-        .select("user_id", "n_ratings", shares.alias("features"))
-    )
+
+    def tastes(rated: DataFrame) -> DataFrame:
+        return (
+            rated.select("user_id", F.explode("positions").alias("position"))
+            .groupBy("user_id", "position")
+            .count()
+            .groupBy("user_id")
+            .agg(F.max("count").alias("n_ratings"), counts.alias("counts"))
+            .select("user_id", "n_ratings", shares.alias("features"))
+        )
+
+    ratings, (n_ratings,) = materialize_with(ratings.select(*PAIR), F.count("*"))
+    rated = Lookup.computed(coded, "movie_id").attach(ratings).select("user_id", "positions")
+    by_user = Groups.split(rated, ["user_id"], hot_keys(ratings, ["user_id"]))
+    return by_user.in_place(tastes, settings.partitions_for(ratings.sparkSession, n_ratings))
 
 
 def _with_genre_list(movies: DataFrame) -> DataFrame:

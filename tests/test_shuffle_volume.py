@@ -8,6 +8,7 @@ import pytest
 
 from reeltone import settings
 from reeltone.operators.recommend import evaluation, similarity, top_lists
+from reeltone.operators.recommend.catalog import taste_vectors
 from reeltone.operators.recommend.cross_validation import cross_validate
 from reeltone.operators.recommend.factors import FactorModel
 from reeltone.operators.recommend.neighbors import NeighborModel
@@ -128,3 +129,10 @@ def test_sizing_the_model_shuffles_no_sketch_per_rating(spark):
     pairs = {pair for history in histories for pair in combinations(history, 2)}
     size, n_bytes = shuffled_bytes(spark, lambda: rows(similarity.model_size(ratings)))
     assert size == [(4000, 200, 398_000, len(pairs))] and n_bytes < 3 * 398_000
+
+
+def test_genres_are_counted_only_once_a_user_is_in_one_task(spark, ratings, movies):
+    with executed_plans(spark) as plans:
+        tastes = rows(taste_vectors(ratings, movies.selectExpr("*", "NULL AS title")))
+    assert tastes == [(user, HISTORY, [1.0, 1.0]) for user in range(N_USERS)]
+    assert not re.search(r"hashpartitioning\(user_id#\w+, position", "".join(plans))
