@@ -173,3 +173,25 @@ def test_clusters_that_lose_their_partner_are_seldom_priced_again(monkeypatch):
     costs = [merge["cost"] for merge in merges_in_one_block(points)]
     assert len(costs) == 2999 and sum(costs) == pytest.approx(3000 * points.var(axis=0).sum())
     assert sum(priced) < 4.5 * len(points) ** 2
+
+
+def test_a_block_is_not_copied_whenever_some_clusters_look_for_partners(monkeypatch):
+    points, copied = np.random.default_rng(5).normal(size=(6000, 60)), []
+    take = ward_rounds._Clusters.take
+
+    def counting(clusters, rows):
+        copied.append(0 if isinstance(rows, slice) else len(rows))
+        return take(clusters, rows)
+
+    monkeypatch.setattr(ward_rounds._Clusters, "take", counting)
+    assert len(merges_in_one_block(points)) == 5999
+    assert sum(copied) < 50 * len(points)
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e30])
+def test_gaps_too_fine_for_single_precision_still_decide(scale):
+    generator = np.random.default_rng(6)
+    points = scale * (generator.normal(size=(300, 5)) + 1e5 * generator.integers(3, size=(300, 1)))
+    found = sorted(tuple(merge.values()) for merge in merges_in_one_block(points))
+    expected = sorted(merge[1:] for merge in sequential_merges(range(300), points))
+    np.testing.assert_allclose(found, expected, rtol=1e-9)
