@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reeltone.functions.numeric import total
 from reeltone.functions.runs import row_codes
-from reeltone.operators.parcels import BUCKET, Parcels, bucket_count, bucket_of
+from reeltone.operators.parcels import BUCKET, PackedRows, Parcels, bucket_count, bucket_of
 from reeltone.operators.recommend.ratings import PAIR
 from reeltone.sources.scratch import materialize_with
 
@@ -61,4 +61,6 @@ class Audiences:
             return function(rows, *ratings)
 
         visits = movies.join(self.routes, "movie_id").withColumn(BUCKET, F.explode("audiences"))
-        return self.ratings.meet(visits.drop("audiences"), in_order, schema)
+        by_movie = ["movie_id"]
+        packed = PackedRows.of(visits.drop("audiences"), self.ratings.n_buckets, by_movie, by_movie)
+        return self.ratings.meet(packed, in_order, schema)

@@ -15,7 +15,7 @@ from reeltone.functions.geometry import to_numpy
 from reeltone.functions.numeric import total
 from reeltone.functions.ratings import percentage_error, weighted_mean
 from reeltone.functions.runs import list_cells, list_lengths, places_in, row_codes
-from reeltone.operators.parcels import BUCKET, Parcels, bucket_count, bucket_of
+from reeltone.operators.parcels import BUCKET, PackedRows, Parcels, bucket_count, bucket_of
 from reeltone.operators.recommend import similarity
 from reeltone.operators.recommend.catalog import of_modelled_movies
 from reeltone.operators.recommend.histories import CO_RATINGS_PER_ROW, MOVIE_PAIR, Histories
@@ -65,7 +65,8 @@ class Links:
         )
         fields = [*visitors.select(*targets.columns).schema, *self.table.drop("movie_id").schema]
         schema = StructType(fields).add("neighbor_stars", "byte")
-        matched = self.packed.meet(visitors, _matches, schema)
+        packed = PackedRows.of(visitors, self.packed.n_buckets, ["movie_id"], ["movie_id"])
+        matched = self.packed.meet(packed, _matches, schema)
         if hot is None:
             return matched
         of_hot = Lookup.computed(self.table.join(hot, "movie_id", "left_semi"), *LINK)

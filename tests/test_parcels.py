@@ -5,7 +5,7 @@ import numpy as np
 from reeltone import settings
 from reeltone.functions.geometry import sort_order
 from reeltone.functions.runs import row_codes
-from reeltone.operators.parcels import Parcels
+from reeltone.operators.parcels import BUCKET, PackedRows, Parcels, unpack_rows
 from reeltone.sources.scratch import small_frame
 from tests.support import rows
 
@@ -24,3 +24,24 @@ def test_parcels_keep_every_value_when_buckets_outnumber_partitions(spark):
     table = small_frame(spark, schema, *columns).repartition(3)
     parcels = Parcels.of(table, ["a", "b"], settings.most_partitions(spark) + 5)
     assert rows(parcels.apply(lambda *columns: columns, schema).coalesce(2)) == rows(table)
+
+
+def test_packed_rows_keep_nulls_arrays_and_other_types(spark):
+    values = {
+        "number": "id * 30000000000000000",
+        "share": "float(id / 7)",
+        "flag": "id % 2 = 0",
+        "cells": "slice(array(-id, NULL, id), 1, int(id % 4))",
+        "words": "array(string(id), NULL)",
+        "moment": "timestamp_seconds(id)",
+        "both": "named_struct('id', id, 'price', 0.25 * id)",
+    }
+    with_nulls = (f"if(id % 5 = 0, NULL, {value}) AS {name}" for name, value in values.items())
+    table = spark.range(0, 200, 1, 3).selectExpr("id", *with_nulls)
+    placed = table.selectExpr("*", f"int(3 - id % 4) AS {BUCKET}")
+    packed = PackedRows.of(placed, 4, ["id"], ["id", "cells"])
+    layout = packed.layout
+    unpacked = packed.table.groupBy(BUCKET).applyInArrow(
+        lambda parcels: unpack_rows(parcels, layout), table.schema.toNullable()
+    )
+    assert rows(unpacked) == rows(table)

@@ -8,6 +8,7 @@ import pytest
 
 from reeltone import settings
 from reeltone.operators.recommend import evaluation, similarity, top_lists
+from reeltone.operators.recommend.audiences import Audiences
 from reeltone.operators.recommend.catalog import taste_vectors
 from reeltone.operators.recommend.cross_validation import cross_validate
 from reeltone.operators.recommend.factors import FactorModel
@@ -136,3 +137,16 @@ def test_genres_are_counted_only_once_a_user_is_in_one_task(spark, ratings, movi
         tastes = rows(taste_vectors(ratings, movies.selectExpr("*", "NULL AS title")))
     assert tastes == [(user, HISTORY, [1.0, 1.0]) for user in range(N_USERS)]
     assert not re.search(r"hashpartitioning\(user_id#\w+, position", "".join(plans))
+
+
+def test_links_reach_their_audiences_in_under_five_bytes_each(spark):
+    ratings = made_up_ratings(spark, 100, 5000, 200)
+    links = spark.range(5000).selectExpr(
+        "id AS movie_id",
+        "transform(sequence(0, 19), i -> 250 * i + pmod(xxhash64(id, i), 250)) AS linked_ids",
+        "array_repeat(0.5D, 20) AS similarities",
+    )
+    audiences = Audiences.of(ratings, "rating", 20_000)
+    counts = audiences.meet(links.hint("broadcast"), lambda met, *_: [[len(met)]], "n bigint")
+    counts, n_bytes = shuffled_bytes(spark, lambda: rows(counts))
+    assert np.sum(counts) == audiences.n_visits and n_bytes < 5 * 20 * audiences.n_visits
