@@ -9,7 +9,7 @@ import pytest
 from reeltone import settings
 from reeltone.operators.recommend import evaluation, similarity, top_lists
 from reeltone.operators.recommend.audiences import Audiences
-from reeltone.operators.recommend.catalog import taste_vectors
+from reeltone.operators.recommend.catalog import of_modelled_movies, taste_vectors
 from reeltone.operators.recommend.cross_validation import cross_validate
 from reeltone.operators.recommend.factors import FactorModel
 from reeltone.operators.recommend.neighbors import NeighborModel
@@ -150,3 +150,16 @@ def test_links_reach_their_audiences_in_under_five_bytes_each(spark):
     counts = audiences.meet(links.hint("broadcast"), lambda met, *_: [[len(met)]], "n bigint")
     counts, n_bytes = shuffled_bytes(spark, lambda: rows(counts))
     assert np.sum(counts) == audiences.n_visits and n_bytes < 5 * 20 * audiences.n_visits
+
+
+@pytest.mark.parametrize("hot_key_rows", [100_000, N_RATINGS // N_MOVIES])
+def test_ratings_meet_a_large_catalog_in_under_three_bytes(spark, ratings, movies, hot_key_rows):
+    listed = "movie_id % 3 > 0 AND movie_id < 100"
+    ratings = ratings.selectExpr("user_id", "nullif(movie_id, 1) AS movie_id", "rating")
+    spark.conf.set(settings.HOT_KEY_ROWS.key, hot_key_rows)
+    try:
+        catalog = movies.where(listed)
+        kept, n_bytes = shuffled_bytes(spark, lambda: of_modelled_movies(ratings, catalog))
+    finally:
+        spark.conf.unset(settings.HOT_KEY_ROWS.key)
+    assert rows(kept) == rows(ratings.where(listed)) and n_bytes < 3 * N_RATINGS
