@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.functions.ratings import is_on_scale, percentage_error, root_mean_square
+from reeltone.functions.ratings import half_stars, is_on_scale, percentage_error, root_mean_square
 from reeltone.operators.difference import Difference
+from reeltone.operators.packed_groups import greatest_and_sums
 from reeltone.operators.recommend.neighbors import NO_PREDICTION, NeighborModel
 from reeltone.operators.recommend.ratings import PAIR, RECENCY
 from reeltone.operators.skew import Lookup
@@ -35,16 +36,15 @@ class SuppliedSplit:
         Both tables may repeat rows, hold nulls, and have their columns in any order.
         """
         difference = Difference.of(*(conform(rows, SCHEMAS["ratings"]) for rows in (log, holdout)))
-        visible = _valid(difference.remaining()).select(*PAIR, F.struct(*RECENCY).alias("given"))
-        tested = _valid(difference.removals("was_stored")).select(*PAIR)
-        n_tested, latest = F.count_if(F.isnull("given")), F.max("given")
-        trains = F.when(n_tested == 0, latest) if seal_leaks else latest
-        pairs = (
-            visible.unionByName(tested, allowMissingColumns=True)
-            .dropna(subset=PAIR)
-            .groupBy(*PAIR)
-            .agg(trains.alias("trains"), n_tested.alias("n_rows"))
-        )
+        stars = half_stars(F.col("rating"))
+        visible = _valid(difference.remaining()).withColumns({"rating": stars, "n_rows": F.lit(0)})
+        tested = _valid(difference.removals("was_stored")).selectExpr(*PAIR, "1L AS n_rows")
+        # A tested row has neither time nor rating here, so any visible row is the later one.
+        both = visible.unionByName(tested, allowMissingColumns=True).dropna(subset=PAIR)
+        latest = F.col("rating") / 2
+        trains = F.when(F.col("n_rows") == 0, latest) if seal_leaks else latest
+        pairs = greatest_and_sums(both, PAIR, RECENCY)
+        pairs = pairs.select(*PAIR, trains.alias("trains"), "n_rows")
         return cls(difference, materialize(pairs))
 
     def visible(self) -> DataFrame:
@@ -53,7 +53,7 @@ class SuppliedSplit:
 
     def train(self) -> DataFrame:
         """The current rating of each pair among the visible rows."""
-        return self._pairs.where(F.isnotnull("trains")).select(*PAIR, "trains.rating")
+        return self._pairs.where(F.isnotnull("trains")).selectExpr(*PAIR, "trains AS rating")
 
     def score(self, model: NeighborModel) -> DataFrame:
         """Each distinct, valid holdout row with its prediction and error.

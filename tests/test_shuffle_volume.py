@@ -12,6 +12,7 @@ from reeltone.operators.recommend.audiences import Audiences
 from reeltone.operators.recommend.catalog import of_modelled_movies, taste_vectors
 from reeltone.operators.recommend.cross_validation import cross_validate
 from reeltone.operators.recommend.factors import FactorModel
+from reeltone.operators.recommend.holdout import SuppliedSplit
 from reeltone.operators.recommend.neighbors import NeighborModel
 from reeltone.operators.recommend.refresh import SimilarityTable
 from reeltone.sources.scratch import materialize, small_frame
@@ -163,3 +164,18 @@ def test_ratings_meet_a_large_catalog_in_under_three_bytes(spark, ratings, movie
     finally:
         spark.conf.unset(settings.HOT_KEY_ROWS.key)
     assert rows(kept) == rows(ratings.where(listed)) and n_bytes < 3 * N_RATINGS
+
+
+@pytest.fixture
+def log(ratings):
+    """Every rating, and an older one of one star."""
+    older = ratings.selectExpr("user_id", "movie_id", "1D", "user_id - 1")
+    return ratings.selectExpr("*", "user_id AS rated_at").union(older)
+
+
+def test_a_supplied_split_sorts_no_ratings_as_rows(spark, ratings, log):
+    with executed_plans(spark) as plans:
+        split = SuppliedSplit.of(log, log.where("user_id < 50 AND rated_at = user_id"))
+    expected = ratings.selectExpr("user_id", "movie_id", "if(user_id < 50, 1D, rating)")
+    assert rows(split.train()) == rows(expected)
+    assert "SortAggregate" not in "".join(plans)
