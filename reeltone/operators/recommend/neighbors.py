@@ -65,7 +65,8 @@ class Links:
         )
         fields = [*visitors.select(*targets.columns).schema, *self.table.drop("movie_id").schema]
         schema = StructType(fields).add("neighbor_stars", "byte")
-        packed = PackedRows.of(visitors, self.packed.n_buckets, ["movie_id"], ["movie_id"])
+        # A user's targets carry the same history, which compresses best side by side.
+        packed = PackedRows.of(visitors, self.packed.n_buckets, PAIR, [*PAIR, "neighbor_ids"])
         matched = self.packed.meet(packed, _matches, schema)
         if hot is None:
             return matched

@@ -179,3 +179,11 @@ def test_a_supplied_split_sorts_no_ratings_as_rows(spark, ratings, log):
     expected = ratings.selectExpr("user_id", "movie_id", "if(user_id < 50, 1D, rating)")
     assert rows(split.train()) == rows(expected)
     assert "SortAggregate" not in "".join(plans)
+
+
+def test_a_history_travels_with_its_targets_in_under_a_byte_a_rating(spark, movies):
+    ratings = made_up_ratings(spark, 30, 5000, 200)
+    model = NeighborModel.fit(ratings, movies)
+    n_found, n_bytes = shuffled_bytes(spark, lambda: len(model.neighbors(ratings).toArrow()))
+    assert n_found == 2 * np.sum(rows(model.pairs.table, "n_common"))
+    assert n_bytes < 30 * 200 * 200
