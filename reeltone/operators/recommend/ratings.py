@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.functions.draws import SEED, is_drawn
-from reeltone.functions.ratings import is_on_scale
+from reeltone.functions.ratings import half_stars, is_on_scale
 from reeltone.operators.ordering import exact_quantile
+from reeltone.operators.packed_groups import greatest_and_sums
 from reeltone.operators.skew import Lookup
 from reeltone.operators.upsert import upsert
 from reeltone.sources.scratch import materialize, materialize_with
@@ -39,13 +40,15 @@ class Split(NamedTuple):
 
 
 def current_ratings(log: DataFrame) -> DataFrame:
-    """The latest valid rating of each user and movie; within one second, the highest."""
-    return (
-        log.where(is_on_scale(F.col("rating")))
-        .groupBy(*PAIR)
-        .agg(F.max(F.struct(*RECENCY)).alias("latest"))
-        .select(*PAIR, "latest.rating", "latest.rated_at")
-    )
+    """The latest valid rating of each user and movie; within one second, the highest.
+
+    The ``log`` is counted at once, to size the shuffle, so it should be cheap to read twice.
+    """
+    rating = F.col("rating")
+    stars = half_stars(rating).alias("rating")
+    valid = log.where(is_on_scale(rating)).select(*PAIR, stars, "rated_at")
+    latest = greatest_and_sums(valid, PAIR, RECENCY)
+    return latest.withColumn("rating", (rating / 2).cast(log.schema["rating"].dataType))
 
 
 def merge_ratings(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from reeltone.operators.recommend.cross_validation import cross_validate
 from reeltone.operators.recommend.factors import FactorModel
 from reeltone.operators.recommend.holdout import SuppliedSplit
 from reeltone.operators.recommend.neighbors import NeighborModel
+from reeltone.operators.recommend.ratings import current_ratings
 from reeltone.operators.recommend.refresh import SimilarityTable
 from reeltone.sources.scratch import materialize, small_frame
 from reeltone.streaming.ratings import PredictionStream
@@ -187,3 +188,15 @@ def test_a_history_travels_with_its_targets_in_under_a_byte_a_rating(spark, movi
     n_found, n_bytes = shuffled_bytes(spark, lambda: len(model.neighbors(ratings).toArrow()))
     assert n_found == 2 * np.sum(rows(model.pairs.table, "n_common"))
     assert n_bytes < 30 * 200 * 200
+
+
+def test_current_ratings_are_found_in_under_four_bytes_a_row(spark, log):
+    found, n_bytes = shuffled_bytes(spark, lambda: rows(current_ratings(log)))
+    assert found == rows(log.where("rated_at = user_id")) and n_bytes < 4 * 2 * N_RATINGS
+
+
+def test_null_ids_are_a_pair_of_their_own_and_a_null_time_is_the_oldest(spark):
+    current = [(None, None, 2.0, None), (None, 0, 3.0, -5), (0, None, 1.0, 7), (0, 0, 4.5, 0)]
+    older = [(None, None, 1.0, None), (None, 0, 5.0, None), (0, None, 5.0, 6), (0, 0, 4.0, 0)]
+    schema = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
+    assert rows(current_ratings(spark.createDataFrame(2 * (current + older), schema))) == current
