@@ -35,6 +35,7 @@ from reeltone.functions.runs import (
     sorted_runs,
 )
 from reeltone.operators import parcels
+from reeltone.operators.packed_groups import apply_to_groups
 from reeltone.operators.parcels import BUCKET, Parcels
 from reeltone.operators.recommend.ratings import PAIR
 from reeltone.operators.skew import Lookup, hot_keys_among, oversized_keys, row_bytes
@@ -69,16 +70,11 @@ class Histories:
             oversized_keys(ratings, ["user_id"], block_rows).toDF("user_id", "n_blocks"), "user_id"
         )
         columns = ["movie_id", *(name for name in ratings.columns if name not in PAIR)]
-        partitions = settings.partitions_for(ratings.sparkSession, ratings.count())
-        arrays = F.struct(*(F.col(f"entries.{name}").alias(name) for name in columns))
-        blocks = (
-            _with_block_count(ratings, long_users)
-            .withColumn("block", F.pmod(F.xxhash64("movie_id"), F.col("n_blocks")))
-            .repartition(partitions, *BLOCK)
-            .groupBy(*BLOCK, "n_blocks")
-            .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("entries"))
-            .select(*BLOCK, "n_blocks", arrays.alias("rated"))
-        )
+        block = F.pmod(F.xxhash64("movie_id"), F.col("n_blocks"))
+        placed = _with_block_count(ratings, long_users).withColumn("block", block)
+        arrays = F.struct(*(F.array(name).alias(name) for name in columns))
+        schema = placed.select(*BLOCK, "n_blocks", arrays.alias("rated")).schema.toNullable()
+        blocks = apply_to_groups(placed, BLOCK, ["movie_id"], _as_blocks, schema)
         blocks, (n_bytes, *sizes) = materialize_with(blocks, *_sizes(blocks))
         return cls(Lookup(blocks, BLOCK, n_bytes), long_users, *sizes)
 
@@ -224,6 +220,14 @@ def partner_count(stripes: pa.RecordBatch) -> int:
     return len(stripes["partners"].flatten())
 
 
+def _as_blocks(ratings: pa.Table, starts: np.ndarray) -> pa.Table:
+    shared, offsets = [*BLOCK, "n_blocks"], np.append(starts, len(ratings))
+    cells = ratings.drop_columns(shared)
+    arrays = [pa.ListArray.from_arrays(offsets, own.combine_chunks()) for own in cells.columns]
+    rated = pa.StructArray.from_arrays(arrays, cells.column_names)
+    return ratings.select(shared).take(starts).append_column("rated", rated)
+
+
 def _tallied(stripes: pa.Table, values: list[str], n_buckets: int) -> pa.RecordBatch:
     lengths = list_lengths(stripes["partners"])
     first, n_parts, movie_a, *own = (

@@ -200,3 +200,12 @@ def test_null_ids_are_a_pair_of_their_own_and_a_null_time_is_the_oldest(spark):
     older = [(None, None, 1.0, None), (None, 0, 5.0, None), (0, None, 5.0, 6), (0, 0, 4.0, 0)]
     schema = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
     assert rows(current_ratings(spark.createDataFrame(2 * (current + older), schema))) == current
+
+
+def test_histories_are_gathered_in_under_three_bytes_a_rating(spark, ratings):
+    histories, n_bytes = shuffled_bytes(spark, lambda: similarity.pack_ratings(ratings))
+    blocks = histories.blocks.table
+    unpacked = histories.one_by_one(blocks.select("user_id", "rated"))
+    assert rows(unpacked) == rows(ratings.selectExpr("user_id", "movie_id", "2 * rating"))
+    assert blocks.where("rated.movie_id = sort_array(rated.movie_id)").count() == N_USERS
+    assert n_bytes < 3 * N_RATINGS
