@@ -6,6 +6,8 @@ becomes one *stripe* instead: its movie, plus packed arrays of the same user's h
 movies (the layout is from Lin and Dyer, "Data-Intensive Text Processing with MapReduce").
 A task tallies the co-ratings in its stripes, and sends the tallies to their movie's bucket in
 compressed parcels, at about three bytes each. A pair is then complete within one task.
+Stripes are cut in order of bucket, so all that a task's blocks say about a movie is tallied at
+once, and its parcels stay large although it holds only a slice of the co-ratings at a time.
 
 Both kinds of skew are cut up, and nobody's ratings are capped:
 
@@ -30,6 +32,9 @@ from reeltone.functions.runs import (
     list_cells,
     list_lengths,
     part_of,
+    places_in,
+    ranges,
+    row_codes,
     run_lengths,
     run_starts,
     sorted_runs,
@@ -123,13 +128,19 @@ class Histories:
         row_values = 3 + 2 * max(1, len(values))
         n_buckets = parcels.bucket_count(spark, self.n_co_ratings, row_values)
         limit = parcels.rows_in_memory(spark, row_values)
+        hot = self.hot_movies()
+        hot = None if hot is None else hot.toArrow()
 
         def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for stripes in parcels.chunks(batches, limit, partner_count):
-                yield _tallied(stripes, values, n_buckets)
+            for tiles in parcels.chunks(batches, limit, lambda some: len(some[BUCKET].flatten())):
+                for first, n_parts, *columns in _co_ratings(tiles, values, hot, limit):
+                    yield _tallied((first + part_of(columns[1], n_parts)) % n_buckets, columns)
 
-        stripes = with_buckets(self.stripes(), self.hot_movies(), n_buckets)
-        return Parcels.made_by(pack_all, stripes.drop("user_id", "n_blocks"), n_buckets)
+        tiles = self.blocks.table.select("rated", F.col("rated").alias("other_rated"))
+        if not self.long_users.is_empty():
+            tiles = tiles.union(self._tiles().select(*tiles.columns))
+        buckets = F.transform("rated.movie_id", lambda movie: parcels.bucket_of(movie, n_buckets))
+        return Parcels.made_by(pack_all, tiles.withColumn(BUCKET, buckets), n_buckets)
 
     def unpack(self, stripes: DataFrame) -> DataFrame:
         """One row for each co-rating in ``stripes``."""
@@ -168,6 +179,16 @@ class Histories:
         if self.long_users.is_empty():
             return within_blocks
 
+        # A movie's place among both blocks, less its place in its own, counts the lower others.
+        both = F.sort_array(F.concat("rated.movie_id", "other_rated.movie_id"))
+        n_lower = F.array_position("both", F.col("movie_a")).cast("int") - 1 - F.col("place")
+        in_tiles = chosen(_per_movie(self._tiles().withColumn("both", both)))
+        n_skipped = F.lit(0) if whole else n_lower
+        return within_blocks.unionByName(self._cut_stripes(in_tiles, "other_rated", n_skipped))
+
+    def _tiles(self) -> DataFrame:
+        """Each block of a long history beside each other one, which comes as ``other_rated``."""
+        blocks = self.blocks.table
         tile = [*BLOCK, "other_block"]
         copies = (
             blocks.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
@@ -178,15 +199,9 @@ class Histories:
         n_met = F.pow(F.size("rated.movie_id"), 2) * (F.col("n_blocks") - 1)
         ((n_rows,),) = blocks.agg(total(n_met) / CO_RATINGS_PER_ROW).collect()
         partitions = settings.partitions_for(blocks.sparkSession, n_rows)
-        tiles = copies.repartition(partitions, *tile).join(
+        return copies.repartition(partitions, *tile).join(
             mirrored.repartition(partitions, *tile).hint("merge"), tile
         )
-        # A movie's place among both blocks, less its place in its own, counts the lower others.
-        both = F.sort_array(F.concat("rated.movie_id", "other_rated.movie_id"))
-        n_lower = F.array_position("both", F.col("movie_a")).cast("int") - 1 - F.col("place")
-        in_tiles = chosen(_per_movie(tiles.withColumn("both", both)))
-        n_skipped = F.lit(0) if whole else n_lower
-        return within_blocks.unionByName(self._cut_stripes(in_tiles, "other_rated", n_skipped))
 
     def _cut_stripes(self, movies: DataFrame, partners: str, n_lower: Column) -> DataFrame:
         """A stripe for each of ``movies``: the ``partners`` after the first ``n_lower``."""
@@ -228,15 +243,36 @@ def _as_blocks(ratings: pa.Table, starts: np.ndarray) -> pa.Table:
     return ratings.select(shared).take(starts).append_column("rated", rated)
 
 
-def _tallied(stripes: pa.Table, values: list[str], n_buckets: int) -> pa.RecordBatch:
-    lengths = list_lengths(stripes["partners"])
-    first, n_parts, movie_a, *own = (
-        np.repeat(to_numpy(stripes[name]), lengths)
-        for name in (BUCKET, "n_parts", "movie_a", *(f"{name}_a" for name in values))
-    )
-    movie_b = list_cells(stripes["partners"])
-    columns = [movie_a, movie_b, *own, *(list_cells(stripes[f"partner_{name}"]) for name in values)]
-    buckets = (first + part_of(movie_b, n_parts)) % n_buckets
+def _co_ratings(
+    tiles: pa.Table, values: list[str], hot: pa.Table | None, limit: int
+) -> Iterator[list[np.ndarray]]:
+    """About ``limit`` co-ratings at a time, from stripes in order of bucket and movie.
+
+    The columns are the lower movie's first bucket and ``n_parts``, both movies, and their values.
+    """
+    own, other = (tiles[side].combine_chunks() for side in ("rated", "other_rated"))
+    movies, *own_values = (list_cells(own.field(name)) for name in ("movie_id", *values))
+    partners, *other_values = (list_cells(other.field(name)) for name in ("movie_id", *values))
+    sizes = [list_lengths(side.field("movie_id")) for side in (own, other)]
+    tile, other_tile = (np.repeat(np.arange(len(tiles)), size) for size in sizes)
+    codes = row_codes(np.append(tile, other_tile), np.append(movies, partners))
+    firsts = np.searchsorted(codes[len(movies) :], codes[: len(movies)], "right")
+    lengths = np.cumsum(sizes[1])[tile] - firsts
+
+    buckets, n_parts = list_cells(tiles[BUCKET]), np.ones(len(movies), np.int32)
+    if hot is not None:
+        # A movie that is not hot finds the last place.
+        places = places_in(movies, to_numpy(hot["movie_a"]))
+        n_parts[:] = np.append(to_numpy(hot["n_parts"]), 1)[places]
+    order = np.argsort(row_codes(buckets, movies))
+    order = order[lengths[order] > 0]
+    for stripes in np.split(order, run_starts(np.cumsum(lengths[order]) // limit))[1:]:
+        a, b = np.repeat(stripes, lengths[stripes]), ranges(firsts[stripes], lengths[stripes])
+        rated = [*(value[a] for value in own_values), *(value[b] for value in other_values)]
+        yield [buckets[a], n_parts[a], movies[a], partners[b], *rated]
+
+
+def _tallied(buckets: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
     order, firsts = sorted_runs(buckets, *columns)
     rows = order[firsts]
     starts = run_starts(buckets[rows])

@@ -209,3 +209,24 @@ def test_histories_are_gathered_in_under_three_bytes_a_rating(spark, ratings):
     assert rows(unpacked) == rows(ratings.selectExpr("user_id", "movie_id", "2 * rating"))
     assert blocks.where("rated.movie_id = sort_array(rated.movie_id)").count() == N_USERS
     assert n_bytes < 3 * N_RATINGS
+
+
+def test_tallies_stay_small_when_a_task_cannot_hold_its_co_ratings(spark):
+    histories = similarity.pack_ratings(made_up_ratings(spark, 2000, 40, 40))
+    limits = {
+        settings.PACKED_VALUES.key: 140_000,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 500,
+    }
+
+    def moments():
+        return shuffled_bytes(spark, lambda: rows(similarity.pair_moments(histories)))
+
+    expected, n_bytes_at_once = moments()
+    for key, value in limits.items():
+        spark.conf.set(key, value)
+    try:
+        found, n_bytes = moments()
+    finally:
+        for key in limits:
+            spark.conf.unset(key)
+    assert found == expected and n_bytes < 1.6 * n_bytes_at_once
