@@ -146,18 +146,21 @@ class NeighborModel:
         ``similarity``. ``traits`` is a table of numbers by ``neighbor_id``, to be joined to these.
         """
         added = [] if traits is None else traits.table.drop("neighbor_id").columns
+        links, is_lower = self.links, F.col("neighbor_id") < F.col("movie_id")
+        if lower_ids_only:
+            links = Links.of(links.table.where(is_lower), self.histories)
         if self.pairs.is_small():
             matched = self.pairs.attach(_candidates(self.histories, targets))
         elif traits is None or traits.is_small():
-            matched = self.links.matching(self.histories, targets)
+            matched = links.matching(self.histories, targets)
         else:
             # Joined later, they would scatter each target's neighbours over all the tasks.
-            links, traits = Links.of(traits.attach(self.links.table), self.histories), None
+            links, traits = Links.of(traits.attach(links.table), self.histories), None
             matched = links.matching(self.histories, targets)
         if traits is not None:
             matched = traits.attach(matched)
         if lower_ids_only:
-            matched = matched.where(F.col("neighbor_id") < F.col("movie_id"))
+            matched = matched.where(is_lower)
         rating = (F.col("neighbor_stars") / 2).alias("neighbor_rating")
         found = ["neighbor_id", rating, "n_common", "similarity"]
         return matched.select(*targets.columns, *found, *added)

@@ -230,3 +230,11 @@ def test_tallies_stay_small_when_a_task_cannot_hold_its_co_ratings(spark):
         for key in limits:
             spark.conf.unset(key)
     assert found == expected and n_bytes < 1.6 * n_bytes_at_once
+
+
+def test_links_to_higher_ids_are_not_shuffled_where_only_lower_ones_count(spark, movies):
+    ratings = made_up_ratings(spark, 60, 400, 200)
+    model, targets = NeighborModel.fit(ratings, movies), ratings.where("user_id = 0")
+    every, n_both_ways = shuffled_bytes(spark, lambda: rows(model.neighbors(targets)))
+    lower, n_bytes = shuffled_bytes(spark, lambda: rows(model.neighbors(targets, True)))
+    assert lower == [row for row in every if row[3] < row[1]] and n_bytes < 0.7 * n_both_ways
