@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltone.operators.packed_groups import are_numbers, greatest_and_sums
 from reeltone.sources.scratch import materialize_with
 
 
@@ -38,9 +39,7 @@ class Difference:
         numbered = removals.toDF(*(f"own_{place}" for place in range(len(removals.columns))))
         aligned = numbered.select(*(f"own_{removals.columns.index(name)}" for name in names))
         both = rows.select("*", F.lit(False)).union(aligned.select("*", F.lit(True)))
-        marked = both.toDF(*plain, "removes").groupBy(*plain).agg(
-            (~F.min("removes")).alias("is_present"), F.max("removes").alias("is_removed")
-        )
+        marked = _marked(both.toDF(*plain, "removes"), plain)
         kinds = ("NOT is_removed", "is_removed", "is_removed AND is_present")
         marked, counts = materialize_with(marked, *(F.count_if(F.expr(kind)) for kind in kinds))
         return cls(*counts, names, marked)
@@ -53,3 +52,16 @@ class Difference:
     def removals(self, matched: str) -> DataFrame:
         """The distinct removals, and in column ``matched`` whether each equals a row."""
         return self._marked.where("is_removed").drop("is_removed").toDF(*self._names, matched)
+
+
+def _marked(both: DataFrame, values: list[str]) -> DataFrame:
+    """The distinct ``values`` with ``is_present`` and ``is_removed``; numbers travel packed."""
+    if not are_numbers(both.select(*values)):
+        return both.groupBy(*values).agg(
+            (~F.min("removes")).alias("is_present"), F.max("removes").alias("is_removed")
+        )
+    # Adding a zero turns -0 into 0.
+    numbers = (f"{name} + {kind}(0) AS {name}" for name, kind in both.select(*values).dtypes)
+    counts = "bigint(NOT removes) AS n_present", "bigint(removes) AS n_removed"
+    counted = greatest_and_sums(both.selectExpr(*numbers, *counts), values, [])
+    return counted.selectExpr(*values, "n_present > 0 AS is_present", "n_removed > 0 AS is_removed")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from reeltone import settings
+from reeltone.operators.difference import Difference
 from reeltone.operators.recommend import evaluation, similarity, top_lists
 from reeltone.operators.recommend.audiences import Audiences
 from reeltone.operators.recommend.catalog import of_modelled_movies, taste_vectors
@@ -238,3 +239,10 @@ def test_links_to_higher_ids_are_not_shuffled_where_only_lower_ones_count(spark,
     every, n_both_ways = shuffled_bytes(spark, lambda: rows(model.neighbors(targets)))
     lower, n_bytes = shuffled_bytes(spark, lambda: rows(model.neighbors(targets, True)))
     assert lower == [row for row in every if row[3] < row[1]] and n_bytes < 0.7 * n_both_ways
+
+
+def test_a_holdout_is_taken_from_a_log_in_under_five_bytes_a_row(spark, log):
+    holdout = log.where("user_id < 9")
+    difference, n_bytes = shuffled_bytes(spark, lambda: Difference.of(log, holdout))
+    assert rows(difference.remaining()) == rows(log.where("user_id >= 9"))
+    assert difference.n_matched == 2 * 9 * HISTORY and n_bytes < 5 * 2 * N_RATINGS
