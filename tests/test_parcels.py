@@ -7,7 +7,7 @@ from reeltone.functions.geometry import sort_order
 from reeltone.functions.runs import row_codes
 from reeltone.operators.parcels import BUCKET, PackedRows, Parcels, unpack_rows
 from reeltone.sources.scratch import small_frame
-from tests.support import rows
+from tests.support import rows, shuffled_bytes
 
 EXTREMES = [-(2**63), -70_000, -1, 0, 1, 255, 256, 2**40, 2**63 - 1]
 
@@ -45,3 +45,12 @@ def test_packed_rows_keep_nulls_arrays_and_other_types(spark):
         lambda parcels: unpack_rows(parcels, layout), table.schema.toNullable()
     )
     assert rows(unpacked) == rows(table)
+
+
+def test_doubles_that_recur_are_shuffled_in_under_three_bytes(spark):
+    generator = np.random.default_rng(2)
+    values = generator.choice(generator.random(40), 50_000)
+    table = small_frame(spark, "a bigint, value double", range(len(values)), values)
+    same = Parcels.of(table, ["a"], 2).apply(lambda *columns: columns, table.schema)
+    found, n_bytes = shuffled_bytes(spark, lambda: rows(same))
+    assert found == rows(table) and 0 < n_bytes < 3 * len(values)

@@ -152,7 +152,7 @@ def test_links_reach_their_audiences_in_under_five_bytes_each(spark):
     audiences = Audiences.of(ratings, "rating", 20_000)
     counts = audiences.meet(links.hint("broadcast"), lambda met, *_: [[len(met)]], "n bigint")
     counts, n_bytes = shuffled_bytes(spark, lambda: rows(counts))
-    assert np.sum(counts) == audiences.n_visits and n_bytes < 5 * 20 * audiences.n_visits
+    assert np.sum(counts) == audiences.n_visits and n_bytes < 2 * 20 * audiences.n_visits
 
 
 @pytest.mark.parametrize("hot_key_rows", [100_000, N_RATINGS // N_MOVIES])
@@ -172,7 +172,7 @@ def test_ratings_meet_a_large_catalog_in_under_three_bytes(spark, ratings, movie
 def log(ratings):
     """Every rating, and an older one of one star."""
     older = ratings.selectExpr("user_id", "movie_id", "1D", "user_id - 1")
-    return ratings.selectExpr("*", "user_id AS rated_at").union(older)
+    return materialize(ratings.selectExpr("*", "user_id AS rated_at").union(older).repartition(4))
 
 
 def test_a_supplied_split_sorts_no_ratings_as_rows(spark, ratings, log):
@@ -188,7 +188,7 @@ def test_a_history_travels_with_its_targets_in_under_a_byte_a_rating(spark, movi
     model = NeighborModel.fit(ratings, movies)
     n_found, n_bytes = shuffled_bytes(spark, lambda: len(model.neighbors(ratings).toArrow()))
     assert n_found == 2 * np.sum(rows(model.pairs.table, "n_common"))
-    assert n_bytes < 30 * 200 * 200
+    assert n_bytes < 0.4 * 30 * 200 * 200
 
 
 def test_current_ratings_are_found_in_under_four_bytes_a_row(spark, log):
